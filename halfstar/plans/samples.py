@@ -6,6 +6,17 @@ from halfstar.operators import sampling
 from halfstar.operators.sampling import SAMPLE_SIZE
 from halfstar.sources.tables import load_table
 
+_SAMPLE_CTES = """
+    users AS MATERIALIZED (
+        SELECT CAST(row_number() OVER (ORDER BY md5('1:' || user_id)) AS INTEGER) AS user_pos, *
+        FROM (SELECT DISTINCT user_id FROM ratings WHERE user_id IS NOT NULL)
+        ORDER BY user_pos LIMIT 100),
+    histories AS MATERIALIZED (SELECT * FROM ratings SEMI JOIN users USING (user_id)),
+    items AS MATERIALIZED (
+        SELECT CAST(row_number() OVER (ORDER BY md5('1:' || item_id)) AS INTEGER) AS item_pos, *
+        FROM (SELECT DISTINCT item_id FROM histories WHERE item_id IS NOT NULL)
+        ORDER BY item_pos LIMIT 100)"""
+
 
 def sample_users(
     spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = 1
@@ -14,11 +25,7 @@ def sample_users(
     return sampling.sample_users(load_table(spark, data_dir, "ratings"), size, seed)
 
 
-SAMPLE_USERS_SQL = """
-    SELECT CAST(row_number() OVER (ORDER BY md5('1:' || user_id), user_id) AS INTEGER) AS user_pos,
-        user_id
-    FROM (SELECT DISTINCT user_id FROM ratings WHERE user_id IS NOT NULL)
-    QUALIFY user_pos <= 100"""
+SAMPLE_USERS_SQL = f"WITH {_SAMPLE_CTES} SELECT * FROM users"
 
 
 def filter_members(
@@ -29,7 +36,7 @@ def filter_members(
     return sampling.filter_members(ratings, sampling.sampled_user_ids(ratings, size, seed))
 
 
-FILTER_MEMBERS_SQL = f"SELECT * FROM ratings SEMI JOIN ({SAMPLE_USERS_SQL}) USING (user_id)"
+FILTER_MEMBERS_SQL = f"WITH {_SAMPLE_CTES} SELECT * FROM histories"
 
 
 def sample_items(
@@ -41,11 +48,7 @@ def sample_items(
     return sampling.sample_items(ratings, user_ids, size, seed).drop("raters")
 
 
-SAMPLE_ITEMS_SQL = f"""
-    SELECT CAST(row_number() OVER (ORDER BY md5('1:' || item_id), item_id) AS INTEGER) AS item_pos,
-        item_id
-    FROM (SELECT DISTINCT item_id FROM ({FILTER_MEMBERS_SQL}) WHERE item_id IS NOT NULL)
-    QUALIFY item_pos <= 100"""
+SAMPLE_ITEMS_SQL = f"WITH {_SAMPLE_CTES} SELECT * FROM items"
 
 
 def sparsity_grid(
@@ -56,11 +59,10 @@ def sparsity_grid(
 
 
 SPARSITY_GRID_SQL = f"""
+    WITH {_SAMPLE_CTES}
     SELECT user_pos, item_pos, user_id, item_id, coalesce(rated, false) AS rated
-    FROM (
-        SELECT *, unnest((SELECT list(items) FROM ({SAMPLE_ITEMS_SQL}) items), recursive := true)
-        FROM ({SAMPLE_USERS_SQL}))
-    LEFT JOIN (SELECT DISTINCT user_id, item_id, true AS rated FROM ratings)
+    FROM (SELECT *, unnest((SELECT list(items) FROM items), recursive := true) FROM users)
+    LEFT JOIN (SELECT DISTINCT user_id, item_id, true AS rated FROM histories)
         USING (user_id, item_id)"""
 
 
