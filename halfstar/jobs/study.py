@@ -70,7 +70,7 @@ def _profile_tables(ratings: DataFrame) -> dict[str, DataFrame]:
 def _score_tables(sets: Store) -> dict[str, DataFrame]:
     trials = tuning.Trials.of_sets(sets.read("train"), sets.read("test"))
     scores = checkpoint(trials.scores())
-    n_train, n_test = sum(trials.train_sizes.values()), scores.first().n_test
+    n_train, n_test = sum(trials.train_sizes.values()), sum(trials.test_sizes.values())
     return {
         "sweep_item": scores.selectExpr("lam", "rmse_item AS rmse"),
         "sweep_item_user": scores.selectExpr("lam", "rmse_item_user AS rmse"),

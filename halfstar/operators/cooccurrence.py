@@ -10,7 +10,6 @@ This is the sparse product of the user-item matrix with itself, cut into tiles o
   These hubs stay out of the product, and their terms are added to the pairs that others found.
 """
 
-import math
 import sys
 from collections.abc import Sequence
 
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.sql import double, is_in, named, pick
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top
-from halfstar.session import ROWS_PER_TASK
+from halfstar.session import ROWS_PER_TASK, task_count
 
 # Tasks receive this module's code with the job, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,7 +66,7 @@ def common_user_sums(
     spark = entries.sparkSession
     budget = ROWS_PER_TASK.of(spark)
     work = items.rows.selectExpr("coalesce(sum(work), 0)").first()[0]
-    n_tiles = max(spark.sparkContext.defaultParallelism, math.ceil(work / budget))
+    n_tiles = task_count(spark, work)
     placed = attach(
         entries.where(f"NOT {is_in('user_id', hub_ids)}"),
         users.where("degree > 1").select(n_lists=f"ceil(degree / {list_size})"),

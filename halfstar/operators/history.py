@@ -8,8 +8,8 @@ from halfstar.functions.sql import array, bigints, double, doubles, named, pick
 from halfstar.functions.times import epoch_micros, month_start
 from halfstar.operators.bias import DEFAULT_LAM, ItemTotals, check_lam
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.tuning import Trials, item_model_residual
-from halfstar.session import ROWS_PER_TASK
+from halfstar.operators.tuning import Trials, user_change
+from halfstar.session import task_count
 
 _MAX_TIME_CUTS = 2**17 - 1
 _LAST_MICRO = 2**63 - 1
@@ -55,8 +55,8 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
         .select("*", *named(is_test="year = trial"))
     )
     by_user = (
-        trials.evidence()
-        .select("*", *named(residual=item_model_residual(lam)))
+        trials.with_items(trials.rows)
+        .select("*", *named(residual=f"deviation - item_residual / (item_count + {double(lam)})"))
         .groupBy("trial", "user_id")
         .agg(
             *named(
@@ -70,7 +70,7 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
         )
     )
     effect = f"IF(n_train = 0, 0, train_residual / (n_train + {double(lam)}))"
-    squared_error = "test_squares + effect * (n_test * effect - 2 * test_residual)"
+    squared_error = f"test_squares + {user_change('effect')}"
     return (
         by_user.select("*", *named(effect=effect, test_year="trial"))
         .groupBy("test_year")
@@ -139,9 +139,7 @@ def _sums(prefix: str, count: str, total: str, window: str) -> list:
 
 def _time_cuts(timed: DataFrame) -> list[int]:
     """Approximate quantiles of time, one per task's worth of rows. Any cuts give the same result."""
-    spark = timed.sparkSession
-    n_cuts = max(timed.count() // ROWS_PER_TASK.of(spark), 2 * spark.sparkContext.defaultParallelism)
-    n_cuts = min(n_cuts, _MAX_TIME_CUTS)
+    n_cuts = min(2 * task_count(timed.sparkSession, timed.count()), _MAX_TIME_CUTS)
     shares = doubles((index + 1) / (n_cuts + 1) for index in range(n_cuts))
     cuts = timed.selectExpr(f"percentile_approx(micros, {shares}, {10 * n_cuts})").first()[0]
     return sorted(set(cuts or []))

@@ -72,11 +72,11 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
         if lookup.fits_broadcast():
             joined = joined.join(F.broadcast(lookup.rows), list(lookup.keys), how)
         else:
-            joined = _salted_join(joined, lookup, _hot_keys(facts, lookup.keys), how)
+            joined = _salted_join(joined, lookup, hot_keys(facts, *lookup.keys), how)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
-def _hot_keys(facts: DataFrame, keys: tuple[str, ...]) -> Lookup:
+def hot_keys(facts: DataFrame, *keys: str) -> Lookup:
     """Estimate which keys overfill a task, and by what factor. This shapes the plan only."""
     rows_per_task = ROWS_PER_TASK.of(facts.sparkSession)
     fraction = min(1.0, _PROBE_HITS / rows_per_task)

@@ -17,9 +17,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 
 from halfstar.functions.draws import digest, digest_number, uniform
-from halfstar.functions.sql import double, named, pick
+from halfstar.functions.sql import bigints, double, named, pick
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.ratings import cluster_by_user, member_totals, usable
+from halfstar.operators.ratings import member_totals, usable
 from halfstar.sources.scratch import stage
 
 TEST_SHARE = 0.1
@@ -109,9 +109,9 @@ def folds(
     if n_folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, got {n_folds}")
     fold = f"{digest_number(seed, keys, digits=8)} % {n_folds}"
-    clustered = cluster_by_user(usable(ratings))
     return (
-        stage(clustered.select("user_id", "item_id", "rating", *named(fold=fold)))
+        usable(ratings)
+        .select("user_id", "item_id", "rating", *named(fold=fold))
         .selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS trial")
         .selectExpr("trial", "user_id", "item_id", "rating", "fold = trial AS is_test")
     )
@@ -129,7 +129,7 @@ def stratified_draw(
     """
     _check_share(share)
     tickets = {f"_ticket_{n}": digest_number(s, keys, _TICKET_DIGITS) for n, s in enumerate(seeds)}
-    rows = stage(cluster_by_user(usable(ratings)).select("*", *named(**tickets)))
+    rows = stage(usable(ratings).select("*", *named(**tickets)))
 
     star_counts = dict(rows.groupBy("rating").count().collect())
     inner_cuts = stratum_cuts(star_counts)[1:-1]
@@ -201,14 +201,13 @@ def _expected_band(size: int, share: float) -> tuple[int, int]:
 
 def _count_cells(entries: DataFrame, bands: Mapping[int, tuple[int, int]]) -> dict[int, list[Row]]:
     """Each lot's occupied cells in order; all tickets below its band form the first."""
-    cell_of_ticket = {
-        lot: f"""CASE WHEN ticket < {low} THEN -1
-            WHEN ticket <= {high} THEN (ticket - {low}) DIV {(high - low) // _CELLS + 1} END"""
-        for lot, (low, high) in bands.items()
-    }
+    limits = [bands.get(lot, (0, -1)) for lot in range(max(bands) + 1)]
+    low, high = (f"get({bigints(ends)}, lot)" for ends in zip(*limits))
+    cell = f"IF(ticket < low, -1, (ticket - low) DIV ((high - low) DIV {_CELLS} + 1))"
     counted = (
-        entries.select("lot", "ticket", *named(cell=pick("lot", cell_of_ticket, "BIGINT")))
-        .where("cell IS NOT NULL")
+        entries.select("lot", "ticket", *named(low=low, high=high))
+        .where(f"ticket <= {max(end for _, end in limits)} AND ticket <= high")
+        .select("lot", "ticket", *named(cell=cell))
         .groupBy("lot", "cell")
         .agg(*named(n="count(*)", low="min(ticket)", high="max(ticket)"))
     )
@@ -226,17 +225,21 @@ def _break_tie(entries: DataFrame, lot: int, ticket: int, n_wanted: int) -> str:
 
 
 def _move_back_unseen(drawn: DataFrame) -> DataFrame:
-    """Flag held rows whose user or item has no other kind. Rows that are not held join nothing."""
+    """Flag the rows of users and items that have only held rows."""
     unseen = Lookup.build(member_totals(drawn, "trial", unseen="bool_and(held)").where("unseen"))
-    held = attach(
-        drawn.where("held"),
+    sides = (
         unseen.on("trial", "user_id").select(user_unseen="unseen"),
         unseen.on("trial", "item_id").select(item_unseen="unseen"),
-    ).fillna(False, ["user_unseen", "item_unseen"])
-    rest = drawn.where("NOT held").select(
-        "*", *named(user_unseen="false", item_unseen="false", is_test="false")
     )
-    return rest.unionByName(held.select("*", *named(is_test="NOT (user_unseen OR item_unseen)")))
+    if unseen.fits_broadcast():
+        flagged = attach(drawn, *sides)
+    else:
+        # Rows that are not held cannot match, so only the held tenth is shuffled.
+        held = attach(drawn.where("held"), *sides)
+        flagged = held.unionByName(drawn.where("NOT held"), allowMissingColumns=True)
+    return flagged.fillna(False, ["user_unseen", "item_unseen"]).select(
+        "*", *named(is_test="held AND NOT user_unseen AND NOT item_unseen")
+    )
 
 
 def _check_share(share: float) -> None:

@@ -15,13 +15,15 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from halfstar.functions.metrics import TARGET_RMSE, denoised, meets_target
 from halfstar.functions.sql import array, double, doubles, named, pick
 from halfstar.operators.bias import ItemTotals, check_lam
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, hot_keys
+from halfstar.session import ROWS_PER_TASK, task_count
 
 # The names of the four models in reports, from the simplest to the richest.
 METHODS = (
@@ -31,6 +33,9 @@ METHODS = (
     "Regularized Movie Effects and Regularized User Effects",
 )
 
+# The JVM compiles an aggregate over this many strengths well; one over 41 runs ten times slower.
+_LAMS_PER_BLOCK = 11
+
 _SEARCH_POINTS = 41
 _NARROWEST_BRACKET = 1e-9
 
@@ -54,6 +59,7 @@ class Trials:
     items: Lookup
     train_sizes: Mapping[int, int]
     train_sums: Mapping[int, float]
+    test_sizes: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, expected: Sequence[int] = (1,)) -> "Trials":
@@ -72,9 +78,10 @@ class Trials:
             )
         )
         sums = Lookup.build(by_item, "trial", "item_id")
-        trials = sums.rows.groupBy("trial").sum("n_train", "train_sum").collect()
-        trials = trials or [(trial, 0, 0.0) for trial in expected]
-        mu = pick("trial", {trial: double(total / n) for trial, n, total in trials if n}, "DOUBLE")
+        trials = sums.rows.groupBy("trial").sum("n_train", "train_sum", "n_test").collect()
+        trials = trials or [(trial, 0, 0.0, 0) for trial in expected]
+        sizes, totals, test_sizes = ({row[0]: row[n] for row in trials} for n in (1, 2, 3))
+        mu = pick("trial", {t: double(totals[t] / n) for t, n in sizes.items() if n}, "DOUBLE")
         items = sums.select(
             "n_train",
             "train_sum",
@@ -86,8 +93,7 @@ class Trials:
             test_offset=f"try_divide(test_sum, n_test) - {mu}",
             test_scatter="test_squares - try_divide(test_sum * test_sum, n_test)",
         )
-        sizes = {trial: n for trial, n, _ in trials}
-        return cls(rows, items, sizes, {trial: total for trial, _, total in trials})
+        return cls(rows, items, sizes, totals, test_sizes)
 
     @classmethod
     def of_sets(cls, train: DataFrame, test: DataFrame) -> "Trials":
@@ -103,10 +109,13 @@ class Trials:
         table = items.select(times_rated="n_train", rating_sum="train_sum")
         return ItemTotals(table, self.train_sizes[trial], self.train_sums[trial])
 
-    def evidence(self) -> DataFrame:
-        """The rows with ``item_unseen`` and the columns that ``item_model_residual`` needs."""
+    def with_items(self, rows: DataFrame) -> DataFrame:
+        """Add to some of the rows ``deviation`` from mu and what their item's effect follows from.
+
+        That effect is ``item_residual / (item_count + lam)``, which is 0 where ``item_unseen``.
+        """
         needed = self.items.select("mu", "item_unseen", "item_count", "item_residual")
-        return attach(self.rows, needed)
+        return attach(rows, needed).select("*", *named(deviation="rating - mu"))
 
     def item_scores(self, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
         """``(trial, lam, n_test, rmse_mean, rmse_item)``, without another pass over the ratings."""
@@ -114,8 +123,7 @@ class Trials:
 
     def scores(self, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
         """The columns of ``item_scores`` and ``rmse_item_user``, with one lam for both effects."""
-        effect = "(train_residual / (n_train + lam))"
-        change = f"{effect} * (n_test * {effect} - 2 * test_residual)"
+        change = user_change("(train_residual / (n_train + lam))")
         users = self._user_residuals(grid).select("trial", "lam", *named(user_change=change))
         terms = self._item_errors(grid).unionByName(users, allowMissingColumns=True)
         return terms.groupBy("trial", "lam").agg(*named(**_ITEM_SCORES, rmse_item_user=_FULL_SCORE))
@@ -174,34 +182,52 @@ class Trials:
         )
 
     def _user_residuals(self, grid: Sequence[float]) -> DataFrame:
-        """Residual sums per user and lam. The grid widens the aggregate and multiplies no rating."""
-        residuals = [item_model_residual(lam) for lam in grid]
-        return (
-            self.evidence()
-            .groupBy("trial", "user_id")
-            .agg(
-                *named(
-                    n_train="count_if(NOT is_test)",
-                    n_test="count_if(is_test)",
-                    on_train=array(f"sum(IF(is_test, 0, {residual}))" for residual in residuals),
-                    on_test=array(f"sum(IF(is_test, {residual}, 0))" for residual in residuals),
-                )
-            )
-            .where("n_train > 0 AND n_test > 0")
-            .selectExpr("*", f"posexplode({doubles(grid)}) AS (pos, lam)")
-            .select(
-                "trial",
-                "lam",
-                "n_train",
-                "n_test",
-                *named(train_residual="on_train[pos]", test_residual="on_test[pos]"),
+        """Residual sums per user and lam.
+
+        A typical user's ratings are smaller than their sums, so the ratings are what is shuffled.
+        Users with too many for one task are summed where their rows lie, and the sums are shuffled.
+        """
+        spark = self.rows.sparkSession
+        n_rows = sum(self.train_sizes.values()) + sum(self.test_sizes.values())
+        ordinary, parts = self.rows, []
+        if n_rows > ROWS_PER_TASK.of(spark):
+            hot = hot_keys(self.rows, "user_id")
+            if hot.n_rows:
+                ordinary = attach(self.rows, hot, how="left_anti")
+                parts.append(self.with_items(attach(self.rows, hot, how="left_semi")))
+        n_tasks = task_count(spark, n_rows)
+        parts.append(self.with_items(ordinary).repartition(n_tasks, "user_id"))
+        return reduce(DataFrame.unionByName, (_sum_residuals(part, grid) for part in parts))
+
+
+def user_change(effect: str) -> str:
+    """What a user's ``effect`` adds to the squared error of their ``n_test`` rows."""
+    return f"{effect} * (n_test * {effect} - 2 * test_residual)"
+
+
+def _sum_residuals(rows: DataFrame, grid: Sequence[float]) -> DataFrame:
+    """Sum the item model's residuals per user, with the strengths side by side in a few blocks."""
+    n_blocks = math.ceil(len(grid) / _LAMS_PER_BLOCK)
+    width = math.ceil(len(grid) / n_blocks)
+    lams = doubles([*grid, *[0] * (n_blocks * width - len(grid))])
+    residuals = [f"deviation - item_residual / (item_count + lam_{n})" for n in range(width)]
+    return (
+        rows.select("*", *named(start=f"explode(sequence(0, {len(grid) - 1}, {width}))"))
+        .selectExpr("*", *(f"{lams}[start + {n}] AS lam_{n}" for n in range(width)))
+        .groupBy("trial", "user_id", "start")
+        .agg(
+            *named(
+                n_train="count_if(NOT is_test)",
+                n_test="count_if(is_test)",
+                on_train=array(f"sum(IF(is_test, 0, {residual}))" for residual in residuals),
+                on_test=array(f"sum(IF(is_test, {residual}, 0))" for residual in residuals),
             )
         )
-
-
-def item_model_residual(lam: float) -> str:
-    """What mu and the item effect leave of a rating, over the columns of ``Trials.evidence``."""
-    return f"(rating - mu - item_residual / (item_count + {double(lam)}))"
+        .where("n_train > 0 AND n_test > 0")
+        .selectExpr("*", "posexplode(on_train) AS (pos, train_residual)")
+        .where(f"start + pos < {len(grid)}")
+        .select("*", *named(lam=f"{lams}[start + pos]", test_residual="on_test[pos]"))
+    )
 
 
 def _root_mean(squared_error: str) -> str:

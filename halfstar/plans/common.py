@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators.bias import BiasModel
 from halfstar.operators.ratings import usable
 from halfstar.operators.split import Holdout, holdout
-from halfstar.sources.tables import load_table
+from halfstar.sources.tables import load_table, on_all_cores
 
 
 def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``ratings`` without the time, which a split would otherwise store for nothing."""
-    return load_table(spark, data_dir, "ratings").drop("rated_at")
+    return on_all_cores(load_table(spark, data_dir, "ratings").drop("rated_at"), "user_id")
 
 
 def standard_split(spark: SparkSession, data_dir: str) -> Holdout:

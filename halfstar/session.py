@@ -1,5 +1,6 @@
 """The Spark session and the settings that the library reads from it."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -44,6 +45,11 @@ def session_builder(app_name: str = "halfstar") -> SparkSession.Builder:
     )
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use every core and to give none more than its share of ``n_rows``."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK.of(spark)))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], values: Iterable[T]) -> list[R]:
     """Run an independent Spark action per value at the same time, so they share the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

@@ -50,6 +50,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.select(*declared)
 
 
+def on_all_cores(table: DataFrame, key: str) -> DataFrame:
+    """Deal out a freshly loaded table by ``key`` if it is too small to give each core a part."""
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(key) if table.rdd.getNumPartitions() * 2 <= n_cores else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream: the files that are there now, then those that are added."""
     schema = ", ".join(f"{column} {data_type}" for column, data_type in _declared(name).items())
