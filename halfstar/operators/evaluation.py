@@ -11,6 +11,7 @@ from halfstar.functions.sql import array, double, doubles, named
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel, ItemTotals
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top
+from halfstar.operators.sketches import few_partitions
 
 _ERROR = "(rating - prediction)"
 
@@ -133,7 +134,7 @@ def error_quantiles(
         for number in _LAYER_ERRORS
         for index, p in enumerate(probabilities)
     )
-    return layers.agg(*named(**sketches)).selectExpr(f"inline({array(rows)})")
+    return few_partitions(layers).agg(*named(**sketches)).selectExpr(f"inline({array(rows)})")
 
 
 def bootstrap_scores(

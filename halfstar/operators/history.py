@@ -12,6 +12,7 @@ from halfstar.operators.tuning import Trials, user_change
 from halfstar.session import task_count
 
 _MAX_TIME_CUTS = 2**17 - 1
+_PROBES_PER_CUT = 50
 _LAST_MICRO = 2**63 - 1
 
 
@@ -139,9 +140,11 @@ def _sums(prefix: str, count: str, total: str, window: str) -> list:
 
 def _time_cuts(timed: DataFrame) -> list[int]:
     """Approximate quantiles of time, one per task's worth of rows. Any cuts give the same result."""
-    n_cuts = min(2 * task_count(timed.sparkSession, timed.count()), _MAX_TIME_CUTS)
+    n_rows = timed.count()
+    n_cuts = min(2 * task_count(timed.sparkSession, n_rows), _MAX_TIME_CUTS)
+    probe = timed.select("micros").sample(min(1.0, _PROBES_PER_CUT * n_cuts / (n_rows + 1)), seed=0)
     shares = doubles((index + 1) / (n_cuts + 1) for index in range(n_cuts))
-    cuts = timed.selectExpr(f"percentile_approx(micros, {shares}, {10 * n_cuts})").first()[0]
+    cuts = probe.selectExpr(f"percentile_approx(micros, {shares}, {10 * n_cuts})").first()[0]
     return sorted(set(cuts or []))
 
 

@@ -5,6 +5,7 @@ the facts stay where they are. Beyond it the join is shuffled, with each hot key
 tasks as its rows need.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -72,13 +73,13 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
         if lookup.fits_broadcast():
             joined = joined.join(F.broadcast(lookup.rows), list(lookup.keys), how)
         else:
-            joined = _salted_join(joined, lookup, hot_keys(facts, *lookup.keys), how)
+            hot = hot_keys(facts, lookup.keys, ROWS_PER_TASK.of(facts.sparkSession))
+            joined = _salted_join(joined, lookup, hot, how)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
-def hot_keys(facts: DataFrame, *keys: str) -> Lookup:
+def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> Lookup:
     """Estimate which keys overfill a task, and by what factor. This shapes the plan only."""
-    rows_per_task = ROWS_PER_TASK.of(facts.sparkSession)
     fraction = min(1.0, _PROBE_HITS / rows_per_task)
     hot = (
         facts.select(*keys)

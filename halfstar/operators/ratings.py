@@ -18,10 +18,7 @@ def with_status(ratings: DataFrame) -> DataFrame:
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """One row per ``event_id`` of a feed, batch or stream, that delivers at least once.
-
-    A copy may come any time later, so a stream has no watermark and remembers every id.
-    """
+    """One row per ``event_id`` of a feed that delivers at least once."""
     return feed.dropDuplicates(["event_id"])
 
 

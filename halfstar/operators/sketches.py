@@ -8,13 +8,20 @@ from halfstar.functions.times import month_start
 # 2**14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 
+_SKETCHES_PER_CORE = 4
+
+
+def few_partitions(rows: DataFrame) -> DataFrame:
+    """Each partition yields a sketch and one task merges them, so their number must not grow."""
+    return rows.coalesce(_SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+
 
 def activity_by_period(ratings: DataFrame) -> DataFrame:
     """Rows and estimated distinct users and items per 'month', per 'year' and over 'all'.
 
     Each row enters one monthly HyperLogLog sketch; the longer periods are unions of those.
     """
-    monthly = ratings.groupBy(*named(month=month_start("rated_at"))).agg(
+    monthly = few_partitions(ratings).groupBy(*named(month=month_start("rated_at"))).agg(
         *named(
             n_ratings="count(*)",
             users=f"hll_sketch_agg(user_id, {_HLL_LOG_REGISTERS})",
@@ -45,7 +52,7 @@ def frequent_items(ratings: DataFrame, support: float = 0.001) -> DataFrame:
     counts just those, and all other rows as one group, so the counts are exact.
     """
     items = ratings.select("item_id").where("item_id IS NOT NULL")
-    candidates = items.freqItems(["item_id"], support / 2).first()[0]
+    candidates = few_partitions(items).freqItems(["item_id"], support / 2).first()[0]
     return (
         items.groupBy(*named(item_id=f"IF({is_in('item_id', candidates)}, item_id, NULL)"))
         .agg(*named(times_rated="count(*)"))

@@ -15,7 +15,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +23,7 @@ from halfstar.functions.metrics import TARGET_RMSE, denoised, meets_target
 from halfstar.functions.sql import array, double, doubles, named, pick
 from halfstar.operators.bias import ItemTotals, check_lam
 from halfstar.operators.lookup import Lookup, attach, hot_keys
-from halfstar.session import ROWS_PER_TASK, task_count
+from halfstar.session import task_count
 
 # The names of the four models in reports, from the simplest to the richest.
 METHODS = (
@@ -182,22 +182,24 @@ class Trials:
         )
 
     def _user_residuals(self, grid: Sequence[float]) -> DataFrame:
-        """Residual sums per user and lam.
+        _check_grid(grid)
+        return reduce(DataFrame.unionByName, (_sum_residuals(p, grid) for p in self._user_parts))
+
+    @cached_property
+    def _user_parts(self) -> list[DataFrame]:
+        """The rows, laid out for summing a whole grid per user.
 
         A typical user's ratings are smaller than their sums, so the ratings are what is shuffled.
         Users with too many for one task are summed where their rows lie, and the sums are shuffled.
         """
-        spark = self.rows.sparkSession
         n_rows = sum(self.train_sizes.values()) + sum(self.test_sizes.values())
-        ordinary, parts = self.rows, []
-        if n_rows > ROWS_PER_TASK.of(spark):
-            hot = hot_keys(self.rows, "user_id")
-            if hot.n_rows:
-                ordinary = attach(self.rows, hot, how="left_anti")
-                parts.append(self.with_items(attach(self.rows, hot, how="left_semi")))
-        n_tasks = task_count(spark, n_rows)
-        parts.append(self.with_items(ordinary).repartition(n_tasks, "user_id"))
-        return reduce(DataFrame.unionByName, (_sum_residuals(part, grid) for part in parts))
+        n_tasks = task_count(self.rows.sparkSession, n_rows)
+        hot = hot_keys(self.rows, ["user_id"], rows_per_task=n_rows // n_tasks + 1).select()
+        if hot.n_rows == 0:
+            return [self.with_items(self.rows).repartition(n_tasks, "user_id")]
+        ordinary = self.with_items(attach(self.rows, hot, how="left_anti"))
+        busy = self.with_items(attach(self.rows, hot, how="left_semi"))
+        return [ordinary.repartition(n_tasks, "user_id"), busy]
 
 
 def user_change(effect: str) -> str:

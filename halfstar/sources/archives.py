@@ -11,6 +11,7 @@ import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -99,28 +100,24 @@ def unpack_folder(
     which must then be able to reach the folder's file system.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
-    located = files.selectExpr("_metadata.file_path AS location", "length", "content")
-    loaded = located.where(f"length <= {max_loaded_bytes}").select("location", "content")
-    streamed = located.where(f"length > {max_loaded_bytes}").selectExpr(
-        "location", "location AS uri"
-    )
-    unpacked = unpack_archives(
-        _identify(loaded.unionByName(streamed, allowMissingColumns=True)), members
-    )
+    found = _identify(files.selectExpr("_metadata.file_path AS uri", "length", "content"))
+    loaded = found.where(f"length <= {max_loaded_bytes}").drop("uri")
+    streamed = found.where(f"length > {max_loaded_bytes}").drop("content")
+    unpacked = unpack_archives(loaded.unionByName(streamed, allowMissingColumns=True), members)
 
     # Spark lists files of length zero but gives them no row.
-    listed = spark.createDataFrame(pa.table({"location": pa.array(files.inputFiles(), pa.string())}))
-    empty = _identify(listed.join(located.select("location"), "location", "left_anti")).select(
-        "archive_id",
-        "file_name",
-        F.explode(F.lit(list(members))).alias("member"),
-        F.lit("empty_archive").alias("reason"),
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = (
+        _identify(listed)
+        .join(found, "file_name", "left_anti")
+        .select("archive_id", "file_name", F.explode(F.lit(list(members))).alias("member"))
+        .withColumn("reason", F.lit("empty_archive"))
     )
     return UnpackedArchives(unpacked.blocks, unpacked.problems.unionByName(empty))
 
 
 def _identify(files: DataFrame) -> DataFrame:
-    name = "url_decode(replace(substring_index(location, '/', -1), '+', '%2B'))"
+    name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))"
     return files.select("*", *named(file_name=name)).select("*", *named(archive_id=_ARCHIVE_ID))
 
 
@@ -147,7 +144,8 @@ def _unpack(batches: Iterable[pa.RecordBatch], members: Sequence[str]) -> Iterat
 def _open(content: bytes | None, uri: str | None) -> BinaryIO:
     if uri is None:
         return io.BytesIO(content or b"")
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    ascii_uri = quote(uri.replace("s3a://", "s3://", 1), safe="%/:@")
+    file_system, path = pyarrow.fs.FileSystem.from_uri(ascii_uri)
     return file_system.open_input_file(path)
 
 

@@ -42,13 +42,19 @@ class Store:
         self.spark = spark
         self.folder = folder
         self._schemas: dict[str, StructType] = {}
+        self._current: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The commits that make up the current state, oldest first."""
-        markers = matching_paths(self.spark, f"{self.folder}/*/{_MARKER}")
-        commits = sorted(Commit.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
+        """The commits that make up the current state, oldest first.
+
+        Versions have no gaps, so after the first call only newer ones are looked for.
+        """
+        commits = list(self._current) or self._find("*")
+        while commits and (newer := self._find(f"{commits[-1].version + 1:08d}-*")):
+            commits += newer
         starts = [index for index, commit in enumerate(commits) if commit.kind == "full"]
-        return commits[max(starts, default=0) :]
+        self._current = commits[max(starts, default=0) :]
+        return list(self._current)
 
     def version(self) -> int:
         """The number of the newest commit, or -1 before the first."""
@@ -76,6 +82,8 @@ class Store:
             version = following
         elif version < following:
             return
+        elif version > following:
+            raise ValueError(f"{self.folder} lacks version {following}, so {version} cannot follow")
         path = f"{self.folder}/{version:08d}-{'added' if append else 'full'}-{uuid.uuid4().hex}"
         map_concurrently(
             self.spark, lambda name: tables[name].write.parquet(f"{path}/{name}"), tables
@@ -95,6 +103,12 @@ class Store:
             reader = reader.schema(self._schemas[name])
         return reader.parquet(*(f"{commit.path}/{name}" for commit in commits))
 
+    def _find(self, pattern: str) -> list[Commit]:
+        """One commit per version, even if a writer that was thought dead finished it too."""
+        markers = matching_paths(self.spark, f"{self.folder}/{pattern}/{_MARKER}")
+        commits = sorted(Commit.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
+        return list({commit.version: commit for commit in commits}.values())
+
 
 class KeyedTable:
     """A stored table with one row per non-null key, where an upsert writes only the changed rows.

@@ -26,7 +26,7 @@ SCHEMAS = {
     "archives": {"archive_id": "bigint", "file_name": "string", "content": "binary"},
 }
 
-# A micro-batch of this size per core also bounds what one hot key can bring to a state partition.
+# A backlog is worked off in micro-batches of this size, so that a stop loses little work.
 _BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 
 

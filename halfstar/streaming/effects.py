@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from halfstar.functions.sql import double, named
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel, ItemTotals, total_by_item
 from halfstar.operators.lookup import attach
-from halfstar.operators.ratings import distinct_events, usable
+from halfstar.operators.ratings import usable
 from halfstar.sources.store import KeyedTable, Store
-from halfstar.streaming.job import StreamJob, batch_writer, running_totals
+from halfstar.streaming.job import StreamJob, batch_writer, new_events, running_totals
 
 
 class LiveItemEffects(StreamJob):
@@ -37,7 +37,7 @@ class LiveItemEffects(StreamJob):
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         self._history_totals.commit({"rows": total_by_item(usable(self._history))}, version=0)
-        totals = total_by_item(distinct_events(usable(feed)))
+        totals = total_by_item(new_events(usable(feed)))
         return batch_writer(totals, self._feed_totals.upsert, mode="update")
 
 
@@ -58,7 +58,7 @@ class LiveUserEffects(StreamJob):
         return self._users.read().select("user_id", "n_history", "n_feed", "user_effect")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return batch_writer(distinct_events(usable(feed)), self._write)
+        return batch_writer(new_events(usable(feed)), self._write)
 
     def _write(self, events: DataFrame, batch_id: int) -> None:
         mu, lam = double(self._model.mu), double(self._model.lam)

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from halfstar.functions.sql import named
 from halfstar.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.ratings import distinct_events, usable, with_status
+from halfstar.operators.ratings import usable, with_status
 from halfstar.sources.store import Store
-from halfstar.streaming.job import StreamJob, batch_writer
+from halfstar.streaming.job import StreamJob, batch_writer, new_events
 
 
 class FeedIngest(StreamJob):
@@ -38,7 +38,7 @@ class FeedIngest(StreamJob):
             }
             self._store.commit(tables, append=True, version=batch_id)
 
-        return batch_writer(distinct_events(feed), write)
+        return batch_writer(new_events(feed), write)
 
 
 class RequestOutcomes(StreamJob):
@@ -68,7 +68,7 @@ class RequestOutcomes(StreamJob):
             "request_id", "user_id", "item_id", *named(asked=epoch_micros("requested_at"))
         ).select("*", *named(slot=f"explode(array({own_slot}, {own_slot} + 1))"))
         rated = (
-            distinct_events(usable(feed).where("rated_at IS NOT NULL"))
+            new_events(usable(feed).where("rated_at IS NOT NULL"))
             .select("event_id", "user_id", "item_id", "rating", *named(rated=epoch_micros("rated_at")))
             .select("*", *named(slot=f"rated DIV {self._max_wait}"))
         )

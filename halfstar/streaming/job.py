@@ -1,15 +1,18 @@
 """What all streaming jobs share: one folder for results and progress, and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.sql import named
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.ratings import distinct_events
 from halfstar.sources.store import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,6 +52,21 @@ class StreamJob(ABC):
         """The job's transformation and sink."""
 
 
+def new_events(feed: DataFrame) -> DataFrame:
+    """The first delivery of each ``event_id``. A copy may come at any time, so no id is forgotten.
+
+    Spark shuffles every row to the task that remembers its id. Dropping the copies within each Arrow
+    batch first keeps a flood of one event from all landing there.
+    """
+
+    def drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["event_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return distinct_events(feed.mapInArrow(drop_nearby_copies, feed.schema))
+
+
 def batch_writer(
     stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:

@@ -10,9 +10,9 @@ from halfstar.functions.times import MICROS_PER_HOUR, epoch_micros
 from halfstar.operators.bias import BiasModel
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top_per_group
-from halfstar.operators.ratings import distinct_events, usable
+from halfstar.operators.ratings import usable
 from halfstar.sources.store import KeyedTable
-from halfstar.streaming.job import StreamJob, batch_writer, running_totals
+from halfstar.streaming.job import StreamJob, batch_writer, new_events, running_totals
 
 
 class DailyError(StreamJob):
@@ -34,7 +34,7 @@ class DailyError(StreamJob):
         return self._days.read().drop("squared_error")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return batch_writer(distinct_events(usable(feed).where("rated_at IS NOT NULL")), self._write)
+        return batch_writer(new_events(usable(feed).where("rated_at IS NOT NULL")), self._write)
 
     def _write(self, events: DataFrame, batch_id: int) -> None:
         errors = (
@@ -78,7 +78,7 @@ class TrendingItems(StreamJob):
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         skew = f"abs({epoch_micros('rated_at')} - {epoch_micros('arrived_at')})"
         counts = (
-            distinct_events(usable(feed).where(f"{skew} <= {self._max_skew}"))
+            new_events(usable(feed).where(f"{skew} <= {self._max_skew}"))
             .groupBy(F.window("rated_at", f"{self._window_days} days", "1 day"), "item_id")
             .agg(*named(n_events="count(*)", mean_rating="avg(rating)"))
             .select("*", *named(window_start="CAST(window.start AS DATE)"))

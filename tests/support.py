@@ -1,18 +1,23 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import os
+import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.session import BROADCAST_LIMIT, ROWS_PER_TASK
+from halfstar.sources.filesystem import create_marker
 from halfstar.sources.tables import SCHEMAS
 
 # Makes small tables take the paths of huge ones: nothing fits a broadcast, and common keys are hot.
@@ -117,3 +122,33 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def zipped(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
+    """A zip archive with the given members, in their order."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", compression) as archive:
+        for name, content in members.items():
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def stopping_before_commit(to: str = "") -> Iterator[None]:
+    """Expect a job to be stopped after writing, but before committing, to a path containing ``to``."""
+
+    def create_or_stop(spark: SparkSession, location: str) -> None:
+        if to in location:
+            raise InterruptedError("stopped before the commit")
+        create_marker(spark, location)
+
+    with patch("halfstar.sources.store.create_marker", create_or_stop):
+        with pytest.raises(Exception, match="stopped before the commit"):
+            yield
