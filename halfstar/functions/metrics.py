@@ -35,8 +35,8 @@ def shrunken_effect(total: str, count: str, mu: Fraction, lam: float) -> str:
     """
     prior = Fraction(lam) * mu
     scale = double(prior.denominator)
-    mean = f"({total} * {scale} + {double(prior.numerator)}) / (({count} + {double(lam)}) * {scale})"
-    return f"({mean} - {double(mu)})"
+    numerator = f"{total} * {scale} + {double(prior.numerator)}"
+    return f"(({numerator}) / (({count} + {double(lam)}) * {scale}) - {double(mu)})"
 
 
 def residual_sum(total: str, count: str, mu: Fraction) -> str:

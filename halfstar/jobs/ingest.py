@@ -81,7 +81,7 @@ def prepare_train_test(spark: SparkSession, archive_folder: str, output_folder:
 def store_train_test(
     ingested: DataFrame, output_folder: str, share: float = TEST_SHARE, seed: int = 1
 ) -> Store:
-    """Store ingested ratings as ``train`` and ``test``, once the written files pass their checks."""
+    """Store ingested ratings as ``train`` and ``test``, if the written files pass their checks."""
     sets = holdout(ingested, LINE_KEY, share, seed)
     store = Store(ingested.sparkSession, output_folder)
     store.commit(
@@ -93,7 +93,7 @@ def store_train_test(
 
 def check_split(ingested: DataFrame, train: DataFrame, test: DataFrame) -> None:
     """Raise unless the sets add up to ``ingested`` and train has every test user and item."""
-    both = train.selectExpr("*", "true AS trains").unionByName(test.selectExpr("*", "false AS trains"))
+    both = train.selectExpr("*", "true AS trains").union(test.selectExpr("*", "false AS trains"))
     n_unseen = member_totals(both, seen="bool_or(trains)").where("NOT seen").count()
     if n_unseen:
         raise SplitCheckError(f"{n_unseen} test users or items do not occur in train")
@@ -122,7 +122,7 @@ def _sort_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _catalogue(movies: DataFrame, precedence: str, *keys: str) -> Lookup:
-    """One title and one list of genres per key: those of the line that is first by ``precedence``."""
+    """One title and list of genres per key: those of the first line by ``precedence``."""
     chosen = (
         movies.where("item_id IS NOT NULL")
         .groupBy(*keys)

@@ -47,8 +47,8 @@ class CurrentRatings:
 class Catalogue:
     """The movie catalogue with its updates applied.
 
-    Any update beats the original listing. Among updates the latest ``updated_at`` counts, null being
-    the oldest, then the larger ``update_id``.
+    Any update beats the original listing. Among updates the latest ``updated_at`` counts, null
+    being the oldest, then the larger ``update_id``.
     """
 
     _RECENCY = "struct(updated_at, update_id)"

@@ -33,7 +33,7 @@ def cluster_tastes(
         "genre",
     )
 
-    # |taste - centre|^2 = |centre|^2 + the sum of taste * (taste - 2 * centre) over the user's genres
+    # |taste - centre|^2 = |centre|^2 + sum(taste * (taste - 2 * centre)) over the user's genres
     from_origin = centres.rows.groupBy("cluster").agg(*named(from_origin="sum(centre * centre)"))
     by_user = attach(members, centres).groupBy("user_id")
     corrections = by_user.agg(*named(correction="sum(taste * (taste - 2 * centre))"))
@@ -47,7 +47,7 @@ def cluster_tastes(
 
 def _assign_clusters(users: DataFrame, tastes: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     by_genre = tastes.groupBy("genre").agg(*named(n_users="count(*)"))
-    common = Lookup.build(top(by_genre, "n_users DESC, genre", _MAX_DIMENSIONS), "genre")
+    common = Lookup.build(top(by_genre, ("-n_users", "genre"), _MAX_DIMENSIONS), "genre")
     if common.n_rows == 0:
         return users.selectExpr("*", "0 AS cluster")
 
@@ -59,9 +59,10 @@ def _assign_clusters(users: DataFrame, tastes: DataFrame, n_clusters: int, seed:
         .groupBy("user_id")
         .agg(*named(vector=vector))
     )
+    zeros = f"array_repeat(0D, {common.n_rows})"
     points = checkpoint(
         users.join(vectors, "user_id", "left")
-        .select(*users.columns, *named(vector=f"coalesce(vector, array_repeat(0D, {common.n_rows}))"))
+        .select(*users.columns, *named(vector=f"coalesce(vector, {zeros})"))
         .select(*users.columns, array_to_vector("vector").alias("features"))
     )
     kmeans = KMeans(k=n_clusters, seed=seed, maxIter=20, tol=1e-3, predictionCol="cluster")

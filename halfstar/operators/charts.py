@@ -42,7 +42,8 @@ def boxplot(ratings: DataFrame, movies: DataFrame, rule: str) -> DataFrame:
     cumulative = array(" + ".join(list(counts)[: index + 1]) for index in range(len(counts)))
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     reach = f"{_WHISKER_REACH} * (q3 - q1)"
-    inside = {name: f"{star} BETWEEN q1 - {reach} AND q3 + {reach}" for name, star in counts.items()}
+    within_reach = f"BETWEEN q1 - {reach} AND q3 + {reach}"
+    inside = {name: f"{star} {within_reach}" for name, star in counts.items()}
     reached = ", ".join(
         f"IF({name} > 0 AND {inside[name]}, {double(star)}, NULL)" for name, star in counts.items()
     )
@@ -93,7 +94,7 @@ def effect_histogram(totals: ItemTotals, bins: int = 10) -> DataFrame:
 
 
 def shrinkage_comparison(totals: ItemTotals, lam: float) -> DataFrame:
-    """Each item's ``original`` effect beside its ``regularized`` one, as points of a scatter plot."""
+    """Each item's ``original`` effect beside its ``regularized`` one, for a scatter plot."""
     return totals.table.select(
         original=totals.effect(0),
         regularized=totals.effect(lam),

@@ -6,7 +6,7 @@ This is the sparse product of the user-item matrix with itself, cut into tiles o
 * Items are hashed to tiles, and an item with too much work is split over several by user.
 * A tile gets the item lists of its items' users, sums its pairs in memory and gives out only those
   with enough common users.
-* A pair needs ``min_common`` users, so the ``min_common - 1`` busiest cannot make one by themselves.
+* A pair needs ``min_common`` users, so the ``min_common - 1`` busiest cannot make one alone.
   These hubs stay out of the product, and their terms are added to the pairs that others found.
 """
 
@@ -52,14 +52,14 @@ def common_user_sums(
 ) -> DataFrame:
     """Each pair of items with at least ``min_common`` common users, once.
 
-    ``entries`` is a stored table of distinct ``(user_id, item_id)`` with a ``value``. The result has
-    ``item_x`` and ``item_y``, their numbers of users ``audience_x <= audience_y``, ``n_common``, and
-    over the common users' values ``sum_xy``, ``sum_xx`` and ``sum_yy``. With a
+    ``entries`` is a stored table of distinct ``(user_id, item_id)`` with a ``value``. The result
+    has ``item_x`` and ``item_y``, their numbers of users ``audience_x <= audience_y``,
+    ``n_common``, and over the common users' values ``sum_xy``, ``sum_xx`` and ``sum_yy``. With a
     ``max_audience_ratio``, only items whose audiences are within that factor are paired.
     """
     users = Lookup.build(entries.groupBy("user_id").agg(*named(degree="count(*)")), "user_id")
     busy = users.rows.where(f"degree > {list_size}")
-    hubs = top(busy, "degree DESC, user_id", min(min_common - 1, _MAX_HUBS)).collect()
+    hubs = top(busy, ("-degree", "user_id"), min(min_common - 1, _MAX_HUBS)).collect()
     hub_ids = [hub.user_id for hub in hubs]
     items = _item_summary(attach(entries, users), hub_ids, min_common)
 

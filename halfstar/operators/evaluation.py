@@ -87,8 +87,8 @@ def errors_by_genre(predictions: DataFrame, genres: Lookup) -> DataFrame:
 
 def largest_errors(predictions: DataFrame, k: int = 100, key: str = "rating_id") -> DataFrame:
     """The ``k`` rows with the largest absolute ``error``; on ties the smaller key comes first."""
-    errors = predictions.select("*", *named(error=_ERROR, miss=denoised(f"abs({_ERROR})")))
-    return top(errors, f"miss DESC, {key}", k).drop("miss")
+    errors = predictions.select("*", *named(error=_ERROR))
+    return top(errors, (f"-{denoised('abs(error)')}", key), k)
 
 
 def calibration(predictions: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def cold_start_errors(model: BiasModel, events: DataFrame) -> DataFrame:
 def error_quantiles(
     layers: DataFrame, probabilities: Sequence[float] = (0.5, 0.9, 0.95, 0.99)
 ) -> DataFrame:
-    """``(model_no, p, abs_error)`` from one quantile sketch per layer, with a rank error of 0.01%."""
+    """``(model_no, p, abs_error)`` from one sketch per layer, with a rank error of 0.01%."""
     sketches = {
         f"model_{number}": (
             f"percentile_approx(abs({error}), {doubles(probabilities)}, {_QUANTILE_ACCURACY})"
@@ -153,8 +153,9 @@ def bootstrap_scores(
         f"model_{number}": f"sqrt(try_divide(sum(weight * square_{number}), sum(weight)))"
         for number in _LAYER_ERRORS
     }
+    squares = {f"square_{number}": f"pow({error}, 2)" for number, error in _LAYER_ERRORS.items()}
     resampled = (
-        layers.select(key, *named(**{f"square_{n}": f"pow({e}, 2)" for n, e in _LAYER_ERRORS.items()}))
+        layers.select(key, *named(**squares))
         .select("*", *named(resample=f"explode(sequence(0, {int(n_resamples)}))"))
         .select("*", *named(draw=uniform(seed, [key, "resample"])))
         .select("*", *named(weight=f"IF(resample = 0, 1, {poisson('draw')})"))

@@ -88,5 +88,6 @@ def _label_nodes(links: DataFrame) -> Lookup:
     labels = merges.pop()
     for merge in reversed(merges):
         followed = attach(merge.rows, labels.renamed(label="later", node="label"))
-        labels = Lookup.build(followed.selectExpr("node", "coalesce(later, label) AS label"), "node")
+        final = followed.selectExpr("node", "coalesce(later, label) AS label")
+        labels = Lookup.build(final, "node")
     return labels

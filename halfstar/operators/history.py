@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from halfstar.functions.sql import array, bigints, double, doubles, named, pick
+from halfstar.functions.sql import bigints, double, doubles, named, pick
 from halfstar.functions.times import epoch_micros, month_start
 from halfstar.operators.bias import DEFAULT_LAM, ItemTotals, check_lam
 from halfstar.operators.lookup import Lookup, attach
@@ -51,7 +51,7 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     dated = ratings.where("rated_at IS NOT NULL").select("*", *named(year="year(rated_at)"))
     test_years = sorted(year for (year,) in dated.select("year").distinct().collect())[1:]
     trials = Trials.of(
-        dated.selectExpr("*", f"explode(CAST({array(map(str, test_years))} AS ARRAY<INT>)) AS trial")
+        dated.selectExpr("*", f"explode(CAST({bigints(test_years)} AS ARRAY<INT>)) AS trial")
         .where("year <= trial")
         .select("*", *named(is_test="year = trial"))
     )
@@ -90,12 +90,13 @@ def effects_as_of(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     """Add to each dated rating the ``mu``, ``times_rated`` and ``item_effect`` of its strict past.
 
     Running sums over all time, or over one item's, would need one task. So time is cut into spans
-    of about equal size, and a row's past is the total of the earlier spans plus a running sum within
-    its own. Each cut is a span by itself. An instant that holds very many rows thereby becomes one,
-    and as its rows do not see each other, they can stay spread over any number of tasks.
+    of about equal size, and a row's past is the total of the earlier spans plus a running sum
+    within its own. Each cut is a span by itself. An instant that holds very many rows thereby
+    becomes one, and as its rows do not see each other, they can stay spread over many tasks.
     """
     check_lam(lam)
-    timed = ratings.where("rated_at IS NOT NULL").select("*", *named(micros=epoch_micros("rated_at")))
+    dated = ratings.where("rated_at IS NOT NULL")
+    timed = dated.select("*", *named(micros=epoch_micros("rated_at")))
     rows = _with_span(timed, _time_cuts(timed))
 
     cells = rows.groupBy("item_id", "span").agg(*named(n="count(*)", total="sum(rating)"))
@@ -110,6 +111,7 @@ def effects_as_of(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
 
     within = "ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     residual = "item_before_sum + item_within_sum - times_rated * mu"
+    effect = f"IF(times_rated = 0, 0, ({residual}) / (times_rated + {double(lam)}))"
     return (
         attach(rows, pasts, item_pasts.select("item_before_n", "item_before_sum"))
         .select("*", *named(part="IF(span % 2 = 1, spark_partition_id(), 0)"))
@@ -124,22 +126,17 @@ def effects_as_of(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
                 times_rated="item_before_n + item_within_n",
             ),
         )
-        .select(
-            *ratings.columns,
-            "mu",
-            "times_rated",
-            *named(item_effect=f"IF(times_rated = 0, 0, ({residual}) / (times_rated + {double(lam)}))"),
-        )
+        .select(*ratings.columns, "mu", "times_rated", *named(item_effect=effect))
     )
 
 
-def _sums(prefix: str, count: str, total: str, window: str) -> list:
+def _sums(prefix: str, count: str, total: str, window: str) -> list[Column]:
     sums = {f"{prefix}_n": count, f"{prefix}_sum": total}
     return named(**{name: f"coalesce(sum({of}) OVER ({window}), 0)" for name, of in sums.items()})
 
 
 def _time_cuts(timed: DataFrame) -> list[int]:
-    """Approximate quantiles of time, one per task's worth of rows. Any cuts give the same result."""
+    """Approximate quantiles of time, two per task. Any cuts give the same result."""
     n_rows = timed.count()
     n_cuts = min(2 * task_count(timed.sparkSession, n_rows), _MAX_TIME_CUTS)
     probe = timed.select("micros").sample(min(1.0, _PROBES_PER_CUT * n_cuts / (n_rows + 1)), seed=0)

@@ -1,8 +1,9 @@
 """Ranking without sorting a large table, or a large group, in one task.
 
-An order is SQL text such as ``"item_effect DESC, item_id"`` and must leave no ties.
+An order lists expressions to sort upward, such as ``("-item_effect", "item_id")``, and has no ties.
 """
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -12,24 +13,26 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import named
 from halfstar.sources.scratch import stage
 
+Order = Sequence[str]
 
-def top(rows: DataFrame, order: str, k: int, place: str = "place") -> DataFrame:
+
+def top(rows: DataFrame, order: Order, k: int, place: str = "place") -> DataFrame:
     """The first ``k`` rows, numbered from 1. Only each task's own first ``k`` are merged."""
     first = _sorted(rows, order).limit(k)
-    return first.selectExpr(f"row_number() OVER (ORDER BY {order}) AS {place}", "*")
+    return first.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS {place}", "*")
 
 
-def top_per_group(rows: DataFrame, group: str, order: str, k: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 
     Spark applies such a limit before the shuffle too (for ``k`` up to 1,000 by default), so a huge
     group sends ``k`` rows per task.
     """
-    place = f"row_number() OVER (PARTITION BY {group} ORDER BY {order})"
+    place = f"row_number() OVER (PARTITION BY {group} ORDER BY {', '.join(order)})"
     return rows.select("*", *named(place=place)).where(f"place <= {int(k)}")
 
 
-def number_rows(rows: DataFrame, order: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     """Give every row its ``position`` from 1, by a range sort and one offset per sorted range."""
     ranges = stage(
         _sorted(rows, order).select(
@@ -49,5 +52,5 @@ def number_rows(rows: DataFrame, order: str) -> DataFrame:
     )
 
 
-def _sorted(rows: DataFrame, order: str) -> DataFrame:
-    return rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order}", rows=rows)
+def _sorted(rows: DataFrame, order: Order) -> DataFrame:
+    return rows.orderBy(*map(F.expr, order))

@@ -9,7 +9,7 @@ from halfstar.functions.sql import is_in, named
 from halfstar.operators.bias import ItemTotals
 from halfstar.operators.lookup import Lookup, attach
 
-# The default choice of items for closer study: the most rated ones and, for contrast, some rare ones.
+# The default choice of items for closer study: the most rated and, for contrast, some rare ones.
 POPULAR_AT_LEAST = 320
 POPULAR_EXACTLY = 41
 POPULAR_EXCLUDED = (2085,)

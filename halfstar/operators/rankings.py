@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from halfstar.functions.sql import array, double, named
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel, ItemTotals
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.ordering import number_rows, top, top_per_group
+from halfstar.operators.ordering import Order, number_rows, top, top_per_group
 from halfstar.operators.ratings import attach_titles
 from halfstar.sources.scratch import checkpoint, checkpoint_measuring
 
 # A rating of at least this many stars says that the user liked the item.
 LIKED_FROM = 4.0
 
-_BEST_FIRST = "item_effect DESC, item_id"
-_WORST_FIRST = "item_effect, item_id"
+_BEST_FIRST = ("-item_effect", "item_id")
+_WORST_FIRST = ("item_effect", "item_id")
 
 # Rankings are searched in pages of this many items, which bounds every list kept per user.
 _PAGE_SIZE = 1000
@@ -61,7 +61,7 @@ def ranking_quality(
     items = totals.table.select(
         raw=totals.effect(0), regularized=totals.effect(lam), popular="times_rated"
     ).rows
-    orders = {ranker: f"{ranker} DESC, item_id" for ranker in ("raw", "regularized", "popular")}
+    orders = {ranker: (f"-{ranker}", "item_id") for ranker in ("raw", "regularized", "popular")}
 
     pair = ["user_id", "item_id"]
     liked = checkpoint(
@@ -95,7 +95,7 @@ def first_unrated(
     users: DataFrame,
     items: DataFrame,
     ratings: DataFrame,
-    orders: Mapping[str, str],
+    orders: Mapping[str, Order],
     k: int,
     page_size: int = _PAGE_SIZE,
 ) -> DataFrame:
@@ -130,11 +130,11 @@ def first_unrated(
         *seekers.columns, *named(position=f"explode({free})")
     )
     return _list_items(_places(pages.where(f"size(free) = {k}")), head).unionByName(
-        _list_items(top_per_group(positions, "ranker, user_id", "position", k), whole)
+        _list_items(top_per_group(positions, "ranker, user_id", ["position"], k), whole)
     )
 
 
-def _rankings(orders: Mapping[str, str], rank: Callable[[str], DataFrame]) -> Lookup:
+def _rankings(orders: Mapping[str, Order], rank: Callable[[Order], DataFrame]) -> Lookup:
     ranked = (rank(order).selectExpr("*", f"{name!r} AS ranker") for name, order in orders.items())
     return Lookup.build(reduce(DataFrame.unionByName, ranked), "item_id")
 

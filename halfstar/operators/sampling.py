@@ -77,4 +77,4 @@ def presence_matrix(grid: DataFrame, rows: str = "user", width: int = SAMPLE_SIZ
 
 def _sample(members: DataFrame, kind: str, size: int, seed: int) -> DataFrame:
     drawn = members.select("*", *named(draw=digest(seed, [f"{kind}_id"])))
-    return top(drawn, f"draw, {kind}_id", size, place=f"{kind}_pos").drop("draw")
+    return top(drawn, ("draw", f"{kind}_id"), size, place=f"{kind}_pos").drop("draw")

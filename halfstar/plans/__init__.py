@@ -1,5 +1,5 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-Where SQL can state a query's result, the constant ``<NAME>_SQL`` beside it does so for DuckDB in the
-plainest way, for the default parameters. The tests hold each query to that definition.
+Where SQL can state a query's result, the constant ``<NAME>_SQL`` beside it does so for DuckDB in
+the plainest way, for the default parameters. The tests hold each query to that definition.
 """

@@ -75,7 +75,7 @@ SPLIT_CTES = f"{USABLE_CTE}, {split_ctes()}"
 
 
 def fit_ctes(source: str, lams: str, prefix: str = "") -> str:
-    """Defines ``item_fit`` and ``user_fit`` on ``source``, for each strength that ``lams`` selects."""
+    """Defines ``item_fit`` and ``user_fit`` on ``source``, per strength that ``lams`` selects."""
     return f"""{prefix}item_fit AS MATERIALIZED (
         SELECT lam, mu, item_id, times_rated,
             (rating_sum - times_rated * mu) / (times_rated + lam) AS item_effect
@@ -99,7 +99,7 @@ def predictions_sql(source: str, prefix: str = "") -> str:
 
 
 def curve_ctes(prefix: str = "") -> str:
-    """Defines ``curve``: the test error of the three kinds of model at each strength of ``grid``."""
+    """Defines ``curve``: the test error of each kind of model at each strength of ``grid``."""
     return f"""{fit_ctes(f"{prefix}train", "SELECT lam FROM grid", prefix)},
     {prefix}curve AS MATERIALIZED (
         SELECT lam,
@@ -118,8 +118,9 @@ def best_lam_sql(score: str, prefix: str = "") -> str:
 CURVE_CTES = f"{SPLIT_CTES}, {GRID_CTE}, {curve_ctes()}"
 
 # The test rows as predicted without shrinkage, and with the default strength.
-RAW_TEST_CTES = f"{SPLIT_CTES}, {fit_ctes('train', 'SELECT 0')}, scored AS {predictions_sql('test')}"
-TEST_CTES = f"{SPLIT_CTES}, {fit_ctes('train', 'SELECT 3')}, scored AS {predictions_sql('test')}"
+_SCORED_CTE = f"scored AS {predictions_sql('test')}"
+RAW_TEST_CTES = f"{SPLIT_CTES}, {fit_ctes('train', 'SELECT 0')}, {_SCORED_CTE}"
+TEST_CTES = f"{SPLIT_CTES}, {fit_ctes('train', 'SELECT 3')}, {_SCORED_CTE}"
 
 # The fit on all usable ratings with the default strength.
 FULL_FIT_CTES = f"{USABLE_CTE}, {fit_ctes('usable', 'SELECT 3')}"

@@ -21,7 +21,7 @@ from halfstar.sources.tables import load_table
 
 
 def rmse_by_support(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
-    """Where shrinkage pays: test error with and without it, by a movie's or user's train ratings."""
+    """Where shrinkage pays: test error with and without it, by the number of train ratings."""
     split = standard_split(spark, data_dir)
     return evaluation.errors_by_support(split.train, split.test, lam)
 
@@ -97,7 +97,7 @@ PREDICTION_CALIBRATION_SQL = f"""
 
 
 def cold_start_scores(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
-    """The error on the cases that a holdout hides: new ratings by unseen users or of unseen movies."""
+    """The error that a holdout hides: on new ratings by unseen users or of unseen movies."""
     model = BiasModel.fit(usable_ratings(spark, data_dir), lam)
     events = distinct_events(usable(load_table(spark, data_dir, "rating_feed")))
     return evaluation.cold_start_errors(model, events)

@@ -106,7 +106,8 @@ MERGE_RATING_FEED_SQL = f"""
         FROM usable
         UNION ALL SELECT user_id, item_id, rating, rated_at, 'feed', event_id FROM feed)
     QUALIFY row_number() OVER (
-        PARTITION BY user_id, item_id ORDER BY rated_at DESC NULLS LAST, origin, origin_id DESC) = 1"""
+        PARTITION BY user_id, item_id
+        ORDER BY rated_at DESC NULLS LAST, origin, origin_id DESC) = 1"""
 
 
 def merge_movie_updates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ PREDICT_BASELINES_SQL = f"""
 
 
 def predict_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test rating as predicted by the two regularized models, each at its own best strength."""
+    """Every test rating predicted by the two regularized models, each at its own best strength."""
     split = standard_split(spark, data_dir)
     trials = Trials.of(split.rows)
     item_lam, joint_lam = tuning.tuned_lams(trials.scores(), "rmse_item", "rmse_item_user")
@@ -198,12 +198,13 @@ CROSS_VALIDATE_LAMBDA_SQL = f"""
     {_TRIAL_ERRORS_CTE}
     SELECT lam, if(count(rmse) > 1, avg(rmse), NULL) AS mean_rmse, stddev_samp(rmse) AS sd_rmse
     FROM grid
-    LEFT JOIN (SELECT lam, sqrt(avg(error ** 2)) AS rmse FROM errors GROUP BY trial, lam) USING (lam)
+    LEFT JOIN (SELECT lam, sqrt(avg(error ** 2)) AS rmse FROM errors GROUP BY trial, lam)
+        USING (lam)
     GROUP BY lam"""
 
 
 def temporal_backtest(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
-    """The model tested as it would be used: fitted on the past and scored on each following year."""
+    """The model tested as it would be used: fitted on the past, scored on each following year."""
     return yearly_backtest(usable_ratings(spark, data_dir), lam)
 
 

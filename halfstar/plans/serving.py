@@ -13,7 +13,7 @@ _PUBLISHED_CTES = f"{CURVE_CTES}, {fit_ctes('usable', best_lam_sql('rmse_item_us
 
 
 def publish_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The full model, tuned, refitted on all ratings, stored in ``<folder>/model`` and loaded back."""
+    """The model, tuned, refitted on all ratings, stored in ``<folder>/model`` and loaded back."""
     model_folder = f"{folder or scratch_folder(spark)}/model"
     models.publish_model(load_table(spark, data_dir, "ratings"), model_folder)
     return models.load_model(spark, model_folder).parameters()
@@ -29,7 +29,7 @@ PUBLISH_MODEL_SQL = f"""
 
 
 def predict_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """A stored prediction for every request, from the folder's model, which is published if absent."""
+    """A stored prediction per request, from the folder's model, which is published if absent."""
     folder = folder or scratch_folder(spark)
     if not Store(spark, f"{folder}/model").exists():
         models.publish_model(load_table(spark, data_dir, "ratings"), f"{folder}/model")

@@ -39,6 +39,8 @@ def session_builder(app_name: str = "halfstar") -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
+        # Iterative jobs repeat more generated classes than Spark keeps compiled by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.checkpoint.compress", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -69,7 +69,7 @@ class RequestOutcomes(StreamJob):
         ).select("*", *named(slot=f"explode(array({own_slot}, {own_slot} + 1))"))
         rated = (
             new_events(usable(feed).where("rated_at IS NOT NULL"))
-            .select("event_id", "user_id", "item_id", "rating", *named(rated=epoch_micros("rated_at")))
+            .select("*", *named(rated=epoch_micros("rated_at")))
             .select("*", *named(slot=f"rated DIV {self._max_wait}"))
         )
         matches = (

@@ -55,8 +55,8 @@ class StreamJob(ABC):
 def new_events(feed: DataFrame) -> DataFrame:
     """The first delivery of each ``event_id``. A copy may come at any time, so no id is forgotten.
 
-    Spark shuffles every row to the task that remembers its id. Dropping the copies within each Arrow
-    batch first keeps a flood of one event from all landing there.
+    Spark shuffles every row to the task that remembers its id. Dropping the copies within each
+    Arrow batch first keeps a flood of one event from all landing there.
     """
 
     def drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,10 +37,11 @@ class DailyError(StreamJob):
         return batch_writer(new_events(usable(feed).where("rated_at IS NOT NULL")), self._write)
 
     def _write(self, events: DataFrame, batch_id: int) -> None:
+        squared_error = "sum(pow(rating - fallback_prediction, 2))"
         errors = (
             self._model.predict(events)
             .groupBy(*named(rated_on="CAST(rated_at AS DATE)"))
-            .agg(*named(n_events="count(*)", squared_error="sum(pow(rating - fallback_prediction, 2))"))
+            .agg(*named(n_events="count(*)", squared_error=squared_error))
         )
         days = (
             running_totals(self._days, errors)

@@ -16,8 +16,7 @@ def spark():
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.driver.memory", "4g")
-        # Tiny jobs end before the optimizing compiler could pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.ui.explainMode", "simple")
         # A zone with daylight saving time exposes any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")

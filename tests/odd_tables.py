@@ -7,6 +7,7 @@ from halfstar.functions.scale import STARS
 
 HOT_USER = 7
 HOT_ITEM = 7
+HOT_TIME = datetime(2020, 6, 1)
 USERS = [*range(1, 60), -3, 2**62]
 ITEMS = [*range(1, 40), 2085, -1, 2**61]
 
@@ -19,18 +20,18 @@ _AWKWARD_TIMES = [
     datetime(2020, 12, 31, 23, 59, 59, 999_999),
     None,
 ]
-_TITLES = ["Same (1999)", "same (1999)", "", " padded ", None, 'Quote " 🎬 (2001)', "é", "é"]
-_GENRES = ["Drama", "Drama|Drama", " Spy |Drama||", "drama", "", None, "|", "Spy |Heist", "Heist"]
+_TITLES = ["Same (1999)", "same (1999)", "", " padded ", None, 'Quote " 🎬 (2001)', "e\u0301", "é"]
+_GENRES = ["Drama", "Drama|Drama", " Spy |Drama||", "drama", "", None, "|", "Spy\xa0|Road", "Road"]
 _FEED_START = datetime(2024, 3, 1)
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    """Rows by table name. One user, one item and one instant each hold about a third of the ratings."""
+    """Rows by table name. One user, one item and one instant each hold a third of the ratings."""
     draw = random.Random(5)
     feed = _feed(draw)
     return {
         "ratings": _ratings(draw),
-        "movies": [(item, draw.choice(_TITLES), draw.choice(_GENRES)) for item in [*ITEMS[3:], 900]],
+        "movies": [(item, *_movie(draw)) for item in [*ITEMS[3:], 900]],
         "rating_feed": feed,
         "score_requests": _requests(draw, feed),
         "movie_updates": _movie_updates(draw),
@@ -56,7 +57,7 @@ def _ratings(draw: random.Random) -> list[tuple]:
 
     def time() -> datetime | None:
         ordinary = datetime(2019, 1, 1) + timedelta(days=draw.randrange(1200))
-        return draw.choices([datetime(2020, 6, 1), draw.choice(_AWKWARD_TIMES), ordinary], [3, 1, 5])[0]
+        return draw.choices([HOT_TIME, draw.choice(_AWKWARD_TIMES), ordinary], [3, 1, 5])[0]
 
     return [(3 * number - 50, *row, time()) for number, row in enumerate(rows)]
 
@@ -69,7 +70,8 @@ def _feed(draw: random.Random) -> list[tuple]:
         arrived_at = _FEED_START + timedelta(minutes=30 * draw.randrange(700))
         delay = draw.choice(delays)
         rating = _rating(draw, [*USERS, *range(500, 520)], [*ITEMS, *range(500, 520)])
-        events.append((event_id, *rating, None if delay is None else arrived_at - delay, arrived_at))
+        rated_at = None if delay is None else arrived_at - delay
+        events.append((event_id, *rating, rated_at, arrived_at))
     events += draw.choices(events, k=60) + [events[0]] * 100
     draw.shuffle(events)
     return events
@@ -86,13 +88,15 @@ def _requests(draw: random.Random, feed: list[tuple]) -> list[tuple]:
 
 def _movie_updates(draw: random.Random) -> list[tuple]:
     items, times = [None, 1, 2, *range(5, 15)], [None, _FEED_START, _FEED_START + timedelta(days=1)]
-    return [
-        (update_id, draw.choice(items), draw.choice(_TITLES), draw.choice(_GENRES), draw.choice(times))
-        for update_id in range(40)
-    ]
+    return [(number, draw.choice(items), *_movie(draw), draw.choice(times)) for number in range(40)]
+
+
+def _movie(draw: random.Random) -> tuple:
+    return draw.choice(_TITLES), draw.choice(_GENRES)
 
 
 def _lines(draw: random.Random, n_fields: int) -> list[str]:
-    fields = ["7", " 12 ", "007", "4.5", "", "NA", "-1", "７", "3,5", "1e3", "9" * 19, ":", "5\n", "\t5"]
+    fields = ["7", " 12 ", "007", "4.5", ""]
+    fields += ["NA", "-1", "７", "3,5", "1e3", "9" * 19, ":", "5\n", "\t5"]
     sizes = [1, n_fields - 1, n_fields, n_fields, n_fields, n_fields + 1]
     return ["::".join(draw.choices(fields, k=draw.choice(sizes))) for _ in range(300)]

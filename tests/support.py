@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -84,7 +85,7 @@ def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -133,6 +134,19 @@ def zipped(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_DE
     return buffer.getvalue()
 
 
+def plain_lines(archive_id: int, content: bytes | None) -> Iterator[tuple]:
+    """The lines of an archive's two members, read whole and without Spark."""
+    for member in ("ratings.dat", "movies.dat"):
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            entry = next(e for e in archive.infolist() if e.filename.split("/")[-1] == member)
+            lines = re.split("\r\n|\r|\n", archive.read(entry).decode(errors="replace"))
+        except Exception:
+            continue
+        for number, line in enumerate(lines[:-1] if lines[-1] == "" else lines, start=1):
+            yield archive_id, member, number, line
+
+
 def plan_of(rows: DataFrame) -> str:
     """The text of a DataFrame's physical plan."""
     with redirect_stdout(io.StringIO()) as text:
@@ -142,7 +156,7 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def stopping_before_commit(to: str = "") -> Iterator[None]:
-    """Expect a job to be stopped after writing, but before committing, to a path containing ``to``."""
+    """Stop the enclosed job after it writes, but before it commits, to a path containing ``to``."""
 
     def create_or_stop(spark: SparkSession, location: str) -> None:
         if to in location:

@@ -1,8 +1,6 @@
 """Reading zip archives. All archives, the damaged ones included, are made up for the tests."""
 
-import io
 import random
-import re
 import zipfile
 
 import pyarrow.parquet as pq
@@ -10,7 +8,7 @@ import pytest
 
 from halfstar.plans.loading import scan_zip_member
 from halfstar.sources.archives import unpack_archives, unpack_folder
-from tests.support import frame, sample_data, tuples, zipped
+from tests.support import frame, plain_lines, sample_data, tuples, zipped
 
 
 def unpack(spark, *contents):
@@ -18,18 +16,6 @@ def unpack(spark, *contents):
     return unpack_archives(frame(spark, "archives", rows))
 
 
-def plain_lines(archive_id, content):
-    for member in ("ratings.dat", "movies.dat"):
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(content))
-            entry = next(e for e in archive.infolist() if e.filename.split("/")[-1] == member)
-            lines = re.split("\r\n|\r|\n", archive.read(entry).decode(errors="replace"))
-        except Exception:
-            continue
-        for number, line in enumerate(lines[:-1] if lines[-1] == "" else lines, start=1):
-            yield archive_id, member, number, line
-
-
 def test_sample_archives_match_a_plain_reading(spark):
     data_dir = sample_data("sf0.01")
     archives = pq.read_table(f"{data_dir}/archives.parquet").to_pylist()
@@ -44,14 +30,15 @@ def test_line_endings_and_encoding(spark):
         *[(1, number, line) for number, line in enumerate(["a", "b", "c", "", " d "], start=1)],
         (2, 1, "a"),
         (3, 1, ""),
-        (5, 1, "��x\x0b \x00"),
+        (5, 1, "\ufffd\ufffdx\x0b\u2028\x00"),
     ]
 
 
 def test_lines_keep_their_numbers_across_blocks(spark):
     draw = random.Random(1)
     pieces = ["", "é" * 30, "x" * 40_000, "\r", "\n", "\r\n"]
-    content = zipped({"ratings.dat": "".join(draw.choices(pieces, [9, 900, 1, 300, 300, 300], k=30_000))})
+    text = "".join(draw.choices(pieces, [9, 900, 1, 300, 300, 300], k=30_000))
+    content = zipped({"ratings.dat": text})
     unpacked = unpack(spark, content)
     assert unpacked.blocks.count() > 10
     assert tuples(unpacked.lines()) == list(plain_lines(1, content))
@@ -65,9 +52,8 @@ def test_only_the_first_member_of_exactly_that_name_counts(spark):
 
 def test_damage_is_listed_and_spares_the_other_member(spark):
     whole = zipped({"movies.dat": "m", "ratings.dat": "r\n" * 50_000 + "end"}, zipfile.ZIP_STORED)
-    unpacked = unpack(
-        spark, None, b"<html>", whole[:-30], whole.replace(b"end", b"END"), zipped({"movies.dat": "m"})
-    )
+    altered = whole.replace(b"end", b"END")
+    unpacked = unpack(spark, None, b"<html>", whole[:-30], altered, zipped({"movies.dat": "m"}))
     assert tuples(unpacked.lines()) == [(4, "movies.dat", 1, "m"), (5, "movies.dat", 1, "m")]
     problems = unpacked.problems.where("member = 'ratings.dat'").select("archive_id", "reason")
     assert tuples(problems) == [
@@ -81,7 +67,7 @@ def test_damage_is_listed_and_spares_the_other_member(spark):
 
 def test_no_corruption_fails_the_job(spark):
     whole = zipped({"x/ratings.dat": "1::2::3::4\n" * 20, "x/movies.dat": "2::t::g\n"})
-    contents = [whole[:at] + bytes([whole[at] ^ 0xFF]) + whole[at + 1 :] for at in range(len(whole))]
+    contents = [whole[:at] + bytes([b ^ 0xFF]) + whole[at + 1 :] for at, b in enumerate(whole)]
     expected = [line for n, c in enumerate(contents, start=1) for line in plain_lines(n, c)]
     assert tuples(unpack(spark, *contents).lines()) == sorted(expected)
 

@@ -17,7 +17,11 @@ from halfstar.plans.effects import joint_effects
 from halfstar.plans.scores import refine_lambda
 from tests.support import ratings_frame, sample_data, tuples
 
-TRAIN = [(1, 10, 5), (1, 20, 4), (1, 30, 5), (2, 10, 4), (2, 20, 2), (3, 10, 3), (3, 20, 3), (3, 40, 2)]
+TRAIN = [
+    *[(1, 10, 5), (1, 20, 4), (1, 30, 5)],
+    *[(2, 10, 4), (2, 20, 2)],
+    *[(3, 10, 3), (3, 20, 3), (3, 40, 2)],
+]
 TEST = [(2, 30, 4), (1, 40, 3.5), (3, 30, 3.5)]
 
 
@@ -41,8 +45,8 @@ def plain_score(train, test, lam):
 @pytest.mark.parametrize(
     ("lam", "items", "users", "predictions"),
     [
-        (0, [1 / 2, -1 / 2, 3 / 2, -3 / 2], [2 / 3, -1 / 2, -1 / 3], [9 / 2, 8 / 3, 14 / 3]),
-        (1, [3 / 8, -3 / 8, 3 / 4, -3 / 4], [11 / 16, -1 / 3, -7 / 16], [47 / 12, 55 / 16, 61 / 16]),
+        (0, [0.5, -0.5, 1.5, -1.5], [2 / 3, -1 / 2, -1 / 3], [9 / 2, 8 / 3, 14 / 3]),
+        (1, [0.375, -0.375, 0.75, -0.75], [11 / 16, -1 / 3, -7 / 16], [47 / 12, 55 / 16, 61 / 16]),
     ],
 )
 def test_worked_example(spark, lam, items, users, predictions):
@@ -96,12 +100,15 @@ def test_equal_ratings_need_no_shrinkage_and_one_bin(spark):
 
 def test_any_grid_scores_like_separate_fits_despite_a_hot_user_and_strangers(spark):
     draw = random.Random(2)
-    rows = [(draw.randrange(300) * (n % 2), draw.randrange(300), draw.choice(STARS)) for n in range(900)]
+    rows = [
+        (draw.randrange(300) * (n % 2), draw.randrange(300), draw.choice(STARS)) for n in range(900)
+    ]
     train, test = ratings_frame(spark, rows[:700]), ratings_frame(spark, rows[700:])
     grid = tuning.lambda_grid(0, 2.2, 0.1)
     scores = tuning.Trials.of_sets(train, test).scores(grid).select("lam", "rmse_item_user")
     train, test = train.toPandas(), test.toPandas()
-    assert dict(tuples(scores)) == pytest.approx({lam: plain_score(train, test, lam) for lam in grid})
+    expected = {lam: plain_score(train, test, lam) for lam in grid}
+    assert dict(tuples(scores)) == pytest.approx(expected, rel=1e-12)
 
 
 def test_a_grid_without_zero_still_gives_the_baselines(example):

@@ -52,9 +52,10 @@ def archive_folder(tmp_path_factory):
 
 
 def test_archives_keep_their_own_catalogue_and_account_for_every_line(spark, tmp_path):
+    bad_lines = ["", "1,5,4,0", "x::5::4::0", "1::::4::0", "1::5::NA::0", "1::5::9::0"]
     first = zipped(
         {
-            "ratings.dat": "1::5::4::0\n\n1,5,4,0\nx::5::4::0\n1::::4::0\n1::5::NA::0\n1::5::9::0\n2::6::1::",
+            "ratings.dat": "\n".join(["1::5::4::0", *bad_lines, "2::6::1::"]),
             "movies.dat": "x::No id::\n5::Zed::A\n5::Abe::B",
         }
     )

@@ -44,12 +44,12 @@ def test_small_lookups_leave_the_facts_unshuffled(facts, names):
 
 @pytest.mark.parametrize("value", ["repeat('x', 10000)", "array_repeat(repeat('x', 100), 100)"])
 def test_long_values_count_toward_the_broadcast_limit(spark, value):
+    one, three = (Lookup.build(spark.range(n).selectExpr(f"{value} AS value")) for n in (1, 3))
     with settings(spark, {BROADCAST_LIMIT.key: "20000"}):
-        assert Lookup.build(spark.range(1).selectExpr("id", f"{value} AS v"), "id").fits_broadcast()
-        assert not Lookup.build(spark.range(3).selectExpr("id", f"{value} AS v"), "id").fits_broadcast()
+        assert one.fits_broadcast() and not three.fits_broadcast()
 
 
 def test_rows_are_numbered_across_ranges(spark, as_if_huge):
-    numbered = number_rows(spark.range(500).selectExpr("id", "id % 7 AS score"), "score DESC, id")
+    numbered = number_rows(spark.range(500), ["-(id % 7)", "id"])
     expected = sorted(range(500), key=lambda n: (-(n % 7), n))
     assert tuples(numbered.select("position", "id")) == list(enumerate(expected, start=1))

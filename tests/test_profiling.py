@@ -28,7 +28,7 @@ def errors_by_model():
 
 def test_popularity_limits(spark):
     counts = {1: 40, 2: 41, 3: 42, 4: 319, 5: 320, 2085: 320, None: 320}
-    ratings = ratings_frame(spark, [(None, item, None) for item in counts for _ in range(counts[item])])
+    ratings = ratings_frame(spark, [(None, i, None) for i in counts for _ in range(counts[i])])
     kept = profiling.filter_by_popularity(ratings, profiling.popularity_rule())
     assert tuples(kept.groupBy("item_id", "times_rated").count()) == [(2, 41, 41), (5, 320, 320)]
 

@@ -86,7 +86,10 @@ def test_any_rating_line_is_read_as_plain_python_reads_it(spark, lines):
         fields = [field.strip(" ") for field in line.split("::")]
         if len(fields) != 4:
             return NOTHING
-        return tuple(to(f) if re.fullmatch(form, f) else None for f, (form, to) in zip(fields, forms))
+        return tuple(
+            convert(field) if re.fullmatch(form, field) else None
+            for field, (form, convert) in zip(fields, forms)
+        )
 
     assert parsed(spark, parse_rating_lines, lines) == [read(line) for line in lines]
 

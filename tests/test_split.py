@@ -29,11 +29,8 @@ def held_by_sorting(rows, share=Fraction(1, 10), seed=1):
     strata = defaultdict(list)
     for rating_id, (_, _, rating) in enumerate(rows, start=1):
         strata[max(1, (cuts < rating).sum())].append(rating_id)
-    return {
-        rating_id
-        for ids in strata.values()
-        for rating_id in sorted(ids, key=lambda key: digest(seed, key))[: math.ceil(len(ids) * share)]
-    }
+    ordered = [sorted(ids, key=lambda key: digest(seed, key)) for ids in strata.values()]
+    return {rating_id for ids in ordered for rating_id in ids[: math.ceil(len(ids) * share)]}
 
 
 def held_ids(rows):

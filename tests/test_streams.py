@@ -72,7 +72,7 @@ def test_rejected_events_are_quarantined_once(spark, data_dir, tmp_path):
     assert sorted(row.event_id for row in job.read().collect() + rejected) == list(range(300))
 
 
-def test_a_running_stream_picks_up_new_files_and_leaves_the_session_alone(spark, data_dir, tmp_path):
+def test_a_running_stream_picks_up_new_files_and_changes_no_setting(spark, data_dir, tmp_path):
     add_file(data_dir, "rating_feed", TABLES["rating_feed"][:200])
     job = TrendingItems(spark, f"{tmp_path}/out")
     before = spark.conf.getAll
