@@ -34,6 +34,9 @@ _LIST_SIZE = 1000
 # The hubs that rated an item are the bits of one signed byte.
 _MAX_HUBS = 7
 
+# Beyond this many tiles, a task works through several, one after the other.
+_MAX_TASKS = 200_000
+
 # What one common user adds to a pair, with the value x on the one item and y on the other.
 _TERMS = {"sum_xy": "{x} * {y}", "sum_xx": "{x} * {x}", "sum_yy": "{y} * {y}"}
 
@@ -85,7 +88,7 @@ def common_user_sums(
 
     pairs = (
         _route_lists(placed, max_audience_ratio)
-        .repartition(min(n_tiles, 50 * spark.sparkContext.defaultParallelism), "for_tile")
+        .repartitionById(min(n_tiles, _MAX_TASKS), "for_tile")
         .groupBy("for_tile")
         .applyInArrow(multiply, _PAIR_SCHEMA)
         .groupBy(*_PAIR)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import named
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.ratings import member_totals
+from halfstar.operators.ratings import keep_seen, member_totals
 from halfstar.sources.scratch import stage
 
 
@@ -20,21 +20,20 @@ def dense_core(ratings: DataFrame, min_items: int = 5, min_users: int = 5) -> Da
     remaining = links = stage(ratings.select("user_id", "item_id").distinct())
     dropped = None
     while True:
-        members = Lookup.build(member_totals(remaining, degree="count(*)"))
-        weak = members.rows.where(too_few)
-        if weak.isEmpty():
-            return _filter_members(ratings, members, "left_semi")
-        dropped = Lookup.build(weak if dropped is None else weak.unionByName(dropped.rows))
-        remaining = _filter_members(links, dropped, "left_anti")
+        weak = member_totals(remaining, degree="count(*)").where(too_few)
+        if dropped is not None:
+            weak = weak.unionByName(dropped.rows).hint("rebalance")
+        n_before = 0 if dropped is None else dropped.n_rows
+        dropped = Lookup.build(weak)
+        if dropped.n_rows == n_before:
+            return keep_seen(ratings, remaining)
+        sides = (dropped.on(key).select() for key in ("user_id", "item_id"))
+        remaining = attach(links, *sides, how="left_anti")
         if not dropped.fits_broadcast():
             remaining = links = stage(remaining)
             dropped = None
 
 
-def _filter_members(rows: DataFrame, members: Lookup, how: str) -> DataFrame:
-    return attach(rows, members.on("user_id").select(), members.on("item_id").select(), how=how)
-
-
 def components(ratings: DataFrame) -> DataFrame:
     """``(kind, id, component, n_users, n_items)``; a component is named by its smallest user.
 

@@ -41,16 +41,21 @@ def best_per_genre(
     )
 
 
-def recommend(model: BiasModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+def recommend(
+    model: BiasModel, ratings: DataFrame, k: int = 10, movies: DataFrame | None = None
+) -> DataFrame:
     """``(user_id, place, item_id, prediction)``: each user's ``k`` best predicted unrated items.
 
-    A user effect moves all of a user's predictions alike, so one ranking serves everybody.
+    A user effect moves all of a user's predictions alike, so one ranking serves everybody. Given
+    ``movies``, that ranking carries a ``title``, which saves joining the lists to the catalogue.
     """
     users = model.users.select("user_effect").rows
-    items = model.items.select("item_effect").rows
+    items, shown = model.items.select("item_effect").rows, ["item_id"]
+    if movies is not None:
+        items, shown = attach_titles(items, movies), ["item_id", "title"]
     lists = first_unrated(users, items, ratings, {"effect": _BEST_FIRST}, k)
     prediction = f"{double(model.mu)} + item_effect + user_effect"
-    return lists.select("user_id", "place", "item_id", *named(prediction=prediction))
+    return lists.select("user_id", "place", *shown, *named(prediction=prediction))
 
 
 def ranking_quality(

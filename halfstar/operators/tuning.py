@@ -183,7 +183,8 @@ class Trials:
 
     def _user_residuals(self, grid: Sequence[float]) -> DataFrame:
         _check_grid(grid)
-        return reduce(DataFrame.unionByName, (_sum_residuals(p, grid) for p in self._user_parts))
+        parts = [self.with_items(self.rows)] if len(grid) == 1 else self._user_parts
+        return reduce(DataFrame.unionByName, (_sum_residuals(part, grid) for part in parts))
 
     @cached_property
     def _user_parts(self) -> list[DataFrame]:

@@ -13,14 +13,15 @@ def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(load_table(spark, data_dir, "ratings"))
 
 
-def undated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ratings`` without the time, which a split would otherwise store for nothing."""
-    return on_all_cores(load_table(spark, data_dir, "ratings").drop("rated_at"), "user_id")
+def ratings_to_split(spark: SparkSession, data_dir: str, dated: bool = False) -> DataFrame:
+    """``ratings``, ready for hashing every row. A split stores all columns, so time is optional."""
+    ratings = load_table(spark, data_dir, "ratings")
+    return on_all_cores(ratings if dated else ratings.drop("rated_at"), "user_id")
 
 
 def standard_split(spark: SparkSession, data_dir: str) -> Holdout:
     """The 90/10 holdout that all models are judged on."""
-    return holdout(undated_ratings(spark, data_dir))
+    return holdout(ratings_to_split(spark, data_dir))
 
 
 def split_and_fit(spark: SparkSession, data_dir: str, lam: float) -> tuple[Holdout, BiasModel]:

@@ -21,10 +21,10 @@ from halfstar.plans.common import (
     curve_ctes,
     fit_ctes,
     predictions_sql,
+    ratings_to_split,
     split_and_fit,
     split_ctes,
     standard_split,
-    undated_ratings,
     usable_ratings,
 )
 
@@ -167,7 +167,7 @@ def cross_validate_lambda(
     spark: SparkSession, data_dir: str, n_folds: int = 5, grid: Sequence[float] = DEFAULT_GRID
 ) -> DataFrame:
     """Every shrinkage strength scored by cross-validation instead of on a single holdout."""
-    trials = Trials.of(folds(undated_ratings(spark, data_dir), n_folds=n_folds))
+    trials = Trials.of(folds(ratings_to_split(spark, data_dir), n_folds=n_folds))
     return tuning.average_over_trials(trials.scores(grid))
 
 
@@ -258,7 +258,7 @@ def repeated_holdout_scores(
     spark: SparkSession, data_dir: str, seeds: Sequence[int] = (1, 2, 3, 4, 5)
 ) -> DataFrame:
     """The model comparison on several different splits, to see how much of it is luck."""
-    trials = Trials.of(repeated_holdouts(undated_ratings(spark, data_dir), seeds), expected=seeds)
+    trials = Trials.of(repeated_holdouts(ratings_to_split(spark, data_dir), seeds), expected=seeds)
     return tuning.trial_summaries(trials.scores()).withColumnRenamed("trial", "seed")
 
 

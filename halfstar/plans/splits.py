@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import ratings, split
 from halfstar.operators.split import TEST_SHARE
-from halfstar.plans.common import FEED_CTE, SPLIT_CTES, USABLE_CTE, undated_ratings, usable_ratings
+from halfstar.plans.common import FEED_CTE, SPLIT_CTES, USABLE_CTE, ratings_to_split, usable_ratings
 from halfstar.sources.tables import load_table
 
 
@@ -12,7 +12,7 @@ def stratified_split(
     spark: SparkSession, data_dir: str, share: float = TEST_SHARE, seed: int = 1
 ) -> DataFrame:
     """The usable ratings, with an exact and repeatable share of each rating stratum held."""
-    drawn = split.stratified_draw(undated_ratings(spark, data_dir), share=share, seeds=[seed])
+    drawn = split.stratified_draw(ratings_to_split(spark, data_dir), share=share, seeds=[seed])
     return drawn.drop("trial")
 
 
@@ -25,7 +25,8 @@ def holdout_split(
     spark: SparkSession, data_dir: str, share: float = TEST_SHARE, seed: int = 1
 ) -> DataFrame:
     """The usable ratings as train and test, where every test user and movie occurs in train."""
-    return split.holdout(load_table(spark, data_dir, "ratings"), share=share, seed=seed).labelled()
+    sets = split.holdout(ratings_to_split(spark, data_dir, dated=True), share=share, seed=seed)
+    return sets.labelled()
 
 
 HOLDOUT_SPLIT_SQL = f"""
@@ -37,7 +38,7 @@ def removed_rows(
     spark: SparkSession, data_dir: str, share: float = TEST_SHARE, seed: int = 1
 ) -> DataFrame:
     """The held ratings that go back to train because their user or movie would be unseen."""
-    sets = split.holdout(load_table(spark, data_dir, "ratings"), share=share, seed=seed)
+    sets = split.holdout(ratings_to_split(spark, data_dir, dated=True), share=share, seed=seed)
     enriched = ratings.enrich(sets.moved_back, load_table(spark, data_dir, "movies"))
     return enriched.select(*sets.columns, "title", "genres", "user_unseen", "item_unseen")
 
@@ -52,7 +53,7 @@ def approx_holdout_split(
     spark: SparkSession, data_dir: str, share: float = TEST_SHARE, seed: int = 1
 ) -> DataFrame:
     """A cheap holdout for a growing table: new ratings never change which old ones are held."""
-    sets = split.stable_holdout(undated_ratings(spark, data_dir), share=share, seed=seed)
+    sets = split.stable_holdout(ratings_to_split(spark, data_dir), share=share, seed=seed)
     return sets.labelled("held")
 
 

@@ -95,7 +95,7 @@ class TrendingItems(StreamJob):
             standing = attach(self.read().drop("place"), touched, how="left_semi")
             unchanged = standing.join(changed, ["window_start", "item_id"], "left_anti")
             contenders = changed.unionByName(unchanged)
-        leaders = top_per_group(contenders, "window_start", "n_events DESC, item_id", self._k)
+        leaders = top_per_group(contenders, "window_start", ("-n_events", "item_id"), self._k)
         self._leaders.upsert(
             leaders.select("window_start", "place", "item_id", "n_events", "mean_rating"), batch_id
         )

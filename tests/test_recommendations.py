@@ -44,7 +44,8 @@ def test_paged_factor_search_finds_the_best_scores(spark, odd_data):
         for place, item in enumerate(sorted(scores, key=scores.get, reverse=True)[:5], start=1):
             expected.append((user, place, item, pytest.approx(model.mu + user_bias + scores[item])))
     for page_size in (2, 20, 1000):
-        assert tuples(recommend_by_factors(model, ratings, movies, 5, page_size)) == expected
+        lists = recommend_by_factors(model, ratings, movies, 5, page_size)
+        assert tuples(lists.drop("title")) == expected
 
 
 def test_every_user_gets_ten_unrated_catalogue_movies(spark):
