@@ -65,5 +65,6 @@ def _assign_clusters(users: DataFrame, tastes: DataFrame, n_clusters: int, seed:
         .select(*users.columns, *named(vector=f"coalesce(vector, {zeros})"))
         .select(*users.columns, array_to_vector("vector").alias("features"))
     )
-    kmeans = KMeans(k=n_clusters, seed=seed, maxIter=20, tol=1e-3, predictionCol="cluster")
+    # Only the row solver copes with fewer distinct points than clusters.
+    kmeans = KMeans(k=n_clusters, seed=seed, tol=1e-3, solver="row", predictionCol="cluster")
     return kmeans.fit(points).transform(points).drop("features")

@@ -40,7 +40,8 @@ def stage(rows: DataFrame) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary table once and cut its lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renamed columns are new ones to Spark, so the result can be joined to the rows it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def checkpoint_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
