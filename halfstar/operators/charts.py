@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.scale import ON_SCALE, STARS, star_quantile
 from halfstar.functions.sql import array, bigints, double, named
 from halfstar.operators.bias import ItemTotals
-from halfstar.operators.ratings import attach_titles
+from halfstar.operators.ratings import with_titles
 
 # Whiskers reach this many interquartile ranges beyond the box.
 _WHISKER_REACH = 1.5
@@ -34,7 +34,7 @@ def boxplot(ratings: DataFrame, movies: DataFrame, rule: str) -> DataFrame:
         .where(f"({rule}) AND n > 0")
     )
     by_title = (
-        attach_titles(by_item, movies)
+        with_titles(by_item, movies)
         .groupBy("title")
         .agg(*named(**{name: f"sum({name})" for name in ("n", *counts)}))
     )

@@ -119,6 +119,29 @@ def cold_start_errors(model: BiasModel, events: DataFrame) -> DataFrame:
     return model.predict(events).agg(*named(rows=array(segments))).selectExpr("inline(`rows`)")
 
 
+def layer_gains(layers: DataFrame) -> DataFrame:
+    """``(model_no, mse_gain, standard_error)``: how much each layer lowers the mean squared error.
+
+    Both models predict the same rows, so the differences are paired. One user's errors are not
+    independent, so the standard error treats each user as one observation.
+    """
+    gains = {
+        f"gain_{number}": f"sum(pow({_LAYER_ERRORS[number - 1]}, 2) - pow({error}, 2))"
+        for number, error in _LAYER_ERRORS.items()
+        if number - 1 in _LAYER_ERRORS
+    }
+
+    def row(number: int, gain: str) -> str:
+        mean = f"(sum({gain}) / sum(n))"
+        scatter = f"sum({gain} * {gain}) - {mean} * (2 * sum({gain} * n) - {mean} * sum(n * n))"
+        spread = f"sqrt(abs({scatter}) * try_divide(count(*), count(*) - 1)) / sum(n)"
+        return f"struct({number} AS model_no, {mean} AS mse_gain, {spread} AS standard_error)"
+
+    by_user = layers.groupBy("user_id").agg(*named(n="CAST(count(*) AS DOUBLE)", **gains))
+    rows = array(row(number, gain) for number, gain in enumerate(gains, start=2))
+    return by_user.agg(*named(rows=rows)).selectExpr("inline(`rows`)")
+
+
 def error_quantiles(
     layers: DataFrame, probabilities: Sequence[float] = (0.5, 0.9, 0.95, 0.99)
 ) -> DataFrame:

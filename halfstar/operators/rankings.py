@@ -9,7 +9,7 @@ from halfstar.functions.sql import array, double, named
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel, ItemTotals
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import Order, number_rows, top, top_per_group
-from halfstar.operators.ratings import attach_titles
+from halfstar.operators.ratings import with_titles
 from halfstar.sources.scratch import checkpoint, checkpoint_measuring
 
 # A rating of at least this many stars says that the user liked the item.
@@ -26,7 +26,7 @@ def best_and_worst(item_effects: DataFrame, movies: DataFrame, k: int = 5) -> Da
     """The ``k`` items at each ``side`` of the effects, with titles; ties go to the smaller id."""
     best = top(item_effects, _BEST_FIRST, k).selectExpr("'best' AS side", "*")
     worst = top(item_effects, _WORST_FIRST, k).selectExpr("'worst' AS side", "*")
-    return attach_titles(best.unionByName(worst), movies).select(
+    return with_titles(best.unionByName(worst), movies).select(
         "side", "place", "item_id", "title", "item_effect", "times_rated"
     )
 
@@ -36,7 +36,7 @@ def best_per_genre(
 ) -> DataFrame:
     """The ``k`` items with the largest effects in each genre, with titles."""
     best = top_per_group(item_effects.join(genres.rows, "item_id"), "genre", _BEST_FIRST, k)
-    return attach_titles(best, movies).select(
+    return with_titles(best, movies).select(
         "genre", "place", "item_id", "title", "item_effect", "times_rated"
     )
 
@@ -52,7 +52,7 @@ def recommend(
     users = model.users.select("user_effect").rows
     items, shown = model.items.select("item_effect").rows, ["item_id"]
     if movies is not None:
-        items, shown = attach_titles(items, movies), ["item_id", "title"]
+        items, shown = with_titles(items, movies), ["item_id", "title"]
     lists = first_unrated(users, items, ratings, {"effect": _BEST_FIRST}, k)
     prediction = f"{double(model.mu)} + item_effect + user_effect"
     return lists.select("user_id", "place", *shown, *named(prediction=prediction))

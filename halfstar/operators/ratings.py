@@ -35,7 +35,7 @@ def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return attach(ratings, Lookup.measure(movies, "item_id"))
 
 
-def attach_titles(items: DataFrame, movies: DataFrame) -> DataFrame:
+def with_titles(items: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``title`` to a table with few rows per item, where no key can be hot."""
     return items.join(movies.select("item_id", "title"), "item_id", "left")
 

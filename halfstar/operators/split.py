@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 
 from halfstar.functions.draws import digest, digest_number, uniform
-from halfstar.functions.sql import bigints, double, named, pick
+from halfstar.functions.sql import array, bigints, double, named, pick
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ratings import member_totals, usable
 from halfstar.sources.scratch import stage
@@ -102,6 +102,37 @@ def stable_holdout(
     return Holdout(_move_back_unseen(drawn), ratings.columns)
 
 
+def latest_holdout(ratings: DataFrame, key: str = "rating_id") -> Holdout:
+    """Hold each user's latest usable rating, so that nobody's past is predicted from their future.
+
+    A null time is the oldest, and of equal times the larger ``key`` is the later.
+    """
+    rows = usable(ratings)
+    latest = rows.groupBy("user_id").agg(*named(latest=f"max_by({key}, struct(rated_at, {key}))"))
+    drawn = attach(rows, Lookup.build(latest, "user_id")).select(
+        *ratings.columns, *named(trial="1", held=f"{key} = latest")
+    )
+    return Holdout(_move_back_unseen(stage(drawn)), ratings.columns)
+
+
+def growing_train_sets(
+    sets: Holdout, percents: Sequence[int], keys: Sequence[str] = ("rating_id",), seed: int = 2
+) -> DataFrame:
+    """One ``trial`` per percentage, with that part of train and all of test.
+
+    Each part contains the smaller ones. ``seed`` must not be the one that made ``sets``.
+    """
+    if not percents or not all(0 < percent <= 100 for percent in percents):
+        raise ValueError(f"Need percentages above 0 and up to 100, got {percents}")
+    percentile = f"{digest_number(seed, keys, digits=8)} % 100"
+    trials = array(str(int(percent)) for percent in sorted(set(percents)))
+    return (
+        sets.rows.select("user_id", "item_id", "rating", "is_test", *named(percentile=percentile))
+        .selectExpr("*", f"explode({trials}) AS trial")
+        .where("is_test OR percentile < trial")
+    )
+
+
 def folds(
     ratings: DataFrame, keys: Sequence[str] = ("rating_id",), n_folds: int = 5, seed: int = 1
 ) -> DataFrame:

@@ -65,7 +65,7 @@ class Trials:
     def of(cls, rows: DataFrame, expected: Sequence[int] = (1,)) -> "Trials":
         """Summarize rows that have ``trial`` and ``is_test``.
 
-        Without any rows, the ``expected`` trials get null scores.
+        An ``expected`` trial without rows still gets its scores, as nulls.
         """
         rows = rows.select("trial", "user_id", "item_id", "rating", "is_test")
         by_item = rows.groupBy("trial", "item_id").agg(
@@ -79,7 +79,7 @@ class Trials:
         )
         sums = Lookup.build(by_item, "trial", "item_id")
         trials = sums.rows.groupBy("trial").sum("n_train", "train_sum", "n_test").collect()
-        trials = trials or [(trial, 0, 0.0, 0) for trial in expected]
+        trials = [*((trial, 0, 0.0, 0) for trial in expected), *trials]
         sizes, totals, test_sizes = ({row[0]: row[n] for row in trials} for n in (1, 2, 3))
         mu = pick("trial", {t: double(totals[t] / n) for t, n in sizes.items() if n}, "DOUBLE")
         items = sums.select(
@@ -87,7 +87,6 @@ class Trials:
             "train_sum",
             "n_test",
             mu=mu,
-            item_unseen="n_train = 0",
             item_count="CAST(greatest(n_train, 1) AS DOUBLE)",
             item_residual=f"train_sum - n_train * {mu}",
             test_offset=f"try_divide(test_sum, n_test) - {mu}",
@@ -109,14 +108,6 @@ class Trials:
         table = items.select(times_rated="n_train", rating_sum="train_sum")
         return ItemTotals(table, self.train_sizes[trial], self.train_sums[trial])
 
-    def with_items(self, rows: DataFrame) -> DataFrame:
-        """Add to some of the rows ``deviation`` from mu and what their item's effect follows from.
-
-        That effect is ``item_residual / (item_count + lam)``, which is 0 where ``item_unseen``.
-        """
-        needed = self.items.select("mu", "item_unseen", "item_count", "item_residual")
-        return attach(rows, needed).select("*", *named(deviation="rating - mu"))
-
     def item_scores(self, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
         """``(trial, lam, n_test, rmse_mean, rmse_item)``, without another pass over the ratings."""
         return self._item_errors(grid).groupBy("trial", "lam").agg(*named(**_ITEM_SCORES))
@@ -181,9 +172,14 @@ class Trials:
             )
         )
 
+    def _with_items(self, rows: DataFrame) -> DataFrame:
+        """Add what gives the item effect for any lam: ``item_residual / (item_count + lam)``."""
+        needed = self.items.select("mu", "item_count", "item_residual")
+        return attach(rows, needed).select("*", *named(deviation="rating - mu"))
+
     def _user_residuals(self, grid: Sequence[float]) -> DataFrame:
         _check_grid(grid)
-        parts = [self.with_items(self.rows)] if len(grid) == 1 else self._user_parts
+        parts = [self._with_items(self.rows)] if len(grid) == 1 else self._user_parts
         return reduce(DataFrame.unionByName, (_sum_residuals(part, grid) for part in parts))
 
     @cached_property
@@ -197,9 +193,9 @@ class Trials:
         n_tasks = task_count(self.rows.sparkSession, n_rows)
         hot = hot_keys(self.rows, ["user_id"], rows_per_task=n_rows // n_tasks + 1).select()
         if hot.n_rows == 0:
-            return [self.with_items(self.rows).repartition(n_tasks, "user_id")]
-        ordinary = self.with_items(attach(self.rows, hot, how="left_anti"))
-        busy = self.with_items(attach(self.rows, hot, how="left_semi"))
+            return [self._with_items(self.rows).repartition(n_tasks, "user_id")]
+        ordinary = self._with_items(attach(self.rows, hot, how="left_anti"))
+        busy = self._with_items(attach(self.rows, hot, how="left_semi"))
         return [ordinary.repartition(n_tasks, "user_id"), busy]
 
 

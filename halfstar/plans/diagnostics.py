@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators import evaluation
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel
 from halfstar.operators.genres import item_genres
-from halfstar.operators.ratings import attach_titles, distinct_events, usable
+from halfstar.operators.ratings import distinct_events, usable, with_titles
 from halfstar.plans.common import (
     GENRES_CTE,
+    RAW_TEST_CTES,
     SCORED_FEED_CTES,
     SPLIT_CTES,
     TEST_CTES,
@@ -56,7 +57,7 @@ def largest_errors(
 ) -> DataFrame:
     """The test ratings that the regularized model misses most, with the evidence it had."""
     worst = evaluation.largest_errors(_test_predictions(spark, data_dir, lam), k)
-    return attach_titles(worst, load_table(spark, data_dir, "movies")).selectExpr(
+    return with_titles(worst, load_table(spark, data_dir, "movies")).selectExpr(
         "place",
         "rating_id",
         "user_id",
@@ -121,6 +122,29 @@ def bootstrap_rmse(spark: SparkSession, data_dir: str, n_resamples: int = 200) -
     return evaluation.bootstrap_scores(model.predict_in_layers(split.test), n_resamples)
 
 
+def model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each effect improves on the model before it, and how much of that may be chance."""
+    split, model = split_and_fit(spark, data_dir, lam=0)
+    return evaluation.layer_gains(model.predict_in_layers(split.test))
+
+
+MODEL_GAINS_SQL = f"""
+    WITH {RAW_TEST_CTES},
+    gains AS (
+        SELECT user_id, unnest([2, 3]) AS model_no, unnest([
+            (rating - mu) ** 2 - (rating - mu - item_effect) ** 2,
+            (rating - mu - item_effect) ** 2 - (rating - prediction) ** 2]) AS gain
+        FROM scored),
+    by_user AS (
+        SELECT model_no, mse_gain, count(*) AS n, sum(gain - mse_gain) AS deviation
+        FROM (SELECT *, avg(gain) OVER (PARTITION BY model_no) AS mse_gain FROM gains)
+        GROUP BY model_no, mse_gain, user_id)
+    SELECT model_no, mse_gain,
+        sqrt(sum(deviation ** 2) * count(n) / nullif(count(n) - 1, 0)) / sum(n) AS standard_error
+    FROM (SELECT unnest([2, 3]) AS model_no) LEFT JOIN by_user USING (model_no)
+    GROUP BY model_no, mse_gain"""
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the typical and the tail errors of each unregularized model."""
     split, model = split_and_fit(spark, data_dir, lam=0)

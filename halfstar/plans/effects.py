@@ -8,6 +8,7 @@ from halfstar.operators.bias import DEFAULT_LAM, ItemTotals
 from halfstar.operators.history import effects_as_of
 from halfstar.operators.joint import fit_jointly
 from halfstar.operators.rankings import best_and_worst
+from halfstar.operators.ratings import with_titles
 from halfstar.operators.tuning import Trials, tuned_lams
 from halfstar.plans.common import (
     CURVE_CTES,
@@ -15,6 +16,8 @@ from halfstar.plans.common import (
     SPLIT_CTES,
     USABLE_CTE,
     best_lam_sql,
+    predictions_sql,
+    split_and_fit,
     standard_split,
     usable_ratings,
 )
@@ -49,6 +52,34 @@ def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_EFFECTS_SQL = f"WITH {RAW_TEST_CTES} SELECT user_id, user_effect, n_ratings FROM user_fit"
 
 
+def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie's raw bias with its title and rating count, for browsing beyond the extremes."""
+    effects = ItemTotals.of(standard_split(spark, data_dir).train).effects(lam=0)
+    titled = with_titles(effects.rows, load_table(spark, data_dir, "movies"))
+    return titled.select("item_id", "title", "item_effect", "times_rated")
+
+
+ATTACH_TITLES_SQL = f"""
+    WITH {RAW_TEST_CTES}
+    SELECT item_id, title, item_effect, times_rated
+    FROM item_fit LEFT JOIN movies USING (item_id)"""
+
+
+def attach_effects(spark: SparkSession, data_dir: str, lam: float = 0) -> DataFrame:
+    """Every train rating with its two biases and the residual that a richer model could learn."""
+    split, model = split_and_fit(spark, data_dir, lam)
+    return model.predict(split.train).select(
+        *split.columns, "item_effect", "user_effect", *named(residual="rating - prediction")
+    )
+
+
+ATTACH_EFFECTS_SQL = f"""
+    WITH {RAW_TEST_CTES}
+    SELECT rating_id, user_id, item_id, rating, item_effect, user_effect,
+        rating - prediction AS residual
+    FROM {predictions_sql("train")}"""
+
+
 def regularized_item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie biases shrunk toward zero for rarely rated movies, at the tuned strength."""
     totals, lam = _tuned_item_model(spark, data_dir)

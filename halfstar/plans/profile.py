@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators import charts, history, profiling, sketches
 from halfstar.operators.bias import DEFAULT_LAM, ItemTotals
 from halfstar.operators.profiling import POPULAR_AT_LEAST, POPULAR_EXACTLY, POPULAR_EXCLUDED
-from halfstar.operators.ratings import attach_titles
+from halfstar.operators.ratings import with_titles
 from halfstar.plans.common import (
     FULL_FIT_CTES,
     ON_SCALE_SQL,
@@ -32,7 +32,7 @@ DISTINCT_COUNTS_SQL = """
 def distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup from each rated movie to its title."""
     rated = load_table(spark, data_dir, "ratings").select("item_id").dropna().distinct()
-    return attach_titles(rated, load_table(spark, data_dir, "movies"))
+    return with_titles(rated, load_table(spark, data_dir, "movies"))
 
 
 DISTINCT_TITLES_SQL = """

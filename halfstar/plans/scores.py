@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.sql import double, named
+from halfstar.functions.sql import double, named, pick
 from halfstar.operators import tuning
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel
 from halfstar.operators.history import yearly_backtest
 from halfstar.operators.lookup import attach
-from halfstar.operators.split import folds, holdout, repeated_holdouts
+from halfstar.operators.split import folds, growing_train_sets, holdout, repeated_holdouts
 from halfstar.operators.tuning import DEFAULT_GRID, Trials
 from halfstar.plans.common import (
     CURVE_CTES,
@@ -167,7 +167,7 @@ def cross_validate_lambda(
     spark: SparkSession, data_dir: str, n_folds: int = 5, grid: Sequence[float] = DEFAULT_GRID
 ) -> DataFrame:
     """Every shrinkage strength scored by cross-validation instead of on a single holdout."""
-    trials = Trials.of(folds(ratings_to_split(spark, data_dir), n_folds=n_folds))
+    trials = Trials.of(folds(ratings_to_split(spark, data_dir), n_folds=n_folds), range(n_folds))
     return tuning.average_over_trials(trials.scores(grid))
 
 
@@ -224,6 +224,32 @@ TEMPORAL_BACKTEST_SQL = f"""
     FROM errors WHERE mu IS NOT NULL GROUP BY trial"""
 
 
+def learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    percents: Sequence[int] = (5, 10, 25, 50, 100),
+    lam: float = DEFAULT_LAM,
+) -> DataFrame:
+    """The test error of fits on growing parts of train, to show what more ratings would bring."""
+    trials = Trials.of(growing_train_sets(standard_split(spark, data_dir), percents), percents)
+    n_train = pick("trial", trials.train_sizes, "BIGINT")
+    scores = trials.scores(grid=[lam])
+    return scores.select(*named(train_percent="trial", n_train=n_train, rmse="rmse_item_user"))
+
+
+LEARNING_CURVE_SQL = f"""
+    WITH {SPLIT_CTES},
+    trials AS (
+        SELECT *, 3 AS lam, split = 'test' AS is_test
+        FROM (SELECT *, unnest([5, 10, 25, 50, 100]) AS trial FROM divided)
+        WHERE is_test OR CAST('0x' || left(md5('2:' || rating_id), 8) AS BIGINT) % 100 < trial),
+    {_TRIAL_ERRORS_CTE}
+    SELECT train_percent,
+        (SELECT count(*) FROM trials WHERE trial = train_percent AND NOT is_test) AS n_train,
+        (SELECT sqrt(avg(error ** 2)) FROM errors WHERE trial = train_percent) AS rmse
+    FROM (SELECT unnest([5, 10, 25, 50, 100]) AS train_percent)"""
+
+
 def nested_holdout_score(
     spark: SparkSession, data_dir: str, grid: Sequence[float] = DEFAULT_GRID
 ) -> DataFrame:

@@ -57,6 +57,22 @@ def approx_holdout_split(
     return sets.labelled("held")
 
 
+def latest_rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test sets in which each user's latest rating is the one to predict."""
+    return split.latest_holdout(ratings_to_split(spark, data_dir, dated=True)).labelled()
+
+
+LATEST_RATING_SPLIT_SQL = f"""
+    WITH {USABLE_CTE}
+    SELECT * EXCLUDE (held), if(
+        held AND NOT bool_and(held) OVER (PARTITION BY user_id)
+            AND NOT bool_and(held) OVER (PARTITION BY item_id), 'test', 'train') AS split
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY user_id ORDER BY rated_at DESC NULLS LAST, rating_id DESC) = 1 AS held
+        FROM usable)"""
+
+
 def keep_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh evaluation set: the feed's ratings whose user and movie both occur in the history."""
     feed = ratings.usable(load_table(spark, data_dir, "rating_feed")).drop("arrived_at")

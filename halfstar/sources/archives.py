@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.sql import named
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import checkpoint_measuring, stage
 
 # Tasks receive this module's code with the job, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
+_BYTES_PER_TASK = 32 * 1024 * 1024
 _BLOCK_CHARS = 16 * 1024
 _BLOCKS_PER_BATCH = 256
 _CHECK_BYTES = 1024 * 1024
@@ -101,15 +102,24 @@ def unpack_folder(
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
     found = _identify(files.selectExpr("_metadata.file_path AS uri", "length", "content"))
-    loaded = found.where(f"length <= {max_loaded_bytes}").drop("uri")
-    streamed = found.where(f"length > {max_loaded_bytes}").drop("content")
-    unpacked = unpack_archives(loaded.unionByName(streamed, allowMissingColumns=True), members)
+    too_large = f"length > {int(max_loaded_bytes)}"
+    sizes, totals = checkpoint_measuring(
+        found.drop("content").hint("rebalance"),
+        n_bytes="coalesce(sum(length), 0)",
+        n_large=f"count_if({too_large})",
+    )
+    n_tasks = max(spark.sparkContext.defaultParallelism, totals["n_bytes"] // _BYTES_PER_TASK)
+    archives = found.where(f"NOT {too_large}").drop("uri").coalesce(n_tasks)
+    if totals["n_large"]:
+        streamed = sizes.where(too_large).repartitionByRange(totals["n_large"], "uri")
+        archives = archives.unionByName(streamed, allowMissingColumns=True)
+    unpacked = unpack_archives(archives, members)
 
     # Spark lists files of length zero but gives them no row.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     empty = (
         _identify(listed)
-        .join(found, "file_name", "left_anti")
+        .join(sizes, "file_name", "left_anti")
         .select("archive_id", "file_name", F.explode(F.lit(list(members))).alias("member"))
         .withColumn("reason", F.lit("empty_archive"))
     )

@@ -33,6 +33,7 @@ class StreamJob(ABC):
         defaults = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
         with _unless_set(self.spark, defaults):

@@ -11,7 +11,7 @@ from halfstar.operators.cooccurrence import common_user_sums
 from halfstar.plans.common import split_and_fit, usable_ratings
 from halfstar.plans.structure import rating_components
 from halfstar.plans.taste import NEIGHBOUR_PREDICTIONS_SQL
-from tests.support import assert_same_table, ratings_frame, run_sql, sample_data, tuples
+from tests.support import assert_same_table, ratings_frame, run_sql, sample_data, settings, tuples
 
 
 def plain_components(pairs):
@@ -80,9 +80,10 @@ def test_a_user_who_rated_everything_adds_no_quadratic_work(spark):
     assert tuples(pairs) == [(0, 1, 5, 5 / 9)]
 
 
-def test_neighbour_predictions_do_not_depend_on_the_chunk_size(spark, odd_data):
-    sets, model = split_and_fit(spark, odd_data, lam=3)
-    residuals = neighbours.pair_residuals(sets.train, model)
-    similar = neighbours.similarities(residuals)
-    found = neighbours.predict_with_neighbours(sets.test, model, residuals, similar, chunk_size=3)
-    assert_same_table(found, run_sql(odd_data, NEIGHBOUR_PREDICTIONS_SQL))
+def test_neighbour_predictions_in_small_chunks_without_adaptive_plans(spark, odd_data):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sets, model = split_and_fit(spark, odd_data, lam=3)
+        residuals = neighbours.pair_residuals(sets.train, model)
+        similar = neighbours.similarities(residuals)
+        found = neighbours.predict_with_neighbours(sets.test, model, residuals, similar, 3)
+        assert_same_table(found, run_sql(odd_data, NEIGHBOUR_PREDICTIONS_SQL))

@@ -76,3 +76,9 @@ def test_distances_stay_exact_when_genres_share_dimensions(spark, odd_data, monk
     monkeypatch.setattr(audiences, "_MAX_DIMENSIONS", 2)
     users, vectors, _ = clustered_vectors(spark, odd_data)
     assert (users.cluster.groupby(vectors.apply(tuple, axis=1)).nunique() == 1).all()
+
+
+def test_fewer_tastes_than_audiences(spark):
+    users = spark.range(3).toDF("user_id")
+    tastes = users.selectExpr("user_id", "'Drama' AS genre", "0.5D AS taste")
+    assert tuples(audiences.cluster_tastes(users, tastes)) == [(n, 0, 0) for n in range(3)]
