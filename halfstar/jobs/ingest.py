@@ -6,7 +6,8 @@ from halfstar.functions.scale import STATUS
 from halfstar.functions.sql import named
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ratings import member_totals
-from halfstar.operators.split import TEST_SHARE, holdout
+from halfstar.operators.split import holdout
+from halfstar.operators.stratified import TEST_SHARE
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, unpack_folder
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines, read_lines
 from halfstar.sources.scratch import stage

@@ -1,19 +1,14 @@
-"""Ratings in time: drift, backtests and effects as they stood at a moment."""
+"""Ratings in time: monthly drift, and effects as they stood at a moment."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 
-from halfstar.functions.sql import bigints, double, doubles, is_in, named, pick
+from halfstar.functions.sql import bigints, double, doubles, named
 from halfstar.functions.times import epoch_micros, month_start
 from halfstar.operators.bias import DEFAULT_LAM, ItemTotals, check_lam
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.tuning import user_change
 from halfstar.session import task_count
-from halfstar.sources.scratch import checkpoint
-
-_TOTALS = {"n": "count(*)", "total": "sum(rating)"}
 
 _MAX_TIME_CUTS = 2**17 - 1
 _PROBES_PER_CUT = 50
@@ -46,57 +41,6 @@ def monthly_drift(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     )
 
 
-def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
-    """``(test_year, n_train, n_test, n_unseen, rmse)``: each year scored by a fit on the earlier.
-
-    All years are fitted together. Item effects come from yearly totals, and a rating enters its
-    user's effect only for the later years in which that user rated. An unseen id has effect 0.
-    """
-    check_lam(lam)
-    dated = ratings.where("rated_at IS NOT NULL").select(
-        "user_id", "item_id", "rating", *named(year="year(rated_at)")
-    )
-    yearly = checkpoint(dated.groupBy("item_id", "year").agg(*named(**_TOTALS)))
-    years = sorted(yearly.groupBy("year").sum(*_TOTALS).collect())
-    test_years = [year for year, _, _ in years[1:]]
-    n_train = dict(zip(test_years, accumulate(n for _, n, _ in years)))
-    totals = zip(test_years, accumulate(total for _, _, total in years))
-    mu = pick("test_year", {year: double(t / n_train[year]) for year, t in totals}, "DOUBLE")
-
-    items = (
-        yearly.selectExpr("*", f"explode(CAST({bigints(test_years)} AS ARRAY<INT>)) AS test_year")
-        .where("year < test_year")
-        .groupBy("test_year", "item_id")
-        .agg(*named(item_effect=f"(sum(total) - sum(n) * {mu}) / (sum(n) + {double(lam)})"))
-    )
-    active = dated.where(is_in("year", test_years)).selectExpr("user_id", "year AS test_year")
-    relevant = attach(dated, Lookup.build(active.distinct(), "user_id"), how="inner")
-    by_user = (
-        attach(relevant.where("year <= test_year"), Lookup.build(items, "test_year", "item_id"))
-        .select("*", *named(residual=f"rating - {mu} - coalesce(item_effect, 0)"))
-        .groupBy("test_year", "user_id")
-        .agg(
-            *named(
-                n_past="count_if(year < test_year)",
-                past_residual="sum(IF(year < test_year, residual, 0))",
-                n_test="count_if(year = test_year)",
-                n_new_items="count_if(item_effect IS NULL)",
-                test_residual="sum(IF(year = test_year, residual, 0))",
-                test_squares="sum(IF(year = test_year, residual * residual, 0))",
-            )
-        )
-    )
-    change = user_change(f"IF(n_past = 0, 0, past_residual / (n_past + {double(lam)}))")
-    return by_user.groupBy("test_year").agg(
-        *named(
-            n_train=pick("test_year", n_train, "BIGINT"),
-            n_test="sum(n_test)",
-            n_unseen="sum(IF(n_past = 0, n_test, n_new_items))",
-            rmse=f"sqrt(abs(sum(test_squares + {change})) / sum(n_test))",
-        )
-    )
-
-
 def effects_as_of(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     """Add to each dated rating the ``mu``, ``times_rated`` and ``item_effect`` of its strict past.
 
@@ -110,7 +54,7 @@ def effects_as_of(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     timed = dated.select("*", *named(micros=epoch_micros("rated_at")))
     rows = _with_span(timed, _time_cuts(timed))
 
-    cells = rows.groupBy("item_id", "span").agg(*named(**_TOTALS))
+    cells = rows.groupBy("item_id", "span").agg(*named(n="count(*)", total="sum(rating)"))
     earlier = "ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     item_pasts = Lookup.build(
         cells.select("*", *_sums("item_before", "n", "total", f"PARTITION BY item_id {earlier}")),

@@ -5,7 +5,7 @@ the facts stay where they are. Beyond it the join is shuffled, with each hot key
 tasks as its rows need.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from halfstar.functions.sql import double, named
-from halfstar.session import BROADCAST_LIMIT, ROWS_PER_TASK
+from halfstar.session import BROADCAST_LIMIT, ROWS_PER_TASK, task_count
 from halfstar.sources.scratch import checkpoint_measuring
 
 _WORD_BYTES = 8
@@ -73,12 +73,31 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
         if lookup.fits_broadcast():
             joined = joined.join(F.broadcast(lookup.rows), list(lookup.keys), how)
         else:
-            hot = hot_keys(facts, lookup.keys, ROWS_PER_TASK.of(facts.sparkSession))
+            hot = _hot_keys(facts, lookup.keys, ROWS_PER_TASK.of(facts.sparkSession))
             joined = _salted_join(joined, lookup, hot, how)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> Lookup:
+def lay_out_by_key(
+    facts: DataFrame, key: str, n_rows: int, prepare: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """Parts of the prepared facts, with no key in two, for an aggregate that outgrows its input.
+
+    When a typical key's rows are smaller than their sums, the rows should be what is shuffled, so
+    those keys come partitioned. Keys with too many rows for one task form a part that stays where
+    it lies, so that its sums are shuffled instead. Aggregate each part and stack the results.
+    """
+    n_tasks = task_count(facts.sparkSession, n_rows)
+    hot = _hot_keys(facts, [key], rows_per_task=n_rows // n_tasks + 1).select()
+    if hot.n_rows == 0:
+        return [prepare(facts).repartition(n_tasks, key)]
+    return [
+        prepare(attach(facts, hot, how="left_anti")).repartition(n_tasks, key),
+        prepare(attach(facts, hot, how="left_semi")),
+    ]
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> Lookup:
     """Estimate which keys overfill a task, and by what factor. This shapes the plan only."""
     fraction = min(1.0, _PROBE_HITS / rows_per_task)
     hot = (

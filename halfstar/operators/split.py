@@ -1,41 +1,17 @@
-"""Repeatable train and test sets in which every test user and item also occurs in training.
+"""Repeatable train and test sets in which every test user and item also occurs in training."""
 
-The exact draw holds the rows with the smallest digests of each rating stratum. Nothing is sorted
-for that: digests are uniform, so the last held one lies in a narrow, predictable band, and counting
-the rows in that band finds it. Whether a row is held is then a comparison with a constant.
-"""
-
-import math
-from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import reduce
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from halfstar.functions.draws import digest, digest_number, uniform
-from halfstar.functions.sql import array, bigints, double, named, pick
+from halfstar.functions.draws import digest_number, uniform
+from halfstar.functions.sql import array, double, named
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ratings import member_totals, usable
+from halfstar.operators.stratified import TEST_SHARE, check_share, stratified_draw
 from halfstar.sources.scratch import stage
 
-TEST_SHARE = 0.1
-
-# Strata are cut at the distinct values among these quantiles of the ratings.
-_CUT_QUANTILES = (0, 0.25, 0.5, 0.75, 1)
-
-# A row's ticket is the number formed by this many leading hex digits of its digest.
-_TICKET_DIGITS = 15
-
-# One counting pass divides a band of tickets into this many cells, which bounds what is collected.
-_CELLS = 65_536
-
-# The first band reaches this many standard deviations to either side of the expected cutoff.
-_BAND_DEVIATIONS = 4
-
 
 @dataclass(frozen=True)
 class Holdout:
@@ -96,7 +72,7 @@ def stable_holdout(
     seed: int = 1,
 ) -> Holdout:
     """Hold about ``share`` of the usable ratings, each by its own key, so new rows change none."""
-    _check_share(share)
+    check_share(share)
     held = f"{uniform(seed, keys)} < {double(share)}"
     drawn = usable(ratings).select("*", *named(trial=str(seed), held=held))
     return Holdout(_move_back_unseen(drawn), ratings.columns)
@@ -148,113 +124,6 @@ def folds(
     )
 
 
-def stratified_draw(
-    ratings: DataFrame,
-    keys: Sequence[str] = ("rating_id",),
-    share: float = TEST_SHARE,
-    seeds: Sequence[int] = (1,),
-) -> DataFrame:
-    """The usable ratings once per seed (``trial``), with their ``stratum`` and whether ``held``.
-
-    Of a stratum's n rows, the ``n * share``, rounded up, with the smallest digests are held.
-    """
-    _check_share(share)
-    tickets = {f"_ticket_{n}": digest_number(s, keys, _TICKET_DIGITS) for n, s in enumerate(seeds)}
-    rows = stage(usable(ratings).select("*", *named(**tickets)))
-
-    star_counts = dict(rows.groupBy("rating").count().collect())
-    inner_cuts = stratum_cuts(star_counts)[1:-1]
-    stratum = " + ".join(["1", *(f"CAST(rating > {double(cut)} AS INT)" for cut in inner_cuts)])
-    sizes = Counter()
-    for star, count in star_counts.items():
-        sizes[1 + bisect_left(inner_cuts, star)] += count
-
-    # Each stratum of each trial is a lot with a cutoff of its own.
-    first_lots = range(0, len(seeds) * len(_CUT_QUANTILES), len(_CUT_QUANTILES))
-    trials = [
-        rows.select(
-            *ratings.columns,
-            *named(trial=str(seed), stratum=stratum, lot=f"{first_lot} + {stratum}"),
-            *named(ticket=ticket, digest=digest(seed, keys)),
-        )
-        for seed, ticket, first_lot in zip(seeds, tickets, first_lots)
-    ]
-    entries = reduce(DataFrame.unionByName, trials)
-    lot_sizes = {first + number: size for first in first_lots for number, size in sizes.items()}
-    held = pick("lot", _held_conditions(entries, lot_sizes, share), "BOOLEAN")
-    return entries.select(*ratings.columns, "trial", "stratum", *named(held=held))
-
-
-def stratum_cuts(star_counts: Mapping[float, int]) -> list[float]:
-    """The distinct, linearly interpolated quartiles and extremes of ratings counted by value."""
-    if not star_counts:
-        return []
-    stars = sorted(star_counts)
-    cumulative = list(accumulate(star_counts[star] for star in stars))
-    cuts = set()
-    for p in _CUT_QUANTILES:
-        position = p * (cumulative[-1] - 1)
-        below = stars[bisect_right(cumulative, math.floor(position))]
-        above = stars[bisect_right(cumulative, math.ceil(position))]
-        cuts.add(below + position % 1 * (above - below))
-    return sorted(cuts)
-
-
-def _held_conditions(entries: DataFrame, sizes: Mapping[int, int], share: float) -> dict[int, str]:
-    """Per lot, the condition that its quota of smallest digests meets. Usually one pass."""
-    quotas = {lot: math.ceil(size * Fraction(str(share))) for lot, size in sizes.items()}
-    bands = {lot: _expected_band(size, share) for lot, size in sizes.items()}
-    conditions = {}
-    while bands:
-        cells = _count_cells(entries, bands)
-        for lot, (_, high) in list(bands.items()):
-            totals = list(accumulate(cell.n for cell in cells[lot]))
-            index = bisect_left(totals, quotas[lot])
-            if index == len(totals):
-                bands[lot] = (high + 1, 16**_TICKET_DIGITS - 1)
-                continue
-            cell, surplus = cells[lot][index], totals[index] - quotas[lot]
-            if surplus == 0:
-                conditions[lot] = f"ticket <= {cell.high}"
-            elif cell.low == cell.high:
-                conditions[lot] = _break_tie(entries, lot, cell.low, cell.n - surplus)
-            else:
-                bands[lot] = (cell.low, cell.high)
-        bands = {lot: band for lot, band in bands.items() if lot not in conditions}
-    return conditions
-
-
-def _expected_band(size: int, share: float) -> tuple[int, int]:
-    reach = _BAND_DEVIATIONS * (math.sqrt(share * (1 - share) / size) + 1 / size)
-    n_tickets = 16**_TICKET_DIGITS
-    return int(max(share - reach, 0) * n_tickets), int(min(share + reach, 1) * n_tickets)
-
-
-def _count_cells(entries: DataFrame, bands: Mapping[int, tuple[int, int]]) -> dict[int, list[Row]]:
-    """Each lot's occupied cells in order; all tickets below its band form the first."""
-    limits = [bands.get(lot, (0, -1)) for lot in range(max(bands) + 1)]
-    low, high = (f"get({bigints(ends)}, lot)" for ends in zip(*limits))
-    cell = f"IF(ticket < low, -1, (ticket - low) DIV ((high - low) DIV {_CELLS} + 1))"
-    counted = (
-        entries.select("lot", "ticket", *named(low=low, high=high))
-        .where(f"ticket <= {max(end for _, end in limits)} AND ticket <= high")
-        .select("lot", "ticket", *named(cell=cell))
-        .groupBy("lot", "cell")
-        .agg(*named(n="count(*)", low="min(ticket)", high="max(ticket)"))
-    )
-    cells = defaultdict(list)
-    for cell in sorted(counted.collect()):
-        cells[cell.lot].append(cell)
-    return cells
-
-
-def _break_tie(entries: DataFrame, lot: int, ticket: int, n_wanted: int) -> str:
-    """Decide by the whole digest between the few rows that share the last held ticket."""
-    tied = entries.where(f"lot = {lot} AND ticket = {ticket}").orderBy("digest").limit(n_wanted)
-    last = tied.selectExpr("max(digest)").first()[0]
-    return f"ticket < {ticket} OR (ticket = {ticket} AND digest <= '{last}')"
-
-
 def _move_back_unseen(drawn: DataFrame) -> DataFrame:
     """Flag the rows of users and items that have only held rows."""
     unseen = Lookup.build(member_totals(drawn, "trial", unseen="bool_and(held)").where("unseen"))
@@ -271,8 +140,3 @@ def _move_back_unseen(drawn: DataFrame) -> DataFrame:
     return flagged.fillna(False, ["user_unseen", "item_unseen"]).select(
         "*", *named(is_test="held AND NOT user_unseen AND NOT item_unseen")
     )
-
-
-def _check_share(share: float) -> None:
-    if not 0 < share < 1:
-        raise ValueError(f"The held share must lie between 0 and 1, got {share}")

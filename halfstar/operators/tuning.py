@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.metrics import TARGET_RMSE, denoised, meets_target
 from halfstar.functions.sql import array, double, doubles, named, pick
 from halfstar.operators.bias import ItemTotals, check_lam
-from halfstar.operators.lookup import Lookup, attach, hot_keys
-from halfstar.session import task_count
+from halfstar.operators.lookup import Lookup, attach, lay_out_by_key
 
 # The names of the four models in reports, from the simplest to the richest.
 METHODS = (
@@ -184,19 +183,8 @@ class Trials:
 
     @cached_property
     def _user_parts(self) -> list[DataFrame]:
-        """The rows, laid out for summing a whole grid per user.
-
-        A typical user's ratings are smaller than their sums, so the ratings are what is shuffled.
-        Users with too many for one task are summed where their rows lie, and the sums are shuffled.
-        """
         n_rows = sum(self.train_sizes.values()) + sum(self.test_sizes.values())
-        n_tasks = task_count(self.rows.sparkSession, n_rows)
-        hot = hot_keys(self.rows, ["user_id"], rows_per_task=n_rows // n_tasks + 1).select()
-        if hot.n_rows == 0:
-            return [self._with_items(self.rows).repartition(n_tasks, "user_id")]
-        ordinary = self._with_items(attach(self.rows, hot, how="left_anti"))
-        busy = self._with_items(attach(self.rows, hot, how="left_semi"))
-        return [ordinary.repartition(n_tasks, "user_id"), busy]
+        return lay_out_by_key(self.rows, "user_id", n_rows, self._with_items)
 
 
 def user_change(effect: str) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.sql import double, named, pick
 from halfstar.operators import tuning
+from halfstar.operators.backtest import yearly_backtest
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel
-from halfstar.operators.history import yearly_backtest
 from halfstar.operators.lookup import attach
 from halfstar.operators.split import folds, growing_train_sets, holdout, repeated_holdouts
 from halfstar.operators.tuning import DEFAULT_GRID, Trials

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import ratings, split
-from halfstar.operators.split import TEST_SHARE
+from halfstar.operators.stratified import TEST_SHARE, stratified_draw
 from halfstar.plans.common import FEED_CTE, SPLIT_CTES, USABLE_CTE, ratings_to_split, usable_ratings
 from halfstar.sources.tables import load_table
 
@@ -12,7 +12,7 @@ def stratified_split(
     spark: SparkSession, data_dir: str, share: float = TEST_SHARE, seed: int = 1
 ) -> DataFrame:
     """The usable ratings, with an exact and repeatable share of each rating stratum held."""
-    drawn = split.stratified_draw(ratings_to_split(spark, data_dir), share=share, seeds=[seed])
+    drawn = stratified_draw(ratings_to_split(spark, data_dir), share=share, seeds=[seed])
     return drawn.drop("trial")
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from halfstar.functions.scale import STARS
-from halfstar.operators import sampling, split
+from halfstar.operators import sampling, split, stratified
 from halfstar.plans.splits import approx_holdout_split
 from tests.support import ratings_frame, sample_data, tuples
 
@@ -44,17 +44,17 @@ def held_ids(rows):
 )
 def test_counting_finds_the_rows_that_sorting_does(spark, monkeypatch, constants):
     for name, value in constants.items():
-        monkeypatch.setattr(split, name, value)
+        monkeypatch.setattr(stratified, name, value)
     rows = random_ratings(2000)
-    assert held_ids(split.stratified_draw(ratings_frame(spark, rows))) == held_by_sorting(rows)
+    assert held_ids(stratified.stratified_draw(ratings_frame(spark, rows))) == held_by_sorting(rows)
 
 
 def test_share_and_seed(spark):
     rows = [(1, 1, 3.0)] * 100
-    drawn = split.stratified_draw(ratings_frame(spark, rows), share=0.07, seeds=[9])
+    drawn = stratified.stratified_draw(ratings_frame(spark, rows), share=0.07, seeds=[9])
     assert held_ids(drawn) == held_by_sorting(rows, Fraction(7, 100), seed=9)
     with pytest.raises(ValueError, match="share"):
-        split.stratified_draw(ratings_frame(spark, rows), share=1)
+        stratified.stratified_draw(ratings_frame(spark, rows), share=1)
 
 
 @pytest.mark.parametrize(
@@ -67,7 +67,7 @@ def test_share_and_seed(spark):
     ],
 )
 def test_stratum_cuts(counts, cuts):
-    assert split.stratum_cuts(counts) == cuts
+    assert stratified.stratum_cuts(counts) == cuts
 
 
 def test_holdout_loses_nothing_and_tests_only_seen_ids(spark):
