@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,19 +37,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("halfstar").setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
     try:
-        result = _run(spark, options)
+        _run(spark, options)
     except SchemaError as error:
         parser.exit(1, f"{error}\n")
-    if isinstance(result, DataFrame):
-        result.show(truncate=60)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> object:
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.command in _JOBS:
         job = _JOBS[options.command]
-        return job(spark, *(getattr(options, name) for name in _parameters(job)[1:]))
-    result = QUERIES[options.query](spark, options.data_dir, **dict(options.set))
-    return result if options.output is None else result.write.parquet(options.output)
+        result = job(spark, *(getattr(options, name) for name in _parameters(job)[1:]))
+    else:
+        result = QUERIES[options.query](spark, options.data_dir, **dict(options.set))
+    if getattr(options, "output", None):
+        result.write.parquet(options.output)
+    elif isinstance(result, DataFrame):
+        result.show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,9 +96,9 @@ def _assignment(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parameters(function: object) -> list[str]:
+def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)
 
 
-def _summary(function: object) -> str:
+def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

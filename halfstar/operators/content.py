@@ -29,8 +29,9 @@ def content_effects(
     movies weigh more. Each fold of the movies is predicted by a fit on the other folds, so that no
     movie's own effect is among its model's labels.
     """
+    # No genre contains a bar, so none can be taken for a decade.
     decade = f"concat('|decade ', coalesce({release_year('title')} DIV 10, -1))"
-    traits = f"array_append({genre_list('lower(coalesce(genres, space(0)))')}, {decade})"
+    traits = f"array_append(coalesce({genre_list('lower(genres)')}, array()), {decade})"
     described = checkpoint(
         movies.join(totals.effects(lam).rows, "item_id", "left").select(
             "item_id",

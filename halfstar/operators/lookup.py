@@ -73,7 +73,7 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
         if lookup.fits_broadcast():
             joined = joined.join(F.broadcast(lookup.rows), list(lookup.keys), how)
         else:
-            hot = _hot_keys(facts, lookup.keys, ROWS_PER_TASK.of(facts.sparkSession))
+            hot = hot_keys(facts, lookup.keys, ROWS_PER_TASK.of(facts.sparkSession))
             joined = _salted_join(joined, lookup, hot, how)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
@@ -88,7 +88,7 @@ def lay_out_by_key(
     it lies, so that its sums are shuffled instead. Aggregate each part and stack the results.
     """
     n_tasks = task_count(facts.sparkSession, n_rows)
-    hot = _hot_keys(facts, [key], rows_per_task=n_rows // n_tasks + 1).select()
+    hot = hot_keys(facts, [key], rows_per_task=n_rows // n_tasks + 1).select()
     if hot.n_rows == 0:
         return [prepare(facts).repartition(n_tasks, key)]
     return [
@@ -97,8 +97,11 @@ def lay_out_by_key(
     ]
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> Lookup:
-    """Estimate which keys overfill a task, and by what factor. This shapes the plan only."""
+def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> Lookup:
+    """The keys that overfill a task, each with the number of ``_salts`` that would spread it.
+
+    They are estimated from a probe. That shapes a plan only; every row is still joined.
+    """
     fraction = min(1.0, _PROBE_HITS / rows_per_task)
     hot = (
         facts.select(*keys)

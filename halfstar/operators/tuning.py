@@ -61,10 +61,10 @@ class Trials:
     test_sizes: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, expected: Sequence[int] = (1,)) -> "Trials":
+    def of(cls, rows: DataFrame, expected: Sequence[int] = ()) -> "Trials":
         """Summarize rows that have ``trial`` and ``is_test``.
 
-        An ``expected`` trial without rows still gets its scores, as nulls.
+        An ``expected`` trial without rows gets null scores, as does trial 1 of an empty input.
         """
         rows = rows.select("trial", "user_id", "item_id", "rating", "is_test")
         by_item = rows.groupBy("trial", "item_id").agg(
@@ -78,7 +78,7 @@ class Trials:
         )
         sums = Lookup.build(by_item, "trial", "item_id")
         trials = sums.rows.groupBy("trial").sum("n_train", "train_sum", "n_test").collect()
-        trials = [*((trial, 0, 0.0, 0) for trial in expected), *trials]
+        trials = [*((trial, 0, 0.0, 0) for trial in expected), *trials] or [(1, 0, 0.0, 0)]
         sizes, totals, test_sizes = ({row[0]: row[n] for row in trials} for n in (1, 2, 3))
         mu = pick("trial", {t: double(totals[t] / n) for t, n in sizes.items() if n}, "DOUBLE")
         items = sums.select(

@@ -16,7 +16,7 @@ def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_to_split(spark: SparkSession, data_dir: str, dated: bool = False) -> DataFrame:
     """``ratings``, ready for hashing every row. A split stores all columns, so time is optional."""
     ratings = load_table(spark, data_dir, "ratings")
-    return on_all_cores(ratings if dated else ratings.drop("rated_at"), "user_id")
+    return on_all_cores(ratings if dated else ratings.drop("rated_at"), "rating_id")
 
 
 def standard_split(spark: SparkSession, data_dir: str) -> Holdout:

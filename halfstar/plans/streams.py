@@ -108,9 +108,10 @@ def stream_request_outcomes(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Prediction requests matched with the ratings that follow within a week."""
-    requests = stream_table(spark, data_dir, "score_requests")
+    tables = ("score_requests", "rating_feed")
     job = RequestOutcomes(spark, folder or scratch_folder(spark))
-    return job.catch_up(requests, stream_table(spark, data_dir, "rating_feed")).read()
+    job.salt_hot_pairs(*(load_table(spark, data_dir, name) for name in tables))
+    return job.catch_up(*(stream_table(spark, data_dir, name) for name in tables)).read()
 
 
 STREAM_REQUEST_OUTCOMES_SQL = f"""

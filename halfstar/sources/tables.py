@@ -1,6 +1,7 @@
 """The tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _RATING = {
     "user_id": "bigint",
@@ -29,6 +30,8 @@ SCHEMAS = {
 # A backlog is worked off in micro-batches of this size, so that a stop loses little work.
 _BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 
+_IDS_PER_RUN = 1024
+
 
 class SchemaError(ValueError):
     """A table is unknown, or its files do not have the declared columns."""
@@ -50,10 +53,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.select(*declared)
 
 
-def on_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Deal out a freshly loaded table by ``key`` if it is too small to give each core a part."""
+def on_all_cores(table: DataFrame, row_id: str) -> DataFrame:
+    """Deal out a freshly loaded table if it is too small to give each core a part.
+
+    Neighbouring ids stay together, because they tend to belong to the same user.
+    """
     n_cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(key) if table.rdd.getNumPartitions() * 2 <= n_cores else table
+    if table.rdd.getNumPartitions() * 2 > n_cores:
+        return table
+    return table.repartition(F.expr(f"{row_id} DIV {_IDS_PER_RUN}"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,15 +1,21 @@
 """Streams that append rows: validated events, and requests matched with their outcomes."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from halfstar.functions.sql import named
 from halfstar.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, hot_keys
 from halfstar.operators.ratings import usable, with_status
+from halfstar.session import ROWS_PER_TASK
 from halfstar.sources.store import Store
 from halfstar.streaming.job import StreamJob, batch_writer, new_events
 
+_PAIR = ["user_id", "item_id"]
+
 
 class FeedIngest(StreamJob):
     """Stores each event of the feed once: with title and genres, or in quarantine with a reason."""
@@ -44,8 +50,8 @@ class FeedIngest(StreamJob):
 class RequestOutcomes(StreamJob):
     """Joins a stream of requests with the feed's ratings of the same pair that follow soon after.
 
-    Time is part of the join key, in slots as long as the wait, so the history of an often requested
-    pair spreads over many keys and a rating is compared with recent requests only.
+    Time is part of the join key, in slots as long as the wait, so a rating is compared with recent
+    requests only. Pairs that ``salt_hot_pairs`` has found are spread over further keys.
     """
 
     _SCHEMA = (
@@ -57,31 +63,58 @@ class RequestOutcomes(StreamJob):
         super().__init__(spark, folder)
         self._max_wait = max_wait_hours * MICROS_PER_HOUR
         self._matches = f"{folder}/matches"
+        self._hot_pairs = Store(spark, f"{folder}/hot_pairs")
+
+    def salt_hot_pairs(self, requests: DataFrame, feed: DataFrame) -> Self:
+        """Learn from tables of traffic which pairs need several tasks, and on which side.
+
+        The stream's state is keyed by the salts, so this has no effect after the first start.
+        """
+        if not self._hot_pairs.exists():
+            traffic = requests.selectExpr(*_PAIR, "true AS asks").unionByName(
+                feed.selectExpr(*_PAIR, "false AS asks")
+            )
+            hot = hot_keys(traffic, [*_PAIR, "asks"], ROWS_PER_TASK.of(self.spark))
+            sides = {"request_salts": "asks", "event_salts": "NOT asks"}
+            counts = {name: f"max(IF({side}, _salts, 1))" for name, side in sides.items()}
+            self._hot_pairs.commit({"rows": hot.rows.groupBy(*_PAIR).agg(*named(**counts))})
+        return self
 
     def read(self) -> DataFrame:
         """Every match of a request and an event, with the whole seconds between them."""
         return self.spark.read.schema(self._SCHEMA).parquet(self._matches)
 
     def _writer(self, requests: DataFrame, feed: DataFrame) -> DataStreamWriter:
+        no_traffic = self.spark.createDataFrame([], self._SCHEMA)
+        self.salt_hot_pairs(no_traffic, no_traffic)
+        # hot_keys returns a bounded number of rows.
+        hot_pairs = F.broadcast(self._hot_pairs.read("rows"))
+
         own_slot = f"asked DIV {self._max_wait}"
-        asked = requests.select(
-            "request_id", "user_id", "item_id", *named(asked=epoch_micros("requested_at"))
-        ).select("*", *named(slot=f"explode(array({own_slot}, {own_slot} + 1))"))
+        asked = (
+            _salted(requests, hot_pairs, own="request", other="event")
+            .select("*", *named(asked=epoch_micros("requested_at")))
+            .select("*", *named(slot=f"explode(array({own_slot}, {own_slot} + 1))"))
+        )
+        events = new_events(usable(feed).where("rated_at IS NOT NULL"))
         rated = (
-            new_events(usable(feed).where("rated_at IS NOT NULL"))
+            _salted(events, hot_pairs, own="event", other="request")
             .select("*", *named(rated=epoch_micros("rated_at")))
             .select("*", *named(slot=f"rated DIV {self._max_wait}"))
         )
+        wait_seconds = f"(rated - asked) DIV {MICROS_PER_SECOND}"
         matches = (
-            asked.join(rated, ["user_id", "item_id", "slot"])
+            asked.join(rated, [*_PAIR, "slot", "request_salt", "event_salt"])
             .where(f"rated - asked BETWEEN 0 AND {self._max_wait}")
-            .select(
-                "request_id",
-                "event_id",
-                "user_id",
-                "item_id",
-                "rating",
-                *named(wait_seconds=f"(rated - asked) DIV {MICROS_PER_SECOND}"),
-            )
+            .select("request_id", "event_id", *_PAIR, "rating", *named(wait_seconds=wait_seconds))
         )
         return matches.writeStream.format("parquet").option("path", self._matches)
+
+
+def _salted(rows: DataFrame, hot_pairs: DataFrame, own: str, other: str) -> DataFrame:
+    """A row draws one salt of its own side and takes all of the other, so two rows meet once."""
+    salts = {
+        f"{own}_salt": f"pmod(hash({own}_id), coalesce({own}_salts, 1))",
+        f"{other}_salt": f"explode(sequence(0, coalesce({other}_salts, 1) - 1))",
+    }
+    return rows.join(hot_pairs, _PAIR, "left").select(*rows.columns, *named(**salts))

@@ -20,7 +20,7 @@ def test_first_unrated_items_however_much_a_user_has_rated(spark, page_size):
     histories += [draw.sample(range(30), draw.randrange(30)) for _ in range(20)]
     ratings = ratings_frame(spark, [(u, i, 3) for u, items in enumerate(histories) for i in items])
     users = spark.range(len(histories)).toDF("user_id")
-    orders = {"up": "item_id", "down": "item_id DESC"}
+    orders = {"up": ["item_id"], "down": ["-item_id"]}
 
     lists = first_unrated(users, spark.range(30).toDF("item_id"), ratings, orders, 3, page_size)
     assert tuples(lists.select("ranker", "user_id", "place", "item_id")) == [

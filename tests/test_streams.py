@@ -1,16 +1,18 @@
 """Streams end with the batch answer, however their input arrives and wherever they are stopped."""
 
+from datetime import datetime, timedelta
 from unittest.mock import patch
 
 import pytest
 
 from halfstar.plans.catalog import QUERIES, sql_definition
 from halfstar.sources.filesystem import create_marker
+from halfstar.sources.store import Store
 from halfstar.sources.tables import load_table, stream_table
 from halfstar.streaming.ingest import FeedIngest
 from halfstar.streaming.monitors import TrendingItems
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_same_table, run_sql, stopping_before_commit
+from tests.support import add_file, assert_same_table, run_sql, stopping_before_commit, tuples
 
 TABLES = odd_tables()
 
@@ -62,6 +64,16 @@ def test_either_side_of_a_match_may_come_late(spark, data_dir, tmp_path):
         assert_same_table(matches, run_sql(data_dir, sql_definition("stream_request_outcomes")))
 
 
+def test_a_hot_pair_keeps_its_salts_across_restarts(spark, as_if_huge, data_dir, tmp_path):
+    for ids in (range(120), range(120, 130)):
+        times = {n: datetime(2024, 1, 1) + timedelta(hours=7 * n) for n in ids}
+        add_file(data_dir, "score_requests", [(n, 1, 1, at) for n, at in times.items()])
+        add_file(data_dir, "rating_feed", [(n, 1, 1, 4, at, at) for n, at in times.items()])
+        matches = QUERIES["stream_request_outcomes"](spark, data_dir, folder=f"{tmp_path}/out")
+    assert tuples(Store(spark, f"{tmp_path}/out/hot_pairs").read("rows")) == [(1, 1, 3, 3)]
+    assert_same_table(matches, run_sql(data_dir, sql_definition("stream_request_outcomes")))
+
+
 def test_rejected_events_are_quarantined_once(spark, data_dir, tmp_path):
     for _ in range(2):
         add_file(data_dir, "rating_feed", TABLES["rating_feed"])
