@@ -24,6 +24,7 @@ from halfstar.operators import charts, profiling, tuning
 from halfstar.operators.bias import ItemTotals
 from halfstar.operators.rankings import best_and_worst
 from halfstar.operators.sampling import sparsity_grid
+from halfstar.operators.trials import Trials
 from halfstar.sources.scratch import checkpoint
 from halfstar.sources.store import Store
 
@@ -68,16 +69,14 @@ def _profile_tables(ratings: DataFrame) -> dict[str, DataFrame]:
 
 
 def _score_tables(sets: Store) -> dict[str, DataFrame]:
-    trials = tuning.Trials.of_sets(sets.read("train"), sets.read("test"))
+    trials = Trials.of_sets(sets.read("train"), sets.read("test"))
     scores = checkpoint(trials.scores())
-    n_train, n_test = sum(trials.train_sizes.values()), sum(trials.test_sizes.values())
+    sizes = named(n_train=f"{trials.size.n_train}L", n_test=f"{trials.size.n_test}L")
     return {
         "sweep_item": scores.selectExpr("lam", "rmse_item AS rmse"),
         "sweep_item_user": scores.selectExpr("lam", "rmse_item_user AS rmse"),
         "baseline_scores": tuning.baseline_table(scores),
-        "model_comparison": tuning.score_table(scores).select(
-            "*", *named(n_train=f"{n_train}L", n_test=f"{n_test}L")
-        ),
+        "model_comparison": tuning.score_table(scores).select("*", *sizes),
     }
 
 

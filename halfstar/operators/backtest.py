@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.sql import bigints, double, doubles, named
 from halfstar.operators.bias import DEFAULT_LAM, check_lam
 from halfstar.operators.lookup import Lookup, attach, lay_out_by_key
-from halfstar.operators.tuning import user_change
+from halfstar.operators.trials import user_change
 from halfstar.sources.scratch import checkpoint
 
 

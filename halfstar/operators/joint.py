@@ -10,13 +10,14 @@ accuracy and not a guess from the last step's size.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import double, named
 from halfstar.operators.bias import DEFAULT_LAM
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, RepeatedFacts, attach
 from halfstar.operators.ratings import cluster_by_user
 from halfstar.sources.scratch import stage
 
@@ -46,11 +47,29 @@ def fit_jointly(
     mu = rows.selectExpr("avg(rating)").first()[0]
     rows = rows.select("user_id", "item_id", *named(deviation=f"rating - {double(mu)}"))
 
-    items = _initial_state(rows, lam)
+    with RepeatedFacts(rows) as facts:
+        for iterations, (items, error_bound) in enumerate(_conjugate_gradients(facts, lam)):
+            if error_bound <= tolerance or iterations == max_iterations:
+                break
+
+    converged = error_bound <= tolerance
+    logger.log(
+        logging.INFO if converged else logging.WARNING,
+        "The joint fit %s after %d iterations; every effect is within %.2g of its optimum",
+        "converged" if converged else "has not converged",
+        iterations,
+        error_bound,
+    )
+    return JointFit(mu, _effects(items, rows, lam), converged, iterations, error_bound)
+
+
+def _conjugate_gradients(facts: RepeatedFacts, lam: float) -> Iterator[tuple[Lookup, float]]:
+    """Ever better item effects, starting from zero, each with the bound on its error."""
+    items = _initial_state(facts, lam)
     energy, error_bound = _progress(items)
-    iterations = 0
-    while error_bound > tolerance and iterations < max_iterations:
-        items = _with_product(items, rows, lam)
+    while True:
+        yield items, error_bound
+        items = _with_product(items, facts, lam)
         step = energy / items.rows.selectExpr("sum(direction * product)").first()[0]
         items = items.select(
             *_CONSTANTS,
@@ -61,24 +80,14 @@ def fit_jointly(
         previous_energy, (energy, error_bound) = energy, _progress(items)
         direction = f"residual / diagonal + {double(energy / previous_energy)} * direction"
         items = items.select(*_CONSTANTS, "effect", "residual", direction=direction)
-        iterations += 1
-
-    converged = error_bound <= tolerance
-    logger.log(
-        logging.INFO if converged else logging.WARNING,
-        "The joint fit %s after %d iterations; every effect is within %.2g of its optimum",
-        "converged" if converged else "has not converged",
-        iterations,
-        error_bound,
-    )
-    return JointFit(mu, _effects(items, rows, lam), converged, iterations, error_bound)
 
 
-def _initial_state(rows: DataFrame, lam: float) -> Lookup:
+def _initial_state(facts: RepeatedFacts, lam: float) -> Lookup:
     """Per item: zero effect, the residual ``b``, S's row sum and about its diagonal."""
     weight = f"1 / (count(*) + {double(lam)})"
-    users = rows.groupBy("user_id").agg(*named(weight=weight, shift=f"sum(deviation) * {weight}"))
-    items = attach(rows, Lookup.build(users, "user_id")).groupBy("item_id")
+    by_user = facts.rows.groupBy("user_id")
+    users = by_user.agg(*named(weight=weight, shift=f"sum(deviation) * {weight}"))
+    items = facts.attach(Lookup.build(users, "user_id")).groupBy("item_id")
     state = items.agg(
         *named(
             n="count(*)",
@@ -91,11 +100,11 @@ def _initial_state(rows: DataFrame, lam: float) -> Lookup:
     return Lookup.build(state.select("*", *named(direction="residual / diagonal")), "item_id")
 
 
-def _with_product(items: Lookup, rows: DataFrame, lam: float) -> Lookup:
+def _with_product(items: Lookup, facts: RepeatedFacts, lam: float) -> Lookup:
     """Add ``product``, S times the search direction."""
-    by_user = attach(rows, items.select("direction")).groupBy("user_id")
+    by_user = facts.attach(items.select("direction")).groupBy("user_id")
     users = by_user.agg(*named(response=f"sum(direction) / (count(*) + {double(lam)})"))
-    by_item = attach(rows, Lookup.build(users, "user_id")).groupBy("item_id")
+    by_item = facts.attach(Lookup.build(users, "user_id")).groupBy("item_id")
     echoes = by_item.agg(*named(echo="sum(response)"))
     product = f"(n + {double(lam)}) * direction - echo"
     state = attach(echoes, items).select(*items.rows.columns, *named(product=product))

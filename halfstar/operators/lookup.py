@@ -6,6 +6,7 @@ tasks as its rows need.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -78,6 +79,45 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
+class RepeatedFacts(AbstractContextManager):
+    """Stored facts that an iterative fit joins to one lookup after another.
+
+    For lookups too large to broadcast, the facts are salted, shuffled and sorted once per key and
+    cached that way until the context ends, so that each further join moves only the lookup.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+        self._layouts: dict[tuple[str, ...], tuple[DataFrame, Lookup]] = {}
+
+    def attach(self, lookup: Lookup) -> DataFrame:
+        """The facts with the columns of ``lookup``, as in a left join."""
+        if lookup.fits_broadcast():
+            return attach(self.rows, lookup)
+        if lookup.keys not in self._layouts:
+            self._layouts[lookup.keys] = self._lay_out(lookup.keys)
+        facts, hot = self._layouts[lookup.keys]
+        return facts.join(_copies(lookup, hot), [*lookup.keys, "_salt"], "left").drop("_salt")
+
+    def __exit__(self, *exception: object) -> None:
+        while self._layouts:
+            _, (facts, _) = self._layouts.popitem()
+            facts.unpersist()
+
+    def _lay_out(self, keys: tuple[str, ...]) -> tuple[DataFrame, Lookup]:
+        spark = self.rows.sparkSession
+        hot = hot_keys(self.rows, keys, ROWS_PER_TASK.of(spark))
+        facts = (
+            _spread(self.rows, hot)
+            .repartition(task_count(spark, self.rows.count()), *keys, "_salt")
+            .sortWithinPartitions(*keys, "_salt")
+            .persist()
+        )
+        # Spark relies on a cache's layout only once the cache is filled.
+        facts.count()
+        return facts, hot
+
+
 def lay_out_by_key(
     facts: DataFrame, key: str, n_rows: int, prepare: Callable[[DataFrame], DataFrame]
 ) -> list[DataFrame]:
@@ -114,22 +154,33 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> Looku
 
 
 def _salted_join(facts: DataFrame, lookup: Lookup, hot: Lookup, how: str) -> DataFrame:
-    """Shuffle on key and salt, with one copy of a hot key's lookup rows for each of its salts.
+    if hot.n_rows == 0:
+        return facts.join(lookup.rows.hint("merge"), list(lookup.keys), how)
+    joined = _spread(facts, hot).join(_copies(lookup, hot), [*lookup.keys, "_salt"], how)
+    return joined.drop("_salt")
 
-    The salt is the fact's input partition: that parts even identical rows, and a retried task
-    repeats it. Null keys match nothing, so they can go anywhere.
+
+def _spread(facts: DataFrame, hot: Lookup) -> DataFrame:
+    """Give each fact one ``_salt`` of its key. Null keys match nothing, so they may have any.
+
+    The salt comes from the fact's input partition: that parts even identical rows, and a retried
+    task repeats it.
     """
-    keys = list(lookup.keys)
-    if hot.n_rows == 0:
-        return facts.join(lookup.rows.hint("merge"), keys, how)
-    salts = F.broadcast(hot.rows)
-    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    keyless = " OR ".join(f"{key} IS NULL" for key in hot.keys)
     salt = f"IF({keyless}, spark_partition_id(), spark_partition_id() % coalesce(_salts, 1))"
-    spread = facts.join(salts, keys, "left").select(*facts.columns, *named(_salt=salt))
-    copies = lookup.rows.join(salts, keys, "left").select(
-        *lookup.rows.columns, *named(_salt="explode(sequence(0, coalesce(_salts, 1) - 1))")
-    )
-    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _with_salts(facts, hot).select(*facts.columns, *named(_salt=salt))
+
+
+def _copies(lookup: Lookup, hot: Lookup) -> DataFrame:
+    """The lookup's rows once for every ``_salt`` of their key."""
+    salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    copies = _with_salts(lookup.rows, hot).select(*lookup.rows.columns, *named(_salt=salt))
+    return copies.hint("merge")
+
+
+def _with_salts(rows: DataFrame, hot: Lookup) -> DataFrame:
+    """There are at most ``_MAX_HOT_KEYS`` hot keys, so they can always be broadcast."""
+    return rows.join(F.broadcast(hot.rows), list(hot.keys), "left")
 
 
 def _size_aggregates(rows: DataFrame) -> dict[str, str]:

@@ -9,7 +9,8 @@ from halfstar.operators.history import effects_as_of
 from halfstar.operators.joint import fit_jointly
 from halfstar.operators.rankings import best_and_worst
 from halfstar.operators.ratings import with_titles
-from halfstar.operators.tuning import Trials, tuned_lams
+from halfstar.operators.trials import Trials
+from halfstar.operators.tuning import tuned_lams
 from halfstar.plans.common import (
     CURVE_CTES,
     RAW_TEST_CTES,

@@ -10,7 +10,7 @@ from halfstar.operators.backtest import yearly_backtest
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel
 from halfstar.operators.lookup import attach
 from halfstar.operators.split import folds, growing_train_sets, holdout, repeated_holdouts
-from halfstar.operators.tuning import DEFAULT_GRID, Trials
+from halfstar.operators.trials import DEFAULT_GRID, Trials, lambda_grid
 from halfstar.plans.common import (
     CURVE_CTES,
     GRID_CTE,
@@ -103,7 +103,7 @@ def sweep_item(
     spark: SparkSession, data_dir: str, start: float = 0, stop: float = 10, step: float = 0.25
 ) -> DataFrame:
     """The test error of the movie-only model at every shrinkage strength of a grid."""
-    scores = _standard_trial(spark, data_dir).item_scores(tuning.lambda_grid(start, stop, step))
+    scores = _standard_trial(spark, data_dir).item_scores(lambda_grid(start, stop, step))
     return scores.selectExpr("lam", "rmse_item AS rmse")
 
 
@@ -114,7 +114,7 @@ def sweep_item_user(
     spark: SparkSession, data_dir: str, start: float = 0, stop: float = 10, step: float = 0.25
 ) -> DataFrame:
     """The test error of the movie-and-user model at every shrinkage strength of a grid."""
-    scores = _standard_trial(spark, data_dir).scores(tuning.lambda_grid(start, stop, step))
+    scores = _standard_trial(spark, data_dir).scores(lambda_grid(start, stop, step))
     return scores.selectExpr("lam", "rmse_item_user AS rmse")
 
 
@@ -232,7 +232,7 @@ def learning_curve(
 ) -> DataFrame:
     """The test error of fits on growing parts of train, to show what more ratings would bring."""
     trials = Trials.of(growing_train_sets(standard_split(spark, data_dir), percents), percents)
-    n_train = pick("trial", trials.train_sizes, "BIGINT")
+    n_train = pick("trial", {t: size.n_train for t, size in trials.sizes.items()}, "BIGINT")
     scores = trials.scores(grid=[lam])
     return scores.select(*named(train_percent="trial", n_train=n_train, rmse="rmse_item_user"))
 
@@ -263,8 +263,8 @@ def nested_holdout_score(
         *named(
             validation_rmse=double(tuned.rmse_regularized),
             test_rmse="rmse_item_user",
-            n_fit=f"{inner.train_totals().n_ratings}L",
-            n_validation=f"{tuned.n_test}L",
+            n_fit=f"{inner.size.n_train}L",
+            n_validation=f"{inner.size.n_test}L",
         ),
         "n_test",
     )

@@ -12,6 +12,7 @@ from halfstar.operators import charts, tuning
 from halfstar.operators.bias import BiasModel, ItemTotals
 from halfstar.operators.joint import fit_jointly
 from halfstar.operators.split import holdout
+from halfstar.operators.trials import Trials, lambda_grid
 from halfstar.plans.common import standard_split, usable_ratings
 from halfstar.plans.effects import joint_effects
 from halfstar.plans.scores import refine_lambda
@@ -27,7 +28,7 @@ TEST = [(2, 30, 4), (1, 40, 3.5), (3, 30, 3.5)]
 
 @pytest.fixture(scope="module")
 def example(spark):
-    return tuning.Trials.of_sets(ratings_frame(spark, TRAIN), ratings_frame(spark, TEST))
+    return Trials.of_sets(ratings_frame(spark, TRAIN), ratings_frame(spark, TEST))
 
 
 def plain_score(train, test, lam):
@@ -90,7 +91,7 @@ def test_equal_effects_are_the_same_double(spark):
 
 def test_equal_ratings_need_no_shrinkage_and_one_bin(spark):
     sets = holdout(ratings_frame(spark, [(n % 7, n % 5, 3.5) for n in range(100)]))
-    trials = tuning.Trials.of(sets.rows)
+    trials = Trials.of(sets.rows)
     assert tuples(tuning.best_lambdas(trials.scores())) == [
         ("item", 0, 0, True),
         ("item_user", 0, 0, True),
@@ -104,8 +105,8 @@ def test_any_grid_scores_like_separate_fits_despite_a_hot_user_and_strangers(spa
         (draw.randrange(300) * (n % 2), draw.randrange(300), draw.choice(STARS)) for n in range(900)
     ]
     train, test = ratings_frame(spark, rows[:700]), ratings_frame(spark, rows[700:])
-    grid = tuning.lambda_grid(0, 2.2, 0.1)
-    scores = tuning.Trials.of_sets(train, test).scores(grid).select("lam", "rmse_item_user")
+    grid = lambda_grid(0, 2.2, 0.1)
+    scores = Trials.of_sets(train, test).scores(grid).select("lam", "rmse_item_user")
     train, test = train.toPandas(), test.toPandas()
     expected = {lam: plain_score(train, test, lam) for lam in grid}
     assert dict(tuples(scores)) == pytest.approx(expected, rel=1e-12)
@@ -117,10 +118,10 @@ def test_a_grid_without_zero_still_gives_the_baselines(example):
 
 
 def test_grids():
-    assert tuning.lambda_grid() == tuple(n / 4 for n in range(41))
-    assert tuning.lambda_grid(0.1, 0.3, 0.1) == (0.1, 0.2, 0.3)
+    assert lambda_grid() == tuple(n / 4 for n in range(41))
+    assert lambda_grid(0.1, 0.3, 0.1) == (0.1, 0.2, 0.3)
     with pytest.raises(ValueError):
-        tuning.lambda_grid(step=0)
+        lambda_grid(step=0)
 
 
 @pytest.mark.parametrize("grid", [[], [1, 1], [-1], [float("nan")]])
@@ -139,7 +140,7 @@ def test_search_beats_a_fine_grid(spark):
 
 def test_search_reaches_the_end_of_its_range(spark):
     train = ratings_frame(spark, [(1, 1, 5), (2, 2, 1)])
-    trials = tuning.Trials.of_sets(train, ratings_frame(spark, [(1, 1, 1)]))
+    trials = Trials.of_sets(train, ratings_frame(spark, [(1, 1, 1)]))
     assert tuning.search_lambda(trials)[0] == 100
 
 
@@ -156,7 +157,7 @@ def test_joint_effects_solve_the_penalized_least_squares(spark, odd_data):
     assert found == pytest.approx(expected, abs=1e-3)
 
 
-def test_an_unfinished_joint_fit_says_so_and_bounds_its_error(spark, odd_data, caplog):
+def test_an_unfinished_joint_fit_says_so_and_bounds_its_error(spark, as_if_huge, odd_data, caplog):
     ratings = usable_ratings(spark, odd_data)
     fit = fit_jointly(ratings, max_iterations=2)
     errors = [row[3] for row in tuples(fit.effects)] - exact_joint_effects(ratings.toPandas(), 3)

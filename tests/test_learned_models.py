@@ -7,11 +7,20 @@ from halfstar.jobs.models import load_factor_model
 from halfstar.operators import audiences
 from halfstar.operators.bias import ItemTotals
 from halfstar.operators.content import content_effects
+from halfstar.operators.factors import FactorModel, FactorSettings
 from halfstar.operators.genres import genre_tastes, item_genres
 from halfstar.plans import taste
-from halfstar.plans.common import split_and_fit
+from halfstar.plans.common import split_and_fit, usable_ratings
 from halfstar.sources.tables import load_table
-from tests.support import assert_same_table, frame, ratings_frame, sample_data, tuples
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_table,
+    frame,
+    ratings_frame,
+    sample_data,
+    settings,
+    tuples,
+)
 
 
 def test_factors_beat_the_bias_model_and_score_again_from_storage(spark, tmp_path):
@@ -26,6 +35,13 @@ def test_factors_beat_the_bias_model_and_score_again_from_storage(spark, tmp_pat
     assert model.predict(ratings_frame(spark, [(None, -5, 3)])).first().prediction == model.mu
 
 
+def test_factors_are_the_same_without_broadcasts(spark, odd_data):
+    ratings, small = usable_ratings(spark, odd_data), FactorSettings(rank=2, iterations=2)
+    with settings(spark, AS_IF_HUGE):
+        shuffled = FactorModel.fit(ratings, small)
+    assert_same_table(shuffled.items.rows, FactorModel.fit(ratings, small).items.rows)
+
+
 def test_genres_and_years_predict_the_effects_of_held_out_movies(spark):
     movies = taste.content_item_effects(spark, sample_data("sf0.1")).toPandas()
     assert np.isfinite(movies.predicted_effect).all()

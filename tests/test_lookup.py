@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, RepeatedFacts, attach
 from halfstar.operators.ordering import number_rows
 from halfstar.session import BROADCAST_LIMIT
 from tests.support import plan_of, settings, tuples
@@ -37,6 +37,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_huge, facts, names, hot):
     assert max(n for _, n in per_task) < 400
 
 
+def test_repeated_joins_shuffle_the_facts_only_once(as_if_huge, facts, names):
+    with RepeatedFacts(facts) as repeated:
+        for table in (names, names.where("key < 100")):
+            joined = repeated.attach(Lookup.build(table, "key"))
+            assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
+            assert tuples(joined) == tuples(facts.join(table, "key", "left"))
+
+
 def test_small_lookups_leave_the_facts_unshuffled(facts, names):
     plan = plan_of(attach(facts, Lookup.measure(names, "key")))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

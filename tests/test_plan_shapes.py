@@ -2,7 +2,7 @@
 
 import re
 
-from halfstar.operators.tuning import Trials, lambda_grid
+from halfstar.operators.trials import Trials, lambda_grid
 from halfstar.plans.catalog import QUERIES
 from halfstar.plans.common import standard_split
 from tests.support import plan_of, sample_data
