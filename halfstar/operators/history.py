@@ -8,6 +8,7 @@ from halfstar.functions.sql import bigints, double, doubles, named
 from halfstar.functions.times import epoch_micros, month_start
 from halfstar.operators.bias import DEFAULT_LAM, ItemTotals, check_lam
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.ordering import running_sums
 from halfstar.session import task_count
 
 _MAX_TIME_CUTS = 2**17 - 1
@@ -55,14 +56,13 @@ def effects_as_of(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     rows = _with_span(timed, _time_cuts(timed))
 
     cells = rows.groupBy("item_id", "span").agg(*named(n="count(*)", total="sum(rating)"))
-    earlier = "ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = "PARTITION BY item_id ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     item_pasts = Lookup.build(
-        cells.select("*", *_sums("item_before", "n", "total", f"PARTITION BY item_id {earlier}")),
-        "item_id",
-        "span",
+        cells.select("*", *_sums("item_before", "n", "total", earlier)), "item_id", "span"
     )
     spans = item_pasts.rows.groupBy("span").agg(*named(n="sum(n)", total="sum(total)"))
-    pasts = Lookup.build(spans.select("span", *_sums("all_before", "n", "total", earlier)), "span")
+    so_far = Lookup.build(running_sums(spans, ["span"], n_so_far="n", sum_so_far="total"), "span")
+    pasts = so_far.select(all_before_n="n_so_far - n", all_before_sum="sum_so_far - total")
 
     within = "ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     residual = "item_before_sum + item_within_sum - times_rated * mu"

@@ -1,25 +1,29 @@
-"""Ranking without sorting a large table, or a large group, in one task.
+"""Ranks and running sums without sorting a large table, or a large group, in one task.
 
 An order lists expressions to sort upward, such as ``("-item_effect", "item_id")``, and has no ties.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import checkpoint
 
 Order = Sequence[str]
 
 
 def top(rows: DataFrame, order: Order, k: int, place: str = "place") -> DataFrame:
     """The first ``k`` rows, numbered from 1. Only each task's own first ``k`` are merged."""
-    first = _sorted(rows, order).limit(k)
-    return first.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS {place}", "*")
+    first = rows.orderBy(*map(F.expr, order)).limit(k)
+    return (
+        first.select(*named(sort_key=f"struct({', '.join(order)})", entry="struct(*)"))
+        .agg(*named(entries="sort_array(collect_list(struct(sort_key, entry))).entry"))
+        .selectExpr("posexplode(entries) AS (pos, entry)")
+        .selectExpr(f"pos + 1 AS {place}", "entry.*")
+    )
 
 
 def top_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:
@@ -32,25 +36,22 @@ def top_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFram
     return rows.select("*", *named(place=place)).where(f"place <= {int(k)}")
 
 
-def number_rows(rows: DataFrame, order: Order) -> DataFrame:
-    """Give every row its ``position`` from 1, by a range sort and one offset per sorted range."""
-    ranges = stage(
-        _sorted(rows, order).select(
-            "*", *named(_range="spark_partition_id()", _serial="monotonically_increasing_id()")
-        )
-    )
-    sizes = sorted(ranges.groupBy("_range").agg(*named(n="count(*)", low="min(_serial)")).collect())
-    starts = accumulate((size.n for size in sizes), initial=1)
-    offsets = pa.table(
-        {
-            "_range": pa.array([size["_range"] for size in sizes], pa.int32()),
-            "_offset": pa.array([at - size.low for size, at in zip(sizes, starts)], pa.int64()),
-        }
+def running_sums(rows: DataFrame, order: Order, **terms: str) -> DataFrame:
+    """Add, under each keyword, the sum of its non-null term over a row and all rows before it.
+
+    The table is sorted into ranges. Each range sums its own rows, and starts from the totals of the
+    earlier ranges, of which there is one per partition.
+    """
+    ranges = checkpoint(
+        rows.repartitionByRange(*map(F.expr, order)).withColumn("_range", F.spark_partition_id())
     )
-    return ranges.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_range").select(
-        *named(position="_serial + _offset"), *rows.columns
+    totals = ranges.groupBy("_range").agg(
+        *named(**{f"_before_{name}": f"sum({term})" for name, term in terms.items()})
     )
+    by_range = totals.toArrow().to_pandas().set_index("_range").sort_index()
+    starts = by_range.cumsum().shift(fill_value=0).reset_index()
+    offsets = rows.sparkSession.createDataFrame(pa.Table.from_pandas(starts), totals.schema)
 
-
-def _sorted(rows: DataFrame, order: Order) -> DataFrame:
-    return rows.orderBy(*map(F.expr, order))
+    window = f"PARTITION BY _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    sums = {name: f"_before_{name} + sum({term}) OVER ({window})" for name, term in terms.items()}
+    return ranges.join(F.broadcast(offsets), "_range").select(*rows.columns, *named(**sums))

@@ -8,6 +8,7 @@ from halfstar.functions.scale import ON_SCALE, cumulative_star_counts, star_quan
 from halfstar.functions.sql import is_in, named
 from halfstar.operators.bias import ItemTotals
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.ordering import running_sums
 
 # The default choice of items for closer study: the most rated and, for contrast, some rare ones.
 POPULAR_AT_LEAST = 320
@@ -90,25 +91,15 @@ def audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def long_tail(totals: ItemTotals) -> DataFrame:
-    """Per ``times_rated``: the items, their cumulative shares and their mean absolute effect.
-
-    N ratings allow fewer than sqrt(2N) different counts, so the running sums see a small table.
-    """
-    up_to_here = "OVER (ORDER BY times_rated)"
-    return (
-        totals.effects(lam=0)
-        .rows.groupBy("times_rated")
-        .agg(*named(n_items="count(*)", mean_abs_effect="avg(abs(item_effect))"))
-        .select(
-            "times_rated",
-            "n_items",
-            *named(
-                item_share=f"sum(n_items) {up_to_here} / sum(n_items) OVER ()",
-                rating_share=f"sum(n_items * times_rated) {up_to_here} / {totals.n_ratings}",
-            ),
-            "mean_abs_effect",
-        )
+    """Per ``times_rated``: the items, their cumulative shares and their mean absolute effect."""
+    by_count = totals.effects(lam=0).rows.groupBy("times_rated")
+    counts = by_count.agg(*named(n_items="count(*)", mean_abs_effect="avg(abs(item_effect))"))
+    so_far = running_sums(counts, ["times_rated"], items="n_items", ratings="n_items * times_rated")
+    shares = named(
+        item_share=f"items / {totals.table.rows.count()}",
+        rating_share=f"ratings / {totals.n_ratings}",
     )
+    return so_far.select("times_rated", "n_items", *shares, "mean_abs_effect")
 
 
 def user_profiles(ratings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.sql import array, double, named
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel, ItemTotals
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.ordering import Order, number_rows, top, top_per_group
+from halfstar.operators.ordering import Order, running_sums, top, top_per_group
 from halfstar.operators.ratings import with_titles
 from halfstar.sources.scratch import checkpoint, checkpoint_measuring
 
@@ -126,7 +126,7 @@ def first_unrated(
         return _list_items(_places(pages), head)
 
     avid = Lookup.measure(pages.where(f"size(free) < {k}").drop("free"), "user_id")
-    whole = _rankings(orders, lambda order: number_rows(items, order))
+    whole = _rankings(orders, lambda order: running_sums(items, order, position="1"))
     taken = checkpoint(_taken(attach(pairs, avid, how="left_semi"), whole, page_size))
     # The first page that a user has not touched has room enough, and it follows a touched one.
     nearby = taken.selectExpr("ranker", "user_id", "explode(array(page, page + 1)) AS page")

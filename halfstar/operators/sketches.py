@@ -1,9 +1,13 @@
 """Counts from sketches of fixed size, which shuffle no ids."""
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 
-from halfstar.functions.sql import double, is_in, named
+from halfstar.functions.sql import is_in, named
 from halfstar.functions.times import month_start
+from halfstar.sources.scratch import checkpoint
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -53,10 +57,8 @@ def frequent_items(ratings: DataFrame, support: float = 0.001) -> DataFrame:
     """
     items = ratings.select("item_id").where("item_id IS NOT NULL")
     candidates = few_partitions(items).freqItems(["item_id"], support / 2).first()[0]
-    return (
-        items.groupBy(*named(item_id=f"IF({is_in('item_id', candidates)}, item_id, NULL)"))
-        .agg(*named(times_rated="count(*)"))
-        .select("*", *named(share="times_rated / sum(times_rated) OVER ()"))
-        .where(f"item_id IS NOT NULL AND share >= {double(support)}")
-        .drop("share")
-    )
+    groups = items.groupBy(*named(item_id=f"IF({is_in('item_id', candidates)}, item_id, NULL)"))
+    counts = checkpoint(groups.agg(*named(times_rated="count(*)")))
+    n_rows = counts.selectExpr("coalesce(sum(times_rated), 0)").first()[0]
+    enough = math.ceil(n_rows * Fraction(str(support)))
+    return counts.where(f"item_id IS NOT NULL AND times_rated >= {enough}")

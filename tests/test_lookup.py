@@ -1,10 +1,12 @@
 """Joins and rankings give the same rows at any size, and split hot keys."""
 
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup, RepeatedFacts, attach
-from halfstar.operators.ordering import number_rows
+from halfstar.operators.ordering import running_sums, top
 from halfstar.session import BROADCAST_LIMIT
 from tests.support import plan_of, settings, tuples
 
@@ -57,7 +59,12 @@ def test_long_values_count_toward_the_broadcast_limit(spark, value):
         assert one.fits_broadcast() and not three.fits_broadcast()
 
 
-def test_rows_are_numbered_across_ranges(spark, as_if_huge):
-    numbered = number_rows(spark.range(500), ["-(id % 7)", "id"])
-    expected = sorted(range(500), key=lambda n: (-(n % 7), n))
-    assert tuples(numbered.select("position", "id")) == list(enumerate(expected, start=1))
+def test_sums_run_across_ranges(spark, as_if_huge):
+    found = running_sums(spark.range(500), ["-(id % 7)", "id"], position="1", total="id")
+    ids = sorted(range(500), key=lambda n: (-(n % 7), n))
+    assert tuples(found) == sorted(zip(ids, range(1, 501), accumulate(ids)))
+
+
+@pytest.mark.parametrize("k", [0, 2, 100])
+def test_top_rows_are_numbered_in_order(spark, k):
+    assert tuples(top(spark.range(5), ["-id"], k)) == list(enumerate([4, 3, 2, 1, 0], start=1))[:k]

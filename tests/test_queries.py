@@ -1,11 +1,12 @@
 """Every query against the SQL that defines it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from halfstar.plans.catalog import QUERIES, sql_definition
-from tests.support import AS_IF_HUGE, assert_same_table, run_sql, sample_data, settings
+from tests.support import AS_IF_HUGE, assert_same_table, plan_of, run_sql, sample_data, settings
 
 WITH_SQL = [name for name in QUERIES if sql_definition(name)]
 
@@ -25,8 +26,14 @@ def run_selected(request, spark, data_dir):
         for item in request.session.items
         if request.fixturename in item.fixturenames
     ]
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))
+        return result.toArrow()
+
     with ThreadPoolExecutor(6) as pool:
-        return {n: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), n) for n in names}
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture(scope="module")
