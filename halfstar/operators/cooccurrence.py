@@ -24,6 +24,7 @@ from halfstar.functions.sql import double, is_in, named, pick
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top
 from halfstar.session import ROWS_PER_TASK, task_count
+from halfstar.sources.scratch import stage
 
 # Tasks receive this module's code with the job, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,6 +83,8 @@ def common_user_sums(
             is_split="n_parts > 1",
         ),
     )
+    if not (users.fits_broadcast() and items.fits_broadcast()):
+        placed = stage(placed)
 
     def multiply(key: tuple[pa.Scalar], lists: pa.Table) -> pa.Table:
         return _multiply_tile(key[0].as_py(), lists, min_common, max_audience_ratio)
@@ -95,7 +98,7 @@ def common_user_sums(
         .agg(*named(**{name: f"sum({name})" for name in ("n_common", *_TERMS)}))
     )
     if hub_ids:
-        pairs = _add_hubs(pairs, items, len(hub_ids))
+        pairs = _add_hubs(stage(pairs), items, len(hub_ids))
     return pairs.where(f"n_common >= {min_common}")
 
 

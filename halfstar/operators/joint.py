@@ -107,8 +107,8 @@ def _with_product(items: Lookup, facts: RepeatedFacts, lam: float) -> Lookup:
     by_item = facts.attach(Lookup.build(users, "user_id")).groupBy("item_id")
     echoes = by_item.agg(*named(echo="sum(response)"))
     product = f"(n + {double(lam)}) * direction - echo"
-    state = attach(echoes, items).select(*items.rows.columns, *named(product=product))
-    return Lookup.build(state, "item_id")
+    state = echoes.join(items.hinted(), "item_id")
+    return Lookup.build(state.select(*items.rows.columns, *named(product=product)), "item_id")
 
 
 def _progress(items: Lookup) -> tuple[float, float]:

@@ -66,13 +66,21 @@ class Lookup:
         n_bytes = self.n_rows * _WORD_BYTES * (1 + len(self.rows.columns)) + self.variable_bytes
         return n_bytes <= BROADCAST_LIMIT.of(self.rows.sparkSession)
 
+    def hinted(self) -> DataFrame:
+        """The rows with the join strategy for their size, for a join in which no key can be hot."""
+        return F.broadcast(self.rows) if self.fits_broadcast() else self.rows.hint("merge")
+
 
 def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
-    """Join each lookup to ``facts``; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'."""
+    """Join each lookup to ``facts``; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+
+    A lookup too large to broadcast costs one more pass over the facts' keys, so facts that are
+    expensive to compute should be stored first.
+    """
     joined = facts
     for lookup in lookups:
         if lookup.fits_broadcast():
-            joined = joined.join(F.broadcast(lookup.rows), list(lookup.keys), how)
+            joined = joined.join(lookup.hinted(), list(lookup.keys), how)
         else:
             hot = hot_keys(facts, lookup.keys, ROWS_PER_TASK.of(facts.sparkSession))
             joined = _salted_join(joined, lookup, hot, how)
@@ -155,7 +163,7 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> Looku
 
 def _salted_join(facts: DataFrame, lookup: Lookup, hot: Lookup, how: str) -> DataFrame:
     if hot.n_rows == 0:
-        return facts.join(lookup.rows.hint("merge"), list(lookup.keys), how)
+        return facts.join(lookup.hinted(), list(lookup.keys), how)
     joined = _spread(facts, hot).join(_copies(lookup, hot), [*lookup.keys, "_salt"], how)
     return joined.drop("_salt")
 

@@ -134,8 +134,8 @@ def _move_back_unseen(drawn: DataFrame) -> DataFrame:
     if unseen.fits_broadcast():
         flagged = attach(drawn, *sides)
     else:
-        # Rows that are not held cannot match, so only the held tenth is shuffled.
-        held = attach(drawn.where("held"), *sides)
+        # Rows that are not held cannot match, so only the held share is shuffled, and only once.
+        held = stage(attach(drawn.where("held"), *sides))
         flagged = held.unionByName(drawn.where("NOT held"), allowMissingColumns=True)
     return flagged.fillna(False, ["user_unseen", "item_unseen"]).select(
         "*", *named(is_test="held AND NOT user_unseen AND NOT item_unseen")
