@@ -85,9 +85,10 @@ class RequestOutcomes(StreamJob):
         return self.spark.read.schema(self._SCHEMA).parquet(self._matches)
 
     def _writer(self, requests: DataFrame, feed: DataFrame) -> DataStreamWriter:
+        # Fix the salts for good, as none, if nobody has looked for hot pairs.
         no_traffic = self.spark.createDataFrame([], self._SCHEMA)
         self.salt_hot_pairs(no_traffic, no_traffic)
-        # hot_keys returns a bounded number of rows.
+        # hot_keys finds a bounded number of keys, so these can always be broadcast.
         hot_pairs = F.broadcast(self._hot_pairs.read("rows"))
 
         own_slot = f"asked DIV {self._max_wait}"

@@ -1,5 +1,6 @@
 """What all streaming jobs share: one folder for results and progress, and how they start."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +18,9 @@ from halfstar.sources.store import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Starting a stream changes session settings for a moment, so starts take turns.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream that keeps its results and its progress in ``folder`` and resumes from there."""
@@ -36,7 +40,7 @@ class StreamJob(ABC):
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
-        with _unless_set(self.spark, defaults):
+        with _STARTING, _unless_set(self.spark, defaults):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> Self:
