@@ -29,9 +29,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
+# A task inflates about this many bytes of small archives.
 _BYTES_PER_TASK = 32 * 1024 * 1024
+
+# Text is cut into blocks, sent to the JVM in batches, and staged in small row groups.
 _BLOCK_CHARS = 16 * 1024
 _BLOCKS_PER_BATCH = 256
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 _CHECK_BYTES = 1024 * 1024
 
 _BLOCK_SCHEMA = pa.schema(
@@ -78,11 +83,10 @@ def unpack_archives(
     A row with a ``uri`` in place of its content is streamed from there.
     """
     uri = "uri" if "uri" in archives.columns else "CAST(NULL AS STRING) AS uri"
-    blocks = stage(
-        archives.selectExpr("archive_id", "file_name", "content", uri).mapInArrow(
-            lambda batches: _unpack(batches, members), from_arrow_schema(_BLOCK_SCHEMA)
-        )
+    inflated = archives.selectExpr("archive_id", "file_name", "content", uri).mapInArrow(
+        lambda batches: _unpack(batches, members), from_arrow_schema(_BLOCK_SCHEMA)
     )
+    blocks = stage(inflated, _ROW_GROUP_BYTES)
     problems = blocks.where("problem IS NOT NULL").selectExpr(
         "archive_id", "file_name", "member", "problem AS reason"
     )

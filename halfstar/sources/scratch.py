@@ -30,10 +30,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute a large table once, as Parquet, so that later scans can prune columns."""
+def stage(rows: DataFrame, row_group_bytes: int = 32 * 1024 * 1024) -> DataFrame:
+    """Compute a large table once, as Parquet, so that later scans can prune columns.
+
+    A row group is the smallest part of one task's output that a later task can take over.
+    """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", row_group_bytes).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

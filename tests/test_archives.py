@@ -5,6 +5,7 @@ import zipfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.plans.loading import scan_zip_member
 from halfstar.sources.archives import unpack_archives, unpack_folder
@@ -44,6 +45,13 @@ def test_lines_keep_their_numbers_across_blocks(spark):
     assert tuples(unpacked.lines()) == list(plain_lines(1, content))
 
 
+def test_one_large_archive_is_parsed_by_several_tasks(spark):
+    text = random.Random(1).randbytes(8_000_000).hex("\n", 40)
+    lines = unpack(spark, zipped({"ratings.dat": text}, zipfile.ZIP_STORED)).lines()
+    per_task = [n for _, n in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200_000 and max(per_task) < 120_000
+
+
 def test_only_the_first_member_of_exactly_that_name_counts(spark):
     names = ["old_ratings.dat", "Ratings.dat", "ratings.dat/x", "a/b/ratings.dat", "ratings.dat"]
     lines = unpack(spark, zipped({name: name for name in names})).lines()
