@@ -41,7 +41,7 @@ _MAX_TASKS = 200_000
 # What one common user adds to a pair, with the value x on the one item and y on the other.
 _TERMS = {"sum_xy": "{x} * {y}", "sum_xx": "{x} * {x}", "sum_yy": "{y} * {y}"}
 
-_ENTRY_FIELDS = ("item_id", "audience", "value", "tile", "hubs", "is_split")
+_ENTRY_FIELDS = ("audience", "item_id", "value", "tile", "hubs", "is_split")
 _PAIR = ("item_x", "item_y", "audience_x", "audience_y")
 _PAIR_SCHEMA = ", ".join(
     [*(f"{name} bigint" for name in (*_PAIR, "n_common")), *(f"{name} double" for name in _TERMS)]
@@ -119,21 +119,26 @@ def _item_summary(entries: DataFrame, hub_ids: Sequence[int], min_common: int) -
 
 def _route_lists(placed: DataFrame, max_audience_ratio: float | None) -> DataFrame:
     """For each tile that holds an item of a user, the user's items that can pair with those."""
-    lists = placed.groupBy("user_id", *named(list_no="pmod(hash(item_id), n_lists)")).agg(
-        *named(entries=f"collect_list(struct({', '.join(_ENTRY_FIELDS)}))")
+    lists = (
+        placed.groupBy("user_id", *named(list_no="pmod(hash(item_id), n_lists)"))
+        .agg(*named(entries=f"sort_array(collect_list(struct({', '.join(_ENTRY_FIELDS)})))"))
+        .select("user_id", "list_no", *(f"entries.{field}" for field in _ENTRY_FIELDS))
     )
     visits = (
         placed.groupBy("user_id", "n_lists", *named(for_tile="tile"))
         .agg(*named(smallest="min(audience)", largest="max(audience)"))
         .select("*", *named(list_no="explode(sequence(0, n_lists - 1))"))
     )
-    can_pair = "e.audience >= smallest"
+    # Lists rise by audience. One that lacks the tile's smallest audience is sent from its start.
+    first = "CAST(greatest(array_position(audience, smallest), 1) AS INT)"
+    last = "size(audience)"
     if max_audience_ratio is not None:
-        can_pair += f" AND e.audience <= largest * {double(max_audience_ratio)}"
+        last = f"size(filter(audience, a -> a <= largest * {double(max_audience_ratio)}))"
+    slices = {field: f"slice({field}, first, last - first + 1)" for field in _ENTRY_FIELDS}
     return (
         visits.join(lists.hint("merge"), ["user_id", "list_no"])
-        .select("for_tile", "user_id", *named(entries=f"filter(entries, e -> {can_pair})"))
-        .select("for_tile", "user_id", *(f"entries.{field}" for field in _ENTRY_FIELDS))
+        .select("*", *named(first=first, last=last))
+        .select("for_tile", "user_id", *named(**slices))
     )
 
 
@@ -143,7 +148,7 @@ def _multiply_tile(
     user = np.repeat(lists["user_id"].to_numpy(), pc.list_value_length(lists["item_id"]).to_numpy())
     flat = {name: pc.list_flatten(lists[name]).to_numpy() for name in _ENTRY_FIELDS}
     order = np.lexsort((flat["item_id"], flat["audience"], user))
-    item, audience, value, owner, hubs, is_split = (flat[name][order] for name in _ENTRY_FIELDS)
+    audience, item, value, owner, hubs, is_split = (flat[name][order] for name in _ENTRY_FIELDS)
     user = user[order]
 
     # In this order, the partners of an entry are the entries after it up to its user's last.
