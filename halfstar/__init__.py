@@ -1 +1,8 @@
 """Rating analytics on Apache Spark: load, profile, split, fit, tune, evaluate and recommend."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code they run with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,14 +10,12 @@ This is the sparse product of the user-item matrix with itself, cut into tiles o
   These hubs stay out of the product, and their terms are added to the pairs that others found.
 """
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import double, is_in, named, pick
@@ -26,9 +24,6 @@ from halfstar.operators.ordering import top
 from halfstar.session import ROWS_PER_TASK, task_count
 from halfstar.sources.scratch import stage
 
-# Tasks receive this module's code with the job, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A user's items travel in lists of about this length at most; a longer history can make a hub.
 _LIST_SIZE = 1000
 

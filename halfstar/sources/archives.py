@@ -6,7 +6,6 @@ one huge archive are split and parsed by many tasks, in the JVM.
 """
 
 import io
-import sys
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -15,7 +14,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,9 +21,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from halfstar.functions.sql import named
 from halfstar.sources.scratch import checkpoint_measuring, stage
 
-# Tasks receive this module's code with the job, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
