@@ -1,10 +1,9 @@
 """Ratings as a graph that links users and items."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import named
+from halfstar.operators.connected import label_nodes
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ratings import keep_seen, member_totals
 from halfstar.sources.scratch import stage
@@ -42,7 +41,7 @@ def components(ratings: DataFrame) -> DataFrame:
     by_user = ratings.groupBy("user_id").agg(*named(anchor="min(item_id)"))
     users = Lookup.build(by_user, "user_id")
     links = stage(attach(ratings, users).selectExpr("item_id AS a", "anchor AS b").distinct())
-    items = _label_nodes(links)
+    items = label_nodes(links)
 
     anchored = attach(users.rows.selectExpr("user_id AS id", "anchor AS node"), items)
     members = anchored.selectExpr("'user' AS kind", "id", "label").unionByName(
@@ -56,37 +55,3 @@ def components(ratings: DataFrame) -> DataFrame:
         )
     )
     return attach(members, Lookup.build(summary, "label")).drop("label")
-
-
-def _label_nodes(links: DataFrame) -> Lookup:
-    """``(node, label)`` with one label per connected component of the links ``(a, b)``.
-
-    Randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour
-    with the smallest hash, or stays, which shrinks a graph of any shape, long chains included, by a
-    constant factor. The merges are then followed from the last back to the first.
-    """
-    merges = []
-    for step in count():
-        both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        choice = f"IF(xxhash64({step}, other) < xxhash64({step}, node), other, node)"
-        merged = (
-            both_ways.select("node", *named(choice=choice))
-            .groupBy("node")
-            .agg(*named(label=f"min_by(choice, xxhash64({step}, choice))"))
-        )
-        merges.append(Lookup.build(merged, "node"))
-        ends = (merges[-1].renamed(node=end, label=f"new_{end}") for end in ("a", "b"))
-        contracted = attach(links, *ends).selectExpr(
-            "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
-        )
-        remaining = Lookup.build(contracted.where("a <> b").distinct())
-        if remaining.n_rows == 0:
-            break
-        links = remaining.rows
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        followed = attach(merge.rows, labels.renamed(label="later", node="label"))
-        final = followed.selectExpr("node", "coalesce(later, label) AS label")
-        labels = Lookup.build(final, "node")
-    return labels
