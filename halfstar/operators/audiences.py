@@ -1,25 +1,24 @@
 """Audiences: users grouped by their taste in genres."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from halfstar.functions.sql import array, named
+from halfstar.functions.sql import named
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.ordering import top
+from halfstar.operators.ordering import running_sums
 from halfstar.sources.scratch import checkpoint, stage
 
-# K-means sees this many dimensions at most. Rarer genres than that share one by hash.
-_MAX_DIMENSIONS = 96
-
 
 def cluster_tastes(
     users: DataFrame, tastes: DataFrame, n_clusters: int = 8, seed: int = 1
 ) -> DataFrame:
     """Add to ``users`` their k-means ``cluster`` and their ``distance`` from its members' mean.
 
-    ``tastes`` has ``(user_id, genre, taste)``; a missing taste is 0. Distances are exact over all
-    genres, however many there are.
+    ``tastes`` has ``(user_id, genre, taste)``; a missing taste is 0. Vectors are sparse, with a
+    dimension for every genre, however many there are.
     """
     tastes = stage(tastes)
     labelled = Lookup.build(_assign_clusters(users, tastes, n_clusters, seed), "user_id")
@@ -46,24 +45,21 @@ def cluster_tastes(
 
 
 def _assign_clusters(users: DataFrame, tastes: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    by_genre = tastes.groupBy("genre").agg(*named(n_users="count(*)"))
-    common = Lookup.build(top(by_genre, ("-n_users", "genre"), _MAX_DIMENSIONS), "genre")
-    if common.n_rows == 0:
+    numbered = running_sums(tastes.select("genre").distinct(), ["genre"], place="1")
+    genres = Lookup.build(numbered, "genre")
+    if genres.n_rows == 0:
         return users.selectExpr("*", "0 AS cluster")
 
-    dimension = f"coalesce(place - 1, pmod(hash(genre), {common.n_rows}))"
-    vector = array(f"sum(IF(dimension = {n}, taste, 0))" for n in range(common.n_rows))
-    vectors = (
-        attach(tastes, common)
-        .select("user_id", "taste", *named(dimension=dimension))
-        .groupBy("user_id")
-        .agg(*named(vector=vector))
-    )
-    zeros = f"array_repeat(0D, {common.n_rows})"
+    cells = "sort_array(collect_list(struct(place - 1 AS dimension, taste)))"
+    vectors = attach(tastes, genres).groupBy("user_id").agg(*named(cells=cells))
+    # No function makes a sparse vector, but Spark reads one from JSON without leaving the JVM.
+    as_json = f"""to_json(named_struct('vector', named_struct(
+        'type', 0, 'size', {genres.n_rows},
+        'indices', coalesce(cells.dimension, array()),
+        'values', coalesce(cells.taste, array()))))"""
+    features = F.from_json(F.expr(as_json), StructType().add("vector", VectorUDT()))["vector"]
     points = checkpoint(
-        users.join(vectors, "user_id", "left")
-        .select(*users.columns, *named(vector=f"coalesce(vector, {zeros})"))
-        .select(*users.columns, array_to_vector("vector").alias("features"))
+        users.join(vectors, "user_id", "left").select(*users.columns, features.alias("features"))
     )
     # Only the row solver copes with fewer distinct points than clusters.
     kmeans = KMeans(k=n_clusters, seed=seed, tol=1e-3, solver="row", predictionCol="cluster")

@@ -12,8 +12,10 @@ from halfstar.operators.bias import DEFAULT_LAM, ItemTotals
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import checkpoint
 
-# The regression learns a weight for this many of the most common genres and decades at most.
-_MAX_TRAITS = 1024
+# The normal equations grow with the square of the traits, so more than this are solved iteratively.
+_DIRECT_TRAITS = 512
+
+_WHOLE_VOCABULARY = 2**31 - 1
 
 
 def content_effects(
@@ -50,8 +52,10 @@ def content_effects(
     if len(fold_weights) < 2:
         return described.select(*output, *named(predicted_effect="0D"))
 
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-    encoded = vectorizer.fit(rated).transform(described)
+    counter = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_WHOLE_VOCABULARY)
+    vectorizer = counter.fit(rated)
+    encoded = vectorizer.transform(described)
+    n_traits = encoded.select("features").first().features.size
 
     def predict(fold: int) -> DataFrame:
         training_weight = sum(weight for other, weight in fold_weights.items() if other != fold)
@@ -61,7 +65,7 @@ def content_effects(
             predictionCol="predicted_effect",
             regParam=penalty / training_weight,
             standardization=False,
-            solver="normal",
+            solver="normal" if n_traits <= _DIRECT_TRAITS else "l-bfgs",
         )
         model = regression.fit(encoded.where(f"times_rated > 0 AND fold <> {fold}"))
         return model.transform(encoded.where(f"fold = {fold}")).select(*output, "predicted_effect")
