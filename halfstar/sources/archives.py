@@ -6,10 +6,11 @@ one huge archive are split and parsed by many tasks, in the JVM.
 """
 
 import io
+import struct
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,11 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.sql import named
+from halfstar.functions.text import file_name
+from halfstar.sources.filesystem import matching_uris
 from halfstar.sources.scratch import checkpoint_measuring, stage
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
+_ZIP_NAMES = "*.[zZ][iI][pP]"
+
 # A task inflates about this many bytes of small archives.
 _BYTES_PER_TASK = 32 * 1024 * 1024
 
@@ -34,6 +39,15 @@ _ROW_GROUP_BYTES = 2 * 1024 * 1024
 
 _CHECK_BYTES = 1024 * 1024
 
+# A line travels as one value, and neither Arrow nor Spark has a value above 2 GiB.
+_MAX_LINE_CHARS = 256 * 1024 * 1024
+
+# Two records of the zip format, with only the fields that are needed here: the end record's comment
+# length, and a member's flags, compressed size, name length and extra length.
+_END_SIGNATURE, _END_RECORD, _END_BYTES = b"PK\x05\x06", "<20xH", 22
+_MEMBER_SIGNATURE, _MEMBER_HEADER, _HEADER_BYTES = b"PK\x03\x04", "<6xH10xI4xHH", 30
+_SIZE_COMES_LATER = 0x08
+
 _BLOCK_SCHEMA = pa.schema(
     {
         "archive_id": pa.int64(),
@@ -51,6 +65,10 @@ _ARCHIVE_ID = r"""coalesce(
     xxhash64(file_name))"""
 
 
+class StorageError(RuntimeError):
+    """An archive's bytes could not be fetched, which says nothing about the archive."""
+
+
 @dataclass(frozen=True)
 class UnpackedArchives:
     """The text of the wanted members, and what kept some of them from being read."""
@@ -73,7 +91,8 @@ def unpack_archives(
 
     Lines end at LF, CRLF or CR, and bytes that are not UTF-8 become U+FFFD. A member that cannot
     be read whole gives no lines and one row ``(archive_id, file_name, member, reason)`` among the
-    problems: 'empty_archive', 'unreadable_archive', 'missing_member' or 'damaged_member'.
+    problems: 'empty_archive', 'unreadable_archive', 'missing_member' or 'damaged_member'. A line
+    of over 256 Mi characters keeps its number but is listed there too, as 'oversized_line'.
 
     A row with a ``uri`` in place of its content is streamed from there.
     """
@@ -96,10 +115,11 @@ def unpack_folder(
 ) -> UnpackedArchives:
     """``unpack_archives`` for the ``*.zip`` files of a folder.
 
-    Files above ``max_loaded_bytes`` are never held in memory. Tasks stream them through PyArrow,
-    which must then be able to reach the folder's file system.
+    Files above ``max_loaded_bytes`` are never held in memory, and Spark's readers pass over names
+    that start with ``_`` or ``.``. Tasks stream both kinds through PyArrow, which must then be able
+    to reach the folder's file system. Either way gives the same lines and problems.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", _ZIP_NAMES).load(folder)
     found = _identify(files.selectExpr("_metadata.file_path AS uri", "length", "content"))
     too_large = f"length > {int(max_loaded_bytes)}"
     sizes, totals = checkpoint_measuring(
@@ -112,12 +132,14 @@ def unpack_folder(
     if totals["n_large"]:
         streamed = sizes.where(too_large).repartitionByRange(totals["n_large"], "uri")
         archives = archives.unionByName(streamed, allowMissingColumns=True)
+    if hidden := matching_uris(spark, f"{folder}/[_.]{_ZIP_NAMES}"):
+        streamed = _identify(_listing(spark, hidden)).repartitionByRange(len(hidden), "uri")
+        archives = archives.unionByName(streamed, allowMissingColumns=True)
     unpacked = unpack_archives(archives, members)
 
     # Spark lists files of length zero but gives them no row.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     empty = (
-        _identify(listed)
+        _identify(_listing(spark, files.inputFiles()))
         .join(sizes, "file_name", "left_anti")
         .select("archive_id", "file_name", F.explode(F.lit(list(members))).alias("member"))
         .withColumn("reason", F.lit("empty_archive"))
@@ -125,9 +147,47 @@ def unpack_folder(
     return UnpackedArchives(unpacked.blocks, unpacked.problems.unionByName(empty))
 
 
+def _listing(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+
+
 def _identify(files: DataFrame) -> DataFrame:
-    name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))"
-    return files.select("*", *named(file_name=name)).select("*", *named(archive_id=_ARCHIVE_ID))
+    with_names = files.select("*", *named(file_name=file_name("uri")))
+    return with_names.select("*", *named(archive_id=_ARCHIVE_ID))
+
+
+class _Content(io.RawIOBase):
+    """An archive's bytes, which behave alike in memory and in any file system.
+
+    Damage sends a reader to any offset. Only offsets inside the file reach the storage, so an error
+    from there is never the archive's fault.
+    """
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._position = file, 0
+        self.size = file.size()
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self.size)[whence]
+        if position < 0:
+            raise OSError("Offset before the start of the archive")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        data = self.read_at(self._position, self.size if size < 0 else size)
+        self._position += len(data)
+        return data
+
+    def read_at(self, offset: int, size: int) -> bytes:
+        size = min(size, self.size - offset)
+        try:
+            return self._file.read_at(size, offset) if size > 0 else b""
+        except OSError as error:
+            raise StorageError(str(error)) from error
 
 
 class _Block(NamedTuple):
@@ -142,7 +202,7 @@ def _unpack(batches: Iterable[pa.RecordBatch], members: Sequence[str]) -> Iterat
     for batch in batches:
         for archive in batch.to_pylist():
             with _open(archive.pop("content"), archive.pop("uri")) as file:
-                for block in _read_archive(file, members):
+                for block in _read_archive(_Content(file), members):
                     pending.append(archive | block._asdict())
                     if len(pending) == _BLOCKS_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
@@ -150,55 +210,94 @@ def _unpack(batches: Iterable[pa.RecordBatch], members: Sequence[str]) -> Iterat
     yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
 
 
-def _open(content: bytes | None, uri: str | None) -> BinaryIO:
+def _open(content: bytes | None, uri: str | None) -> pa.NativeFile:
     if uri is None:
-        return io.BytesIO(content or b"")
+        return pa.BufferReader(content or b"")
     ascii_uri = quote(uri.replace("s3a://", "s3://", 1), safe="%/:@")
     file_system, path = pyarrow.fs.FileSystem.from_uri(ascii_uri)
     return file_system.open_input_file(path)
 
 
-def _read_archive(file: BinaryIO, members: Sequence[str]) -> Iterator[_Block]:
-    try:
-        archive = zipfile.ZipFile(file)
-    except Exception as error:
-        _raise_unless_damage(error, file)
-        problem = "unreadable_archive" if file.seek(0, io.SEEK_END) else "empty_archive"
+def _read_archive(content: _Content, members: Sequence[str]) -> Iterator[_Block]:
+    archive = _whole_archive(content)
+    if archive is None:
+        problem = "unreadable_archive" if content.size else "empty_archive"
         yield from (_Block(member, problem=problem) for member in members)
         return
     first_entries = {e.filename.rpartition("/")[2]: e for e in reversed(archive.infolist())}
     for member in members:
         if member not in first_entries:
             yield _Block(member, problem="missing_member")
-        elif not _is_intact(archive, first_entries[member], file):
+        elif not _is_intact(archive, first_entries[member]):
             yield _Block(member, problem="damaged_member")
         else:
             yield from _read_member(archive, first_entries[member], member)
 
 
-def _is_intact(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, file: BinaryIO) -> bool:
+def _whole_archive(content: _Content) -> zipfile.ZipFile | None:
+    """The archive, unless it is no zip or is cut short in a way that ``zipfile`` overlooks."""
+    try:
+        archive = zipfile.ZipFile(content)
+    except Exception as error:
+        _raise_unless_damage(error)
+        return None
+    start = min((entry.header_offset for entry in archive.infolist()), default=archive.start_dir)
+    return None if _comment_is_cut(content) or _inside_member(content, start) else archive
+
+
+def _comment_is_cut(content: _Content) -> bool:
+    longest = _END_BYTES + 2**16
+    tail = content.read_at(max(content.size - longest, 0), longest)
+    at = tail.rfind(_END_SIGNATURE, 0, len(tail) - _END_BYTES + len(_END_SIGNATURE))
+    (comment_bytes,) = struct.unpack_from(_END_RECORD, tail, at)
+    return at + _END_BYTES + comment_bytes > len(tail)
+
+
+def _inside_member(content: _Content, start: int) -> bool:
+    """Whether the zip found at ``start`` is only a member of an outer one that has lost its end."""
+    offset = 0
+    while offset < start:
+        header = content.read_at(offset, _HEADER_BYTES)
+        if len(header) < _HEADER_BYTES or not header.startswith(_MEMBER_SIGNATURE):
+            return False
+        flags, *sizes = struct.unpack(_MEMBER_HEADER, header)
+        if flags & _SIZE_COMES_LATER:
+            return True
+        offset += _HEADER_BYTES + sum(sizes)
+    return offset > start > 0
+
+
+def _is_intact(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
     """The checksum is known only at a member's end, so it takes a pass before any line is given."""
     try:
         with archive.open(entry) as stream:
             while stream.read(_CHECK_BYTES):
                 pass
     except Exception as error:
-        _raise_unless_damage(error, file)
+        _raise_unless_damage(error)
         return False
     return True
 
 
-def _raise_unless_damage(error: Exception, file: BinaryIO) -> None:
+def _raise_unless_damage(error: Exception) -> None:
     """Bad bytes can raise nearly anything; trouble with memory or storage must fail the task."""
-    from_storage = isinstance(error, OSError) and not isinstance(file, io.BytesIO)
-    if from_storage or isinstance(error, MemoryError):
+    if isinstance(error, StorageError | MemoryError):
         raise error
 
 
 def _read_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, member: str) -> Iterator[_Block]:
     line_no = 1
     with io.TextIOWrapper(archive.open(entry), encoding="utf-8", errors="replace") as stream:
-        while text := stream.read(_BLOCK_CHARS) + stream.readline():
-            text = text.removesuffix("\n")
-            yield _Block(member, line_no, text)
-            line_no += text.count("\n") + 1
+        while text := stream.read(_BLOCK_CHARS):
+            whole_lines = text[: text.rfind("\n") + 1]
+            last = text[len(whole_lines) :] + stream.readline(_MAX_LINE_CHARS + 1)
+            oversized = len(last) - last.endswith("\n") > _MAX_LINE_CHARS
+            if text := whole_lines if oversized else whole_lines + last:
+                text = text.removesuffix("\n")
+                yield _Block(member, line_no, text)
+                line_no += text.count("\n") + 1
+            if oversized:
+                while last and not last.endswith("\n"):
+                    last = stream.readline(_BLOCK_CHARS)
+                yield _Block(member, problem="oversized_line")
+                line_no += 1

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,6 +13,23 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that match a glob pattern, as URIs in the form of ``DataFrame.inputFiles``."""
+    file_system, path = _resolve(spark, pattern)
+    found = file_system.globStatus(path) or []
+    return [status.getPath().toUri().toString() for status in found if status.isFile()]
+
+
+def first_bytes(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
+    """The start of a file's content, decompressed if its name calls for that."""
+    file_system, path = _resolve(spark, unquote(uri))
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(file_system.getConf()).getCodec(path)
+    stream = file_system.open(path)
+    with closing(stream if codec is None else codec.createInputStream(stream)) as content:
+        return bytes(content.readNBytes(n_bytes))
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which appears atomically on HDFS and on object stores alike."""
     file_system, path = _resolve(spark, location)

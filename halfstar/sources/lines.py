@@ -1,15 +1,43 @@
 """The two headerless, ``::``-separated text formats. Nothing in them is quoted or escaped."""
 
+from codecs import BOM_UTF8
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
-from halfstar.functions.text import decimal_number, whole_number
+from halfstar.functions.text import decimal_number, file_name, whole_number
 from halfstar.functions.times import from_epoch_seconds
+from halfstar.session import map_concurrently
+from halfstar.sources.filesystem import first_bytes
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file, line)`` for every line of the UTF-8 text files in a folder."""
-    return spark.read.text(folder).select(*named(file="_metadata.file_name", line="value"))
+    """``(file, line)`` for every line of the UTF-8 text files in a folder.
+
+    A byte order mark is part of its line wherever that line stands. Spark drops one that opens a
+    file, so it is put back.
+    """
+    text = spark.read.text(folder)
+    lines = text.select(
+        *named(file="_metadata.file_name", line="value"),
+        *named(uri="_metadata.file_path", start="_metadata.file_block_start"),
+    )
+    uris = text.inputFiles()
+    openings = map_concurrently(spark, lambda uri: first_bytes(spark, uri, len(BOM_UTF8)), uris)
+    marked = [unquote(uri.rpartition("/")[2]) for uri, b in zip(uris, openings) if b == BOM_UTF8]
+    if not marked:
+        return lines.select("file", "line")
+
+    opens_marked_file = F.expr(file_name("uri")).isin(marked) & F.expr("start = 0")
+    line = "IF(place = min(place) OVER (PARTITION BY uri), concat('\\uFEFF', line), line)"
+    restored = (
+        lines.where(opens_marked_file)
+        .withColumn("place", F.monotonically_increasing_id())
+        .select("file", *named(line=line))
+    )
+    return lines.where(~opens_marked_file).select("file", "line").union(restored)
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

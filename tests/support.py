@@ -139,6 +139,8 @@ def plain_lines(archive_id: int, content: bytes | None) -> Iterator[tuple]:
     for member in ("ratings.dat", "movies.dat"):
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
+            end = content.rindex(b"PK\x05\x06")
+            assert len(content) >= end + 22 + int.from_bytes(content[end + 20 : end + 22], "little")
             entry = next(e for e in archive.infolist() if e.filename.split("/")[-1] == member)
             lines = re.split("\r\n|\r|\n", archive.read(entry).decode(errors="replace"))
         except Exception:

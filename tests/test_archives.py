@@ -80,17 +80,49 @@ def test_no_corruption_fails_the_job(spark):
     assert tuples(unpack(spark, *contents).lines()) == sorted(expected)
 
 
+def test_damage_has_the_same_outcome_in_loaded_and_streamed_files(spark, tmp_path):
+    members = {"ratings.dat": "1::2::3::4\n" * 20, "movies.dat": "2::t::g\n"}
+    contents = [
+        whole[:at] + bytes([byte ^ 0xFF]) + whole[at + 1 :]
+        for whole in (zipped(members), zipped(members, zipfile.ZIP_BZIP2))
+        for at, byte in list(enumerate(whole))[::5]
+    ]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.zip").write_bytes(content)
+    loaded, streamed = (unpack_folder(spark, str(tmp_path), max_loaded_bytes=n) for n in (10**6, 1))
+    expected = sorted(line for n, c in enumerate(contents) for line in plain_lines(n, c))
+    assert tuples(loaded.lines()) == tuples(streamed.lines()) == expected
+    assert tuples(loaded.problems) == tuples(streamed.problems) != []
+
+
+def test_an_archive_that_is_cut_anywhere_gives_no_lines(spark):
+    inner = zipped({"ratings.dat": "inner"})
+    nested = zipped({"old.zip": inner, "ratings.dat": "outer"}, zipfile.ZIP_STORED)
+    commented = inner[:-2] + b"\x09\x00a comment"
+    cut = [whole[:length] for whole in (nested, commented) for length in range(len(whole))]
+    lines = unpack(spark, nested, commented, b"#!/bin/sh\n" + inner, *cut).lines()
+    assert tuples(lines.select("archive_id", "line")) == [(1, "outer"), (2, "inner"), (3, "inner")]
+
+
+def test_a_line_too_long_for_one_value_is_listed_and_spares_the_others(spark, monkeypatch):
+    monkeypatch.setattr("halfstar.sources.archives._MAX_LINE_CHARS", 20_000)
+    texts = ["a", "x" * 20_001, "y" * 20_000, "", "z" * 90_000]
+    unpacked = unpack(spark, zipped({"ratings.dat": "\n".join(texts), "movies.dat": ""}))
+    assert [row[2:] for row in tuples(unpacked.lines())] == [(1, "a"), (3, texts[2]), (4, "")]
+    assert tuples(unpacked.problems.select("reason")) == [("oversized_line",)] * 2
+
+
 @pytest.mark.parametrize("max_loaded_bytes", [10**6, 1])
 def test_folder_of_loaded_or_streamed_files(spark, tmp_path, max_loaded_bytes):
-    for name in ("12.zip", "012.zip", "a b+c%20é.zip", "notes.txt"):
+    for name in ("12.zip", "012.zip", "a b+c%20é.zip", "_b é.zip", ".c.zip", "notes.txt"):
         (tmp_path / name).write_bytes(zipped({"ratings.dat": name}))
     (tmp_path / "no bytes.zip").write_bytes(b"")
     (tmp_path / "page.ZIP").write_bytes(b"<html>")
     unpacked = unpack_folder(spark, str(tmp_path), ["ratings.dat"], max_loaded_bytes)
 
     ids = {line: archive_id for archive_id, _, _, line in tuples(unpacked.lines())}
-    assert sorted(ids) == ["012.zip", "12.zip", "a b+c%20é.zip"]
-    assert ids["12.zip"] == 12 and len(set(ids.values())) == 3
+    assert sorted(ids) == [".c.zip", "012.zip", "12.zip", "_b é.zip", "a b+c%20é.zip"]
+    assert ids["12.zip"] == 12 and len(set(ids.values())) == 5
     assert tuples(unpacked.problems.select("file_name", "reason")) == [
         ("no bytes.zip", "empty_archive"),
         ("page.ZIP", "unreadable_archive"),
