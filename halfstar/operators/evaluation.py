@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from halfstar.functions.draws import poisson, uniform
 from halfstar.functions.metrics import denoised, rmse
 from halfstar.functions.scale import STARS
-from halfstar.functions.sql import array, double, doubles, named
+from halfstar.functions.sql import array, double, named
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel, ItemTotals
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top
-from halfstar.operators.sketches import few_partitions
+from halfstar.operators.sketches import quantiles
 
 _ERROR = "(rating - prediction)"
 
@@ -31,7 +31,6 @@ _SEGMENTS = {
 }
 
 _SCALE_TOLERANCE = 1e-9
-_QUANTILE_ACCURACY = 10_000
 
 
 def errors_by_support(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
@@ -145,19 +144,15 @@ def layer_gains(layers: DataFrame) -> DataFrame:
 def error_quantiles(
     layers: DataFrame, probabilities: Sequence[float] = (0.5, 0.9, 0.95, 0.99)
 ) -> DataFrame:
-    """``(model_no, p, abs_error)`` from one sketch per layer, with a rank error of 0.01%."""
-    sketches = {
-        f"model_{number}": (
-            f"percentile_approx(abs({error}), {doubles(probabilities)}, {_QUANTILE_ACCURACY})"
-        )
-        for number, error in _LAYER_ERRORS.items()
-    }
+    """``(model_no, p, abs_error)`` from one sketch per layer, with a rank error of 0.04%."""
+    errors = {f"model_{number}": f"abs({error})" for number, error in _LAYER_ERRORS.items()}
     rows = (
         f"struct({number} AS model_no, {double(p)} AS p, model_{number}[{index}] AS abs_error)"
         for number in _LAYER_ERRORS
         for index, p in enumerate(probabilities)
     )
-    return few_partitions(layers).agg(*named(**sketches)).selectExpr(f"inline({array(rows)})")
+    found = quantiles(layers.select(*named(**errors)), probabilities)
+    return found.selectExpr(f"inline({array(rows)})")
 
 
 def bootstrap_scores(

@@ -1,23 +1,29 @@
-"""Counts from sketches of fixed size, which shuffle no ids."""
+"""Counts and quantiles from sketches of fixed size, in one scan that shuffles no ids.
+
+Every task of the scan makes its own sketches. They are merged in two levels, first within a fixed
+number of teams and then across those, so no task merges more than a small share of them.
+"""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from halfstar.functions.sql import is_in, named
+from halfstar.functions.sql import doubles, named
 from halfstar.functions.times import month_start
-from halfstar.sources.scratch import checkpoint
+
+_N_TEAMS = 128
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 
-_SKETCHES_PER_CORE = 4
+# A frequent-items sketch overcounts by at most 2.7 N / (tracked items).
+_TRACKED_PER_RESULT = 12
+_MIN_TRACKED = 12_000
 
-
-def few_partitions(rows: DataFrame) -> DataFrame:
-    """Each partition yields a sketch and one task merges them, so their number must not grow."""
-    return rows.coalesce(_SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+_QUANTILE_ACCURACY = 10_000
+_QUANTILE_POINTS = 2000
 
 
 def activity_by_period(ratings: DataFrame) -> DataFrame:
@@ -25,7 +31,8 @@ def activity_by_period(ratings: DataFrame) -> DataFrame:
 
     Each row enters one monthly HyperLogLog sketch; the longer periods are unions of those.
     """
-    monthly = few_partitions(ratings).groupBy(*named(month=month_start("rated_at"))).agg(
+    dated = ratings.select("user_id", "item_id", *named(month=month_start("rated_at")))
+    monthly = _by_team(dated, "month").agg(
         *named(
             n_ratings="count(*)",
             users=f"hll_sketch_agg(user_id, {_HLL_LOG_REGISTERS})",
@@ -52,13 +59,39 @@ def activity_by_period(ratings: DataFrame) -> DataFrame:
 def frequent_items(ratings: DataFrame, support: float = 0.001) -> DataFrame:
     """``(item_id, times_rated)`` of the items with at least ``support`` of the rows that have one.
 
-    A heavy-hitter sketch names at most ``2 / support`` candidates and misses none. A second scan
-    counts just those, and all other rows as one group, so the counts are exact.
+    None is missed. A count is exact while the items fit the sketch, and otherwise too high by less
+    than a quarter of ``support``, so an item that falls short by less than that may be listed too.
     """
-    items = ratings.select("item_id").where("item_id IS NOT NULL")
-    candidates = few_partitions(items).freqItems(["item_id"], support / 2).first()[0]
-    groups = items.groupBy(*named(item_id=f"IF({is_in('item_id', candidates)}, item_id, NULL)"))
-    counts = checkpoint(groups.agg(*named(times_rated="count(*)")))
-    n_rows = counts.selectExpr("coalesce(sum(times_rated), 0)").first()[0]
-    enough = math.ceil(n_rows * Fraction(str(support)))
-    return counts.where(f"item_id IS NOT NULL AND times_rated >= {enough}")
+    share = Fraction(str(support))
+    n_results = math.ceil(2 / share)
+    n_tracked = max(math.ceil(_TRACKED_PER_RESULT / share), _MIN_TRACKED)
+    return (
+        _by_team(ratings.select("item_id").where("item_id IS NOT NULL"))
+        .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(item_id, {n_tracked})"))
+        # A constant key, unlike none, gives no sketch to merge when there are no rows.
+        .groupBy(*named(everything="true"))
+        .agg(*named(n="sum(n)", sketch=f"approx_top_k_combine(sketch, {n_tracked})"))
+        .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {n_results}))")
+        .where(f"count * {share.denominator} >= n * {share.numerator}")
+        .selectExpr("item AS item_id", "count AS times_rated")
+    )
+
+
+def quantiles(rows: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    """One row with the quantiles of each non-null column, to a rank error of 0.04%.
+
+    A team reduces its rows to evenly spaced quantiles, which then stand for equal shares of them.
+    """
+    even = doubles((point + 0.5) / _QUANTILE_POINTS for point in range(_QUANTILE_POINTS))
+    points = {c: f"percentile_approx({c}, {even}, {_QUANTILE_ACCURACY})" for c in rows.columns}
+    return (
+        _by_team(rows)
+        .agg(*named(weight="count(*)", **points))
+        .selectExpr("weight", f"inline(arrays_zip({', '.join(points)}))")
+        .agg(*named(**{c: f"percentile({c}, {doubles(probabilities)}, weight)" for c in points}))
+    )
+
+
+def _by_team(rows: DataFrame, *keys: str) -> GroupedData:
+    teams = rows.select("*", *named(team=f"spark_partition_id() % {_N_TEAMS}"))
+    return teams.groupBy("team", *keys)

@@ -159,6 +159,7 @@ def approx_popular_items(spark: SparkSession, data_dir: str, support: float = 0.
     return sketches.frequent_items(load_table(spark, data_dir, "ratings"), support)
 
 
+# The exact answer, which the sketch gives as long as all items fit it.
 APPROX_POPULAR_ITEMS_SQL = f"""
     SELECT * FROM ({ITEM_FREQUENCY_SQL})
     WHERE times_rated * 1000 >= (SELECT count(item_id) FROM ratings)"""

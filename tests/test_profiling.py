@@ -7,7 +7,16 @@ from halfstar.operators import charts, profiling, sketches
 from halfstar.plans.diagnostics import approx_error_quantiles, bootstrap_rmse
 from halfstar.plans.profile import approx_distinct_counts
 from halfstar.plans.scores import PREDICT_BASELINES_SQL
-from tests.support import frame, in_order, ratings_frame, run_sql, sample_data, settings, tuples
+from tests.support import (
+    frame,
+    in_order,
+    plan_of,
+    ratings_frame,
+    run_sql,
+    sample_data,
+    settings,
+    tuples,
+)
 
 EXACT_ACTIVITY_SQL = """
     SELECT grain, period_start, count(*), count(DISTINCT user_id), count(DISTINCT item_id)
@@ -49,6 +58,13 @@ def test_frequent_items_among_many_rare_ones(spark):
     assert tuples(sketches.frequent_items(ratings, support=0.01)) == [(-1, 100)]
 
 
+def test_frequent_items_beyond_the_sketch_take_one_scan_at_full_width(spark):
+    item = "CASE WHEN id % 1000 = 0 THEN -1 WHEN id % 2002 = 1 THEN -2 ELSE id END AS item_id"
+    found = sketches.frequent_items(spark.range(0, 1_000_000, numPartitions=20).selectExpr(item))
+    assert plan_of(found).count(") Range") == 1 and "Coalesce" not in plan_of(found)
+    assert tuples(found) == [(-1, pytest.approx(1125, abs=125))]
+
+
 def test_estimated_activity_is_within_five_percent(spark, odd_data):
     for data_dir in (odd_data, sample_data("sf0.1")):
         exact = in_order(zip(*run_sql(data_dir, EXACT_ACTIVITY_SQL).to_pydict().values()))
