@@ -67,9 +67,10 @@ def effects_as_of(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     within = "ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     residual = "item_before_sum + item_within_sum - times_rated * mu"
     effect = f"IF(times_rated = 0, 0, ({residual}) / (times_rated + {double(lam)}))"
+    any_part = f"hash(spark_partition_id(), {', '.join(ratings.columns)})"
     return (
         attach(rows, pasts, item_pasts.select("item_before_n", "item_before_sum"))
-        .select("*", *named(part="IF(span % 2 = 1, spark_partition_id(), 0)"))
+        .select("*", *named(part=f"IF(span % 2 = 1, {any_part}, 0)"))
         .select("*", *_sums("all_within", "1", "rating", f"PARTITION BY span, part {within}"))
         .select(
             "*", *_sums("item_within", "1", "rating", f"PARTITION BY span, part, item_id {within}")

@@ -5,6 +5,7 @@ the facts stay where they are. Beyond it the join is shuffled, with each hot key
 tasks as its rows need.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
@@ -126,6 +127,47 @@ class RepeatedFacts(AbstractContextManager):
         return facts, hot
 
 
+class RepeatedLookup(AbstractContextManager):
+    """A frozen lookup that one small batch of facts after another is joined to.
+
+    If it is too large to broadcast, it is shuffled and sorted once and cached that way until the
+    context ends, so that each join moves only the batch.
+    """
+
+    def __init__(self, lookup: Lookup) -> None:
+        self.lookup = lookup
+        self._layout: DataFrame | None = None
+
+    def hinted(self) -> DataFrame:
+        """The rows, ready for a join that does not shuffle them."""
+        if self.lookup.fits_broadcast():
+            return self.lookup.hinted()
+        if self._layout is None:
+            rows, keys = self.lookup.rows, self.lookup.keys
+            # Spark would shuffle a side again that has fewer partitions than the session asks for.
+            asked_for = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            n_tasks = max(task_count(rows.sparkSession, self.lookup.n_rows), asked_for)
+            self._layout = rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys).persist()
+            self._layout.count()
+        return self._layout.hint("merge")
+
+    def matches(self, facts: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``facts``. Only distinct keys travel, so none is hot."""
+        keys = list(self.lookup.keys)
+        return facts.select(*keys).distinct().join(self.hinted(), keys)
+
+    def narrowed_to(self, facts: DataFrame) -> Lookup:
+        """A lookup for ``attach`` that is broadcast or else no larger than ``facts``."""
+        if self.lookup.fits_broadcast():
+            return self.lookup
+        return Lookup.build(self.matches(facts), *self.lookup.keys)
+
+    def __exit__(self, *exception: object) -> None:
+        if self._layout is not None:
+            self._layout.unpersist()
+            self._layout = None
+
+
 def lay_out_by_key(
     facts: DataFrame, key: str, n_rows: int, prepare: Callable[[DataFrame], DataFrame]
 ) -> list[DataFrame]:
@@ -148,7 +190,8 @@ def lay_out_by_key(
 def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> Lookup:
     """The keys that overfill a task, each with the number of ``_salts`` that would spread it.
 
-    They are estimated from a probe. That shapes a plan only; every row is still joined.
+    They are estimated from a probe. That shapes a plan only; every row is still joined. Only the
+    largest ``_MAX_HOT_KEYS`` are named, so any other holds under a hundred-thousandth of the rows.
     """
     fraction = min(1.0, _PROBE_HITS / rows_per_task)
     hot = (
@@ -171,11 +214,13 @@ def _salted_join(facts: DataFrame, lookup: Lookup, hot: Lookup, how: str) -> Dat
 def _spread(facts: DataFrame, hot: Lookup) -> DataFrame:
     """Give each fact one ``_salt`` of its key. Null keys match nothing, so they may have any.
 
-    The salt comes from the fact's input partition: that parts even identical rows, and a retried
-    task repeats it.
+    The salt mixes the fact's content, which parts the rows of one input partition, with the number
+    of that partition, which parts even identical rows. A retried task repeats both.
     """
     keyless = " OR ".join(f"{key} IS NULL" for key in hot.keys)
-    salt = f"IF({keyless}, spark_partition_id(), spark_partition_id() % coalesce(_salts, 1))"
+    hashable = (f"`{name}`" for name, kind in facts.dtypes if not re.search("map<|variant", kind))
+    draw = f"hash(spark_partition_id(), {', '.join(hashable)})"
+    salt = f"IF({keyless}, {draw}, IF(_salts IS NULL, 0, pmod({draw}, _salts)))"
     return _with_salts(facts, hot).select(*facts.columns, *named(_salt=salt))
 
 
