@@ -19,10 +19,16 @@ from halfstar.sources.filesystem import create_marker, matching_paths
 
 _MARKER = "_COMMITTED"
 
+# This many commits of one size are merged into one of the next size.
+_FAN_IN = 8
+
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """A folder ``<version>-<kind>-<random>``; a 'full' one replaces, an 'added' one extends."""
+    """A folder ``<version>-<kind>-<random>``.
+
+    A 'full' one replaces all earlier commits, an 'added' one none, and 'since8' those from 8 on.
+    """
 
     version: int
     kind: str
@@ -34,6 +40,13 @@ class Commit:
         version, kind, _ = path.rpartition("/")[2].split("-")
         return cls(int(version), kind, path)
 
+    @property
+    def first(self) -> int:
+        """The oldest version that this commit stands for."""
+        if self.kind == "added":
+            return self.version
+        return 0 if self.kind == "full" else int(self.kind.removeprefix("since"))
+
 
 class Store:
     """A folder of named tables that change together."""
@@ -52,8 +65,11 @@ class Store:
         commits = list(self._current) or self._find("*")
         while commits and (newer := self._find(f"{commits[-1].version + 1:08d}-*")):
             commits += newer
-        starts = [index for index, commit in enumerate(commits) if commit.kind == "full"]
-        self._current = commits[max(starts, default=0) :]
+        current = commits[-1:]
+        for commit in reversed(commits):
+            if commit.version < current[-1].first:
+                current.append(commit)
+        self._current = current[::-1]
         return list(self._current)
 
     def version(self) -> int:
@@ -64,6 +80,10 @@ class Store:
         """Whether anything has been committed."""
         return bool(self.commits())
 
+    def has(self, name: str) -> bool:
+        """Whether the newest commit has a table of that name."""
+        return any(matching_paths(self.spark, f"{c.path}/{name}") for c in self.commits()[-1:])
+
     def commit(
         self,
         tables: Mapping[str, DataFrame],
@@ -77,6 +97,52 @@ class Store:
         A ``version`` that is already stored is skipped, which makes a replayed micro-batch
         harmless. ``verify`` gets the written tables by name and can refuse them by raising.
         """
+        self._write(tables, "added" if append else "full", version, verify)
+
+    def accumulate(
+        self,
+        tables: Mapping[str, DataFrame],
+        version: int | None = None,
+        fan_in: int = _FAN_IN,
+        merge: Callable[[Sequence[Commit], DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Append like ``commit``, compacting as a counter carries.
+
+        Every ``fan_in``-th commit of a size takes in the others. So after n commits, both the
+        number that a read opens and the times that a row was rewritten grow only with log n.
+        ``merge`` combines the commits that are taken in with a table's new rows; by default they
+        are stacked.
+        """
+        n_versions, span = self.version() + 2, 1
+        while n_versions % (span * fan_in) == 0:
+            span *= fan_in
+        absorbed = [commit for commit in self.commits() if commit.version >= n_versions - span]
+        if not absorbed:
+            self._write(tables, "added", version)
+            return
+        merged = {
+            name: merge(absorbed, rows) if merge else self.read(name, absorbed).unionByName(rows)
+            for name, rows in tables.items()
+        }
+        self._write(merged, f"since{absorbed[0].first}", version)
+
+    def read(self, name: str, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """A table's rows in ``commits``, by default the current ones. Later commits don't show."""
+        commits = self.commits() if commits is None else commits
+        if not commits:
+            raise FileNotFoundError(f"Nothing has been committed to {self.folder}")
+        reader = self.spark.read
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        return reader.parquet(*(f"{commit.path}/{name}" for commit in commits))
+
+    def _write(
+        self,
+        tables: Mapping[str, DataFrame],
+        kind: str,
+        version: int | None,
+        verify: Callable[..., None] | None = None,
+    ) -> None:
         following = self.version() + 1
         if version is None:
             version = following
@@ -84,7 +150,7 @@ class Store:
             return
         elif version > following:
             raise ValueError(f"{self.folder} lacks version {following}, so {version} cannot follow")
-        path = f"{self.folder}/{version:08d}-{'added' if append else 'full'}-{uuid.uuid4().hex}"
+        path = f"{self.folder}/{version:08d}-{kind}-{uuid.uuid4().hex}"
         map_concurrently(
             self.spark, lambda name: tables[name].write.parquet(f"{path}/{name}"), tables
         )
@@ -93,16 +159,6 @@ class Store:
             verify(**{name: self.read(name, [Commit.at(path)]) for name in tables})
         create_marker(self.spark, f"{path}/{_MARKER}")
 
-    def read(self, name: str, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """A table's rows in ``commits``, by default the current ones. Later commits don't show."""
-        commits = self.commits() if commits is None else commits
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been committed to {self.folder}")
-        reader = self.spark.read
-        if name in self._schemas:
-            reader = reader.schema(self._schemas[name])
-        return reader.parquet(*(f"{commit.path}/{name}" for commit in commits))
-
     def _find(self, pattern: str) -> list[Commit]:
         """One commit per version, even if a writer that was thought dead finished it too."""
         markers = matching_paths(self.spark, f"{self.folder}/{pattern}/{_MARKER}")
@@ -113,19 +169,29 @@ class Store:
 class KeyedTable:
     """A stored table with one row per non-null key, where an upsert writes only the changed rows.
 
-    After ``max_changes`` upserts the table is rewritten, so a read never merges more than that.
+    Upserts are compacted as in ``Store.accumulate``.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 16
+        self, spark: SparkSession, folder: str, keys: Sequence[str], fan_in: int = _FAN_IN
     ) -> None:
         self.store = Store(spark, folder)
         self.keys = list(keys)
-        self.max_changes = max_changes
+        self._fan_in = fan_in
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        commits = self.store.commits()
+        return self._newest(self.store.commits())
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
+
+        def merge(commits: Sequence[Commit], new: DataFrame) -> DataFrame:
+            return self._overlay(self._newest(commits), new)
+
+        self.store.accumulate({"rows": rows}, version, self._fan_in, merge)
+
+    def _newest(self, commits: Sequence[Commit]) -> DataFrame:
         base = self.store.read("rows", commits[:1])
         changes = [
             self.store.read("rows", [commit]).withColumn("_version", F.lit(commit.version))
@@ -140,14 +206,6 @@ class KeyedTable:
         )
         return self._overlay(base, newest)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
-        n_commits = len(self.store.commits())
-        if n_commits > self.max_changes:
-            self.store.commit({"rows": self._overlay(self.read(), rows)}, version=version)
-        else:
-            self.store.commit({"rows": rows}, append=n_commits > 0, version=version)
-
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
         kept = old.join(new, self.keys, "left_anti")
         return new.select(*old.columns).unionByName(kept)

@@ -48,7 +48,7 @@ def test_a_repeated_version_is_skipped_and_a_gap_refused(spark, store):
 
 
 def test_upserts_give_the_same_table_before_and_after_rewrites(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["item_id"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), ["item_id"], fan_in=3)
     expected = {}
     for step, items in enumerate([[1, 2], [2, 3], [3], [], [1, 4], [4]]):
         rows = {item: (item, f"title {step}", None) for item in items}
@@ -56,3 +56,16 @@ def test_upserts_give_the_same_table_before_and_after_rewrites(spark, tmp_path):
         expected |= rows
         assert tuples(table.read()) == sorted(expected.values())
         assert len(table.store.commits()) <= 3
+
+
+def test_appended_commits_are_compacted_and_lose_nothing(spark, store):
+    for version in range(7):
+        rows = {"rows": spark.range(version, version + 1)}
+        if version == 5:
+            with stopping_before_commit():
+                store.accumulate(rows, version, fan_in=2)
+        for _ in range(2):
+            store.accumulate(rows, version, fan_in=2)
+    reopened = Store(spark, store.folder)
+    assert [(c.first, c.version) for c in reopened.commits()] == [(0, 3), (4, 5), (6, 6)]
+    assert tuples(reopened.read("rows")) == [(version,) for version in range(7)]
