@@ -33,6 +33,9 @@ BROADCAST_LIMIT = Setting("spark.halfstar.broadcastLimitBytes", 64 * 1024 * 1024
 # The most rows that one key may bring to one task before the key is split.
 ROWS_PER_TASK = Setting("spark.halfstar.rowsPerTask", 2_000_000)
 
+# The number of parts of a stream's state, which is fixed when the stream first starts.
+STATE_PARTITIONS = Setting("spark.halfstar.statePartitions", 0)
+
 
 def session_builder(app_name: str = "halfstar") -> SparkSession.Builder:
     """A builder with settings that suit the library. Any other session works as well."""
@@ -47,6 +50,11 @@ def session_builder(app_name: str = "halfstar") -> SparkSession.Builder:
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to use every core and to give none more than its share of ``n_rows``."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK.of(spark)))

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from halfstar.functions.sql import named
+from halfstar.session import is_local
 from halfstar.sources.filesystem import create_temporary_folder
 
 
@@ -15,9 +16,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="halfstar-")
+        folder = f"{tempfile.gettempdir()}/halfstar-{uuid.uuid4().hex}"
+        create_temporary_folder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

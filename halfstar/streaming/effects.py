@@ -1,14 +1,18 @@
 """Streams that keep item and user effects current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from halfstar.functions.sql import double, named
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel, ItemTotals, total_by_item
-from halfstar.operators.lookup import attach
+from halfstar.operators.ordering import top
 from halfstar.operators.ratings import usable
+from halfstar.sources.scratch import checkpoint
 from halfstar.sources.store import KeyedTable, Store
-from halfstar.streaming.job import StreamJob, batch_writer, new_events, running_totals
+from halfstar.streaming.job import StreamJob, batch_writer, new_events
+
+_N_POPULAR = 10_000
 
 
 class LiveItemEffects(StreamJob):
@@ -44,37 +48,51 @@ class LiveItemEffects(StreamJob):
 class LiveUserEffects(StreamJob):
     """The effects of the feed's users, against the frozen mu and item effects of a ``model``.
 
-    A user starts from their ratings in the model's fit, or from nothing. Every restart must be
-    given the same model.
+    The model's users enter the stream's state once, as a second source. From then on a micro-batch
+    reads and writes only the sums of its own users. Every restart must be given the same model.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: BiasModel) -> None:
         super().__init__(spark, folder)
         self._model = model
+        self._history = Store(spark, f"{folder}/history")
         self._users = KeyedTable(spark, f"{folder}/users", ["user_id"])
 
     def read(self) -> DataFrame:
         """``(user_id, n_history, n_feed, user_effect)``."""
-        return self._users.read().select("user_id", "n_history", "n_feed", "user_effect")
+        return self._users.read()
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return batch_writer(new_events(usable(feed)), self._write)
-
-    def _write(self, events: DataFrame, batch_id: int) -> None:
         mu, lam = double(self._model.mu), double(self._model.lam)
-        residual = f"rating - {mu} - coalesce(item_effect, 0)"
-        by_user = attach(events, self._model.items.select("item_effect")).groupBy("user_id")
-        totals = running_totals(
-            self._users, by_user.agg(*named(n_feed="count(*)", feed_residual=f"sum({residual})"))
+        history = self._model.users.rows.select(
+            "user_id", *named(n_history="n_ratings", residual=f"user_effect * (n_ratings + {lam})")
         )
-        known = attach(self._model.users.rows, totals.select(), how="left_semi").select(
-            "user_id",
-            *named(n_history="n_ratings", history_residual=f"user_effect * (n_ratings + {lam})"),
+        self._history.commit({"rows": history}, version=0)
+        (stored,) = self._history.commits()
+        known = self.spark.readStream.schema(history.schema).parquet(f"{stored.path}/rows")
+
+        events = self._with_item_effects(new_events(usable(feed))).select(
+            "user_id", "rating", *named(residual=f"rating - {mu} - coalesce(item_effect, 0)")
         )
-        effect = f"(history_residual + feed_residual) / (n_history + n_feed + {lam})"
-        changed = (
-            totals.rows.join(known, "user_id", "left")
-            .fillna(0, ["n_history", "history_residual"])
-            .select(*totals.rows.columns, "n_history", *named(user_effect=effect))
+        n_history = "coalesce(sum(n_history), 0)"
+        effect = f"sum(residual) / ({n_history} + count(rating) + {lam})"
+        users = (
+            events.unionByName(known, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(*named(n_history=n_history, n_feed="count(rating)", user_effect=effect))
+        )
+        return batch_writer(users.where("n_feed > 0"), self._users.upsert, mode="update")
+
+    def _with_item_effects(self, events: DataFrame) -> DataFrame:
+        """In a shuffled join, events of popular items get their effect first and go anywhere."""
+        items = self._frozen(self._model.items.select("item_effect"))
+        if items.lookup.fits_broadcast():
+            return events.join(items.hinted(), "item_id", "left")
+        popular = top(self._model.items.rows, ("-times_rated", "item_id"), _N_POPULAR)
+        popular = checkpoint(popular.selectExpr("item_id", "item_effect AS early_effect"))
+        return (
+            events.join(F.broadcast(popular), "item_id", "left")
+            .withColumn("item_id", F.expr("IF(early_effect IS NULL, item_id, event_id)"))
+            .join(items.hinted(), "item_id", "left")
+            .withColumn("item_effect", F.coalesce("early_effect", "item_effect"))
         )
-        self._users.upsert(changed, batch_id)

@@ -3,7 +3,6 @@
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from halfstar.functions.sql import named
@@ -15,6 +14,8 @@ from halfstar.sources.store import Store
 from halfstar.streaming.job import StreamJob, batch_writer, new_events
 
 _PAIR = ["user_id", "item_id"]
+_SALTS = {"request_salts": "asks", "event_salts": "NOT asks"}
+_EARLIEST_SLOT = -(2**62)
 
 
 class FeedIngest(StreamJob):
@@ -34,15 +35,15 @@ class FeedIngest(StreamJob):
         return self._store.read("rejected")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        catalogue = Lookup.measure(self._movies, "item_id")
+        catalogue = self._frozen(Lookup.measure(self._movies, "item_id"))
 
         def write(events: DataFrame, batch_id: int) -> None:
             rejected = with_status(events).where("status <> 'usable'")
             tables = {
-                "accepted": attach(usable(events), catalogue),
+                "accepted": attach(usable(events), catalogue.narrowed_to(events)),
                 "rejected": rejected.withColumnRenamed("status", "reason"),
             }
-            self._store.commit(tables, append=True, version=batch_id)
+            self._store.accumulate(tables, version=batch_id)
 
         return batch_writer(new_events(feed), write)
 
@@ -68,16 +69,33 @@ class RequestOutcomes(StreamJob):
     def salt_hot_pairs(self, requests: DataFrame, feed: DataFrame) -> Self:
         """Learn from tables of traffic which pairs need several tasks, and on which side.
 
-        The stream's state is keyed by the salts, so this has no effect after the first start.
+        Call it before any start, with tables that include all the stream has read. Rows in the
+        state cannot change their salts. So a pair that turns hot or hotter after the first start
+        gets its new salts from the first slot on that none of its rows has reached.
         """
+        traffic = (
+            requests.select(*_PAIR, *named(asks="true", slot=self._slot("requested_at")))
+            .unionByName(feed.select(*_PAIR, *named(asks="false", slot=self._slot("rated_at"))))
+            .dropna()
+        )
+        hot = hot_keys(traffic, traffic.columns, ROWS_PER_TASK.of(self.spark))
+        counts = {name: f"max(IF({side}, _salts, 1))" for name, side in _SALTS.items()}
+        needed = hot.rows.groupBy(*_PAIR).agg(*named(**counts))
         if not self._hot_pairs.exists():
-            traffic = requests.selectExpr(*_PAIR, "true AS asks").unionByName(
-                feed.selectExpr(*_PAIR, "false AS asks")
-            )
-            hot = hot_keys(traffic, [*_PAIR, "asks"], ROWS_PER_TASK.of(self.spark))
-            sides = {"request_salts": "asks", "event_salts": "NOT asks"}
-            counts = {name: f"max(IF({side}, _salts, 1))" for name, side in sides.items()}
-            self._hot_pairs.commit({"rows": hot.rows.groupBy(*_PAIR).agg(*named(**counts))})
+            periods = needed.select(*_PAIR, *named(first_slot=f"{_EARLIEST_SLOT}L"), *_SALTS)
+            self._hot_pairs.commit({"rows": periods})
+            return self
+
+        most = named(**{name: f"max({name})" for name in _SALTS})
+        periods = self._hot_pairs.read("rows")
+        given = periods.select(*needed.columns)
+        grown = Lookup.build(given.union(needed).groupBy(*_PAIR).agg(*most).subtract(given), *_PAIR)
+        if grown.n_rows:
+            # A request also waits in the slot after its own.
+            by_pair = attach(traffic, grown, how="inner").groupBy(*needed.columns)
+            added = by_pair.agg(*named(first_slot="max(slot + IF(asks, 2, 1))"))
+            by_period = periods.unionByName(added).groupBy(*_PAIR, "first_slot")
+            self._hot_pairs.commit({"rows": by_period.agg(*most)})
         return self
 
     def read(self) -> DataFrame:
@@ -85,24 +103,23 @@ class RequestOutcomes(StreamJob):
         return self.spark.read.schema(self._SCHEMA).parquet(self._matches)
 
     def _writer(self, requests: DataFrame, feed: DataFrame) -> DataStreamWriter:
-        # Fix the salts for good, as none, if nobody has looked for hot pairs.
-        no_traffic = self.spark.createDataFrame([], self._SCHEMA)
-        self.salt_hot_pairs(no_traffic, no_traffic)
-        # hot_keys finds a bounded number of keys, so these can always be broadcast.
-        hot_pairs = F.broadcast(self._hot_pairs.read("rows"))
-
-        own_slot = f"asked DIV {self._max_wait}"
-        asked = (
-            _salted(requests, hot_pairs, own="request", other="event")
-            .select("*", *named(asked=epoch_micros("requested_at")))
-            .select("*", *named(slot=f"explode(array({own_slot}, {own_slot} + 1))"))
-        )
-        events = new_events(usable(feed).where("rated_at IS NOT NULL"))
-        rated = (
-            _salted(events, hot_pairs, own="event", other="request")
-            .select("*", *named(rated=epoch_micros("rated_at")))
-            .select("*", *named(slot=f"rated DIV {self._max_wait}"))
+        if not self._hot_pairs.exists():
+            blank = self.spark.range(0).select(
+                *named(user_id="id", item_id="id", first_slot="id", **dict.fromkeys(_SALTS, "1"))
+            )
+            self._hot_pairs.commit({"rows": blank})
+        latest_first = f"sort_array(collect_list(array(first_slot, {', '.join(_SALTS)})), false)"
+        by_pair = self._hot_pairs.read("rows").groupBy(*_PAIR).agg(*named(periods=latest_first))
+        hot_pairs = Lookup.build(by_pair, *_PAIR).hinted()
+
+        own_slot = self._slot("requested_at")
+        slots = f"explode(array({own_slot}, {own_slot} + 1))"
+        asked = requests.select("*", *named(asked=epoch_micros("requested_at"), slot=slots))
+        asked = _salted(asked, hot_pairs, own="request", other="event")
+        rated = new_events(usable(feed).where("rated_at IS NOT NULL")).select(
+            "*", *named(rated=epoch_micros("rated_at"), slot=self._slot("rated_at"))
         )
+        rated = _salted(rated, hot_pairs, own="event", other="request")
         wait_seconds = f"(rated - asked) DIV {MICROS_PER_SECOND}"
         matches = (
             asked.join(rated, [*_PAIR, "slot", "request_salt", "event_salt"])
@@ -111,6 +128,9 @@ class RequestOutcomes(StreamJob):
         )
         return matches.writeStream.format("parquet").option("path", self._matches)
 
+    def _slot(self, time: str) -> str:
+        return f"({epoch_micros(time)} DIV {self._max_wait})"
+
 
 def _salted(rows: DataFrame, hot_pairs: DataFrame, own: str, other: str) -> DataFrame:
     """A row draws one salt of its own side and takes all of the other, so two rows meet once."""
@@ -118,4 +138,9 @@ def _salted(rows: DataFrame, hot_pairs: DataFrame, own: str, other: str) -> Data
         f"{own}_salt": f"pmod(hash({own}_id), coalesce({own}_salts, 1))",
         f"{other}_salt": f"explode(sequence(0, coalesce({other}_salts, 1) - 1))",
     }
-    return rows.join(hot_pairs, _PAIR, "left").select(*rows.columns, *named(**salts))
+    return (
+        rows.join(hot_pairs, _PAIR, "left")
+        .select("*", *named(period="get(filter(periods, period -> period[0] <= slot), 0)"))
+        .select("*", *named(request_salts="period[1]", event_salts="period[2]"))
+        .select(*rows.columns, *named(**salts))
+    )

@@ -3,7 +3,7 @@
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Self
 
 import numpy as np
@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.sql import named
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, RepeatedLookup, attach
 from halfstar.operators.ratings import distinct_events
+from halfstar.session import STATE_PARTITIONS, is_local
 from halfstar.sources.store import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# State only grows, so on a cluster its parts must not depend on the cores that are there at first.
+_CLUSTER_STATE_PARTITIONS = 1024
+
 # Starting a stream changes session settings for a moment, so starts take turns.
 _STARTING = threading.Lock()
 
@@ -28,6 +34,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._cached = ExitStack()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or with ``every="1 minute"`` keep running."""
@@ -38,16 +45,30 @@ class StreamJob(ABC):
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
-        with _STARTING, _unless_set(self.spark, defaults):
+        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+        with _STARTING, _overridden(self.spark, settings | self._state_partitions()):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> Self:
         """Process everything that has arrived, and wait for it."""
-        self.start(*streams).awaitTermination()
+        with self._cached:
+            self.start(*streams).awaitTermination()
         return self
 
+    def close(self) -> None:
+        """Free the frozen tables that a stream from ``start`` has cached, once it has stopped."""
+        self._cached.close()
+
+    def _frozen(self, lookup: Lookup) -> RepeatedLookup:
+        return self._cached.enter_context(RepeatedLookup(lookup))
+
+    def _state_partitions(self) -> dict[str, str]:
+        cores = self.spark.sparkContext.defaultParallelism
+        default = str(cores if is_local(self.spark) else _CLUSTER_STATE_PARTITIONS)
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS, default)
+        return {_SHUFFLE_PARTITIONS: str(STATE_PARTITIONS.of(self.spark) or usual)}
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result as of the last finished micro-batch."""
@@ -91,7 +112,7 @@ def batch_writer(
 
 
 def running_totals(table: KeyedTable, increments: DataFrame) -> Lookup:
-    """Add to one micro-batch's sums per key what ``table`` already holds for those keys."""
+    """Add to one micro-batch's sums per key what the small ``table`` holds for those keys."""
     changed = Lookup.build(increments, *table.keys)
     if not table.store.exists():
         return changed
@@ -102,13 +123,16 @@ def running_totals(table: KeyedTable, increments: DataFrame) -> Lookup:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks. A stream copies them when it starts."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A stream copies them when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

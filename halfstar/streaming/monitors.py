@@ -1,5 +1,7 @@
 """Streams that watch the feed: a model's daily error and the week's most rated items."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,15 +36,18 @@ class DailyError(StreamJob):
         return self._days.read().drop("squared_error")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return batch_writer(new_events(usable(feed).where("rated_at IS NOT NULL")), self._write)
+        items, users = self._frozen(self._model.items), self._frozen(self._model.users)
+
+        def write(events: DataFrame, batch_id: int) -> None:
+            needed = {"items": items.narrowed_to(events), "users": users.narrowed_to(events)}
+            self._add(replace(self._model, **needed).predict(events), batch_id)
 
-    def _write(self, events: DataFrame, batch_id: int) -> None:
+        return batch_writer(new_events(usable(feed).where("rated_at IS NOT NULL")), write)
+
+    def _add(self, predictions: DataFrame, batch_id: int) -> None:
         squared_error = "sum(pow(rating - fallback_prediction, 2))"
-        errors = (
-            self._model.predict(events)
-            .groupBy(*named(rated_on="CAST(rated_at AS DATE)"))
-            .agg(*named(n_events="count(*)", squared_error=squared_error))
-        )
+        by_day = predictions.groupBy(*named(rated_on="CAST(rated_at AS DATE)"))
+        errors = by_day.agg(*named(n_events="count(*)", squared_error=squared_error))
         days = (
             running_totals(self._days, errors)
             .rows.select("*", *named(rmse="sqrt(squared_error / n_events)"))

@@ -1,10 +1,13 @@
 """Streams end with the batch answer, however their input arrives and wherever they are stopped."""
 
+import re
 from datetime import datetime, timedelta
+from itertools import count
 from unittest.mock import patch
 
 import pytest
 
+from halfstar.operators.lookup import Lookup, RepeatedLookup
 from halfstar.plans.catalog import QUERIES, sql_definition
 from halfstar.sources.filesystem import create_marker
 from halfstar.sources.store import Store
@@ -12,7 +15,14 @@ from halfstar.sources.tables import load_table, stream_table
 from halfstar.streaming.ingest import FeedIngest
 from halfstar.streaming.monitors import TrendingItems
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_same_table, run_sql, stopping_before_commit, tuples
+from tests.support import (
+    add_file,
+    assert_same_table,
+    plan_of,
+    run_sql,
+    stopping_before_commit,
+    tuples,
+)
 
 TABLES = odd_tables()
 
@@ -64,16 +74,35 @@ def test_either_side_of_a_match_may_come_late(spark, data_dir, tmp_path):
         assert_same_table(matches, run_sql(data_dir, sql_definition("stream_request_outcomes")))
 
 
-def test_a_hot_pair_keeps_its_salts_across_restarts(spark, as_if_huge, data_dir, tmp_path):
-    for ids in (range(120), range(120, 130)):
-        times = {n: datetime(2024, 1, 1) + timedelta(hours=7 * n) for n in ids}
-        add_file(data_dir, "score_requests", [(n, 1, 1, at) for n, at in times.items()])
-        add_file(data_dir, "rating_feed", [(n, 1, 1, 4, at, at) for n, at in times.items()])
+def test_hot_pairs_keep_their_salts_and_late_ones_get_theirs(spark, as_if_huge, data_dir, tmp_path):
+    # A slot begins on this day. Each run brings, for one user, a range of hours after it.
+    start, ids = datetime(2024, 1, 4), count()
+    runs = [{1: range(120), 2: range(5)}, {2: range(5, 125)}, {1: [130], 2: range(200, 700, 9)}]
+    for hours_of in runs:
+        rows = [
+            (next(ids), user, 1, start + timedelta(hours=hour))
+            for user, hours in hours_of.items()
+            for hour in hours
+        ]
+        add_file(data_dir, "score_requests", rows)
+        add_file(data_dir, "rating_feed", [(*row[:3], 4, row[3], row[3]) for row in rows])
         matches = QUERIES["stream_request_outcomes"](spark, data_dir, folder=f"{tmp_path}/out")
-    assert tuples(Store(spark, f"{tmp_path}/out/hot_pairs").read("rows")) == [(1, 1, 3, 3)]
+
+    early, late = tuples(Store(spark, f"{tmp_path}/out/hot_pairs").read("rows"))
+    assert early[2] < 0 and early[3:] == (3, 3)
+    assert late == (2, 1, (start - datetime(1970, 1, 1)).days // 7 + 2, 3, 3)
     assert_same_table(matches, run_sql(data_dir, sql_definition("stream_request_outcomes")))
 
 
+def test_a_batch_does_not_shuffle_a_frozen_table(spark, as_if_huge, data_dir):
+    movies = load_table(spark, data_dir, "movies")
+    with RepeatedLookup(Lookup.measure(movies, "item_id")) as frozen:
+        matches = frozen.matches(spark.range(30).selectExpr("id % 10 AS item_id"))
+        join, _, _ = plan_of(matches).partition("InMemoryTableScan")
+        assert not re.search(r"^[ +-]*(Exchange|Sort) ", join, re.MULTILINE)
+        assert_same_table(matches, movies.where("item_id BETWEEN 0 AND 9"))
+
+
 def test_rejected_events_are_quarantined_once(spark, data_dir, tmp_path):
     for _ in range(2):
         add_file(data_dir, "rating_feed", TABLES["rating_feed"])
