@@ -43,8 +43,8 @@ def test_paged_factor_search_finds_the_best_scores(spark, odd_data):
         scores = {i: b + p * x + q * y for i, (b, x, y) in items.items() if (user, i) not in rated}
         for place, item in enumerate(sorted(scores, key=scores.get, reverse=True)[:5], start=1):
             expected.append((user, place, item, pytest.approx(model.mu + user_bias + scores[item])))
-    for page_size in (2, 20, 1000):
-        lists = recommend_by_factors(model, ratings, movies, 5, page_size)
+    for block_size in (2, 20, 1000):
+        lists = recommend_by_factors(model, ratings, movies, 5, block_size)
         assert tuples(lists.drop("title")) == expected
 
 
