@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.draws import digest
 from halfstar.functions.sql import bigints, is_in, named
 from halfstar.operators.ordering import top
+from halfstar.sources.scratch import checkpoint
 
 SAMPLE_SIZE = 100
 
@@ -59,16 +60,23 @@ def sparsity_grid(
     )
 
 
-def presence_matrix(grid: DataFrame, rows: str = "user", width: int = SAMPLE_SIZE) -> DataFrame:
+def presence_matrix(
+    grid: DataFrame, rows: str = "user", width: int = SAMPLE_SIZE, by_id: bool = False
+) -> DataFrame:
     """A sparsity grid in wide form: 1 where there is a rating, else null.
 
-    With ``rows="user"`` the columns are ``item_1`` to ``item_<width>``, by position in the sample;
-    ``rows="item"`` gives the transpose.
+    With ``rows="user"`` the columns are ``item_1`` to ``item_<width>``, by position in the sample,
+    or ``by_id`` they are ``item_<id>`` in that order; ``rows="item"`` gives the transpose.
     """
     across = {"user": "item", "item": "user"}[rows]
-    headings = [f"{across}_{position}" for position in range(1, width + 1)]
+    label, numbers = f"{across}_pos", range(1, width + 1)
+    if by_id:
+        grid, label = checkpoint(grid), f"{across}_id"
+        sampled = grid.select(f"{across}_pos", label).distinct().collect()
+        numbers = [number for _, number in sorted(sampled)]
+    headings = [f"{across}_{number}" for number in numbers]
     return (
-        grid.select("*", *named(heading=f"concat('{across}_', {across}_pos)"))
+        grid.select("*", *named(heading=f"concat('{across}_', {label})"))
         .groupBy(f"{rows}_pos", f"{rows}_id")
         .pivot("heading", headings)
         .agg(F.expr("max(IF(rated, 1, NULL))"))

@@ -67,17 +67,17 @@ SPARSITY_GRID_SQL = f"""
 
 
 def presence_pivot(
-    spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = 1
+    spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = 1, by_id: bool = False
 ) -> DataFrame:
     """The sparsity grid as a matrix with a row per user and a column per movie."""
-    return sampling.presence_matrix(sparsity_grid(spark, data_dir, size, seed), "user", size)
+    return sampling.presence_matrix(sparsity_grid(spark, data_dir, size, seed), "user", size, by_id)
 
 
 def presence_transpose(
-    spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = 1
+    spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = 1, by_id: bool = False
 ) -> DataFrame:
     """The sparsity grid as a matrix with a row per movie and a column per user."""
-    return sampling.presence_matrix(sparsity_grid(spark, data_dir, size, seed), "item", size)
+    return sampling.presence_matrix(sparsity_grid(spark, data_dir, size, seed), "item", size, by_id)
 
 
 def _matrix_sql(rows: str, across: str) -> str:
