@@ -9,7 +9,7 @@ from halfstar.functions.sql import array, double, named
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel, ItemTotals
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import Order, running_sums, top, top_per_group
-from halfstar.operators.ratings import with_titles
+from halfstar.operators.ratings import with_few_titles, with_titles
 from halfstar.sources.scratch import checkpoint, checkpoint_measuring
 
 # A rating of at least this many stars says that the user liked the item.
@@ -26,7 +26,7 @@ def best_and_worst(item_effects: DataFrame, movies: DataFrame, k: int = 5) -> Da
     """The ``k`` items at each ``side`` of the effects, with titles; ties go to the smaller id."""
     best = top(item_effects, _BEST_FIRST, k).selectExpr("'best' AS side", "*")
     worst = top(item_effects, _WORST_FIRST, k).selectExpr("'worst' AS side", "*")
-    return with_titles(best.unionByName(worst), movies).select(
+    return with_few_titles(best.unionByName(worst), movies).select(
         "side", "place", "item_id", "title", "item_effect", "times_rated"
     )
 
@@ -36,7 +36,7 @@ def best_per_genre(
 ) -> DataFrame:
     """The ``k`` items with the largest effects in each genre, with titles."""
     best = top_per_group(item_effects.join(genres.rows, "item_id"), "genre", _BEST_FIRST, k)
-    return with_titles(best, movies).select(
+    return with_few_titles(best, movies).select(
         "genre", "place", "item_id", "title", "item_effect", "times_rated"
     )
 
@@ -69,14 +69,9 @@ def ranking_quality(
     orders = {ranker: (f"-{ranker}", "item_id") for ranker in ("raw", "regularized", "popular")}
 
     pair = ["user_id", "item_id"]
-    liked = checkpoint(
-        test.where(f"rating >= {LIKED_FROM}")
-        .selectExpr(*pair, "true AS is_new")
-        .unionByName(train.selectExpr(*pair, "false AS is_new"))
-        .groupBy(*pair)
-        .agg(*named(is_new="bool_and(is_new)"))
-        .where("is_new")
-    )
+    high = Lookup.build(test.where(f"rating >= {LIKED_FROM}").select(*pair).distinct(), *pair)
+    known = attach(train.select(*pair), high, how="left_semi").distinct()
+    liked = checkpoint(high.rows.join(known, pair, "left_anti"))
     users = checkpoint(liked.groupBy("user_id").agg(*named(n_liked="count(*)")))
     n_users = users.count()
     hits = (

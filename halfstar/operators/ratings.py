@@ -40,6 +40,12 @@ def with_titles(items: DataFrame, movies: DataFrame) -> DataFrame:
     return items.join(movies.select("item_id", "title"), "item_id", "left")
 
 
+def with_few_titles(shortlist: DataFrame, movies: DataFrame) -> DataFrame:
+    """Like ``with_titles``, but the catalogue is cut down to the listed items where it lies."""
+    listed = Lookup.build(shortlist, "item_id")
+    return with_titles(listed.rows, movies.join(listed.select().hinted(), "item_id", "left_semi"))
+
+
 def member_totals(rows: DataFrame, *by: str, **aggregates: str) -> DataFrame:
     """Aggregate per user and per item in one scan; in each result row the other id is null."""
     sides = [(*by, "user_id"), (*by, "item_id")]

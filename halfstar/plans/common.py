@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators.bias import BiasModel
 from halfstar.operators.ratings import usable
 from halfstar.operators.split import Holdout, holdout
-from halfstar.sources.tables import load_table, on_all_cores
+from halfstar.sources.store import Store
+from halfstar.sources.tables import files_fingerprint, load_table, on_all_cores
+
+# A session setting: the folder in which queries keep the standard split for each other.
+SPLIT_FOLDER = "spark.halfstar.splitFolder"
 
 
 def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +24,18 @@ def ratings_to_split(spark: SparkSession, data_dir: str, dated: bool = False) ->
 
 
 def standard_split(spark: SparkSession, data_dir: str) -> Holdout:
-    """The 90/10 holdout that all models are judged on."""
-    return holdout(ratings_to_split(spark, data_dir))
+    """The 90/10 holdout that all models are judged on.
+
+    With a split folder, it is drawn once per state of the ratings' files and then only read.
+    """
+    ratings = ratings_to_split(spark, data_dir)
+    folder = spark.conf.get(SPLIT_FOLDER, None)
+    if folder is None:
+        return holdout(ratings)
+    store = Store(spark, f"{folder}/{files_fingerprint(load_table(spark, data_dir, 'ratings'))}")
+    if not store.exists():
+        store.commit({"rows": holdout(ratings).rows}, version=0)
+    return Holdout(store.read("rows"), ratings.columns)
 
 
 def split_and_fit(spark: SparkSession, data_dir: str, lam: float) -> tuple[Holdout, BiasModel]:

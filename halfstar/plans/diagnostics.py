@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators import evaluation
 from halfstar.operators.bias import DEFAULT_LAM, BiasModel
 from halfstar.operators.genres import item_genres
-from halfstar.operators.ratings import distinct_events, usable, with_titles
+from halfstar.operators.ratings import distinct_events, usable, with_few_titles
 from halfstar.plans.common import (
     GENRES_CTE,
     RAW_TEST_CTES,
@@ -57,7 +57,7 @@ def largest_errors(
 ) -> DataFrame:
     """The test ratings that the regularized model misses most, with the evidence it had."""
     worst = evaluation.largest_errors(_test_predictions(spark, data_dir, lam), k)
-    return with_titles(worst, load_table(spark, data_dir, "movies")).selectExpr(
+    return with_few_titles(worst, load_table(spark, data_dir, "movies")).selectExpr(
         "place",
         "rating_id",
         "user_id",

@@ -1,8 +1,14 @@
-"""The tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
+"""The tables of a data folder, each a Parquet file or folder called ``<name>.parquet``.
+
+A folder that an import wrote is a store instead, whose newest commit has the tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.sources.filesystem import matching_paths
+from halfstar.sources.store import Store
+
 _RATING = {
     "user_id": "bigint",
     "item_id": "bigint",
@@ -41,7 +47,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a table, after checking their presence and types in its files."""
     declared = _declared(name)
     path = f"{data_dir}/{name}.parquet"
-    table = spark.read.parquet(path)
+    imported = Store(spark, data_dir)
+    is_imported = not matching_paths(spark, path) and imported.has(name)
+    table = imported.read(name) if is_imported else spark.read.parquet(path)
     found = dict(table.dtypes)
     faults = [
         f"column {column} is {found.get(column, 'missing')}, expected {data_type}"
@@ -53,6 +61,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.select(*declared)
 
 
+def files_fingerprint(table: DataFrame) -> str:
+    """A name for the paths, sizes and times of a freshly loaded table's files."""
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+    files = table.select(F.xxhash64(*facts).alias("identity")).distinct()
+    return files.selectExpr("hex(coalesce(bit_xor(identity), 0))").first()[0]
+
+
 def on_all_cores(table: DataFrame, row_id: str) -> DataFrame:
     """Deal out a freshly loaded table if it is too small to give each core a part.
 

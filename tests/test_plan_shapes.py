@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from unittest.mock import patch
 
+from halfstar.operators import rankings
 from halfstar.operators.trials import Trials, lambda_grid
 from halfstar.plans.catalog import QUERIES
-from halfstar.plans.common import standard_split
-from tests.support import plan_of, sample_data
+from halfstar.plans.common import SPLIT_FOLDER, standard_split
+from tests.support import add_file, assert_same_table, plan_of, sample_data, settings
 
 
 def plan(spark, name):
@@ -21,7 +23,9 @@ def test_sampled_users_are_pushed_into_the_scan(spark):
 
 
 def test_lists_per_group_are_cut_before_the_shuffle(spark):
-    assert re.search(r"row_number\(\), 10, Partial", plan(spark, "best_items_per_genre"))
+    with patch.object(rankings, "with_few_titles", wraps=rankings.with_few_titles) as titling:
+        plan(spark, "best_items_per_genre")
+    assert re.search(r"row_number\(\), 10, Partial", plan_of(titling.call_args.args[0]))
 
 
 def test_any_grid_takes_one_scan_and_one_shuffle_by_user_inside_the_jvm(spark):
@@ -31,3 +35,20 @@ def test_any_grid_takes_one_scan_and_one_shuffle_by_user_inside_the_jvm(spark):
         assert len(re.findall(r"\) Scan parquet", text)) == 1
         assert len(re.findall(r"hashpartitioning\([^)]*user_id", text)) == 1
         assert not re.search("Python|Arrow|Cartesian|NestedLoop", text)
+
+
+def test_only_the_listed_movies_are_shuffled_for_their_titles(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastHashJoin LeftSemi" in plan(spark, "best_worst_items")
+
+
+def test_a_stored_split_is_reused_until_the_ratings_change(spark, tmp_path):
+    data_dir = f"{tmp_path}/data"
+    add_file(data_dir, "ratings", [(n, n % 7, n % 5, 1 + n % 4) for n in range(100)])
+    fresh = standard_split(spark, data_dir).test
+    with settings(spark, {SPLIT_FOLDER: f"{tmp_path}/splits"}):
+        first, second = (standard_split(spark, data_dir) for _ in range(2))
+        add_file(data_dir, "ratings", [(100, 1, 1, 3)])
+        assert standard_split(spark, data_dir).rows.count() == 101
+    assert first.rows.inputFiles() == second.rows.inputFiles()
+    assert_same_table(second.test, fresh)
