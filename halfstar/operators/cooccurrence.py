@@ -1,200 +1,249 @@
-"""Exact sums over the common users of item pairs, without a row per pair of a user's items.
+"""Exact sums over the common users of item pairs, reduced where they are made.
 
-This is the sparse product of the user-item matrix with itself, cut into tiles of bounded work:
+This is the sparse product of the user-item matrix with itself, cut into tiles:
 
-* A pair belongs to its less rated item, so the most rated items own the fewest pairs.
-* Items are hashed to tiles, and an item with too much work is split over several by user.
-* A tile gets the item lists of its items' users, sums its pairs in memory and gives out only those
-  with enough common users.
-* A pair needs ``min_common`` users, so the ``min_common - 1`` busiest cannot make one alone.
-  These hubs stay out of the product, and their terms are added to the pairs that others found.
+* Items are hashed to tiles, and a tile gets the item lists of its items' users. It sums a few
+  items' pairs at a time and hands them to the caller's reduction, so no table of all pairs exists.
+* Only an item whose users' lists overfill a task is split over several tiles, by user. Its partial
+  sums are merged afterwards.
+* A pair needs ``min_common`` users, so the ``min_common - 1`` busiest cannot make one alone. The
+  lists of these hubs are only looked up, for the pairs that others found.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from halfstar.functions.sql import double, is_in, named, pick
+from halfstar.functions.sql import is_in, named
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top
-from halfstar.session import ROWS_PER_TASK, task_count
+from halfstar.session import ROWS_PER_TASK
 from halfstar.sources.scratch import stage
 
 # A user's items travel in lists of about this length at most; a longer history can make a hub.
-_LIST_SIZE = 1000
+LIST_SIZE = 1000
 
-# The hubs that rated an item are the bits of one signed byte.
-_MAX_HUBS = 7
+# A tile works through this many times more pairs than it holds at once.
+_ROUNDS_PER_TILE = 32
 
 # Beyond this many tiles, a task works through several, one after the other.
 _MAX_TASKS = 200_000
 
-# What one common user adds to a pair, with the value x on the one item and y on the other.
-_TERMS = {"sum_xy": "{x} * {y}", "sum_xx": "{x} * {x}", "sum_yy": "{y} * {y}"}
-
-_ENTRY_FIELDS = ("audience", "item_id", "value", "tile", "hubs", "is_split")
-_PAIR = ("item_x", "item_y", "audience_x", "audience_y")
-_PAIR_SCHEMA = ", ".join(
-    [*(f"{name} bigint" for name in (*_PAIR, "n_common")), *(f"{name} double" for name in _TERMS)]
+_SUMS = ("n_common", "sum_xy", "sum_xx", "sum_yy")
+_PAIR_FIELDS = (
+    "item_x bigint, item_y bigint, n_common bigint, sum_xy double, sum_xx double, sum_yy double"
 )
 
 
-def common_user_sums(
+@dataclass(frozen=True)
+class Product:
+    """What the reduction gave for whole items, and the pairs of split items, if there are any."""
+
+    reduced: DataFrame
+    split_pairs: DataFrame | None
+
+
+class Tile:
+    """The users' lists in one tile. Users and items are numbered from 0 in the order of their ids.
+
+    ``lists`` and ``own`` have ``user``, ``item`` and the entries' other columns. ``lists`` holds
+    all entries of the tile's users, and ``own`` those of the tile's items.
+    """
+
+    def __init__(self, rows: pa.Table, hub_ids: Sequence[int]) -> None:
+        self.user_ids, user_of_row = np.unique(rows["user_id"].to_numpy(), return_inverse=True)
+        lists, own = (_flatten(rows[name], user_of_row) for name in ("entries", "own"))
+        item, self.item_ids = pd.factorize(np.append(lists.item_id, own.item_id), sort=True)
+        lists["item"], own["item"] = np.split(item, [len(lists)])
+        order = np.argsort(self.key(lists.user, lists["item"]), kind="stable")
+        self.lists, self.own = lists.iloc[order], own.sort_values(["item", "user"])
+        self._hubs = np.flatnonzero(np.isin(self.user_ids, hub_ids))
+
+    def key(self, owners: pd.Series, items: pd.Series | int) -> np.ndarray:
+        """One number for a user or an item together with an item, which sorts like the two."""
+        return np.asarray(owners) * len(self.item_ids) + np.asarray(items)
+
+    def pairs(self, budget: int) -> Iterator[pd.DataFrame]:
+        """The sums of items ``x`` with all their partners ``y``, ``budget`` terms at a time."""
+        starts = np.searchsorted(self.lists.user, np.arange(len(self.user_ids) + 1))
+        items, values = self.lists["item"].to_numpy(), self.lists.value.to_numpy()
+        hub_values = np.full((len(self._hubs), len(self.item_ids)), np.nan)
+        for row, hub in zip(hub_values, self._hubs):
+            row[items[starts[hub] : starts[hub + 1]]] = values[starts[hub] : starts[hub + 1]]
+        is_split = np.zeros(len(self.item_ids), bool)
+        is_split[self.own["item"]] = self.own.is_split
+
+        walked = self.own[self.own.is_split | ~self.own.user.isin(self._hubs)]
+        work_so_far = np.diff(starts)[walked.user].cumsum()
+        round_of = work_so_far[np.searchsorted(walked["item"], walked["item"])] // budget
+        for first, last in pairwise([*np.unique(round_of, return_index=True)[1], len(walked)]):
+            some = walked.iloc[first:last].dropna(subset="value")
+            left, right = expand(starts[some.user], starts[some.user + 1])
+            cell_of, cells = pd.factorize(self.key(some["item"].to_numpy()[left], items[right]))
+            terms = _terms(some.value.to_numpy()[left], values[right])
+            sums = np.array([np.bincount(cell_of, term) for term in terms], float)
+            x, y = np.divmod(cells, len(self.item_ids))
+            for row in hub_values:
+                both = np.flatnonzero(~np.isnan(row[x] + row[y]) & ~is_split[x])
+                sums[:, both] += _terms(row[x[both]], row[y[both]])
+            found = {"x": x, "y": y, "is_split": is_split[x], **dict(zip(_SUMS, sums))}
+            yield pd.DataFrame(found)[x != y]
+
+    def named_pairs(self, pairs: pd.DataFrame) -> dict[str, np.ndarray]:
+        """Some of ``pairs`` as the columns ``item_x``, ``item_y``, ``n_common`` and the sums."""
+        ids = {"item_x": self.item_ids[pairs.x], "item_y": self.item_ids[pairs.y]}
+        return ids | {name: pairs[name].to_numpy() for name in _SUMS}
+
+
+def reduce_pairs(
     entries: DataFrame,
     min_common: int,
-    max_audience_ratio: float | None = None,
-    list_size: int = _LIST_SIZE,
-) -> DataFrame:
-    """Each pair of items with at least ``min_common`` common users, once.
-
-    ``entries`` is a stored table of distinct ``(user_id, item_id)`` with a ``value``. The result
-    has ``item_x`` and ``item_y``, their numbers of users ``audience_x <= audience_y``,
-    ``n_common``, and over the common users' values ``sum_xy``, ``sum_xx`` and ``sum_yy``. With a
-    ``max_audience_ratio``, only items whose audiences are within that factor are paired.
+    reduce: Callable[[Tile, pd.DataFrame], Mapping[str, np.ndarray]],
+    more_fields: str = "",
+    asked: DataFrame | None = None,
+    list_size: int = LIST_SIZE,
+) -> Product:
+    """Give ``reduce`` each item's pairs with at least ``min_common`` common users, all at once.
+
+    ``entries`` is a stored table of distinct ``(user_id, item_id)`` with a ``value`` and any
+    further numbers. A pair has ``n_common`` and, over the common users' values x and y, ``sum_xy``,
+    ``sum_xx`` and ``sum_yy``. ``reduce`` returns columns of ``Tile.named_pairs`` or
+    ``more_fields``.
+
+    Given stored, distinct ``asked`` pairs of a user and an item, only those items are reduced. Each
+    such pair is then among its tile's ``own`` entries, without a value, and brings its user's list.
     """
+    budget = ROWS_PER_TASK.of(entries.sparkSession)
     users = Lookup.build(entries.groupBy("user_id").agg(*named(degree="count(*)")), "user_id")
     busy = users.rows.where(f"degree > {list_size}")
-    hubs = top(busy, ("-degree", "user_id"), min(min_common - 1, _MAX_HUBS)).collect()
-    hub_ids = [hub.user_id for hub in hubs]
-    items = _item_summary(attach(entries, users), hub_ids, min_common)
-
-    spark = entries.sparkSession
-    budget = ROWS_PER_TASK.of(spark)
-    work = items.rows.selectExpr("coalesce(sum(work), 0)").first()[0]
-    n_tiles = task_count(spark, work)
-    placed = attach(
-        entries.where(f"NOT {is_in('user_id', hub_ids)}"),
-        users.where("degree > 1").select(n_lists=f"ceil(degree / {list_size})"),
-        items.select("audience", "hubs", n_parts=f"greatest(ceil(work / {budget}), 1)"),
-        how="inner",
-    ).select(
-        "*",
+    hub_ids = [hub.user_id for hub in top(busy, ("-degree", "user_id"), min_common - 1).collect()]
+    is_hub = is_in("user_id", hub_ids)
+    n_tiles = _n_tiles(users.rows.where(f"NOT {is_hub}"), budget)
+
+    rows = entries if asked is None else entries.unionByName(asked, allowMissingColumns=True)
+    rows = attach(rows, users.select("degree", n_lists=f"ceil(degree / {list_size})"), how="inner")
+    if not users.fits_broadcast():
+        rows = stage(rows)
+    summary = rows.groupBy("item_id").agg(
         *named(
-            tile=f"CAST(pmod(xxhash64(item_id, pmod(hash(user_id), n_parts)), {n_tiles}) AS INT)",
-            is_split="n_parts > 1",
-        ),
-    )
-    if not (users.fits_broadcast() and items.fits_broadcast()):
-        placed = stage(placed)
-
-    def multiply(key: tuple[pa.Scalar], lists: pa.Table) -> pa.Table:
-        return _multiply_tile(key[0].as_py(), lists, min_common, max_audience_ratio)
-
-    pairs = (
-        _route_lists(placed, max_audience_ratio)
-        .repartitionById(min(n_tiles, _MAX_TASKS), "for_tile")
-        .groupBy("for_tile")
-        .applyInArrow(multiply, _PAIR_SCHEMA)
-        .groupBy(*_PAIR)
-        .agg(*named(**{name: f"sum({name})" for name in ("n_common", *_TERMS)}))
+            n_users="count(value)",
+            wanted="true" if asked is None else "count(value) < count(*)",
+            n_parts=f"greatest(ceil(sum(IF({is_hub}, 0, degree)) / {budget}), 1)",
+        )
     )
-    if hub_ids:
-        pairs = _add_hubs(stage(pairs), items, len(hub_ids))
-    return pairs.where(f"n_common >= {min_common}")
+    items = Lookup.build(summary.where(f"wanted AND n_users >= {min_common}"), "item_id")
+    tile = f"CAST(pmod(xxhash64(item_id, pmod(hash(user_id), n_parts)), {n_tiles}) AS INT)"
+    placed = attach(rows, items.select("n_parts"), how="inner")
+    placed = placed.select("*", *named(tile=tile, is_split="n_parts > 1"))
+
+    schema = StructType.fromDDL(f"is_split boolean, {_PAIR_FIELDS}, {more_fields}".rstrip(", "))
+    arrow_schema = to_arrow_schema(schema)
+
+    def as_table(columns: Mapping[str, np.ndarray], is_split: bool) -> pa.Table:
+        n_rows = len(columns["item_x"])
+        filled = {"is_split": np.full(n_rows, is_split), **columns}
+        arrays = {name: filled.get(name, pa.nulls(n_rows)) for name in arrow_schema.names}
+        return pa.table(arrays).cast(arrow_schema)
+
+    def multiply(lists: pa.Table) -> pa.Table:
+        tile, results = Tile(lists, hub_ids), [arrow_schema.empty_table()]
+        for pairs in tile.pairs(budget):
+            whole = pairs[~pairs.is_split & (pairs.n_common >= min_common)]
+            results.append(as_table(reduce(tile, whole), is_split=False))
+            results.append(as_table(tile.named_pairs(pairs[pairs.is_split]), is_split=True))
+        return pa.concat_tables(results).combine_chunks()
+
+    fields = [name for name in entries.columns if name != "user_id"]
+    routed = _route_lists(rows, placed, fields).repartitionById(min(n_tiles, _MAX_TASKS), "tile")
+    results = stage(routed.groupBy("tile").applyInArrow(multiply, schema))
+    reduced = results.where("NOT is_split").drop("is_split")
+    if items.rows.where("n_parts > 1").isEmpty():
+        return Product(reduced, None)
+    by_pair = results.where("is_split").groupBy("item_x", "item_y")
+    merged = by_pair.agg(*named(**{name: f"sum({name})" for name in _SUMS}))
+    return Product(reduced, merged.where(f"n_common >= {min_common}"))
+
+
+def select_pairs(
+    entries: DataFrame,
+    min_common: int,
+    choose: Callable[[Tile, pd.DataFrame], pd.DataFrame],
+    list_size: int = LIST_SIZE,
+) -> DataFrame:
+    """The pairs that ``choose`` picks as in ``reduce_pairs``, and all pairs of split items."""
 
+    def chosen(tile: Tile, pairs: pd.DataFrame) -> dict[str, np.ndarray]:
+        return tile.named_pairs(choose(tile, pairs))
+
+    product = reduce_pairs(entries, min_common, chosen, list_size=list_size)
+    if product.split_pairs is None:
+        return product.reduced
+    return product.reduced.unionByName(product.split_pairs)
+
+
+def expand(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of some half-open ranges, preceded by the index of its range."""
+    lengths = stops - starts
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return owners, np.arange(len(owners)) + np.repeat(stops - lengths.cumsum(), lengths)
 
-def _item_summary(entries: DataFrame, hub_ids: Sequence[int], min_common: int) -> Lookup:
-    """Per item: its audience, a bound on the work for its pairs, and what the hubs gave it."""
-    bits = pick("user_id", {user_id: 1 << n for n, user_id in enumerate(hub_ids)}, "TINYINT")
-    hub_values = {f"hub_{n}": f"max(IF(user_id = {u}, value, NULL))" for n, u in enumerate(hub_ids)}
-    summary = entries.groupBy("item_id").agg(
-        *named(
-            audience="count(*)",
-            work=f"sum(IF({is_in('user_id', hub_ids)}, 0, degree))",
-            hubs=f"coalesce(bit_or({bits}), 0Y)",
-            **hub_values,
-        )
-    )
-    return Lookup.build(summary.where(f"audience >= {min_common}"), "item_id")
 
+def _n_tiles(users: DataFrame, budget: int) -> int:
+    """As few tiles as keep each one's input and work within bounds.
 
-def _route_lists(placed: DataFrame, max_audience_ratio: float | None) -> DataFrame:
-    """For each tile that holds an item of a user, the user's items that can pair with those."""
+    A user's list goes to one tile per item, but to no tile twice. So the fewer the tiles, the fewer
+    the copies of long lists.
+    """
+    sizes = named(n_entries="sum(degree)", n_terms="sum(pow(degree, 2))")
+    classes = users.groupBy(*named(magnitude="int(log2(degree))")).agg(*sizes).collect()
+    n_tiles = users.sparkSession.sparkContext.defaultParallelism
+    while (
+        sum(min(one.n_entries, one.n_terms / n_tiles) for one in classes) > budget
+        or sum(one.n_terms for one in classes) / n_tiles > _ROUNDS_PER_TILE * budget
+    ):
+        n_tiles *= 2
+    return n_tiles
+
+
+def _route_lists(rows: DataFrame, placed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per tile with an item of a user, the user's ``own`` entries there and all their lists."""
+    entry = ", ".join(fields)
     lists = (
-        placed.groupBy("user_id", *named(list_no="pmod(hash(item_id), n_lists)"))
-        .agg(*named(entries=f"sort_array(collect_list(struct({', '.join(_ENTRY_FIELDS)})))"))
-        .select("user_id", "list_no", *(f"entries.{field}" for field in _ENTRY_FIELDS))
+        rows.where("value IS NOT NULL")
+        .groupBy("user_id", *named(list_no="pmod(hash(item_id), n_lists)"))
+        .agg(*named(entries=f"sort_array(collect_list(struct({entry})))"))
+        .select("user_id", "list_no", *named(entries=_by_field("entries", fields)))
     )
     visits = (
-        placed.groupBy("user_id", "n_lists", *named(for_tile="tile"))
-        .agg(*named(smallest="min(audience)", largest="max(audience)"))
+        placed.groupBy("user_id", "n_lists", "tile")
+        .agg(*named(own=f"collect_list(struct({entry}, is_split))"))
         .select("*", *named(list_no="explode(sequence(0, n_lists - 1))"))
     )
-    # Lists rise by audience. One that lacks the tile's smallest audience is sent from its start.
-    first = "CAST(greatest(array_position(audience, smallest), 1) AS INT)"
-    last = "size(audience)"
-    if max_audience_ratio is not None:
-        last = f"size(filter(audience, a -> a <= largest * {double(max_audience_ratio)}))"
-    slices = {field: f"slice({field}, first, last - first + 1)" for field in _ENTRY_FIELDS}
-    return (
-        visits.join(lists.hint("merge"), ["user_id", "list_no"])
-        .select("*", *named(first=first, last=last))
-        .select("for_tile", "user_id", *named(**slices))
-    )
+    own = _by_field("IF(list_no = 0, own, array())", [*fields, "is_split"])
+    visits = visits.select("tile", "user_id", "list_no", *named(own=own))
+    return visits.join(lists.hint("merge"), ["user_id", "list_no"]).drop("list_no")
 
 
-def _multiply_tile(
-    tile: int, lists: pa.Table, min_common: int, max_audience_ratio: float | None
-) -> pa.Table:
-    user = np.repeat(lists["user_id"].to_numpy(), pc.list_value_length(lists["item_id"]).to_numpy())
-    flat = {name: pc.list_flatten(lists[name]).to_numpy() for name in _ENTRY_FIELDS}
-    order = np.lexsort((flat["item_id"], flat["audience"], user))
-    audience, item, value, owner, hubs, is_split = (flat[name][order] for name in _ENTRY_FIELDS)
-    user = user[order]
-
-    # In this order, the partners of an entry are the entries after it up to its user's last.
-    own = np.flatnonzero(owner == tile)
-    n_partners = np.searchsorted(user, user[own], side="right") - own - 1
-    x = np.repeat(own, n_partners)
-    y = x + 1 + np.arange(len(x)) - np.repeat(np.cumsum(n_partners) - n_partners, n_partners)
-    if max_audience_ratio is not None:
-        alike = audience[y] <= audience[x] * max_audience_ratio
-        x, y = x[alike], y[alike]
-
-    column, distinct_items = pd.factorize(item)
-    cell, cells = pd.factorize(column[x] * len(distinct_items) + column[y])
-    witness = np.empty(len(cells), np.int64)
-    witness[cell] = np.arange(len(cell))
-    n_common = np.bincount(cell)
-    common_hubs = np.bitwise_count(hubs[x[witness]] & hubs[y[witness]])
-    keep = is_split[x[witness]] | (n_common + common_hubs >= min_common)
-    kept_x, kept_y = x[witness[keep]], y[witness[keep]]
-
-    def total(terms: np.ndarray) -> np.ndarray:
-        return np.bincount(cell, terms)[keep].astype(np.float64)
-
-    return pa.table(
-        {
-            "item_x": item[kept_x],
-            "item_y": item[kept_y],
-            "audience_x": audience[kept_x],
-            "audience_y": audience[kept_y],
-            "n_common": n_common[keep],
-            "sum_xy": total(value[x] * value[y]),
-            "sum_xx": total(value[x] ** 2),
-            "sum_yy": total(value[y] ** 2),
-        }
-    )
+def _by_field(entries: str, fields: Sequence[str]) -> str:
+    """A struct of arrays, which is half the size of an array of structs in a shuffle."""
+    return f"struct({', '.join(f'{entries}.{field} AS {field}' for field in fields)})"
 
 
-def _add_hubs(pairs: DataFrame, items: Lookup, n_hubs: int) -> DataFrame:
-    ends = (
-        items.select(**{f"{end}_{n}": f"hub_{n}" for n in range(n_hubs)}).renamed(
-            item_id=f"item_{end}"
-        )
-        for end in ("x", "y")
-    )
+def _flatten(lists: pa.ChunkedArray, user_of_row: np.ndarray) -> pd.DataFrame:
+    columns = dict(zip(lists.type.names, lists.flatten()))
+    user = np.repeat(user_of_row, pc.list_value_length(columns["item_id"]).to_numpy())
+    flat = {name: pc.list_flatten(column).to_numpy() for name, column in columns.items()}
+    return pd.DataFrame({"user": user, **flat})
 
-    def with_hubs(name: str, term: str) -> str:
-        terms = (
-            f"IF(x_{n} IS NULL OR y_{n} IS NULL, 0, {term.format(x=f'x_{n}', y=f'y_{n}')})"
-            for n in range(n_hubs)
-        )
-        return " + ".join([name, *terms])
 
-    sums = {name: with_hubs(name, term) for name, term in ({"n_common": "1"} | _TERMS).items()}
-    return attach(pairs, *ends).select(*_PAIR, *named(**sums))
+def _terms(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+    """What common users with the values ``x`` and ``y`` add to each of a pair's sums."""
+    return [np.ones(len(x)), x * y, x * x, y * y]

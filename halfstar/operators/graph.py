@@ -1,36 +1,88 @@
 """Ratings as a graph that links users and items."""
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import named
 from halfstar.operators.connected import label_nodes
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.ratings import keep_seen, member_totals
+from halfstar.operators.ratings import member_totals
+from halfstar.session import ROWS_PER_TASK
 from halfstar.sources.scratch import stage
 
+_SIDES = ("user_id", "item_id")
+
+# A step that drops no more members than this may be one of very many, as along a chain.
+_THIN_FRONT = 1000
+
 
 def dense_core(ratings: DataFrame, min_items: int = 5, min_users: int = 5) -> DataFrame:
     """The rows of the largest subgraph in which all users and items have enough distinct partners.
 
-    Members below their limit are dropped until none is left. While the dropped ones are few, the
-    links are only filtered by them; once they are many, the links are rewritten without them.
+    Partners are counted once, as each member's ``slack`` above its limit. A step drops the members
+    below 0 and subtracts just their links. When those are few, the parts of the graph that hold
+    them are first peeled to a fixed point, so a chain costs a step per part, not one per link.
     """
-    too_few = f"degree < IF(user_id IS NULL, {int(min_users)}, {int(min_items)})"
-    remaining = links = stage(ratings.select("user_id", "item_id").distinct())
-    dropped = None
-    while True:
-        weak = member_totals(remaining, degree="count(*)").where(too_few)
-        if dropped is not None:
-            weak = weak.unionByName(dropped.rows).hint("rebalance")
-        n_before = 0 if dropped is None else dropped.n_rows
-        dropped = Lookup.build(weak)
-        if dropped.n_rows == n_before:
-            return keep_seen(ratings, remaining)
-        sides = (dropped.on(key).select() for key in ("user_id", "item_id"))
-        remaining = attach(links, *sides, how="left_anti")
-        if not dropped.fits_broadcast():
-            remaining = links = stage(remaining)
-            dropped = None
+    part = f"monotonically_increasing_id() DIV {ROWS_PER_TASK.of(ratings.sparkSession)}"
+    in_order = ratings.select(*_SIDES).distinct().repartitionByRange(*_SIDES)
+    links = stage(in_order.sortWithinPartitions(*_SIDES).select("*", *named(part=part)))
+    slack = f"degree - IF(user_id IS NULL, {int(min_users)}, {int(min_items)})"
+    members = Lookup.build(
+        member_totals(links, degree="count(*)").select(*_SIDES, *named(slack=slack))
+    )
+    while (weak := Lookup.measure(members.rows.where("slack < 0").select(*_SIDES))).n_rows:
+        if weak.n_rows <= _THIN_FRONT:
+            weak = _with_followers(weak, links, members)
+        members = _without(weak, links, members)
+    return attach(ratings, *(members.on(side).select() for side in _SIDES), how="left_semi")
+
+
+def _links_of(dropped: Lookup, links: DataFrame) -> DataFrame:
+    flags = (dropped.on(side).select(**{f"{side}_goes": "true"}) for side in _SIDES)
+    return attach(links, *flags).where("user_id_goes OR item_id_goes")
+
+
+def _without(dropped: Lookup, links: DataFrame, members: Lookup) -> Lookup:
+    """The other members, each with one less slack for every link to a dropped one."""
+    losses = member_totals(_links_of(dropped, links), slack="-count(*)")
+    changes = (
+        members.rows.selectExpr("*", "true AS stays")
+        .unionByName(dropped.rows.selectExpr("*", "false AS stays"), allowMissingColumns=True)
+        .unionByName(losses, allowMissingColumns=True)
+    )
+    merged = changes.groupBy(*_SIDES).agg(*named(slack="sum(slack)", stays="bool_and(stays)"))
+    return Lookup.build(merged.where("stays").drop("stays"))
+
+
+def _with_followers(weak: Lookup, links: DataFrame, members: Lookup) -> Lookup:
+    """``weak`` and all members that the losses within a single part push below their limit."""
+    touched = Lookup.build(_links_of(weak, links).select("part").distinct(), "part")
+    slacks = (members.on(side).select(**{f"{side}_slack": "slack"}) for side in _SIDES)
+    near = attach(links.join(touched.hinted(), "part", "left_semi"), *slacks, how="inner")
+    followers = near.groupBy("part").applyInArrow(_peel, "user_id bigint, item_id bigint")
+    return Lookup.build(followers.unionByName(weak.rows).distinct())
+
+
+def _peel(links: pa.Table) -> pa.Table:
+    (user_of, users), (item_of, items) = (pd.factorize(links[side].to_numpy()) for side in _SIDES)
+    ends = np.concatenate([user_of, item_of + len(users)])
+    slack = np.empty(len(users) + len(items), np.int64)
+    slack[ends] = np.concatenate([links[f"{side}_slack"].to_numpy() for side in _SIDES])
+    partners = np.roll(ends, links.num_rows)[np.argsort(ends)]
+    starts = np.append(0, np.bincount(ends).cumsum())
+
+    falling = np.flatnonzero(slack < 0).tolist()
+    while falling:
+        member = falling.pop()
+        losers = partners[starts[member] : starts[member + 1]]
+        slack[losers] -= 1
+        falling += losers[slack[losers] == -1].tolist()
+
+    fallen = np.flatnonzero(slack < 0)
+    ids, is_item = np.concatenate([users, items])[fallen], fallen >= len(users)
+    return pa.table([pa.array(ids, mask=is_item), pa.array(ids, mask=~is_item)], names=_SIDES)
 
 
 def components(ratings: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Cores, components and item pairs against plain Python."""
 
 import random
-from collections import defaultdict
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, permutations
+from unittest.mock import patch
 
 import pytest
 
 from halfstar.operators import graph, neighbours
-from halfstar.operators.cooccurrence import common_user_sums
+from halfstar.operators.cooccurrence import select_pairs
 from halfstar.plans.common import split_and_fit, usable_ratings
 from halfstar.plans.structure import rating_components
 from halfstar.plans.taste import NEIGHBOUR_PREDICTIONS_SQL
+from halfstar.session import ROWS_PER_TASK
 from tests.support import assert_same_table, ratings_frame, run_sql, sample_data, settings, tuples
 
 
@@ -50,40 +52,107 @@ def test_dense_core_unravels_a_chain_and_counts_repeats_once(spark):
     assert [row[1:4] for row in tuples(core)] == block
 
 
-@pytest.mark.parametrize(("min_common", "max_ratio"), [(1, None), (4, None), (3, 1.5)])
-def test_pair_sums_with_hubs_split_items_and_split_lists(spark, as_if_huge, min_common, max_ratio):
-    draw = random.Random(min_common)
+def plain_core(pairs, limit):
+    while True:
+        users, items = Counter(user for user, _ in pairs), Counter(item for _, item in pairs)
+        strong = [(user, item) for user, item in pairs if min(users[user], items[item]) >= limit]
+        if strong == pairs:
+            return pairs
+        pairs = strong
+
+
+def test_a_long_band_unravels_in_a_few_steps(spark):
+    band = [(n, n + step) for n in range(2000) for step in range(4)]
+    block = [(user, item) for user in range(-3, 0) for item in range(-3, 0)]
+    ratings = ratings_frame(spark, [(*pair, 3) for pair in block + band])
+    with patch.object(graph, "_without", wraps=graph._without) as steps:
+        core = graph.dense_core(ratings, min_items=3, min_users=3)
+    assert tuples(core.select("user_id", "item_id")) == block
+    assert steps.call_count <= 3
+
+
+def test_dense_core_across_many_parts(spark):
+    draw = random.Random(1)
+    pairs = sorted({(draw.randrange(90), draw.randrange(90)) for _ in range(360)})
+    with settings(spark, {ROWS_PER_TASK.key: "100"}):
+        core = graph.dense_core(ratings_frame(spark, [(*pair, 3) for pair in pairs]), 3, 3)
+    assert tuples(core.select("user_id", "item_id")) == plain_core(pairs, 3) != []
+
+
+def random_values(seed):
+    """Per item, each user's value: one item that all have, and five users with most items."""
+    draw = random.Random(seed)
     values = defaultdict(dict)
     for user in range(60):
         for item in {0, *draw.sample(range(30), 22 if user < 5 else draw.randrange(5))}:
             values[item][user] = draw.gauss()
-    expected = {}
-    for a, b in combinations(sorted(values, key=lambda item: (len(values[item]), item)), 2):
-        both = [(values[a][user], values[b][user]) for user in values[a].keys() & values[b].keys()]
-        if len(both) >= min_common and len(values[b]) <= len(values[a]) * (max_ratio or 99):
-            sums = map(sum, zip(*((x * y, x * x, y * y) for x, y in both)))
-            expected[a, b] = pytest.approx((len(values[a]), len(values[b]), len(both), *sums))
+    return values
+
 
-    entries = spark.createDataFrame(
+def entries_of(spark, values):
+    return spark.createDataFrame(
         [(user, item, value) for item in values for user, value in values[item].items()],
         "user_id bigint, item_id bigint, value double",
     )
-    found = tuples(common_user_sums(entries, min_common, max_ratio, list_size=6))
+
+
+@pytest.mark.parametrize("min_common", [1, 4])
+def test_pair_sums_with_hubs_split_items_and_split_lists(spark, as_if_huge, min_common):
+    values, expected = random_values(min_common), {}
+    for a, b in permutations(values, 2):
+        both = [(values[a][user], values[b][user]) for user in values[a].keys() & values[b].keys()]
+        if len(both) >= min_common:
+            sums = map(sum, zip(*((x * y, x * x, y * y) for x, y in both)))
+            expected[a, b] = pytest.approx((len(both), *sums))
+    entries = entries_of(spark, values)
+    found = tuples(select_pairs(entries, min_common, lambda tile, pairs: pairs, list_size=6))
     assert len(found) == len(expected) and {row[:2]: row[2:] for row in found} == expected
 
 
-def test_a_user_who_rated_everything_adds_no_quadratic_work(spark):
-    everything = spark.range(100_000).selectExpr("-1L AS user_id", "id AS item_id")
-    loners = spark.range(400_000).selectExpr("id AS user_id", "id DIV 4 AS item_id")
-    fans = spark.range(4).selectExpr("id AS user_id", "1L AS item_id")
-    pairs = neighbours.audience_pairs(everything.union(loners).union(fans))
-    assert tuples(pairs) == [(0, 1, 5, 5 / 9)]
+def test_audience_pairs_through_light_and_heavy_users(spark):
+    values, expected = random_values(3), []
+    for a, b in combinations(sorted(item for item in values if len(values[item]) >= 5), 2):
+        common, union = values[a].keys() & values[b].keys(), values[a] | values[b]
+        if len(common) / len(union) >= 0.4:
+            expected.append((a, b, len(common), len(common) / len(union)))
+    found = neighbours.audience_pairs(entries_of(spark, values), min_jaccard=0.4, list_size=6)
+    assert tuples(found) == expected != []
+
+
+def with_users_who_rate_everything(spark, n_users, n_items, n_loners):
+    cells = spark.range(n_users * n_items)
+    everything = cells.selectExpr(f"-1 - id % {n_users}", f"id DIV {n_users}")
+    loners = spark.range(n_loners * n_items).selectExpr("id", f"id DIV {n_loners}")
+    return everything.union(loners).toDF("user_id", "item_id")
+
+
+@pytest.mark.parametrize(("n_users", "n_items", "n_loners"), [(1, 100_000, 4), (6, 40_000, 8)])
+def test_users_who_rated_everything_add_no_quadratic_work(spark, n_users, n_items, n_loners):
+    fans = spark.range(n_loners).selectExpr("id AS user_id", "1L AS item_id")
+    links = with_users_who_rate_everything(spark, n_users, n_items, n_loners).union(fans)
+    n_common = n_users + n_loners
+    expected = [(0, 1, n_common, n_common / (n_common + n_loners))]
+    assert tuples(neighbours.audience_pairs(links)) == expected
+
+
+def test_only_the_nearest_neighbours_leave_a_tile(spark):
+    links = with_users_who_rate_everything(spark, n_users=6, n_items=1000, n_loners=1)
+    residuals = links.selectExpr("*", "double(hash(user_id, item_id % 50)) / 1e9 AS value")
+    emitted = []
+
+    def counted(*arguments):
+        emitted.append(select_pairs(*arguments))
+        return emitted[0]
+
+    with patch.object(neighbours, "select_pairs", counted):
+        nearest = neighbours.nearest_neighbours(residuals, k=3)
+    assert emitted[0].count() == 3 * 1000
+    assert [row[2] for row in tuples(nearest.where("item_id = 57"))] == [7, 107, 157]
 
 
 def test_neighbour_predictions_in_small_chunks_without_adaptive_plans(spark, odd_data):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sets, model = split_and_fit(spark, odd_data, lam=3)
         residuals = neighbours.pair_residuals(sets.train, model)
-        similar = neighbours.similarities(residuals)
-        found = neighbours.predict_with_neighbours(sets.test, model, residuals, similar, 3)
+        found = neighbours.predict_with_neighbours(sets.test, model, residuals, list_size=3)
         assert_same_table(found, run_sql(odd_data, NEIGHBOUR_PREDICTIONS_SQL))

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from halfstar.jobs.models import load_factor_model
+from halfstar.jobs.models import load_blend, load_factor_model
 from halfstar.operators import audiences
 from halfstar.operators.bias import ItemTotals
+from halfstar.operators.blend import PARTS
 from halfstar.operators.content import content_effects
 from halfstar.operators.factors import FactorModel, FactorSettings
 from halfstar.operators.genres import genre_tastes, item_genres
@@ -35,6 +36,16 @@ def test_factors_beat_the_bias_model_and_score_again_from_storage(spark, tmp_pat
     assert model.predict(ratings_frame(spark, [(None, -5, 3)])).first().prediction == model.mu
 
 
+def test_a_blend_learned_within_train_is_nearly_the_best_on_test(spark, tmp_path):
+    predicted = taste.blend_predictions(spark, sample_data("sf0.01"), str(tmp_path))
+    rows = predicted.toPandas()
+    _, (lowest,), *_ = np.linalg.lstsq(rows[list(PARTS)].assign(constant=1.0), rows.rating)
+    assert np.linalg.norm(rows.rating - rows.prediction) < 1.01 * np.sqrt(lowest)
+    assert (rows.groupby(["user_id", "item_id"]).prediction.nunique() == 1).all()
+    blend = load_blend(spark, f"{tmp_path}/blend")
+    assert_same_table(blend.predict(predicted.drop("prediction")), predicted)
+
+
 def test_factors_are_the_same_without_broadcasts(spark, odd_data):
     ratings, small = usable_ratings(spark, odd_data), FactorSettings(rank=2, iterations=2)
     with settings(spark, AS_IF_HUGE):
@@ -61,6 +72,15 @@ def test_a_movie_is_not_predicted_from_its_own_ratings(spark):
     assert predicted_for_first(5) == pytest.approx(predicted_for_first(1), abs=1e-6)
 
 
+def test_the_rarest_of_thousands_of_genres_moves_a_prediction(spark):
+    common = "|".join(f"Common {n}" for n in range(1500))
+    movies = frame(spark, "movies", [(n, None, common + "|Rare" * (n < 20)) for n in range(60)])
+    rows = [(user, n, 5 if n < 20 else 2) for n in range(60) for user in range(10)]
+    totals = ItemTotals.of(ratings_frame(spark, rows))
+    predicted = tuples(content_effects(totals, movies, n_folds=2))
+    assert min(row[3] for row in predicted[:20]) > max(row[3] for row in predicted[20:])
+
+
 def test_dirty_catalogue_text_still_gives_finite_effects(spark, odd_data):
     movies = taste.content_item_effects(spark, odd_data).toPandas()
     assert len(movies) == load_table(spark, odd_data, "movies").count()
@@ -88,8 +108,16 @@ def test_audiences_are_tight_and_all_used(spark):
     assert (users.distance**2).sum() <= 0.8 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
 
 
-def test_distances_stay_exact_when_genres_share_dimensions(spark, odd_data, monkeypatch):
-    monkeypatch.setattr(audiences, "_MAX_DIMENSIONS", 2)
+def test_audiences_that_differ_only_in_rare_genres_are_separated(spark):
+    rows = [(user, f"Common {n}", 0.0) for user in range(20) for n in range(300)]
+    rows += [(user, f"Rare {user % 2}", 1.0) for user in range(20)]
+    tastes = spark.createDataFrame(rows, "user_id bigint, genre string, taste double")
+    found = tuples(audiences.cluster_tastes(spark.range(20).toDF("user_id"), tastes, n_clusters=2))
+    assert len({(user % 2, cluster) for user, cluster, _ in found}) == 2
+    assert {cluster for _, cluster, _ in found} == {0, 1}
+
+
+def test_equal_tastes_share_an_audience(spark, odd_data):
     users, vectors, _ = clustered_vectors(spark, odd_data)
     assert (users.cluster.groupby(vectors.apply(tuple, axis=1)).nunique() == 1).all()
 
