@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.jobs import models
+from halfstar.jobs import models, release
 from halfstar.operators.bias import DEFAULT_LAM
 from halfstar.plans.common import CURVE_CTES, FEED_CTE, FULL_FIT_CTES, best_lam_sql, fit_ctes
 from halfstar.sources.scratch import scratch_folder
@@ -71,3 +71,41 @@ REFRESH_MODEL_SQL = f"""
     UNION ALL
     SELECT 'user', user_id, coalesce(o.n_ratings, 0), o.user_effect, n.n_ratings, n.user_effect
     FROM new_user_fit n LEFT JOIN user_fit o USING (user_id)"""
+
+
+def promote_model(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    trial_hours: float = release.TRIAL_HOURS,
+) -> DataFrame:
+    """The live model against a retrained one on the newest ratings; the better one then serves."""
+    tables = (load_table(spark, data_dir, name) for name in ("ratings", "rating_feed"))
+    return release.promote_model(folder or scratch_folder(spark), *tables, trial_hours)
+
+
+def _trial_score_sql(model: str, fitted: str, prefix: str) -> str:
+    mu = f"(SELECT avg(rating) FROM {fitted})"
+    return f"""
+        SELECT '{model}' AS model, {best_lam_sql("rmse_item_user")} AS lam,
+            (SELECT count(*) FROM {fitted}) AS n_fit, count(*) AS n_trial,
+            sqrt(avg((rating - {mu} - coalesce(item_effect, 0) - coalesce(user_effect, 0)) ** 2))
+                AS rmse
+        FROM trial
+        LEFT JOIN {prefix}item_fit USING (item_id) LEFT JOIN {prefix}user_fit USING (user_id)"""
+
+
+PROMOTE_MODEL_SQL = f"""
+    WITH {_PUBLISHED_CTES}, {FEED_CTE},
+    trial AS (FROM feed WHERE arrived_at > (SELECT max(arrived_at) FROM feed) - INTERVAL 168 HOUR),
+    grown AS (
+        SELECT user_id, item_id, rating FROM usable
+        UNION ALL SELECT user_id, item_id, rating FROM feed ANTI JOIN trial USING (event_id)),
+    {fit_ctes("grown", best_lam_sql("rmse_item_user"), "new_")},
+    live AS ({_trial_score_sql("live", "usable", "final_")}),
+    candidate AS ({_trial_score_sql("candidate", "grown", "new_")}),
+    outcome AS (
+        SELECT coalesce(coalesce(live.rmse, 'inf') - candidate.rmse > 1e-9, false)
+        FROM live, candidate)
+    SELECT *, NOT (FROM outcome) AS serving FROM live
+    UNION ALL SELECT *, (FROM outcome) FROM candidate"""
