@@ -8,17 +8,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.jobs import ingest, study
+from halfstar.jobs import dataset, ingest, study
 from halfstar.plans.catalog import QUERIES
 from halfstar.session import session_builder
 from halfstar.sources.tables import SchemaError
 
-# Each job takes the session and then only folders, which become its positional arguments.
+# After the session, a job's required folders become positional arguments, and the rest settings.
 _JOBS = {
     "study": study.run_study,
     "ingest-archives": ingest.ingest_archives,
     "ingest-text": ingest.ingest_text_export,
     "prepare": ingest.prepare_train_test,
+    "import": dataset.import_dataset,
+    "train": dataset.train_from_exports,
 }
 
 
@@ -30,24 +32,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:30}{_summary(query)}")
         return
-    if options.command == "run":
-        _check_query(parser, options)
+    function = _chosen(parser, options)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
     try:
-        _run(spark, options)
+        _run(spark, function, options)
     except SchemaError as error:
         parser.exit(1, f"{error}\n")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.command in _JOBS:
-        job = _JOBS[options.command]
-        result = job(spark, *(getattr(options, name) for name in _parameters(job)[1:]))
-    else:
-        result = QUERIES[options.query](spark, options.data_dir, **dict(options.set))
+def _run(spark: SparkSession, function: Callable, options: argparse.Namespace) -> None:
+    folders = (getattr(options, name) for name in _folders(function))
+    result = function(spark, *folders, **dict(options.set))
     if getattr(options, "output", None):
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
@@ -62,28 +60,33 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query")
     run.add_argument("data_dir")
     run.add_argument("--output", help="a new folder for the result; without it, rows are shown")
-    run.add_argument(
-        "--set",
-        action="append",
-        default=[],
-        type=_assignment,
-        metavar="NAME=VALUE",
-        help="a parameter of the query, such as lam=5 or grid=[1,2,4]",
-    )
+    with_settings = [run]
     for name, job in _JOBS.items():
-        command = commands.add_parser(name, help=_summary(job))
-        for folder in _parameters(job)[1:]:
-            command.add_argument(folder)
+        with_settings.append(commands.add_parser(name, help=_summary(job)))
+        for folder in _folders(job):
+            with_settings[-1].add_argument(folder)
+    for command in with_settings:
+        command.add_argument(
+            "--set",
+            action="append",
+            default=[],
+            type=_assignment,
+            metavar="NAME=VALUE",
+            help="a parameter, such as seed=2, grid=[1,2,4] or archive_folder=/uploads",
+        )
     return parser
 
 
-def _check_query(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
-    if options.query not in QUERIES:
-        parser.error(f"unknown query {options.query!r}; see 'halfstar list'")
-    known = _parameters(QUERIES[options.query])[2:]
-    for name, _ in options.set:
-        if name not in known:
-            parser.error(f"{options.query} has no parameter {name!r}; it has {known}")
+def _chosen(parser: argparse.ArgumentParser, options: argparse.Namespace) -> Callable:
+    name = options.query if options.command == "run" else options.command
+    function = QUERIES.get(name) if options.command == "run" else _JOBS[name]
+    if function is None:
+        parser.error(f"unknown query {name!r}; see 'halfstar list'")
+    known = list(inspect.signature(function).parameters)[1 + len(_folders(function)) :]
+    for setting, _ in options.set:
+        if setting not in known:
+            parser.error(f"{name} has no parameter {setting!r}; it has {known}")
+    return function
 
 
 def _assignment(text: str) -> tuple[str, object]:
@@ -96,8 +99,9 @@ def _assignment(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parameters(function: Callable) -> list[str]:
-    return list(inspect.signature(function).parameters)
+def _folders(function: Callable) -> list[str]:
+    parameters = list(inspect.signature(function).parameters.values())[1:]
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
 def _summary(function: Callable) -> str:

@@ -36,9 +36,10 @@ def ingest_archives(spark: SparkSession, archive_folder: str, output_folder: str
     line for the movie. ``rejected_lines`` and ``problems`` say what was set aside, and why.
     """
     unpacked = unpack_folder(spark, archive_folder)
-    accepted, rejected = _sort_rating_lines(unpacked.lines(RATINGS_MEMBER).drop("member"))
+    accepted, rejected = sort_rating_lines(unpacked.lines(RATINGS_MEMBER).drop("member"))
     movies = parse_movie_lines(unpacked.lines(MOVIES_MEMBER))
-    catalogue = _catalogue(movies, "line_no", "archive_id", "item_id")
+    keys = "archive_id", "item_id"
+    catalogue = Lookup.build(choose_movies(movies, "line_no", *keys), *keys)
     store = Store(spark, output_folder)
     store.commit(
         {
@@ -58,9 +59,9 @@ def ingest_text_export(
     The store has ``ratings``, ``rejected_rating_lines`` and ``rejected_movie_lines``. Files have no
     order, so of several lines for a movie the one with the smallest title, then genres, counts.
     """
-    accepted, rejected = _sort_rating_lines(read_lines(spark, ratings_folder))
+    accepted, rejected = sort_rating_lines(read_lines(spark, ratings_folder))
     movies = parse_movie_lines(read_lines(spark, movies_folder))
-    catalogue = _catalogue(movies, "struct(title, genres)", "item_id")
+    catalogue = Lookup.build(choose_movies(movies, "struct(title, genres)", "item_id"), "item_id")
     unidentified = movies.where("item_id IS NULL").selectExpr("file", "line", "'no_item' AS reason")
     store = Store(spark, output_folder)
     store.commit(
@@ -73,10 +74,16 @@ def ingest_text_export(
     return store
 
 
-def prepare_train_test(spark: SparkSession, archive_folder: str, output_folder: str) -> Store:
+def prepare_train_test(
+    spark: SparkSession,
+    archive_folder: str,
+    output_folder: str,
+    share: float = TEST_SHARE,
+    seed: int = 1,
+) -> Store:
     """Ingest archives to ``<output>/ingested`` and divide them into the store ``<output>/sets``."""
     ingested = ingest_archives(spark, archive_folder, f"{output_folder}/ingested")
-    return store_train_test(ingested.read("ratings"), f"{output_folder}/sets")
+    return store_train_test(ingested.read("ratings"), f"{output_folder}/sets", share, seed)
 
 
 def store_train_test(
@@ -108,7 +115,7 @@ def check_split(ingested: DataFrame, train: DataFrame, test: DataFrame) -> None:
         )
 
 
-def _sort_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sort_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse once, into typed usable ratings and other lines with the reason for rejecting them."""
     origin = [column for column in lines.columns if column != "line"]
     parsed = stage(
@@ -122,11 +129,11 @@ def _sort_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _catalogue(movies: DataFrame, precedence: str, *keys: str) -> Lookup:
+def choose_movies(movies: DataFrame, precedence: str, *keys: str) -> DataFrame:
     """One title and list of genres per key: those of the first line by ``precedence``."""
     chosen = (
         movies.where("item_id IS NOT NULL")
         .groupBy(*keys)
         .agg(*named(movie=f"min_by(struct(title, genres), {precedence})"))
     )
-    return Lookup.build(chosen.select(*keys, "movie.*"), *keys)
+    return chosen.select(*keys, "movie.*")

@@ -1,7 +1,7 @@
 """The whole study as one restartable job, from zip archives to the four-model score table.
 
 Each section is a store under the output folder. A section that an earlier run finished is kept, so
-new archives call for a new output folder.
+new archives or settings call for a new output folder.
 
 ============ ====================================================================================
 ``ingested`` ratings, rejected_lines, problems
@@ -14,7 +14,7 @@ new archives call for a new output folder.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,15 +24,31 @@ from halfstar.operators import charts, profiling, tuning
 from halfstar.operators.bias import ItemTotals
 from halfstar.operators.rankings import best_and_worst
 from halfstar.operators.sampling import sparsity_grid
-from halfstar.operators.trials import Trials
+from halfstar.operators.stratified import TEST_SHARE
+from halfstar.operators.trials import DEFAULT_GRID, Trials
 from halfstar.sources.scratch import checkpoint
 from halfstar.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
 
-def run_study(spark: SparkSession, archive_folder: str, output_folder: str) -> DataFrame:
-    """Write every section that is still missing, and return the final score table."""
+def run_study(
+    spark: SparkSession,
+    archive_folder: str,
+    output_folder: str,
+    share: float = TEST_SHARE,
+    seed: int = 1,
+    grid: Sequence[float] = DEFAULT_GRID,
+    at_least: int = profiling.POPULAR_AT_LEAST,
+    exactly: int = profiling.POPULAR_EXACTLY,
+    exclude: Sequence[int] = profiling.POPULAR_EXCLUDED,
+) -> DataFrame:
+    """Write every section that is still missing, and return the final score table.
+
+    ``share`` and ``seed`` make the holdout, and ``grid`` has the shrinkage strengths to try. The
+    box plot shows the movies rated ``at_least`` or ``exactly`` so often, but for those to
+    ``exclude``.
+    """
 
     def section(name: str, write: Callable[[Store], object]) -> Store:
         store = Store(spark, f"{output_folder}/{name}")
@@ -45,14 +61,15 @@ def run_study(spark: SparkSession, archive_folder: str, output_folder: str) -> D
 
     ingested = section("ingested", lambda to: ingest_archives(spark, archive_folder, to.folder))
     ratings = ingested.read("ratings")
-    profile = section("profile", lambda to: to.commit(_profile_tables(ratings)))
-    sets = section("sets", lambda to: store_train_test(ratings, to.folder))
-    scores = section("scores", lambda to: to.commit(_score_tables(sets)))
+    popular = profiling.popularity_rule(at_least, exactly, exclude)
+    profile = section("profile", lambda to: to.commit(_profile_tables(ratings, popular)))
+    sets = section("sets", lambda to: store_train_test(ratings, to.folder, share, seed))
+    scores = section("scores", lambda to: to.commit(_score_tables(sets, grid)))
     section("effects", lambda to: to.commit(_effect_tables(sets, scores, profile)))
     return scores.read("model_comparison")
 
 
-def _profile_tables(ratings: DataFrame) -> dict[str, DataFrame]:
+def _profile_tables(ratings: DataFrame, popular: str) -> dict[str, DataFrame]:
     """Archives may disagree on a movie's title, so reports use the smallest."""
     titles = checkpoint(
         ratings.select("item_id", "title")
@@ -63,20 +80,21 @@ def _profile_tables(ratings: DataFrame) -> dict[str, DataFrame]:
     return {
         "distinct_counts": profiling.distinct_counts(ratings),
         "sparsity_grid": sparsity_grid(ratings),
-        "rating_boxplot": charts.boxplot(ratings, titles, profiling.popularity_rule()),
+        "rating_boxplot": charts.boxplot(ratings, titles, popular),
         "titles": titles,
     }
 
 
-def _score_tables(sets: Store) -> dict[str, DataFrame]:
+def _score_tables(sets: Store, grid: Sequence[float]) -> dict[str, DataFrame]:
     trials = Trials.of_sets(sets.read("train"), sets.read("test"))
-    scores = checkpoint(trials.scores())
+    scores = checkpoint(trials.scores(tuning.with_zero(grid)))
+    swept = scores.where(scores.lam.isin(list(grid)))
     sizes = named(n_train=f"{trials.size.n_train}L", n_test=f"{trials.size.n_test}L")
     return {
-        "sweep_item": scores.selectExpr("lam", "rmse_item AS rmse"),
-        "sweep_item_user": scores.selectExpr("lam", "rmse_item_user AS rmse"),
+        "sweep_item": swept.selectExpr("lam", "rmse_item AS rmse"),
+        "sweep_item_user": swept.selectExpr("lam", "rmse_item_user AS rmse"),
         "baseline_scores": tuning.baseline_table(scores),
-        "model_comparison": tuning.score_table(scores).select("*", *sizes),
+        "model_comparison": tuning.score_table(scores, grid).select("*", *sizes),
     }
 
 

@@ -6,11 +6,19 @@ from datetime import datetime
 import pytest
 
 from halfstar.functions.scale import STARS
-from halfstar.jobs import ingest
+from halfstar.jobs import dataset, ingest
 from halfstar.jobs.study import run_study
-from halfstar.plans.catalog import sql_definition
+from halfstar.plans.catalog import QUERIES, sql_definition
 from halfstar.sources.store import Store
-from tests.support import assert_same_table, run_sql, stopping_before_commit, tuples, zipped
+from halfstar.sources.tables import load_table
+from tests.support import (
+    add_file,
+    assert_same_table,
+    run_sql,
+    stopping_before_commit,
+    tuples,
+    zipped,
+)
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -95,6 +103,15 @@ def test_text_export_takes_the_smallest_title_and_doubles_nothing(spark, tmp_pat
     assert tuples(store.read("rejected_movie_lines")) == [("a", "?::x::y", "no_item")]
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["first", "last"])
+def test_a_line_with_a_byte_order_mark_is_set_aside_wherever_it_stands(spark, tmp_path, step):
+    lines = ["\ufeff1::5::4::0", "2::5::3::0"]
+    ratings = folder_of(tmp_path / "r", {"a b+é": "\n".join(lines[::step]).encode(), "empty": b""})
+    store = ingest.ingest_text_export(spark, ratings, ratings, f"{tmp_path}/out")
+    assert tuples(store.read("ratings").select("user_id")) == [(2,)]
+    assert tuples(store.read("rejected_rating_lines").drop("file")) == [(lines[0], "no_user")]
+
+
 def test_prepared_sets_pass_checks_that_faulty_ones_fail(spark, archive_folder, tmp_path):
     sets = ingest.prepare_train_test(spark, archive_folder, str(tmp_path))
     ingested = Store(spark, f"{tmp_path}/ingested").read("ratings")
@@ -132,3 +149,44 @@ def test_a_stopped_study_resumes_and_its_reports_match_the_queries(spark, archiv
 def test_a_study_without_archives_has_null_scores(spark, tmp_path):
     scores = run_study(spark, folder_of(tmp_path / "archives", {}), f"{tmp_path}/out")
     assert tuples(scores.select("lam", "rmse", "n_train", "n_test")) == [(None, None, 0, 0)] * 4
+
+
+def test_a_study_takes_its_share_seed_and_grid(spark, archive_folder, tmp_path):
+    best = max(run_study(spark, archive_folder, str(tmp_path), 0.3, seed=4, grid=[2, 7]).collect())
+    assert best.lam in (2, 7) and 200 < best.n_test <= 274
+    sweep = Store(spark, f"{tmp_path}/scores").read("sweep_item")
+    assert tuples(sweep.select("lam")) == [(2,), (7,)]
+
+
+def test_an_import_numbers_all_sources_together_and_feeds_the_queries(spark, tmp_path):
+    members = {"ratings.dat": "2::5::1::0\n1::5::4::0\nbad", "movies.dat": "5::B::x\n7::::y"}
+    sources = (
+        folder_of(tmp_path / "z", {"1.zip": zipped(members), "2.zip": b"not a zip"}),
+        folder_of(tmp_path / "r", {"a": b"1::5::4::0\n1::5::5::\n1::6::9::0"}),
+        folder_of(tmp_path / "m", {"a": b"5::A::z\n7::C::\n?"}),
+    )
+    data_dir = f"{tmp_path}/data"
+    dataset.import_dataset(spark, data_dir, ratings_folder=sources[1])
+    assert tuples(QUERIES["distinct_titles"](spark, data_dir)) == [(5, None)]
+
+    store = dataset.import_dataset(spark, data_dir, *sources)
+    assert tuples(load_table(spark, data_dir, "ratings")) == [
+        (1, 1, 5, 5, None),
+        (2, 1, 5, 4, EPOCH),
+        (3, 1, 5, 4, EPOCH),
+        (4, 2, 5, 1, EPOCH),
+    ]
+    assert tuples(load_table(spark, data_dir, "movies")) == [(5, "A", "z"), (7, "", "y")]
+    set_aside = "rejected_rating_lines", "rejected_movie_lines", "problems"
+    assert [store.read(name).count() for name in set_aside] == [2, 1, 2]
+
+
+def test_archives_lead_to_a_comparison_and_a_model_that_serves(spark, archive_folder, tmp_path):
+    output = f"{tmp_path}/out"
+    scores = dataset.train_from_exports(spark, output, archive_folder, grid=[1, 5])
+    compared = QUERIES["model_comparison"](spark, f"{output}/data", grid=[1, 5])
+    assert_same_table(scores.drop("n_train", "n_test"), compared)
+
+    add_file(tmp_path / "requests", "score_requests", [(1, None, 0, None)])
+    answer = QUERIES["predict_requests"](spark, f"{tmp_path}/requests", folder=output).first()
+    assert answer.item_known and 0.5 < answer.fallback_prediction < 5
