@@ -1,11 +1,14 @@
-"""Every query against the SQL that defines it."""
+"""Every query against the SQL that defines it, and many against plain Python as well."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from halfstar.plans.catalog import QUERIES, sql_definition
+from tests.plain import EXPECTED
 from tests.support import AS_IF_HUGE, assert_same_table, plan_of, run_sql, sample_data, settings
 
 WITH_SQL = [name for name in QUERIES if sql_definition(name)]
@@ -63,6 +66,16 @@ def test_odd_rows_without_broadcasts(name, on_odd_as_if_huge, odd_data):
     assert_same_table(on_odd_as_if_huge[name].result(), run_sql(odd_data, sql_definition(name)))
 
 
+@pytest.mark.parametrize("name", EXPECTED)
+def test_odd_rows_in_plain_python(name, on_odd_as_if_huge):
+    found = on_odd_as_if_huge[name].result()
+    columns = [
+        [float(value) if isinstance(value, Fraction) else value for value in column]
+        for column in zip(*EXPECTED[name]())
+    ]
+    assert_same_table(found, pa.table(columns, schema=found.schema))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(name, on_empty, empty_data):
     found = on_empty[name].result()
