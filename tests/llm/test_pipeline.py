@@ -27,7 +27,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     rows = [(n, text, "aa" if n < 20 else None, "site") for n, text in enumerate(texts)]
     found = by_id(run(spark, write_tables(tmp_path, documents=rows, benchmark=[(1, item)])))
 
-    expected = Tokenizer.from_file(default_tokenizer()).encode_batch(clean, add_special_tokens=False)
+    library = Tokenizer.from_file(default_tokenizer())
+    expected = library.encode_batch(clean, add_special_tokens=False)
     assert [row["doc_id"] for row in found] == list(range(20))
     assert [row["ids"] for row in found] == [encoding.ids for encoding in expected]
 
