@@ -41,10 +41,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, lang, source, n_tokens, ids)`` for every row; a null text has no tokens."""
-    encoded = BytePairCodec(default_tokenizer()).encode(docs)
+    """Every row's token ``ids``, and a digest of what they decode to. A null text has no tokens."""
+    encoded = BytePairCodec(default_tokenizer()).round_trip(docs)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "ids")
+    decoded = F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "ids", decoded)
 
 
 STAGES = [
