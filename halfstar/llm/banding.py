@@ -17,7 +17,7 @@ from halfstar.functions.sql import named
 from halfstar.llm.batches import groups
 from halfstar.operators.connected import label_nodes, smallest_reachable
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import checkpoint, stage
 
 _SLOT_BYTES = 4
 
@@ -46,8 +46,8 @@ class Bands:
 def families(signed: DataFrame, bands: Bands, threshold: float, bucket_size: int) -> DataFrame:
     """``(node, family, crowd)`` for the texts that have a candidate.
 
-    ``signed`` is stored and has a ``node`` of at least 0, a ``signature``, and a ``sketch`` with
-    one byte of each slot. ``crowd`` is the larger, the more typical a text is of a crowded family.
+    ``signed`` is stored and has a ``node``, a ``signature``, and a ``sketch`` with one byte of each
+    slot. ``crowd`` is the larger, the more typical a text is of a crowded family.
 
     A bucket of up to ``bucket_size`` texts is compared within a task. In a larger one, the slots in
     which two candidates agree are either all common, or one is rare. So texts with enough common
@@ -56,23 +56,23 @@ def families(signed: DataFrame, bands: Bands, threshold: float, bucket_size: int
     needed = bands.plausible_agreement(threshold)
     by_band, n_crowded = _buckets(signed, bands.n_bands, bands.slots_per_band, bucket_size)
     if n_crowded == 0:
-        labels = label_nodes(stage(_plausible_links(by_band, signed, needed)))
+        labels = label_nodes(stage(_plausible_links(by_band, signed, needed).distinct()))
         return labels.rows.selectExpr("node", "label AS family", "0L AS crowd")
 
     in_crowds = stage(by_band.where("crowd IS NOT NULL"))
     crowds = Lookup.build(in_crowds.groupBy("node").agg(*named(crowd="sum(crowd)")), "node")
-    crowded = signed.join(crowds.select().hinted(), "node", "left_semi")
-    by_slot, _ = _buckets(crowded, bands.n_slots, 1, bucket_size)
+    crowded = signed.select("node", "signature").join(crowds.select().hinted(), "node", "left_semi")
+    by_slot, _ = _buckets(checkpoint(crowded.repartition("node")), bands.n_slots, 1, bucket_size)
+    by_slot = stage(by_slot)
     mostly_common = by_slot.groupBy("node").agg(*named(n="count(crowd)")).where(f"n >= {needed}")
-    # A crowded bucket is itself a node of the graph, with a negative number.
-    to_crowds = in_crowds.join(mostly_common, "node", "left_semi").selectExpr(
-        "node AS a", "bucket | shiftleft(1L, 63) AS b"
-    )
-    links = _plausible_links(by_band.unionByName(by_slot), signed, needed).unionByName(to_crowds)
+    joining = stage(in_crowds.join(mostly_common, "node", "left_semi"))
+    # A bucket's first text is mostly the first in other bands too, so few of these links differ.
+    hubs = Lookup.build(joining.groupBy("bucket").agg(*named(hub="min(node)")), "bucket")
+    to_hubs = attach(joining, hubs).selectExpr("node AS a", "hub AS b")
+    links = _plausible_links(by_band.unionByName(by_slot), signed, needed).unionByName(to_hubs)
     return (
-        label_nodes(stage(links))
-        .rows.where("node >= 0")
-        .join(crowds.hinted(), "node", "left")
+        label_nodes(stage(links.distinct()))
+        .rows.join(crowds.hinted(), "node", "left")
         .selectExpr("node", "label AS family", "coalesce(crowd, 0) AS crowd")
     )
 

@@ -7,19 +7,21 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import double, named
 from halfstar.llm.bag_minhash import Bags
-from halfstar.llm.batches import groups, slices, struct_udf
-from halfstar.llm.columns import with_fields
+from halfstar.llm.batches import groups, slices
 from halfstar.operators.connected import label_nodes, smallest_reachable
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.session import task_count
 from halfstar.sources.scratch import stage
 
 # A text with more shingles than this takes several places in a tile.
 _SHINGLES_PER_PLACE = 2048
 _MATRIX_CELLS = 4_000_000
+_DEALING_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -95,18 +97,39 @@ class OverlapCheck:
         return guests.selectExpr(*columns).unionByName(hosts.selectExpr(*columns))
 
     def _own_shingles(self, members: DataFrame) -> DataFrame:
-        """``(node, n_own)``: how many of a member's shingles no other member of its family has."""
-        to_set = struct_udf(lambda texts: {"tokens": self._sets(texts)}, "tokens array<bigint>")
-        anchors = with_fields(members.where("node = anchor"), to_set("text"))
-        anchors = Lookup.build(anchors.selectExpr("family", "tokens AS known"), "family")
+        """``(node, n_own)``: how many of a member's shingles no other member of its family has.
+
+        Each batch first merges its own repeats, so a shingle that all members have is not hot, and
+        then sends one list of shingles to each part of the hash range.
+        """
+        n_shingles = members.selectExpr("sum(size)").first()[0]
+        n_parts = task_count(members.sparkSession, n_shingles)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for some in (batch[rows] for rows in slices(batch["text"], _DEALING_BYTES)):
+                    sets = self._sets(some["text"])
+                    owners = some.drop_columns("text").take(sets.value_parent_indices())
+                    keys = sets.values.to_numpy() ^ owners["salt"].to_numpy()
+                    keys, holders = _sole_holders(keys, owners["node"].to_numpy())
+                    order = np.argsort(keys % n_parts)
+                    parts, starts = np.unique(keys[order] % n_parts, return_index=True)
+                    offsets = np.append(starts, len(keys))
+                    lists = [pa.ListArray.from_arrays(offsets, v[order]) for v in (keys, holders)]
+                    yield pa.record_batch([parts, *lists], ["part", "keys", "holders"])
+
+        def count(lists: pa.Table) -> pa.Table:
+            flat = (pc.list_flatten(lists[name]).to_numpy() for name in ("keys", "holders"))
+            _, holders = _sole_holders(*flat)
+            return pa.table(np.unique(holders[holders >= 0], return_counts=True), ["node", "n_own"])
+
         return (
-            with_fields(attach(members, anchors), to_set("text"))
-            .selectExpr("family", "node", "explode(array_except(tokens, known)) AS token")
-            .groupBy("family", "token")
-            .agg(*named(n_holders="count(*)", node="min(node)"))
-            .where("n_holders = 1")
+            members.select("node", "text", *named(salt="xxhash64(family)"))
+            .mapInArrow(deal, "part bigint, keys array<bigint>, holders array<bigint>")
+            .groupBy("part")
+            .applyInArrow(count, "node bigint, n_own bigint")
             .groupBy("node")
-            .agg(*named(n_own="count(*)"))
+            .agg(*named(n_own="sum(n_own)"))
         )
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
@@ -152,3 +175,11 @@ class OverlapCheck:
             overlaps += matrix @ matrix.T
         similar = overlaps / (sizes[:, None] + sizes - overlaps) >= self.threshold
         return smallest_reachable(n_texts, *np.nonzero(similar))
+
+
+def _sole_holders(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, each with its holder, or with -1 if it has several."""
+    key_of, distinct = pd.factorize(keys)
+    sole = np.empty(len(distinct), np.int64)
+    sole[key_of] = holders
+    return distinct, np.where(np.bincount(key_of) > 1, -1, sole)
