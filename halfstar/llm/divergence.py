@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import array, double, doubles, named
+from halfstar.functions.sql import array, bigints, double, doubles, named
 from halfstar.llm.columns import let, restored, set_aside, with_fields
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.sources.scratch import checkpoint, stage
+from halfstar.sources.scratch import checkpoint
 
 # Small or caseless letters, white space, capitals, digits and the punctuation of prose. All other
 # characters form a last class. The commonest come first, as each is stripped off before the next.
@@ -27,8 +27,13 @@ _CLASSES = (
 _WORDS = r"regexp_extract_all(coalesce(text, ''), r'[^\x20\x09-\x0D]+', 0)"
 
 _FLOOD_COPIES = 100
+_WORD_BINS = 4096
+
+# Up to this many repeated windows are picked out one by one; with more, all windows are sorted.
+_FEW_REPEATS = 64
 
 _WINDOW = 5
+_WINDOW_AT_START = ", ".join(f"words[start + {offset}]" for offset in range(_WINDOW))
 _MIN_WORDS = 10
 _MAX_REPEATED_PERCENT = 20
 
@@ -64,18 +69,10 @@ class References:
         )
         overall = typical.where("overall").first()
 
-        counts = stage(
-            texts.where("lang IS NOT NULL")
-            .select("lang", *named(word=f"explode({_WORDS})"))
-            .groupBy("lang", "word")
-            .agg(*named(n="count(*)"))
-        )
-        totals = Lookup.build(counts.groupBy("lang").agg(*named(total="sum(n)")), "lang")
         common = (
-            attach(counts, totals)
-            .where(rf"n >= total * {double(common_share)} AND word RLIKE r'^[\p{{L}}\p{{M}}]+\z'")
+            _common_words(texts.where("lang IS NOT NULL"), common_share)
             .groupBy("lang")
-            .agg(*named(top="sort_array(collect_list(struct(n / total AS share, word)), false)"))
+            .agg(*named(top="sort_array(collect_list(struct(share, word)), false)"))
             .select(
                 "lang",
                 *named(
@@ -121,32 +118,30 @@ class DivergenceRules:
         rows = docs.select(*set_aside(docs), "lang", *named(text="coalesce(text, '')"))
         rows = _with_classes(attach(rows, references.by_language))
 
-        # Each step is computed once; an array that Catalyst copied into a lambda would not be.
-        window = ", ".join(f"words[start + {offset}]" for offset in range(_WINDOW))
+        lines = r"filter(split(text, '\n'), line -> line RLIKE r'\S')"
+        scans = named(
+            windows=f"""IF(size(words) > {_WINDOW}, transform(sequence(0, size(words) - {_WINDOW}),
+                start -> xxhash64({_WINDOW_AT_START})), array())""",
+            ranks="array_remove(transform(words, word -> find_in_set(word, common_words)), 0)",
+            n_dup_lines=let("bigint(size(lines) - size(array_distinct(lines)))", lines=lines),
+        )
+        rows = with_fields(rows.select("*", *named(words=_WORDS)), F.struct(*scans))
+
         class_shares = f"coalesce(class_shares, {doubles(references.overall_class_shares)})"
         word_counts = """array_append(
             transform(sequence(1, size(word_shares) - 1),
                       rank -> size(ranks) - size(array_remove(ranks, rank))),
             size(words) - size(ranks))"""
-        steps = [
-            named(words=_WORDS, lines=r"filter(split(text, '\n'), line -> line RLIKE r'\S')"),
-            named(
-                windows=f"""IF(size(words) > {_WINDOW}, transform(
-                    sequence(0, size(words) - {_WINDOW}), start -> xxhash64({window})), array())""",
-                ranks="array_remove(transform(words, word -> find_in_set(word, common_words)), 0)",
-                n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-            ),
-            named(
-                n_words="bigint(size(words))",
-                n_repeat_words=_repeated_words(),
-                class_distance=f"""IF(n_chars >= {max(self.min_chars, 1)},
-                    {_distance("classes", "n_chars", class_shares)}, NULL)""",
-                word_distance=f"""IF(size(words) >= {max(self.min_words, 1)},
-                    {_distance(word_counts, "size(words)", "word_shares")}, NULL)""",
-            ),
-        ]
-        for step in steps:
-            rows = with_fields(rows, F.struct(*step))
+        measures = named(
+            n_words="bigint(size(words))",
+            n_repeat_words=_repeated_words(),
+            class_distance=f"""IF(n_chars >= {max(self.min_chars, 1)},
+                {_distance("classes", "n_chars", class_shares)}, NULL)""",
+            word_distance=f"""IF(size(words) >= {max(self.min_words, 1)},
+                {_distance(word_counts, "size(words)", "word_shares")}, NULL)""",
+        )
+        rows = rows.select("*", *named(firsts="array_distinct(windows)"))
+        rows = with_fields(rows, F.struct(*measures))
 
         failed = (
             f"(n_words < {_MIN_WORDS} OR 100 * n_repeat_words > {_MAX_REPEATED_PERCENT} * n_words)"
@@ -181,33 +176,69 @@ def _floods_counted_once(texts: DataFrame) -> DataFrame:
     return attach(rows, floods, how="left_anti").unionByName(once).drop("digest")
 
 
-def _with_classes(rows: DataFrame) -> DataFrame:
-    """Add ``n_chars``, ``n_symbols`` and ``classes``, the number of characters in each class."""
-    peeled = rows.select("*", *named(rest="text", left_0="bigint(length(text))"))
-    for number, pattern in enumerate(_CLASSES, start=1):
-        peeled = peeled.withColumn("rest", F.regexp_replace("rest", pattern, ""))
-        peeled = peeled.withColumn(f"left_{number}", F.length("rest"))
-    counts = [f"left_{k} - left_{k + 1}" for k in range(len(_CLASSES))]
-    measures = named(
-        n_chars="left_0",
-        n_symbols="bigint(length(regexp_replace(rest, '[^#*$%&|<>]+', '')))",
-        classes=array([*counts, f"left_{len(_CLASSES)}"]),
+def _common_words(texts: DataFrame, min_share: float) -> DataFrame:
+    """``(lang, word, share)``, exactly and without shuffling the vocabulary.
+
+    Words are first counted by a hash bin. A common word makes its bin common, so only the words of
+    those few bins need counts of their own.
+    """
+    words = texts.select("lang", *named(word=f"explode({_WORDS})"))
+    words = words.select("*", *named(bin=f"hash(word) & {_WORD_BINS - 1}"))
+    bins = (
+        words.groupBy("lang", "bin")
+        .count()
+        .select("*", *named(total="sum(count) OVER (PARTITION BY lang)"))
+        .where(f"count >= total * {double(min_share)}")
+    )
+    return (
+        attach(words, Lookup.build(bins, "lang", "bin").select("total"), how="inner")
+        .groupBy("lang", "word", "total")
+        .count()
+        .where(rf"count >= total * {double(min_share)} AND word RLIKE r'^[\p{{L}}\p{{M}}]+\z'")
+        .selectExpr("lang", "word", "count / total AS share")
     )
-    measured = with_fields(peeled, F.struct(*measures))
-    return measured.select(*rows.columns, "n_chars", "n_symbols", "classes")
+
+
+def _with_classes(rows: DataFrame) -> DataFrame:
+    """Add ``n_chars``, ``n_symbols`` and ``classes``, the number of characters in each class.
+
+    Spaces and a-z go first, in long runs of single bytes, which leaves little to the other
+    patterns.
+    """
+    rests = {"rest_0": "regexp_replace(text, '[a-z ]+', '')"}
+    counts = []
+    for k, pattern in enumerate(_CLASSES):
+        rests[f"rest_{k + 1}"] = f"regexp_replace(rest_{k}, r'{pattern}', '')"
+        counts.append(f"length(rest_{k}) - length(rest_{k + 1})")
+    n_plain, others = "octet_length(text) - octet_length(rest_0)", f"rest_{len(_CLASSES)}"
+    counts[0] += f" + {n_plain} - n_spaces"
+    counts[1] += " + n_spaces"
+    measures = f"""struct(
+        bigint({n_plain} + length(rest_0)) AS n_chars,
+        bigint(length(regexp_replace({others}, '[^#*$%&|<>]+', ''))) AS n_symbols,
+        {array([*counts, f"bigint(length({others}))"])} AS classes)"""
+    n_spaces = "octet_length(text) - octet_length(replace(text, ' '))"
+    return with_fields(rows, F.expr(let(measures, n_spaces=n_spaces, **rests)))
 
 
 def _repeated_words() -> str:
-    """Most texts are cleared by their windows' hashes; in the others the windows are sorted."""
-    run = f"array_join(slice(words, start + 1, {_WINDOW}), ' ')"
-    in_order = f"""sort_array(transform(windows, (hash, start) ->
-        named_struct('hash', hash, 'run', {run}, 'start', start)))"""
+    """The windows' hashes name the suspects, and sorting those by their words finds the repeats."""
+    everywhere = "sequence(0, size(windows) - 1)"
+    # ``firsts`` keeps the order of the windows, so a window repeats where the two fall out of step.
+    repeats = f"""aggregate({everywhere}, {bigints([])}, (found, start) -> IF(
+        windows[start] <=> get(firsts, start - size(found)),
+        found, array_append(found, windows[start])))"""
+    few = let(f"filter({everywhere}, at -> array_contains(again, windows[at]))", again=repeats)
+    suspects = f"IF(size(windows) - size(firsts) <= {_FEW_REPEATS}, {few}, {everywhere})"
+    run = f"concat_ws(' ', {_WINDOW_AT_START})"
+    runs = f"""sort_array(transform({suspects}, start ->
+        named_struct('hash', windows[start], 'run', {run}, 'start', start)))"""
     starts = """sort_array(filter(runs, (one, place) ->
         one.run IN (get(runs, place - 1).run, get(runs, place + 1).run)).start)"""
     covered = f"""transform(starts, (start, place) ->
         least({_WINDOW}, get(starts, place + 1) - start))"""
-    exact = let(_sum(covered), runs=in_order, starts=starts)
-    return f"bigint(IF(size(array_distinct(windows)) = size(windows), 0, {exact}))"
+    exact = let(_sum(covered), runs=runs, starts=starts)
+    return f"bigint(IF(size(firsts) = size(windows), 0, {exact}))"
 
 
 def _distance(counts: str, total: str, shares: str) -> str:
