@@ -9,7 +9,14 @@ from halfstar.functions.draws import digest_number, uniform
 from halfstar.functions.sql import array, double, named
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ratings import member_totals, usable
-from halfstar.operators.stratified import TEST_SHARE, check_share, stratified_draw
+from halfstar.operators.stratified import (
+    TEST_SHARE,
+    check_share,
+    once_per_seed,
+    stratified_draw,
+    stratified_marks,
+)
+from halfstar.operators.trials import PackedTrials
 from halfstar.sources.scratch import stage
 
 
@@ -52,7 +59,8 @@ def holdout(
     seed: int = 1,
 ) -> Holdout:
     """Hold an exact ``share`` of each stratum of the usable ratings, which ``keys`` tell apart."""
-    return Holdout(repeated_holdouts(ratings, [seed], keys, share), ratings.columns)
+    drawn = stratified_draw(ratings, keys, share, [seed]).drop("stratum")
+    return Holdout(_move_back_unseen(drawn), ratings.columns)
 
 
 def repeated_holdouts(
@@ -60,9 +68,15 @@ def repeated_holdouts(
     seeds: Sequence[int],
     keys: Sequence[str] = ("rating_id",),
     share: float = TEST_SHARE,
-) -> DataFrame:
-    """The ``Holdout.rows`` of several seeds, made in the same passes."""
-    return _move_back_unseen(stratified_draw(ratings, keys, share, seeds).drop("stratum"))
+) -> DataFrame | PackedTrials:
+    """The ``Holdout.rows`` of several seeds for ``Trials``, made in the same passes."""
+    marked = stratified_marks(ratings, keys, share, seeds)
+    unseen = _unseen(once_per_seed(marked, seeds))
+
+    def unpack(rows: DataFrame) -> DataFrame:
+        return _move_back_unseen(once_per_seed(rows, seeds), unseen)
+
+    return PackedTrials(marked, unpack) if unseen.fits_broadcast() else unpack(marked)
 
 
 def stable_holdout(
@@ -111,22 +125,25 @@ def growing_train_sets(
 
 def folds(
     ratings: DataFrame, keys: Sequence[str] = ("rating_id",), n_folds: int = 5, seed: int = 1
-) -> DataFrame:
+) -> PackedTrials:
     """Every usable rating once per ``trial``; ``is_test`` holds in the trial of its own fold."""
     if n_folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, got {n_folds}")
     fold = f"{digest_number(seed, keys, digits=8)} % {n_folds}"
-    return (
-        usable(ratings)
-        .select("user_id", "item_id", "rating", *named(fold=fold))
-        .selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS trial")
-        .selectExpr("trial", "user_id", "item_id", "rating", "fold = trial AS is_test")
+    trial = f"explode(sequence(0, {n_folds - 1})) AS trial"
+    return PackedTrials(
+        usable(ratings).select("user_id", "item_id", "rating", *named(fold=fold)),
+        lambda rows: rows.selectExpr("*", trial).selectExpr("*", "fold = trial AS is_test"),
     )
 
 
-def _move_back_unseen(drawn: DataFrame) -> DataFrame:
+def _unseen(drawn: DataFrame) -> Lookup:
+    return Lookup.build(member_totals(drawn, "trial", unseen="bool_and(held)").where("unseen"))
+
+
+def _move_back_unseen(drawn: DataFrame, unseen: Lookup | None = None) -> DataFrame:
     """Flag the rows of users and items that have only held rows."""
-    unseen = Lookup.build(member_totals(drawn, "trial", unseen="bool_and(held)").where("unseen"))
+    unseen = unseen or _unseen(drawn)
     sides = (
         unseen.on("trial", "user_id").select(user_unseen="unseen"),
         unseen.on("trial", "item_id").select(item_unseen="unseen"),

@@ -45,6 +45,24 @@ def stratified_draw(
 
     Of a stratum's n rows, the ``n * share``, rounded up, with the smallest digests are held.
     """
+    return once_per_seed(stratified_marks(ratings, keys, share, seeds), seeds)
+
+
+def once_per_seed(marked: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """``stratified_marks`` in the form of ``stratified_draw``."""
+    marks = [f"held_{index}" for index in range(len(seeds))]
+    draws = [f"{seeds[0]} AS trial", "held_0 AS held"]
+    if len(seeds) > 1:
+        pairs = ", ".join(f"{seed}, {mark}" for seed, mark in zip(seeds, marks))
+        draws = [f"stack({len(seeds)}, {pairs}) AS (trial, held)"]
+    others = marked.drop("stratum", *marks).columns
+    return marked.selectExpr("*", *draws).select(*others, "trial", "stratum", "held")
+
+
+def stratified_marks(
+    ratings: DataFrame, keys: Sequence[str], share: float, seeds: Sequence[int]
+) -> DataFrame:
+    """The usable ratings with their ``stratum`` and, seed by seed, ``held_0``, ``held_1``, ..."""
     check_share(share)
     if not seeds or len(set(seeds)) < len(seeds):
         raise ValueError(f"Need at least one seed, and none twice, got {seeds}")
@@ -52,15 +70,21 @@ def stratified_draw(
     rows = stage(usable(ratings).select("*", *named(**tickets)))
     stratum, stratum_sizes = _strata(rows)
 
-    trials, lot_sizes = [], {}
+    draws, lot_sizes = [], {}
     for index, (seed, ticket) in enumerate(zip(seeds, tickets)):
         first_lot = index * len(_CUT_QUANTILES)
         lot_sizes |= {first_lot + number: size for number, size in stratum_sizes.items()}
-        draw = named(lot=f"{first_lot} + {stratum}", ticket=ticket, digest=digest(seed, keys))
-        trials.append(rows.select("*", *named(trial=str(seed), stratum=stratum), *draw))
-    entries = reduce(DataFrame.unionByName, trials)
-    held = pick("lot", _held_conditions(entries, lot_sizes, share), "BOOLEAN")
-    return entries.select(*ratings.columns, "trial", "stratum", *named(held=held))
+        lot = f"{first_lot} + {stratum}"
+        draws.append(named(lot=lot, ticket=ticket, digest=digest(seed, keys)))
+    entries = reduce(DataFrame.unionByName, (rows.select(*draw) for draw in draws))
+    conditions = _held_conditions(entries, lot_sizes, share)
+
+    marked = rows.select("*", *named(stratum=stratum))
+    for index, draw in enumerate(draws):
+        own = {lot: rule for lot, rule in conditions.items() if lot // len(_CUT_QUANTILES) == index}
+        mark = named(**{f"held_{index}": pick("lot", own, "BOOLEAN")})
+        marked = marked.select("*", *draw).select(*marked.columns, *mark)
+    return marked.drop(*tickets)
 
 
 def check_share(share: float) -> None:

@@ -12,7 +12,7 @@ So user effects are never joined to a rating. An id without train rows has the e
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, reduce
@@ -56,6 +56,13 @@ class TrialSize(NamedTuple):
     n_test: int = 0
 
 
+class PackedTrials(NamedTuple):
+    """Several trials as one row per rating, and how to ``unpack`` those without a shuffle."""
+
+    rows: DataFrame
+    unpack: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Trials:
     """Train and test rows with the per-item sums that every strength shares."""
@@ -63,13 +70,17 @@ class Trials:
     rows: DataFrame
     items: Lookup
     sizes: Mapping[int, TrialSize]
+    packed: PackedTrials | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, expected: Sequence[int] = ()) -> "Trials":
+    def of(cls, rows: DataFrame | PackedTrials, expected: Sequence[int] = ()) -> "Trials":
         """Summarize rows that have ``trial`` and ``is_test``.
 
         An ``expected`` trial without rows gets null scores, as does trial 1 of an empty input.
         """
+        packed = None
+        if isinstance(rows, PackedTrials):
+            packed, rows = rows, rows.unpack(rows.rows)
         rows = rows.select("trial", "user_id", "item_id", "rating", "is_test")
         by_item = rows.groupBy("trial", "item_id").agg(
             *named(
@@ -96,7 +107,7 @@ class Trials:
             test_offset=f"try_divide(test_sum, n_test) - {mu}",
             test_scatter="test_squares - try_divide(test_sum * test_sum, n_test)",
         )
-        return cls(rows, items, sizes or {1: TrialSize()})
+        return cls(rows, items, sizes or {1: TrialSize()}, packed)
 
     @classmethod
     def of_sets(cls, train: DataFrame, test: DataFrame) -> "Trials":
@@ -194,7 +205,12 @@ class Trials:
     @cached_property
     def _user_parts(self) -> list[DataFrame]:
         n_rows = sum(size.n_train + size.n_test for size in self.sizes.values())
-        return lay_out_by_key(self.rows, "user_id", n_rows, self._with_items)
+        if self.packed is None or not self.items.fits_broadcast():
+            return lay_out_by_key(self.rows, "user_id", n_rows, self._with_items)
+        # Each rating is shuffled once, and only then multiplied by the trials.
+        n_ratings = n_rows // len(self.sizes)
+        parts = lay_out_by_key(self.packed.rows, "user_id", n_ratings, lambda rows: rows)
+        return [self._with_items(self.packed.unpack(part)) for part in parts]
 
 
 def user_change(effect: str) -> str:

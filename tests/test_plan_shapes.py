@@ -3,6 +3,8 @@
 import re
 from unittest.mock import patch
 
+import pytest
+
 from halfstar.operators import rankings
 from halfstar.operators.trials import Trials, lambda_grid
 from halfstar.plans.catalog import QUERIES
@@ -37,6 +39,13 @@ def test_any_grid_takes_one_scan_and_one_shuffle_by_user_inside_the_jvm(spark):
         assert not re.search("Python|Arrow|Cartesian|NestedLoop", text)
 
 
+@pytest.mark.parametrize("name", ["cross_validate_lambda", "repeated_holdout_scores"])
+def test_ratings_are_shuffled_before_they_are_multiplied_by_the_trials(spark, name):
+    by_user = r"Input (.*)\nArguments: hashpartitioning\([^)]*user_id"
+    (shuffled_columns,) = re.findall(by_user, plan(spark, name))
+    assert "trial" not in shuffled_columns
+
+
 def test_only_the_listed_movies_are_shuffled_for_their_titles(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "BroadcastHashJoin LeftSemi" in plan(spark, "best_worst_items")
