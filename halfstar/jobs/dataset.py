@@ -16,12 +16,14 @@ from halfstar.operators.trials import DEFAULT_GRID
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, unpack_folder
 from halfstar.sources.filesystem import matching_paths
 from halfstar.sources.lines import parse_movie_lines, read_lines
+from halfstar.sources.scratch import releasing_staged_tables
 from halfstar.sources.store import Store
 from halfstar.sources.tables import SCHEMAS, load_table
 
 _NUMBERING = ("user_id", "item_id", "rated_at", "rating")
 
 
+@releasing_staged_tables()
 def import_dataset(
     spark: SparkSession,
     data_dir: str,

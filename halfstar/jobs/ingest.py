@@ -10,7 +10,7 @@ from halfstar.operators.split import holdout
 from halfstar.operators.stratified import TEST_SHARE
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, unpack_folder
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines, read_lines
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import releasing_staged_tables, stage
 from halfstar.sources.store import Store
 
 # What tells apart the ratings that come from archives.
@@ -29,6 +29,7 @@ class SplitCheckError(RuntimeError):
     """Written train and test sets do not keep their guarantees."""
 
 
+@releasing_staged_tables()
 def ingest_archives(spark: SparkSession, archive_folder: str, output_folder: str) -> Store:
     """Store the valid ratings of a folder of zip files, replacing those of an earlier run.
 
@@ -51,6 +52,7 @@ def ingest_archives(spark: SparkSession, archive_folder: str, output_folder: str
     return store
 
 
+@releasing_staged_tables()
 def ingest_text_export(
     spark: SparkSession, ratings_folder: str, movies_folder: str, output_folder: str
 ) -> Store:
@@ -86,6 +88,7 @@ def prepare_train_test(
     return store_train_test(ingested.read("ratings"), f"{output_folder}/sets", share, seed)
 
 
+@releasing_staged_tables()
 def store_train_test(
     ingested: DataFrame, output_folder: str, share: float = TEST_SHARE, seed: int = 1
 ) -> Store:

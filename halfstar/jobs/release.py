@@ -8,7 +8,7 @@ from halfstar.functions.times import MICROS_PER_HOUR, epoch_micros
 from halfstar.jobs.models import load_model, model_tables, publish_model, save_model
 from halfstar.operators.bias import BiasModel
 from halfstar.operators.ratings import distinct_events, usable
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import releasing_staged_tables, stage
 from halfstar.sources.store import Store
 
 TRIAL_HOURS = 168
@@ -19,6 +19,7 @@ _FITTED = ("user_id", "item_id", "rating")
 _MIN_GAIN = 1e-9
 
 
+@releasing_staged_tables()
 def promote_model(
     folder: str, ratings: DataFrame, feed: DataFrame, trial_hours: float = TRIAL_HOURS
 ) -> DataFrame:

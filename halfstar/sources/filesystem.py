@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -36,13 +37,21 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
-    file_system, path = _resolve(spark, location)
-    if file_system.exists(path):
-        raise FileExistsError(location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+class TemporaryFolder:
+    """A new folder inside ``parent``, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent}/halfstar-{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        if self._file_system.exists(self._path):
+            raise FileExistsError(self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

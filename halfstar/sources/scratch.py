@@ -1,14 +1,20 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from halfstar.functions.sql import named
 from halfstar.session import is_local
-from halfstar.sources.filesystem import create_temporary_folder
+from halfstar.sources.filesystem import TemporaryFolder
+
+# The attribute of a thread that lists the folders to release when its current job ends. Unlike a
+# thread-local object, its name can be pickled along with the code of a task.
+_STAGED = "halfstar_staged"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,8 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = f"{tempfile.gettempdir()}/halfstar-{uuid.uuid4().hex}"
-        create_temporary_folder(spark, folder)
+        folder = TemporaryFolder(spark, tempfile.gettempdir()).location
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -27,9 +32,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one, which lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/halfstar-{uuid.uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, shared_folder(spark)).location
+
+
+@contextmanager
+def releasing_staged_tables() -> Iterator[None]:
+    """Remove the tables that this thread stages meanwhile, for a job that stores its own result."""
+    state = vars(threading.current_thread())
+    outer, folders = state.get(_STAGED), []
+    state[_STAGED] = folders
+    try:
+        yield
+    finally:
+        state[_STAGED] = outer
+        for folder in folders:
+            folder.remove()
 
 
 def stage(rows: DataFrame, row_group_bytes: int = 32 * 1024 * 1024) -> DataFrame:
@@ -37,7 +54,10 @@ def stage(rows: DataFrame, row_group_bytes: int = 32 * 1024 * 1024) -> DataFrame
 
     A row group is the smallest part of one task's output that a later task can take over.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    if (folders := getattr(threading.current_thread(), _STAGED, None)) is not None:
+        folders.append(folder)
+    path = f"{folder.location}/rows"
     rows.write.option("parquet.block.size", row_group_bytes).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from halfstar.sources.filesystem import matching_paths
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines
-from halfstar.sources.scratch import shared_folder, stage
+from halfstar.sources.scratch import releasing_staged_tables, shared_folder, stage
 from halfstar.sources.tables import SchemaError, load_table
 from tests.support import arrow_table, frame, tuples
 
@@ -94,6 +95,15 @@ def test_any_rating_line_is_read_as_plain_python_reads_it(spark, lines):
     assert parsed(spark, parse_rating_lines, lines) == [read(line) for line in lines]
 
 
+def test_a_job_releases_only_the_tables_that_it_staged(spark):
+    before = stage(spark.range(1))
+    with releasing_staged_tables():
+        inside = stage(spark.range(2)).inputFiles()
+    after = stage(spark.range(3))
+    assert inside and not any(matching_paths(spark, file) for file in inside)
+    assert (before.count(), after.count()) == (1, 3)
+
+
 def test_staged_tables_lie_in_the_shared_folder(spark):
     files = stage(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
