@@ -18,25 +18,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from halfstar.llm.batches import struct_udf
 from halfstar.llm.columns import with_fields
-
-# Tokenizer files write these bytes as themselves, and all others as the code points from 256 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(0x100 + number): byte
-    for number, byte in enumerate(byte for byte in range(0x100) if byte not in _PRINTABLE)
-}
+from halfstar.llm.word_splitting import WordSplitter, cut_into_pieces, to_bytes, to_symbols
 
 # Added to a symbol that ends a word, in vocabularies that tell those from the others.
 _WORD_END = 0x200
 
-# No word reaches across the start of a run of spaces, so the pieces between can be remembered.
-_PIECE_BOUNDARY = re.compile(r"(?= )(?<=\S)")
+# Python sees each distinct piece of a slice once, so large slices pay off.
+_SLICE_BYTES = 4 * 1024 * 1024
 
-_REMEMBERED_BYTES = 64 * 1024 * 1024
+_REMEMBERED_BYTES = 96 * 1024 * 1024
 _ENTRY_BYTES = 160
 
 
@@ -44,9 +37,8 @@ class BytePairCodec:
     """Encodes and decodes DataFrame columns with a byte-level BPE ``tokenizer.json``.
 
     The ids are those of the tokenizers library without added special tokens, truncation or padding.
-    That library supplies only the file's normaliser and word splitter, because their results depend
-    on its Unicode tables. Every row gives one row, a null counts as empty, and an added column
-    replaces any of the same name. Nothing is shuffled.
+    Every row gives one row, a null counts as empty, and an added column replaces any of the same
+    name. Nothing is shuffled.
     """
 
     def __init__(self, path: str) -> None:
@@ -59,7 +51,7 @@ class BytePairCodec:
     def encode(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the ``ids`` of their whole ``text``."""
         encode = self._encoder.encode
-        to_ids = struct_udf(lambda texts: {"ids": encode(texts)}, "ids array<int>")
+        to_ids = struct_udf(lambda texts: {"ids": encode(texts)}, "ids array<int>", _SLICE_BYTES)
         return with_fields(docs, to_ids("text"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
@@ -76,7 +68,7 @@ class BytePairCodec:
             ids = encode(texts)
             return {"ids": ids, "decoded": decode(ids)}
 
-        both = struct_udf(there_and_back, "ids array<int>, decoded string")
+        both = struct_udf(there_and_back, "ids array<int>, decoded string", _SLICE_BYTES)
         return with_fields(docs, both("text"))
 
 
@@ -169,7 +161,7 @@ class OffsetTable:
     def __init__(self, spec: dict) -> None:
         as_bytes = spec["decoder"] is not None
         pieces = {
-            token: bytes(map(_BYTE_OF.__getitem__, name)) if as_bytes else name.encode()
+            token: to_bytes(name) if as_bytes else name.encode()
             for name, token in spec["model"]["vocab"].items()
         } | {added["id"]: added["content"].encode() for added in spec["added_tokens"]}
         in_order = [pieces.get(token, b"") for token in range(max(pieces) + 1)]
@@ -194,7 +186,7 @@ class OffsetTable:
 
 
 class _TextEncoder:
-    """Cuts texts into special tokens and words, and remembers the ids of recent pieces."""
+    """Cuts texts into special tokens and words, and remembers the ids of recent ones."""
 
     def __init__(self, spec: dict) -> None:
         model = spec["model"]
@@ -203,32 +195,29 @@ class _TextEncoder:
         self._special = {added["content"]: added["id"] for added in spec["added_tokens"]}
         by_length = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
-
-        no_model = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
-        front = Tokenizer.from_str(json.dumps(spec | no_model))
-        self._normalizer, self._splitter = front.normalizer, front.pre_tokenizer
+        self._splitter = WordSplitter(spec)
         self._pieces, self._words = _Memo(self._encode_piece), _Memo(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed = [
-            b"".join(map(self._pieces.__getitem__, _PIECE_BOUNDARY.split(text or "")))
-            for text in texts.to_pylist()
-        ]
+        pieces, bounds = cut_into_pieces(texts)
+        coded = pieces.dictionary_encode()
+        packed = list(map(self._pieces.__getitem__, coded.dictionary.to_numpy(False)))
         ids = np.frombuffer(b"".join(packed), np.intc)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
+        offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
+        by_piece = pa.ListArray.from_arrays(offsets, ids).take(coded.indices)
+        return pa.ListArray.from_arrays(by_piece.offsets.take(bounds), by_piece.values)
 
     def _encode_piece(self, piece: str) -> bytes:
         packed = []
         for part in self._special_pattern.split(piece):
             if part in self._special:
                 packed.append(array("i", [self._special[part]]).tobytes())
-                continue
-            normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
-            packed += [self._words[word] for word, _ in self._splitter.pre_tokenize_str(normal)]
+            else:
+                packed += map(self._words.__getitem__, self._splitter.words(part))
         return b"".join(packed)
 
     def _encode_word(self, word: str) -> bytes:
-        return array("i", self._encoder.encode(word)).tobytes()
+        return array("i", self._encoder.encode(to_symbols(word))).tobytes()
 
 
 class _Memo(dict):
@@ -253,17 +242,15 @@ def _word_end(model: dict) -> str:
 
 
 def _require_supported(spec: dict) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
+    model, decoder = spec["model"], spec["decoder"]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
-    single_bytes = (symbol + end for symbol in _BYTE_OF for end in ("", _word_end(model)))
+    single_bytes = [name for name in model["vocab"] if len(name) == 1]
+    n_covered = sum(name + _word_end(model) in model["vocab"] for name in single_bytes)
     needs = {
         "a plain BPE model": model.get("type", "BPE") == "BPE" and not any(map(model.get, options)),
-        "a token for every byte": all(name in model["vocab"] for name in single_bytes),
-        "byte-level words": last_step.get("type") == "ByteLevel",
-        "no added prefix space": not last_step.get("add_prefix_space"),
-        "a byte-level decoder or none": (spec["decoder"] or last_step).get("type") == "ByteLevel",
+        "a token for every byte": n_covered == 256,
+        "a byte-level decoder or none": decoder is None or decoder["type"] == "ByteLevel",
         "literal added tokens": not any(t[flag] for t in spec["added_tokens"] for flag in flags),
     }
     if unmet := [need for need, met in needs.items() if not met]:

@@ -51,6 +51,7 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, name):
     any_character = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(30))) for _ in range(1500)]
     texts += [" ".join(draw.choices(any_character, k=20)) for _ in range(100)]
+    texts += [f"a{chr(point)}b !{chr(point)} 1{chr(point) * 2}  c" for point in range(0x260)]
     texts += [None, "", prose(1, 50_000), "a" * 100_001, "".join(draw.choices("theai", k=100_000))]
     library = Tokenizer.from_file(tokenizer_file(name))
     codec = BytePairCodec(tokenizer_file(name))
