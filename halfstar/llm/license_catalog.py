@@ -10,7 +10,7 @@ from dataclasses import dataclass
 # Every known sentence holds one of these, so texts without any need no closer look.
 LEGAL_WORDS = (
     r"licen[cs]|copyright|rights|permission|warrant|redistribut|liable|domain|endorse|gpl|"
-    r"advertising|commons|\bcc[\W_]?(?:by|0)|\b(?:mit|bsd|isc|mpl|apache)\b"
+    r"advertising|commons|\bcc[\W_]?(?:by|0)|under\W+(?:the\W+)?(?:mit|bsd|isc|[em]pl|apache)\b"
 )
 
 # Sentences of the licence texts themselves, by identifier.

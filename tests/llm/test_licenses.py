@@ -57,6 +57,11 @@ def test_notices(text, expected):
     assert LicenseMatcher().scan(text)["licenses"] == expected
 
 
+def test_ordinary_prose_needs_no_second_look():
+    assert LicenseMatcher().scan("Er kam mit der Bahn. Mit wem?")["n_unmatched"] == 0
+    assert LicenseMatcher().scan("Released under MIT.")["licenses"] == ["MIT"]
+
+
 def test_a_notice_is_found_and_placed_inside_a_long_text(spark):
     notice = "Licensed under CC BY-NC 4.0."
     long_text = f"😀 {prose(1, 50_000)}\n{notice}\n{prose(2)}\nReleased under the MIT License."
