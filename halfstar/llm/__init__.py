@@ -1 +1,10 @@
-"""Operators that prepare text for training language models. Nothing else depends on them."""
+"""Operators that prepare text for training language models. Nothing else depends on them.
+
+They all treat odd input alike, and each states what is particular to it:
+
+* A text is read whole. A Python worker's memory follows the longest single text, not the batch.
+* A table without rows gives a result without rows, with the usual columns.
+* Repeated rows and repeated or null ids are rows like any other.
+* A result column replaces an input column of its name, in any letter case. All other columns pass
+  unchanged, whatever they are called and whatever they hold.
+"""

@@ -56,6 +56,7 @@ def strip_boilerplate(
     they are, blank ones included, and so does a line whose share equals ``max_ratio``. Every row
     gives one row, with ``n_lines`` and ``n_removed`` in place of any columns of those names. A null
     text stays null and has no lines; a row without a host belongs to no site and loses nothing.
+    Pages of any length are read whole, and an empty table stays empty.
     """
     stripped = _stripped(docs, host, max_ratio, min_pages)
     return restored(stripped, docs, text="cleaned", n_lines="n_lines", n_removed="n_removed")

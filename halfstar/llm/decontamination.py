@@ -57,7 +57,8 @@ def find_contamination(
       points in the original text.
 
     Every row gives one row, repeated or not. Null and empty texts have no words. An item without
-    an id marks words but is not listed. An empty benchmark hits nothing.
+    an id marks words but is not listed. An empty benchmark hits nothing, and no documents give no
+    rows. Texts of any length are scanned whole.
 
     Patterns of more than ``automaton_bytes`` are dealt over several automata, at the price of one
     more scan of the documents for each. The result is the same.

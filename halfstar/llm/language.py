@@ -84,7 +84,8 @@ class LanguageModel:
 
         Every row gives one row, and columns of those names are replaced. A text that is null or
         has no letter is ``und`` with score 0, as is any text if nothing was learned. Negative
-        cosines count as 0, and a tie goes to the first name in sort order.
+        cosines count as 0, and a tie goes to the first name in sort order. An empty table stays
+        empty.
         """
         return with_fields(docs, self._prediction())
 

@@ -53,8 +53,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     * ``n_unmatched``, the sentences with legal words that no rule took, which deserve a look;
     * ``notices``, each licence as it occurs, with its half-open range of code points.
 
-    Every row gives one row, and null or empty texts declare nothing. Where rules compete for a
-    sentence, the earlier rule wins. A licence that is only mentioned or is denied does not count.
+    Every row gives one row, repeated or not, so an empty table stays empty. Null or empty texts
+    declare nothing. Where rules compete for a sentence, the earlier rule wins. A licence that is
+    only mentioned or is denied does not count.
     """
     matcher = LicenseMatcher()
 

@@ -47,7 +47,8 @@ class NearDuplicates:
     def classify(self, docs: DataFrame) -> DataFrame:
         """Every row with ``class_id``, the smallest ``doc_id`` in its class, replacing any such.
 
-        Repeated rows are copies like any other. A class without any ``doc_id`` has a null id.
+        Repeated rows are copies like any other. A class without any ``doc_id`` has a null id. Texts
+        of any length are compared whole, and an empty table stays empty.
         """
         rows = attach(_keyed(docs), self._classes(docs).select("class_id"))
         return restored(rows, docs, class_id="coalesce(class_id, doc_id)")

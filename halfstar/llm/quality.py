@@ -50,7 +50,7 @@ class QualityModel:
         """``docs`` with ``score``, the chance of label 1 given the whole ``text`` alone.
 
         Every row gives one row, equal texts get equal scores, a null text is scored as an empty
-        one, and a column of that name is replaced. Nothing is shuffled.
+        one, and a column of that name is replaced. An empty table stays empty. Nothing is shuffled.
         """
         chances = self.tables.probabilities
         score = struct_udf(lambda texts: {"score": chances(_matrix(texts))}, "score double")

@@ -44,7 +44,8 @@ class ToxicityModel:
         """``docs`` with ``score``, the chance of label 1 given the whole ``text`` alone.
 
         Every row gives one row, equal texts get equal scores, and a column of that name is
-        replaced. A null or empty text scores like one without any signal. Nothing is shuffled.
+        replaced. A null or empty text scores like one without any signal, and an empty table stays
+        empty. Nothing is shuffled.
         """
         return with_fields(docs, struct_udf(self._score, "score double")("text"))
 
