@@ -4,7 +4,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 learns what it needs from those documents, so it can also be run alone. All but the last return the
 columns they were given, further ones included, and no rows in give no rows out. A repeated row is
 treated like its twin until the third stage leaves one of them. Nulls in columns other than ``text``
-drop no row.
+drop no row, and every stage reads texts of any length whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
