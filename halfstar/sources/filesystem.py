@@ -21,6 +21,12 @@ def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toUri().toString() for status in found if status.isFile()]
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length of a file in bytes."""
+    file_system, path = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def first_bytes(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
     """The start of a file's content, decompressed if its name calls for that."""
     file_system, path = _resolve(spark, unquote(uri))
