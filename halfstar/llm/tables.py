@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
+from halfstar.sources.filesystem import file_size
+
+_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,8 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``, dealt out if its files are too small to give each core a part."""
     docs = read_table(spark, data_dir, "documents")
-    n_cores = spark.sparkContext.defaultParallelism
-    return docs if docs.rdd.getNumPartitions() * 2 > n_cores else docs.repartition(n_cores)
+    files, n_cores = docs.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(files) * 2 > n_cores:
+        return docs
+    is_small = sum(file_size(spark, file) for file in files) < n_cores * _BYTES_PER_CORE
+    return docs.repartition(n_cores) if is_small else docs
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
