@@ -27,7 +27,7 @@ PARTS = (
     "width: int, height: int, seconds: double, pages: int>>"
 )
 
-_SEGMENT = """segment bigint, text string, n_turns bigint, n_tokens bigint,
+_SEGMENT = """segment bigint, whole boolean, text string, n_turns bigint, n_tokens bigint,
     loss_spans array<struct<start: bigint, end: bigint>>,
     attachments array<struct<type: string, uri: string, start: bigint, n_tokens: bigint>>"""
 _DIGESTS = """n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
@@ -131,8 +131,9 @@ class ChatFormat:
         null role, text or list of parts is empty. A part of unknown type is a document if it has a
         ``uri``, and text otherwise.
 
-        A conversation of more than ``segment_chars`` or ``turns_per_task`` comes as several rows of
-        whole turns, in the order of ``segment``, so that it never has to fit one task.
+        A conversation of more than ``segment_chars`` or ``turns_per_task`` comes as several rows
+        that are not ``whole``, in the order of ``segment``, so that it never has to fit one task. A
+        turn is never cut, however long, and no rows give no conversations.
         """
         order = F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role"), F.col("parts")
         rows = turns.select("conv_id", "turn", "role", "parts", F.xxhash64("conv_id").alias("key"))
@@ -140,8 +141,8 @@ class ChatFormat:
         endless = Lookup.build(sizes, "key").select()
 
         usual = attach(rows, endless, how="left_anti") if endless.n_rows else rows
-        usual = usual.repartition("conv_id").sortWithinPartitions(*order)
-        formatted = _per_conversation(usual.withColumn("span", F.lit(0)), self._segments, _SEGMENT)
+        usual = usual.drop("key").repartition("conv_id").sortWithinPartitions(*order)
+        formatted = _per_conversation(usual, self._segments, _SEGMENT)
         if endless.n_rows == 0:
             return formatted
         spans = attach(rows, endless, how="left_semi").repartitionByRange(*order)
@@ -149,22 +150,22 @@ class ChatFormat:
         return formatted.unionByName(_per_conversation(spans, self._segments, _SEGMENT))
 
     def _segments(self, turns: Iterator[dict]) -> Iterator[dict]:
-        flattener = None
+        flattener, first = Flattener(self), 0
         for number, turn in enumerate(turns):
-            flattener = flattener or Flattener(self, segment=turn["span"] << 32 | number)
-            flattener.add_turn(turn["role"] or "", _typed(turn["parts"] or []))
+            span = turn.get("span", 0) << 32
             if flattener.length >= self.segment_chars:
-                yield flattener.result()
-                flattener = None
-        if flattener:
-            yield flattener.result()
+                yield flattener.result() | {"segment": span + first, "whole": False}
+                flattener, first = Flattener(self), number
+            flattener.add_turn(turn["role"] or "", _typed(turn["parts"] or []))
+        whole = first == 0 and "span" not in turn
+        yield flattener.result() | {"segment": span + first, "whole": whole}
 
 
 class Flattener:
     """The visitor that writes parts into one text and notes what lies where."""
 
-    def __init__(self, chat_format: ChatFormat, segment: int = 0) -> None:
-        self._format, self._segment = chat_format, segment
+    def __init__(self, chat_format: ChatFormat) -> None:
+        self._format = chat_format
         self._pieces: list[str] = []
         self._loss_spans: list[tuple[int, int]] = []
         self._attachments: list[tuple[str, str | None, int, int]] = []
@@ -199,7 +200,6 @@ class Flattener:
 
     def result(self) -> dict:
         return {
-            "segment": self._segment,
             "text": "".join(self._pieces),
             "n_turns": self._n_turns,
             "n_tokens": self._n_tokens,
@@ -221,8 +221,9 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, to prove that a training set says what its source says.
 
     ``turns_sha256`` covers the role, a line feed, the content and a line feed of every turn.
-    ``loss_chars`` and ``loss_sha256`` cover all text under the loss mask, unescaped. A digest is
-    sequential, so the segments of a conversation stream through one task, one at a time.
+    ``loss_chars`` and ``loss_sha256`` cover all text under the loss mask, unescaped. Whole
+    conversations are read where they lie. A digest is sequential, so the segments of any other
+    stream through one task, one at a time.
     """
 
     def digest(segments: Iterator[dict]) -> Iterator[dict]:
@@ -240,9 +241,10 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             totals["n_tokens"] += segment["n_tokens"]
         yield totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
-    rows = formatted.select("conv_id", "segment", "text", "loss_spans", "n_tokens")
-    in_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return _per_conversation(in_order, digest, _DIGESTS)
+    rows = formatted.select("conv_id", "segment", "whole", "text", "loss_spans", "n_tokens")
+    cut = rows.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    whole, others = (_per_conversation(one, digest, _DIGESTS) for one in (rows.where("whole"), cut))
+    return whole.unionByName(others)
 
 
 def _per_conversation(
