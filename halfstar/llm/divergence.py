@@ -27,6 +27,9 @@ _CLASSES = (
 _WORDS = r"regexp_extract_all(coalesce(text, ''), r'[^\x20\x09-\x0D]+', 0)"
 
 _FLOOD_COPIES = 100
+
+# Words longer than this are first counted by bins, which only saves work.
+_SHORT_WORD = 4
 _WORD_BINS = 4096
 
 # Up to this many repeated windows are picked out one by one; with more, all windows are sorted.
@@ -179,24 +182,23 @@ def _floods_counted_once(texts: DataFrame) -> DataFrame:
 def _common_words(texts: DataFrame, min_share: float) -> DataFrame:
     """``(lang, word, share)``, exactly and without shuffling the vocabulary.
 
-    Words are first counted by a hash bin. A common word makes its bin common, so only the words of
-    those few bins need counts of their own.
+    Short words, of which there are few, are counted one by one, and the others by a hash bin. A
+    common word makes its bin common, so a second scan is needed only if there is such a bin.
     """
-    words = texts.select("lang", *named(word=f"explode({_WORDS})"))
-    words = words.select("*", *named(bin=f"hash(word) & {_WORD_BINS - 1}"))
-    bins = (
-        words.groupBy("lang", "bin")
-        .count()
-        .select("*", *named(total="sum(count) OVER (PARTITION BY lang)"))
-        .where(f"count >= total * {double(min_share)}")
-    )
-    return (
-        attach(words, Lookup.build(bins, "lang", "bin").select("total"), how="inner")
-        .groupBy("lang", "word", "total")
-        .count()
-        .where(rf"count >= total * {double(min_share)} AND word RLIKE r'^[\p{{L}}\p{{M}}]+\z'")
-        .selectExpr("lang", "word", "count / total AS share")
+    words = texts.select("lang", *named(word=f"explode({_WORDS})")).select(
+        "*", *named(bin=f"IF(length(word) > {_SHORT_WORD}, hash(word) & {_WORD_BINS - 1}, -1)")
     )
+    counts = checkpoint(words.groupBy("lang", "bin", *named(word="IF(bin < 0, word, '')")).count())
+    totals = Lookup.build(counts.groupBy("lang").agg(*named(total="sum(count)")), "lang")
+    is_common = f"count >= total * {double(min_share)}"
+    common = attach(counts, totals).where(is_common)
+    bins = Lookup.build(common.where("bin >= 0"), "lang", "bin").select("total")
+    common = common.where("bin < 0").drop("bin")
+    if bins.n_rows:
+        by_word = attach(words, bins, how="inner").groupBy("lang", "word", "total")
+        common = common.unionByName(by_word.count().where(is_common))
+    of_letters = common.where(r"word RLIKE r'^[\p{L}\p{M}]+\z'")
+    return of_letters.selectExpr("lang", "word", "count / total AS share")
 
 
 def _with_classes(rows: DataFrame) -> DataFrame:
