@@ -62,6 +62,8 @@ def text_parts(text: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Text:
+    """Words, which stay in the formatted text."""
+
     text: str
 
     def accept(self, visitor: "Flattener") -> None:
@@ -70,6 +72,8 @@ class Text:
 
 @dataclass(frozen=True)
 class Image:
+    """A picture, which expands to a token per patch."""
+
     uri: str | None
     width: int | None
     height: int | None
@@ -80,6 +84,8 @@ class Image:
 
 @dataclass(frozen=True)
 class Audio:
+    """A recording, which expands to a token per frame."""
+
     uri: str | None
     seconds: float | None
 
@@ -89,6 +95,8 @@ class Audio:
 
 @dataclass(frozen=True)
 class Document:
+    """A file, which expands by its pages."""
+
     uri: str | None
     pages: int | None
 

@@ -113,9 +113,10 @@ class DivergenceRules:
         * ``class_distance`` and ``word_distance``, null where they are not judged;
         * ``kept``: not ``base_failed``, and no distance above its limit.
 
-        Every row gives one row, and a null text is empty. ``references`` default to those of
-        ``docs``. Where the language is null or has none, characters are compared with the whole
-        corpus and words with nothing.
+        Every row gives one row, repeated or not, so an empty table stays empty. A null text is
+        empty, a long one is measured whole, and a distance equal to its limit passes.
+        ``references`` default to those of ``docs``. Where the language is null or has none,
+        characters are compared with the whole corpus and words with nothing.
         """
         references = references or References.of(docs)
         rows = docs.select(*set_aside(docs), "lang", *named(text="coalesce(text, '')"))
