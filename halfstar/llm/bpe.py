@@ -96,9 +96,10 @@ class BacktrackingEncoder:
 
         self._length = [0] * len(self._rank)
         self._shorter: list[int | None] = [None] * len(self._rank)
-        # Read backwards, the tokens that start at a place are the matches that end there.
+        # Read backwards, the tokens that start at a place are the matches that end there. The
+        # automaton tries a state's symbols in the order they came, so single bytes are added last.
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for symbols, token in token_of.items():
+        for symbols, token in sorted(token_of.items(), key=lambda entry: len(entry[0]) == 1):
             prefixes = (symbols[:end] for end in range(len(symbols) - 1, 0, -1))
             self._shorter[token] = next((token_of[p] for p in prefixes if p in token_of), None)
             self._length[token] = len(symbols)
@@ -242,7 +243,7 @@ def _word_end(model: dict) -> str:
 
 
 def _require_supported(spec: dict) -> None:
-    model, decoder = spec["model"], spec["decoder"]
+    model, decoder, added = spec["model"], spec["decoder"], spec["added_tokens"]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
     single_bytes = [name for name in model["vocab"] if len(name) == 1]
@@ -251,7 +252,8 @@ def _require_supported(spec: dict) -> None:
         "a plain BPE model": model.get("type", "BPE") == "BPE" and not any(map(model.get, options)),
         "a token for every byte": n_covered == 256,
         "a byte-level decoder or none": decoder is None or decoder["type"] == "ByteLevel",
-        "literal added tokens": not any(t[flag] for t in spec["added_tokens"] for flag in flags),
+        "literal added tokens": not any(t[flag] for t in added for flag in flags),
+        "added tokens of one piece": not any(set(" .,") & set(t["content"]) for t in added),
     }
     if unmet := [need for need, met in needs.items() if not met]:
         raise ValueError(f"The tokenizer file must have {', '.join(unmet)}")

@@ -21,6 +21,9 @@ _BYTE_OF = {symbol: byte for byte, symbol in _SYMBOL_OF.items()}
 # The words of a byte-level file that gives no pattern of its own.
 _DEFAULT_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The words of a file that drops white space. Texts are cut where neither pattern can see it.
+_BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 # In the Latin blocks no character composes and all Unicode versions agree.
 _BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 
@@ -33,15 +36,19 @@ for _blank in (chr(point).encode() for point in range(0x3001) if chr(point).issp
 def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Short parts whose words are those of the texts, and the offsets of each text's parts.
 
-    No word reaches across a space that follows a visible character, so texts are cut there.
+    No word reaches across a space that follows a visible character, or across a full stop or comma
+    that follows a-z, so texts are cut there.
     """
     whole = texts.fill_null("").cast(pa.string())
     _, offsets, content = whole.buffers()
     bounds = np.frombuffer(offsets, np.int32)[whole.offset :][: len(whole) + 1]
     raw = np.frombuffer(content, np.uint8)
-    spaces = np.flatnonzero(raw[bounds[0] : bounds[-1]] == ord(" ")) + bounds[0]
-    cuts = spaces[~_AFTER_BLANK[raw[np.maximum(spaces - 2, 0)], raw[spaces - 1]]]
-    starts = np.sort(np.concatenate([bounds, cuts]), kind="stable").astype(np.int32)
+    own = raw[bounds[0] : bounds[-1]]
+    spaces = np.flatnonzero(own == ord(" ")) + bounds[0]
+    spaces = spaces[~_AFTER_BLANK[raw[np.maximum(spaces - 2, 0)], raw[spaces - 1]]]
+    stops = np.flatnonzero((own == ord(".")) | (own == ord(","))) + bounds[0]
+    stops = stops[(raw[stops - 1] >= ord("a")) & (raw[stops - 1] <= ord("z"))]
+    starts = np.sort(np.concatenate([bounds, spaces, stops]), kind="stable").astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
     return pieces, np.searchsorted(starts, bounds)
 
@@ -92,7 +99,7 @@ def _latin_step(step: dict) -> Callable[[str], str]:
             return str.lower
         case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
             return partial(re.compile(r"[\t-\r \x85\xa0]+").sub, " ")
-    raise ValueError(f"The tokenizer file has a normaliser that is not supported: {step}")
+    raise ValueError(f"This normaliser is not supported: {step}")
 
 
 def _word_pattern(pre_tokenizer: dict | None) -> str:
@@ -102,6 +109,6 @@ def _word_pattern(pre_tokenizer: dict | None) -> str:
         case [
             {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {"Regex": words}},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
+        ] if words == _BARE_WORDS:
             return words
-    raise ValueError(f"The tokenizer file does not make byte-level words: {pre_tokenizer}")
+    raise ValueError(f"This pre-tokenizer is not supported: {pre_tokenizer}")
