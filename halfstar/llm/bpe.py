@@ -9,11 +9,8 @@ in the length of a word, however long.
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Hashable
-from typing import Any
+from collections.abc import Callable
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,16 +18,29 @@ from pyspark.sql import DataFrame
 
 from halfstar.llm.batches import struct_udf
 from halfstar.llm.columns import with_fields
-from halfstar.llm.word_splitting import WordSplitter, cut_into_pieces, to_bytes, to_symbols
+from halfstar.llm.longest_match import LongestMatch
+from halfstar.llm.word_splitting import (
+    SYMBOLS,
+    WordSplitter,
+    cut_into_pieces,
+    is_never_cut,
+    to_bytes,
+    utf8_bytes,
+)
 
 # Added to a symbol that ends a word, in vocabularies that tell those from the others.
 _WORD_END = 0x200
 
-# Python sees each distinct piece of a slice once, so large slices pay off.
+# No byte is written as a space, so a space can part words that are encoded in one run.
+_GAP = " "
+
+# Each slice is hashed together with all remembered words, so large slices pay off.
 _SLICE_BYTES = 4 * 1024 * 1024
 
-_REMEMBERED_BYTES = 96 * 1024 * 1024
-_ENTRY_BYTES = 160
+_REMEMBERED_BYTES = 24 * 1024 * 1024
+_REMEMBERED_PAIRS = 500_000
+
+_ID_LISTS = pa.list_(pa.int32())
 
 
 class BytePairCodec:
@@ -73,13 +83,15 @@ class BytePairCodec:
 
 
 class BacktrackingEncoder:
-    """Encodes single words, written in the vocabulary's symbols."""
+    """Encodes words with the merges of a byte-level vocabulary."""
 
     def __init__(self, vocab: dict[str, int], merges: list[list[str]], word_end: str = "") -> None:
         self._word_end = word_end
         self._pair_rank = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
         self._halves = {vocab[a + b]: (vocab[a], vocab[b]) for a, b in merges}
-        self._rank = [-1] * (max(vocab.values()) + 1)
+        # The gap is a token that merges with nothing.
+        self._gap = max(vocab.values()) + 1
+        self._rank = [-1] * (self._gap + 1)
         for token, halves in self._halves.items():
             self._rank[token] = self._pair_rank[halves]
         if len(self._halves) < len(merges) or any(
@@ -93,43 +105,57 @@ class BacktrackingEncoder:
             if usable.issuperset(halves) and self._stay_apart(halves, self._rank[token]):
                 usable.add(token)
         token_of = {self._symbols(name): t for name, t in vocab.items() if t in usable}
+        token_of[_GAP] = self._gap
 
         self._length = [0] * len(self._rank)
         self._shorter: list[int | None] = [None] * len(self._rank)
-        # Read backwards, the tokens that start at a place are the matches that end there. The
-        # automaton tries a state's symbols in the order they came, so single bytes are added last.
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for symbols, token in sorted(token_of.items(), key=lambda entry: len(entry[0]) == 1):
+        for symbols, token in token_of.items():
             prefixes = (symbols[:end] for end in range(len(symbols) - 1, 0, -1))
             self._shorter[token] = next((token_of[p] for p in prefixes if p in token_of), None)
             self._length[token] = len(symbols)
-            self._automaton.add_word(symbols[::-1], token)
-        self._automaton.make_automaton()
-        self._compatible = _Memo(self._stay_apart)
-
-    def encode(self, word: str) -> list[int]:
-        """The tokens that applying the merges in order of rank would leave."""
-        symbols = self._symbols(word + self._word_end)
-        last = len(symbols) - 1
-        # The automaton lists the matches at each place from the longest to the shortest.
-        longest = dict(reversed(list(self._automaton.iter(symbols[::-1]))))
+        self._longest = LongestMatch(token_of)
+        self._compatible: dict[int, bool] = {}
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """Per word, the tokens that merging in order of rank would leave. No word may be empty."""
+        raw, bounds = utf8_bytes(words)
+        symbols, ends = SYMBOLS[raw], bounds[1:]
+        if self._word_end:
+            symbols[ends - 1] += _WORD_END
+        tokens = self._backtrack(self._longest.values(np.insert(symbols, ends, ord(_GAP))))
+        gaps = np.flatnonzero(tokens == self._gap)
+        return pa.ListArray.from_arrays(gaps - np.arange(len(gaps)), np.delete(tokens, gaps))
+
+    def _backtrack(self, longest_tokens: np.ndarray) -> np.ndarray:
+        """A gap, and then the one sequence of compatible tokens that covers all places."""
+        longest, n_places = np.append(longest_tokens, self._gap).data, len(longest_tokens)
         length, shorter, compatible = self._length, self._shorter, self._compatible
+        n_tokens = len(length)
 
-        tokens: list[int] = []
-        dead_ends = set()
-        place, token = 0, longest.get(last)
-        while place <= last:
+        tokens, dead_end = [self._gap], bytearray(n_places + 1)
+        place, token = 0, longest[0]
+        while place < n_places:
             if token is None:
-                dead_ends.add(place)
+                dead_end[place] = True
                 place -= length[tokens[-1]]
                 token = shorter[tokens.pop()]
-            elif place + length[token] in dead_ends or tokens and not compatible[tokens[-1], token]:
-                token = shorter[token]
-            else:
+                continue
+            fits = compatible.get(tokens[-1] * n_tokens + token)
+            if fits is None:
+                fits = self._tabulate(tokens[-1], token)
+            if fits and not dead_end[end := place + length[token]]:
                 tokens.append(token)
-                place += length[token]
-                token = longest.get(last - place)
-        return tokens
+                place, token = end, longest[end]
+            else:
+                token = shorter[token]
+        return np.array(tokens, np.int32)
+
+    def _tabulate(self, left: int, right: int) -> bool:
+        """Enter a pair in the table of compatibility, which starts afresh when it is full."""
+        if len(self._compatible) >= _REMEMBERED_PAIRS:
+            self._compatible.clear()
+        fits = self._compatible[left * len(self._length) + right] = self._stay_apart((left, right))
+        return fits
 
     def _symbols(self, name: str) -> str:
         stem = name.removesuffix(self._word_end)
@@ -187,55 +213,72 @@ class OffsetTable:
 
 
 class _TextEncoder:
-    """Cuts texts into special tokens and words, and remembers the ids of recent ones."""
+    """Cuts texts into pieces, and the distinct pieces into special tokens and words."""
 
     def __init__(self, spec: dict) -> None:
         model = spec["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._encoder = BacktrackingEncoder(model["vocab"], merges, _word_end(model))
-        self._special = {added["content"]: added["id"] for added in spec["added_tokens"]}
-        by_length = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
+        encoder = BacktrackingEncoder(model["vocab"], merges, _word_end(model))
+        self._words = _RememberedWords(encoder.encode)
         self._splitter = WordSplitter(spec)
-        self._pieces, self._words = _Memo(self._encode_piece), _Memo(self._encode_word)
+        self._special_at = {added["content"]: n for n, added in enumerate(spec["added_tokens"])}
+        self._special_ids = pa.array([[added["id"]] for added in spec["added_tokens"]], _ID_LISTS)
+        by_length = sorted(self._special_at, key=len, reverse=True)
+        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         pieces, bounds = cut_into_pieces(texts)
         coded = pieces.dictionary_encode()
-        packed = list(map(self._pieces.__getitem__, coded.dictionary.to_numpy(False)))
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
-        by_piece = pa.ListArray.from_arrays(offsets, ids).take(coded.indices)
-        return pa.ListArray.from_arrays(by_piece.offsets.take(bounds), by_piece.values)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        packed = []
-        for part in self._special_pattern.split(piece):
-            if part in self._special:
-                packed.append(array("i", [self._special[part]]).tobytes())
-            else:
-                packed += map(self._words.__getitem__, self._splitter.words(part))
-        return b"".join(packed)
-
-    def _encode_word(self, word: str) -> bytes:
-        return array("i", self._encoder.encode(to_symbols(word))).tobytes()
-
-
-class _Memo(dict):
-    """A table that fills itself on demand and starts afresh when it has grown too large."""
-
-    def __init__(self, compute: Callable[[Any], Any]) -> None:
-        super().__init__()
-        self._compute = compute
-        self._n_bytes = 0
-
-    def __missing__(self, key: Hashable) -> Any:
-        if self._n_bytes > _REMEMBERED_BYTES:
-            self.clear()
-            self._n_bytes = 0
-        self._n_bytes += _ENTRY_BYTES + 4 * len(key)
-        value = self[key] = self._compute(key)
-        return value
+        return _concatenated(self._encode_pieces(coded.dictionary).take(coded.indices), bounds)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        is_plain, plain_words = self._splitter.plain_words(pieces)
+        words, places, bounds = self._split(pieces.filter(~is_plain).to_pylist())
+        ids = self._words.ids(pa.concat_arrays([words, plain_words]))
+        others = _concatenated(pa.concat_arrays([self._special_ids, ids]).take(places), bounds)
+        order = np.where(is_plain, len(others) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([others, ids[len(words) :]]).take(order)
+
+    def _split(self, pieces: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The words, each part's place among special tokens and words, and the pieces' bounds."""
+        words, places, bounds, n_special = [], [], [0], len(self._special_ids)
+        for piece in pieces:
+            for part in self._special_pattern.split(piece):
+                if part in self._special_at:
+                    places.append(self._special_at[part])
+                else:
+                    start = n_special + len(words)
+                    words += self._splitter.words(part)
+                    places += range(start, n_special + len(words))
+            bounds.append(len(places))
+        return pa.array(words, pa.string()), np.array(places, np.int64), np.array(bounds)
+
+
+class _RememberedWords:
+    """Encodes only the distinct words that are new, and starts afresh when it knows too many."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
+        self._encode = encode
+        self._forget()
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        n_known = len(self._words)
+        # A dictionary is in order of first appearance, so the known words keep their places.
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[n_known:])])
+        self._words = coded.dictionary
+        found = self._ids.take(coded.indices[n_known:])
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        return found
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+
+def _concatenated(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The lists from each of ``bounds`` up to the next, as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 def _word_end(model: dict) -> str:
@@ -253,7 +296,7 @@ def _require_supported(spec: dict) -> None:
         "a token for every byte": n_covered == 256,
         "a byte-level decoder or none": decoder is None or decoder["type"] == "ByteLevel",
         "literal added tokens": not any(t[flag] for t in added for flag in flags),
-        "added tokens of one piece": not any(set(" .,") & set(t["content"]) for t in added),
+        "added tokens of one piece": all(is_never_cut(t["content"]) for t in added),
     }
     if unmet := [need for need, met in needs.items() if not met]:
         raise ValueError(f"The tokenizer file must have {', '.join(unmet)}")

@@ -2,11 +2,12 @@
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -17,6 +18,7 @@ _SYMBOL_OF = {byte: byte for byte in _PRINTABLE} | {
     for number, byte in enumerate(byte for byte in range(0x100) if byte not in _PRINTABLE)
 }
 _BYTE_OF = {symbol: byte for byte, symbol in _SYMBOL_OF.items()}
+SYMBOLS = np.array([_SYMBOL_OF[byte] for byte in range(0x100)], "<u2")
 
 # The words of a byte-level file that gives no pattern of its own.
 _DEFAULT_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -27,35 +29,53 @@ _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # In the Latin blocks no character composes and all Unicode versions agree.
 _BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 
-# By the last two bytes before a place, whether white space may end there.
-_AFTER_BLANK = np.zeros((256, 256), bool)
-for _blank in (chr(point).encode() for point in range(0x3001) if chr(point).isspace()):
-    _AFTER_BLANK[_blank[-2] if len(_blank) > 1 else slice(None), _blank[-1]] = True
+# Most pieces are one word of Western European or Russian letters, which only need their case set.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿА-яЁё]"
+
+# Signs that end a word of letters. Brackets, bars and the like are left to added tokens.
+_STOPS = '.,;:!?"#$%&*@'
+
+
+def _last_bytes(characters: Iterable[str]) -> np.ndarray:
+    """By the last two bytes before a place, whether one of ``characters`` may end there."""
+    table = np.zeros((256, 256), bool)
+    for raw in map(str.encode, characters):
+        table[raw[-2] if len(raw) > 1 else slice(None), raw[-1]] = True
+    return table
+
+
+_AFTER_BLANK = _last_bytes(filter(str.isspace, map(chr, range(0x3001))))
+_AFTER_LETTER = _last_bytes(re.findall(_PLAIN_LETTER, "".join(map(chr, range(0x800)))))
+_IS_STOP = _last_bytes(_STOPS)[0]
+
+
+def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in a row, and the offsets that bound each. A null is empty."""
+    whole = strings.fill_null("").cast(pa.string())
+    _, offsets, content = whole.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[whole.offset :][: len(whole) + 1]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Short parts whose words are those of the texts, and the offsets of each text's parts.
 
-    No word reaches across a space that follows a visible character, or across a full stop or comma
-    that follows a-z, so texts are cut there.
+    No word reaches across a space that follows a visible character, or across a stop that follows a
+    plain letter, so texts are cut there.
     """
-    whole = texts.fill_null("").cast(pa.string())
-    _, offsets, content = whole.buffers()
-    bounds = np.frombuffer(offsets, np.int32)[whole.offset :][: len(whole) + 1]
-    raw = np.frombuffer(content, np.uint8)
-    own = raw[bounds[0] : bounds[-1]]
-    spaces = np.flatnonzero(own == ord(" ")) + bounds[0]
+    raw, bounds = utf8_bytes(texts)
+    spaces = np.flatnonzero(raw == ord(" "))
     spaces = spaces[~_AFTER_BLANK[raw[np.maximum(spaces - 2, 0)], raw[spaces - 1]]]
-    stops = np.flatnonzero((own == ord(".")) | (own == ord(","))) + bounds[0]
-    stops = stops[(raw[stops - 1] >= ord("a")) & (raw[stops - 1] <= ord("z"))]
+    stops = np.flatnonzero(_IS_STOP[raw])
+    stops = stops[_AFTER_LETTER[raw[np.maximum(stops - 2, 0)], raw[stops - 1]]]
     starts = np.sort(np.concatenate([bounds, spaces, stops]), kind="stable").astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
+    pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(raw))
     return pieces, np.searchsorted(starts, bounds)
 
 
-def to_symbols(word: str) -> str:
-    """A word's UTF-8 bytes as the vocabulary writes them."""
-    return word.encode().decode("latin-1").translate(_SYMBOL_OF)
+def is_never_cut(token: str) -> bool:
+    """Whether ``cut_into_pieces`` leaves ``token`` whole in any text."""
+    return not re.search(f" |{_PLAIN_LETTER}[{_STOPS}]", token)
 
 
 def to_bytes(symbols: str) -> bytes:
@@ -76,6 +96,19 @@ class WordSplitter:
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._steps = [_latin_step(step) for step in _steps(spec["normalizer"], "normalizers")]
         self._pattern = regex.compile(_word_pattern(spec["pre_tokenizer"]))
+        self._added_words = [t["content"] for t in spec["added_tokens"] if t["content"].isalpha()]
+
+    def plain_words(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which pieces are just one word, without any added token in it, and their words."""
+        is_plain = pc.match_substring_regex(pieces, f"^ ?{_PLAIN_LETTER}+$")
+        for added in self._added_words:
+            is_plain = pc.and_not(is_plain, pc.match_substring(pieces, added))
+        words = pieces.filter(is_plain)
+        if self._pattern.pattern == _BARE_WORDS:
+            words = pc.ascii_ltrim(words, " ")
+        if str.lower in self._steps:
+            words = pc.utf8_lower(words)
+        return is_plain.to_numpy(zero_copy_only=False), words
 
     def words(self, text: str) -> list[str]:
         """The normalised words of a text."""

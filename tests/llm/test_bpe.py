@@ -6,14 +6,19 @@ import random
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from halfstar.llm import bpe
 from halfstar.llm.bpe import BacktrackingEncoder, BytePairCodec
+from halfstar.llm.longest_match import LongestMatch
 from tests.llm.support import by_id, documents, prose
 
 FRAGMENTS = [
     *"  \n\t\r\x1c\x85 　'sS.!1²ΣσİßẞÉ😀中̣́\0",
+    *',;:?"#$%&*@яЙä',
     *["the", "ing", "'ll", "aaaa", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 
@@ -30,6 +35,21 @@ def plain_merging(word, merges):
     return tokens
 
 
+@pytest.mark.parametrize("n_symbols", [0, 1, 23, 24, 25, 31, 1000])
+def test_the_longest_match_at_every_place_equals_trying_all_patterns(n_symbols):
+    draw = random.Random(n_symbols)
+    drawn = {"".join(draw.choices("aab", k=draw.randint(2, 6))) for _ in range(25)}
+    patterns = sorted(drawn | {"a", "b", "aaaaaa"})
+    automaton = LongestMatch({pattern: n for n, pattern in enumerate(patterns)})
+    text = "".join(draw.choices("aaab", k=n_symbols))
+    found = automaton.values(np.array(list(text.encode()), np.uint16))
+    assert [patterns[n] for n in found] == [
+        max((p for p in patterns if text.startswith(p, at)), key=len) for at in range(n_symbols)
+    ]
+    with pytest.raises(ValueError, match="no pattern"):
+        automaton.values(np.array([ord("c")]))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_backtracking_equals_merging_for_any_vocabulary(seed):
     draw = random.Random(seed)
@@ -40,9 +60,9 @@ def test_backtracking_equals_merging_for_any_vocabulary(seed):
             merges.append(pair)
             names.append("".join(pair))
     encoder = BacktrackingEncoder({name: n for n, name in enumerate(names)}, merges)
-    for _ in range(100):
-        word = "".join(draw.choices("aab", k=draw.randint(1, 30)))
-        assert [names[token] for token in encoder.encode(word)] == plain_merging(word, merges)
+    words = ["".join(draw.choices("aab", k=draw.randint(1, 30))) for _ in range(100)]
+    for word, tokens in zip(words, encoder.encode(pa.array(words)).to_pylist(), strict=True):
+        assert [names[token] for token in tokens] == plain_merging(word, merges)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -52,6 +72,7 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, name):
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(30))) for _ in range(1500)]
     texts += [" ".join(draw.choices(any_character, k=20)) for _ in range(100)]
     texts += [f"a{chr(point)}b !{chr(point)} 1{chr(point) * 2}  c" for point in range(0x260)]
+    texts += [f"{chr(point)} {chr(point)}a A{chr(point)}\n" for point in range(0x460)]
     texts += [None, "", prose(1, 50_000), "a" * 100_001, "".join(draw.choices("theai", k=100_000))]
     library = Tokenizer.from_file(tokenizer_file(name))
     codec = BytePairCodec(tokenizer_file(name))
@@ -60,6 +81,26 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, name):
         assert row["decoded"] == library.decode(row["ids"], skip_special_tokens=False)
 
 
+def test_forgetting_between_small_slices_changes_no_id(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "_SLICE_BYTES", 1)
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 5000)
+    monkeypatch.setattr(bpe, "_REMEMBERED_PAIRS", 9)
+    texts = [None, "", " ", "<|endoftext|>", "?", "word", "word", *map(prose, range(30))]
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    expected = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    found = by_id(BytePairCodec(path).encode(documents(spark, texts)))
+    assert [row["ids"] for row in found] == [encoding.ids for encoding in expected]
+
+
+def test_an_added_token_of_letters_is_found_inside_a_word(spark, tmp_path):
+    library, path = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), f"{tmp_path}/own.json"
+    library.add_special_tokens(["MASK"])
+    library.save(path)
+    (row,) = by_id(BytePairCodec(path).encode(documents(spark, ["MASK unMASKed mask"])))
+    assert row["ids"] == library.encode(row["text"], add_special_tokens=False).ids
+
+
 def test_decoding_gives_back_the_text_and_skips_what_is_no_token(spark):
     codec = BytePairCodec(tokenizer_file("byte_bpe_50k.json"))
     (row,) = by_id(codec.encode(documents(spark, ["Grüße,  😀\n"])))
