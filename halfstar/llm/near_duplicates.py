@@ -2,7 +2,8 @@
 
 Equal texts are merged first, so any number of copies costs one signature. The distinct texts then
 go through three steps: ``bag_minhash`` signs them, ``banding`` gathers candidates into families,
-and ``overlap`` verifies within each family. Only the texts that have a candidate are ever shuffled.
+and ``overlap`` verifies within each family. Texts without a candidate are shuffled only where the
+list of candidates or of classes is too large to broadcast.
 """
 
 from dataclasses import dataclass
@@ -56,18 +57,23 @@ class NearDuplicates:
     def drop(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class, unchanged: that with the smallest ``doc_id``.
 
-        Null ids come last, and ties are decided by content, so a repeated row stays once.
+        Null ids come last, and ties are decided by content, so a repeated row stays once. Rows
+        pass through one join; only those that tie for a place are also grouped.
         """
-        rows, classes = _keyed(docs), self._classes(docs)
-        unique = attach(rows, classes.select(), how="left_anti")
-        whole_row = f"struct({', '.join(rows.columns)})"
-        keepers = (
-            attach(rows, classes.where("stays").select("class_id"), how="inner")
-            .where("doc_id <=> class_id")
-            .groupBy("digest")
-            .agg(*named(row=f"min_by({whole_row}, md5(to_json({whole_row})))"))
-        )
-        return restored(unique.unionByName(keepers.select("row.*")), docs)
+        rows, classes = _keyed(docs), _with_ties(self._classes(docs), docs)
+        stays = "stays IS NULL OR (stays AND NOT tied AND doc_id <=> class_id)"
+        kept = attach(rows, classes).where(stays).select(*rows.columns)
+        ties = Lookup.measure(classes.rows.where("tied").select("digest", "class_id"), "digest")
+        if ties.n_rows:
+            whole_row = f"struct({', '.join(rows.columns)})"
+            winners = (
+                attach(rows, ties, how="inner")
+                .where("doc_id <=> class_id")
+                .groupBy("digest")
+                .agg(*named(row=f"min_by({whole_row}, md5(to_json({whole_row})))"))
+            )
+            kept = kept.unionByName(winners.select("row.*"))
+        return restored(kept, docs)
 
     def _classes(self, docs: DataFrame) -> Lookup:
         """``(digest, class_id, stays)`` for the distinct texts in classes of several rows."""
@@ -121,3 +127,15 @@ class NearDuplicates:
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*set_aside(docs), "doc_id", *named(digest=_DIGEST))
+
+
+def _with_ties(classes: Lookup, docs: DataFrame) -> Lookup:
+    """Add ``tied``: the text stays, but several rows may hold it under the id that stays."""
+    # Unlike the id, its hash can be joined on where the id is null.
+    ids = docs.groupBy(*named(id_hash="xxhash64(doc_id)")).agg(*named(n_rows="count(*)"))
+    repeated = Lookup.build(ids.where("n_rows > 1"), "id_hash")
+    if repeated.n_rows == 0:
+        return classes.select("class_id", "stays", tied="false")
+    found = attach(classes.rows.select("*", *named(id_hash="xxhash64(class_id)")), repeated)
+    tied = named(tied="stays AND n_rows IS NOT NULL")
+    return Lookup.build(found.select(*classes.rows.columns, *tied), "digest")
