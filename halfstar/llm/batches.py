@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,19 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 256 * 1024
 _ROW_BYTES = 256
 
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 * 1024 * 1024
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python a few megabytes at a time, unless the session names a size itself.
+
+    Spark's default suits short rows. With documents, each task holds several copies of a batch of
+    tens of megabytes, outside the JVM's heap and again in Python.
+    """
+    if spark.conf.get(BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(BATCH_BYTES_KEY, _BATCH_BYTES)
+
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts or lists, of about ``size`` bytes or elements plus one value at most."""
@@ -45,6 +58,9 @@ def struct_udf(
                 found = compute(*(column[rows] for column in columns))
                 arrays = [pa.array(found[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        # A worker outlives its task, and would otherwise keep its peak memory through later jobs.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     udf = F.arrow_udf(over_batches, struct)
     return lambda *columns: udf(F.struct(*columns))
