@@ -10,6 +10,7 @@ drop no row, and every stage reads texts of any length whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.batches import use_small_batches
 from halfstar.llm.boilerplate import without_boilerplate
 from halfstar.llm.bpe import BytePairCodec
 from halfstar.llm.decontamination import decontaminate
@@ -22,6 +23,7 @@ from halfstar.sources.scratch import stage
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble no language that ``lang`` names."""
+    use_small_batches(spark)
     return LanguageModel.fit(docs).keep_recognised(docs)
 
 
@@ -32,16 +34,19 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies. Null texts all stay."""
+    use_small_batches(spark)
     return NearDuplicates().drop(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote the folder's ``benchmark``. Null and empty texts stay."""
+    use_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ``ids``, and a digest of what they decode to. A null text has no tokens."""
+    use_small_batches(spark)
     encoded = BytePairCodec(default_tokenizer()).round_trip(docs)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     decoded = F.sha2("decoded", 256).alias("decoded_sha256")
