@@ -10,7 +10,7 @@ from halfstar.operators.rankings import first_unrated
 from halfstar.plans.common import usable_ratings
 from halfstar.plans.recommendations import factor_recommendations
 from halfstar.sources.tables import load_table
-from tests.support import ratings_frame, sample_data, tuples
+from tests.support import ratings_frame, sample_data, settings, tuples
 
 
 @pytest.mark.parametrize("page_size", [4, 10, 1000])
@@ -48,6 +48,26 @@ def test_paged_factor_search_finds_the_best_scores(spark, odd_data):
         assert tuples(lists.drop("title")) == expected
 
 
+def test_a_larger_catalogue_takes_no_more_jobs(spark):
+    ratings = ratings_frame(spark, [(n % 5, n % 7, 1 + n % 4) for n in range(20)])
+    model = FactorModel.fit(ratings, FactorSettings(rank=2, iterations=1))
+    context = spark.sparkContext
+
+    def n_jobs(n_movies):
+        movies = spark.range(n_movies).selectExpr("id AS item_id", "string(id) AS title")
+        context.setLocalProperty("spark.jobGroup.id", f"catalogue of {n_movies}")
+        try:
+            # Adaptive plans start a job per stage, and their stages depend on timing.
+            with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+                assert len(recommend_by_factors(model, ratings, movies, 5, 4).collect()) == 25
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"catalogue of {n_movies}"))
+
+    # The tracker may not have heard of the very last job yet.
+    assert 0 < n_jobs(1200) <= n_jobs(12) + 1
+
+
 def test_every_user_gets_ten_unrated_catalogue_movies(spark):
     data_dir = sample_data("sf0.001")
     lists = factor_recommendations(spark, data_dir).toPandas()
