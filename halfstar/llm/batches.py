@@ -30,13 +30,17 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_KEY, _BATCH_BYTES)
 
 
+def runs(sizes: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of neighbours whose ``sizes`` add up to about ``size``, plus one of them at most."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=-1)).tolist()
+    return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
+
+
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts or lists, of about ``size`` bytes or elements plus one value at most."""
     is_list = pa.types.is_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    ends = np.cumsum(lengths.fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)
-    starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
+    return runs(lengths.fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES, size)
 
 
 def struct_udf(
@@ -48,6 +52,13 @@ def struct_udf(
     arguments are sliced by the size of the first, so a worker's memory follows the longest single
     value and not the size of Spark's batches.
     """
+    return streaming_udf(lambda *columns: [compute(*columns)], fields, size)
+
+
+def streaming_udf(
+    compute: Callable[..., Iterable[Mapping[str, Any]]], fields: str, size: int
+) -> Callable[..., Column]:
+    """Like ``struct_udf``, for results so large that ``compute`` gives a few rows at a time."""
     struct = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(struct))
 
@@ -55,9 +66,9 @@ def struct_udf(
         for batch in batches:
             columns = batch.flatten()
             for rows in slices(columns[0], size):
-                found = compute(*(column[rows] for column in columns))
-                arrays = [pa.array(found[field.name], field.type) for field in arrow_fields]
-                yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+                for found in compute(*(column[rows] for column in columns)):
+                    arrays = [pa.array(found[field.name], field.type) for field in arrow_fields]
+                    yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
         # A worker outlives its task, and would otherwise keep its peak memory through later jobs.
         pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
