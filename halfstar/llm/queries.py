@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
+from halfstar.llm.alignment import TokenAligner, score_links
 from halfstar.llm.boilerplate import MAX_RATIO, MIN_PAGES, strip_boilerplate
 from halfstar.llm.bpe import BytePairCodec
 from halfstar.llm.chat import ChatFormat, conversation_digests, text_parts
@@ -14,7 +15,10 @@ from halfstar.llm.divergence import DivergenceRules
 from halfstar.llm.language import LanguageModel
 from halfstar.llm.licenses import scan_licenses
 from halfstar.llm.near_duplicates import NearDuplicates
+from halfstar.llm.personal_data import find_personal_data
+from halfstar.llm.personal_parsers import BASE_KINDS
 from halfstar.llm.quality import QualityModel
+from halfstar.llm.source_audit import SourceAudit
 from halfstar.llm.tables import in_fold, read_documents, read_table
 from halfstar.llm.toxicity import ToxicityTrainer
 
@@ -151,9 +155,84 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
+def token_alignment(
+    spark: SparkSession, data_dir: str, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """Per document, how two tokenizers' tokens line up and how usual its links are."""
+    aligner = TokenAligner(
+        a_path or tokenizer_file("byte_bpe_50k.json"),
+        b_path or tokenizer_file("piece_bpe_32k.model"),
+    )
+    counts = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
+    digest = named(groups_sha256="IF(n_groups = 0, '', sha2(groups, 256))")
+    aligned = aligner.align(read_documents(spark, data_dir)).select(*counts, *digest, "links")
+    return score_links(aligned).select(*counts, "n_best", "count_sum", "groups_sha256")
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the four basic kinds of personal data, and all spans."""
+
+    def listed(findings: str) -> str:
+        spans = f"transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end))"
+        return f"array_join({spans}, ',')"
+
+    basic = tuple(kind.name for kind in BASE_KINDS)
+    counts = {f"n_{k}": f"bigint(size(filter(findings, f -> f.kind = '{k}')))" for k in basic}
+    base = listed(f"filter(findings, f -> f.kind IN {basic})")
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id", *named(**counts, base_sha256=f"sha2({base}, 256)", spans=listed("findings"))
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance from every other source and its most overused terms."""
+    return SourceAudit().report(read_documents(spark, data_dir))
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS n, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                         'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+words AS MATERIALIZED (
+    SELECT n, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs),
+kept AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 2)
+                           // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+    FROM words GROUP BY lang, term HAVING count(DISTINCT n) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+shares AS MATERIALIZED (
+    SELECT lang, source, term, held, q, 1 + 1000000000::HUGEINT * (coalesce(held, 0) + 2)
+               // sum(coalesce(held, 0) + 2) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS held FROM words GROUP BY ALL)
+        USING (lang, source, term)),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN distances USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE held > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 10"""
+
+
 def default_tokenizer() -> str:
     """The word-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer_file("word_bpe_49k.json")
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import queries
+from halfstar.llm.alignment import TokenAligner, score_links
 from halfstar.llm.boilerplate import strip_boilerplate
 from halfstar.llm.bpe import BytePairCodec
 from halfstar.llm.decontamination import find_contamination
@@ -17,6 +18,7 @@ from halfstar.llm.divergence import DivergenceRules
 from halfstar.llm.language import LanguageModel
 from halfstar.llm.licenses import scan_licenses
 from halfstar.llm.near_duplicates import NearDuplicates
+from halfstar.llm.personal_data import find_personal_data, redact
 from halfstar.llm.quality import QualityModel
 from halfstar.llm.tables import read_table
 from halfstar.llm.toxicity import ToxicityTrainer
@@ -33,9 +35,13 @@ NAMES = [
     "near_duplicate_classes",
     "boilerplate_removal",
     "license_scan",
+    "token_alignment",
+    "personal_data_scan",
 ]
 WITH_SQL = [name for name in NAMES if hasattr(queries, f"{name.upper()}_SQL")]
 
+ALIGNER = TokenAligner(*map(queries.tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+
 OPERATORS = {
     "contamination": lambda docs, other: find_contamination(docs, other("benchmark")),
     "divergence": lambda docs, other: DivergenceRules().apply(docs),
@@ -46,9 +52,27 @@ OPERATORS = {
     "duplicates": lambda docs, other: NearDuplicates().classify(docs),
     "boilerplate": lambda docs, other: strip_boilerplate(docs),
     "licenses": lambda docs, other: scan_licenses(docs),
+    "alignment": lambda docs, other: score_links(ALIGNER.align(docs)),
+    "personal data": lambda docs, other: find_personal_data(docs),
+    "redaction": lambda docs, other: redact(docs),
+}
+# For each operator, an input column with the name of one of its results.
+NAMESAKES = {
+    "contamination": "n_words",
+    "divergence": "kept",
+    "toxicity": "Score",
+    "language": "lang_pred",
+    "tokens": "ids",
+    "quality": "Score",
+    "duplicates": "class_id",
+    "boilerplate": "n_lines",
+    "licenses": "licenses",
+    "alignment": "n_best",
+    "personal data": "Findings",
+    "redaction": "n_redacted",
 }
-RESULT_NAMES = "n_words Score kept ids class_id n_lines licenses lang_pred".split()
-WORKING_NAMES = "doc digest found host lines words label size node rest toxic a.b `c`".split()
+RESULT_NAMES = sorted({*NAMESAKES.values(), "links", "groups"})
+WORKING_NAMES = "doc digest found host lines words label size node rest toxic row_no a.b `c`".split()
 
 
 def side_by_side(action, names):
@@ -111,6 +135,7 @@ def test_results_replace_their_namesakes_and_other_columns_pass(name, beside_cla
     found = beside_clashes[name].result()
     assert len({column.lower() for column in found.column_names}) == found.num_columns
     assert all(found[column].unique().to_pylist() == ["mine"] for column in WORKING_NAMES)
+    assert "mine" not in found[NAMESAKES[name].lower()].to_pylist()
 
 
 @pytest.mark.parametrize(
