@@ -15,6 +15,7 @@ from halfstar.operators.stratified import TEST_SHARE
 from halfstar.operators.trials import DEFAULT_GRID
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, unpack_folder
 from halfstar.sources.filesystem import matching_paths
+from halfstar.sources.folders import InputFolder
 from halfstar.sources.lines import parse_movie_lines, read_lines
 from halfstar.sources.scratch import releasing_staged_tables
 from halfstar.sources.store import Store
@@ -35,23 +36,28 @@ def import_dataset(
 
     ``ratings`` holds every usable line, numbered from 1 by user, item, time and rating, so the ids
     do not depend on the order of lines or files. ``movies`` holds, per id, the line with the
-    smallest title and then genres. ``rejected_rating_lines``, ``rejected_movie_lines`` and, given
-    archives, ``problems`` say what was set aside, and why.
+    smallest title and then genres. ``rejected_rating_lines``, ``rejected_movie_lines``,
+    ``skipped_files`` and, given archives, ``problems`` say what was set aside, and why.
     """
     if not (archive_folder or ratings_folder):
         raise ValueError("Need a folder of archives, a folder of rating files, or both")
     if matching_paths(spark, f"{data_dir}/{{ratings,movies}}.parquet"):
         raise FileExistsError(f"{data_dir} has tables of its own, which would hide imported ones")
 
-    tables = {}
-    rating_lines = [read_lines(spark, ratings_folder)] if ratings_folder else []
-    no_lines = spark.range(0).selectExpr("string(NULL) AS line")
-    movie_lines = [read_lines(spark, movies_folder) if movies_folder else no_lines]
+    tables, skipped, rating_lines = {}, [], []
+    movie_lines = [spark.range(0).selectExpr("string(NULL) AS file", "string(NULL) AS line")]
+    for location, found in ((ratings_folder, rating_lines), (movies_folder, movie_lines)):
+        if location:
+            folder = InputFolder(spark, location)
+            found.append(read_lines(folder))
+            skipped.append(folder.skipped())
     if archive_folder:
         unpacked = unpack_folder(spark, archive_folder)
         rating_lines.append(unpacked.lines(RATINGS_MEMBER).drop("member"))
         movie_lines.append(unpacked.lines(MOVIES_MEMBER).drop("member"))
         tables["problems"] = unpacked.problems
+        skipped.append(unpacked.skipped_files)
+    tables["skipped_files"] = _stacked(skipped)
 
     accepted, tables["rejected_rating_lines"] = sort_rating_lines(_stacked(rating_lines))
     # Equal rows may take their numbers in any order; this one lets a flood of them span tasks.

@@ -9,6 +9,7 @@ from halfstar.operators.ratings import member_totals
 from halfstar.operators.split import holdout
 from halfstar.operators.stratified import TEST_SHARE
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, unpack_folder
+from halfstar.sources.folders import InputFolder
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines, read_lines
 from halfstar.sources.scratch import releasing_staged_tables, stage
 from halfstar.sources.store import Store
@@ -33,8 +34,8 @@ class SplitCheckError(RuntimeError):
 def ingest_archives(spark: SparkSession, archive_folder: str, output_folder: str) -> Store:
     """Store the valid ratings of a folder of zip files, replacing those of an earlier run.
 
-    The store has three tables. ``ratings`` carry the title and genres of their own archive's first
-    line for the movie. ``rejected_lines`` and ``problems`` say what was set aside, and why.
+    Its ``ratings`` carry the title and genres of their own archive's first line for the movie.
+    ``rejected_lines``, ``problems`` and ``skipped_files`` say what was set aside, and why.
     """
     unpacked = unpack_folder(spark, archive_folder)
     accepted, rejected = sort_rating_lines(unpacked.lines(RATINGS_MEMBER).drop("member"))
@@ -47,6 +48,7 @@ def ingest_archives(spark: SparkSession, archive_folder: str, output_folder: str
             "ratings": attach(accepted, catalogue),
             "rejected_lines": rejected,
             "problems": unpacked.problems,
+            "skipped_files": unpacked.skipped_files,
         }
     )
     return store
@@ -58,11 +60,13 @@ def ingest_text_export(
 ) -> Store:
     """Store the valid ratings of unpacked text files, replacing those of an earlier run.
 
-    The store has ``ratings``, ``rejected_rating_lines`` and ``rejected_movie_lines``. Files have no
-    order, so of several lines for a movie the one with the smallest title, then genres, counts.
+    The store has ``ratings``, ``rejected_rating_lines``, ``rejected_movie_lines`` and
+    ``skipped_files``. Files have no order, so of several lines for a movie the one with the
+    smallest title, then genres, counts.
     """
-    accepted, rejected = sort_rating_lines(read_lines(spark, ratings_folder))
-    movies = parse_movie_lines(read_lines(spark, movies_folder))
+    rating_files, movie_files = (InputFolder(spark, f) for f in (ratings_folder, movies_folder))
+    accepted, rejected = sort_rating_lines(read_lines(rating_files))
+    movies = parse_movie_lines(read_lines(movie_files))
     catalogue = Lookup.build(choose_movies(movies, "struct(title, genres)", "item_id"), "item_id")
     unidentified = movies.where("item_id IS NULL").selectExpr("file", "line", "'no_item' AS reason")
     store = Store(spark, output_folder)
@@ -71,6 +75,7 @@ def ingest_text_export(
             "ratings": attach(accepted.drop("file"), catalogue),
             "rejected_rating_lines": rejected,
             "rejected_movie_lines": unidentified,
+            "skipped_files": rating_files.skipped().union(movie_files.skipped()),
         }
     )
     return store

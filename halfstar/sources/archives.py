@@ -1,87 +1,94 @@
 """Text members of zip archives.
 
 A zip member can only be inflated from its start, so that is all the Python step does. It cuts the
-text into small blocks of whole lines, which are staged as Parquet; from there on the lines of even
-one huge archive are split and parsed by many tasks, in the JVM.
+text into small blocks, which are staged as Parquet; from there on the lines of even one huge
+archive are split, joined and parsed by many tasks, in the JVM.
+
+A large archive is never held whole. Its directory is fetched first, and then each wanted member's
+own bytes stream through a task of their own.
 """
 
-import io
-import struct
-import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import quote
+from itertools import batched, groupby
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.sql import named
-from halfstar.functions.text import file_name
-from halfstar.sources.filesystem import matching_uris
+from halfstar.operators.lookup import Lookup, attach
+from halfstar.sources.folders import InputFolder
+from halfstar.sources.ranges import ByteRanges
 from halfstar.sources.scratch import checkpoint_measuring, stage
+from halfstar.sources.zip_members import TAIL_BYTES, Archive, Chunk, Content, MissingBytes
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
-_ZIP_NAMES = "*.[zZ][iI][pP]"
+# A row of Spark holds 2 GiB, and that of a line's pieces needs some of it to number them.
+MAX_LINE_BYTES = 2**31 - 2**23
+
+_IS_ZIP = "endswith(lower(file), '.zip')"
 
-# A task inflates about this many bytes of small archives.
+# A task inflates about this many bytes of archives, or else one member.
 _BYTES_PER_TASK = 32 * 1024 * 1024
 
-# Text is cut into blocks, sent to the JVM in batches, and staged in small row groups.
-_BLOCK_CHARS = 16 * 1024
+# Blocks are sent to the JVM in batches, and staged in small row groups.
 _BLOCKS_PER_BATCH = 256
 _ROW_GROUP_BYTES = 2 * 1024 * 1024
 
-_CHECK_BYTES = 1024 * 1024
-
-# A line travels as one value, and neither Arrow nor Spark has a value above 2 GiB.
-_MAX_LINE_CHARS = 256 * 1024 * 1024
-
-# Two records of the zip format, with only the fields that are needed here: the end record's comment
-# length, and a member's flags, compressed size, name length and extra length.
-_END_SIGNATURE, _END_RECORD, _END_BYTES = b"PK\x05\x06", "<20xH", 22
-_MEMBER_SIGNATURE, _MEMBER_HEADER, _HEADER_BYTES = b"PK\x03\x04", "<6xH10xI4xHH", 30
-_SIZE_COMES_LATER = 0x08
-
+# A ``reading`` is one member of one archive, whatever ids and names the archives share.
 _BLOCK_SCHEMA = pa.schema(
     {
+        "reading": pa.int64(),
         "archive_id": pa.int64(),
         "file_name": pa.string(),
         "member": pa.string(),
         "first_line_no": pa.int64(),
+        "piece_no": pa.int64(),
         "text": pa.string(),
         "problem": pa.string(),
+        "retracts": pa.bool_(),
     }
 )
+_RANGE_SCHEMA = pa.schema(
+    {"path": pa.string(), "member": pa.string(), "start": pa.int64(), "stop": pa.int64()}
+)
 
 # A file called "<number>.zip" has that number as its id; any other has a hash of its name.
 _ARCHIVE_ID = r"""coalesce(
-    try_cast(regexp_extract(file_name, r'\A(0|-?[1-9][0-9]*)\.zip\z', 1) AS BIGINT),
-    xxhash64(file_name))"""
-
-
-class StorageError(RuntimeError):
-    """An archive's bytes could not be fetched, which says nothing about the archive."""
+    try_cast(regexp_extract(file, r'\A(0|-?[1-9][0-9]*)\.zip\z', 1) AS BIGINT), xxhash64(file))"""
 
 
 @dataclass(frozen=True)
 class UnpackedArchives:
-    """The text of the wanted members, and what kept some of them from being read."""
+    """The text of the wanted members, and what kept some of them from being read.
+
+    ``blocks`` hold whole lines. ``long_lines``, if there are any, were joined from pieces.
+    """
 
     blocks: DataFrame
+    long_lines: DataFrame | None
     problems: DataFrame
 
     def lines(self, member: str | None = None) -> DataFrame:
         """``(archive_id, member, line_no, line)`` of one member name, or of all."""
-        blocks = self.blocks if member is None else self.blocks.where(F.col("member") == member)
-        return blocks.selectExpr(
+        lines = self.blocks.selectExpr(
             "archive_id", "member", "first_line_no", r"posexplode(split(text, '\n')) AS (pos, line)"
         ).selectExpr("archive_id", "member", "first_line_no + pos AS line_no", "line")
+        if self.long_lines is not None:
+            lines = lines.unionByName(self.long_lines)
+        return lines if member is None else lines.where(F.col("member") == member)
+
+
+@dataclass(frozen=True)
+class UnpackedFolder(UnpackedArchives):
+    """The same for a folder, with the ``(file, reason)`` of all else that lies in it."""
+
+    skipped_files: DataFrame
 
 
 def unpack_archives(
@@ -92,212 +99,169 @@ def unpack_archives(
     Lines end at LF, CRLF or CR, and bytes that are not UTF-8 become U+FFFD. A member that cannot
     be read whole gives no lines and one row ``(archive_id, file_name, member, reason)`` among the
     problems: 'empty_archive', 'unreadable_archive', 'missing_member' or 'damaged_member'. A line
-    of over 256 Mi characters keeps its number but is listed there too, as 'oversized_line'.
-
-    A row with a ``uri`` in place of its content is streamed from there.
+    that no Spark row can hold keeps its number but is listed there too, as 'oversized_line'.
     """
-    uri = "uri" if "uri" in archives.columns else "CAST(NULL AS STRING) AS uri"
-    inflated = archives.selectExpr("archive_id", "file_name", "content", uri).mapInArrow(
-        lambda batches: _unpack(batches, members), from_arrow_schema(_BLOCK_SCHEMA)
-    )
-    blocks = stage(inflated, _ROW_GROUP_BYTES)
-    problems = blocks.where("problem IS NOT NULL").selectExpr(
-        "archive_id", "file_name", "member", "problem AS reason"
-    )
-    return UnpackedArchives(blocks, problems)
+    return _assemble(_inflate_loaded(archives, members))
 
 
 def unpack_folder(
     spark: SparkSession,
     folder: str,
     members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER),
-    max_loaded_bytes: int = 256 * 1024 * 1024,
-) -> UnpackedArchives:
-    """``unpack_archives`` for the ``*.zip`` files of a folder.
+    max_loaded_bytes: int = 64 * 1024 * 1024,
+) -> UnpackedFolder:
+    """``unpack_archives`` for the ``*.zip`` files in a folder and its subfolders.
 
-    Files above ``max_loaded_bytes`` are never held in memory, and Spark's readers pass over names
-    that start with ``_`` or ``.``. Tasks stream both kinds through PyArrow, which must then be able
-    to reach the folder's file system. Either way gives the same lines and problems.
+    Executors read all of them through the session's file systems: whole up to ``max_loaded_bytes``,
+    and by byte ranges above. Either way gives the same lines and problems.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _ZIP_NAMES).load(folder)
-    found = _identify(files.selectExpr("_metadata.file_path AS uri", "length", "content"))
-    too_large = f"length > {int(max_loaded_bytes)}"
-    sizes, totals = checkpoint_measuring(
-        found.drop("content").hint("rebalance"),
-        n_bytes="coalesce(sum(length), 0)",
-        n_large=f"count_if({too_large})",
+    source = InputFolder(spark, folder)
+    files = source.files()
+    is_large = f"{_IS_ZIP} AND size > {int(max_loaded_bytes)}"
+    is_small = f"{_IS_ZIP} AND size <= {int(max_loaded_bytes)}"
+    small_bytes, large_bytes, n_empty = files.selectExpr(
+        *(f"coalesce(sum(size) FILTER (WHERE {kind}), 0)" for kind in (is_small, is_large)),
+        f"count_if({_IS_ZIP} AND size = 0)",
+    ).first()
+
+    def n_tasks(n_bytes: int) -> int:
+        return max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+
+    def identified(rows: DataFrame) -> DataFrame:
+        return rows.select("*", *named(archive_id=_ARCHIVE_ID, file_name="file"))
+
+    loaded = source.read("binaryFile", "content").where(is_small).coalesce(n_tasks(small_bytes))
+    if n_empty:
+        empty = files.where(f"{_IS_ZIP} AND size = 0")
+        loaded = loaded.unionByName(empty, allowMissingColumns=True)
+    blocks = _inflate_loaded(identified(loaded), members)
+    if large_bytes:
+        ranges, large = ByteRanges.of(source, files, is_large), identified(files.where(is_large))
+        blocks = blocks.union(_inflate_ranges(ranges, large, members, n_tasks(large_bytes)))
+
+    found = _assemble(blocks)
+    others = files.where(f"NOT {_IS_ZIP}").selectExpr("file", "'not_a_zip' AS reason")
+    skipped = others.union(source.skipped())
+    return UnpackedFolder(found.blocks, found.long_lines, found.problems, skipped)
+
+
+def _inflate_loaded(archives: DataFrame, members: Sequence[str]) -> DataFrame:
+    def readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Archive]]:
+        for row in _rows(batches):
+            data = row.pop("content") or b""
+            archive = Archive(Content(len(data), [Chunk(0, data)]))
+            yield from ((row | {"member": member}, archive) for member in members)
+
+    return archives.select("archive_id", "file_name", "content").mapInArrow(
+        lambda batches: _block_batches(readings(batches)), from_arrow_schema(_BLOCK_SCHEMA)
     )
-    n_tasks = max(spark.sparkContext.defaultParallelism, totals["n_bytes"] // _BYTES_PER_TASK)
-    archives = found.where(f"NOT {too_large}").drop("uri").coalesce(n_tasks)
-    if totals["n_large"]:
-        streamed = sizes.where(too_large).repartitionByRange(totals["n_large"], "uri")
-        archives = archives.unionByName(streamed, allowMissingColumns=True)
-    if hidden := matching_uris(spark, f"{folder}/[_.]{_ZIP_NAMES}"):
-        streamed = _identify(_listing(spark, hidden)).repartitionByRange(len(hidden), "uri")
-        archives = archives.unionByName(streamed, allowMissingColumns=True)
-    unpacked = unpack_archives(archives, members)
-
-    # Spark lists files of length zero but gives them no row.
-    empty = (
-        _identify(_listing(spark, files.inputFiles()))
-        .join(sizes, "file_name", "left_anti")
-        .select("archive_id", "file_name", F.explode(F.lit(list(members))).alias("member"))
-        .withColumn("reason", F.lit("empty_archive"))
-    )
-    return UnpackedArchives(unpacked.blocks, unpacked.problems.unionByName(empty))
 
 
-def _listing(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+def _inflate_ranges(
+    ranges: ByteRanges, archives: DataFrame, members: Sequence[str], n_tasks: int
+) -> DataFrame:
+    """Per member, a task gets the archive's directory, its own row, and the member's bytes."""
 
+    def readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Archive]]:
+        for _, rows in groupby(_rows(batches), lambda row: (row["path"], row["member"])):
+            directory = []
+            while (row := next(rows))["data"] is not None:
+                directory.append(_chunk(row))
+            yield row, Archive(Content(row["size"], directory, map(_chunk, rows)))
 
-def _identify(files: DataFrame) -> DataFrame:
-    with_names = files.select("*", *named(file_name=file_name("uri")))
-    return with_names.select("*", *named(archive_id=_ARCHIVE_ID))
+    directories, contents = _locate(ranges, archives, members)
+    each_member = F.explode(F.lit(list(members))).alias("member")
+    wishes = directories.select("*", each_member, F.lit(0).alias("turn")).unionByName(
+        contents.withColumn("turn", F.lit(2))
+    )
+    own_rows = archives.select("*", each_member, F.lit(1).alias("turn"))
+    return (
+        ranges.fetch(wishes)
+        .unionByName(own_rows, allowMissingColumns=True)
+        .repartition(n_tasks, "path", "member")
+        .sortWithinPartitions("path", "member", "turn", "offset")
+        .mapInArrow(lambda rows: _block_batches(readings(rows)), from_arrow_schema(_BLOCK_SCHEMA))
+    )
 
 
-class _Content(io.RawIOBase):
-    """An archive's bytes, which behave alike in memory and in any file system.
+def _locate(
+    ranges: ByteRanges, archives: DataFrame, members: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The byte ranges of the archives' directories, and those of their members.
 
-    Damage sends a reader to any offset. Only offsets inside the file reach the storage, so an error
-    from there is never the archive's fault.
+    The tail of a file holds most directories whole. For a longer one, its task names what it lacks
+    and gets that too in another pass, of which there are two at most.
     """
 
-    def __init__(self, file: pa.NativeFile) -> None:
-        self._file, self._position = file, 0
-        self.size = file.size()
+    def read_directory(chunks: pa.Table) -> pa.Table:
+        rows = chunks.to_pylist()
+        try:
+            archive = Archive(Content(rows[0]["size"], map(_chunk, rows)))
+            found = [(member, *span) for member in members for span in archive.ranges(member)]
+        except MissingBytes as missing:
+            found = [(None, *missing.args)]
+        listed = [dict(zip(_RANGE_SCHEMA.names, (rows[0]["path"], *one))) for one in found]
+        return pa.Table.from_pylist(listed, _RANGE_SCHEMA)
+
+    sizes = archives.select("path", "size")
+    wishes = sizes.select("path", *named(start=f"size - {TAIL_BYTES}", stop="size"))
+    while True:
+        by_archive = ranges.fetch(wishes.join(sizes, "path")).groupBy("path")
+        answers, open_wishes = checkpoint_measuring(
+            by_archive.applyInArrow(read_directory, from_arrow_schema(_RANGE_SCHEMA)),
+            n="count_if(member IS NULL)",
+        )
+        if not open_wishes["n"]:
+            return wishes, answers
+        wishes = wishes.union(answers.where("member IS NULL").drop("member"))
+
+
+def _assemble(inflated: DataFrame) -> UnpackedArchives:
+    """Store the blocks, withdraw those of damaged members, and join the pieces of long lines."""
+    seen = Observation()
+    counts = named(n_retracted="count_if(retracts)", n_pieces="count(piece_no)")
+    sized = inflated.observe(seen, *counts).select("*", *named(n_bytes="octet_length(text)"))
+    stored = stage(sized, _ROW_GROUP_BYTES)
+    origin = "archive_id", "file_name", "member"
+    problems = stored.where("problem IS NOT NULL").selectExpr(*origin, "problem AS reason")
+
+    blocks = stored.where("problem IS NULL")
+    if seen.get["n_retracted"]:
+        retracted = Lookup.build(stored.where("retracts").select("reading"), "reading")
+        blocks = attach(blocks, retracted, how="left_anti")
+    if not seen.get["n_pieces"]:
+        return UnpackedArchives(blocks, None, problems)
+
+    line = "reading", "first_line_no"
+    pieces = blocks.where("piece_no IS NOT NULL")
+    sizes = pieces.groupBy(*line, *origin).agg(*named(n_bytes="sum(n_bytes)"))
+    oversized = Lookup.build(sizes.where(f"n_bytes > {MAX_LINE_BYTES}"), *line)
+    long_lines = (
+        attach(pieces, oversized.select(), how="left_anti")
+        .repartition(*line)
+        .groupBy(*line, "archive_id", "member")
+        .agg(*named(line="array_join(sort_array(collect_list(struct(piece_no, text))).text, '')"))
+        .selectExpr("archive_id", "member", "first_line_no AS line_no", "line")
+    )
+    problems = problems.union(oversized.rows.selectExpr(*origin, "'oversized_line'"))
+    return UnpackedArchives(blocks.where("piece_no IS NULL"), long_lines, problems)
+
 
-    def seekable(self) -> bool:
-        return True
+def _block_batches(readings: Iterable[tuple[dict, Archive]]) -> Iterator[pa.RecordBatch]:
+    numbered = enumerate(readings, start=TaskContext.get().partitionId() << 33)
+    blocks = (
+        origin | block._asdict() | {"reading": number}
+        for number, (origin, archive) in numbered
+        for block in archive.blocks(origin["member"])
+    )
+    for some in batched(blocks, _BLOCKS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some, _BLOCK_SCHEMA)
 
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        position = offset + (0, self._position, self.size)[whence]
-        if position < 0:
-            raise OSError("Offset before the start of the archive")
-        self._position = position
-        return position
 
-    def read(self, size: int = -1) -> bytes:
-        data = self.read_at(self._position, self.size if size < 0 else size)
-        self._position += len(data)
-        return data
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows are large, so only one at a time leaves its batch."""
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
 
-    def read_at(self, offset: int, size: int) -> bytes:
-        size = min(size, self.size - offset)
-        try:
-            return self._file.read_at(size, offset) if size > 0 else b""
-        except OSError as error:
-            raise StorageError(str(error)) from error
-
-
-class _Block(NamedTuple):
-    member: str
-    first_line_no: int | None = None
-    text: str | None = None
-    problem: str | None = None
-
-
-def _unpack(batches: Iterable[pa.RecordBatch], members: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        for archive in batch.to_pylist():
-            with _open(archive.pop("content"), archive.pop("uri")) as file:
-                for block in _read_archive(_Content(file), members):
-                    pending.append(archive | block._asdict())
-                    if len(pending) == _BLOCKS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
-                        pending = []
-    yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
-
-
-def _open(content: bytes | None, uri: str | None) -> pa.NativeFile:
-    if uri is None:
-        return pa.BufferReader(content or b"")
-    ascii_uri = quote(uri.replace("s3a://", "s3://", 1), safe="%/:@")
-    file_system, path = pyarrow.fs.FileSystem.from_uri(ascii_uri)
-    return file_system.open_input_file(path)
-
-
-def _read_archive(content: _Content, members: Sequence[str]) -> Iterator[_Block]:
-    archive = _whole_archive(content)
-    if archive is None:
-        problem = "unreadable_archive" if content.size else "empty_archive"
-        yield from (_Block(member, problem=problem) for member in members)
-        return
-    first_entries = {e.filename.rpartition("/")[2]: e for e in reversed(archive.infolist())}
-    for member in members:
-        if member not in first_entries:
-            yield _Block(member, problem="missing_member")
-        elif not _is_intact(archive, first_entries[member]):
-            yield _Block(member, problem="damaged_member")
-        else:
-            yield from _read_member(archive, first_entries[member], member)
-
-
-def _whole_archive(content: _Content) -> zipfile.ZipFile | None:
-    """The archive, unless it is no zip or is cut short in a way that ``zipfile`` overlooks."""
-    try:
-        archive = zipfile.ZipFile(content)
-    except Exception as error:
-        _raise_unless_damage(error)
-        return None
-    start = min((entry.header_offset for entry in archive.infolist()), default=archive.start_dir)
-    return None if _comment_is_cut(content) or _inside_member(content, start) else archive
-
-
-def _comment_is_cut(content: _Content) -> bool:
-    longest = _END_BYTES + 2**16
-    tail = content.read_at(max(content.size - longest, 0), longest)
-    at = tail.rfind(_END_SIGNATURE, 0, len(tail) - _END_BYTES + len(_END_SIGNATURE))
-    (comment_bytes,) = struct.unpack_from(_END_RECORD, tail, at)
-    return at + _END_BYTES + comment_bytes > len(tail)
-
-
-def _inside_member(content: _Content, start: int) -> bool:
-    """Whether the zip found at ``start`` is only a member of an outer one that has lost its end."""
-    offset = 0
-    while offset < start:
-        header = content.read_at(offset, _HEADER_BYTES)
-        if len(header) < _HEADER_BYTES or not header.startswith(_MEMBER_SIGNATURE):
-            return False
-        flags, *sizes = struct.unpack(_MEMBER_HEADER, header)
-        if flags & _SIZE_COMES_LATER:
-            return True
-        offset += _HEADER_BYTES + sum(sizes)
-    return offset > start > 0
-
-
-def _is_intact(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
-    """The checksum is known only at a member's end, so it takes a pass before any line is given."""
-    try:
-        with archive.open(entry) as stream:
-            while stream.read(_CHECK_BYTES):
-                pass
-    except Exception as error:
-        _raise_unless_damage(error)
-        return False
-    return True
-
-
-def _raise_unless_damage(error: Exception) -> None:
-    """Bad bytes can raise nearly anything; trouble with memory or storage must fail the task."""
-    if isinstance(error, StorageError | MemoryError):
-        raise error
-
-
-def _read_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, member: str) -> Iterator[_Block]:
-    line_no = 1
-    with io.TextIOWrapper(archive.open(entry), encoding="utf-8", errors="replace") as stream:
-        while text := stream.read(_BLOCK_CHARS):
-            whole_lines = text[: text.rfind("\n") + 1]
-            last = text[len(whole_lines) :] + stream.readline(_MAX_LINE_CHARS + 1)
-            oversized = len(last) - last.endswith("\n") > _MAX_LINE_CHARS
-            if text := whole_lines if oversized else whole_lines + last:
-                text = text.removesuffix("\n")
-                yield _Block(member, line_no, text)
-                line_no += text.count("\n") + 1
-            if oversized:
-                while last and not last.endswith("\n"):
-                    last = stream.readline(_BLOCK_CHARS)
-                yield _Block(member, problem="oversized_line")
-                line_no += 1
+
+def _chunk(row: dict) -> Chunk:
+    return Chunk(row["offset"], row["data"])

@@ -1,11 +1,43 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import io
 import uuid
-from contextlib import closing
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+# Hadoop's settings for reading every file below some folders as one split of single bytes.
+_BYTE_BY_BYTE = {
+    "fixedlengthinputformat.record.length": "1",
+    "mapreduce.input.fileinputformat.input.dir.recursive": "true",
+    "mapreduce.input.fileinputformat.split.minsize": str(2**62),
+}
+
+_WRITE_BYTES = 1024 * 1024
+
+
+class Entry(NamedTuple):
+    """A file or folder, by its full name and by the same with a URI's escapes."""
+
+    path: str
+    uri: str
+    is_file: bool
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system and its absolute path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -14,11 +46,24 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
-    """The files that match a glob pattern, as URIs in the form of ``DataFrame.inputFiles``."""
+def matching_entries(spark: SparkSession, pattern: str) -> list[Entry]:
+    """The files and folders that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
-    found = file_system.globStatus(path) or []
-    return [status.getPath().toUri().toString() for status in found if status.isFile()]
+    found = ((status.getPath(), status.isFile()) for status in file_system.globStatus(path) or [])
+    return [Entry(name.toString(), name.toUri().toString(), is_file) for name, is_file in found]
+
+
+def count_input_files(scan: DataFrame) -> int:
+    """The number of files that Spark has listed for a scan."""
+    return len(scan._jdf.inputFiles())
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """Their ``uri`` as a table. Unlike ``DataFrame.inputFiles``, this takes no call per file."""
+    spark = scan.sparkSession
+    uris = _java(spark, "org.apache.hadoop.util.StringUtils").join(" ", scan._jdf.inputFiles())
+    listed = pa.array(uris.split(" ") if uris else [], pa.string())
+    return spark.createDataFrame(pa.table({"uri": listed}))
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
@@ -27,14 +72,30 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
-def first_bytes(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
-    """The start of a file's content, decompressed if its name calls for that."""
-    file_system, path = _resolve(spark, unquote(uri))
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(file_system.getConf()).getCodec(path)
-    stream = file_system.open(path)
-    with closing(stream if codec is None else codec.createInputStream(stream)) as content:
-        return bytes(content.readNBytes(n_bytes))
+def first_bytes(
+    spark: SparkSession, roots: Sequence[str], n_bytes: int, options: Mapping[str, str]
+) -> DataFrame:
+    """``(path, place, byte)`` of the start of each visible file under ``roots``, decompressed.
+
+    Each file is a partition of its own, and its task stops after ``n_bytes``. That takes the part
+    of a limit that applies within partitions, which the DataFrame API does not offer by itself.
+    """
+    folders = ",".join(map(_java(spark, "org.apache.hadoop.util.StringUtils").escapeString, roots))
+    settings = _hadoop_settings(spark)
+    settings.set("mapreduce.input.fileinputformat.inputdir", folders)
+    for key, value in {**_BYTE_BY_BYTE, **options}.items():
+        settings.set(key, value)
+    names = "mapreduce.lib.input.FixedLengthInputFormat", "io.LongWritable", "io.BytesWritable"
+    classes = [_java(spark, f"org.apache.hadoop.{name}")._java_lang_class for name in names]
+    records = spark._jsc.newAPIHadoopRDD(settings, *classes).values()
+    rows = DataFrame(spark._jsparkSession.createDataFrame(records, classes[-1]), spark).selectExpr(
+        "input_file_name() AS path",
+        "monotonically_increasing_id() AS place",
+        "substring(bytes, 1, 1) AS byte",
+    )
+    within_partitions = rows.limit(n_bytes)._jdf.queryExecution().analyzed().child()
+    datasets = getattr(_java(spark, "org.apache.spark.sql.classic.Dataset$"), "MODULE$")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, within_partitions), spark)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -43,23 +104,62 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
-class TemporaryFolder:
-    """A new folder inside ``parent``, which is removed when the application ends at the latest."""
+class NewFile(io.RawIOBase):
+    """A binary file to write, which must not exist yet."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.location = f"{parent}/halfstar-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        file_system, path = _resolve(spark, location)
+        self._stream = file_system.create(path, False)
+
+    def writable(self) -> bool:
+        return True
+
+    def write(self, data: bytes) -> int:
+        view = memoryview(data)
+        for start in range(0, len(view), _WRITE_BYTES):
+            self._stream.write(bytes(view[start : start + _WRITE_BYTES]))
+        return len(view)
+
+    def close(self) -> None:
+        if not self.closed:
+            super().close()
+            self._stream.close()
+
+
+class NewFolder:
+    """A folder with a random name that this object creates inside ``parent``, and may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._file_system, self._path = _resolve(spark, self.location)
         if self._file_system.exists(self._path):
             raise FileExistsError(self.location)
         self._file_system.mkdirs(self._path)
-        self._file_system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Remove it now."""
-        self._file_system.delete(self._path, True)
+        if not self._file_system.delete(self._path, True) and self._file_system.exists(self._path):
+            raise OSError(f"Could not remove {self.location}")
         self._file_system.cancelDeleteOnExit(self._path)
 
 
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent, "halfstar")
+        self._file_system.deleteOnExit(self._path)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(_hadoop_settings(spark)), path
+
+
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    """A copy of the configuration that the session's own readers use."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

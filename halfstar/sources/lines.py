@@ -1,43 +1,35 @@
 """The two headerless, ``::``-separated text formats. Nothing in them is quoted or escaped."""
 
 from codecs import BOM_UTF8
-from urllib.parse import unquote
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
-from halfstar.functions.text import decimal_number, file_name, whole_number
+from halfstar.functions.text import decimal_number, whole_number
 from halfstar.functions.times import from_epoch_seconds
-from halfstar.session import map_concurrently
-from halfstar.sources.filesystem import first_bytes
+from halfstar.operators.lookup import Lookup, attach
+from halfstar.sources.folders import InputFolder
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file, line)`` for every line of the UTF-8 text files in a folder.
+def read_lines(folder: InputFolder) -> DataFrame:
+    """``(file, line)`` for every line of a folder's UTF-8 text files, compressed or not.
 
     A byte order mark is part of its line wherever that line stands. Spark drops one that opens a
-    file, so it is put back.
+    file, so tasks first probe three bytes of each file, and the marks they find are joined back.
     """
-    text = spark.read.text(folder)
-    lines = text.select(
-        *named(file="_metadata.file_name", line="value"),
-        *named(uri="_metadata.file_path", start="_metadata.file_block_start"),
-    )
-    uris = text.inputFiles()
-    openings = map_concurrently(spark, lambda uri: first_bytes(spark, uri, len(BOM_UTF8)), uris)
-    marked = [unquote(uri.rpartition("/")[2]) for uri, b in zip(uris, openings) if b == BOM_UTF8]
-    if not marked:
+    lines = folder.read("text", "value AS line", "_metadata.file_block_start AS start")
+    openings = folder.openings(len(BOM_UTF8)).where(F.col("opening") == F.lit(BOM_UTF8))
+    marks = openings.select(*named(split="xxhash64(path, 0L)", mark="string(opening)"))
+    marks = Lookup.build(marks, "split")
+    if marks.n_rows == 0:
         return lines.select("file", "line")
-
-    opens_marked_file = F.expr(file_name("uri")).isin(marked) & F.expr("start = 0")
-    line = "IF(place = min(place) OVER (PARTITION BY uri), concat('\\uFEFF', line), line)"
-    restored = (
-        lines.where(opens_marked_file)
-        .withColumn("place", F.monotonically_increasing_id())
-        .select("file", *named(line=line))
-    )
-    return lines.where(~opens_marked_file).select("file", "line").union(restored)
+    lines = lines.select("file", "line", *named(split="xxhash64(path, start)"))
+    keyed = lines.mapInArrow(_key_first_lines, "file string, line string, split bigint")
+    return attach(keyed, marks).select("file", *named(line="concat(coalesce(mark, ''), line)"))
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -74,3 +66,13 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
             genres="coalesce(get(fields, 2), '')",
         ),
     )
+
+
+def _key_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave ``split`` only on the first line of each split. Rows come in the order of reading."""
+    previous = None
+    for batch in filter(len, batches):
+        splits = batch["split"].to_numpy()
+        follows = np.append(splits[0] == previous, splits[1:] == splits[:-1])
+        previous = splits[-1]
+        yield batch.drop_columns("split").append_column("split", pa.array(splits, mask=follows))

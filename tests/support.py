@@ -3,6 +3,7 @@
 import io
 import os
 import re
+import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -125,6 +126,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def mounted(spark: SparkSession, folder: Path) -> Iterator[str]:
+    """A name for a local folder that only Hadoop can open, and only with the session's settings."""
+    table = uuid.uuid4().hex
+    with settings(spark, {f"fs.viewfs.mounttable.{table}.link./data": folder.as_uri()}):
+        yield f"viewfs://{table}/data"
+
+
 def zipped(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A zip archive with the given members, in their order."""
     buffer = io.BytesIO()

@@ -2,6 +2,7 @@
 
 import random
 import zipfile
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.plans.loading import scan_zip_member
 from halfstar.sources.archives import unpack_archives, unpack_folder
-from tests.support import frame, plain_lines, sample_data, tuples, zipped
+from tests.support import frame, mounted, plain_lines, sample_data, settings, tuples, zipped
 
 
 def unpack(spark, *contents):
@@ -104,14 +105,78 @@ def test_an_archive_that_is_cut_anywhere_gives_no_lines(spark):
     assert tuples(lines.select("archive_id", "line")) == [(1, "outer"), (2, "inner"), (3, "inner")]
 
 
-def test_a_line_too_long_for_one_value_is_listed_and_spares_the_others(spark, monkeypatch):
-    monkeypatch.setattr("halfstar.sources.archives._MAX_LINE_CHARS", 20_000)
-    texts = ["a", "x" * 20_001, "y" * 20_000, "", "z" * 90_000]
+def test_a_line_too_long_for_one_row_is_listed_and_spares_the_others(spark, monkeypatch):
+    monkeypatch.setattr("halfstar.sources.archives.MAX_LINE_BYTES", 80_000)
+    texts = ["a", "x" * 80_001, "é" * 40_000, "", "é" * 40_001]
     unpacked = unpack(spark, zipped({"ratings.dat": "\n".join(texts), "movies.dat": ""}))
     assert [row[2:] for row in tuples(unpacked.lines())] == [(1, "a"), (3, texts[2]), (4, "")]
     assert tuples(unpacked.problems.select("reason")) == [("oversized_line",)] * 2
 
 
+def test_lines_of_any_length_around_a_block_are_joined_again(spark):
+    lengths = [n * 16 * 1024 + more for n in (1, 2, 3) for more in (-1, 0, 1)]
+    texts = [
+        f"{start}{'😀' * length}{end}"
+        for length in lengths
+        for start, end in (("", ""), ("", "\r\n"), ("a\n", "\rb"), ("\n", "\n\n" + "c" * length))
+    ]
+    contents = [zipped({"ratings.dat": text}) for text in texts]
+    expected = [line for n, c in enumerate(contents, start=1) for line in plain_lines(n, c)]
+    assert tuples(unpack(spark, *contents).lines()) == expected
+
+
+def test_a_line_of_over_256_mebibytes_is_returned(spark):
+    line = b"0123456789abcdefg" * 2**24
+    lines = unpack(spark, zipped({"ratings.dat": b"a\n" + line + b"\nb"})).lines()
+    found = tuples(lines.selectExpr("line_no", "octet_length(line)", "crc32(line)"))
+    assert found == [(n, len(one), zlib.crc32(one)) for n, one in enumerate([b"a", line, b"b"], 1)]
+
+
+def test_late_damage_withdraws_only_its_own_member_even_if_ids_repeat(spark):
+    whole = zipped({"ratings.dat": "r\n" * 20_000 + "x" * 50_000 + "end"}, zipfile.ZIP_STORED)
+    rows = [(1, "same.zip", content) for content in (whole.replace(b"end", b"END"), whole)]
+    lines = unpack_archives(frame(spark, "archives", rows)).lines()
+    assert tuples(lines) == list(plain_lines(1, whole))
+
+
+def test_a_mounted_folder_reads_alike_whole_and_by_ranges(spark, tmp_path):
+    draw = random.Random(2)
+    ratings = {"x/ratings.dat": draw.randbytes(700_000).hex("\n", 40)}
+    members = {"noise": draw.randbytes(600_000), **ratings, "movies.dat": "m\r" * 200_000}
+    plain, stored = zipped(members), zipped(members, zipfile.ZIP_STORED)
+    crowded = zipped({"ratings.dat": "first", **{f"{n:0400}": "" for n in range(3000)}})
+    nested = zipped({"old.zip": plain}, zipfile.ZIP_STORED)
+    contents = [
+        plain,
+        stored,
+        crowded,
+        b"\xef\xbb\xbf" + plain,
+        b"\xef\xbb\xbf",
+        plain[:-2] + b"\x01\x00\n",
+        plain[:-10] + (1_200_000).to_bytes(4, "little") + plain[-6:],
+        stored[:1_900_000] + b"?" + stored[1_900_001:],
+        nested[: nested.index(b"PK\x05\x06") + 22],
+    ]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.zip").write_bytes(content)
+    expected = sorted(line for n, c in enumerate(contents[:-1]) for line in plain_lines(n, c))
+
+    small_splits = {"spark.sql.files.maxPartitionBytes": "500000"}
+    with mounted(spark, tmp_path) as folder, settings(spark, small_splits):
+        whole, by_ranges = (unpack_folder(spark, folder, max_loaded_bytes=n) for n in (10**8, 0))
+        for unpacked in (whole, by_ranges):
+            lines = unpacked.lines().toArrow()
+            assert sorted(zip(*lines.to_pydict().values())) == expected
+    assert tuples(whole.problems) == tuples(by_ranges.problems)
+    problems = by_ranges.problems.where("member = 'ratings.dat'").select("archive_id", "reason")
+    assert dict(tuples(problems)) == {
+        4: "unreadable_archive",
+        6: "unreadable_archive",
+        7: "damaged_member",
+        8: "unreadable_archive",
+    }
+
+
 @pytest.mark.parametrize("max_loaded_bytes", [10**6, 1])
 def test_folder_of_loaded_or_streamed_files(spark, tmp_path, max_loaded_bytes):
     for name in ("12.zip", "012.zip", "a b+c%20é.zip", "_b é.zip", ".c.zip", "notes.txt"):
@@ -127,3 +192,4 @@ def test_folder_of_loaded_or_streamed_files(spark, tmp_path, max_loaded_bytes):
         ("no bytes.zip", "empty_archive"),
         ("page.ZIP", "unreadable_archive"),
     ]
+    assert tuples(unpacked.skipped_files) == [("notes.txt", "not_a_zip")]

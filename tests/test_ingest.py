@@ -112,6 +112,15 @@ def test_a_line_with_a_byte_order_mark_is_set_aside_wherever_it_stands(spark, tm
     assert tuples(store.read("rejected_rating_lines").drop("file")) == [(lines[0], "no_user")]
 
 
+def test_an_export_accounts_for_every_file_whatever_its_name(spark, tmp_path):
+    files = {"a": b"1::5::4::0", "_b.dat": b"2::5::4::0", "c._COPYING_": b"3::5", "_SUCCESS": b"{}"}
+    sources = folder_of(tmp_path / "r", files), folder_of(tmp_path / "m", {".m": b"5::T::G"})
+    store = ingest.ingest_text_export(spark, *sources, f"{tmp_path}/out")
+    assert tuples(store.read("ratings").select("user_id", "title")) == [(1, "T"), (2, "T")]
+    assert tuples(store.read("skipped_files")) == [("c._COPYING_", "still_copying")]
+    assert store.read("rejected_rating_lines").isEmpty()
+
+
 def test_prepared_sets_pass_checks_that_faulty_ones_fail(spark, archive_folder, tmp_path):
     sets = ingest.prepare_train_test(spark, archive_folder, str(tmp_path))
     ingested = Store(spark, f"{tmp_path}/ingested").read("ratings")
