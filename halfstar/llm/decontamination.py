@@ -2,41 +2,36 @@
 
 Both sides are normalised alike: A-Z is lowered, and a word is a run of ASCII letters, digits and
 characters beyond ASCII. The patterns are all windows of consecutive benchmark words. Documents are
-scanned where they lie, once, whatever the number of patterns.
+scanned where they lie, once, whatever the size of the benchmark.
 """
 
 import math
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import named
 from halfstar.llm.batches import struct_udf
+from halfstar.llm.byte_words import WordRule
 from halfstar.llm.columns import restored, set_aside, with_fields
-from halfstar.operators.lookup import Lookup, attach
-from halfstar.sources.scratch import checkpoint, checkpoint_measuring
+from halfstar.llm.word_automaton import WordAutomaton
+from halfstar.sources.scratch import checkpoint_measuring
 
 WINDOW_WORDS = 10
 
-# An automaton takes up to some 50 bytes per pattern byte in every Python worker.
-AUTOMATON_BYTES = 4_000_000
+# The benchmark text that is compiled at once. Its automaton is about twenty times as large.
+AUTOMATON_BYTES = 16 * 1024 * 1024
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_NORMAL_BYTES = bytes(b if re.match(_WORD, chr(b)) else 0x20 for b in range(256)).lower()
+_WORDS = WordRule("[0-9A-Za-z]")
+_SCANNING_BYTES = 4 * 1024 * 1024
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _FIELDS = (
     f"n_words bigint, n_hit bigint, item_ids array<string>, word_spans {_SPANS}, spans {_SPANS}"
 )
 
-Span = tuple[int, int]
-
 
 def find_contamination(
     docs: DataFrame,
@@ -60,10 +55,10 @@ def find_contamination(
     an id marks words but is not listed. An empty benchmark hits nothing, and no documents give no
     rows. Texts of any length are scanned whole.
 
-    Patterns of more than ``automaton_bytes`` are dealt over several automata, at the price of one
-    more scan of the documents for each. The result is the same.
+    The driver compiles about ``automaton_bytes`` of benchmark text at a time. A larger benchmark
+    gives an automaton in several parts, which all run in the same scan and give the same result.
     """
-    scanned = _scanned(docs, _patterns(benchmark, item_texts, window), automaton_bytes)
+    scanned = _scanned(docs, _compile(benchmark, item_texts, window, automaton_bytes), window)
     added = scanned.schema["found"].dataType.names
     return restored(scanned, docs, **{name: f"found.{name}" for name in added})
 
@@ -76,117 +71,70 @@ def decontaminate(
     automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds nothing."""
-    scanned = _scanned(docs, _patterns(benchmark, item_texts, window), automaton_bytes)
+    scanned = _scanned(docs, _compile(benchmark, item_texts, window, automaton_bytes), window)
     return restored(scanned.where("found.n_hit = 0"), docs)
 
 
-def _patterns(benchmark: DataFrame, item_texts: Sequence[str], window: int) -> DataFrame:
-    """Distinct ``(item_id, pattern)``. A space at either end makes a pattern match whole words."""
+def _compile(
+    benchmark: DataFrame, item_texts: Sequence[str], window: int, automaton_bytes: int
+) -> list[str]:
+    """Build and share the automaton, one part after another, and give the parts' names."""
     if window < 1:
         raise ValueError("A window needs at least one word")
-    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
-    words = F.regexp_extract_all(F.translate("text", capitals, capitals.lower()), F.lit(_WORD), 0)
     texts = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*item_texts)).alias("text")
     )
-    windows = f"""explode(transform(
-        sequence(1, greatest(size(words) - {window} + 1, 1)),
-        start -> concat(' ', array_join(slice(words, start, {window}), ' '), ' ')))"""
-    return (
-        with_fields(texts, F.struct(words.alias("words")))
-        .where("size(words) > 0")
-        .select("item_id", *named(pattern=windows))
-        .distinct()
-    )
-
-
-def _scanned(docs: DataFrame, patterns: DataFrame, automaton_bytes: int) -> DataFrame:
-    """Each row set aside, and in the struct ``found`` what all patterns together find in it."""
-    patterns, size = checkpoint_measuring(patterns, n_bytes="sum(octet_length(pattern))")
-    n_shards = max(1, math.ceil((size["n_bytes"] or 0) / automaton_bytes))
-    last, *others = (
-        patterns.where(f"pmod(xxhash64(pattern, item_id), {n_shards}) = {shard}")
-        for shard in range(n_shards)
-    )
-    rows = docs.select(*set_aside(docs), "text", F.md5("text").alias("digest"))
-    if not others:
-        found = _scan(last, "text")
-    else:
-        rows = attach(rows, _findings_by_text(rows, others))
-        found = _scan(last, "text", F.from_json("earlier", f"array<struct<{_FIELDS}>>"))
-    return with_fields(rows, F.struct(found.alias("found")))
-
-
-def _findings_by_text(rows: DataFrame, shards: list[DataFrame]) -> Lookup:
-    """Per distinct text with hits, one finding per shard; the shards are loaded one at a time."""
-    findings = None
-    for shard in shards:
-        found = with_fields(rows, F.struct(_scan(shard, "text").alias("found")))
-        hits = checkpoint(found.where("found.n_hit > 0").select("digest", "found").distinct())
-        findings = hits if findings is None else findings.unionByName(hits)
-    by_text = findings.groupBy("digest").agg(*named(earlier="to_json(collect_list(found))"))
-    return Lookup.build(by_text, "digest")
-
-
-def _scan(patterns: DataFrame, *columns: Column | str) -> Column:
-    """The findings in a text column, merged with those in a second column if there is one."""
-    automaton = patterns.sparkSession.sparkContext.broadcast(_automaton(patterns.collect()))
-
-    def scan(texts: pa.Array, earlier: pa.Array | None = None) -> dict[str, list]:
-        known = [None] * len(texts) if earlier is None else earlier.to_pylist()
-        found = [
-            _findings(automaton.value, text or "", findings or [])
-            for text, findings in zip(texts.to_pylist(), known)
-        ]
-        return {name: [row[name] for row in found] for name in found[0]}
-
-    return struct_udf(scan, _FIELDS)(*columns)
-
-
-def _automaton(patterns: Iterable[tuple[str | None, str]]) -> ahocorasick.Automaton:
-    """An automaton over UTF-8 bytes that gives each pattern's number of words and its items."""
-    items_of = defaultdict(list)
-    for item_id, pattern in patterns:
-        items_of[pattern] += [] if item_id is None else [item_id]
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in items_of.items():
-        key = pattern.encode().decode("latin-1")
-        automaton.add_word(key, (key.count(" ") - 1, tuple(item_ids)))
-    automaton.make_automaton()
-    return automaton
-
-
-def _findings(automaton: ahocorasick.Automaton, text: str, earlier: list[dict]) -> dict:
-    words = text.encode().translate(_NORMAL_BYTES).split()
-    normal = b" %b " % b" ".join(words)
-    matches = list(automaton.iter(normal.decode("latin-1"))) if len(automaton) else []
-
-    hits = [(span["start"], span["end"]) for found in earlier for span in found["word_spans"]]
-    item_ids = {item_id for found in earlier for item_id in found["item_ids"]}
-    if matches:
-        # A match ends on a space, and the n-th space follows the n-th word.
-        spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == 0x20)
-        ends = np.searchsorted(spaces, [offset for offset, _ in matches]).tolist()
-        for end, (_, (n_words, items)) in zip(ends, matches):
-            hits.append((end - n_words, end))
-            item_ids.update(items)
-
-    word_spans = _merged(hits)
-    places = [word.span() for word in re.finditer(_WORD, text)] if word_spans else []
-    return {
-        "n_words": len(words),
-        "n_hit": sum(end - start for start, end in word_spans),
-        "item_ids": sorted(item_ids),
-        "word_spans": word_spans,
-        "spans": [(places[start][0], places[end - 1][1]) for start, end in word_spans],
-    }
-
-
-def _merged(spans: list[Span]) -> list[Span]:
-    merged: list[Span] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
+    texts, size = checkpoint_measuring(texts.distinct(), n_bytes="sum(octet_length(text))")
+    n_parts, names = math.ceil((size["n_bytes"] or 0) / automaton_bytes), []
+    for part in range(n_parts):
+        items = texts.where(f"pmod(xxhash64(item_id, text), {n_parts}) = {part}").toArrow()
+        item_ids, contents = (column.combine_chunks() for column in items.columns)
+        words = _WORDS.split(contents)
+        names.append(WordAutomaton.build(words, item_ids, window).share(texts.sparkSession))
+    return names
+
+
+def _scanned(docs: DataFrame, part_names: list[str], window: int) -> DataFrame:
+    """Each row set aside, and in the struct ``found`` what the automaton finds in it."""
+
+    def scan(texts: pa.Array) -> dict[str, Sequence]:
+        return _findings([WordAutomaton.open(name) for name in part_names], texts, window)
+
+    found = struct_udf(scan, _FIELDS, _SCANNING_BYTES)("text")
+    return with_fields(docs.select(*set_aside(docs), "text"), F.struct(found.alias("found")))
+
+
+def _findings(parts: list[WordAutomaton], texts: pa.Array, window: int) -> dict[str, Sequence]:
+    words = _WORDS.split(texts)
+    coded, firsts = words.values.dictionary_encode(), words.offsets.to_numpy()
+    opens = np.zeros(len(coded) + 1, bool)
+    opens[firsts] = True
+
+    longest = np.zeros(len(coded), np.int32)
+    items: dict[int, set[str]] = {}
+    for part in parts:
+        states = part.scan(coded, opens[:-1], window)
+        lengths = part.matched[states]
+        np.maximum(longest, lengths, out=longest)
+        for text in np.unique(np.searchsorted(firsts, np.flatnonzero(lengths), "right") - 1):
+            found = part.items_at(states[firsts[text] : firsts[text + 1]])
+            items.setdefault(int(text), set()).update(found)
+
+    results = {name: [[]] * len(texts) for name in ("item_ids", "word_spans", "spans")}
+    results |= {"n_words": np.diff(firsts), "n_hit": np.zeros(len(texts), np.int64)}
+    for text, item_ids in items.items():
+        starts, ends = _passages(longest[firsts[text] : firsts[text + 1]])
+        word_starts, word_ends = _WORDS.places(texts[text].as_buffer().to_pybytes())
+        results["n_hit"][text] = (ends - starts).sum()
+        results["item_ids"][text] = sorted(item_ids)
+        results["word_spans"][text] = list(zip(starts, ends))
+        results["spans"][text] = list(zip(word_starts[starts], word_ends[ends - 1]))
+    return results
+
+
+def _passages(longest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of words inside any match, given the longest match that ends at each word."""
+    places = np.arange(len(longest))
+    earliest_start = np.minimum.accumulate((places + 1 - longest)[::-1])[::-1]
+    edges = np.flatnonzero(np.diff(earliest_start <= places, prepend=False, append=False))
+    return edges[::2], edges[1::2]

@@ -1,12 +1,13 @@
 """Made-up prose and small document tables for the tests of the text operators."""
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 # Two invented languages: their function words, then their syllables.
@@ -57,6 +58,18 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, "documents", [(n, text, "aa", "site") for n, text in enumerate(texts)])
 
 
+def counting_reads(docs: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them all later jobs have read."""
+    n_read = docs.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return docs.mapInArrow(count, docs.schema), n_read
+
+
 def by_id(rows: DataFrame) -> list[dict]:
     """A result's rows in the order of ``doc_id``."""
     return rows.toArrow().sort_by("doc_id").to_pylist()

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from halfstar.llm.decontamination import decontaminate, find_contamination
-from tests.llm.support import by_id, documents, frame, prose
+from tests.llm.support import by_id, counting_reads, documents, frame, prose
 
 
 def plain_words(text):
@@ -27,7 +27,7 @@ def plain_search(text, items, window):
     return len(words), len(hit), sorted(str(item_id) for item_id in found - {None})
 
 
-@pytest.mark.parametrize("automaton_bytes", [1_000_000, 400])
+@pytest.mark.parametrize("automaton_bytes", [1_000_000, 400, 60])
 def test_matches_a_plain_search_with_one_automaton_or_several(spark, automaton_bytes):
     draw = random.Random(1)
 
@@ -70,3 +70,34 @@ def test_nine_words_are_clean_and_ten_are_found_at_the_end_of_a_long_text(spark)
 def test_an_empty_benchmark_hits_nothing(spark):
     docs = documents(spark, ["a b", None])
     assert decontaminate(docs, frame(spark, "benchmark", [])).count() == 2
+
+
+@pytest.mark.parametrize("window", [1, 2, 7])
+def test_overlapping_patterns_are_found_across_the_lanes_of_a_scan(spark, window):
+    draw = random.Random(window)
+    items = [(n, " ".join(draw.choices("abc", k=draw.randrange(4, 12)))) for n in range(12)]
+    texts = [" ".join(draw.choices("abcd", [9, 9, 9, 1], k=n)) for n in range(0, 400, 13)]
+    benchmark = frame(spark, "benchmark", items)
+    found = by_id(find_contamination(documents(spark, texts), benchmark, window=window))
+    assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in found] == [
+        plain_search(text, items, window) for text in texts
+    ]
+
+
+def test_a_benchmark_of_ten_megabytes_takes_one_scan(spark):
+    draw = random.Random(2)
+    vocabulary = [f"w{number}" for number in range(50_000)]
+    items = [(n, " ".join(draw.choices(vocabulary, k=75))) for n in range(20_000)]
+    assert sum(len(text) for _, text in items) > 10_000_000
+    texts = [f"{prose(n)} {' '.join(items[n * 500][1].split()[: 9 + n % 2])}" for n in range(40)]
+    docs, n_read = counting_reads(documents(spark, texts))
+    found = by_id(find_contamination(docs, frame(spark, "benchmark", items)))
+    assert [row["item_ids"] for row in found] == [[str(n * 500)] * (n % 2) for n in range(40)]
+    assert n_read.value == len(texts)
+
+
+def test_all_parts_of_an_automaton_run_in_the_same_scan(spark):
+    benchmark = frame(spark, "benchmark", [(n, prose(n, 20)) for n in range(9)])
+    docs, n_read = counting_reads(documents(spark, [prose(n, 20) for n in range(12)]))
+    kept = by_id(decontaminate(docs, benchmark, automaton_bytes=300))
+    assert ([row["doc_id"] for row in kept], n_read.value) == ([9, 10, 11], 12)
