@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql import array, bigints, double, doubles, named
 from halfstar.llm.columns import let, restored, set_aside, with_fields
+from halfstar.llm.copies import marked, one_per_text, repeated_texts
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.sources.scratch import checkpoint
 
@@ -26,7 +27,9 @@ _CLASSES = (
 )
 _WORDS = r"regexp_extract_all(coalesce(text, ''), r'[^\x20\x09-\x0D]+', 0)"
 
-_FLOOD_COPIES = 100
+# A text gives one value of each class's kind, its share, and then its words as one further kind.
+_WORD_KIND = len(_CLASSES) + 1
+_IS_WORD = f"kind = {_WORD_KIND} AND lang IS NOT NULL"
 
 # Words longer than this are first counted by bins, which only saves work.
 _SHORT_WORD = 4
@@ -52,28 +55,33 @@ class References:
     def of(
         cls, docs: DataFrame, common_share: float = 0.005, min_documents: int = 10
     ) -> "References":
-        """Learn from every row, for the languages with ``min_documents`` texts or more.
+        """Learn from every distinct text, for the languages with ``min_documents`` texts or more.
 
         A class's share is its median over the documents, which junk does not move. A common word is
         made of letters and is at least ``common_share`` of the language's words, so a language has
-        at most ``1 / common_share`` of them. The last word share is that of all other words. A text
-        with over a hundred copies counts once.
+        at most ``1 / common_share`` of them. The last word share is that of all other words.
+
+        A text counts once per language, so no number of copies makes it the language's reference.
         """
-        texts = _floods_counted_once(docs.select("lang", "text").where("text <> ''"))
-        # Shares in thousandths give the exact median at most 1001 counters per class.
-        shares = (f"int(classes[{k}] * 1000 / n_chars + 0.5)" for k in range(len(_CLASSES) + 1))
-        medians = array(f"percentile({share}, 0.5)" for share in shares)
+        rows = marked(docs.where("text <> ''"), lang="lang", text="text")
+        values = _shares_and_words(one_per_text(rows, repeated_texts(rows)))
+        by_value = values.groupBy("lang", "kind", "bin", *named(value="IF(bin < 0, value, '')"))
+        counts = checkpoint(by_value.count())
+
+        median = "percentile(int(value), 0.5, count)"
         typical = checkpoint(
-            _with_classes(texts)
-            .rollup("lang")
-            .agg(*named(overall="grouping(lang) = 1", n="count(*)", medians=medians))
+            counts.where(f"kind < {_WORD_KIND}")
+            .groupingSets([["kind", "lang"], ["kind"]], "kind", "lang")
+            .agg(*named(overall="grouping(lang) = 1", n="sum(count)", median=median))
             .where(f"n >= {int(min_documents)}")
+            .groupBy("lang", "overall")
+            .agg(*named(medians="sort_array(collect_list(struct(kind, median))).median"))
             .select("lang", "overall", *named(class_shares=_normalised("medians")))
         )
         overall = typical.where("overall").first()
 
         common = (
-            _common_words(texts.where("lang IS NOT NULL"), common_share)
+            _common_words(values.where(_IS_WORD), counts.where(_IS_WORD), common_share)
             .groupBy("lang")
             .agg(*named(top="sort_array(collect_list(struct(share, word)), false)"))
             .select(
@@ -169,37 +177,34 @@ class DivergenceRules:
         )
 
 
-def _floods_counted_once(texts: DataFrame) -> DataFrame:
-    """A text that makes up much of the corpus would otherwise become its language's reference."""
-    rows = texts.select("*", *named(digest="xxhash64(text)"))
-    copies = rows.groupBy("digest").count().where(f"count > {_FLOOD_COPIES}")
-    floods = Lookup.build(copies, "digest").select()
-    if floods.n_rows == 0:
-        return texts
-    once = checkpoint(attach(rows, floods, how="left_semi").distinct())
-    return attach(rows, floods, how="left_anti").unionByName(once).drop("digest")
+def _shares_and_words(texts: DataFrame) -> DataFrame:
+    """``(lang, value, kind, bin)`` of all that references are made of, so that one scan counts it.
+
+    Shares in thousandths give the exact median at most 1001 counters per class.
+    """
+    shares = array(f"string(int(classes[{k}] * 1000 / n_chars + 0.5))" for k in range(_WORD_KIND))
+    listed = f"posexplode(concat({shares}, {_WORDS})) AS (place, value)"
+    binned = f"IF(length(value) > {_SHORT_WORD}, hash(value) & {_WORD_BINS - 1}, -1)"
+    values = _with_classes(texts).selectExpr("lang", listed)
+    return values.select("lang", "value", *named(kind=f"least(place, {_WORD_KIND})", bin=binned))
 
 
-def _common_words(texts: DataFrame, min_share: float) -> DataFrame:
+def _common_words(words: DataFrame, counts: DataFrame, min_share: float) -> DataFrame:
     """``(lang, word, share)``, exactly and without shuffling the vocabulary.
 
     Short words, of which there are few, are counted one by one, and the others by a hash bin. A
-    common word makes its bin common, so a second scan is needed only if there is such a bin.
+    common word makes its bin common, so a further scan is needed only if there is such a bin.
     """
-    words = texts.select("lang", *named(word=f"explode({_WORDS})")).select(
-        "*", *named(bin=f"IF(length(word) > {_SHORT_WORD}, hash(word) & {_WORD_BINS - 1}, -1)")
-    )
-    counts = checkpoint(words.groupBy("lang", "bin", *named(word="IF(bin < 0, word, '')")).count())
     totals = Lookup.build(counts.groupBy("lang").agg(*named(total="sum(count)")), "lang")
     is_common = f"count >= total * {double(min_share)}"
     common = attach(counts, totals).where(is_common)
     bins = Lookup.build(common.where("bin >= 0"), "lang", "bin").select("total")
-    common = common.where("bin < 0").drop("bin")
+    common = common.where("bin < 0").drop("kind", "bin")
     if bins.n_rows:
-        by_word = attach(words, bins, how="inner").groupBy("lang", "word", "total")
+        by_word = attach(words, bins, how="inner").groupBy("lang", "value", "total")
         common = common.unionByName(by_word.count().where(is_common))
-    of_letters = common.where(r"word RLIKE r'^[\p{L}\p{M}]+\z'")
-    return of_letters.selectExpr("lang", "word", "count / total AS share")
+    of_letters = common.where(r"value RLIKE r'^[\p{L}\p{M}]+\z'")
+    return of_letters.selectExpr("lang", "value AS word", "count / total AS share")
 
 
 def _with_classes(rows: DataFrame) -> DataFrame:
