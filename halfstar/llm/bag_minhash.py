@@ -10,86 +10,139 @@ that range with random bits. So an element costs the logarithm of its weight. A
 it has passed the latest point in the signature, which in a long text is after its first.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from halfstar.llm.characters import STEP, Characters, count_up, scramble, visible
+from halfstar.llm.characters import (
+    STEP,
+    Counts,
+    Tally,
+    WordScanner,
+    count_up,
+    pieces,
+    scramble,
+    visible,
+)
+
+# A point is its time as a 32-bit float, which sorts like an integer, and then its name.
+_NEVER = np.uint64(np.float32(np.inf).view(np.uint32)) << 32
+
+_TOKENS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
 class Bags:
-    """The distinct shingle hashes of some texts, text by text, and how often each occurs."""
-
-    n_texts: int
-    text_of: np.ndarray
-    shingles: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, shingle_words: int) -> "Bags":
-        """Words are parted by white space and lowered. A text with too few is a single shingle."""
-        words = Characters(texts).words(visible)
-        n_words = words.per_text()
-        # Zeros after each text fill the shingle of a short one and keep texts apart.
-        places = np.arange(len(words.text_of)) + words.text_of * shingle_words
-        padded = np.zeros(len(places) + words.n_texts * shingle_words, np.uint64)
-        padded[places] = words.hashes()
-        opens = count_up(n_words) <= np.maximum(n_words - shingle_words, 0)[words.text_of]
-        starts, text_of = places[opens], words.text_of[opens]
-        shingles = np.zeros(len(starts), np.uint64)
-        for offset in range(shingle_words):
-            shingles = scramble(shingles ^ padded[starts + offset])
-
-        entry_of, entries = pd.factorize(shingles + scramble(text_of))
-        example = np.empty(len(entries), np.intp)
-        example[entry_of] = np.arange(len(entry_of))
-        return cls(words.n_texts, text_of[example], shingles[example], np.bincount(entry_of))
-
-    def sizes(self) -> np.ndarray:
-        """The number of shingles in each text, repeats included."""
-        return np.bincount(self.text_of, self.weights, self.n_texts).astype(np.int64)
-
-    def as_sets(self) -> pa.Array:
-        """Each bag with its repeats numbered, so that overlaps of sets are overlaps of bags."""
-        repeat = count_up(self.weights).astype(np.uint64)
-        tokens = np.repeat(self.shingles, self.weights) + repeat * STEP
-        return pa.ListArray.from_arrays(np.append(0, self.sizes().cumsum()), tokens.view(np.int64))
-
-    def signatures(self, n_slots: int) -> np.ndarray:
-        """Per text and slot, a 32-bit name of the earliest point. An empty bag has all zeros."""
-        n_levels = np.frexp(self.weights - 1)[1] + 1
-        entry, level = np.repeat(np.arange(len(n_levels)), n_levels), count_up(n_levels)
-        floor = (1 << level) >> 1
-        width = np.maximum(floor, 1)
-        covered = self.weights[entry] - floor
-        seed = scramble(self.shingles[entry] ^ scramble(level))
-        text, clock = self.text_of[entry], np.zeros(len(entry))
-
-        # A point is its time as a 32-bit float, which sorts like an integer, and then its name.
-        never = np.uint64(np.float32(np.inf).view(np.uint32)) << 32
-        earliest = np.full((self.n_texts, n_slots), never)
-        n_drawn = 0
-        while len(seed):
-            numbers = np.arange(n_drawn, n_drawn + n_drawn // 2 + 1, dtype=np.uint64)
-            draws = scramble(seed + numbers[:, None] * STEP)
-            gaps = -np.log(((draws >> 11) + 1) * 2.0**-53)
-            times = clock + np.cumsum(gaps, axis=0) / width
-            marks = scramble(draws)
-            slots = text * n_slots + ((marks >> 32) * n_slots >> 32).view(np.int64)
-            points = times.astype(np.float32).view(np.uint32).astype(np.uint64) << 32
-            points |= marks & 0xFFFFFFFF
-            partly = np.flatnonzero(covered < width)
-            unit = scramble(marks[:, partly]).view(np.int64) & width[partly] - 1
-            points[:, partly] = np.where(unit < covered[partly], points[:, partly], never)
-            np.minimum.at(earliest.ravel(), slots.ravel(), points.ravel())
-
-            n_drawn += len(numbers)
-            latest = (earliest.max(axis=1) >> 32).astype(np.uint32).view(np.float32)
-            running = np.flatnonzero(times[-1].astype(np.float32) <= latest[text])
-            seed, text, width, covered, clock = (
-                values[running] for values in (seed, text, width, covered, times[-1])
-            )
-        return earliest.astype("<u4")
+    """The shingles of some texts, worked through in parts of bounded size.
+
+    Words are parted by white space and lowered. A text with too few is a single shingle.
+    """
+
+    texts: pa.Array
+    shingle_words: int
+
+    def tokens(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Parts of ``(text, token)`` in the order of the texts, with no token in two parts.
+
+        A token is a shingle and the number of its repeat, so that overlaps of sets of tokens are
+        overlaps of bags.
+        """
+        for text_of, shingles, weights in self._counts():
+            n_given = 0
+            while len(weights):
+                is_small = weights.sum() <= _TOKENS_AT_ONCE
+                layer = weights.max() if is_small else _TOKENS_AT_ONCE // len(weights) + 1
+                taken = np.minimum(weights, layer)
+                repeats = (n_given + count_up(taken)).astype(np.uint64)
+                tokens = np.repeat(shingles, taken) + repeats * STEP
+                yield np.repeat(text_of, taken), tokens.view(np.int64)
+                left = weights > layer
+                text_of, shingles, weights = text_of[left], shingles[left], weights[left] - layer
+                n_given += layer
+
+    def sketch(self, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of shingles, repeats included, and its signature.
+
+        That has a 32-bit name of the earliest point per slot, or zeros for an empty bag.
+        """
+        sizes, earliest = np.zeros(len(self.texts)), np.full((len(self.texts), n_slots), _NEVER)
+        for part in self._counts():
+            sizes += np.bincount(part.owners, part.counts, len(sizes))
+            _race(part, earliest)
+        return sizes.astype(np.int64), earliest.astype("<u4")
+
+    def _counts(self) -> Iterator[Counts]:
+        width, scanner, shingles = self.shingle_words, WordScanner(visible), Tally()
+        # The last words of a piece wait for the next, if their text may go on there.
+        text_of, hashes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        begun = -1
+
+        def add(text_of: np.ndarray, hashes: np.ndarray, unfinished: int) -> None:
+            n_words = np.bincount(text_of)
+            may_be_short = ~np.isin(np.arange(len(n_words)), (begun, unfinished))
+            n_shingles = np.maximum(n_words - width + 1, may_be_short)
+            opens = count_up(n_words) < n_shingles[text_of]
+            shingles.add(text_of[opens], _shingle_hashes(text_of, hashes, opens, width))
+
+        for piece in pieces(self.texts):
+            words, last = scanner.feed(piece), piece.text_of[-1]
+            text_of, hashes = np.append(text_of, words.text_of), np.append(hashes, words.hashes)
+            add(text_of, hashes, unfinished=last)
+            n_last = np.count_nonzero(text_of == last)
+            begun = last if n_last >= width else begun
+            waiting = slice(len(hashes) - min(n_last, width - 1), None)
+            text_of, hashes = text_of[waiting], hashes[waiting]
+        if len(text_of) and text_of[0] != begun:
+            add(text_of, hashes, unfinished=-1)
+        return shingles.parts()
+
+
+def _shingle_hashes(
+    text_of: np.ndarray, words: np.ndarray, opens: np.ndarray, width: int
+) -> np.ndarray:
+    """A hash of the ``width`` words from each word that ``opens`` a shingle."""
+    # Zeros after each text fill the shingle of a short one and keep texts apart.
+    places = np.arange(len(words)) + text_of * width
+    padded = np.zeros(places.max(initial=0) + width, np.uint64)
+    padded[places] = words
+    starts = places[opens]
+    shingles = np.zeros(len(starts), np.uint64)
+    for offset in range(width):
+        shingles = scramble(shingles ^ padded[starts + offset])
+    return shingles
+
+
+def _race(bags: Counts, earliest: np.ndarray) -> None:
+    """Run the processes of some elements until none can beat a point of its text's signature."""
+    n_slots = earliest.shape[1]
+    n_levels = np.frexp(bags.counts - 1)[1] + 1
+    entry, level = np.repeat(np.arange(len(n_levels)), n_levels), count_up(n_levels)
+    floor = (1 << level) >> 1
+    width = np.maximum(floor, 1)
+    covered = bags.counts[entry] - floor
+    seed = scramble(bags.keys[entry] ^ scramble(level))
+    text, clock = bags.owners[entry], np.zeros(len(entry))
+
+    n_drawn = 0
+    while len(seed):
+        numbers = np.arange(n_drawn, n_drawn + n_drawn // 2 + 1, dtype=np.uint64)
+        draws = scramble(seed + numbers[:, None] * STEP)
+        gaps = -np.log(((draws >> 11) + 1) * 2.0**-53)
+        times = clock + np.cumsum(gaps, axis=0) / width
+        marks = scramble(draws)
+        slots = text * n_slots + ((marks >> 32) * n_slots >> 32).view(np.int64)
+        points = times.astype(np.float32).view(np.uint32).astype(np.uint64) << 32
+        points |= marks & 0xFFFFFFFF
+        partly = np.flatnonzero(covered < width)
+        unit = scramble(marks[:, partly]).view(np.int64) & width[partly] - 1
+        points[:, partly] = np.where(unit < covered[partly], points[:, partly], _NEVER)
+        np.minimum.at(earliest.ravel(), slots.ravel(), points.ravel())
+
+        n_drawn += len(numbers)
+        latest = (earliest.max(axis=1) >> 32).astype(np.uint32).view(np.float32)
+        running = np.flatnonzero(times[-1].astype(np.float32) <= latest[text])
+        seed, text, width, covered, clock = (
+            values[running] for values in (seed, text, width, covered, times[-1])
+        )

@@ -1,11 +1,23 @@
-"""A slice of texts as flat arrays of code points and words, for vectorised features."""
+"""Texts as flat arrays of code points and words, for vectorised features.
 
+Those arrays are some fifty times the size of their text. So texts are read in pieces of a fixed
+size, which may end anywhere, even inside a word, and features are added up over the pieces. Where
+the cuts fall changes no result.
+"""
+
+import codecs
 import unicodedata
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from halfstar.llm.byte_words import string_buffers
+
+PIECE_BYTES = 512 * 1024
 
 # The step and the multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -37,51 +49,129 @@ def visible(character: str) -> int:
     return 0 if character.isspace() else ord(character.lower()[0]) + 1
 
 
-class Characters:
-    """The code points of some texts, each followed by a line feed. A null text is empty."""
+def mapped(points: np.ndarray, value_of: Callable[[str], int]) -> np.ndarray:
+    """``value_of`` each code point's character, called once per distinct character."""
+    alphabet = np.flatnonzero(np.bincount(points))
+    table = np.zeros(alphabet.max(initial=0) + 1, np.int64)
+    table[alphabet] = [value_of(chr(point)) for point in alphabet]
+    return table[points]
 
-    def __init__(self, texts: pa.Array | Iterable[str | None]) -> None:
-        strings = texts.to_pylist() if isinstance(texts, pa.Array) else texts
-        ended = [f"{text or ''}\n" for text in strings]
-        self.n_texts = len(ended)
-        self.lengths = np.array([len(text) for text in ended], np.int64)
-        self.points = np.frombuffer("".join(ended).encode("utf-32-le"), np.uint32).astype(np.intp)
-        self.text_of = np.repeat(np.arange(self.n_texts), self.lengths)
-        self._alphabet = np.flatnonzero(np.bincount(self.points))
-
-    def mapped(self, value_of: Callable[[str], int]) -> np.ndarray:
-        """``value_of`` each character, called once per distinct character."""
-        table = np.zeros(self._alphabet.max(initial=0) + 1, np.int64)
-        table[self._alphabet] = [value_of(chr(point)) for point in self._alphabet]
-        return table[self.points]
-
-    def words(self, code_of: Callable[[str], int]) -> "Words":
-        """The runs of characters whose code is not 0."""
-        codes = self.mapped(code_of)
-        edges = np.flatnonzero(np.diff(codes != 0, prepend=False))
-        starts, lengths = edges[::2], edges[1::2] - edges[::2]
-        # Each character is hashed with its place in the word, so sums of those hash any prefix.
-        placed = scramble(codes[codes != 0] | count_up(lengths) << 21)
-        sums = np.zeros(len(placed) + 1, np.uint64)
-        np.cumsum(placed, out=sums[1:])
-        return Words(self.n_texts, self.text_of[starts], lengths, sums)
 
+class Piece(NamedTuple):
+    """Consecutive code points, and the number of the text that each is from."""
+
+    points: np.ndarray
+    text_of: np.ndarray
 
-@dataclass(frozen=True)
-class Words:
-    """The words of some texts, in order."""
 
-    n_texts: int
+def pieces(texts: pa.Array) -> Iterator[Piece]:
+    """The code points of some texts, each followed by a line feed. A null text is empty."""
+    ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n")
+    bounds = np.append(0, pc.utf8_length(ended).to_numpy().cumsum())
+    _, data = string_buffers(ended)
+    parts = (data[at : at + PIECE_BYTES].tobytes() for at in range(0, len(data), PIECE_BYTES))
+    n_read = 0
+    for part in codecs.iterdecode(parts, "utf-8"):
+        points = np.frombuffer(part.encode("utf-32-le"), np.uint32).astype(np.intp)
+        lengths = np.diff(bounds.clip(n_read, n_read + len(points)))
+        n_read += len(points)
+        yield Piece(points, np.repeat(np.arange(len(texts)), lengths))
+
+
+class Words(NamedTuple):
+    """Words in order, with a 64-bit hash of each and a row of such hashes per stem length."""
+
     text_of: np.ndarray
     lengths: np.ndarray
-    _sums: np.ndarray
+    hashes: np.ndarray
+    stems: np.ndarray
+
 
-    def per_text(self) -> np.ndarray:
-        """The number of words in each text."""
-        return np.bincount(self.text_of, minlength=self.n_texts)
+class WordScanner:
+    """Finds the runs of characters whose code is not 0, in one piece after another."""
 
-    def hashes(self, stem: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``stem`` characters."""
-        starts = np.cumsum(self.lengths) - self.lengths
-        taken = self.lengths if stem is None else np.minimum(self.lengths, stem)
-        return self._sums[starts + taken] - self._sums[starts]
+    def __init__(self, code_of: Callable[[str], int], stems: Sequence[int] = ()) -> None:
+        self._code_of = code_of
+        self._limits = np.array([np.iinfo(np.int64).max, *stems])[:, None]
+        self._open_length, self._open_hashes = 0, np.uint64(0)
+
+    def feed(self, piece: Piece) -> Words:
+        """The words that end in this piece. One that it leaves open is finished by a later one."""
+        codes = mapped(piece.points, self._code_of)
+        inside = codes != 0
+        edges = np.flatnonzero(np.diff(inside, prepend=self._open_length > 0, append=False))
+        if self._open_length:
+            edges = np.append(0, edges)
+        starts, lengths = edges[::2], edges[1::2] - edges[::2]
+        earlier = np.zeros_like(lengths)
+        earlier[:1] = self._open_length
+
+        # Each character is hashed with its place in the word, so sums of those hash any prefix.
+        places = count_up(lengths)
+        places[: lengths[:1].sum()] += self._open_length
+        sums = np.zeros(len(places) + 1, np.uint64)
+        np.cumsum(scramble(codes[inside] | places << 21), out=sums[1:])
+        firsts = np.cumsum(lengths) - lengths
+        hashes = sums[firsts + (self._limits - earlier).clip(0, lengths)] - sums[firsts]
+        hashes[:, :1] += self._open_hashes
+        lengths = lengths + earlier
+
+        n_ended = len(starts) - int(inside[-1])
+        self._open_length = int(lengths[n_ended:].sum())
+        self._open_hashes = hashes[:, n_ended:].sum(axis=1, keepdims=True)
+        ended = slice(n_ended)
+        text_of = piece.text_of[starts[ended]]
+        return Words(text_of, lengths[ended], hashes[0, ended], hashes[1:, ended])
+
+
+class Counts(NamedTuple):
+    """Distinct pairs of an owner and a 64-bit key, and how often each occurs."""
+
+    owners: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+
+
+class Tally:
+    """Counts keys per owner over many pieces, in about ten bytes per distinct pair and piece."""
+
+    def __init__(self) -> None:
+        self._pieces: list[Counts] = []
+
+    def add(self, owners: np.ndarray, keys: np.ndarray) -> None:
+        """Count the occurrences of one piece."""
+        owners, keys, counts = _count(owners, keys)
+        self._pieces.append(Counts(_narrowed(owners), keys, _narrowed(counts)))
+
+    def parts(self) -> Iterator[Counts]:
+        """Use up the tally, in parts of bounded size with no key in two.
+
+        If the owners were added in ascending order, they ascend in each part.
+        """
+        if len(self._pieces) == 1:
+            owners, keys, counts = self._pieces.pop()
+            yield Counts(owners.astype(np.int64), keys, counts.astype(np.int64))
+        n_parts = -(-2 * sum(len(piece.keys) for piece in self._pieces) // PIECE_BYTES)
+        parts: list[list] = [[] for _ in range(n_parts)]
+        while parts and self._pieces:
+            piece = self._pieces.pop()
+            part_of = (scramble(piece.keys) % n_parts).view(np.int64)
+            bounds = np.bincount(part_of, minlength=n_parts).cumsum()
+            for part, places in zip(parts, np.split(np.argsort(part_of), bounds)):
+                part.append([column[places] for column in piece])
+        while parts:
+            merged = _count(*map(np.concatenate, zip(*parts.pop())))
+            order = np.argsort(merged.owners, kind="stable")
+            yield Counts(*(column[order] for column in merged))
+
+
+def _count(owners: np.ndarray, keys: np.ndarray, weights: np.ndarray | None = None) -> Counts:
+    cell_of, cells = pd.factorize(keys.view(np.uint64) + owners.astype(np.uint64) * STEP)
+    example = np.empty(len(cells), np.intp)
+    example[cell_of] = np.arange(len(cell_of))
+    counts = np.bincount(cell_of, weights).astype(np.int64)
+    return Counts(owners[example].astype(np.int64), keys[example], counts)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))

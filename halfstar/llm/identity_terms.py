@@ -18,7 +18,7 @@ IDENTITY_TERMS = (
 )
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_WORD = re.compile(r"[^\W\d_]+")
+_LETTER = r"[^\W\d_]"
 
 
 class IdentitySwapper:
@@ -31,6 +31,8 @@ class IdentitySwapper:
             for term in group
             if len(group) > 1
         }
+        listed = "|".join(map(re.escape, self._others)) or "(?!)"
+        self._term = re.compile(f"(?<!{_LETTER})(?:{listed})(?!{_LETTER})")
 
     @property
     def terms(self) -> list[str]:
@@ -39,15 +41,14 @@ class IdentitySwapper:
 
     def mentions(self, text: str) -> str:
         """The sentences of ``text`` that hold a term, in lower case, one per line."""
-        sentences = _SENTENCE.findall(text.lower())
-        terms = self._others.keys()
-        return "\n".join(one for one in sentences if not terms.isdisjoint(_WORD.findall(one)))
+        sentences = _SENTENCE.finditer(text.lower() if self._others else "")
+        return "\n".join(one[0] for one in sentences if self._term.search(one[0]))
 
     def swap(self, sentences: str, draw: int) -> str:
         """``sentences`` with each term replaced by another of its group, which ``draw`` picks."""
 
         def replacement(word: re.Match) -> str:
-            others = self._others.get(word[0])
-            return others[draw % len(others)] if others else word[0]
+            others = self._others[word[0]]
+            return others[draw % len(others)]
 
-        return _WORD.sub(replacement, sentences)
+        return self._term.sub(replacement, sentences)

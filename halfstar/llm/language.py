@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
 from halfstar.llm.batches import slices, struct_udf
-from halfstar.llm.characters import Characters, letter, scramble
+from halfstar.llm.characters import Counts, Tally, letter, mapped, pieces, scramble
 from halfstar.llm.columns import with_fields
 
 UNDETERMINED = "und"
@@ -44,7 +44,8 @@ class LanguageModel:
         """Learn from every row that has a ``lang`` and a ``text`` with letters.
 
         Spark counts the trigrams per language and sums their vectors, in whole numbers, so the
-        model does not depend on partitioning. More labels than the world has languages are refused.
+        model does not depend on partitioning. Every copy of a text counts, though only under the
+        square root. More labels than the world has languages are refused.
         """
         if dimensions <= 0 or dimensions % 64:
             raise ValueError("The number of dimensions must be a positive multiple of 64")
@@ -108,11 +109,13 @@ class LanguageModel:
     def _predict(self, texts: pa.Array) -> dict[str, Sequence]:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        characters = Characters(texts)
-        cells = _trigram_counts(characters, np.arange(len(texts)))
-        profiles = _unit_length(_bundles(*cells, len(texts), self.prototypes.shape[1]))
-        cosines = (profiles @ self.prototypes.T).round(12)
-        has_letter = np.bincount(characters.text_of, characters.mapped(str.isalpha)) > 0
+        profiles = np.zeros((len(texts), self.prototypes.shape[1]))
+        has_letter = np.zeros(len(texts), bool)
+        for part in _trigram_counts(texts, np.arange(len(texts))):
+            profiles += _bundles(*part, *profiles.shape)
+            middles = part.keys >> _POINT_BITS & (1 << _POINT_BITS) - 1
+            has_letter[part.owners[mapped(middles, str.isalpha) > 0]] = True
+        cosines = (_unit_length(profiles) @ self.prototypes.T).round(12)
         nearest = np.array(self.languages, object)[cosines.argmax(axis=1)]
         return {
             "lang_pred": np.where(has_letter, nearest, UNDETERMINED),
@@ -136,25 +139,24 @@ def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     return (1 - 2 * bits).astype(np.float32)
 
 
-def _trigram_counts(characters: Characters, owner_of_text: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(owner, trigram, count)`` for each letter with its neighbours; a word's edge is 0."""
-    letters = np.pad(characters.mapped(letter), 1)
-    packed = letters[:-2] << 2 * _POINT_BITS | letters[1:-1] << _POINT_BITS | letters[2:]
-    at_letter = letters[1:-1] != 0
-    trigram_of, trigrams = pd.factorize(packed[at_letter])
-    owners = owner_of_text[characters.text_of[at_letter]]
-    cell_of, cells = pd.factorize(trigram_of * len(owner_of_text) + owners)
-    return cells % len(owner_of_text), trigrams[cells // len(owner_of_text)], np.bincount(cell_of)
+def _trigram_counts(texts: pa.Array, owner_of_text: np.ndarray) -> Iterator[Counts]:
+    """Per owner, the counts of each letter with its two neighbours; a word's edge is 0."""
+    trigrams, letters = Tally(), np.zeros(2, np.int64)
+    for piece in pieces(texts):
+        letters = np.append(letters[-2:], mapped(piece.points, letter))
+        packed = letters[:-2] << 2 * _POINT_BITS | letters[1:-1] << _POINT_BITS | letters[2:]
+        at_letter = letters[1:-1] != 0
+        trigrams.add(owner_of_text[piece.text_of[at_letter]], packed[at_letter])
+    return trigrams.parts()
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"], _COUNTING_BYTES):
             langs = batch["lang"][rows].dictionary_encode()
-            characters = Characters(batch["text"][rows])
-            owners, trigrams, counts = _trigram_counts(characters, langs.indices.to_numpy())
-            columns = {"lang": langs.dictionary.take(owners), "trigram": trigrams, "n": counts}
-            yield pa.record_batch(columns)
+            for part in _trigram_counts(batch["text"][rows], langs.indices.to_numpy()):
+                columns = [langs.dictionary.take(part.owners), part.keys, part.counts]
+                yield pa.record_batch(columns, ["lang", "trigram", "n"])
 
 
 def _bundles(

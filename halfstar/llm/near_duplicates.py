@@ -2,8 +2,8 @@
 
 Equal texts are merged first, so any number of copies costs one signature. The distinct texts then
 go through three steps: ``bag_minhash`` signs them, ``banding`` gathers candidates into families,
-and ``overlap`` verifies within each family. Texts without a candidate are shuffled only where the
-list of candidates or of classes is too large to broadcast.
+and ``overlap`` verifies within each family. Texts without a candidate stay where they lie: once the
+list of candidates or of classes is too large to broadcast, a Bloom filter stands in for it.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ from halfstar.functions.sql import named
 from halfstar.llm.bag_minhash import Bags
 from halfstar.llm.banding import Bands, families
 from halfstar.llm.batches import struct_udf
+from halfstar.llm.bloom import attach_sparse
 from halfstar.llm.columns import restored, set_aside, with_fields
 from halfstar.llm.overlap import OverlapCheck
 from halfstar.operators.lookup import Lookup, attach
@@ -51,7 +52,7 @@ class NearDuplicates:
         Repeated rows are copies like any other. A class without any ``doc_id`` has a null id. Texts
         of any length are compared whole, and an empty table stays empty.
         """
-        rows = attach(_keyed(docs), self._classes(docs).select("class_id"))
+        rows = attach_sparse(_keyed(docs), self._classes(docs).select("class_id"))
         return restored(rows, docs, class_id="coalesce(class_id, doc_id)")
 
     def drop(self, docs: DataFrame) -> DataFrame:
@@ -62,12 +63,12 @@ class NearDuplicates:
         """
         rows, classes = _keyed(docs), _with_ties(self._classes(docs), docs)
         stays = "stays IS NULL OR (stays AND NOT tied AND doc_id <=> class_id)"
-        kept = attach(rows, classes).where(stays).select(*rows.columns)
+        kept = attach_sparse(rows, classes).where(stays).select(*rows.columns)
         ties = Lookup.measure(classes.rows.where("tied").select("digest", "class_id"), "digest")
         if ties.n_rows:
             whole_row = f"struct({', '.join(rows.columns)})"
             winners = (
-                attach(rows, ties, how="inner")
+                attach_sparse(rows, ties, how="inner")
                 .where("doc_id <=> class_id")
                 .groupBy("digest")
                 .agg(*named(row=f"min_by({whole_row}, md5(to_json({whole_row})))"))
@@ -81,9 +82,12 @@ class NearDuplicates:
         signed = self._signed(rows)
 
         candidates = families(signed.where("size > 0"), self.bands, self.threshold, self.tile_size)
-        wanted = signed.select("node", "digest", "size").join(candidates, "node")
-        texts = attach(rows.drop("doc_id"), Lookup.build(wanted, "digest"), how="inner")
-        texts = stage(texts.drop("digest").dropDuplicates(["node"]))
+        # Of a candidate's copies, only that with the smallest id is fetched.
+        key = named(digest="digest", id_hash="xxhash64(doc_id)")
+        wanted = signed.select(*key, "node", "size").join(candidates, "node")
+        wanted = Lookup.build(wanted, "digest", "id_hash")
+        texts = attach_sparse(rows.select(*key, "text"), wanted, how="inner")
+        texts = stage(texts.drop(*wanted.keys).dropDuplicates(["node"]))
         labels = OverlapCheck(self.threshold, self.shingle_words, self.tile_size).classes(texts)
 
         members = stage(
@@ -116,10 +120,9 @@ class NearDuplicates:
         )
 
     def _sign(self, texts: pa.Array) -> dict:
-        bags = Bags.of(texts, self.shingle_words)
-        signatures = bags.signatures(self.bands.n_slots)
+        sizes, signatures = Bags(texts, self.shingle_words).sketch(self.bands.n_slots)
         return {
-            "size": bags.sizes(),
+            "size": sizes,
             "signature": [row.tobytes() for row in signatures],
             "sketch": [row.tobytes() for row in signatures.astype(np.uint8)],
         }

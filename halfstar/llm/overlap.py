@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import double, named
 from halfstar.llm.bag_minhash import Bags
-from halfstar.llm.batches import groups, slices
+from halfstar.llm.batches import SLICE_BYTES, groups, runs, slices
 from halfstar.operators.connected import label_nodes, smallest_reachable
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import task_count
@@ -108,15 +108,16 @@ class OverlapCheck:
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for some in (batch[rows] for rows in slices(batch["text"], _DEALING_BYTES)):
-                    sets = self._sets(some["text"])
-                    owners = some.drop_columns("text").take(sets.value_parent_indices())
-                    keys = sets.values.to_numpy() ^ owners["salt"].to_numpy()
-                    keys, holders = _sole_holders(keys, owners["node"].to_numpy())
-                    order = np.argsort(keys % n_parts)
-                    parts, starts = np.unique(keys[order] % n_parts, return_index=True)
-                    offsets = np.append(starts, len(keys))
-                    lists = [pa.ListArray.from_arrays(offsets, v[order]) for v in (keys, holders)]
-                    yield pa.record_batch([parts, *lists], ["part", "keys", "holders"])
+                    salts, nodes = some["salt"].to_numpy(), some["node"].to_numpy()
+                    for text_of, tokens in Bags(some["text"], self.shingle_words).tokens():
+                        yield by_part(*_sole_holders(tokens ^ salts[text_of], nodes[text_of]))
+
+        def by_part(keys: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+            order = np.argsort(keys % n_parts)
+            parts, starts = np.unique(keys[order] % n_parts, return_index=True)
+            offsets = np.append(starts, len(keys))
+            lists = [pa.ListArray.from_arrays(offsets, v[order]) for v in (keys, holders)]
+            return pa.record_batch([parts, *lists], ["part", "keys", "holders"])
 
         def count(lists: pa.Table) -> pa.Table:
             flat = (pc.list_flatten(lists[name]).to_numpy() for name in ("keys", "holders"))
@@ -137,13 +138,13 @@ class OverlapCheck:
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in groups(batches, "tile"):
-                sets = self._sets(batch["text"])
-                tokens, offsets = sets.values.to_numpy(), sets.offsets.to_numpy()
-                starts = np.unique(batch["tile"].to_numpy(), return_index=True)[1]
-                roots = [
-                    start + self._roots(tokens, offsets[start : stop + 1])
-                    for start, stop in pairwise([*starts, len(batch)])
-                ]
+                firsts = np.unique(batch["tile"].to_numpy(), return_index=True)[1]
+                tile_bytes = np.add.reduceat(pc.binary_length(batch["text"]).to_numpy(), firsts)
+                bounds, roots = np.append(firsts, len(batch)), []
+                for some in runs(tile_bytes, SLICE_BYTES):
+                    edges = bounds[some.start : some.stop + 1]
+                    texts = batch["text"][edges[0] : edges[-1]]
+                    roots.append(edges[0] + self._roots(texts, edges - edges[0]))
                 labels = batch["node"].take(np.concatenate(roots))
                 yield pa.record_batch({"node": batch["node"], "label": labels})
 
@@ -153,28 +154,36 @@ class OverlapCheck:
             .mapInArrow(compare, "node bigint, label bigint")
         )
 
-    def _sets(self, texts: pa.Array) -> pa.Array:
-        bags = (Bags.of(texts[rows], self.shingle_words) for rows in slices(texts))
-        return pa.concat_arrays([bag.as_sets() for bag in bags])
-
-    def _roots(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """One tile's overlaps, as products of the matrix of texts by tokens that several have."""
-        sizes = np.diff(offsets).astype(np.int64)
-        n_texts = len(sizes)
-        token_of = pd.factorize(tokens[offsets[0] : offsets[-1]])[0]
-        shared = np.bincount(token_of) > 1
-        rows = np.repeat(np.arange(n_texts), sizes)[shared[token_of]]
-        columns = (np.cumsum(shared) - 1)[token_of[shared[token_of]]]
-
-        overlaps = np.zeros((n_texts, n_texts))
-        n_columns, width = int(shared.sum()), _MATRIX_CELLS // n_texts
-        for start in range(0, n_columns, width):
-            inside = (columns >= start) & (columns < start + width)
-            matrix = np.zeros((n_texts, min(width, n_columns - start)), np.float32)
-            matrix[rows[inside], columns[inside] - start] = 1
-            overlaps += matrix @ matrix.T
-        similar = overlaps / (sizes[:, None] + sizes - overlaps) >= self.threshold
-        return smallest_reachable(n_texts, *np.nonzero(similar))
+    def _roots(self, texts: pa.Array, edges: np.ndarray) -> np.ndarray:
+        """The first text that each is chained to, within the tiles between ``edges``."""
+        tiles = list(pairwise(edges))
+        sizes = np.zeros(len(texts))
+        overlaps = [np.zeros((stop - start, stop - start)) for start, stop in tiles]
+        for text_of, tokens in Bags(texts, self.shingle_words).tokens():
+            sizes += np.bincount(text_of, minlength=len(texts))
+            cuts = pairwise(np.searchsorted(text_of, edges))
+            for so_far, start, (first, stop) in zip(overlaps, edges, cuts):
+                _add_overlaps(so_far, text_of[first:stop] - start, tokens[first:stop])
+        roots = []
+        for common, (start, stop) in zip(overlaps, tiles):
+            unions = sizes[start:stop, None] + sizes[start:stop] - common
+            similar = np.nonzero(common / unions >= self.threshold)
+            roots.append(start + smallest_reachable(stop - start, *similar))
+        return np.concatenate(roots)
+
+
+def _add_overlaps(overlaps: np.ndarray, text_of: np.ndarray, tokens: np.ndarray) -> None:
+    """Add the product of the matrix of texts by the tokens that several of them have."""
+    token_of = pd.factorize(tokens)[0]
+    shared = np.bincount(token_of) > 1
+    rows = text_of[shared[token_of]]
+    columns = (np.cumsum(shared) - 1)[token_of[shared[token_of]]]
+    n_columns, width = int(shared.sum()), _MATRIX_CELLS // len(overlaps)
+    for start in range(0, n_columns, width):
+        inside = (columns >= start) & (columns < start + width)
+        matrix = np.zeros((len(overlaps), min(width, n_columns - start)), np.float32)
+        matrix[rows[inside], columns[inside] - start] = 1
+        overlaps += matrix @ matrix.T
 
 
 def _sole_holders(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

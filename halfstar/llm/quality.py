@@ -4,13 +4,12 @@ import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.llm.additive import AdditiveModel, CyclicBoosting
 from halfstar.llm.batches import struct_udf
-from halfstar.llm.characters import Characters, Words, scramble, visible
+from halfstar.llm.characters import Tally, WordScanner, mapped, pieces, scramble, visible
 from halfstar.llm.columns import with_fields
 from halfstar.llm.tables import labelled_sample
 
@@ -59,30 +58,39 @@ class QualityModel:
 
 def text_features(texts: pa.Array) -> dict[str, np.ndarray]:
     """Named statistics of each text. All are finite, also for empty texts."""
-    characters = Characters(texts)
-    words, lines = characters.words(visible), characters.words(_within_line)
-    n_chars, n_words, n_lines = characters.lengths, words.per_text(), lines.per_text()
-
-    def per_word(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(words.text_of, amounts, len(texts)) / np.maximum(n_words, 1)
-
-    cells = characters.text_of * len(_CLASSES) + characters.mapped(_class_of)
-    classes = np.bincount(cells, minlength=len(texts) * len(_CLASSES)).reshape(-1, len(_CLASSES))
-    word_of, line_of = _identities(words), _identities(lines)
-    times_used = np.bincount(word_of)[word_of]
-    distinct_lines = np.bincount(lines.text_of, 1 / np.bincount(line_of)[line_of], len(texts))
+    n_texts = len(texts)
+    classes, by_word = np.zeros((n_texts, len(_CLASSES))), np.zeros((6, n_texts))
+    word_scanner, line_scanner = WordScanner(visible), WordScanner(_within_line)
+    word_tally, line_tally = Tally(), Tally()
+    identities = np.zeros(1, np.uint64)
+    for piece in pieces(texts):
+        cells = piece.text_of * len(_CLASSES) + mapped(piece.points, _class_of)
+        classes += np.bincount(cells, minlength=classes.size).reshape(classes.shape)
+        words, lines = word_scanner.feed(piece), line_scanner.feed(piece)
+        word_tally.add(words.text_of, words.hashes)
+        line_tally.add(lines.text_of, lines.hashes)
+        identities = np.append(identities[-1:], words.hashes ^ scramble(~words.text_of))
+        lengths, stutters = words.lengths, identities[1:] == identities[:-1]
+        amounts = None, lengths, lengths == 1, np.isin(lengths, (2, 3)), lengths > 20, stutters
+        by_word += [np.bincount(words.text_of, amount, n_texts) for amount in amounts]
+
+    n_chars, n_words = classes.sum(axis=1), by_word[0]
+    some_words = np.maximum(n_words, 1)
+    word_length, one_letter, short, long, stutter = by_word[1:] / some_words
+    n_distinct_words, _, n_equal_pairs = _moments(word_tally, n_texts)
+    n_distinct_lines, n_lines, _ = _moments(line_tally, n_texts)
     return {
         "log_words": np.log1p(n_words),
         **{f"{name}_share": counts / n_chars for name, counts in zip(_CLASSES, classes.T)},
-        "word_length": per_word(words.lengths),
-        "one_letter_word_share": per_word(words.lengths == 1),
-        "short_word_share": per_word((words.lengths == 2) | (words.lengths == 3)),
-        "long_word_share": per_word(words.lengths > 20),
-        "distinct_word_share": per_word(1 / times_used),
-        "word_concentration": per_word(times_used - 1) / np.maximum(n_words, 1),
-        "stutter_share": per_word(np.diff(word_of, prepend=-1) == 0),
+        "word_length": word_length,
+        "one_letter_word_share": one_letter,
+        "short_word_share": short,
+        "long_word_share": long,
+        "distinct_word_share": n_distinct_words / some_words,
+        "word_concentration": (n_equal_pairs - n_words) / some_words**2,
+        "stutter_share": stutter,
         "log_words_per_line": np.log1p(n_words / np.maximum(n_lines, 1)),
-        "repeated_line_share": (n_lines - distinct_lines.round()) / np.maximum(n_lines, 1),
+        "repeated_line_share": (n_lines - n_distinct_lines) / np.maximum(n_lines, 1),
     }
 
 
@@ -95,9 +103,12 @@ def _matrix(texts: pa.Array) -> np.ndarray:
     return np.column_stack(list(text_features(texts).values()))
 
 
-def _identities(runs: Words) -> np.ndarray:
-    """A number per word or line that it shares with its repeats in the same text."""
-    return pd.factorize(runs.hashes() ^ scramble(~runs.text_of))[0]
+def _moments(tally: Tally, n_texts: int) -> np.ndarray:
+    """Per text, the sums of its keys' counts to the powers 0, 1 and 2."""
+    sums = np.zeros((3, n_texts))
+    for text_of, _, counts in tally.parts():
+        sums += [np.bincount(text_of, counts**power, n_texts) for power in range(3)]
+    return sums
 
 
 def _within_line(character: str) -> int:

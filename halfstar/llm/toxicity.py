@@ -4,11 +4,16 @@ It is a logistic regression over words and word stems. Names of groups are frequ
 plain model learns to flag every mention of them. Here each labelled sentence that names a group is
 also rewritten for other groups, and the squared change in its log-odds is added to the loss. That
 moves the weight from the names to the abuse itself.
+
+An L1 penalty chooses among all words and stems. The weights are fitted on an active set, and Spark
+then takes the gradient of every other feature. Those that would lower the loss join the set, until
+there is none.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -21,15 +26,29 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import double, named
 from halfstar.llm.additive import logistic
 from halfstar.llm.batches import slices, struct_udf
-from halfstar.llm.characters import Characters, letter
+from halfstar.llm.characters import Tally, WordScanner, letter, pieces
 from halfstar.llm.columns import with_fields
 from halfstar.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
 from halfstar.llm.tables import labelled_sample
-from halfstar.sources.scratch import checkpoint_measuring
+from halfstar.sources.scratch import checkpoint
 
 _STEMS = (3, 4, 5, 6, 7)
 _SPARSE = "array<struct<row: int, column: int, value: float>>"
-_COUNTING_BYTES = 1024 * 1024
+_COUNTING_BYTES = 4 * 1024 * 1024
+
+# The first check admits this many features, and each later one twice as many as the last.
+_FIRST_ADMISSION = 1024
+
+# Weights that are zero mostly stay so, and are visited only in one of this many epochs.
+_EPOCHS_PER_SWEEP = 10
+
+
+class _Cells(NamedTuple):
+    """The entries of a sparse matrix."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -50,166 +69,222 @@ class ToxicityModel:
         return with_fields(docs, struct_udf(self._score, "score double")("text"))
 
     def _score(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        rows, columns, values = _evidence(texts, self.features)
+        rows, columns, values = _matrix(texts, self.features)
         signal = np.bincount(rows, values * self.weights[columns], len(texts))
         return {"score": logistic(self.intercept + signal)}
 
 
+@dataclass
+class _ActiveSet:
+    """The features under consideration, with each one's evidence and its counterfactual changes."""
+
+    labels: np.ndarray
+    log_odds: np.ndarray
+    gaps: np.ndarray
+    intercept: float
+    features: list[int] = field(default_factory=list)
+    weights: list[float] = field(default_factory=list)
+    evidence: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    changes: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+
+
 @dataclass(frozen=True)
 class ToxicityTrainer:
     """The settings of training.
 
-    At most ``max_rows`` labelled texts are used, each whole. Spark counts all their words and stems
-    and picks the ``n_features`` most telling, and only a sparse matrix over those and the identity
-    terms is collected. ``fairness`` weighs the counterfactual penalty against the labels, with
-    ``n_swaps`` rewritings per text; 0 gives a plain model. Weights are never negative, so padding
-    abuse with friendly words does not outweigh it.
+    At most ``max_rows`` labelled texts are used, each whole. Any word or stem that is in more than
+    one toxic text can get a weight, and only the columns of the active set are collected.
+    ``fairness`` weighs the counterfactual penalty against the labels, with ``n_swaps`` rewritings
+    per text; 0 gives a plain model. Weights are never negative, so padding abuse with friendly
+    words does not outweigh it. A slope below ``tolerance`` counts as level, and each active set
+    gets ``n_epochs`` at most to reach that.
     """
 
     max_rows: int = 20_000
-    n_features: int = 1024
     fairness: float = 10.0
     n_swaps: int = 4
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     l1: float = 0.3
     l2: float = 0.02
-    n_epochs: int = 40
+    tolerance: float = 0.02
+    n_epochs: int = 100
 
     def fit(self, docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
         """Learn the 0/1 column ``label`` from a ``labelled_sample``, in which copies count once.
 
         Without any labelled row, every score is the prior of 0.1.
         """
-        sample, totals = checkpoint_measuring(
-            labelled_sample(docs, labels, label, self.max_rows),
-            n_texts="count(*)",
-            n_toxic="coalesce(sum(label), 0)",
+        sample = checkpoint(labelled_sample(docs, labels, label, self.max_rows))
+        known = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
+        truth = known["label"].to_numpy()
+        prior = float(np.log((truth.sum() + 0.1) / ((1 - truth).sum() + 0.9)))
+        gaps = np.zeros(len(truth) * self.n_swaps)
+        active = _ActiveSet(truth, np.full(len(truth), prior), gaps, prior)
+
+        def promising(limit: int) -> np.ndarray:
+            errors = pd.Series(truth - logistic(active.log_odds), known["doc_id"].to_pylist())
+            return self._promising(sample, errors, np.array(active.features, np.int64), limit)
+
+        # Swaps change no features but the names' own, so the labels alone give any other's slope.
+        names = pa.array(IdentitySwapper(self.identity_terms).terms, pa.string())
+        limit = _FIRST_ADMISSION
+        joining = np.concatenate([promising(limit), *(part.columns for part in _evidence(names))])
+        while len(joining):
+            self._admit(active, sample, pd.unique(joining))
+            self._descend(active)
+            limit *= 2
+            joining = promising(limit)
+        features, weights = np.array(active.features, np.int64), np.array(active.weights)
+        return ToxicityModel(active.intercept, features[weights > 0], weights[weights > 0])
+
+    def _promising(
+        self, sample: DataFrame, errors: pd.Series, active: np.ndarray, limit: int
+    ) -> np.ndarray:
+        """Up to ``limit`` features to admit, or none if no inactive one overcomes the L1 penalty.
+
+        Those that come close are admitted along with those that do, which saves later checks.
+        """
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for texts in (batch[rows] for rows in slices(batch["text"], _COUNTING_BYTES)):
+                    yield from _pulls(texts, errors.loc[texts["doc_id"].to_pylist()].values, active)
+
+        needed = self.l1 + self.tolerance
+        best = (
+            sample.mapInArrow(add_up, "feature bigint, pull double, scale double, toxic double")
+            .groupBy("feature")
+            .agg(*named(**{name: f"round(sum({name}), 6)" for name in ("pull", "scale", "toxic")}))
+            .where(f"toxic > 1 AND pull > {double(self.l1 / 2)}")
+            .orderBy(F.expr(f"(pull - {double(needed)}) / sqrt(scale)").desc(), "feature")
+            .limit(limit)
+            .toArrow()
         )
-        swapper = IdentitySwapper(self.identity_terms)
-        names = _occurrences(swapper.terms)[2]
-        features = pd.unique(np.concatenate([self._telling_features(sample, **totals), names]))
+        is_optimal = (best["pull"].to_numpy() <= needed).all()
+        return best["feature"].to_numpy()[: 0 if is_optimal else limit]
+
+    def _admit(self, active: _ActiveSet, sample: DataFrame, features: np.ndarray) -> None:
+        """Have executors work out the columns of some features, and add them with weight 0."""
+        swapper = IdentitySwapper(() if active.features else self.identity_terms)
 
         def sparse_rows(texts: pa.Array) -> dict[str, pa.Array]:
-            rows, columns, values = _evidence(texts, features)
+            changes = self._changes(texts, swapper, features)
             return {
-                "own": _as_lists(len(texts), 1, rows, columns, values),
-                "changes": self._changes(texts, swapper, features),
+                "evidence": _as_lists(len(texts), 1, _matrix(texts, features)),
+                "changes": _as_lists(len(texts), self.n_swaps, changes),
             }
 
-        matrices = struct_udf(sparse_rows, f"own {_SPARSE}, changes {_SPARSE}")
+        matrices = struct_udf(sparse_rows, f"evidence {_SPARSE}, changes {_SPARSE}")
         table = with_fields(sample, matrices("text")).drop("text").toArrow().sort_by("doc_id")
-        intercept, weights = self._descend(
-            table["label"].to_numpy(),
-            _by_column(table["own"], 1, len(features)),
-            _by_column(table["changes"], self.n_swaps, len(features)),
-        )
-        return ToxicityModel(intercept, features[weights > 0], weights[weights > 0])
-
-    def _telling_features(self, sample: DataFrame, n_texts: int, n_toxic: float) -> np.ndarray:
-        """The features whose texts are toxic most significantly more often than all texts."""
-        usual = double((n_toxic + 0.5) / (n_texts + 1))
-        surprise = f"""toxic * ln(toxic / n / {usual})
-            + IF(toxic < n, (n - toxic) * ln((1 - toxic / n) / (1 - {usual})), 0)"""
-        best = (
-            sample.mapInArrow(_count_texts, "feature bigint, n bigint, toxic double")
-            .groupBy("feature")
-            .agg(*named(n="sum(n)", toxic="round(sum(toxic), 6)"))
-            .where(f"toxic > 1 AND toxic > n * {usual}")
-            .orderBy(F.expr(surprise).desc(), "feature")
-            .limit(self.n_features)
-        )
-        return np.array([row.feature for row in best.collect()], np.int64)
+        active.features += features.tolist()
+        active.weights += [0.0] * len(features)
+        active.evidence += _by_column(table["evidence"], 1, len(features))
+        active.changes += _by_column(table["changes"], self.n_swaps, len(features))
 
-    def _changes(self, texts: pa.Array, swapper: IdentitySwapper, features: np.ndarray) -> pa.Array:
+    def _changes(self, texts: pa.Array, swapper: IdentitySwapper, features: np.ndarray) -> _Cells:
         """Per text and rewriting, how swapping terms changes the evidence of its sentences."""
-        before, after = [], []
-        for text in texts.to_pylist():
-            sentences = swapper.mentions(text or "")
-            draw = crc32(sentences.encode())
-            before += [sentences] * self.n_swaps
-            after += [swapper.swap(sentences, draw + number) for number in range(self.n_swaps)]
-        change = np.zeros((len(before), len(features)), np.float32)
-        for sign, versions in ((1, after), (-1, before)):
-            rows, columns, values = _evidence(versions, features)
-            change[rows, columns] += sign * values
-        rows, columns = np.nonzero(change)
-        return _as_lists(len(texts), self.n_swaps, rows, columns, change[rows, columns])
-
-    def _descend(self, labels: np.ndarray, own: list, changes: list) -> tuple[float, np.ndarray]:
-        """Minimise the penalised loss by a damped Newton step on one weight after another."""
-        intercept = float(np.log((labels.sum() + 0.1) / ((1 - labels).sum() + 0.9)))
-        weights = np.zeros(len(own))
-        log_odds = np.full(len(labels), intercept)
-        gaps = np.zeros(len(labels) * self.n_swaps)
-        stiffness = self.fairness / self.n_swaps
-        for _ in range(self.n_epochs):
-            for column, ((rows, values), (pairs, change)) in enumerate(zip(own, changes)):
-                chances = logistic(log_odds[rows])
-                slope = values @ (chances - labels[rows]) + stiffness * change @ gaps[pairs]
-                slope += self.l1 + self.l2 * weights[column]
-                curvature = values**2 @ (chances * (1 - chances)) + stiffness * change @ change
-                step = max(min(-slope / (curvature + self.l2), 1), -1, -weights[column])
-                weights[column] += step
-                log_odds[rows] += step * values
-                gaps[pairs] += step * change
-            chances = logistic(log_odds)
-            step = np.clip((labels - chances).sum() / (chances @ (1 - chances) + 1), -1, 1)
-            intercept += step
-            log_odds += step
-        return float(intercept), weights
-
-
-def _occurrences(texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of words per text, and the text and hash of every word and stem."""
-    words = Characters(texts).words(letter)
-    text_of, hashes = [words.text_of], [~words.hashes()]
-    for stem in _STEMS:
-        long_enough = words.lengths >= stem
-        text_of.append(words.text_of[long_enough])
-        hashes.append(words.hashes(stem)[long_enough])
-    return words.per_text(), np.concatenate(text_of), np.concatenate(hashes).view(np.int64)
-
-
-def _evidence(texts: pa.Array | list[str], features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(row, column, value)`` of the features in each text.
+        sentences = [swapper.mentions(text or "") for text in texts.to_pylist()]
+        before, terms = _matrix(pa.array(sentences), features), []
+        if not any(sentences):
+            return before
+        for number in range(self.n_swaps):
+            swapped = [swapper.swap(one, crc32(one.encode()) + number) for one in sentences]
+            for sign, version in ((1, _matrix(pa.array(swapped), features)), (-1, before)):
+                rows = version.rows * self.n_swaps + number
+                terms.append((rows * len(features) + version.columns, sign * version.values))
+        places, values = map(np.concatenate, zip(*terms))
+        cells, cell_of = np.unique(places, return_inverse=True)
+        change = np.bincount(cell_of, values).astype(np.float32)
+        return _Cells(*np.divmod(cells[change != 0], len(features)), change[change != 0])
+
+    def _descend(self, active: _ActiveSet) -> None:
+        """Lower the penalised loss by a damped Newton step on one weight after another."""
+        for epoch in range(self.n_epochs):
+            is_sweep = epoch % _EPOCHS_PER_SWEEP == 0
+            visited = [n for n, weight in enumerate(active.weights) if is_sweep or weight > 0]
+            steepest = max((self._step(active, column) for column in visited), default=0)
+            chances = logistic(active.log_odds)
+            slope = (chances - active.labels).sum()
+            step = np.clip(-slope / (chances @ (1 - chances) + 1), -1, 1)
+            active.intercept += float(step)
+            active.log_odds += step
+            if is_sweep and max(steepest, abs(slope)) < self.tolerance:
+                return
+
+    def _step(self, active: _ActiveSet, column: int) -> float:
+        """Move one weight, and give the size of the slope along which it was free to move."""
+        (rows, values), (pairs, change) = active.evidence[column], active.changes[column]
+        weight, stiffness = active.weights[column], self.fairness / self.n_swaps
+        chances = logistic(active.log_odds[rows])
+        slope = values @ (chances - active.labels[rows]) + self.l1 + self.l2 * weight
+        curvature = values**2 @ (chances * (1 - chances)) + self.l2
+        if len(pairs):
+            slope += stiffness * change @ active.gaps[pairs]
+            curvature += stiffness * change @ change
+        step = max(min(-slope / curvature, 1), -1, -weight)
+        if step == 0:
+            return 0
+        active.weights[column] += step
+        active.log_odds[rows] += step * values
+        active.gaps[pairs] += step * change
+        return abs(slope)
+
+
+def _evidence(texts: pa.Array, wanted: pd.Index | None = None) -> Iterator[_Cells]:
+    """The value of each ``wanted`` feature, or else of all, in each text. Columns are hashes.
 
     Half of a value rises with the count, so that abuse in a long text is not diluted away, and half
     with the count per hundred words, which tells habit from chance.
     """
-    n_words, text_of, hashes = _occurrences(texts)
-    column_of = pd.Index(features).get_indexer(hashes)
-    known = column_of >= 0
-    cells, counts = np.unique(text_of[known] * len(features) + column_of[known], return_counts=True)
-    rows, columns = np.divmod(cells, max(len(features), 1))
-    rates = counts * 100 / np.maximum(n_words[rows], 100)
-    return rows, columns, (counts / (counts + 1) + rates / (rates + 1)).astype(np.float32)
-
-
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices(batch["text"], _COUNTING_BYTES):
-            labels = batch["label"][rows].to_numpy()
-            _, text_of, hashes = _occurrences(batch["text"][rows])
-            feature_of, features = pd.factorize(hashes)
-            held, holder = np.divmod(pd.unique(feature_of * len(labels) + text_of), len(labels))
-            toxic = np.bincount(held, labels[holder]).astype(float)
-            yield pa.record_batch({"feature": features, "n": np.bincount(held), "toxic": toxic})
-
-
-def _as_lists(
-    n_texts: int, rows_per_text: int, rows: np.ndarray, columns: np.ndarray, values: np.ndarray
-) -> pa.Array:
+    scanner, found, n_words = WordScanner(letter, _STEMS), Tally(), np.zeros(len(texts))
+    for words in map(scanner.feed, pieces(texts)):
+        n_words += np.bincount(words.text_of, minlength=len(texts))
+        exists = words.lengths >= np.array([0, *_STEMS])[:, None]
+        hashes = np.vstack([~words.hashes, words.stems])[exists].view(np.int64)
+        kept = slice(None) if wanted is None else wanted.get_indexer(hashes) >= 0
+        found.add(np.broadcast_to(words.text_of, exists.shape)[exists][kept], hashes[kept])
+    for rows, features, counts in found.parts():
+        rates = counts * 100 / np.maximum(n_words[rows], 100)
+        values = counts / (counts + 1) + rates / (rates + 1)
+        yield _Cells(rows, features, values.astype(np.float32))
+
+
+def _matrix(texts: pa.Array, features: np.ndarray) -> _Cells:
+    """The evidence with a column per feature, in one fixed order, so that sums of it repeat."""
+    wanted = pd.Index(features)
+    nothing = _Cells(np.zeros(0, np.int64), features[:0], np.zeros(0, np.float32))
+    rows, hashes, values = map(np.concatenate, zip(nothing, *_evidence(texts, wanted)))
+    columns = wanted.get_indexer(hashes)
+    order = np.lexsort((columns, rows))
+    return _Cells(rows[order], columns[order], values[order])
+
+
+def _pulls(
+    texts: pa.RecordBatch, errors: np.ndarray, active: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Per inactive feature, how fast its weight would lower the loss on some labelled texts."""
+    labels = texts["label"].to_numpy()
+    for rows, hashes, values in _evidence(texts["text"]):
+        feature_of, features = pd.factorize(hashes)
+        terms = {"pull": values * errors[rows], "scale": values**2, "toxic": labels[rows]}
+        sums = {name: np.bincount(feature_of, term).astype(float) for name, term in terms.items()}
+        inactive = ~pd.Index(features).isin(active)
+        yield pa.record_batch({"feature": features, **sums}).filter(inactive)
+
+
+def _as_lists(n_texts: int, rows_per_text: int, cells: _Cells) -> pa.Array:
     """The cells of a sparse matrix, sorted by row, as one list per text."""
+    rows, columns, values = cells
     fields = [(rows % rows_per_text).astype(np.int32), columns.astype(np.int32), values]
-    cells = pa.StructArray.from_arrays(fields, ["row", "column", "value"])
+    entries = pa.StructArray.from_arrays(fields, ["row", "column", "value"])
     offsets = np.searchsorted(rows, np.arange(n_texts + 1) * rows_per_text)
-    return pa.ListArray.from_arrays(offsets, cells)
+    return pa.ListArray.from_arrays(offsets, entries)
 
 
 def _by_column(lists: pa.ChunkedArray, rows_per_text: int, n_columns: int) -> list[tuple]:
     """The inverse of ``_as_lists``, as the rows and the values of each column."""
     whole = lists.combine_chunks()
-    rows, columns, values = (field.to_numpy() for field in whole.flatten().flatten())
+    rows, columns, values = (part.to_numpy() for part in whole.flatten().flatten())
     rows = rows + pc.list_parent_indices(whole).to_numpy() * rows_per_text
     order = np.argsort(columns, kind="stable")
     bounds = np.searchsorted(columns[order], np.arange(n_columns + 1))

@@ -1,5 +1,9 @@
 """Language identification on two invented languages."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -49,3 +53,36 @@ def test_the_order_of_letters_makes_vectors_unrelated():
     packed = [ord(a) << 42 | ord(b) << 21 | ord(c) for a, b, c in ("abc", "cba", "abd", "aaa")]
     vectors = trigram_vectors(np.array(packed), DIMENSIONS)
     np.testing.assert_allclose(vectors @ vectors.T / DIMENSIONS, np.eye(4), atol=0.1)
+
+
+def plain_letter_vector(letter, dimensions):
+    """Signs from the SplitMix64 hash of the code point and the number of each 64 of them."""
+    signs = []
+    for block in range(dimensions // 64):
+        state = ((ord(letter) << 32 | block) + 0x9E3779B97F4A7C15) % 2**64
+        state = (state ^ state >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        state = (state ^ state >> 27) * 0x94D049BB133111EB % 2**64
+        signs += [1 - 2 * ((state ^ state >> 31) >> bit & 1) for bit in range(64)]
+    return np.array(signs)
+
+
+def plain_profile(texts, dimensions):
+    found = [f"\0{word}\0" for text in texts for word in re.findall(r"[^\W\d_]+", text.lower())]
+    profile = np.zeros(dimensions)
+    for trigram, n in Counter(w[at : at + 3] for w in found for at in range(len(w) - 2)).items():
+        vectors = [plain_letter_vector(letter, dimensions) for letter in reversed(trigram)]
+        bound = math.prod(np.roll(vector, 64 * place) for place, vector in enumerate(vectors))
+        profile += round(4 * math.sqrt(n)) * bound
+    return profile / np.linalg.norm(profile)
+
+
+def test_scores_match_binding_and_bundling_by_hand(spark):
+    learned = {lang: [prose(n // 2, 30, lang) for n in range(5)] for lang in LANGUAGES}
+    rows = [(None, text, lang) for lang, texts in learned.items() for text in texts]
+    prototypes = {lang: plain_profile(texts, 256) for lang, texts in learned.items()}
+    texts = [prose(9, n, lang) for n in (1, 8, 40) for lang in LANGUAGES]
+    model = LanguageModel.fit(frame(spark, "documents", rows), dimensions=256)
+    for row in by_id(model.identify(documents(spark, texts))):
+        profile = plain_profile([row["text"]], 256)
+        score, lang = max((profile @ prototype, lang) for lang, prototype in prototypes.items())
+        assert (row["lang_pred"], row["score"]) == (lang, pytest.approx(score))

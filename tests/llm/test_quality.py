@@ -1,5 +1,10 @@
 """The additive model and the features that it scores texts by."""
 
+import math
+import random
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -52,3 +57,44 @@ def test_the_training_sample_is_bounded_and_has_no_repeats(spark):
     sample = by_id(labelled_sample(docs, labels, "quality", max_rows=10))
     assert [(row["text"], row["label"]) for row in sample] == [("a", 0.5), ("same", 1), (None, 0)]
     assert labelled_sample(docs, labels, "quality", max_rows=1).count() == 1
+
+
+def plain_features(text):
+    found, lines = text.lower().split(), [line for line in text.split("\n") if line]
+    n_words, n_lines = max(len(found), 1), max(len(lines), 1)
+    kinds = str.islower, str.isupper, str.isdigit, str.isspace, ".".count, ",-".count, "!?".count
+    classes = [sum(map(kind, f"{text}\n")) for kind in kinds]
+    per_word = (
+        sum(map(len, found)),
+        sum(len(word) == 1 for word in found),
+        sum(len(word) in (2, 3) for word in found),
+        sum(len(word) > 20 for word in found),
+        len(set(found)),
+        sum(n * (n - 1) for n in Counter(found).values()) / n_words,
+        sum(first == second for first, second in pairwise(found)),
+    )
+    return [
+        math.log1p(len(found)),
+        *(n / (len(text) + 1) for n in [*classes, len(text) + 1 - sum(classes)]),
+        *(amount / n_words for amount in per_word),
+        math.log1p(len(found) / n_lines),
+        (len(lines) - len(set(lines))) / n_lines,
+    ]
+
+
+def test_features_and_scores_match_plain_python(spark):
+    draw = random.Random(1)
+    pieces = ["go ", "Go ", "a ", "é7, ", "longer" * 4, "\n", "go\n", ". ", "!", "#", " - "]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(200)]
+    expected = [plain_features(text) for text in texts]
+    np.testing.assert_allclose(list(zip(*text_features(pa.array(texts)).values())), expected)
+
+    docs = documents(spark, texts)
+    labels = [(n, int(text.count("#") < 3)) for n, text in enumerate(texts)]
+    model = QualityModel.fit(docs, frame(spark, "labels", labels))
+    for row, values in zip(by_id(model.score(docs)), expected):
+        log_odds = model.tables.intercept
+        for term in model.tables.terms:
+            bins = [sum(cuts < values[n]) for n, cuts in zip(term.features, term.edges)]
+            log_odds += term.table[*bins]
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-log_odds)))

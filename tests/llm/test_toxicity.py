@@ -1,7 +1,12 @@
 """The toxicity classifier. All sentences are made up, the abusive ones to show a biased sample."""
 
 import random
+import re
+from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
+import numpy as np
 import pytest
 
 from halfstar.llm.identity_terms import IdentitySwapper
@@ -55,3 +60,60 @@ def test_only_sentences_with_a_term_are_rewritten():
     sentences = swapper.mentions("It rains. Northfolk sing! Northfolklore is old.")
     assert sentences == " northfolk sing"
     assert {swapper.swap(sentences, draw).split()[0] for draw in range(3)} == set(GROUPS[0][1:])
+
+
+def test_every_one_of_thousands_of_toxic_words_gets_a_weight(spark):
+    insults = ["".join(letters) for letters in product("qxz", ascii_lowercase, ascii_lowercase)]
+    texts = [f"{word} {n}" for word in insults for n in range(3)]
+    texts += [f"fine {n}" for n in range(len(texts))]
+    labels = [(n, None, int("fine" not in text)) for n, text in enumerate(texts)]
+    trainer = ToxicityTrainer(n_epochs=20)
+    model = trainer.fit(documents(spark, texts), frame(spark, "labels", labels))
+    neutral, *abusive = scores(spark, model, "fine", *insults)
+    assert len(model.features) >= len(insults) > 2000
+    assert neutral < 0.5 < min(abusive)
+
+
+def plain_evidence(text):
+    found = re.findall("[a-z]+", text.lower())
+    counts = Counter(("word", word) for word in found)
+    counts.update(("stem", word[:n]) for word in found for n in range(3, 8) if len(word) >= n)
+    rates = {feature: n * 100 / max(len(found), 100) for feature, n in counts.items()}
+    return Counter({f: n / (n + 1) + rates[f] / (rates[f] + 1) for f, n in counts.items()})
+
+
+def test_the_active_set_reaches_the_optimum_over_all_features(spark):
+    draw = random.Random(4)
+    truth = np.array([draw.random() < 0.3 for _ in range(150)])
+    texts = [
+        f"{prose(n, 6)} {'north' if draw.random() < 0.2 + 0.6 * toxic else 'south'} "
+        f"{draw.choice(INSULTS[:4]) if draw.random() < 0.1 + 0.7 * toxic else 'here'}"
+        for n, toxic in enumerate(truth)
+    ]
+    held = Counter(f for text, toxic in zip(texts, truth) if toxic for f in plain_evidence(text))
+    features = sorted({f for f, n in held.items() if n > 1} | set(plain_evidence("north south")))
+
+    def matrix(versions):
+        return np.array([[found[f] for f in features] for found in map(plain_evidence, versions)])
+
+    mentions = [text.rpartition(".")[2] for text in texts]
+    other = {"north": "south", "south": "north"}
+    swapped = [re.sub("north|south", lambda name: other[name[0]], one) for one in mentions]
+    own, change = matrix(texts), matrix(swapped) - matrix(mentions)
+
+    # Projected gradient descent with momentum on the whole dense problem.
+    design, size = np.c_[np.ones(len(texts)), own], len(features) + 1
+    stiffness = np.pad(10 * change.T @ change + 0.02 * np.eye(size - 1), (1, 0))
+    rate = 1 / np.linalg.norm(design.T @ design / 4 + stiffness, 2)
+    penalised = np.arange(size) > 0
+    point = ahead = np.zeros(size)
+    for step in range(8000):
+        chances = 1 / (1 + np.exp(-design @ ahead))
+        slopes = design.T @ (chances - truth) + stiffness @ ahead + 0.3 * penalised
+        moved = np.maximum(ahead - rate * slopes, np.where(penalised, 0, -np.inf))
+        point, ahead = moved, moved + step / (step + 3) * (moved - point)
+
+    trainer = ToxicityTrainer(identity_terms=[tuple(other)], tolerance=1e-3, n_epochs=1000)
+    labels = frame(spark, "labels", [(n, None, int(toxic)) for n, toxic in enumerate(truth)])
+    found = scores(spark, trainer.fit(documents(spark, texts), labels), *texts)
+    np.testing.assert_allclose(found, chances, atol=0.01)
