@@ -10,6 +10,7 @@ from dataclasses import dataclass
 # Every known sentence holds one of these, so texts without any need no closer look.
 LEGAL_WORDS = (
     r"licen[cs]|copyright|rights|permission|warrant|redistribut|liable|domain|endorse|gpl|"
+    r"end\W+of\W+terms|this\W+exhibit\W+a\b|"
     r"advertising|commons|\bcc[\W_]?(?:by|0)|under\W+(?:the\W+)?(?:mit|bsd|isc|[em]pl|apache)\b"
 )
 
@@ -32,8 +33,32 @@ SENTENCES = {
     "public-domain": "(?<!not )(?:(?:released|placed|dedicated) (?:in|into|to)|"
     "this (?:work|file|code|software) is in) the public domain",
     "apache-title": "apache license version 2.0 january 2004",
+    "gpl-1-title": "gnu general public license version 1 february 1989",
     "gpl-2-title": "gnu general public license version 2 june 1991",
     "gpl-3-title": "gnu general public license version 3 29 june 2007",
+    "lgpl-2-title": "gnu library general public license version 2 june 1991",
+    "lgpl-2.1-title": "gnu lesser general public license version 2.1 february 1999",
+    "lgpl-3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl-3-title": "gnu affero general public license version 3 19 november 2007",
+    "gfdl-1.2-title": "gnu free documentation license version 1.2 november 2002",
+    "gfdl-1.3-title": "gnu free documentation license version 1.3 3 november 2008",
+    "mpl-1.1-title": "^mozilla public license version 1.1$",
+    "mpl-2-title": "^mozilla public license version 2.0$",
+    "cc0-title": "^cc0 1.0 universal$",
+    "artistic-heading": "^the artistic license(?: 2.0)?$",
+    "artistic-1-title": "the intent of this document is to state the conditions under which a "
+    "package may be copied",
+    "artistic-2-title": "this license establishes the terms under which a given free software "
+    "package may be copied",
+    "end-of-terms": "end of terms and conditions",
+    "gnu-ending": "hereby disclaims all copyright interest in the|why not lgpl|"
+    "general public license instead of this license|how to apply and follow the gnu a?gpl|"
+    "authorization for you to choose that version for the library",
+    "gfdl-ending": "to permit their use in free software",
+    "mpl-ending": "use the text of this exhibit a rather than|"
+    "incompatible with secondary licenses as defined by",
+    "cc0-ending": "no duty or obligation with respect to this cc0",
+    "artistic-ending": "package is provided (?:\\w+ ){0,6}as is",
     "gnu-verbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
     "compliance": "you may not use this file except in compliance with the license",
     "where-to-get": "you (?:may obtain|should have received) a copy of the",
@@ -50,6 +75,13 @@ GRANT = (
 )
 BEFORE_NAME = "(?:the terms (?:and conditions )?of )?(?:either )?(?:the |an? )?"
 ANOTHER_NAME = "(?: style)?(?: licenses?)? (?:and or|or|and) (?:under )?"
+
+# What may follow a known name and change it: a qualifier of the name, or further terms beside it.
+VARIANT = " (?:no|non|not|modif\\w+|clear|patent|plus|variant)\\b"
+FURTHER_TERMS = (
+    "(?: style)?(?: licenses?)? (?:and|or|with|but|except) (?:[\\w.]+ ){0,5}?"
+    "(?:licenses?|clause|exceptions?|restrictions?|(?:non)?commercial|\\d\\.\\d)\\b"
+)
 DENIAL = r"(?:\bnot|\bnever|\bno longer|n t) (?:\w+ )?$"
 
 
@@ -63,7 +95,10 @@ class License:
 
 
 # The kinds of terms, from the most to the least restrictive.
-CATEGORIES = ("restricted", "copyleft", "permissive", "public-domain")
+CATEGORIES = ("unknown", "restricted", "copyleft", "permissive", "public-domain")
+
+# Stands for terms that a notice imposes and that are not in this catalogue.
+UNKNOWN_TERMS = License("LicenseRef-Unknown", "unknown")
 
 
 def _version(number: str) -> str:
@@ -72,7 +107,7 @@ def _version(number: str) -> str:
 
 
 def _gnu(short: str, long: str, versions: tuple[str, ...]) -> list[License]:
-    name = f"(?:gnu )?(?:{long} public license(?: {short.lower()})?|{short.lower()})"
+    name = f"(?:gnu )?(?:{long} license(?: {short.lower()})?|{short.lower()})"
     source = "(?: license)?(?: as published by the free software foundation)?(?: either)?"
     later = " (?:of the license )?or (?:at your option )?(?:any )?(?:later|newer)"
     return [
@@ -101,6 +136,12 @@ def _creative_commons() -> list[License]:
     return found
 
 
+def _by_identifier(category: str, identifiers: str) -> list[License]:
+    """Licences that go by their SPDX identifier alone."""
+    spoken = str.maketrans({"-": " ", ".": r"\."})
+    return [License(one, category, one.lower().translate(spoken)) for one in identifiers.split()]
+
+
 # Where one name begins with another, the longer comes first.
 LICENSES = (
     License("MIT-0", "permissive", "mit (?:0|no attribution)"),
@@ -115,21 +156,67 @@ LICENSES = (
     License("ISC", "permissive", "isc"),
     License("Zlib", "permissive", "zlib"),
     License("BSL-1.0", "permissive", "boost software license|bsl 1.0"),
+    License("Artistic-1.0", "permissive", f"artistic(?: license)?{_version('1.0')}"),
+    License("Artistic-2.0", "permissive", f"artistic(?: license)?{_version('2.0')}"),
+    License("LicenseRef-Artistic", "permissive", "artistic license"),
+    License("MPL-1.1", "copyleft", f"(?:mozilla public license|mpl){_version('1.1')}"),
     License("MPL-2.0", "copyleft", f"(?:mozilla public license|mpl){_version('2.0')}"),
     License("EPL-2.0", "copyleft", f"(?:eclipse public license|epl){_version('2.0')}"),
-    *_gnu("AGPL", "affero general", ("3.0",)),
-    *_gnu("LGPL", "(?:lesser|library) general", ("2.0", "2.1", "3.0")),
-    *_gnu("GPL", "general", ("2.0", "3.0")),
+    *_gnu("AGPL", "affero general public", ("3.0",)),
+    *_gnu("LGPL", "(?:lesser|library) general public", ("2.0", "2.1", "3.0")),
+    *_gnu("GPL", "general public", ("1.0", "2.0", "3.0")),
+    *_gnu("GFDL", "free documentation", ("1.1", "1.2", "1.3")),
     *_creative_commons(),
     License("CC0-1.0", "public-domain", "cc ?0|creative commons (?:zero|cc0)"),
     License("Unlicense", "public-domain", "unlicense"),
     License("LicenseRef-Public-Domain", "public-domain"),
     License("LicenseRef-All-Rights-Reserved", "restricted"),
+    *_by_identifier("restricted", "BUSL-1.1 Elastic-2.0 PolyForm-Noncommercial-1.0.0 SSPL-1.0"),
+    *_by_identifier("copyleft", "CDDL-1.0 CDDL-1.1 EPL-1.0 EUPL-1.2 ODbL-1.0 OFL-1.1 OSL-3.0"),
+    *_by_identifier("permissive", "Apache-1.1 NCSA PostgreSQL PSF-2.0 Python-2.0 UPL-1.0 X11"),
+    UNKNOWN_TERMS,
 )
 
+# Common SPDX exceptions. Each only adds permissions to the licence that it follows.
+EXCEPTIONS = (
+    "Autoconf-exception-3.0",
+    "Bison-exception-2.2",
+    "Classpath-exception-2.0",
+    "Font-exception-2.0",
+    "GCC-exception-3.1",
+    "Linux-syscall-note",
+    "LLVM-exception",
+)
+
+_GNU_TITLES = {
+    "GPL-1.0-only": "gpl-1-title",
+    "GPL-2.0-only": "gpl-2-title",
+    "GPL-3.0-only": "gpl-3-title",
+    "LGPL-2.0-only": "lgpl-2-title",
+    "LGPL-2.1-only": "lgpl-2.1-title",
+    "LGPL-3.0-only": "lgpl-3-title",
+    "AGPL-3.0-only": "agpl-3-title",
+    "GFDL-1.2-only": "gfdl-1.2-title",
+    "GFDL-1.3-only": "gfdl-1.3-title",
+}
+
 # Each rule is a licence and the sentences that must follow each other; "?" marks optional ones.
-# A sentence serves only the first rule that takes it.
+# "..." is the body of a full text, with the sample notices and other licences that it mentions. It
+# ends before another licence's text, a tag, or a grant of stricter terms. A sentence serves only
+# the first rule that takes it.
 RULES = (
+    *(
+        (identifier, f"{title} {rest}")
+        for identifier, title in _GNU_TITLES.items()
+        for rest in ("... gnu-ending", "... gfdl-ending", "... end-of-terms", "gnu-verbatim?")
+    ),
+    ("Apache-2.0", "apache-title ... see-license"),
+    ("Apache-2.0", "apache-title ... end-of-terms"),
+    ("MPL-1.1", "mpl-1.1-title ... mpl-ending"),
+    ("MPL-2.0", "mpl-2-title ... mpl-ending"),
+    ("Artistic-1.0", "artistic-heading? artistic-1-title ... artistic-ending"),
+    ("Artistic-2.0", "gnu-verbatim? artistic-2-title ... artistic-ending"),
+    ("CC0-1.0", "cc0-title ... cc0-ending"),
     ("BSD-4-Clause", "bsd-permission bsd-source bsd-binary bsd-advertising bsd-endorsement?"),
     ("BSD-3-Clause", "bsd-permission bsd-source bsd-binary bsd-endorsement"),
     ("BSD-2-Clause", "bsd-permission bsd-source bsd-binary"),
@@ -141,9 +228,10 @@ RULES = (
     ("BSL-1.0", "boost-permission"),
     ("Unlicense", "unlicense-release"),
     ("Apache-2.0", "apache-title"),
-    ("GPL-2.0-only", "gpl-2-title gnu-verbatim?"),
-    ("GPL-3.0-only", "gpl-3-title gnu-verbatim?"),
+    ("MPL-1.1", "mpl-1.1-title"),
+    ("MPL-2.0", "mpl-2-title"),
     *((known.identifier, f"grant:{known.identifier}") for known in LICENSES),
+    *((known.identifier, f"tag:{known.identifier}") for known in LICENSES),
     ("LicenseRef-Public-Domain", "public-domain"),
     ("LicenseRef-All-Rights-Reserved", "rights-reserved"),
 )

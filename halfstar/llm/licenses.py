@@ -6,7 +6,7 @@ search for legal words clears most documents first, and nothing is shuffled.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame
 from halfstar.llm import license_catalog as catalog
 from halfstar.llm.batches import struct_udf
 from halfstar.llm.columns import with_fields
+from halfstar.llm.spdx import Expression
 
 _FIELDS = """licenses array<string>, license_category string, n_unmatched int,
-    notices array<struct<license: string, start: bigint, end: bigint>>"""
-_NOTHING = {"licenses": [], "license_category": None, "n_unmatched": 0, "notices": []}
+    notices array<struct<license: string, start: bigint, end: bigint>>,
+    choice_category string, expressions array<string>, unknown_ids array<string>"""
 
 # A sentence ends at a stop that closes no abbreviation, at an empty line, or around a line that
 # tags a licence. Other line breaks only wrap it.
+_TAG = re.compile("(?i:SPDX-License-Identifier):")
 _SENTENCE_END = re.compile(
     r"[.!?](?<!\b[vV]\.)(?<!\bInc\.)[\"')]*(?=\s)|\n[^\w\n]*(?=\n)|"
-    r"\n(?=[^\w\n]*(?:SPDX-|Licen[cs]e:))|(?:SPDX-License-Identifier|Licen[cs]e):[^\n]*|\Z"
+    rf"\n(?=[^\w\n]*(?:SPDX-|Licen[cs]e:))|(?:{_TAG.pattern}|Licen[cs]e:)[^\n]*|\Z"
 )
 _NOT_A_WORD = re.compile(r"(?:[^\w.]|_|(?<!\d)\.|\.(?!\d))+")
 _LEGAL = re.compile(catalog.LEGAL_WORDS)
@@ -36,11 +38,12 @@ UNKNOWN, PROSE = "unknown", "prose"
 
 
 class Sentence(NamedTuple):
-    """A sentence's identifier and its code point range in the text."""
+    """A sentence's identifier, its code point range, and its expression if it is a tag."""
 
     identifier: str
     start: int
     end: int
+    expression: Expression | None = None
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -50,19 +53,25 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     * ``licenses``, the distinct SPDX identifiers in sort order;
     * ``license_category``, the most restrictive of their categories, or null without any;
-    * ``n_unmatched``, the sentences with legal words that no rule took, which deserve a look;
-    * ``notices``, each licence as it occurs, with its half-open range of code points.
+    * ``n_unmatched``, the legal sentences and terms that were not understood, which deserve a look;
+    * ``notices``, each licence as it occurs, with its half-open range of code points;
+    * ``choice_category``, like ``license_category`` but with the milder side of each OR in a tag;
+    * ``expressions``, the distinct values of SPDX tags, and the ``unknown_ids`` in them.
+
+    Terms that a notice names and the catalogue lacks are the licence ``LicenseRef-Unknown``, whose
+    category 'unknown' is the most restrictive of all.
 
     Every row gives one row, repeated or not, so an empty table stays empty. Null or empty texts
     declare nothing. Where rules compete for a sentence, the earlier rule wins. A licence that is
     only mentioned or is denied does not count.
     """
     matcher = LicenseMatcher()
+    nothing = matcher.scan("")
 
     def scan(texts: pa.Array) -> dict[str, list]:
         legal = pc.match_substring_regex(texts, _LEGAL.pattern, ignore_case=True).to_pylist()
-        found = [matcher.scan(text.as_py()) if hit else _NOTHING for text, hit in zip(texts, legal)]
-        return {name: [row[name] for row in found] for name in _NOTHING}
+        found = [matcher.scan(text.as_py()) if hit else nothing for text, hit in zip(texts, legal)]
+        return {name: [row[name] for row in found] for name in nothing}
 
     return with_fields(docs, struct_udf(scan, _FIELDS, size=4 * 1024 * 1024)("text"))
 
@@ -88,44 +97,58 @@ class LicenseMatcher:
         self._name = re.compile(rf"{catalog.BEFORE_NAME}(?:{names})\b")
         self._next_name = re.compile(catalog.ANOTHER_NAME + self._name.pattern)
         self._denial = re.compile(catalog.DENIAL)
+        self._variant = re.compile(catalog.VARIANT)
+        self._further_terms = re.compile(catalog.FURTHER_TERMS)
 
-        identifiers = [PROSE, UNKNOWN, *self._texts, *self._grants]
+        tags = [f"tag:{identifier}" for identifier in self._category]
+        identifiers = [PROSE, UNKNOWN, *self._texts, *self._grants, *tags]
         self._symbol = {name: chr(0x100 + number) for number, name in enumerate(identifiers)}
-        opening, closing = (self._symbols(names) for names in (catalog.OPENING, catalog.CLOSING))
-        self._rules = [
-            (identifier, re.compile(f"[{opening}]?{self._symbols(rule.split())}[{closing}]*"))
-            for identifier, rule in catalog.RULES
-        ]
+        self._rules = [(name, self._compile(name, rule)) for name, rule in catalog.RULES]
 
     def scan(self, text: str) -> dict:
         """The result columns for one text."""
         sentences = list(self.sentences(text))
-        free = self._symbols([sentence.identifier for sentence in sentences])
-        notices = []
+        free = self._symbols(sentence.identifier for sentence in sentences)
+        notices, choices = [], []
         for identifier, rule in self._rules:
-            for run in rule.finditer(free):
-                first, last = sentences[run.start()], sentences[run.end() - 1]
-                notices.append((identifier, first.start, last.end))
-            free = rule.sub(lambda run: self._symbol[PROSE] * len(run[0]), free)
-        found = sorted({identifier for identifier, _, _ in notices})
-        categories = [self._category[identifier] for identifier in found]
+            runs = list(rule.finditer(free))
+            for taken in (sentences[run.start() : run.end()] for run in runs):
+                notices.append((identifier, taken[0].start, taken[-1].end))
+                offered = [one.expression.choice for one in taken if one.expression]
+                choices += offered or [self._category[identifier]]
+            if runs:
+                free = rule.sub(lambda run: self._symbol[PROSE] * len(run[0]), free)
+        found = [identifier for identifier, _, _ in notices]
+        tags = {one.start: one.expression for one in sentences if one.expression}.values()
+        n_unknown = found.count(catalog.UNKNOWN_TERMS.identifier)
         return {
-            "licenses": found,
-            "license_category": min(categories, key=self._categories.index, default=None),
-            "n_unmatched": len(free) - free.count(self._symbol[PROSE]),
+            "licenses": sorted(set(found)),
+            "license_category": self._strictest(map(self._category.get, found)),
+            "n_unmatched": len(free) - free.count(self._symbol[PROSE]) + n_unknown,
             "notices": sorted(notices, key=lambda notice: (notice[1], notice[0])),
+            "choice_category": self._strictest(choices),
+            "expressions": sorted({tag.text for tag in tags}),
+            "unknown_ids": sorted({name for tag in tags for name in tag.unknown}),
         }
 
     def sentences(self, text: str) -> Iterator[Sentence]:
         """The identifiers of a text, in order. Bare list numbers are no sentences."""
         start = 0
         for stop in _SENTENCE_END.finditer(text):
-            if word := _WORD.search(text, start, stop.end()):
-                sentence = text[word.start() : stop.end()].rstrip()
+            tag = _TAG.search(text, stop.start(), stop.end())
+            end = tag.start() if tag else stop.end()
+            if word := _WORD.search(text, start, end):
+                sentence = text[word.start() : end].rstrip()
                 is_legal = _LEGAL.search(sentence.lower())
                 known = list(self._identify(normalise(sentence))) if is_legal else [PROSE]
                 for identifier in known or [UNKNOWN]:
                     yield Sentence(identifier, word.start(), word.start() + len(sentence))
+            if tag:
+                value = text[tag.end() : stop.end()].rstrip()
+                found = Expression.parse(value)
+                unknown = [catalog.UNKNOWN_TERMS.identifier] * len(found.unknown)
+                for name in found.licenses + unknown:
+                    yield Sentence(f"tag:{name}", tag.start(), tag.end() + len(value), found)
             start = stop.end()
 
     def _identify(self, sentence: str) -> Iterator[str]:
@@ -133,10 +156,34 @@ class LicenseMatcher:
             if opening.lastindex:
                 yield self._texts[opening.lastindex - 1]
             elif not self._denial.search(sentence, max(0, opening.start() - 30), opening.start()):
-                name = self._name.match(sentence, opening.end())
-                while name:
-                    yield self._grants[name.lastindex - 1]
-                    name = self._next_name.match(sentence, name.end())
+                yield from self._granted(sentence, opening.end())
+
+    def _granted(self, sentence: str, start: int) -> Iterator[str]:
+        """The licences that a grant lists, and unknown terms wherever it goes beyond them."""
+        unknown = f"grant:{catalog.UNKNOWN_TERMS.identifier}"
+        name = self._name.match(sentence, start)
+        while name:
+            end, known = name.end(), self._grants[name.lastindex - 1]
+            yield unknown if self._variant.match(sentence, end) else known
+            name = self._next_name.match(sentence, end)
+            if not name and self._further_terms.match(sentence, end):
+                yield unknown
+
+    def _compile(self, identifier: str, rule: str) -> re.Pattern:
+        rank = self._categories.index
+        own = rank(self._category[identifier])
+        foreign = [f"grant:{name}" for name, kind in self._category.items() if rank(kind) < own]
+        foreign += [name for name in self._symbol if re.search("^tag:|-(title|permission)$", name)]
+        body = f"[^{self._symbols(foreign)}]*"
+        steps = (
+            body if step == "..." else self._symbol[step.rstrip("?")] + "?" * step.endswith("?")
+            for step in rule.split()
+        )
+        opening, closing = (self._symbols(names) for names in (catalog.OPENING, catalog.CLOSING))
+        return re.compile(f"[{opening}]?{''.join(steps)}[{closing}]*")
+
+    def _strictest(self, categories: Iterable[str]) -> str | None:
+        return min(categories, key=self._categories.index, default=None)
 
-    def _symbols(self, names: list[str] | tuple[str, ...]) -> str:
-        return "".join(self._symbol[n.rstrip("?")] + "?" * n.endswith("?") for n in names)
+    def _symbols(self, names: Iterable[str]) -> str:
+        return "".join(self._symbol[name] for name in names)

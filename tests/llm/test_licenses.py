@@ -1,8 +1,13 @@
 """Licence notices, from one line to whole headers. Holders and years are made up."""
 
+import random
+import re
+from pathlib import Path
+
 import pytest
 
 from halfstar.llm.licenses import LicenseMatcher, scan_licenses
+from halfstar.llm.spdx import Expression
 from tests.llm.support import by_id, documents, prose
 
 BSD_OPENING = """/* Copyright (c) 2031 Example Works, Inc. All rights reserved.
@@ -73,3 +78,133 @@ def test_a_notice_is_found_and_placed_inside_a_long_text(spark):
     assert (unknown["licenses"], unknown["n_unmatched"]) == ([], 1)
     assert (null["licenses"], null["license_category"], null["n_unmatched"]) == ([], None, 0)
     assert [row["licenses"] for row in others] == [expected for _, expected in CASES]
+
+
+UNKNOWN = "LicenseRef-Unknown"
+NO_NUCLEAR = "BSD-3-Clause-No-Nuclear-License"
+
+
+@pytest.mark.parametrize(
+    "value, licenses, category, choice, unknown_ids",
+    [
+        ("MIT AND SSPL-1.0", ["MIT", "SSPL-1.0"], "restricted", "restricted", []),
+        ("mit or GPL-2.0 */", ["GPL-2.0-only", "MIT"], "copyleft", "permissive", []),
+        ("Apache-2.0 WITH LLVM-exception -->", ["Apache-2.0"], "permissive", "permissive", []),
+        (NO_NUCLEAR, [UNKNOWN], "unknown", "unknown", [NO_NUCLEAR]),
+        ("MIT AND Made-Up-1.0", [UNKNOWN, "MIT"], "unknown", "unknown", ["Made-Up-1.0"]),
+        ("(MIT OR Made-Up-1.0)", [UNKNOWN, "MIT"], "unknown", "permissive", ["Made-Up-1.0"]),
+        ("MIT WITH Made-Up-Clause", [UNKNOWN, "MIT"], "unknown", "unknown", ["Made-Up-Clause"]),
+        *(
+            (malformed, [UNKNOWN, "MIT"], "unknown", "unknown", [malformed])
+            for malformed in ("MIT, Other", "MIT AND", "(MIT", "MIT)", "MIT MIT", "(MIT) WITH x")
+        ),
+    ],
+)
+def test_tags_are_read_whole(value, licenses, category, choice, unknown_ids):
+    found = LicenseMatcher().scan(f"/* SPDX-License-Identifier: {value}\nint x;")
+    assert (found["licenses"], found["unknown_ids"]) == (licenses, unknown_ids)
+    assert (found["license_category"], found["choice_category"]) == (category, choice)
+    assert found["n_unmatched"] == len(unknown_ids)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        f"License: {NO_NUCLEAR}",
+        "License: MIT AND Made-Up-1.0",
+        "Released under the MIT License and the Made-Up Public License.",
+        "Licensed under the Apache License, Version 2.0 with the Commons Clause.",
+    ],
+)
+def test_a_grant_that_goes_beyond_a_known_name_is_never_permissive(text):
+    found = LicenseMatcher().scan(text)
+    assert (found["license_category"], found["n_unmatched"]) == ("unknown", 1)
+
+
+def test_expressions_follow_the_grammar_and_logic_of_python():
+    ranks = {"X": "unknown", "SSPL-1.0": "restricted", "MPL-2.0": "copyleft", "MIT": "permissive"}
+    draw, n_valid = random.Random(1), 0
+
+    def formed(depth):
+        if depth == 0 or draw.random() < 0.3:
+            return [draw.choice(list(ranks))]
+        inner = [*formed(depth - 1), draw.choice(["and", "or"]), *formed(depth - 1)]
+        return ["(", *inner, ")"] if draw.random() < 0.4 else inner
+
+    for _ in range(2000):
+        tokens = formed(3)
+        if draw.random() < 0.3:
+            del tokens[draw.randrange(len(tokens))]
+        expected = "unknown"
+        try:
+            for n, category in enumerate(ranks.values()):
+                accepted = {f"t{place}": place >= n for place in range(len(ranks))}
+                names = dict(zip(ranks, accepted))
+                if eval(" ".join(names.get(token, token) for token in tokens), accepted):
+                    expected = category
+            n_valid += 1
+        except (SyntaxError, TypeError):
+            expected = "unknown"
+        # A call is Python's grammar but not that of licences.
+        if re.search(r"(?<!and)(?<!or)(?<!\() \(", " ".join(tokens)):
+            expected = "unknown"
+        assert Expression.parse(" ".join(tokens)).choice == expected, tokens
+    assert n_valid > 1000
+    assert Expression.parse("(" * 5000 + "MIT" + ")" * 5000).choice == "permissive"
+
+
+def test_any_sequence_of_notices_gives_each_of_them_in_its_place():
+    draw, matcher = random.Random(2), LicenseMatcher()
+    for number in range(200):
+        text, expected = "", []
+        for notice, licenses in draw.sample(CASES, 4):
+            text += f"{prose(number, 10)}\n\n"
+            expected += [(name, len(text), len(text) + len(notice)) for name in licenses]
+            text += f"{notice}\n\n"
+        found = matcher.scan(text)
+        assert found["licenses"] == sorted({name for name, _, _ in expected})
+        for name, start, end in found["notices"]:
+            assert any(name == n and first <= start < end <= last for n, first, last in expected)
+
+
+def test_a_full_text_takes_in_its_appendix_but_not_what_stands_beside_it():
+    title = "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n"
+    body = "Some software is covered by the GNU Lesser General Public License instead.\n\n"
+    appendix = f"END OF TERMS AND CONDITIONS\n\n{GPL}\n\n"
+    ending = "If so, use the GNU Lesser General Public License instead of this License.\n\n"
+    stricter = "Licensed under CC BY-NC 4.0.\n\n"
+
+    def licenses(*parts):
+        return LicenseMatcher().scan("".join(parts))["licenses"]
+
+    assert licenses(title, body, appendix, ending) == ["GPL-2.0-only"]
+    assert licenses(title, body, appendix, ending, GPL) == ["GPL-2.0-only", "GPL-3.0-or-later"]
+    assert licenses(title, stricter, ending) == ["CC-BY-NC-4.0", "GPL-2.0-only"]
+    assert licenses(title, MIT, "\n\n", ending) == ["GPL-2.0-only", "MIT"]
+
+
+@pytest.mark.parametrize(
+    "file, identifier",
+    {
+        "Apache-2.0": "Apache-2.0",
+        "Artistic": "Artistic-1.0",
+        "BSD": "BSD-3-Clause",
+        "CC0-1.0": "CC0-1.0",
+        "GFDL-1.2": "GFDL-1.2-only",
+        "GFDL-1.3": "GFDL-1.3-only",
+        "GPL-1": "GPL-1.0-only",
+        "GPL-2": "GPL-2.0-only",
+        "GPL-3": "GPL-3.0-only",
+        "LGPL-2": "LGPL-2.0-only",
+        "LGPL-2.1": "LGPL-2.1-only",
+        "LGPL-3": "LGPL-3.0-only",
+        "MPL-1.1": "MPL-1.1",
+        "MPL-2.0": "MPL-2.0",
+    }.items(),
+)
+def test_each_full_text_of_the_system_is_one_notice(file, identifier):
+    path = Path("/usr/share/common-licenses", file)
+    if not path.exists():
+        pytest.skip("This system does not ship that licence")
+    notices = LicenseMatcher().scan(path.read_text())["notices"]
+    assert [name for name, _, _ in notices] == [identifier]
