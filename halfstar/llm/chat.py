@@ -11,7 +11,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -230,8 +230,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers the role, a line feed, the content and a line feed of every turn.
     ``loss_chars`` and ``loss_sha256`` cover all text under the loss mask, unescaped. Whole
-    conversations are read where they lie. A digest is sequential, so the segments of any other
-    stream through one task, one at a time.
+    conversations are read where they lie, and ``formatted`` is evaluated once. A digest is
+    sequential, so the segments of any other stream through one task, one at a time.
     """
 
     def digest(segments: Iterator[dict]) -> Iterator[dict]:
@@ -249,10 +249,19 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             totals["n_tokens"] += segment["n_tokens"]
         yield totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
+    def digest_if_whole(segments: Iterator[dict]) -> Iterator[dict]:
+        for segment in segments:
+            yield from digest(iter([segment])) if segment["whole"] else [segment]
+
+    def digest_if_cut(rows: Iterator[dict]) -> Iterator[dict]:
+        first = next(rows)
+        yield from [first] if first["text"] is None else digest(chain([first], rows))
+
     rows = formatted.select("conv_id", "segment", "whole", "text", "loss_spans", "n_tokens")
-    cut = rows.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    whole, others = (_per_conversation(one, digest, _DIGESTS) for one in (rows.where("whole"), cut))
-    return whole.unionByName(others)
+    unread = "segment bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
+    rows = _per_conversation(rows, digest_if_whole, f"{_DIGESTS}, {unread}")
+    rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return _per_conversation(rows, digest_if_cut, _DIGESTS)
 
 
 def _per_conversation(
