@@ -11,6 +11,9 @@ from halfstar.sources.scratch import stage
 MAX_RATIO = 0.02
 MIN_PAGES = 5
 
+# A page with more than this share of its characters in frequent lines is mostly those lines.
+_MOSTLY = 0.5
+
 _LINES = r"split(text, '\n')"
 _CONTENT = r"btrim(line, ' \t\r')"
 
@@ -58,40 +61,81 @@ def strip_boilerplate(
     text stays null and has no lines; a row without a host belongs to no site and loses nothing.
     Pages of any length are read whole, and an empty table stays empty.
     """
-    stripped = _stripped(docs, host, max_ratio, min_pages)
+    stripped = _stripped(docs, host, boilerplate_lines(docs, host, max_ratio, min_pages))
     return restored(stripped, docs, text="cleaned", n_lines="n_lines", n_removed="n_removed")
 
 
 def without_boilerplate(
-    docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: str = "source",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    keep_one_copy: bool = False,
 ) -> DataFrame:
-    """Like ``strip_boilerplate``, but adds no columns and drops rows that held nothing else."""
-    stripped = _stripped(docs, host, max_ratio, min_pages)
+    """Like ``strip_boilerplate``, but adds no columns and drops rows that held nothing else.
+
+    An article that a site has in several near copies is as frequent as a banner. With
+    ``keep_one_copy``, a frequent line stays on one page if most pages that hold it consist mostly
+    of frequent lines. That is the page with the most such text, so one whole article is left.
+    """
+    frequent = boilerplate_lines(docs, host, max_ratio, min_pages)
+    if keep_one_copy:
+        frequent = _with_homes(docs, host, frequent)
+    stripped = _stripped(docs, host, frequent)
     return restored(stripped.where(r"n_removed = 0 OR cleaned RLIKE r'\S'"), docs, text="cleaned")
 
 
-def _stripped(docs: DataFrame, host: str, max_ratio: float, min_pages: int) -> DataFrame:
+def _with_homes(docs: DataFrame, host: str, frequent: DataFrame) -> DataFrame:
+    """The ``frequent`` lines, with the hash of the page that keeps each as its ``home``, if any."""
+    rows = attach(docs.select(F.col(host).alias("host"), "text"), _lists(frequent), how="inner")
+    pages = _sifted(rows, "listed").select(
+        "host",
+        "hits",
+        *named(page="xxhash64(text)", n_shared="length(text) - length(cleaned)"),
+        *named(is_hollow=f"length(cleaned) < {double(1 - _MOSTLY)} * length(text)"),
+    )
+    best = "max_by(page, struct(is_hollow, n_shared, page))"
+    return (
+        pages.where("size(hits) > 0")
+        .distinct()
+        .select("*", *named(line_hash="explode(hits)"))
+        .groupBy("host", "line_hash")
+        .agg(*named(home=f"IF(2 * count_if(is_hollow) > count(*), {best}, NULL)"))
+    )
+
+
+def _stripped(docs: DataFrame, host: str, frequent: DataFrame) -> DataFrame:
     """Each row set aside, with its ``cleaned`` text, ``n_lines`` and ``n_removed``.
 
     Each host's hashes travel to its pages as one list, so texts are never exploded and regrouped.
     The list is at most ``1 / max_ratio`` times as long as the host's average page.
     """
-    lists = (
-        boilerplate_lines(docs, host, max_ratio, min_pages)
-        .groupBy("host")
-        .agg(*named(listed="collect_list(line_hash)"))
-    )
     rows = docs.select(*set_aside(docs), F.col(host).alias("host"), "text")
-    rows = attach(rows, Lookup.build(lists, "host"))
+    rows = attach(rows, _lists(frequent))
+    if "home" not in frequent.columns:
+        return _sifted(rows, "listed")
+    others = "filter(listed, (line_hash, place) -> NOT homes[place] <=> page)"
+    return _sifted(rows, let(others, page="xxhash64(text)"))
+
+
+def _lists(frequent: DataFrame) -> Lookup:
+    """Per host, its lines as ``listed`` and, if they have a ``home``, those in the same order."""
+    by_host = frequent.groupBy("host").agg(*named(found="sort_array(collect_list(struct(*)))"))
+    homes = ["found.home AS homes"] if "home" in frequent.columns else []
+    return Lookup.build(by_host.selectExpr("host", "found.line_hash AS listed", *homes), "host")
+
 
+def _sifted(rows: DataFrame, unwanted: str) -> DataFrame:
+    """Add the ``hits`` among some ``unwanted`` hashes, and the results of taking those out."""
     # The page's own hits are dealt into bins, so that a long page is not searched line by line.
-    hits = f"array_intersect(listed, transform(lines, line -> xxhash64({_CONTENT})))"
+    hits = f"array_intersect({unwanted}, transform(lines, line -> xxhash64({_CONTENT})))"
     n_bins = "int(sqrt(size(hits)))"
     bins = f"""IF(size(hits) > 0, transform(
         sequence(0, {n_bins} - 1), bin -> filter(hits, hit -> pmod(hit, {n_bins}) = bin)), NULL)"""
     kept = f"""IF(bins IS NULL, lines, filter(lines, line -> NOT array_contains(
         bins[int(pmod(xxhash64({_CONTENT}), size(bins)))], xxhash64({_CONTENT}))))"""
     results = """struct(
+        hits AS hits,
         array_join(kept, '\\n') AS cleaned,
         bigint(coalesce(array_size(lines), 0)) AS n_lines,
         bigint(coalesce(array_size(lines) - array_size(kept), 0)) AS n_removed)"""

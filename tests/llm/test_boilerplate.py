@@ -1,5 +1,6 @@
 """Lines go only where their own site repeats them."""
 
+import random
 import re
 
 import pytest
@@ -50,3 +51,38 @@ def test_pages_with_very_many_shared_lines(spark):
     shared = "\n".join(f"link {number}" for number in range(20_000))
     found = by_id(strip_boilerplate(documents(spark, [f"{shared}\nown {n}" for n in range(5)])))
     assert [row["text"] for row in found] == [f"own {n}" for n in range(5)]
+
+
+def test_random_sites_match_plain_python(spark):
+    draw = random.Random(1)
+    lines = ["", " ", *(f"{pad}line {n}{pad}" for n in range(25) for pad in ("", " ", "\t\r"))]
+    rows = [
+        (n, "\n".join(draw.choices(lines, k=draw.randrange(9))), None, draw.choice("aaaabc"))
+        for n in range(150)
+    ]
+    rows += [(150 + n, *row[1:]) for n, row in enumerate(rows[:1] * 40)]
+
+    def is_frequent(line, source):
+        pages = {text for _, text, _, host in rows if host == source}
+        n_pages = sum(line.strip() in map(str.strip, page.split("\n")) for page in pages)
+        return line.strip() and n_pages >= 6 and n_pages / len(pages) > 0.15
+
+    expected = [
+        "\n".join(line for line in text.split("\n") if not is_frequent(line, source))
+        for _, text, _, source in rows
+    ]
+    found = by_id(strip_boilerplate(frame(spark, "documents", rows), max_ratio=0.15, min_pages=6))
+    assert [row["text"] for row in found] == expected != [row[1] for row in rows]
+
+
+@pytest.mark.parametrize("plan", [{}, AS_IF_HUGE], ids=["broadcast", "shuffled"])
+def test_lines_that_are_the_body_of_their_pages_stay_on_one(spark, plan):
+    body = "the first long line of an article\nand the second long line of it"
+    texts = [f"Menu\n{body}\ncopy {n}" for n in range(5)] + [f"Menu\n{body}\ncopy 0"]
+    texts += [f"Menu\nother page number {n}" for n in range(7)] + ["Menu", None]
+    with settings(spark, plan):
+        kept = by_id(without_boilerplate(documents(spark, texts), keep_one_copy=True))
+    assert [row["doc_id"] for row in kept] == [*range(13), 14]
+    (whole,) = {row["text"] for row in kept if "line" in (row["text"] or "")}
+    assert whole.startswith(f"{body}\ncopy")
+    assert not any("Menu" in (row["text"] or "") for row in kept)

@@ -72,7 +72,8 @@ NAMESAKES = {
     "redaction": "n_redacted",
 }
 RESULT_NAMES = sorted({*NAMESAKES.values(), "links", "groups"})
-WORKING_NAMES = "doc digest found host lines words label size node rest toxic row_no a.b `c`".split()
+WORKING_NAMES = "doc digest found host lines words label size node rest toxic a.b `c`".split()
+WORKING_NAMES += ["row_no", "tag"]
 
 
 def side_by_side(action, names):
