@@ -1,13 +1,15 @@
 """Running vectorised Python over a column in slices of bounded size."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,15 +21,34 @@ _ROW_BYTES = 256
 BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 3 * 1024 * 1024
 
+# Executors keep Python workers per session, so each session has one twin at most.
+_TWINS: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
 
-def use_small_batches(spark: SparkSession) -> None:
-    """From now on, send Python a few megabytes at a time, unless the session names a size itself.
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, from which Python gets a few megabytes at a time, unless a size is set.
 
     Spark's default suits short rows. With documents, each task holds several copies of a batch of
-    tens of megabytes, outside the JVM's heap and again in Python.
+    tens of megabytes, outside the JVM's heap and again in Python. The size is a session's setting,
+    so the rows move to a twin with the same other settings, and the caller's stays as it is.
     """
-    if spark.conf.get(BATCH_BYTES_KEY, None) is None:
-        spark.conf.set(BATCH_BYTES_KEY, _BATCH_BYTES)
+    spark = rows.sparkSession
+    if spark.conf.get(BATCH_BYTES_KEY, None) is not None:
+        return rows
+    twin = _TWINS.setdefault(spark, spark.newSession())
+    wanted, present = spark.conf.getAll | {BATCH_BYTES_KEY: str(_BATCH_BYTES)}, twin.conf.getAll
+    for key in present.keys() - wanted.keys():
+        twin.conf.unset(key)
+    for key, value in wanted.items() - present.items():
+        twin.conf.set(key, value)
+
+    view = f"halfstar_{uuid.uuid4().hex}"
+    # Dropping a view uncaches its plan, which must therefore not be the caller's own.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        return twin.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def runs(sizes: np.ndarray, size: int) -> Iterator[slice]:

@@ -2,21 +2,32 @@
 
 import pyarrow as pa
 
-from halfstar.llm.batches import BATCH_BYTES_KEY, use_small_batches
-from tests.support import settings
+from halfstar.llm.batches import BATCH_BYTES_KEY, in_small_batches
+from tests.support import AS_IF_HUGE, settings
 
 
-def test_long_texts_come_in_small_batches(spark):
+def test_long_texts_come_in_small_batches_and_the_session_stays_as_it_was(spark):
     def sizes(batches):
         return (pa.record_batch({"n_rows": [batch.num_rows]}) for batch in batches)
 
-    use_small_batches(spark)
+    before = spark.conf.getAll
     texts = spark.range(0, 200, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
-    found = [row.n_rows for row in texts.mapInArrow(sizes, "n_rows bigint").collect()]
+    batches = in_small_batches(texts).mapInArrow(sizes, "n_rows bigint")
+    found = [row.n_rows for row in batches.collect()]
     assert sum(found) == 200 and max(found) < 50
+    assert spark.conf.getAll == before
+
+
+def test_all_other_settings_follow_the_session(spark):
+    def in_force():
+        found = in_small_batches(spark.range(1)).sparkSession.conf.getAll
+        return {key: value for key, value in found.items() if key != BATCH_BYTES_KEY}
+
+    with settings(spark, AS_IF_HUGE):
+        assert in_force() == spark.conf.getAll
+    assert in_force() == spark.conf.getAll
 
 
 def test_a_batch_size_that_the_session_names_is_kept(spark):
     with settings(spark, {BATCH_BYTES_KEY: "12345678"}):
-        use_small_batches(spark)
-        assert spark.conf.get(BATCH_BYTES_KEY) == "12345678"
+        assert in_small_batches(spark.range(1)).sparkSession.conf.get(BATCH_BYTES_KEY) == "12345678"
