@@ -10,7 +10,7 @@ drop no row, and every stage reads texts of any length whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import use_small_batches
+from halfstar.llm.batches import in_small_batches
 from halfstar.llm.boilerplate import without_boilerplate
 from halfstar.llm.bpe import BytePairCodec
 from halfstar.llm.decontamination import decontaminate
@@ -18,36 +18,43 @@ from halfstar.llm.language import LanguageModel
 from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.llm.queries import default_tokenizer
 from halfstar.llm.tables import read_documents, read_table
-from halfstar.sources.scratch import stage
+from halfstar.sources.filesystem import TemporaryFolder
+from halfstar.sources.scratch import releasing_staged_tables, shared_folder
+
+_ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble no language that ``lang`` names."""
-    use_small_batches(spark)
+    docs = in_small_batches(docs)
     return LanguageModel.fit(docs).keep_recognised(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip the lines that a source repeats, drop pages made of them, and recount ``n_chars``."""
-    return without_boilerplate(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Strip the lines that a source repeats, drop pages made of them, and recount ``n_chars``.
+
+    Near copies are not merged yet, so lines that are the body of their pages stay on one of them.
+    """
+    stripped = without_boilerplate(docs, keep_one_copy=True)
+    return stripped.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies. Null texts all stay."""
-    use_small_batches(spark)
-    return NearDuplicates().drop(docs)
+    return NearDuplicates().drop(in_small_batches(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote the folder's ``benchmark``. Null and empty texts stay."""
-    use_small_batches(spark)
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    return decontaminate(in_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ``ids``, and a digest of what they decode to. A null text has no tokens."""
-    use_small_batches(spark)
-    encoded = BytePairCodec(default_tokenizer()).round_trip(docs)
+    """Every row's token ``ids``, and a digest of what they decode to. A null text has no tokens.
+
+    Of the given columns, only ``doc_id``, ``lang`` and ``source`` are passed on.
+    """
+    encoded = BytePairCodec(default_tokenizer()).round_trip(in_small_batches(docs))
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     decoded = F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "lang", "source", n_tokens, "ids", decoded)
@@ -63,8 +70,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, passing each result on as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    """Apply the stages to ``documents``, passing each result on as Parquet in the shared folder.
+
+    What a stage read and staged is released as soon as its own result is written.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
+    for name, apply in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        path = f"{folder.location}/{name}"
+        with releasing_staged_tables():
+            result = apply(spark, docs, sf_dir)
+            result.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(path), folder
     return docs
