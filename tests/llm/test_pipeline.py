@@ -9,6 +9,8 @@ from tokenizers import Tokenizer
 from corpus_pipeline import STAGES, run
 from halfstar.llm.queries import default_tokenizer
 from halfstar.llm.tables import read_table
+from halfstar.sources.filesystem import matching_paths
+from halfstar.sources.scratch import shared_folder
 from tests.llm.support import by_id, prose, write_tables
 
 
@@ -33,6 +35,26 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert [row["ids"] for row in found] == [encoding.ids for encoding in expected]
 
 
+def test_one_whole_copy_of_an_article_survives_and_nothing_else_is_left(spark, tmp_path):
+    article, banner = prose(800, 400), prose(801, 10)
+    texts = [f"{banner}\n{prose(n, 100)}" for n in range(100)]
+    texts += [f"{banner}\n{article}\n{prose(500 + n, 4)}" for n in range(5)]
+    folder = write_tables(tmp_path, documents=[(n, t, "aa", "site") for n, t in enumerate(texts)])
+
+    def leftovers():
+        return {*matching_paths(spark, f"{shared_folder(spark)}/*/*/_SUCCESS")}
+
+    settings_before, tables_before = spark.conf.getAll, leftovers()
+    found = by_id(run(spark, folder))
+    assert spark.conf.getAll == settings_before
+    assert len(leftovers() - tables_before) == 1
+
+    library = Tokenizer.from_file(default_tokenizer())
+    whole = [library.encode(text[len(banner) :], add_special_tokens=False).ids for text in texts]
+    assert [row["ids"] for row in found[:100]] == whole[:100]
+    assert sum(row["ids"] == whole[row["doc_id"]] for row in found[100:]) == 1
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, no_texts):
     assert run(spark, no_texts).collect() == []
 
