@@ -8,11 +8,13 @@ This is the sparse product of the user-item matrix with itself, cut into tiles:
   sums are merged afterwards.
 * A pair needs ``min_common`` users, so the ``min_common - 1`` busiest cannot make one alone. The
   lists of these hubs are only looked up, for the pairs that others found.
+* A caller that wants only each item's best partners can bring a search for the pairs that hubs make
+  alone. Then all users who dominate the work become hubs.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.functions.sql import is_in, named
+from halfstar.operators.hub_search import HubSearch
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top
 from halfstar.session import ROWS_PER_TASK
@@ -37,11 +40,19 @@ _ROUNDS_PER_TILE = 32
 # Beyond this many tiles, a task works through several, one after the other.
 _MAX_TASKS = 200_000
 
+# A user with this part of all pairs dominates the work, so there are at most this many such users.
+_DOMINANT = 64
+
+# Every tile holds the hubs' lists whole. Together they may be this many times a task's rows.
+_HUB_LOAD = 8
+
 _SUMS = ("n_common", "sum_xy", "sum_xx", "sum_yy")
 _PAIR_FIELDS = (
     "item_x bigint, item_y bigint, n_common bigint, sum_xy double, sum_xx double, sum_yy double"
 )
 
+IndexHubs = Callable[[np.ndarray], HubSearch]
+
 
 @dataclass(frozen=True)
 class Product:
@@ -71,8 +82,8 @@ class Tile:
         """One number for a user or an item together with an item, which sorts like the two."""
         return np.asarray(owners) * len(self.item_ids) + np.asarray(items)
 
-    def pairs(self, budget: int) -> Iterator[pd.DataFrame]:
-        """The sums of items ``x`` with all their partners ``y``, ``budget`` terms at a time."""
+    def pairs(self, budget: int, index_hubs: IndexHubs | None = None) -> Iterator[pd.DataFrame]:
+        """The sums of items ``x`` with their partners ``y``, ``budget`` terms at a time."""
         starts = np.searchsorted(self.lists.user, np.arange(len(self.user_ids) + 1))
         items, values = self.lists["item"].to_numpy(), self.lists.value.to_numpy()
         hub_values = np.full((len(self._hubs), len(self.item_ids)), np.nan)
@@ -80,16 +91,21 @@ class Tile:
             row[items[starts[hub] : starts[hub + 1]]] = values[starts[hub] : starts[hub + 1]]
         is_split = np.zeros(len(self.item_ids), bool)
         is_split[self.own["item"]] = self.own.is_split
-
-        walked = self.own[self.own.is_split | ~self.own.user.isin(self._hubs)]
-        work_so_far = np.diff(starts)[walked.user].cumsum()
-        round_of = work_so_far[np.searchsorted(walked["item"], walked["item"])] // budget
-        for first, last in pairwise([*np.unique(round_of, return_index=True)[1], len(walked)]):
-            some = walked.iloc[first:last].dropna(subset="value")
+        search = index_hubs and index_hubs(hub_values)
+
+        own = self.own.assign(walks=self.own.is_split | ~self.own.user.isin(self._hubs))
+        work_so_far = np.where(own.walks, np.diff(starts)[own.user], 1).cumsum()
+        round_of = work_so_far[np.searchsorted(own["item"], own["item"])] // budget
+        for first, last in pairwise([*np.unique(round_of, return_index=True)[1], len(own)]):
+            entries = own.iloc[first:last]
+            some = entries[entries.walks].dropna(subset="value")
             left, right = expand(starts[some.user], starts[some.user + 1])
             cell_of, cells = pd.factorize(self.key(some["item"].to_numpy()[left], items[right]))
+            if search:
+                seekers = entries["item"][~entries.is_split].unique()
+                cells = np.append(cells, self.key(*search.partners(seekers, cells)))
             terms = _terms(some.value.to_numpy()[left], values[right])
-            sums = np.array([np.bincount(cell_of, term) for term in terms], float)
+            sums = np.array([np.bincount(cell_of, term, len(cells)) for term in terms], float)
             x, y = np.divmod(cells, len(self.item_ids))
             for row in hub_values:
                 both = np.flatnonzero(~np.isnan(row[x] + row[y]) & ~is_split[x])
@@ -110,6 +126,8 @@ def reduce_pairs(
     more_fields: str = "",
     asked: DataFrame | None = None,
     list_size: int = LIST_SIZE,
+    listed: str = "true",
+    index_hubs: IndexHubs | None = None,
 ) -> Product:
     """Give ``reduce`` each item's pairs with at least ``min_common`` common users, all at once.
 
@@ -120,11 +138,16 @@ def reduce_pairs(
 
     Given stored, distinct ``asked`` pairs of a user and an item, only those items are reduced. Each
     such pair is then among its tile's ``own`` entries, without a value, and brings its user's list.
+
+    An entry that fails the condition ``listed`` looks for partners but cannot be found as one. With
+    ``index_hubs``, pairs whose common users are all hubs are limited to those that it finds.
     """
     budget = ROWS_PER_TASK.of(entries.sparkSession)
-    users = Lookup.build(entries.groupBy("user_id").agg(*named(degree="count(*)")), "user_id")
-    busy = users.rows.where(f"degree > {list_size}")
-    hub_ids = [hub.user_id for hub in top(busy, ("-degree", "user_id"), min_common - 1).collect()]
+    degrees = entries.where(listed).groupBy("user_id").agg(*named(degree="count(*)"))
+    users = Lookup.build(degrees, "user_id")
+    hub_ids = _hubs(users.rows, list_size, min_common - 1, _HUB_LOAD * budget if index_hubs else 0)
+    if len(hub_ids) < min_common:
+        index_hubs = None
     is_hub = is_in("user_id", hub_ids)
     n_tiles = _n_tiles(users.rows.where(f"NOT {is_hub}"), budget)
 
@@ -155,14 +178,15 @@ def reduce_pairs(
 
     def multiply(lists: pa.Table) -> pa.Table:
         tile, results = Tile(lists, hub_ids), [arrow_schema.empty_table()]
-        for pairs in tile.pairs(budget):
+        for pairs in tile.pairs(budget, index_hubs):
             whole = pairs[~pairs.is_split & (pairs.n_common >= min_common)]
             results.append(as_table(reduce(tile, whole), is_split=False))
             results.append(as_table(tile.named_pairs(pairs[pairs.is_split]), is_split=True))
         return pa.concat_tables(results).combine_chunks()
 
     fields = [name for name in entries.columns if name != "user_id"]
-    routed = _route_lists(rows, placed, fields).repartitionById(min(n_tiles, _MAX_TASKS), "tile")
+    routed = _route_lists(rows.where(listed), placed, fields)
+    routed = routed.repartitionById(min(n_tiles, _MAX_TASKS), "tile")
     results = stage(routed.groupBy("tile").applyInArrow(multiply, schema))
     reduced = results.where("NOT is_split").drop("is_split")
     if items.rows.where("n_parts > 1").isEmpty():
@@ -177,13 +201,17 @@ def select_pairs(
     min_common: int,
     choose: Callable[[Tile, pd.DataFrame], pd.DataFrame],
     list_size: int = LIST_SIZE,
+    listed: str = "true",
+    index_hubs: IndexHubs | None = None,
 ) -> DataFrame:
     """The pairs that ``choose`` picks as in ``reduce_pairs``, and all pairs of split items."""
 
     def chosen(tile: Tile, pairs: pd.DataFrame) -> dict[str, np.ndarray]:
         return tile.named_pairs(choose(tile, pairs))
 
-    product = reduce_pairs(entries, min_common, chosen, list_size=list_size)
+    product = reduce_pairs(
+        entries, min_common, chosen, list_size=list_size, listed=listed, index_hubs=index_hubs
+    )
     if product.split_pairs is None:
         return product.reduced
     return product.reduced.unionByName(product.split_pairs)
@@ -196,6 +224,20 @@ def expand(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owners, np.arange(len(owners)) + np.repeat(stops - lengths.cumsum(), lengths)
 
 
+def _hubs(users: DataFrame, list_size: int, n_busiest: int, room: int) -> list[int]:
+    """The ``n_busiest`` users with long lists, and dominant ones while all lists fit ``room``."""
+    busy = users.where(f"degree > {list_size}")
+    busy = top(busy, ("-degree", "user_id"), max(n_busiest, _DOMINANT if room else 0)).collect()
+    if len(busy) <= n_busiest:
+        return [user.user_id for user in busy]
+    n_pairs = users.selectExpr("sum(pow(degree, 2))").first()[0]
+    return [
+        user.user_id
+        for user, load in zip(busy, accumulate(user.degree for user in busy))
+        if user.place <= n_busiest or (_DOMINANT * user.degree**2 >= n_pairs and load <= room)
+    ]
+
+
 def _n_tiles(users: DataFrame, budget: int) -> int:
     """As few tiles as keep each one's input and work within bounds.
 

@@ -1,14 +1,17 @@
 """Cores, components and item pairs against plain Python."""
 
+import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, islice, permutations
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from halfstar.operators import graph, neighbours
 from halfstar.operators.cooccurrence import select_pairs
+from halfstar.operators.hub_search import HubSearch
 from halfstar.plans.common import split_and_fit, usable_ratings
 from halfstar.plans.structure import rating_components
 from halfstar.plans.taste import NEIGHBOUR_PREDICTIONS_SQL
@@ -126,7 +129,9 @@ def with_users_who_rate_everything(spark, n_users, n_items, n_loners):
     return everything.union(loners).toDF("user_id", "item_id")
 
 
-@pytest.mark.parametrize(("n_users", "n_items", "n_loners"), [(1, 100_000, 4), (6, 40_000, 8)])
+@pytest.mark.parametrize(
+    ("n_users", "n_items", "n_loners"), [(1, 100_000, 4), (6, 40_000, 8), (5, 64_000, 5)]
+)
 def test_users_who_rated_everything_add_no_quadratic_work(spark, n_users, n_items, n_loners):
     fans = spark.range(n_loners).selectExpr("id AS user_id", "1L AS item_id")
     links = with_users_who_rate_everything(spark, n_users, n_items, n_loners).union(fans)
@@ -135,13 +140,76 @@ def test_users_who_rated_everything_add_no_quadratic_work(spark, n_users, n_item
     assert tuples(neighbours.audience_pairs(links)) == expected
 
 
+def test_a_pair_of_heavy_users_alone_is_found_from_the_larger_audience(spark):
+    links = with_users_who_rate_everything(spark, n_users=5, n_items=2000, n_loners=5)
+    found = neighbours.audience_pairs(links.where("item_id <> 700 OR user_id < 0"))
+    assert tuples(found) == [(*sorted((n, 700)), 5, 0.5) for n in range(2000) if n != 700]
+
+
+def dense_neighbours(values, k, min_common, barred=()):
+    """Each column's best others by all pairs of a matrix of users by items, with NaN for none."""
+    for item, own in enumerate(values.T):
+        both = ~np.isnan(values + own[:, None])
+        x, y, n = np.where(both, own[:, None], 0), np.where(both, values, 0), both.sum(axis=0)
+        norms = np.sqrt((x * x).sum(axis=0) * (y * y).sum(axis=0))
+        scores = ((x * y).sum(axis=0) / np.maximum(norms, 1e-12) * n / (n + 20)).round(12)
+        scores[(norms < 1e-12) | (n < min_common) | (np.arange(len(n)) == item)] = 0
+        ranked = (y for y in np.argsort(-scores, kind="stable") if (item, y) not in barred)
+        yield from ((item, other) for other in islice(ranked, k) if scores[other] > 0)
+
+
+HUB_VALUES = {
+    "random": lambda draw, shape: draw.normal(size=shape),
+    "tied": lambda draw, shape: draw.integers(-1, 2, shape) * 0.3,
+    "equal": lambda draw, shape: np.full(shape, 0.7),
+    "vanishing": lambda draw, shape: draw.normal(size=shape) * 1e-16,
+}
+
+
+@pytest.mark.parametrize("n_hubs, gaps", [(3, 0), (5, 0.1), (12, 0.5)])
+@pytest.mark.parametrize("kind", HUB_VALUES)
+def test_the_search_among_hubs_is_exact(kind, n_hubs, gaps):
+    draw, n_items = np.random.default_rng(n_hubs), 1200
+    values = HUB_VALUES[kind](draw, (n_hubs, n_items))
+    values[draw.random(values.shape) < gaps] = np.nan
+    barred = set(list(dense_neighbours(values, 2, 3))[::3])
+    known = np.array([x * n_items + y for x, y in barred], np.int64)
+    found = HubSearch(values, 4, 3, 20).partners(np.arange(n_items), known)
+    assert list(zip(*found)) == list(dense_neighbours(values, 4, 3, barred))
+
+
+@pytest.mark.parametrize("kind", HUB_VALUES)
+def test_twice_the_items_take_about_twice_the_comparisons(kind):
+    def n_comparisons(n_items):
+        search = HubSearch(HUB_VALUES[kind](np.random.default_rng(1), (5, n_items)), 10, 5, 20)
+        with patch.object(search, "similarities", wraps=search.similarities) as compared:
+            search.partners(np.arange(n_items), np.zeros(0, np.int64))
+        return sum(math.prod(map(len, call.args)) for call in compared.call_args_list)
+
+    assert n_comparisons(16_000) <= 2.6 * n_comparisons(8000)
+
+
+@pytest.mark.parametrize("rows_per_task", [2_000_000, 2000], ids=["whole", "split"])
+def test_neighbours_through_hubs_and_others_match_all_pairs(spark, rows_per_task):
+    draw = np.random.default_rng(2)
+    values = draw.normal(size=(107, 1300))
+    chances = np.r_[[0.9] * 7, [0.02] * 100][:, None] + (np.arange(1300) < 5)
+    values[draw.random(values.shape) > chances] = np.nan
+    entries = defaultdict(dict)
+    for user, item in np.argwhere(~np.isnan(values)).tolist():
+        entries[item][user] = float(values[user, item])
+    with settings(spark, {ROWS_PER_TASK.key: str(rows_per_task)}):
+        found = tuples(neighbours.nearest_neighbours(entries_of(spark, entries)))
+    assert [(row[0], row[2]) for row in found] == list(dense_neighbours(values, 10, 5))
+
+
 def test_only_the_nearest_neighbours_leave_a_tile(spark):
     links = with_users_who_rate_everything(spark, n_users=6, n_items=1000, n_loners=1)
     residuals = links.selectExpr("*", "double(hash(user_id, item_id % 50)) / 1e9 AS value")
     emitted = []
 
-    def counted(*arguments):
-        emitted.append(select_pairs(*arguments))
+    def counted(*arguments, **options):
+        emitted.append(select_pairs(*arguments, **options))
         return emitted[0]
 
     with patch.object(neighbours, "select_pairs", counted):
