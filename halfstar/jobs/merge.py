@@ -19,7 +19,7 @@ class CurrentRatings:
     _RECENCY = "struct(rated_at, origin = 'feed' AS from_feed, origin_id)"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, ["user_id", "item_id"])
+        self.table = KeyedTable(spark, folder, ["user_id", "item_id"])
 
     def merge_history(self, ratings: DataFrame) -> None:
         """Merge the usable rows of a table with a ``rating_id``."""
@@ -31,7 +31,7 @@ class CurrentRatings:
 
     def read(self) -> DataFrame:
         """The stored table."""
-        return self._table.read()
+        return self.table.read()
 
     def _merge(self, rows: DataFrame, origin: str, origin_id: str) -> None:
         versions = usable(rows).select(
@@ -41,7 +41,7 @@ class CurrentRatings:
             "rated_at",
             *named(origin=repr(origin), origin_id=origin_id),
         )
-        merge_newest(self._table, versions, self._RECENCY)
+        merge_newest(self.table, versions, self._RECENCY)
 
 
 class Catalogue:
@@ -54,14 +54,14 @@ class Catalogue:
     _RECENCY = "struct(updated_at, update_id)"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._movies = KeyedTable(spark, f"{folder}/movies", ["item_id"])
+        self.table = KeyedTable(spark, f"{folder}/movies", ["item_id"])
         self._rejected = KeyedTable(spark, f"{folder}/rejected_updates", ["update_id"])
 
     def merge_listing(self, movies: DataFrame) -> None:
         """Merge an original catalogue."""
         undated = named(updated_at="CAST(NULL AS TIMESTAMP_NTZ)", update_id="CAST(NULL AS BIGINT)")
         versions = movies.select("item_id", "title", "genres", *undated)
-        merge_newest(self._movies, versions, self._RECENCY)
+        merge_newest(self.table, versions, self._RECENCY)
 
     def merge_updates(self, updates: DataFrame) -> None:
         """Merge whole new versions of movies, and quarantine those that name none."""
@@ -70,11 +70,11 @@ class Catalogue:
         versions = updates.where("item_id IS NOT NULL").select(
             "item_id", "title", "genres", "updated_at", "update_id"
         )
-        merge_newest(self._movies, versions, self._RECENCY)
+        merge_newest(self.table, versions, self._RECENCY)
 
     def read(self) -> DataFrame:
         """``(item_id, title, genres)`` as they stand."""
-        return self._movies.read().select("item_id", "title", "genres")
+        return self.table.read().select("item_id", "title", "genres")
 
     def rejected_updates(self) -> DataFrame:
         """The quarantined updates, each once, with the reason."""

@@ -179,9 +179,9 @@ class KeyedTable:
         self.keys = list(keys)
         self._fan_in = fan_in
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
-        return self._newest(self.store.commits())
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The newest row of every key in ``commits``, by default the current ones."""
+        return self._newest(commits or self.store.commits())
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
