@@ -1,10 +1,19 @@
 """The life of a stored model. Without a ``folder``, it lasts as long as the Spark application."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.jobs import models, release
+from halfstar.jobs import erasure, models, release
 from halfstar.operators.bias import DEFAULT_LAM
-from halfstar.plans.common import CURVE_CTES, FEED_CTE, FULL_FIT_CTES, best_lam_sql, fit_ctes
+from halfstar.plans.common import (
+    CURVE_CTES,
+    FEED_CTE,
+    FULL_FIT_CTES,
+    IS_USABLE_SQL,
+    best_lam_sql,
+    fit_ctes,
+)
 from halfstar.sources.scratch import scratch_folder
 from halfstar.sources.store import Store
 from halfstar.sources.tables import load_table
@@ -109,3 +118,35 @@ PROMOTE_MODEL_SQL = f"""
         FROM live, candidate)
     SELECT *, NOT (FROM outcome) AS serving FROM live
     UNION ALL SELECT *, (FROM outcome) FROM candidate"""
+
+
+def erase_users(
+    spark: SparkSession, data_dir: str, folder: str | None = None, who: str = "user_id % 50 = 0"
+) -> DataFrame:
+    """The stored model and row counts after erasing some users, and how far each count fell.
+
+    ``who`` picks the users among those in the tables; the default is a drill with one in fifty.
+    """
+    folder = folder or scratch_folder(spark)
+    tables = {name: load_table(spark, data_dir, name) for name in erasure.USER_TABLES}
+    erasure.store_user_data(folder, tables)
+    known = reduce(DataFrame.union, (rows.select("user_id") for rows in tables.values()))
+    return erasure.erase_users(folder, known.where(who)).current.report()
+
+
+def _rows_left_sql(table: str) -> str:
+    return f"""
+    SELECT '{table}', NULL, NULL, count(*) FILTER (user_id % 50 IS DISTINCT FROM 0),
+        count(*) FILTER (user_id % 50 = 0), (SELECT max(lam) FROM model)
+    FROM {table}"""
+
+
+ERASE_USERS_SQL = f"""
+    WITH remaining AS (FROM ratings WHERE user_id % 50 IS DISTINCT FROM 0),
+    model AS MATERIALIZED (WITH ratings AS (FROM remaining) FROM ({PUBLISH_MODEL_SQL})),
+    erased AS (
+        SELECT if(grouping(item_id) = 1, 'mean', 'item') AS kind, item_id, count(*) AS n_erased
+        FROM ratings WHERE {IS_USABLE_SQL} AND user_id % 50 = 0 GROUP BY ROLLUP (item_id))
+    SELECT model.kind, id, estimate, n, coalesce(n_erased, 0) AS n_erased, lam
+    FROM model LEFT JOIN erased ON model.kind = erased.kind AND id IS NOT DISTINCT FROM item_id
+    UNION ALL {" UNION ALL ".join(map(_rows_left_sql, erasure.USER_TABLES))}"""
