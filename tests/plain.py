@@ -6,7 +6,7 @@ Effects are exact fractions here, so that ties are real ones. Nothing is shared
 import math
 from bisect import bisect_left
 from collections import Counter, defaultdict, namedtuple
-from datetime import timedelta
+from datetime import datetime, timedelta
 from fractions import Fraction
 from functools import cache
 from hashlib import md5
@@ -143,6 +143,89 @@ def audit_dataset():
     }.items()
 
 
+@expected
+def enrich_ratings():
+    movies = {item: rest for item, *rest in TABLES["movies"]}
+    return [(*row, *movies.get(row[2], (None, None))) for row in TABLES["ratings"]]
+
+
+@expected
+def attach_item_counts():
+    counts = Counter(row[2] for row in TABLES["ratings"] if row[2] is not None)
+    return [(*row, counts.get(row[2])) for row in TABLES["ratings"]]
+
+
+@expected
+def keep_seen():
+    users, items = grouped(RATINGS, "user"), grouped(RATINGS, "item")
+    return [row[:5] for row in EVENTS if row.user in users and row.item in items]
+
+
+@cache
+def tuned(layers):
+    return best_of_sweep(TRAIN, TEST, layers)[1]
+
+
+@expected
+def regularized_item_effects():
+    fit = fitted(tuned(1))
+    return [(item, fit.items[item], len(rows), tuned(1)) for item, rows in fit.by_item.items()]
+
+
+@expected
+def regularized_user_effects():
+    fit = fitted(tuned(2))
+    return [(user, fit.users[user], len(rows), tuned(2)) for user, rows in fit.by_user.items()]
+
+
+@expected
+def predict_baselines():
+    fit = fitted(0)
+    for row in TEST:
+        predictions = (fit.predict(row, layers) for layers in range(3))
+        yield *row[:4], fit.items[row.item], fit.users[row.user], *predictions
+
+
+@expected
+def predict_regularized():
+    for row in TEST:
+        yield *row[:4], *(fitted(tuned(layers)).predict(row, layers) for layers in (1, 2))
+
+
+@expected
+def nightly_release():
+    def lists(*sources):
+        versions = [(r.at or datetime.min, n, r) for n, rows in enumerate(sources) for r in rows]
+        fit = Fit(list({(row.user, row.item): row for _, _, row in sorted(versions)}.values()))
+        for user, rows in fit.by_user.items():
+            unrated = {i: fit.items[i] for i in fit.items.keys() - {row.item for row in rows}}
+            for place, item in first_items(unrated, 10):
+                yield user, place, item, fit.mu + fit.items[item] + fit.users[user]
+
+    updates = sorted(TABLES["movie_updates"], key=lambda row: (row[4] or datetime.min, row[0]))
+    titles = TITLES | {item: title for _, item, title, _, _ in updates}
+    old = {(user, item): place for user, place, item, _ in lists(RATINGS)}
+    for user, place, item, prediction in lists(RATINGS, EVENTS):
+        yield user, place, item, titles.get(item), prediction, old.get((user, item))
+
+
+@expected
+def erase_users():
+    def kept(rows):
+        return [row for row in rows if row[1] is None or row[1] % 50]
+
+    lam = best_of_sweep(*divide(kept(RATINGS)))[1]
+    fit, before = Fit(kept(RATINGS), lam), grouped(RATINGS, "item")
+    yield "mean", None, fit.mu, len(kept(RATINGS)), len(RATINGS) - len(kept(RATINGS)), lam
+    for item, rows in fit.by_item.items():
+        yield "item", item, fit.items[item], len(rows), len(before[item]) - len(rows), lam
+    for user, rows in fit.by_user.items():
+        yield "user", user, fit.users[user], len(rows), 0, lam
+    for name in ("ratings", "rating_feed", "score_requests"):
+        n_left = len(kept(TABLES[name]))
+        yield name, None, None, n_left, len(TABLES[name]) - n_left, lam
+
+
 @expected
 def item_long_tail():
     fit = fitted(0, on_all=True)
