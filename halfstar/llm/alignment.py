@@ -149,15 +149,15 @@ class _WordTable:
 
 def _align_words(words: pa.Array, sides: list[Vocabulary]) -> pa.RecordBatch:
     """A row per word. One that is not ``faithful``, spelled back by both sides, has no tokens."""
-    strings = words.to_pylist()
-    encoded = [side.encode(strings) for side in sides]
+    encoded = [side.encode(words) for side in sides]
     spelled = [side.bytes_of(ids) for side, ids in zip(sides, encoded)]
     wanted = words.cast(pa.binary())
     faithful = pc.and_(*(pc.equal(pc.binary_join(one, b""), wanted) for one in spelled))
-    a, b = (ids.filter(faithful).flatten().to_numpy() for ids in encoded)
+    kept = [faithful.take(ids.value_parent_indices()) for ids in encoded]
+    a, b = (ids.values.filter(mask).to_numpy() for ids, mask in zip(encoded, kept))
     n_a, n_b = (pc.if_else(faithful, ids.value_lengths(), 0).to_numpy() for ids in encoded)
-    sizes = (pc.binary_length(one.filter(faithful).flatten()).to_numpy() for one in spelled)
-    a_cuts, b_cuts = common_cuts(*(one.tolist() for one in sizes))
+    sizes = (pc.binary_length(one.values).filter(mask) for one, mask in zip(spelled, kept))
+    a_cuts, b_cuts = common_cuts(*(one.to_numpy().tolist() for one in sizes))
 
     n_groups = np.diff(np.searchsorted(a_cuts, n_a.cumsum()), prepend=0)
     group, pairs, times = _links(a, a_cuts, b, b_cuts)

@@ -7,13 +7,14 @@ from that of the whole text.
 
 import json
 import os
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import tiktoken
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -21,46 +22,44 @@ from tokenizers import Tokenizer
 from halfstar.llm.byte_words import string_buffers
 
 _SPACE = ord(" ")
+_ID_LISTS = pa.list_(pa.int32())
 
 # Whatever a Unicode version has counted as white space, and the bytes that can open or end it.
 _BLANKS = [c.encode() for c in map(chr, range(0x3001)) if c.isspace() or c == "\u180e"]
 _OPENS_BLANK = np.isin(np.arange(256), [blank[0] for blank in _BLANKS])
 _ENDS_BLANK = np.isin(np.arange(256), [blank[-1] for blank in _BLANKS])
 
+# The pattern by which byte-level tokenizers split a text before they merge.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-@dataclass(frozen=True)
-class Vocabulary:
+# Short Latin words, which every Unicode version splits alike, and a character that none of them has.
+_PLAIN_WORD = r"\A[\t\n\r -~\x{C0}-\x{24F}]{1,100}\z"
+_WORD_END = "\u00a7"
+
+
+class Vocabulary(ABC):
     """A tokenizer on every executor. ``by_word`` says that its tokens never span two words."""
 
-    _shared: Broadcast
-    by_word: bool
+    def __init__(self, context: SparkContext, token_bytes: list[bytes], by_word: bool) -> None:
+        self._token_bytes = context.broadcast(pa.array(token_bytes, pa.binary()))
+        self.by_word = by_word
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "Vocabulary":
         """Read a byte-level ``tokenizer.json`` or a SentencePiece model on the submitting machine.
 
         Special tokens are never added, and their strings in a text are plain text.
         """
-        read = _byte_level if path.endswith(".json") else _sentence_pieces
-        tokenizer, token_bytes, by_word = read(Path(path).read_bytes())
-        shared = spark.sparkContext.broadcast((tokenizer, pa.array(token_bytes, pa.binary())))
-        return cls(shared, by_word)
-
-    def encode(self, words: list[str]) -> pa.ListArray:
-        """The ids of each word. SentencePiece puts the opening space there by itself."""
-        tokenizer, _ = self._shared.value
-        if isinstance(tokenizer, SentencePieceProcessor):
-            ids = tokenizer.encode([word[1:] for word in words], num_threads=1)
-        else:
-            # Spark already runs a task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            ids = [one.ids for one in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
+        kind = _ByteLevel if path.endswith(".json") else _SentencePieces
+        return kind(spark.sparkContext, Path(path).read_bytes())
+
+    @abstractmethod
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
 
     def bytes_of(self, ids: pa.ListArray) -> pa.ListArray:
         """The same lists with each id's bytes in its place."""
-        _, token_bytes = self._shared.value
-        return pa.ListArray.from_arrays(ids.offsets, token_bytes.take(ids.values))
+        return pa.ListArray.from_arrays(ids.offsets, self._token_bytes.value.take(ids.values))
 
 
 def spaced_words(texts: pa.Array, cut: bool = True) -> pa.ListArray:
@@ -82,30 +81,94 @@ def spaced_words(texts: pa.Array, cut: bool = True) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), words)
 
 
-def _byte_level(content: bytes) -> tuple[Tokenizer, list[bytes], bool]:
-    definition = json.loads(content) | {"added_tokens": [], "truncation": None, "padding": None}
-    if (definition.get("decoder") or {}).get("type") != "ByteLevel":
-        raise ValueError("Expected a tokenizer with a byte-level decoder")
-    # Bytes that print as Latin-1 stand for themselves; the others follow from U+0100 on.
-    plain = [byte for byte in range(256) if chr(byte).isprintable() and byte != _SPACE]
-    moved = sorted(set(range(256)) - set(plain))
-    to_bytes = {0x100 + place: byte for place, byte in enumerate(moved)}
-
-    tokenizer = Tokenizer.from_str(json.dumps(definition))
-    entries = {number: entry for entry, number in tokenizer.get_vocab().items()}
-    token_bytes = [
-        entries.get(number, "").translate(to_bytes).encode("latin-1", "replace")
-        for number in range(max(entries) + 1)
-    ]
-    splitter = definition.get("pre_tokenizer") or {}
-    by_word = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return tokenizer, token_bytes, by_word and definition.get("normalizer") is None
-
-
-def _sentence_pieces(content: bytes) -> tuple[SentencePieceProcessor, list[bytes], bool]:
-    tokenizer = SentencePieceProcessor(model_proto=content)
-    token_bytes = [
-        bytes.fromhex(piece[3:5]) if tokenizer.is_byte(n) else piece.replace("\u2581", " ").encode()
-        for n, piece in enumerate(tokenizer.id_to_piece(list(range(len(tokenizer)))))
-    ]
-    return tokenizer, token_bytes, not any(b" " in token.lstrip(b" ") for token in token_bytes)
+class _ByteLevel(Vocabulary):
+    """A ``tokenizer.json``. Plain words go to tiktoken, which is much faster, if the two agree."""
+
+    def __init__(self, context: SparkContext, content: bytes) -> None:
+        definition = json.loads(content) | {"added_tokens": [], "truncation": None, "padding": None}
+        if (definition.get("decoder") or {}).get("type") != "ByteLevel":
+            raise ValueError("Expected a tokenizer with a byte-level decoder")
+        # Bytes that print as Latin-1 stand for themselves; the others follow from U+0100 on.
+        printing = [byte for byte in range(256) if chr(byte).isprintable() and byte != _SPACE]
+        moved = sorted(set(range(256)) - set(printing))
+        to_bytes = {0x100 + place: byte for place, byte in enumerate(moved)}
+
+        tokenizer = Tokenizer.from_str(json.dumps(definition))
+        entries = {number: entry for entry, number in tokenizer.get_vocab().items()}
+        token_bytes = [
+            entries.get(number, "").translate(to_bytes).encode("latin-1", "replace")
+            for number in range(max(entries) + 1)
+        ]
+        splitter = definition.get("pre_tokenizer") or {}
+        splits = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        super().__init__(context, token_bytes, splits and definition.get("normalizer") is None)
+        by_rank = _as_ranks(tokenizer, token_bytes) if self.by_word else None
+        self._tokenizer = context.broadcast(tokenizer)
+        self._by_rank = by_rank and context.broadcast(by_rank)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        if self._by_rank is None:
+            return self._encode_each(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([self._encode_plain(plain), self._encode_each(others)]).take(places)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        encoding = self._by_rank.value
+        _, joined = string_buffers(pc.binary_join_element_wise(words, "", _WORD_END))
+        ids = encoding.encode_to_numpy(joined.tobytes().decode(), allowed_special="all")
+        ends = np.flatnonzero(ids == encoding.max_token_value)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends).astype(np.int32))
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoded = self._tokenizer.value.encode_batch_fast(_strings(words), add_special_tokens=False)
+        return pa.array([one.ids for one in encoded], _ID_LISTS)
+
+
+class _SentencePieces(Vocabulary):
+    """A SentencePiece model, which puts a word's opening space there by itself."""
+
+    def __init__(self, context: SparkContext, content: bytes) -> None:
+        model = SentencePieceProcessor(model_proto=content)
+        token_bytes = [
+            bytes.fromhex(piece[3:5]) if model.is_byte(n) else piece.replace("\u2581", " ").encode()
+            for n, piece in enumerate(model.id_to_piece(list(range(len(model)))))
+        ]
+        spans_words = any(b" " in token.lstrip(b" ") for token in token_bytes)
+        super().__init__(context, token_bytes, not spans_words)
+        self._model = context.broadcast(model)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        bare = _strings(pc.utf8_slice_codeunits(words, 1))
+        return pa.array(self._model.value.encode(bare, num_threads=1), _ID_LISTS)
+
+
+def _as_ranks(tokenizer: Tokenizer, token_bytes: list[bytes]) -> tiktoken.Encoding | None:
+    """The same tokenizer for tiktoken, or None unless the two are sure to give the same ids.
+
+    That library joins any two neighbours that spell a token, lowest id first. This equals merging
+    by the list if the ids ascend with the merges and every token is the encoding of its own bytes.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    extras = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
+    if model["type"] != "BPE" or any(map(model.get, extras)):
+        return None
+    merged = [model["vocab"][left + right] for left, right in model["merges"]]
+    single = [number for number, spelled in enumerate(token_bytes) if len(spelled) == 1]
+    encodings = (tokenizer.model.tokenize(left + right) for left, right in model["merges"])
+    if len(single) != 256 or merged != sorted(set(merged)) or any(len(e) > 1 for e in encodings):
+        return None
+    return tiktoken.Encoding(
+        "byte-level",
+        pat_str=_BYTE_LEVEL_SPLIT,
+        mergeable_ranks={token_bytes[number]: number for number in single + merged},
+        special_tokens={_WORD_END: len(token_bytes)},
+    )
+
+
+def _strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()

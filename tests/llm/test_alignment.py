@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from halfstar.llm.alignment import TokenAligner, common_cuts, link_counts, parse_groups, score_links
 from halfstar.llm.queries import token_alignment, tokenizer_file
+from halfstar.llm.vocabularies import Vocabulary
 from tests.llm.support import by_id, documents, prose, write_tables
 from tests.support import sample_data, tuples
 
@@ -127,11 +129,25 @@ def test_cutting_into_words_changes_no_token(spark):
     assert [row["groups"] for row in found] == [notation(plain_groups(text)) for text in texts]
 
 
-def test_a_tokenizer_whose_tokens_may_span_words_gets_whole_texts(spark, tmp_path):
+def test_plain_words_get_the_ids_of_their_own_library(spark):
+    draw = random.Random(2)
+    a, _ = libraries(A_PATH)
+    tokens = [a.decode([n]) for n in draw.sample(range(50_000), 500)]
+    pieces = [*map(chr, range(0x250)), *" \n\t'st" * 40, *tokens]
+    words = [" " + "".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(20_000)]
+    expected = [one.ids for one in a.encode_batch(words, add_special_tokens=False)]
+    assert Vocabulary.load(spark, A_PATH).encode(pa.array(words)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("change", ["tokens may span words", "ids do not follow the merges"])
+def test_an_unusual_tokenizer_takes_no_shortcut(spark, tmp_path, change):
     definition = json.loads(Path(A_PATH).read_text())
-    definition["pre_tokenizer"]["use_regex"] = False
-    (tmp_path / "whole.json").write_text(json.dumps(definition))
-    path = str(tmp_path / "whole.json")
+    if change == "tokens may span words":
+        definition["pre_tokenizer"]["use_regex"] = False
+    else:
+        definition["model"]["merges"].reverse()
+    (tmp_path / "unusual.json").write_text(json.dumps(definition))
+    path = str(tmp_path / "unusual.json")
     found = by_id(TokenAligner(path, B_PATH).align(documents(spark, ODD_TEXTS)))
     assert [row["groups"] for row in found] == [notation(plain_groups(t, path)) for t in ODD_TEXTS]
 
