@@ -94,22 +94,27 @@ class SourceAudit:
         filled = {name: f"coalesce({name}, '')" for name in ("lang", "source", "text")}
         rows = marked(docs, **filled)
         marks = stage(rows.drop("text"))
-        counts = stage(
+        # A term has one row per source in this window, so none is hot.
+        in_lang = "OVER (PARTITION BY term, lang)"
+        kept = stage(
             self._collapsed(rows, marks)
             .mapInArrow(_count_terms, _COUNTED)
             .groupBy("lang", "source", "term")
             .agg(*named(n="sum(n)", n_docs="sum(n_docs)"))
+            .select(
+                "*",
+                *named(lang_n=f"sum(n) {in_lang}", lang_docs=f"sum(n_docs) {in_lang}"),
+                *named(is_first=f"source = min(source) {in_lang}"),
+            )
+            .where(f"lang_docs >= {int(self.min_documents)}")
+            .drop("n_docs", "lang_docs")
         )
-        by_term = counts.groupBy("lang", "term").agg(*named(lang_n="sum(n)", n_docs="sum(n_docs)"))
-        frequent = by_term.where(f"n_docs >= {int(self.min_documents)}").drop("n_docs")
-        # A term has one row per source here, so none is hot.
-        kept = stage(counts.drop("n_docs").join(frequent.hint("shuffle_hash"), ["lang", "term"]))
 
         occurring = marks.selectExpr("lang", "source", "CAST(NULL AS BIGINT) AS n")
         sizes = kept.select("lang", "source", "n").union(occurring).groupBy("lang", "source")
         sizes = Lookup.build(sizes.agg(*named(total="coalesce(sum(n), 0)", n_held="count(n)")))
         languages = kept.groupBy("lang").agg(
-            *named(n_terms="count(DISTINCT term)", lang_total="sum(n)")
+            *named(n_terms="count_if(is_first)", lang_total="sum(n)")
         )
         groups = attach(sizes.rows, Lookup.build(languages, "lang")).fillna(0)
         groups = Lookup.build(
