@@ -36,10 +36,9 @@ def pair_distances(shares: DataFrame, groups: Lookup, block_size: int) -> DataFr
     )
     sources = Lookup.build(placed, "lang", "source")
 
-    per_shard = max(ROWS_PER_TASK.of(shares.sparkSession) // 4, 1)
     blocks = (
         sources.rows.groupBy("lang", "block")
-        .agg(*named(n_shards=f"int(greatest(ceil(sum(n_held) / {per_shard}), 1))"))
+        .agg(*named(n_shards=_n_shards(sources.rows)))
         .groupBy("lang")
         .agg(*named(listed="collect_list(struct(block, n_shards))"))
         .select("lang", *named(blocks="listed.block", shard_counts="listed.n_shards"))
@@ -68,6 +67,19 @@ def pair_distances(shares: DataFrame, groups: Lookup, block_size: int) -> DataFr
     )
 
 
+def _n_shards(sources: DataFrame) -> str:
+    """SQL for a block's shards: enough to fit a task, and to give every partition a part.
+
+    A shard has no fewer entries than its block has pairs, or its sums would outweigh its terms.
+    """
+    spark = sources.sparkSession
+    (n_entries,) = sources.selectExpr("coalesce(sum(n_held), 0)").first()
+    even_part = n_entries // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = max(ROWS_PER_TASK.of(spark) // 4, 1)
+    per_shard = f"least(greatest({even_part}L, count(*) * count(*)), {most})"
+    return f"int(greatest(ceil(sum(n_held) / {per_shard}), 1))"
+
+
 @dataclass(frozen=True)
 class _Block:
     """The sources on one side of a tile, and the entries that they hold in the order of terms."""
