@@ -23,11 +23,13 @@ _FIELDS = """licenses array<string>, license_category string, n_unmatched int,
     choice_category string, expressions array<string>, unknown_ids array<string>"""
 
 # A sentence ends at a stop that closes no abbreviation, at an empty line, or around a line that
-# tags a licence. Other line breaks only wrap it.
+# tags a licence. Other line breaks only wrap it, and so does one before an operator of a tag.
 _TAG = re.compile("(?i:SPDX-License-Identifier):")
+_TAG_WRAP = re.compile(r"\n[^\w\n]*(?=(?:AND|OR|WITH)\b)")
 _SENTENCE_END = re.compile(
     r"[.!?](?<!\b[vV]\.)(?<!\bInc\.)[\"')]*(?=\s)|\n[^\w\n]*(?=\n)|"
-    rf"\n(?=[^\w\n]*(?:SPDX-|Licen[cs]e:))|(?:{_TAG.pattern}|Licen[cs]e:)[^\n]*|\Z"
+    r"\n(?=[^\w\n]*(?:SPDX-|Licen[cs]e:))|Licen[cs]e:[^\n]*|"
+    rf"{_TAG.pattern}[^\n]*(?:{_TAG_WRAP.pattern}[^\n]*)*|\Z"
 )
 _NOT_A_WORD = re.compile(r"(?:[^\w.]|_|(?<!\d)\.|\.(?!\d))+")
 _LEGAL = re.compile(catalog.LEGAL_WORDS)
@@ -145,7 +147,7 @@ class LicenseMatcher:
                     yield Sentence(identifier, word.start(), word.start() + len(sentence))
             if tag:
                 value = text[tag.end() : stop.end()].rstrip()
-                found = Expression.parse(value)
+                found = Expression.parse(_TAG_WRAP.sub(" ", value))
                 unknown = [catalog.UNKNOWN_TERMS.identifier] * len(found.unknown)
                 for name in found.licenses + unknown:
                     yield Sentence(f"tag:{name}", tag.start(), tag.end() + len(value), found)

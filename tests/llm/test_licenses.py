@@ -107,6 +107,14 @@ def test_tags_are_read_whole(value, licenses, category, choice, unknown_ids):
     assert found["n_unmatched"] == len(unknown_ids)
 
 
+def test_a_tag_goes_on_in_lines_that_open_with_an_operator():
+    tag = "SPDX-License-Identifier: (MIT\r\n *   OR Apache-2.0)\n * AND Made-Up-1.0"
+    found = LicenseMatcher().scan(f"/* {tag}\n * ORDER of includes matters. */")
+    assert found["expressions"] == ["(MIT OR Apache-2.0) AND Made-Up-1.0"]
+    assert (found["choice_category"], found["unknown_ids"]) == ("unknown", ["Made-Up-1.0"])
+    assert {notice[1:] for notice in found["notices"]} == {(3, 3 + len(tag))}
+
+
 @pytest.mark.parametrize(
     "text",
     [
