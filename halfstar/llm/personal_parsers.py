@@ -250,6 +250,6 @@ KINDS = (
     Kind(
         "secret",
         ["token", "password", "passwd", "secret", "apikey", "api_key", "api-key", "access_key"],
-        _cued(r"[^\s\"',;()<>&]{8,4096}+", _is_literal_secret, gap=r"[\"']? ?[:=] ?[\"']?"),
+        _cued(r"[^\s\"',;()<>&]{8,}+", _is_literal_secret, gap=r"[\"']? ?[:=] ?[\"']?"),
     ),
 )

@@ -89,6 +89,7 @@ def test_sample_documents_match_plain_patterns(spark):
         ("ssn", "My SSN is ", "078-05-1120", "."),
         ("account", "Account no. ", "0012-345678", ""),
         ("secret", 'accessToken: "', "a1b2c3d4e5f6", '"'),
+        pytest.param("secret", "token=", "a1b2c3d4e5f6" * 1000, " ok", id="long secret"),
     ],
 )
 def test_anchors_expand_to_the_whole_value(kind, before, value, after):
