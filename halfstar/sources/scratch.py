@@ -2,6 +2,7 @@
 
 import tempfile
 import threading
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from halfstar.functions.sql import named
 from halfstar.session import is_local
-from halfstar.sources.filesystem import TemporaryFolder
+from halfstar.sources.filesystem import TemporaryFolder, qualified
 
 # The attribute of a thread that lists the folders to release when its current job ends. Unlike a
 # thread-local object, its name can be pickled along with the code of a task.
@@ -25,6 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = TemporaryFolder(spark, tempfile.gettempdir()).location
+    elif not is_local(spark) and qualified(spark, folder).startswith("file:"):
+        warnings.warn(f"spark.checkpoint.dir is a local path; every machine must mount {folder}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

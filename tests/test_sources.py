@@ -116,3 +116,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_a_cluster_is_warned_of_a_folder_that_may_not_be_shared(spark, monkeypatch):
+    shared_folder(spark)
+    monkeypatch.setattr("halfstar.sources.scratch.is_local", lambda session: False)
+    with pytest.warns(UserWarning, match="every machine must mount"):
+        shared_folder(spark)
