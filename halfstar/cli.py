@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.jobs import dataset, ingest, study
 from halfstar.plans.catalog import QUERIES
 from halfstar.session import session_builder
+from halfstar.sources.folders import inventory
 from halfstar.sources.tables import SchemaError
 
 # After the session, a job's required folders become positional arguments, and the rest settings.
 _JOBS = {
+    "inventory": inventory,
     "study": study.run_study,
     "ingest-archives": ingest.ingest_archives,
     "ingest-text": ingest.ingest_text_export,

@@ -17,6 +17,9 @@ _BYTE_BY_BYTE = {
     "mapreduce.input.fileinputformat.split.minsize": str(2**62),
 }
 
+# A task keeps the files that it probes open until it ends.
+_PROBES_PER_TASK = 32
+
 _WRITE_BYTES = 1024 * 1024
 
 
@@ -46,10 +49,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def matching_entries(spark: SparkSession, pattern: str) -> list[Entry]:
-    """The files and folders that match a glob pattern."""
+def matching_entries(spark: SparkSession, pattern: str, names: str = "*") -> list[Entry]:
+    """The files and folders that match a glob pattern, and whose own names match another."""
     file_system, path = _resolve(spark, pattern)
-    found = ((status.getPath(), status.isFile()) for status in file_system.globStatus(path) or [])
+    matches = file_system.globStatus(path, _java(spark, "org.apache.hadoop.fs.GlobFilter")(names))
+    found = ((status.getPath(), status.isFile()) for status in matches or [])
     return [Entry(name.toString(), name.toUri().toString(), is_file) for name, is_file in found]
 
 
@@ -77,7 +81,7 @@ def first_bytes(
 ) -> DataFrame:
     """``(path, place, byte)`` of the start of each visible file under ``roots``, decompressed.
 
-    Each file is a partition of its own, and its task stops after ``n_bytes``. That takes the part
+    Each file is a partition of its own, whose reading stops after ``n_bytes``. That takes the part
     of a limit that applies within partitions, which the DataFrame API does not offer by itself.
     """
     folders = ",".join(map(_java(spark, "org.apache.hadoop.util.StringUtils").escapeString, roots))
@@ -95,7 +99,9 @@ def first_bytes(
     )
     within_partitions = rows.limit(n_bytes)._jdf.queryExecution().analyzed().child()
     datasets = getattr(_java(spark, "org.apache.spark.sql.classic.Dataset$"), "MODULE$")
-    return DataFrame(datasets.ofRows(spark._jsparkSession, within_partitions), spark)
+    n_tasks = max(records.getNumPartitions() // _PROBES_PER_TASK, 1)
+    probes = DataFrame(datasets.ofRows(spark._jsparkSession, within_partitions), spark)
+    return probes.coalesce(n_tasks)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

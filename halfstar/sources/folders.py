@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,45 +20,87 @@ from halfstar.sources import filesystem
 from halfstar.sources.filesystem import Entry
 from halfstar.sources.scratch import checkpoint_measuring
 
+# The columns that tell whether a file is still the one that an earlier listing saw.
+FILE_VERSION = ["file", "size", "modified"]
+
 _HIDDEN = r"(^|/)[_.]"
 _UNFINISHED = "._COPYING_"
 
 # The markers and checksums that Hadoop and Spark writers leave beside their data.
 _BOOKKEEPING = re.compile(r"_SUCCESS|_COMMITTED|_(started|committed)_\w+|\..+\.crc")
 
+# The bytes, in hexadecimal, with which files of some formats open.
+_SIGNATURES = {
+    "zip": "504B0304|504B0506|504B0708",
+    "gzip": "1F8B",
+    "bzip2": "425A68",
+    "zstd": "28B52FFD",
+    "parquet": "50415231",
+    "utf8_with_mark": "EFBBBF",
+    "utf16": "FFFE|FEFF",
+    "markup": "3C",
+}
+_SIGNATURE_BYTES = 4
+
+
+def inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """List every file of an upload folder with its size and the format that its first bytes show.
+
+    This finds, before a long ingestion, the error page that was saved as a zip, the export in
+    UTF-16 and the archive without its extension. ``format`` is 'empty', 'plain' or a known
+    signature, seen after any decompression that the file's extension asks for. What no job would
+    read has neither, but the reason why it is ``skipped``.
+    """
+    source = InputFolder(spark, folder)
+    known = (f"WHEN hex(opening) RLIKE '^({s})' THEN '{name}'" for name, s in _SIGNATURES.items())
+    kind = f"CASE WHEN opening IS NULL THEN 'empty' {' '.join(known)} ELSE 'plain' END"
+    probed = source.files().join(source.openings(_SIGNATURE_BYTES), "path", "left")
+    skipped = source.skipped().withColumnRenamed("reason", "skipped")
+    found = probed.select("file", "size", *named(format=kind))
+    return found.unionByName(skipped, allowMissingColumns=True)
+
 
 class InputFolder:
     """The files at any depth under a folder, or under the matches of a glob pattern.
 
-    In all its tables, ``path`` identifies a file and ``file`` is its name relative to the folder.
+    In all its tables, ``path`` is where Spark reads a file, and ``modified`` is in milliseconds
+    since 1970. ``file`` is its name relative to the folder, or to the last one before a wildcard.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self._location = filesystem.qualified(spark, location)
-        self._depth = self._location.rstrip("/").count("/") + 1
+        self._root = re.split(r"/[^/]*[*?\[{]", self._location)[0].rstrip("/")
+        self._depth = self._root.count("/") + 1
+        self._pattern = self._location.rstrip("/").split("/")[self._depth :]
         self._mount_table = f"halfstar-{uuid.uuid4().hex}"
         self._mounts: dict[str, str] = {}
         self._aliases: list[str] = []
         self._skipped: list[dict[str, str]] = []
-        self._seen_twice = False
+        # Spark does read some hidden names: folders that a wildcard matches, and those like _day=1.
+        self._scans_hidden = bool(self._pattern)
+        self._listed: dict[tuple, list[DataFrame]] = {}
         for entry in self._unusual_entries():
             self._account_for(entry)
 
     def read(self, file_format: str, *columns: str, **options: str) -> DataFrame:
-        """``(path, file, size, *columns)`` for the rows that a Spark reader finds in the files."""
-        facts = named(path=_decoded("_metadata.file_path"), size="_metadata.file_size")
+        """``(path, file, size, modified, *columns)`` for the rows that a Spark reader finds."""
+        facts = named(
+            path=_decoded("_metadata.file_path"),
+            size="_metadata.file_size",
+            modified="unix_millis(_metadata.file_modification_time)",
+        )
         scans = self._scans(file_format, **options)
         return self._named([scan.select(*facts, *map(F.expr, columns)) for scan in scans])
 
     def files(self) -> DataFrame:
-        """Stored ``(path, file, size)`` of all files that ``read`` covers, empty ones included."""
+        """Those four columns, stored, for all files that ``read`` covers and for empty ones."""
         files, found = checkpoint_measuring(self.read("binaryFile").hint("rebalance"), n="count(*)")
         scans = self._scans("binaryFile")
         if found["n"] == sum(map(filesystem.count_input_files, scans)):
             return files
         # Spark lists files of length zero but gives them no row.
-        facts = named(path=_decoded("replace(uri, ':///', ':/')"), size="0L")
+        facts = named(path=_decoded("replace(uri, ':///', ':/')"), size="0L", modified="0L")
         listed = self._named([filesystem.input_files(scan).select(*facts) for scan in scans])
         return files.union(listed.join(files, "path", "left_anti"))
 
@@ -81,18 +124,21 @@ class InputFolder:
         return self.spark.createDataFrame(pa.Table.from_pylist(self._skipped, schema))
 
     def _unusual_entries(self) -> Iterator[Entry]:
-        level = self._location.rstrip("/")
-        while filesystem.has_match(self.spark, f"{level}/*"):
-            yield from filesystem.matching_entries(self.spark, f"{level}/{{[_.]*,*{_UNFINISHED}}}")
-            level += "/*"
+        level, unusual = self._root, f"{{[_.]*,*{_UNFINISHED}}}"
+        for depth, names in enumerate(chain(self._pattern, repeat("*")), start=1):
+            if not filesystem.has_match(self.spark, f"{level}/{names}"):
+                return
+            found = set(filesystem.matching_entries(self.spark, f"{level}/{unusual}", names))
+            is_inside = depth >= len(self._pattern)
+            yield from sorted(entry for entry in found if is_inside or not entry.is_file)
+            level += f"/{names}"
 
     def _account_for(self, entry: Entry) -> None:
         file = entry.path.split("/", self._depth)[-1]
         parent, _, name = file.rpartition("/")
         if re.search(_HIDDEN, parent) or (entry.is_file and _BOOKKEEPING.fullmatch(name)):
             return
-        # Spark does read a hidden name that looks like a partition, such as _day=1.
-        self._seen_twice |= "=" in name
+        self._scans_hidden |= "=" in name
         if name.endswith(_UNFINISHED):
             self._skipped.append({"file": file, "reason": "still_copying"})
         elif not entry.is_file:
@@ -105,12 +151,17 @@ class InputFolder:
             self._aliases.append(f"viewfs://{self._mount_table}{alias}")
 
     def _scans(self, file_format: str, **options: str) -> list[DataFrame]:
-        """A scan of the folder and, if it has hidden files, one of their aliases."""
-        reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, **options)
-        scans = [reader.load(self._location)]
-        if self._aliases:
-            scans.append(reader.options(**self._mounts).load(self._aliases))
-        return scans
+        """A scan of the folder and, if it has hidden files, one of their aliases.
+
+        Each kind of scan lists the folder once, so all its uses see the same files.
+        """
+        kind = (file_format, *options.items())
+        if kind not in self._listed:
+            reader = self.spark.read.format(file_format).options(**options)
+            self._listed[kind] = [reader.load(self._location, recursiveFileLookup=True)]
+            if self._aliases:
+                self._listed[kind].append(reader.options(**self._mounts).load(self._aliases))
+        return self._listed[kind]
 
     def _named(self, parts: list[DataFrame]) -> DataFrame:
         """Stack rows of the ``_scans`` that have a ``path``, and add ``file``."""
@@ -123,7 +174,7 @@ class InputFolder:
             part.select("path", *named(file=name), *part.columns[1:])
             for part, name in zip(parts, names)
         )
-        if self._seen_twice:
+        if self._scans_hidden:
             visible = visible.where(~F.col("file").rlike(_HIDDEN))
         return reduce(DataFrame.union, aliased, visible)
 

@@ -53,7 +53,7 @@ class ByteRanges:
 
     @classmethod
     def of(cls, folder: InputFolder, files: DataFrame, condition: str) -> "ByteRanges":
-        """Read those of the folder's ``files`` that meet a condition on their three columns."""
+        """Read those of the folder's ``files`` that meet a condition on their columns."""
         records = folder.read("text", "_metadata.file_block_start AS split", "value", lineSep="\n")
         chunks = stage(
             records.where(condition)

@@ -7,12 +7,13 @@ from contextlib import nullcontext
 
 import pytest
 
-from halfstar.sources.folders import InputFolder
+from halfstar.sources.filesystem import first_bytes
+from halfstar.sources.folders import InputFolder, inventory
 from halfstar.sources.lines import read_lines
 from halfstar.sources.ranges import ByteRanges
-from tests.support import mounted, plan_of, settings, tuples
+from tests.support import mounted, plan_of, settings, tuples, zipped
 
-MARK = "﻿"
+MARK = "\ufeff"
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "100000"}
 
 
@@ -36,7 +37,8 @@ def test_every_file_is_read_or_listed(spark, tmp_path, is_mounted):
         folder = InputFolder(spark, location)
         lines = [(name, line) for name, text in texts.items() for line in text.splitlines()]
         assert tuples(read_lines(folder)) == sorted(lines)
-        assert dict(tuples(folder.files().drop("path"))) == {n: len(b) for n, b in files.items()}
+        sizes = {name: len(content) for name, content in files.items()}
+        assert dict(tuples(folder.files().select("file", "size"))) == sizes
         assert tuples(folder.skipped()) == [
             ("_p=1", "hidden_folder"),
             ("_temporary", "hidden_folder"),
@@ -60,11 +62,49 @@ def test_a_probe_reads_no_further_than_the_opening(spark, tmp_path):
     assert tuples(openings.select("opening")) == [(b"abc",), (b"z",)]
 
 
+def test_one_task_probes_many_files_and_tells_them_apart(spark, tmp_path):
+    write_files(tmp_path, {f"{n:03}": f"{n:03} and more".encode() for n in range(100)})
+    probes = first_bytes(spark, [str(tmp_path)], 3, {})
+    assert probes.rdd.getNumPartitions() < 10
+    openings = InputFolder(spark, str(tmp_path)).openings(3)
+    found = tuples(openings.selectExpr("right(path, 3)", "string(opening)"))
+    assert found == [(f"{n:03}", f"{n:03}") for n in range(100)]
+
+
+def test_the_inventory_names_each_format_whatever_the_extension(spark, tmp_path):
+    line = "1::5::4::0"
+    files = {
+        "a b+é%20.zip": (zipped({"ratings.dat": line}), "zip"),
+        "_hidden.dat": (zipped({}), "zip"),
+        "error.zip": (b"<html>", "markup"),
+        "sub/wide.dat": (line.encode("utf-16"), "utf16"),
+        "marked.dat.gz": (gzip.compress((MARK + line).encode()), "utf8_with_mark"),
+        "packed.dat": (gzip.compress(line.encode()), "gzip"),
+        "nothing.gz": (gzip.compress(b""), "empty"),
+        "nothing": (b"", "empty"),
+        "short": (b"1", "plain"),
+    }
+    write_files(tmp_path, {name: content for name, (content, _) in files.items()} | {"_t/x": b"x"})
+    expected = [(name, len(content), kind, None) for name, (content, kind) in files.items()]
+    with mounted(spark, tmp_path) as folder:
+        found = tuples(inventory(spark, folder))
+    assert found == sorted([*expected, ("_t", None, None, "hidden_folder")])
+
+
 def test_a_pattern_of_files_is_read_like_a_folder(spark, tmp_path):
     write_files(tmp_path, {"a.dat": f"{MARK}1".encode(), "b.txt": b"2"})
     assert tuples(read_lines(InputFolder(spark, f"{tmp_path}/*.dat"))) == [("a.dat", f"{MARK}1")]
 
 
+def test_a_pattern_accounts_for_its_hidden_matches_and_keeps_equal_names_apart(spark, tmp_path):
+    wanted = ["jan/a.dat", "feb/a.dat", "feb/_b.dat", "feb/more.dat/.c"]
+    others = ["_x.dat", "feb/_b.txt", "_temporary/a.dat"]
+    write_files(tmp_path, {name: (MARK + name).encode() for name in wanted + others})
+    folder = InputFolder(spark, f"{tmp_path}/*/*.dat")
+    assert tuples(read_lines(folder)) == sorted((name, MARK + name) for name in wanted)
+    assert tuples(folder.skipped()) == [("_temporary", "hidden_folder")]
+
+
 def test_any_range_of_any_bytes_is_fetched_exactly(spark, tmp_path, as_if_huge):
     draw = random.Random(3)
     files = {
