@@ -1,6 +1,7 @@
 """From text exports and zip archives to stored, typed ratings and train and test sets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.functions.scale import STATUS
 from halfstar.functions.sql import named
@@ -9,7 +10,8 @@ from halfstar.operators.ratings import member_totals
 from halfstar.operators.split import holdout
 from halfstar.operators.stratified import TEST_SHARE
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, unpack_folder
-from halfstar.sources.folders import InputFolder
+from halfstar.sources.filesystem import qualified
+from halfstar.sources.folders import FILE_VERSION, InputFolder
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines, read_lines
 from halfstar.sources.scratch import releasing_staged_tables, stage
 from halfstar.sources.store import Store
@@ -31,29 +33,59 @@ class SplitCheckError(RuntimeError):
 
 
 @releasing_staged_tables()
-def ingest_archives(spark: SparkSession, archive_folder: str, output_folder: str) -> Store:
-    """Store the valid ratings of a folder of zip files, replacing those of an earlier run.
+def ingest_archives(
+    spark: SparkSession, archive_folder: str, output_folder: str, reread: bool = False
+) -> Store:
+    """Store the valid ratings of a folder of zip files, or bring an earlier run's up to date.
 
     Its ``ratings`` carry the title and genres of their own archive's first line for the movie.
     ``rejected_lines``, ``problems`` and ``skipped_files`` say what was set aside, and why.
+
+    The table ``archives`` has the name, size and time of each zip that was read. A later run on the
+    same folder reads only the others and appends their rows, unless it is told to ``reread``. If a
+    zip was replaced or removed, the stored tables are written anew without its old rows.
     """
-    unpacked = unpack_folder(spark, archive_folder)
+    store, origin = Store(spark, output_folder), qualified(spark, archive_folder)
+    known = store.read("archives") if store.has("archives") and not reread else None
+    if known is not None and known.where(F.col("folder") == origin).isEmpty():
+        known = None
+
+    unpacked = unpack_folder(spark, archive_folder, known=known)
     accepted, rejected = sort_rating_lines(unpacked.lines(RATINGS_MEMBER).drop("member"))
     movies = parse_movie_lines(unpacked.lines(MOVIES_MEMBER))
     keys = "archive_id", "item_id"
     catalogue = Lookup.build(choose_movies(movies, "line_no", *keys), *keys)
-    store = Store(spark, output_folder)
-    store.commit(
-        {
-            "ratings": attach(accepted, catalogue),
-            "rejected_lines": rejected,
-            "problems": unpacked.problems,
-            "skipped_files": unpacked.skipped_files,
-        }
-    )
+    contents = {
+        "ratings": attach(accepted, catalogue),
+        "rejected_lines": rejected,
+        "problems": unpacked.problems,
+    }
+    listings = {
+        "archives": unpacked.archives.withColumn("folder", F.lit(origin)),
+        "skipped_files": unpacked.skipped_files,
+    }
+    if known is None:
+        store.commit(contents | listings)
+    else:
+        _add_uploads(store, contents, listings)
     return store
 
 
+def _add_uploads(
+    store: Store, contents: dict[str, DataFrame], listings: dict[str, DataFrame]
+) -> None:
+    """Commit the ``contents`` of the new archives, given the ``listings`` of the whole folder."""
+    gone = store.read("archives").join(listings["archives"], FILE_VERSION, "left_anti")
+    gone = Lookup.build(gone.select("archive_id"), "archive_id")
+    if gone.n_rows:
+        kept = {name: attach(store.read(name), gone, how="left_anti") for name in contents}
+        store.commit({name: kept[name].unionByName(contents[name]) for name in kept} | listings)
+        return
+    unlisted = {name: rows.subtract(store.read(name)) for name, rows in listings.items()}
+    if not all(rows.isEmpty() for rows in unlisted.values()):
+        store.accumulate(contents | unlisted)
+
+
 @releasing_staged_tables()
 def ingest_text_export(
     spark: SparkSession, ratings_folder: str, movies_folder: str, output_folder: str

@@ -20,9 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.sql import named
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.sources.folders import InputFolder
+from halfstar.sources.folders import FILE_VERSION, InputFolder
 from halfstar.sources.ranges import ByteRanges
-from halfstar.sources.scratch import checkpoint_measuring, stage
+from halfstar.sources.scratch import checkpoint, checkpoint_measuring, stage
 from halfstar.sources.zip_members import TAIL_BYTES, Archive, Chunk, Content, MissingBytes
 
 RATINGS_MEMBER = "ratings.dat"
@@ -86,8 +86,12 @@ class UnpackedArchives:
 
 @dataclass(frozen=True)
 class UnpackedFolder(UnpackedArchives):
-    """The same for a folder, with the ``(file, reason)`` of all else that lies in it."""
+    """The same for a folder, with the ``(file, reason)`` of all else that lies in it.
 
+    ``archives`` has ``(archive_id, file, size, modified)`` of all its zips, known ones included.
+    """
+
+    archives: DataFrame
     skipped_files: DataFrame
 
 
@@ -109,20 +113,30 @@ def unpack_folder(
     folder: str,
     members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER),
     max_loaded_bytes: int = 64 * 1024 * 1024,
+    known: DataFrame | None = None,
 ) -> UnpackedFolder:
     """``unpack_archives`` for the ``*.zip`` files in a folder and its subfolders.
 
     Executors read all of them through the session's file systems: whole up to ``max_loaded_bytes``,
     and by byte ranges above. Either way gives the same lines and problems.
+
+    ``known`` takes the ``archives`` of an earlier call. Those that still have the same name, size
+    and time of modification are left out, and none that is older than all others is even opened.
     """
     source = InputFolder(spark, folder)
     files = source.files()
-    is_large = f"{_IS_ZIP} AND size > {int(max_loaded_bytes)}"
-    is_small = f"{_IS_ZIP} AND size <= {int(max_loaded_bytes)}"
-    small_bytes, large_bytes, n_empty = files.selectExpr(
-        *(f"coalesce(sum(size) FILTER (WHERE {kind}), 0)" for kind in (is_small, is_large)),
-        f"count_if({_IS_ZIP} AND size = 0)",
+    zips = new = files.where(_IS_ZIP)
+    if known is not None:
+        new = checkpoint(zips.join(known, FILE_VERSION, "left_anti"))
+    kinds = f"size <= {int(max_loaded_bytes)}", f"size > {int(max_loaded_bytes)}"
+    small_bytes, large_bytes, n_empty, oldest = new.selectExpr(
+        *(f"coalesce(sum(size) FILTER (WHERE {kind}), 0)" for kind in kinds),
+        "count_if(size = 0)",
+        "min(modified) FILTER (WHERE size > 0)",
     ).first()
+    # Unlike a join, a condition on a file's name, size or time is applied to Spark's listing.
+    is_recent = "false" if oldest is None else f"{_IS_ZIP} AND modified >= {oldest}"
+    is_small, is_large = (f"{is_recent} AND {kind}" for kind in kinds)
 
     def n_tasks(n_bytes: int) -> int:
         return max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
@@ -131,18 +145,21 @@ def unpack_folder(
         return rows.select("*", *named(archive_id=_ARCHIVE_ID, file_name="file"))
 
     loaded = source.read("binaryFile", "content").where(is_small).coalesce(n_tasks(small_bytes))
+    if known is not None:
+        recent_but_known = Lookup.measure(known.where(is_small), *FILE_VERSION)
+        loaded = attach(loaded, recent_but_known, how="left_anti")
     if n_empty:
-        empty = files.where(f"{_IS_ZIP} AND size = 0")
-        loaded = loaded.unionByName(empty, allowMissingColumns=True)
+        loaded = loaded.unionByName(new.where("size = 0"), allowMissingColumns=True)
     blocks = _inflate_loaded(identified(loaded), members)
     if large_bytes:
-        ranges, large = ByteRanges.of(source, files, is_large), identified(files.where(is_large))
+        ranges, large = ByteRanges.of(source, new, is_large), identified(new.where(is_large))
         blocks = blocks.union(_inflate_ranges(ranges, large, members, n_tasks(large_bytes)))
 
     found = _assemble(blocks)
     others = files.where(f"NOT {_IS_ZIP}").selectExpr("file", "'not_a_zip' AS reason")
     skipped = others.union(source.skipped())
-    return UnpackedFolder(found.blocks, found.long_lines, found.problems, skipped)
+    archives = identified(zips).select("archive_id", *FILE_VERSION)
+    return UnpackedFolder(found.blocks, found.long_lines, found.problems, archives, skipped)
 
 
 def _inflate_loaded(archives: DataFrame, members: Sequence[str]) -> DataFrame:

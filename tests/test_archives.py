@@ -1,5 +1,6 @@
 """Reading zip archives. All archives, the damaged ones included, are made up for the tests."""
 
+import os
 import random
 import zipfile
 import zlib
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.plans.loading import scan_zip_member
 from halfstar.sources.archives import unpack_archives, unpack_folder
+from halfstar.sources.folders import InputFolder
 from tests.support import frame, mounted, plain_lines, sample_data, settings, tuples, zipped
 
 
@@ -193,3 +195,33 @@ def test_folder_of_loaded_or_streamed_files(spark, tmp_path, max_loaded_bytes):
         ("page.ZIP", "unreadable_archive"),
     ]
     assert tuples(unpacked.skipped_files) == [("notes.txt", "not_a_zip")]
+
+
+@pytest.mark.parametrize("max_loaded_bytes", [10**6, 1])
+def test_only_the_new_archives_of_one_listing_are_read(
+    spark, tmp_path, monkeypatch, max_loaded_bytes
+):
+    def upload(name, modified):
+        (tmp_path / name).write_bytes(zipped({"ratings.dat": name}))
+        os.utime(tmp_path / name, (modified, modified))
+
+    def listed_before_an_upload(folder, files=InputFolder.files):
+        listed = files(folder)
+        upload("late.zip", 4000)
+        return listed
+
+    upload("old.zip", 1000)
+    upload("recent.zip", 3000)
+    known = unpack_folder(spark, str(tmp_path)).archives
+    upload("_new.zip", 2000)
+    # With this deliberately wrong checksum beside it, Hadoop fails any task that reads the file.
+    (tmp_path / ".old.zip.crc").write_bytes(b"crc\0\0\0\2\0????")
+
+    monkeypatch.setattr(InputFolder, "files", listed_before_an_upload)
+    unpacked = unpack_folder(spark, str(tmp_path), ["ratings.dat"], max_loaded_bytes, known)
+    assert tuples(unpacked.lines().select("line")) == [("_new.zip",)]
+    assert [row.file for row in unpacked.archives.orderBy("modified").collect()] == [
+        "old.zip",
+        "_new.zip",
+        "recent.zip",
+    ]

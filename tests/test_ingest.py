@@ -89,6 +89,34 @@ def test_archives_keep_their_own_catalogue_and_account_for_every_line(spark, tmp
     ]
 
 
+def test_later_runs_add_new_uploads_and_withdraw_changed_ones(spark, tmp_path):
+    def upload(user):
+        return zipped({"ratings.dat": f"{user}::5::4::0\nbad {user}"})
+
+    def run(**settings):
+        store = ingest.ingest_archives(spark, archives, f"{tmp_path}/out", **settings)
+        users = [user for (user,) in tuples(store.read("ratings").select("user_id"))]
+        lines = tuples(store.read("rejected_lines").select("line"))
+        assert lines == sorted((f"bad {user}",) for user in users)
+        assert store.read("problems").where("archive_id < 9").count() == len(users)
+        assert store.read("problems").where("archive_id = 9").count() == 2
+        assert tuples(store.read("skipped_files")) == [("notes", "not_a_zip")]
+        return users, [commit.kind for commit in store.commits()]
+
+    files = {"1.zip": upload(1), "2.zip": upload(2), "9.zip": b"", "notes": b"?"}
+    archives = folder_of(tmp_path / "archives", files)
+    assert run() == run() == ([1, 2], ["full"])
+
+    (tmp_path / "archives/3.zip").write_bytes(upload(3))
+    with stopping_before_commit():
+        run()
+    assert run() == ([1, 2, 3], ["full", "added"])
+
+    (tmp_path / "archives/1.zip").unlink()
+    (tmp_path / "archives/2.zip").write_bytes(upload(4))
+    assert run() == run(reread=True) == ([3, 4], ["full"])
+
+
 def test_text_export_takes_the_smallest_title_and_doubles_nothing(spark, tmp_path):
     ratings = folder_of(tmp_path / "r", {"a": b"1::5::4::0\r\n1::5::4::0\rbad", "b": b"2::6::1::0"})
     movies = folder_of(tmp_path / "m", {"a": "5::é::A\n?::x::y".encode(), "b": b"5::z::C\n5::z::B"})
