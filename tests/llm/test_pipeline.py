@@ -9,7 +9,6 @@ from tokenizers import Tokenizer
 from corpus_pipeline import STAGES, run
 from halfstar.llm.queries import default_tokenizer
 from halfstar.llm.tables import read_table
-from halfstar.sources.filesystem import matching_paths
 from halfstar.sources.scratch import shared_folder
 from tests.llm.support import by_id, prose, write_tables
 
@@ -35,19 +34,23 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert [row["ids"] for row in found] == [encoding.ids for encoding in expected]
 
 
-def test_one_whole_copy_of_an_article_survives_and_nothing_else_is_left(spark, tmp_path):
+def test_one_whole_article_survives_and_no_other_table_is_left(spark, tmp_path, monkeypatch):
     article, banner = prose(800, 400), prose(801, 10)
     texts = [f"{banner}\n{prose(n, 100)}" for n in range(100)]
     texts += [f"{banner}\n{article}\n{prose(500 + n, 4)}" for n in range(5)]
     folder = write_tables(tmp_path, documents=[(n, t, "aa", "site") for n, t in enumerate(texts)])
 
-    def leftovers():
-        return {*matching_paths(spark, f"{shared_folder(spark)}/*/*/_SUCCESS")}
+    def own_folder(session):
+        shared_folder(session)
+        return f"{tmp_path}/staged"
 
-    settings_before, tables_before = spark.conf.getAll, leftovers()
+    # Other applications may be writing to the session's shared folder.
+    for module in ("corpus_pipeline", "halfstar.sources.scratch"):
+        monkeypatch.setattr(f"{module}.shared_folder", own_folder)
+    settings_before = spark.conf.getAll
     found = by_id(run(spark, folder))
     assert spark.conf.getAll == settings_before
-    assert len(leftovers() - tables_before) == 1
+    assert [file.parent.name for file in tmp_path.glob("staged/*/*/_SUCCESS")] == ["bpe_encoding"]
 
     library = Tokenizer.from_file(default_tokenizer())
     whole = [library.encode(text[len(banner) :], add_special_tokens=False).ids for text in texts]
