@@ -34,11 +34,11 @@ _WORD_END = 0x200
 # No byte is written as a space, so a space can part words that are encoded in one run.
 _GAP = " "
 
-# Each slice is hashed together with all remembered words, so large slices pay off.
-_SLICE_BYTES = 4 * 1024 * 1024
+CACHE_BYTES = 24 * 1024 * 1024
+_BYTES_PER_PAIR = 50
 
-_REMEMBERED_BYTES = 24 * 1024 * 1024
-_REMEMBERED_PAIRS = 500_000
+# Each slice of text is hashed together with all remembered words, so its size follows theirs.
+_SLICES_PER_CACHE = 6
 
 _ID_LISTS = pa.list_(pa.int32())
 
@@ -49,19 +49,23 @@ class BytePairCodec:
     The ids are those of the tokenizers library without added special tokens, truncation or padding.
     Every row gives one row, a null counts as empty, and an added column replaces any of the same
     name. Nothing is shuffled.
+
+    A task remembers ``cache_bytes`` of encoded words and as much of token pairs, and needs several
+    times that while it works. A smaller cache costs time and changes no id.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, cache_bytes: int = CACHE_BYTES) -> None:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         _require_supported(spec)
-        self._encoder = _TextEncoder(spec)
+        self._encoder = _TextEncoder(spec, cache_bytes)
         self._table = OffsetTable(spec)
+        self._slice_bytes = cache_bytes // _SLICES_PER_CACHE + 1
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the ``ids`` of their whole ``text``."""
-        encode = self._encoder.encode
-        to_ids = struct_udf(lambda texts: {"ids": encode(texts)}, "ids array<int>", _SLICE_BYTES)
+        encode, size = self._encoder.encode, self._slice_bytes
+        to_ids = struct_udf(lambda texts: {"ids": encode(texts)}, "ids array<int>", size)
         return with_fields(docs, to_ids("text"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
@@ -78,15 +82,22 @@ class BytePairCodec:
             ids = encode(texts)
             return {"ids": ids, "decoded": decode(ids)}
 
-        both = struct_udf(there_and_back, "ids array<int>, decoded string", _SLICE_BYTES)
+        both = struct_udf(there_and_back, "ids array<int>, decoded string", self._slice_bytes)
         return with_fields(docs, both("text"))
 
 
 class BacktrackingEncoder:
     """Encodes words with the merges of a byte-level vocabulary."""
 
-    def __init__(self, vocab: dict[str, int], merges: list[list[str]], word_end: str = "") -> None:
+    def __init__(
+        self,
+        vocab: dict[str, int],
+        merges: list[list[str]],
+        word_end: str = "",
+        cache_bytes: int = CACHE_BYTES,
+    ) -> None:
         self._word_end = word_end
+        self._max_pairs = cache_bytes // _BYTES_PER_PAIR
         self._pair_rank = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
         self._halves = {vocab[a + b]: (vocab[a], vocab[b]) for a, b in merges}
         # The gap is a token that merges with nothing.
@@ -152,7 +163,7 @@ class BacktrackingEncoder:
 
     def _tabulate(self, left: int, right: int) -> bool:
         """Enter a pair in the table of compatibility, which starts afresh when it is full."""
-        if len(self._compatible) >= _REMEMBERED_PAIRS:
+        if len(self._compatible) >= self._max_pairs:
             self._compatible.clear()
         fits = self._compatible[left * len(self._length) + right] = self._stay_apart((left, right))
         return fits
@@ -215,11 +226,11 @@ class OffsetTable:
 class _TextEncoder:
     """Cuts texts into pieces, and the distinct pieces into special tokens and words."""
 
-    def __init__(self, spec: dict) -> None:
+    def __init__(self, spec: dict, cache_bytes: int) -> None:
         model = spec["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        encoder = BacktrackingEncoder(model["vocab"], merges, _word_end(model))
-        self._words = _RememberedWords(encoder.encode)
+        encoder = BacktrackingEncoder(model["vocab"], merges, _word_end(model), cache_bytes)
+        self._words = _RememberedWords(encoder.encode, cache_bytes)
         self._splitter = WordSplitter(spec)
         self._special_at = {added["content"]: n for n, added in enumerate(spec["added_tokens"])}
         self._special_ids = pa.array([[added["id"]] for added in spec["added_tokens"]], _ID_LISTS)
@@ -257,18 +268,20 @@ class _TextEncoder:
 class _RememberedWords:
     """Encodes only the distinct words that are new, and starts afresh when it knows too many."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int) -> None:
+        self._encode, self._max_bytes = encode, max_bytes
         self._forget()
 
     def ids(self, words: pa.Array) -> pa.Array:
         n_known = len(self._words)
         # A dictionary is in order of first appearance, so the known words keep their places.
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        # Arrow would keep the memory of that hash table while Python takes its own for encoding.
+        pa.default_memory_pool().release_unused()
         self._ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[n_known:])])
         self._words = coded.dictionary
         found = self._ids.take(coded.indices[n_known:])
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
         return found
 

@@ -11,7 +11,6 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from halfstar.llm import bpe
 from halfstar.llm.bpe import BacktrackingEncoder, BytePairCodec
 from halfstar.llm.longest_match import LongestMatch
 from tests.llm.support import by_id, documents, prose
@@ -81,15 +80,13 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, name):
         assert row["decoded"] == library.decode(row["ids"], skip_special_tokens=False)
 
 
-def test_forgetting_between_small_slices_changes_no_id(spark, monkeypatch):
-    monkeypatch.setattr(bpe, "_SLICE_BYTES", 1)
-    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 5000)
-    monkeypatch.setattr(bpe, "_REMEMBERED_PAIRS", 9)
+@pytest.mark.parametrize("cache_bytes", [0, 450, 5000])
+def test_forgetting_between_small_slices_changes_no_id(spark, cache_bytes):
     texts = [None, "", " ", "<|endoftext|>", "?", "word", "word", *map(prose, range(30))]
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     expected = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
-    found = by_id(BytePairCodec(path).encode(documents(spark, texts)))
+    found = by_id(BytePairCodec(path, cache_bytes).encode(documents(spark, texts)))
     assert [row["ids"] for row in found] == [encoding.ids for encoding in expected]
 
 
