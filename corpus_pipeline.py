@@ -23,6 +23,9 @@ from halfstar.sources.scratch import releasing_staged_tables, shared_folder
 
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
 
+# By the last stage the executors' heaps are fully grown, which leaves less room for Python.
+_ENCODER_CACHE_BYTES = 6 * 1024 * 1024
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble no language that ``lang`` names."""
@@ -54,7 +57,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Of the given columns, only ``doc_id``, ``lang`` and ``source`` are passed on.
     """
-    encoded = BytePairCodec(default_tokenizer()).round_trip(in_small_batches(docs))
+    codec = BytePairCodec(default_tokenizer(), _ENCODER_CACHE_BYTES)
+    encoded = codec.round_trip(in_small_batches(docs))
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     decoded = F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "lang", "source", n_tokens, "ids", decoded)
