@@ -106,9 +106,13 @@ class InputFolder:
 
     def openings(self, n_bytes: int) -> DataFrame:
         """``(path, opening)``: the first bytes of each file that has any, as tasks read them."""
-        roots = [self._location, *self._aliases]
+        root = self._location
+        is_local_folder = root.startswith("file:") and not self._pattern
+        # Without its native library, Hadoop starts a process per local file that no wildcard names.
+        if is_local_folder and filesystem.has_match(self.spark, f"{root}/[^_.]*"):
+            root += "/*"
         return (
-            filesystem.first_bytes(self.spark, roots, n_bytes, self._mounts)
+            filesystem.first_bytes(self.spark, [root, *self._aliases], n_bytes, self._mounts)
             .groupBy("path")
             .agg(*named(placed="sort_array(collect_list(struct(place, hex(byte) AS digits)))"))
             .select("path", *named(opening="unhex(array_join(placed.digits, ''))"))
