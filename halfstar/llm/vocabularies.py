@@ -32,7 +32,7 @@ _ENDS_BLANK = np.isin(np.arange(256), [blank[-1] for blank in _BLANKS])
 # The pattern by which byte-level tokenizers split a text before they merge.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Short Latin words, which every Unicode version splits alike, and a character that none of them has.
+# Short Latin words, which every Unicode version splits alike, and a character that is in none.
 _PLAIN_WORD = r"\A[\t\n\r -~\x{C0}-\x{24F}]{1,100}\z"
 _WORD_END = "\u00a7"
 
