@@ -6,7 +6,9 @@ one side is linked to every token of the other. Spark then counts the linked id
 corpus, which tells each id's usual partners.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, count
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
-from halfstar.llm.batches import slices, streaming_udf
+from halfstar.llm.batches import runs, slices, streaming_udf
 from halfstar.llm.columns import restored, set_aside, with_fields
 from halfstar.llm.vocabularies import Vocabulary, spaced_words
 from halfstar.operators.cooccurrence import expand
@@ -30,6 +32,7 @@ _FIELDS = f"""{", ".join(f"{name} bigint" for name in _COUNTS)},
 
 # The texts of this many bytes share one table of their distinct words.
 _SHARING_BYTES = 8 * 1024 * 1024
+_ENCODING_BYTES = 32 * 1024
 _WORDS_AT_ONCE = 64 * 1024
 
 # Stored links are far smaller than in memory, and a reader loads a row group's worth at once.
@@ -56,18 +59,12 @@ class TokenAligner:
 
         Every row gives one row, repeated or not, so an empty table stays empty. A text that is
         null or empty, or that either side does not spell back byte for byte, has no tokens. Nothing
-        is shuffled, and a huge group costs its distinct ids, not its links.
+        is shuffled, and a huge group costs its distinct ids, not its links. A long text is encoded
+        in parts, with or without spaces, unless tokens could span every joint, as in 'aaaa...'.
         """
         sides = [Vocabulary.load(docs.sparkSession, path) for path in (self.a_path, self.b_path)]
-
-        def align_texts(texts: pa.Array):
-            words = spaced_words(texts, cut=all(side.by_word for side in sides))
-            coded = words.values.dictionary_encode()
-            table = _WordTable(coded.dictionary, sides)
-            by_text = pa.ListArray.from_arrays(words.offsets, coded.indices)
-            return (table.assemble(by_text[rows]) for rows in slices(by_text, _WORDS_AT_ONCE))
-
-        return with_fields(docs, streaming_udf(align_texts, _FIELDS, _SHARING_BYTES)("text"))
+        aligned = streaming_udf(partial(align_texts, sides=sides), _FIELDS, _SHARING_BYTES)
+        return with_fields(docs, aligned("text"))
 
 
 def parse_groups(groups: str = "groups") -> Column:
@@ -106,6 +103,15 @@ def score_links(aligned: DataFrame) -> DataFrame:
     return restored(scored, others, **results)
 
 
+def align_texts(texts: pa.Array, sides: list[Vocabulary]) -> Iterator[dict]:
+    """The columns of ``TokenAligner.align`` for some texts, a few rows at a time."""
+    words = spaced_words(texts, sides)
+    coded = words.values.dictionary_encode()
+    table = _WordTable(coded.dictionary, sides)
+    by_text = pa.ListArray.from_arrays(words.offsets, coded.indices)
+    return (table.assemble(by_text[rows]) for rows in slices(by_text, _WORDS_AT_ONCE))
+
+
 def common_cuts(a_sizes: list[int], b_sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """For offset 0 and each byte offset where tokens of both sides end, their numbers up to it."""
     a_index, b_index = (dict(zip(accumulate(s, initial=0), count())) for s in (a_sizes, b_sizes))
@@ -118,7 +124,8 @@ class _WordTable:
     """The alignment of distinct words. Both sides cut between words, so texts are sums of them."""
 
     def __init__(self, words: pa.Array, sides: list[Vocabulary]) -> None:
-        parts = (_align_words(words[rows], sides) for rows in slices(words, 2**20))
+        sizes = pc.binary_length(words).to_numpy()
+        parts = (_align_words(words[rows], sides) for rows in runs(sizes, _ENCODING_BYTES))
         table = pa.concat_batches(list(parts))
         self._faithful = table["faithful"].to_numpy(zero_copy_only=False)
         self._counts = {name: table[name].to_numpy() for name in _COUNTS}
@@ -139,12 +146,12 @@ class _WordTable:
         text_of, word = cells >> 32, cells & _LOW_HALF
         totals = {n: _sums(text_of, v[word] * repeats, n_texts) for n, v in self._counts.items()}
         cell, link = expand(self._first_link[word], self._first_link[word + 1])
-        entry_of, entries = pd.factorize(text_of[cell] << 32 | self._pair_of[link])
-        times = _sums(entry_of, self._times[link] * repeats[cell], len(entries))
-        pairs = self._pairs[entries & _LOW_HALF]
+        weights = self._times[link] * repeats[cell]
+        text_of, pair_of, times = _merged(text_of[cell], self._pair_of[link], weights)
+        pairs = self._pairs[pair_of]
         a, b = (half.astype(np.int32) for half in (pairs >> 32, pairs & _LOW_HALF))
         links = pa.StructArray.from_arrays([a, b, times], ["a", "b", "n"])
-        return totals | {"groups": groups, "links": _lists(entries >> 32, n_texts, links)}
+        return totals | {"groups": groups, "links": _lists(text_of, n_texts, links)}
 
 
 def _align_words(words: pa.Array, sides: list[Vocabulary]) -> pa.RecordBatch:
@@ -162,6 +169,8 @@ def _align_words(words: pa.Array, sides: list[Vocabulary]) -> pa.RecordBatch:
     n_groups = np.diff(np.searchsorted(a_cuts, n_a.cumsum()), prepend=0)
     group, pairs, times = _links(a, a_cuts, b, b_cuts)
     word_of = np.repeat(np.arange(len(words)), n_groups)[group]
+    pair_of, pairs = pd.factorize(pairs)
+    word_of, pair_of, times = _merged(word_of, pair_of, times)
     notation = pa.ListArray.from_arrays(
         np.append(0, n_groups.cumsum()), _notation(a, a_cuts, b, b_cuts)
     )
@@ -173,7 +182,7 @@ def _align_words(words: pa.Array, sides: list[Vocabulary]) -> pa.RecordBatch:
             "n_groups": n_groups,
             "n_links": _sums(word_of, times, len(words)),
             "groups": pc.binary_join(notation, ";"),
-            "pairs": _lists(word_of, len(words), pairs),
+            "pairs": _lists(word_of, len(words), pairs[pair_of]),
             "times": _lists(word_of, len(words), times),
         }
     )
@@ -203,6 +212,14 @@ def _notation(a: np.ndarray, a_cuts: np.ndarray, b: np.ndarray, b_cuts: np.ndarr
     return pc.binary_join_element_wise(*halves, "|")
 
 
+def _merged(
+    owners: np.ndarray, codes: np.ndarray, times: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each owner's codes once, in the order of their first occurrences, with their times summed."""
+    entry_of, entries = pd.factorize(owners << 32 | codes)
+    return entries >> 32, entries & _LOW_HALF, _sums(entry_of, times, len(entries))
+
+
 def _sums(owners: np.ndarray, values: np.ndarray, n_owners: int) -> np.ndarray:
     totals = np.zeros(n_owners, np.int64)
     np.add.at(totals, owners, values)

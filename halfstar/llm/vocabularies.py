@@ -2,12 +2,14 @@
 
 A corpus repeats its words, so it is far cheaper to encode the distinct words of many texts than the
 texts. A word here opens with a space and runs up to the next space at which no token can differ
-from that of the whole text.
+from that of the whole text. A very long word, as in Chinese prose or in encoded data, goes on as
+further words from places that no token of the vocabulary can span.
 """
 
 import json
 import os
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,7 @@ from tokenizers import Tokenizer
 
 from halfstar.llm.byte_words import string_buffers
 
-_SPACE = ord(" ")
+_SPACE, _APOSTROPHE = b" '"
 _ID_LISTS = pa.list_(pa.int32())
 
 # Whatever a Unicode version has counted as white space, and the bytes that can open or end it.
@@ -29,6 +31,20 @@ _BLANKS = [c.encode() for c in map(chr, range(0x3001)) if c.isspace() or c == "\
 _OPENS_BLANK = np.isin(np.arange(256), [blank[0] for blank in _BLANKS])
 _ENDS_BLANK = np.isin(np.arange(256), [blank[-1] for blank in _BLANKS])
 
+# A tokenizer holds a few hundred bytes per token, so a longer word is encoded in parts.
+PART_BYTES = 64 * 1024
+
+# Per byte and the byte after it, whether they end one character and open another, away from the
+# white space and the apostrophes whose treatment depends on their surroundings.
+_BYTES = np.arange(256)
+_PLAIN_JOINTS = np.outer(
+    ~_ENDS_BLANK & (_BYTES != _APOSTROPHE),
+    (_BYTES >> 6 != 0b10) & (_BYTES != _APOSTROPHE) & (_BYTES != _SPACE),
+)
+
+# Characters that a normaliser would drop, compose or fold.
+_UNNORMALISED = "\ne\u0301 \uff21"
+
 # The pattern by which byte-level tokenizers split a text before they merge.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -38,11 +54,19 @@ _WORD_END = "\u00a7"
 
 
 class Vocabulary(ABC):
-    """A tokenizer on every executor. ``by_word`` says that its tokens never span two words."""
+    """A tokenizer on every executor. ``by_word`` says that its tokens never span two words.
+
+    ``joints`` tells, per byte and the byte after it, whether a word may be cut between the two.
+    """
 
-    def __init__(self, context: SparkContext, token_bytes: list[bytes], by_word: bool) -> None:
+    def __init__(
+        self, context: SparkContext, token_bytes: list[bytes], by_word: bool, in_parts: bool
+    ) -> None:
         self._token_bytes = context.broadcast(pa.array(token_bytes, pa.binary()))
         self.by_word = by_word
+        self.joints = _PLAIN_JOINTS & in_parts
+        spelled = np.frombuffer(b" ".join(token_bytes), np.uint8)
+        self.joints[spelled[:-1], spelled[1:]] = False
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Vocabulary":
@@ -62,25 +86,37 @@ class Vocabulary(ABC):
         return pa.ListArray.from_arrays(ids.offsets, self._token_bytes.value.take(ids.values))
 
 
-def spaced_words(texts: pa.Array, cut: bool = True) -> pa.ListArray:
-    """A space and then each text, null being empty, as a list of words or else as one word.
+def spaced_words(texts: pa.Array, sides: Sequence[Vocabulary]) -> pa.ListArray:
+    """A space and then each text, null being empty, as words that all ``sides`` can encode alone.
 
     A cut needs a neighbour that is no white space, since a run of that is tokenised as a whole.
     """
     spaced = pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), " ")
     offsets, data = string_buffers(spaced)
     opens = np.zeros(len(data) + 1, bool)
-    if cut:
+    opens[offsets] = True
+    if all(side.by_word for side in sides):
         spaces = np.flatnonzero(data[1:-1] == _SPACE) + 1
         before, after = data[spaces - 1], data[spaces + 1]
         opens[spaces] = (before != _SPACE) & ~(_ENDS_BLANK[before] & _OPENS_BLANK[after])
         opens[offsets[1:] - 1] = False
-    opens[offsets] = True
+        opens[offsets] = True
+        joints = np.all([side.joints for side in sides], axis=0)
+        opens[list(_cuts_in_long_words(data, np.flatnonzero(opens), joints))] = True
     starts = np.flatnonzero(opens).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
     return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), words)
 
 
+def _cuts_in_long_words(data: np.ndarray, starts: np.ndarray, joints: np.ndarray) -> Iterator[int]:
+    """The first joint, if any, of each further ``PART_BYTES`` of a word. None is inside 'll."""
+    for word in np.flatnonzero(np.diff(starts) > PART_BYTES):
+        for low in range(starts[word] + PART_BYTES, starts[word + 1], PART_BYTES):
+            part = data[low - 2 : min(low + PART_BYTES, starts[word + 1])]
+            free = joints[part[1:-1], part[2:]] & (part[:-2] != _APOSTROPHE)
+            yield from low + np.flatnonzero(free)[:1]
+
+
 class _ByteLevel(Vocabulary):
     """A ``tokenizer.json``. Plain words go to tiktoken, which is much faster, if the two agree."""
 
@@ -101,8 +137,10 @@ class _ByteLevel(Vocabulary):
         ]
         splitter = definition.get("pre_tokenizer") or {}
         splits = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        super().__init__(context, token_bytes, splits and definition.get("normalizer") is None)
-        by_rank = _as_ranks(tokenizer, token_bytes) if self.by_word else None
+        by_word = splits and definition.get("normalizer") is None
+        by_rank = _as_ranks(tokenizer, token_bytes) if by_word else None
+        in_parts = by_rank is not None and not splitter.get("add_prefix_space", True)
+        super().__init__(context, token_bytes, by_word, in_parts)
         self._tokenizer = context.broadcast(tokenizer)
         self._by_rank = by_rank and context.broadcast(by_rank)
 
@@ -139,12 +177,19 @@ class _SentencePieces(Vocabulary):
             for n, piece in enumerate(model.id_to_piece(list(range(len(model)))))
         ]
         spans_words = any(b" " in token.lstrip(b" ") for token in token_bytes)
-        super().__init__(context, token_bytes, not spans_words)
+        spans_lines = any(b"\n" in token[:-1] for token in token_bytes)
+        normalises = model.decode(model.encode(_UNNORMALISED)) != _UNNORMALISED
+        super().__init__(context, token_bytes, not spans_words, not (spans_lines or normalises))
         self._model = context.broadcast(model)
 
     def encode(self, words: pa.Array) -> pa.ListArray:
-        bare = _strings(pc.utf8_slice_codeunits(words, 1))
-        return pa.array(self._model.value.encode(bare, num_threads=1), _ID_LISTS)
+        model, opens = self._model.value, pc.starts_with(words, " ")
+        bare = _strings(pc.if_else(opens, pc.utf8_slice_codeunits(words, 1), ""))
+        ids = model.encode(bare, num_threads=1)
+        # A line feed keeps the model's own space away from a part that goes on with a word.
+        for part in pc.indices_nonzero(pc.invert(opens)).to_pylist():
+            ids[part] = model.encode("\n" + words[part].as_py())[len(model.encode("\n")) :]
+        return pa.array(ids, _ID_LISTS)
 
 
 def _as_ranks(tokenizer: Tokenizer, token_bytes: list[bytes]) -> tiktoken.Encoding | None:

@@ -1,5 +1,6 @@
 """Token alignment against the two libraries on whole texts. All texts are made up for the tests."""
 
+import base64
 import hashlib
 import json
 import random
@@ -13,9 +14,17 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from halfstar.llm.alignment import TokenAligner, common_cuts, link_counts, parse_groups, score_links
+from halfstar.llm import vocabularies
+from halfstar.llm.alignment import (
+    TokenAligner,
+    align_texts,
+    common_cuts,
+    link_counts,
+    parse_groups,
+    score_links,
+)
 from halfstar.llm.queries import token_alignment, tokenizer_file
-from halfstar.llm.vocabularies import Vocabulary
+from halfstar.llm.vocabularies import PART_BYTES, Vocabulary, spaced_words
 from tests.llm.support import by_id, documents, prose, write_tables
 from tests.support import sample_data, tuples
 
@@ -129,6 +138,35 @@ def test_cutting_into_words_changes_no_token(spark):
     assert [row["groups"] for row in found] == [notation(plain_groups(text)) for text in texts]
 
 
+@pytest.fixture(scope="module")
+def sides(spark):
+    return [Vocabulary.load(spark, path) for path in (A_PATH, B_PATH)]
+
+
+@pytest.mark.parametrize("part_bytes", [2, 3, 7])
+def test_cutting_inside_words_changes_no_token(sides, part_bytes, monkeypatch):
+    monkeypatch.setattr(vocabularies, "PART_BYTES", part_bytes)
+    draw = random.Random(part_bytes)
+    pieces = [*" \n\t\x00\xa0\u3000\u0301'''.;{=17é北京。のяQ😀§", "s", "ll", "re", "the", "<s>"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(1, 30))) for _ in range(4000)]
+    texts += ODD_TEXTS
+    words = spaced_words(pa.array(texts), sides).values.to_pylist()
+    assert sum(not word.startswith(" ") for word in words) > len(texts)
+    found = pa.concat_arrays([part["groups"] for part in align_texts(pa.array(texts), sides)])
+    assert found.to_pylist() == [notation(plain_groups(text)) for text in texts]
+
+
+def test_long_texts_without_spaces_are_encoded_in_bounded_parts(spark, sides, tmp_path):
+    draw = random.Random(3)
+    ideographs = "".join(chr(0x4E00 + draw.randrange(300)) for _ in range(PART_BYTES))
+    texts = [ideographs, base64.b64encode(draw.randbytes(2 * PART_BYTES)).decode()]
+    words = spaced_words(pa.array(texts), sides).values.to_pylist()
+    assert max(len(word.encode()) for word in words) < PART_BYTES + 100
+    rows = list(enumerate(texts))
+    found = token_alignment(spark, write_tables(tmp_path, documents=rows))
+    assert tuples(found) == plain_result(rows)
+
+
 def test_plain_words_get_the_ids_of_their_own_library(spark):
     draw = random.Random(2)
     a, _ = libraries(A_PATH)
