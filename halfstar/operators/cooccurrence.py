@@ -9,7 +9,8 @@ This is the sparse product of the user-item matrix with itself, cut into tiles:
 * A pair needs ``min_common`` users, so the ``min_common - 1`` busiest cannot make one alone. The
   lists of these hubs are only looked up, for the pairs that others found.
 * A caller that wants only each item's best partners can bring a search for the pairs that hubs make
-  alone. Then all users who dominate the work become hubs.
+  alone, and one that asks about users needs only the partners in their histories. Then all users
+  who dominate the work or cover much of the catalogue become hubs.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -25,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.functions.sql import is_in, named
-from halfstar.operators.hub_search import HubSearch
+from halfstar.operators.hub_search import HubMatrix, HubSearch
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top
 from halfstar.session import ROWS_PER_TASK
@@ -43,6 +44,9 @@ _MAX_TASKS = 200_000
 # A user with this part of all pairs dominates the work, so there are at most this many such users.
 _DOMINANT = 64
 
+# From this part of all items on, a user costs less as a row of a dense matrix than as pairs.
+_BROAD = 16
+
 # Every tile holds the hubs' lists whole. Together they may be this many times a task's rows.
 _HUB_LOAD = 8
 
@@ -51,7 +55,7 @@ _PAIR_FIELDS = (
     "item_x bigint, item_y bigint, n_common bigint, sum_xy double, sum_xx double, sum_yy double"
 )
 
-IndexHubs = Callable[[np.ndarray], HubSearch]
+IndexHubs = Callable[[HubMatrix], HubSearch]
 
 
 @dataclass(frozen=True)
@@ -82,34 +86,41 @@ class Tile:
         """One number for a user or an item together with an item, which sorts like the two."""
         return np.asarray(owners) * len(self.item_ids) + np.asarray(items)
 
-    def pairs(self, budget: int, index_hubs: IndexHubs | None = None) -> Iterator[pd.DataFrame]:
-        """The sums of items ``x`` with their partners ``y``, ``budget`` terms at a time."""
+    def pairs(
+        self, budget: int, index_hubs: IndexHubs | None = None, follow_askers: bool = False
+    ) -> Iterator[pd.DataFrame]:
+        """The sums of items ``x`` with their partners ``y``, ``budget`` terms at a time.
+
+        Users other than hubs find the partners. More come from the search that ``index_hubs`` makes
+        and, with ``follow_askers``, from the lists of the users whose entry has no value.
+        """
         starts = np.searchsorted(self.lists.user, np.arange(len(self.user_ids) + 1))
         items, values = self.lists["item"].to_numpy(), self.lists.value.to_numpy()
-        hub_values = np.full((len(self._hubs), len(self.item_ids)), np.nan)
-        for row, hub in zip(hub_values, self._hubs):
-            row[items[starts[hub] : starts[hub + 1]]] = values[starts[hub] : starts[hub + 1]]
-        is_split = np.zeros(len(self.item_ids), bool)
+        hubs = self._hub_matrix(starts)
+        has_hub, is_split = hubs.rated.any(axis=1), np.zeros(len(self.item_ids), bool)
         is_split[self.own["item"]] = self.own.is_split
-        search = index_hubs and index_hubs(hub_values)
+        search = index_hubs and index_hubs(hubs)
 
-        own = self.own.assign(walks=self.own.is_split | ~self.own.user.isin(self._hubs))
-        work_so_far = np.where(own.walks, np.diff(starts)[own.user], 1).cumsum()
+        asks, sums_list = self.own.value.isna(), self.own.is_split | ~self.own.user.isin(self._hubs)
+        own = self.own.assign(walks=np.where(asks, ~self.own.is_split & follow_askers, sums_list))
+        work_so_far = np.where(own.walks | sums_list, np.diff(starts)[own.user], 1).cumsum()
         round_of = work_so_far[np.searchsorted(own["item"], own["item"])] // budget
         for first, last in pairwise([*np.unique(round_of, return_index=True)[1], len(own)]):
             entries = own.iloc[first:last]
-            some = entries[entries.walks].dropna(subset="value")
+            some = entries[entries.walks]
             left, right = expand(starts[some.user], starts[some.user + 1])
             cell_of, cells = pd.factorize(self.key(some["item"].to_numpy()[left], items[right]))
             if search:
                 seekers = entries["item"][~entries.is_split].unique()
                 cells = np.append(cells, self.key(*search.partners(seekers, cells)))
+            if follow_askers:
+                rates = some.value.notna().to_numpy()[left]
+                left, right, cell_of = left[rates], right[rates], cell_of[rates]
             terms = _terms(some.value.to_numpy()[left], values[right])
             sums = np.array([np.bincount(cell_of, term, len(cells)) for term in terms], float)
             x, y = np.divmod(cells, len(self.item_ids))
-            for row in hub_values:
-                both = np.flatnonzero(~np.isnan(row[x] + row[y]) & ~is_split[x])
-                sums[:, both] += _terms(row[x[both]], row[y[both]])
+            shared = np.flatnonzero(has_hub[x] & has_hub[y] & ~is_split[x])
+            sums[:, shared] += hubs.pair_sums(x[shared], y[shared])
             found = {"x": x, "y": y, "is_split": is_split[x], **dict(zip(_SUMS, sums))}
             yield pd.DataFrame(found)[x != y]
 
@@ -118,6 +129,13 @@ class Tile:
         ids = {"item_x": self.item_ids[pairs.x], "item_y": self.item_ids[pairs.y]}
         return ids | {name: pairs[name].to_numpy() for name in _SUMS}
 
+    def _hub_matrix(self, starts: np.ndarray) -> HubMatrix:
+        hub_values = np.full((len(self._hubs), len(self.item_ids)), np.nan)
+        for row, hub in zip(hub_values, self._hubs):
+            entries = self.lists.iloc[starts[hub] : starts[hub + 1]]
+            row[entries["item"]] = entries.value
+        return HubMatrix(hub_values)
+
 
 def reduce_pairs(
     entries: DataFrame,
@@ -138,6 +156,7 @@ def reduce_pairs(
 
     Given stored, distinct ``asked`` pairs of a user and an item, only those items are reduced. Each
     such pair is then among its tile's ``own`` entries, without a value, and brings its user's list.
+    Partners that are in none of those lists may be missing.
 
     An entry that fails the condition ``listed`` looks for partners but cannot be found as one. With
     ``index_hubs``, pairs whose common users are all hubs are limited to those that it finds.
@@ -145,9 +164,11 @@ def reduce_pairs(
     budget = ROWS_PER_TASK.of(entries.sparkSession)
     degrees = entries.where(listed).groupBy("user_id").agg(*named(degree="count(*)"))
     users = Lookup.build(degrees, "user_id")
-    hub_ids = _hubs(users.rows, list_size, min_common - 1, _HUB_LOAD * budget if index_hubs else 0)
+    follow_askers = asked is not None
+    room = _HUB_LOAD * budget if index_hubs or follow_askers else 0
+    hub_ids = _hubs(entries, users.rows, list_size, min_common - 1, room)
     if len(hub_ids) < min_common:
-        index_hubs = None
+        index_hubs, follow_askers = None, False
     is_hub = is_in("user_id", hub_ids)
     n_tiles = _n_tiles(users.rows.where(f"NOT {is_hub}"), budget)
 
@@ -178,7 +199,7 @@ def reduce_pairs(
 
     def multiply(lists: pa.Table) -> pa.Table:
         tile, results = Tile(lists, hub_ids), [arrow_schema.empty_table()]
-        for pairs in tile.pairs(budget, index_hubs):
+        for pairs in tile.pairs(budget, index_hubs, follow_askers):
             whole = pairs[~pairs.is_split & (pairs.n_common >= min_common)]
             results.append(as_table(reduce(tile, whole), is_split=False))
             results.append(as_table(tile.named_pairs(pairs[pairs.is_split]), is_split=True))
@@ -224,18 +245,25 @@ def expand(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owners, np.arange(len(owners)) + np.repeat(stops - lengths.cumsum(), lengths)
 
 
-def _hubs(users: DataFrame, list_size: int, n_busiest: int, room: int) -> list[int]:
-    """The ``n_busiest`` users with long lists, and dominant ones while all lists fit ``room``."""
+def _hubs(
+    entries: DataFrame, users: DataFrame, list_size: int, n_busiest: int, room: int
+) -> list[int]:
+    """The ``n_busiest`` users with long lists, and as many dominant or broad ones as fit ``room``.
+
+    Broad users are taken only if they make more pairs than comparing all items would.
+    """
     busy = users.where(f"degree > {list_size}")
-    busy = top(busy, ("-degree", "user_id"), max(n_busiest, _DOMINANT if room else 0)).collect()
-    if len(busy) <= n_busiest:
-        return [user.user_id for user in busy]
+    busy = top(busy, ("-degree", "user_id"), max(n_busiest, _DOMINANT, room // LIST_SIZE)).collect()
+    ids, degrees = [user.user_id for user in busy], [user.degree for user in busy]
+    if len(ids) <= n_busiest or not room:
+        return ids[:n_busiest]
     n_pairs = users.selectExpr("sum(pow(degree, 2))").first()[0]
-    return [
-        user.user_id
-        for user, load in zip(busy, accumulate(user.degree for user in busy))
-        if user.place <= n_busiest or (_DOMINANT * user.degree**2 >= n_pairs and load <= room)
-    ]
+    n_items = entries.selectExpr("approx_count_distinct(item_id)").first()[0]
+    fitting = [degree for degree, load in zip(degrees, accumulate(degrees)) if load <= room]
+    n_dominant = sum(_DOMINANT * degree**2 >= n_pairs for degree in fitting)
+    broad = [degree for degree in fitting[: room // n_items] if _BROAD * degree >= n_items]
+    n_broad = len(broad) if sum(degree**2 for degree in broad) >= n_items**2 else 0
+    return ids[: max(n_busiest, n_dominant, n_broad)]
 
 
 def _n_tiles(users: DataFrame, budget: int) -> int:

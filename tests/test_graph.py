@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from halfstar.operators import graph, neighbours
-from halfstar.operators.cooccurrence import select_pairs
-from halfstar.operators.hub_search import HubSearch
+from halfstar.operators.bias import BiasModel
+from halfstar.operators.cooccurrence import Tile, reduce_pairs, select_pairs
+from halfstar.operators.hub_search import HubMatrix, HubSearch
 from halfstar.plans.common import split_and_fit, usable_ratings
 from halfstar.plans.structure import rating_components
 from halfstar.plans.taste import NEIGHBOUR_PREDICTIONS_SQL
@@ -166,7 +167,7 @@ HUB_VALUES = {
 }
 
 
-@pytest.mark.parametrize("n_hubs, gaps", [(3, 0), (5, 0.1), (12, 0.5)])
+@pytest.mark.parametrize("n_hubs, gaps", [(3, 0), (5, 0.1), (12, 0.5), (70, 0.005)])
 @pytest.mark.parametrize("kind", HUB_VALUES)
 def test_the_search_among_hubs_is_exact(kind, n_hubs, gaps):
     draw, n_items = np.random.default_rng(n_hubs), 1200
@@ -174,14 +175,15 @@ def test_the_search_among_hubs_is_exact(kind, n_hubs, gaps):
     values[draw.random(values.shape) < gaps] = np.nan
     barred = set(list(dense_neighbours(values, 2, 3))[::3])
     known = np.array([x * n_items + y for x, y in barred], np.int64)
-    found = HubSearch(values, 4, 3, 20).partners(np.arange(n_items), known)
+    found = HubSearch(HubMatrix(values), 4, 3, 20).partners(np.arange(n_items), known)
     assert list(zip(*found)) == list(dense_neighbours(values, 4, 3, barred))
 
 
 @pytest.mark.parametrize("kind", HUB_VALUES)
 def test_twice_the_items_take_about_twice_the_comparisons(kind):
     def n_comparisons(n_items):
-        search = HubSearch(HUB_VALUES[kind](np.random.default_rng(1), (5, n_items)), 10, 5, 20)
+        hubs = HubMatrix(HUB_VALUES[kind](np.random.default_rng(1), (5, n_items)))
+        search = HubSearch(hubs, 10, 5, 20)
         with patch.object(search, "similarities", wraps=search.similarities) as compared:
             search.partners(np.arange(n_items), np.zeros(0, np.int64))
         return sum(math.prod(map(len, call.args)) for call in compared.call_args_list)
@@ -189,20 +191,77 @@ def test_twice_the_items_take_about_twice_the_comparisons(kind):
     assert n_comparisons(16_000) <= 2.6 * n_comparisons(8000)
 
 
-@pytest.mark.parametrize("rows_per_task", [2_000_000, 2000], ids=["whole", "split"])
-def test_neighbours_through_hubs_and_others_match_all_pairs(spark, rows_per_task):
+@pytest.mark.parametrize("n_pairs", [0, 500, 60_000], ids=["none", "sparse", "dense"])
+def test_the_sums_over_hubs_do_not_depend_on_how_many_pairs_are_listed(n_pairs):
+    draw = np.random.default_rng(3)
+    values = np.where(draw.random((80, 900)) < 0.6, draw.normal(size=(80, 900)), np.nan)
+    items, others = draw.integers(0, 900, (2, n_pairs))
+    x, y = values[:, items], values[:, others]
+    expected = [np.nansum(term + 0 * x * y, axis=0) for term in (1, x * y, x * x, y * y)]
+    np.testing.assert_allclose(HubMatrix(values).pair_sums(items, others), expected, atol=1e-12)
+
+
+def heavy_and_light_users(spark, n_heavy):
+    """A matrix of users by items, with NaN for no rating, and the same as entries."""
     draw = np.random.default_rng(2)
-    values = draw.normal(size=(107, 1300))
-    chances = np.r_[[0.9] * 7, [0.02] * 100][:, None] + (np.arange(1300) < 5)
+    values = draw.normal(size=(n_heavy + 100, 1300))
+    chances = np.r_[[0.9] * n_heavy, [0.02] * 100][:, None] + (np.arange(1300) < 5)
     values[draw.random(values.shape) > chances] = np.nan
     entries = defaultdict(dict)
     for user, item in np.argwhere(~np.isnan(values)).tolist():
         entries[item][user] = float(values[user, item])
+    return values, entries_of(spark, entries)
+
+
+with_heavy_users = pytest.mark.parametrize(
+    "n_heavy, rows_per_task",
+    [(7, 2_000_000), (7, 2000), (90, 2_000_000), (90, 14_000)],
+    ids=["whole", "split", "many hubs", "more than fit"],
+)
+
+
+@with_heavy_users
+def test_neighbours_through_hubs_and_others_match_all_pairs(spark, n_heavy, rows_per_task):
+    values, entries = heavy_and_light_users(spark, n_heavy)
     with settings(spark, {ROWS_PER_TASK.key: str(rows_per_task)}):
-        found = tuples(neighbours.nearest_neighbours(entries_of(spark, entries)))
+        found = tuples(neighbours.nearest_neighbours(entries))
     assert [(row[0], row[2]) for row in found] == list(dense_neighbours(values, 10, 5))
 
 
+def dense_shift(values, user, item):
+    """The user's other values, weighted by their similarity to the item over all common users."""
+    rated = [other for other in np.flatnonzero(~np.isnan(values[user])) if other != item]
+    both = ~np.isnan(values[:, rated] + values[:, [item]])
+    x, y = np.where(both, values[:, [item]], 0), np.where(both, values[:, rated], 0)
+    n, norms = both.sum(axis=0), np.sqrt((x * x).sum(axis=0) * (y * y).sum(axis=0))
+    weights = ((x * y).sum(axis=0) / np.maximum(norms, 1e-12) * n / (n + 20)).clip(0) * (n >= 5)
+    return weights @ values[user, rated] / (1 + weights.sum())
+
+
+def flat_model(entries):
+    return BiasModel.fit(entries.selectExpr("user_id", "item_id", "3D AS rating"), lam=3)
+
+
+@with_heavy_users
+def test_predictions_through_hubs_and_others_match_all_pairs(spark, n_heavy, rows_per_task):
+    values, entries = heavy_and_light_users(spark, n_heavy)
+    asked = sorted({(user, user * step % 1300) for user in range(len(values)) for step in (0, 37)})
+    rows = spark.createDataFrame(asked, "user_id bigint, item_id bigint")
+    with settings(spark, {ROWS_PER_TASK.key: str(rows_per_task)}):
+        found = neighbours.predict_with_neighbours(rows, flat_model(entries), entries)
+        shifts = [prediction - baseline for _, _, baseline, prediction in tuples(found)]
+    assert shifts == pytest.approx([dense_shift(values, *pair) for pair in asked], abs=1e-9)
+
+
+def test_hubs_pair_an_asked_item_only_with_the_histories_of_its_askers(spark):
+    links = with_users_who_rate_everything(spark, n_users=70, n_items=1500, n_loners=1)
+    entries = links.selectExpr("*", "1D AS value")
+    asked = spark.range(1500).selectExpr("id AS user_id", "(id + 1) % 1500 AS item_id")
+    pairs = reduce_pairs(entries, 5, Tile.named_pairs, asked=asked).reduced
+    found = tuples(pairs.select("item_y", "item_x", "n_common"))
+    assert found == [(item, (item + 1) % 1500, 70) for item in range(1500)]
+
+
 def test_only_the_nearest_neighbours_leave_a_tile(spark):
     links = with_users_who_rate_everything(spark, n_users=6, n_items=1000, n_loners=1)
     residuals = links.selectExpr("*", "double(hash(user_id, item_id % 50)) / 1e9 AS value")
