@@ -18,10 +18,14 @@ from halfstar.sources.folders import InputFolder
 def read_lines(folder: InputFolder) -> DataFrame:
     """``(file, line)`` for every line of a folder's UTF-8 text files, compressed or not.
 
+    Bytes that are not UTF-8 become U+FFFD, as in archives. Spark would pass them on unchanged, into
+    Parquet files that other tools refuse.
+
     A byte order mark is part of its line wherever that line stands. Spark drops one that opens a
     file, so tasks first probe three bytes of each file, and the marks they find are joined back.
     """
-    lines = folder.read("text", "value AS line", "_metadata.file_block_start AS start")
+    start = "_metadata.file_block_start AS start"
+    lines = folder.read("text", "make_valid_utf8(value) AS line", start)
     openings = folder.openings(len(BOM_UTF8)).where(F.col("opening") == F.lit(BOM_UTF8))
     marks = openings.select(*named(split="xxhash64(path, 0L)", mark="string(opening)"))
     marks = Lookup.build(marks, "split")

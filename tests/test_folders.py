@@ -11,7 +11,7 @@ from halfstar.sources.filesystem import first_bytes
 from halfstar.sources.folders import InputFolder, inventory
 from halfstar.sources.lines import read_lines
 from halfstar.sources.ranges import ByteRanges
-from tests.support import mounted, plan_of, settings, tuples, zipped
+from tests.support import mounted, plain_lines, plan_of, settings, tuples, zipped
 
 MARK = "\ufeff"
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "100000"}
@@ -54,6 +54,17 @@ def test_only_the_first_of_equal_lines_gets_its_mark_back_and_none_is_shuffled(s
         assert "hashpartitioning" not in plan_of(lines)
 
 
+@pytest.mark.parametrize("opening", ["", MARK], ids=["plain", "marked"])
+def test_any_bytes_give_the_same_valid_lines_as_from_an_archive(spark, tmp_path, opening):
+    # Deliberately corrupted text: a title in Latin-1, then noise.
+    noise = random.Random(4).randbytes(50_000)
+    content = opening.encode() + "5::Café::Drama\n".encode("latin-1") + noise
+    write_files(tmp_path, {"movies.dat": content})
+    lines = read_lines(InputFolder(spark, str(tmp_path))).selectExpr("binary(line)")
+    expected = [(line.encode(),) for *_, line in plain_lines(1, zipped({"movies.dat": content}))]
+    assert tuples(lines) == sorted(expected)
+
+
 def test_a_probe_reads_no_further_than_the_opening(spark, tmp_path):
     # Reading this deliberately truncated file to its end would raise.
     cut_short = gzip.compress(b"abc" + random.Random(1).randbytes(2_000_000))[:-1000]
