@@ -179,6 +179,12 @@ def test_the_search_among_hubs_is_exact(kind, n_hubs, gaps):
     assert list(zip(*found)) == list(dense_neighbours(values, 4, 3, barred))
 
 
+@pytest.mark.parametrize("n_hubs", [0, 2])
+def test_a_tile_with_too_few_hubs_finds_no_partners_through_them(n_hubs):
+    search = HubSearch(HubMatrix(np.ones((n_hubs, 9))), 4, 3, 20)
+    assert list(zip(*search.partners(np.arange(9), np.zeros(0, np.int64)))) == []
+
+
 @pytest.mark.parametrize("kind", HUB_VALUES)
 def test_twice_the_items_take_about_twice_the_comparisons(kind):
     def n_comparisons(n_items):
