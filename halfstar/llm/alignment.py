@@ -6,10 +6,11 @@ one side is linked to every token of the other. Spark then counts the linked id
 corpus, which tells each id's usual partners.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, count
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,10 @@ _SHARING_BYTES = 8 * 1024 * 1024
 _ENCODING_BYTES = 32 * 1024
 _WORDS_AT_ONCE = 64 * 1024
 
+# Within one very long word, the ends of this many bytes are indexed and this many groups expanded.
+_INDEXED_BYTES = 256 * 1024
+_GROUPS_AT_ONCE = 128 * 1024
+
 # Stored links are far smaller than in memory, and a reader loads a row group's worth at once.
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
 
@@ -60,7 +65,7 @@ class TokenAligner:
         Every row gives one row, repeated or not, so an empty table stays empty. A text that is
         null or empty, or that either side does not spell back byte for byte, has no tokens. Nothing
         is shuffled, and a huge group costs its distinct ids, not its links. A long text is encoded
-        in parts, with or without spaces, unless tokens could span every joint, as in 'aaaa...'.
+        in parts, with or without spaces, and gets the same tokens as if it were encoded whole.
         """
         sides = [Vocabulary.load(docs.sparkSession, path) for path in (self.a_path, self.b_path)]
         aligned = streaming_udf(partial(align_texts, sides=sides), _FIELDS, _SHARING_BYTES)
@@ -112,12 +117,45 @@ def align_texts(texts: pa.Array, sides: list[Vocabulary]) -> Iterator[dict]:
     return (table.assemble(by_text[rows]) for rows in slices(by_text, _WORDS_AT_ONCE))
 
 
-def common_cuts(a_sizes: list[int], b_sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def common_cuts(a_sizes: Sequence[int], b_sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """For offset 0 and each byte offset where tokens of both sides end, their numbers up to it."""
-    a_index, b_index = (dict(zip(accumulate(s, initial=0), count())) for s in (a_sizes, b_sizes))
-    ends = sorted(a_index.keys() & b_index.keys())
-    a_cuts, b_cuts = (np.fromiter(map(index.get, ends), np.int64) for index in (a_index, b_index))
-    return a_cuts, b_cuts
+    a_cuts, b_cuts = [np.zeros(1, np.int32)], [np.zeros(1, np.int32)]
+    for a_index, b_index in zip(_end_indexes(a_sizes), _end_indexes(b_sizes)):
+        ends = sorted(a_index.keys() & b_index.keys())
+        a_cuts.append(np.fromiter(map(a_index.get, ends), np.int32))
+        b_cuts.append(np.fromiter(map(b_index.get, ends), np.int32))
+    return np.concatenate(a_cuts), np.concatenate(b_cuts)
+
+
+def _end_indexes(sizes: Sequence[int]) -> Iterator[dict[int, int]]:
+    """Stretch by stretch of the bytes, a dictionary from each token's end to its number."""
+    ends = np.cumsum(sizes, dtype=np.int32)
+    limits = np.arange(_INDEXED_BYTES, ends.max(initial=0), _INDEXED_BYTES, dtype=np.int32)
+    numbers = count(1)
+    for stretch in np.split(ends, np.searchsorted(ends, limits)):
+        yield dict(zip(stretch.tolist(), numbers))
+
+
+class _Slices(NamedTuple):
+    """One side's ids, and the places that cut them into groups."""
+
+    ids: np.ndarray
+    cuts: np.ndarray
+
+    def part(self, first: int, n_groups: int) -> "_Slices":
+        """Up to ``n_groups`` of the groups, from the ``first`` on."""
+        cuts = self.cuts[first : first + n_groups + 1]
+        return _Slices(self.ids[cuts[0] : cuts[-1]], cuts - cuts[0])
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each group's number packed with each of its ids, and how often it holds that id."""
+        groups = np.repeat(np.arange(len(self.cuts) - 1), np.diff(self.cuts))
+        return np.unique(groups << 32 | self.ids, return_counts=True)
+
+    def notation(self) -> pa.Array:
+        """Each group's ids, parted by commas."""
+        decimals = pa.array(self.ids).cast(pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(self.cuts, decimals), ",")
 
 
 class _WordTable:
@@ -157,59 +195,54 @@ class _WordTable:
 def _align_words(words: pa.Array, sides: list[Vocabulary]) -> pa.RecordBatch:
     """A row per word. One that is not ``faithful``, spelled back by both sides, has no tokens."""
     encoded = [side.encode(words) for side in sides]
-    spelled = [side.bytes_of(ids) for side, ids in zip(sides, encoded)]
     wanted = words.cast(pa.binary())
-    faithful = pc.and_(*(pc.equal(pc.binary_join(one, b""), wanted) for one in spelled))
-    kept = [faithful.take(ids.value_parent_indices()) for ids in encoded]
-    a, b = (ids.values.filter(mask).to_numpy() for ids, mask in zip(encoded, kept))
+    faithful = pc.and_(*(pc.equal(side.spell(ids), wanted) for side, ids in zip(sides, encoded)))
+    kept = [ids.filter(faithful).flatten().to_numpy() for ids in encoded]
     n_a, n_b = (pc.if_else(faithful, ids.value_lengths(), 0).to_numpy() for ids in encoded)
-    sizes = (pc.binary_length(one.values).filter(mask) for one, mask in zip(spelled, kept))
-    a_cuts, b_cuts = common_cuts(*(one.to_numpy().tolist() for one in sizes))
-
-    n_groups = np.diff(np.searchsorted(a_cuts, n_a.cumsum()), prepend=0)
-    group, pairs, times = _links(a, a_cuts, b, b_cuts)
-    word_of = np.repeat(np.arange(len(words)), n_groups)[group]
-    pair_of, pairs = pd.factorize(pairs)
-    word_of, pair_of, times = _merged(word_of, pair_of, times)
-    notation = pa.ListArray.from_arrays(
-        np.append(0, n_groups.cumsum()), _notation(a, a_cuts, b, b_cuts)
-    )
+    a, b = map(_Slices, kept, common_cuts(*map(Vocabulary.sizes, sides, kept)))
+    first_group = np.searchsorted(a.cuts, np.append(0, n_a.cumsum()))
+
+    notations, linked = [], []
+    for first in range(0, len(a.cuts), _GROUPS_AT_ONCE):
+        left, right = (side.part(first, _GROUPS_AT_ONCE) for side in (a, b))
+        notations.append(pc.binary_join_element_wise(left.notation(), right.notation(), "|"))
+        group, pairs, times = _links(left, right)
+        word_of = np.searchsorted(first_group, first + group, side="right") - 1
+        linked.append(_pairs_once(word_of, pairs, times))
+    if len(linked) > 1:
+        linked = [_pairs_once(*map(np.concatenate, zip(*linked)))]
+    ((word_of, pairs, times),) = linked
+    notations = pa.ListArray.from_arrays(first_group, pa.concat_arrays(notations))
     return pa.record_batch(
         {
             "faithful": faithful,
             "n_a": n_a,
             "n_b": n_b,
-            "n_groups": n_groups,
+            "n_groups": np.diff(first_group),
             "n_links": _sums(word_of, times, len(words)),
-            "groups": pc.binary_join(notation, ";"),
-            "pairs": _lists(word_of, len(words), pairs[pair_of]),
+            "groups": pc.binary_join(notations, ";"),
+            "pairs": _lists(word_of, len(words), pairs),
             "times": _lists(word_of, len(words), times),
         }
     )
 
 
-def _links(
-    a: np.ndarray, a_cuts: np.ndarray, b: np.ndarray, b_cuts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _links(a: _Slices, b: _Slices) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Slice by slice, its number, each pair of ids packed into one, and how often it is linked."""
-    groups = np.arange(len(a_cuts) - 1)
-    (left, n_left), (right, n_right) = (
-        np.unique(np.repeat(groups, np.diff(cuts)) << 32 | ids, return_counts=True)
-        for ids, cuts in ((a, a_cuts), (b, b_cuts))
-    )
+    (left, n_left), (right, n_right) = a.distinct(), b.distinct()
     starts = np.append(0, np.bincount(right >> 32).cumsum())
     here, there = expand(starts[left >> 32], starts[(left >> 32) + 1])
     pairs = left[here] << 32 | right[there] & _LOW_HALF
     return left[here] >> 32, pairs, n_left[here] * n_right[there]
 
 
-def _notation(a: np.ndarray, a_cuts: np.ndarray, b: np.ndarray, b_cuts: np.ndarray) -> pa.Array:
-    """Each slice as ``a1,a2|b1``."""
-    halves = (
-        pc.binary_join(pa.ListArray.from_arrays(cuts, pa.array(ids).cast(pa.string())), ",")
-        for ids, cuts in ((a, a_cuts), (b, b_cuts))
-    )
-    return pc.binary_join_element_wise(*halves, "|")
+def _pairs_once(
+    owners: np.ndarray, pairs: np.ndarray, times: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_merged`` for packed pairs, which leave no room for an owner beside them."""
+    pair_of, distinct = pd.factorize(pairs)
+    owners, pair_of, times = _merged(owners, pair_of, times)
+    return owners, distinct[pair_of], times
 
 
 def _merged(

@@ -3,7 +3,8 @@
 A corpus repeats its words, so it is far cheaper to encode the distinct words of many texts than the
 texts. A word here opens with a space and runs up to the next space at which no token can differ
 from that of the whole text. A very long word, as in Chinese prose or in encoded data, goes on as
-further words from places that no token of the vocabulary can span.
+further words from places that no token of the vocabulary can span. A run without such places, as
+of digits, DNA or one repeated character, is encoded in overlapping windows.
 """
 
 import json
@@ -33,6 +34,10 @@ _ENDS_BLANK = np.isin(np.arange(256), [blank[-1] for blank in _BLANKS])
 
 # A tokenizer holds a few hundred bytes per token, so a longer word is encoded in parts.
 PART_BYTES = 64 * 1024
+WINDOW_BYTES = 2 * PART_BYTES
+
+# Two windows must share this many tokens, which reach beyond what a split pattern looks at.
+_SHARED_TOKENS = 8
 
 # Per byte and the byte after it, whether they end one character and open another, away from the
 # white space and the apostrophes whose treatment depends on their surroundings.
@@ -60,9 +65,15 @@ class Vocabulary(ABC):
     """
 
     def __init__(
-        self, context: SparkContext, token_bytes: list[bytes], by_word: bool, in_parts: bool
+        self,
+        context: SparkContext,
+        token_bytes: list[bytes],
+        by_word: bool,
+        in_parts: bool,
+        merges_pairs: bool,
     ) -> None:
         self._token_bytes = context.broadcast(pa.array(token_bytes, pa.binary()))
+        self._in_windows = in_parts and merges_pairs
         self.by_word = by_word
         self.joints = _PLAIN_JOINTS & in_parts
         spelled = np.frombuffer(b" ".join(token_bytes), np.uint8)
@@ -77,13 +88,60 @@ class Vocabulary(ABC):
         kind = _ByteLevel if path.endswith(".json") else _SentencePieces
         return kind(spark.sparkContext, Path(path).read_bytes())
 
-    @abstractmethod
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
+        is_long = pc.binary_length(words).to_numpy() > WINDOW_BYTES
+        if not (self._in_windows and is_long.any()):
+            return self._encode_whole(words)
+        runs = [self._encode_run(word.encode()) for word in _strings(words.filter(is_long))]
+        others = self._encode_whole(words.filter(~is_long))
+        return _interleaved(is_long, pa.array(runs, _ID_LISTS), others)
+
+    def spell(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for."""
+        tokens = pa.ListArray.from_arrays(ids.offsets, self._token_bytes.value.take(ids.values))
+        return pc.binary_join(tokens, b"")
+
+    def sizes(self, ids: np.ndarray) -> np.ndarray:
+        """The number of bytes that each id stands for."""
+        return pc.binary_length(self._token_bytes.value).to_numpy()[ids]
 
-    def bytes_of(self, ids: pa.ListArray) -> pa.ListArray:
-        """The same lists with each id's bytes in its place."""
-        return pa.ListArray.from_arrays(ids.offsets, self._token_bytes.value.take(ids.values))
+    @abstractmethod
+    def _encode_whole(self, words: pa.Array) -> pa.ListArray:
+        """The ids that the tokenizer's library gives each word."""
+
+    def _encode_run(self, word: bytes) -> np.ndarray:
+        """Windows are widened until all agree, as a single one around the whole word does."""
+        size = WINDOW_BYTES
+        while (ids := self._encode_windows(word, size)) is None:
+            size *= 4
+        return ids
+
+    def _encode_windows(self, word: bytes, size: int) -> np.ndarray | None:
+        """The ids of a word from windows of ``size`` bytes, or None if two of those disagree.
+
+        Merging pairs gives a list of tokens exactly if it gives every two neighbours in it from
+        their own bytes. So a window that starts at a token of the one before, and repeats that
+        one's next few tokens, goes on just as the whole word does.
+        """
+        data = np.frombuffer(word, np.uint8)
+        parts, start, shared = [], 0, []
+        while True:
+            window = word[start : start + size].decode(errors="ignore")
+            ids = self._encode_whole(pa.array([window])).values.to_numpy()
+            if not np.array_equal(ids[: len(shared)], shared):
+                return None
+            if start + size >= len(word):
+                return np.concatenate([*parts, ids])
+            # The last tokens of a window are those that the bytes after it are likely to change.
+            ends = start + self.sizes(ids[:-_SHARED_TOKENS]).cumsum()
+            ends = ends[ends < start + size - size // 16]
+            between_characters = np.flatnonzero(data[ends] >> 6 != 0b10)
+            if not len(between_characters):
+                return None
+            n_settled = between_characters[-1] + 1
+            parts.append(ids[:n_settled])
+            start, shared = ends[n_settled - 1], ids[n_settled : n_settled + _SHARED_TOKENS]
 
 
 def spaced_words(texts: pa.Array, sides: Sequence[Vocabulary]) -> pa.ListArray:
@@ -140,17 +198,16 @@ class _ByteLevel(Vocabulary):
         by_word = splits and definition.get("normalizer") is None
         by_rank = _as_ranks(tokenizer, token_bytes) if by_word else None
         in_parts = by_rank is not None and not splitter.get("add_prefix_space", True)
-        super().__init__(context, token_bytes, by_word, in_parts)
+        super().__init__(context, token_bytes, by_word, in_parts, by_rank is not None)
         self._tokenizer = context.broadcast(tokenizer)
         self._by_rank = by_rank and context.broadcast(by_rank)
 
-    def encode(self, words: pa.Array) -> pa.ListArray:
+    def _encode_whole(self, words: pa.Array) -> pa.ListArray:
         if self._by_rank is None:
             return self._encode_each(words)
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain, others = words.filter(is_plain), words.filter(~is_plain)
-        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
-        return pa.concat_arrays([self._encode_plain(plain), self._encode_each(others)]).take(places)
+        return _interleaved(is_plain, self._encode_plain(plain), self._encode_each(others))
 
     def _encode_plain(self, words: pa.Array) -> pa.ListArray:
         encoding = self._by_rank.value
@@ -179,10 +236,11 @@ class _SentencePieces(Vocabulary):
         spans_words = any(b" " in token.lstrip(b" ") for token in token_bytes)
         spans_lines = any(b"\n" in token[:-1] for token in token_bytes)
         normalises = model.decode(model.encode(_UNNORMALISED)) != _UNNORMALISED
-        super().__init__(context, token_bytes, not spans_words, not (spans_lines or normalises))
+        in_parts = not (spans_lines or normalises)
+        super().__init__(context, token_bytes, not spans_words, in_parts, not _is_unigram(model))
         self._model = context.broadcast(model)
 
-    def encode(self, words: pa.Array) -> pa.ListArray:
+    def _encode_whole(self, words: pa.Array) -> pa.ListArray:
         model, opens = self._model.value, pc.starts_with(words, " ")
         bare = _strings(pc.if_else(opens, pc.utf8_slice_codeunits(words, 1), ""))
         ids = model.encode(bare, num_threads=1)
@@ -215,5 +273,19 @@ def _as_ranks(tokenizer: Tokenizer, token_bytes: list[bytes]) -> tiktoken.Encodi
     )
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only a model that scores whole segmentations, instead of merging pairs, can list the best."""
+    try:
+        return bool(model.nbest_encode("a", nbest_size=1))
+    except RuntimeError:
+        return False
+
+
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Undo a division of rows into two arrays."""
+    places = np.where(is_first, is_first.cumsum(), len(first) + (~is_first).cumsum()) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def _strings(words: pa.Array) -> list[str]:
     return words.to_numpy(zero_copy_only=False).tolist()

@@ -5,7 +5,7 @@ import hashlib
 import json
 import random
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from halfstar.llm import vocabularies
+from halfstar.llm import alignment, vocabularies
 from halfstar.llm.alignment import (
     TokenAligner,
     align_texts,
@@ -24,7 +24,7 @@ from halfstar.llm.alignment import (
     score_links,
 )
 from halfstar.llm.queries import token_alignment, tokenizer_file
-from halfstar.llm.vocabularies import PART_BYTES, Vocabulary, spaced_words
+from halfstar.llm.vocabularies import PART_BYTES, WINDOW_BYTES, Vocabulary, spaced_words
 from tests.llm.support import by_id, documents, prose, write_tables
 from tests.support import sample_data, tuples
 
@@ -167,6 +167,38 @@ def test_long_texts_without_spaces_are_encoded_in_bounded_parts(spark, sides, tm
     assert tuples(found) == plain_result(rows)
 
 
+@pytest.mark.parametrize("window_bytes", [12, 25, 60])
+def test_overlapping_windows_change_no_group_or_link(sides, window_bytes, monkeypatch):
+    monkeypatch.setattr(vocabularies, "WINDOW_BYTES", window_bytes)
+    monkeypatch.setattr(alignment, "_INDEXED_BYTES", window_bytes)
+    monkeypatch.setattr(alignment, "_GROUPS_AT_ONCE", 7 * window_bytes)
+    draw = random.Random(window_bytes)
+    pieces = [*" \n\t\xa0\u3000\u2581'!.=-017ACGTaé北я😀", "s", "l", "re", "ha", "'l"]
+    alphabets = (draw.sample(pieces, draw.randrange(1, 5)) for _ in range(10 * window_bytes))
+    texts = ["".join(draw.choices(one, k=draw.randrange(1, 150))) for one in alphabets] + ODD_TEXTS
+    parts = [pa.record_batch(part) for part in align_texts(pa.array(texts), sides)]
+    for text, row in zip(texts, pa.concat_batches(parts).to_pylist(), strict=True):
+        groups = plain_groups(text)
+        links = Counter((a, b) for left, right in groups for a in left for b in right)
+        assert row["groups"] == notation(groups), repr(text)
+        assert sorted(((x["a"], x["b"]), x["n"]) for x in row["links"]) == sorted(links.items())
+
+
+@pytest.mark.parametrize("alphabet", ["ACGT", "0123456789", "a", " ", "\n", "=", "…", "'s"])
+def test_a_long_run_never_reaches_a_tokenizer_whole(sides, alphabet, monkeypatch):
+    def recorded(encode, words):
+        sizes.extend(len(word.encode()) for word in words.to_pylist())
+        return encode(words)
+
+    sizes = []
+    for side in sides:
+        monkeypatch.setattr(side, "_encode_whole", partial(recorded, side._encode_whole))
+    text = "".join(random.Random(5).choices(alphabet, k=2 * WINDOW_BYTES)) + " and more"
+    (found,) = align_texts(pa.array([text]), sides)
+    assert max(sizes) <= WINDOW_BYTES
+    assert found["groups"].equals(pa.array([notation(plain_groups(text))]))
+
+
 def test_plain_words_get_the_ids_of_their_own_library(spark):
     draw = random.Random(2)
     a, _ = libraries(A_PATH)
