@@ -19,7 +19,8 @@ _MASKED_DOMAIN = re.compile(
 _FOUR_NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 _DIALLED = re.compile(r"[ ().0-9-]++")
-_LOGIN = re.compile(r"[^\s/:@]{0,64}+:[^\s/@]{1,128}+(?=@\w)")
+_LOGIN = re.compile(r"[^\s/:@]*+:[^\s/@]++(?=@[\w\[])")
+_CARD_BEFORE_DIGITS = r"[0-9]{4}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{5})(?=[ -][0-9])"
 _HEX_GROUPS = re.compile(r"(?<!\w)[0-9A-Fa-f:]{3,40}+(?:\.[0-9]{1,3}){0,3}+(?!\w)")
 _HARDWARE = re.compile(r"\w\w(?::\w\w){5}")
 _HOUSE = re.compile(
@@ -242,6 +243,12 @@ KINDS = (
         ["ssn", "social security"],
         _cued("[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", _is_issued_ssn),
     ),
+    # An expiry date after a card number joins its digit groups, so the form alone misses it.
+    Kind(
+        "cued_card",
+        ["card", "visa", "mastercard", "amex"],
+        _cued(_CARD_BEFORE_DIGITS, lambda value: _passes_luhn(_digits(value))),
+    ),
     Kind(
         "account",
         ["account", "acct", "routing", "passport"],

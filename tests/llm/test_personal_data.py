@@ -78,6 +78,8 @@ def test_sample_documents_match_plain_patterns(spark):
         ("masked_email", "mail ", "jo.doe [at] example [dot] org", " now"),
         ("masked_email", "mailto:", "jo%40example.org", "?subject=x"),
         ("url_login", "ftp://", "jo:hunter2", "@localhost/x"),
+        ("url_login", "ftp://", "jo:hunter2", "@[::1]/x"),
+        pytest.param("url_login", "https://", "jo:" + "a1b2" * 500, "@localhost", id="long login"),
         ("ipv6", "host [", "2001:db8::8a2e:370:7334", "]:80"),
         ("ipv6", "from ", "2001:db8::1", ": refused"),
         ("mac", "ether ", "00:00:5E:00:53:AF", "."),
@@ -87,6 +89,8 @@ def test_sample_documents_match_plain_patterns(spark):
         ("local_phone", '<a href="tel:', "5550100123", '">'),
         ("iban", "pay to ", "GB82 WEST 1234 5698 7654 32", " today"),
         ("ssn", "My SSN is ", "078-05-1120", "."),
+        ("cued_card", "Card number: ", "4111 1111 1111 1111", " 12/27"),
+        ("cued_card", "Amex ", "3782-822463-10005", " 04 2030 1234"),
         ("account", "Account no. ", "0012-345678", ""),
         ("secret", 'accessToken: "', "a1b2c3d4e5f6", '"'),
         pytest.param("secret", "token=", "a1b2c3d4e5f6" * 1000, " ok", id="long secret"),
@@ -106,14 +110,17 @@ def test_anchors_expand_to_the_whole_value(kind, before, value, after):
         "the hotel 5550100123 and 12 angry men on the road",
         "GB83 WEST 1234 5698 7654 32, SSN 000-12-3456, account 42",
         "password = get_password(), token: xxxxxxxxxxx1, version 1.2.3.456",
+        "card 4111 1111 1111 1112 12/27, discard 4111 1111 1111 1111 12/27",
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_lookalikes_are_left_alone(text):
     assert SCANNER.scan(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "a", "+1 ", "a:", "token=", " St", "://", "1 "])
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "a@", "a", "+1 ", "a:", "token=", " St", "://", "1 ", "://a:b", "card 1"]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     found = SCANNER.scan(unit * 50_000 + "\njo@example.org")
