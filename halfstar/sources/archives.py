@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.sql import named
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.sources.folders import FILE_VERSION, InputFolder
+from halfstar.sources.folders import FILE_VERSION, InputFolder, among
 from halfstar.sources.ranges import ByteRanges
 from halfstar.sources.scratch import checkpoint, checkpoint_measuring, stage
 from halfstar.sources.zip_members import TAIL_BYTES, Archive, Chunk, Content, MissingBytes
@@ -121,7 +121,8 @@ def unpack_folder(
     and by byte ranges above. Either way gives the same lines and problems.
 
     ``known`` takes the ``archives`` of an earlier call. Those that still have the same name, size
-    and time of modification are left out, and none that is older than all others is even opened.
+    and time of modification are left out. While the new archives are few, hardly any known one is
+    even opened, also if an upload has kept an old time.
     """
     source = InputFolder(spark, folder)
     files = source.files()
@@ -136,7 +137,8 @@ def unpack_folder(
     ).first()
     # Unlike a join, a condition on a file's name, size or time is applied to Spark's listing.
     is_recent = "false" if oldest is None else f"{_IS_ZIP} AND modified >= {oldest}"
-    is_small, is_large = (f"{is_recent} AND {kind}" for kind in kinds)
+    may_be_new = is_recent if known is None else f"{is_recent} AND {among(new, 'file')}"
+    is_small, is_large = (f"{may_be_new} AND {kind}" for kind in kinds)
 
     def n_tasks(n_bytes: int) -> int:
         return max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
@@ -146,8 +148,8 @@ def unpack_folder(
 
     loaded = source.read("binaryFile", "content").where(is_small).coalesce(n_tasks(small_bytes))
     if known is not None:
-        recent_but_known = Lookup.measure(known.where(is_small), *FILE_VERSION)
-        loaded = attach(loaded, recent_but_known, how="left_anti")
+        listed_but_known = Lookup.measure(known.where(is_small), *FILE_VERSION)
+        loaded = attach(loaded, listed_but_known, how="left_anti")
     if n_empty:
         loaded = loaded.unionByName(new.where("size = 0"), allowMissingColumns=True)
     blocks = _inflate_loaded(identified(loaded), members)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import named
+from halfstar.functions.sql import is_in, named
 from halfstar.sources import filesystem
 from halfstar.sources.filesystem import Entry
 from halfstar.sources.scratch import checkpoint_measuring
@@ -42,6 +42,8 @@ _SIGNATURES = {
 }
 _SIGNATURE_BYTES = 4
 
+_NAME_BUCKETS = 65_536
+
 
 def inventory(spark: SparkSession, folder: str) -> DataFrame:
     """List every file of an upload folder with its size and the format that its first bytes show.
@@ -60,6 +62,17 @@ def inventory(spark: SparkSession, folder: str) -> DataFrame:
     return found.unionByName(skipped, allowMissingColumns=True)
 
 
+def among(files: DataFrame, column: str) -> str:
+    """A condition on the ``column`` 'path' or 'file' that all these files meet, and some others.
+
+    Unlike a join, such a condition is applied to Spark's listing, so a file that fails it is never
+    opened. It names hash buckets, which bounds its size however many files there are. A thousand
+    files let one in 66 of the others pass too, so the caller must still tell those apart.
+    """
+    bucket = f"pmod(xxhash64({column}), {_NAME_BUCKETS})"
+    return is_in(bucket, (number for (number,) in files.selectExpr(bucket).distinct().collect()))
+
+
 class InputFolder:
     """The files at any depth under a folder, or under the matches of a glob pattern.
 

@@ -12,7 +12,7 @@ from halfstar.functions.sql import named
 from halfstar.functions.text import decimal_number, whole_number
 from halfstar.functions.times import from_epoch_seconds
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.sources.folders import InputFolder
+from halfstar.sources.folders import InputFolder, among
 
 
 def read_lines(folder: InputFolder) -> DataFrame:
@@ -23,17 +23,24 @@ def read_lines(folder: InputFolder) -> DataFrame:
 
     A byte order mark is part of its line wherever that line stands. Spark drops one that opens a
     file, so tasks first probe three bytes of each file, and the marks they find are joined back.
+    The listing is divided for that, so each file is read once and unmarked ones stay in the JVM.
     """
     start = "_metadata.file_block_start AS start"
     lines = folder.read("text", "make_valid_utf8(value) AS line", start)
     openings = folder.openings(len(BOM_UTF8)).where(F.col("opening") == F.lit(BOM_UTF8))
-    marks = openings.select(*named(split="xxhash64(path, 0L)", mark="string(opening)"))
+    marks = openings.select("path", *named(split="xxhash64(path, 0L)", mark="string(opening)"))
     marks = Lookup.build(marks, "split")
     if marks.n_rows == 0:
         return lines.select("file", "line")
-    lines = lines.select("file", "line", *named(split="xxhash64(path, start)"))
-    keyed = lines.mapInArrow(_key_first_lines, "file string, line string, split bigint")
-    return attach(keyed, marks).select("file", *named(line="concat(coalesce(mark, ''), line)"))
+    may_be_marked = among(marks.rows, "path")
+    keyed = (
+        lines.where(may_be_marked)
+        .select("file", "line", *named(split="xxhash64(path, start)"))
+        .mapInArrow(_key_first_lines, "file string, line string, split bigint")
+    )
+    whole_line = named(line="concat(coalesce(mark, ''), line)")
+    restored = attach(keyed, marks.select("mark")).select("file", *whole_line)
+    return lines.where(f"NOT {may_be_marked}").select("file", "line").union(restored)
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

@@ -197,9 +197,10 @@ def test_folder_of_loaded_or_streamed_files(spark, tmp_path, max_loaded_bytes):
     assert tuples(unpacked.skipped_files) == [("notes.txt", "not_a_zip")]
 
 
+@pytest.mark.parametrize("names_collide", [False, True])
 @pytest.mark.parametrize("max_loaded_bytes", [10**6, 1])
 def test_only_the_new_archives_of_one_listing_are_read(
-    spark, tmp_path, monkeypatch, max_loaded_bytes
+    spark, tmp_path, monkeypatch, max_loaded_bytes, names_collide
 ):
     def upload(name, modified):
         (tmp_path / name).write_bytes(zipped({"ratings.dat": name}))
@@ -215,7 +216,10 @@ def test_only_the_new_archives_of_one_listing_are_read(
     known = unpack_folder(spark, str(tmp_path)).archives
     upload("_new.zip", 2000)
     # With this deliberately wrong checksum beside it, Hadoop fails any task that reads the file.
-    (tmp_path / ".old.zip.crc").write_bytes(b"crc\0\0\0\2\0????")
+    for unopened in ["old.zip"] if names_collide else ["old.zip", "recent.zip"]:
+        (tmp_path / f".{unopened}.crc").write_bytes(b"crc\0\0\0\2\0????")
+    if names_collide:
+        monkeypatch.setattr("halfstar.sources.folders._NAME_BUCKETS", 1)
 
     monkeypatch.setattr(InputFolder, "files", listed_before_an_upload)
     unpacked = unpack_folder(spark, str(tmp_path), ["ratings.dat"], max_loaded_bytes, known)

@@ -7,8 +7,9 @@ from contextlib import nullcontext
 
 import pytest
 
+from halfstar.sources import lines as text_lines
 from halfstar.sources.filesystem import first_bytes
-from halfstar.sources.folders import InputFolder, inventory
+from halfstar.sources.folders import InputFolder, among, inventory
 from halfstar.sources.lines import read_lines
 from halfstar.sources.ranges import ByteRanges
 from tests.support import mounted, plain_lines, plan_of, settings, tuples, zipped
@@ -54,6 +55,38 @@ def test_only_the_first_of_equal_lines_gets_its_mark_back_and_none_is_shuffled(s
         assert "hashpartitioning" not in plan_of(lines)
 
 
+def test_one_marked_file_sends_no_other_through_python(spark, tmp_path, monkeypatch):
+    def only_marked(batches, key_first_lines=text_lines._key_first_lines):
+        for batch in key_first_lines(batches):
+            if set(batch["file"].to_pylist()) != {"marked"}:
+                raise ValueError("an unmarked file reached Python")
+            yield batch
+
+    monkeypatch.setattr(text_lines, "_key_first_lines", only_marked)
+    write_files(tmp_path, {"marked": f"{MARK}1\n2".encode(), "plain": b"3", "_hidden": b"4"})
+    assert tuples(read_lines(InputFolder(spark, str(tmp_path)))) == [
+        ("_hidden", "4"),
+        ("marked", "2"),
+        ("marked", f"{MARK}1"),
+        ("plain", "3"),
+    ]
+
+
+def test_files_that_share_a_bucket_with_marked_ones_are_read_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("halfstar.sources.folders._NAME_BUCKETS", 3)
+    texts = {f"{n} é%20": f"{MARK * (n < 2)}{n}" for n in range(20)}
+    write_files(tmp_path, {name: text.encode() for name, text in texts.items()})
+    assert tuples(read_lines(InputFolder(spark, str(tmp_path)))) == sorted(texts.items())
+
+
+def test_a_choice_of_files_passes_them_all_and_few_others(spark):
+    files = spark.range(100_000).selectExpr("id", "concat(id, '.zip') AS file")
+    passing = files.where(among(files.where("id < 1000"), "file"))
+    assert passing.where("id < 1000").count() == 1000
+    assert passing.count() < 3000
+    assert files.where(among(files.limit(0), "file")).isEmpty()
+
+
 @pytest.mark.parametrize("opening", ["", MARK], ids=["plain", "marked"])
 def test_any_bytes_give_the_same_valid_lines_as_from_an_archive(spark, tmp_path, opening):
     # Deliberately corrupted text: a title in Latin-1, then noise.
