@@ -12,6 +12,7 @@ from halfstar.jobs import dataset, ingest, study
 from halfstar.plans.catalog import QUERIES
 from halfstar.session import session_builder
 from halfstar.sources.folders import inventory
+from halfstar.sources.lines import UnreadableFilesError
 from halfstar.sources.tables import SchemaError
 
 # After the session, a job's required folders become positional arguments, and the rest settings.
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = session_builder().getOrCreate()
     try:
         _run(spark, function, options)
-    except SchemaError as error:
+    except (SchemaError, UnreadableFilesError) as error:
         parser.exit(1, f"{error}\n")
 
 

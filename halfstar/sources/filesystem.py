@@ -77,12 +77,17 @@ def file_size(spark: SparkSession, uri: str) -> int:
 
 
 def first_bytes(
-    spark: SparkSession, roots: Sequence[str], n_bytes: int, options: Mapping[str, str]
+    spark: SparkSession,
+    roots: Sequence[str],
+    n_bytes: int,
+    options: Mapping[str, str],
+    ignore_corrupt: bool = False,
 ) -> DataFrame:
     """``(path, place, byte)`` of the start of each visible file under ``roots``, decompressed.
 
     Each file is a partition of its own, whose reading stops after ``n_bytes``. That takes the part
     of a limit that applies within partitions, which the DataFrame API does not offer by itself.
+    With ``ignore_corrupt``, a file that cannot be read gives no bytes instead of an error.
     """
     folders = ",".join(map(_java(spark, "org.apache.hadoop.util.StringUtils").escapeString, roots))
     settings = _hadoop_settings(spark)
@@ -91,7 +96,11 @@ def first_bytes(
         settings.set(key, value)
     names = "mapreduce.lib.input.FixedLengthInputFormat", "io.LongWritable", "io.BytesWritable"
     classes = [_java(spark, f"org.apache.hadoop.{name}")._java_lang_class for name in names]
-    records = spark._jsc.newAPIHadoopRDD(settings, *classes).values()
+    keyed = spark._jsc.newAPIHadoopRDD(settings, *classes)
+    if ignore_corrupt:
+        scan = _java(spark, "org.apache.spark.rdd.NewHadoopRDD")
+        keyed = keyed.wrapRDD(scan(keyed.context(), *classes, keyed.rdd().getConf(), True, False))
+    records = keyed.values()
     rows = DataFrame(spark._jsparkSession.createDataFrame(records, classes[-1]), spark).selectExpr(
         "input_file_name() AS path",
         "monotonically_increasing_id() AS place",

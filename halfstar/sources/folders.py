@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import is_in, named
 from halfstar.sources import filesystem
 from halfstar.sources.filesystem import Entry
-from halfstar.sources.scratch import checkpoint_measuring
+from halfstar.sources.scratch import checkpoint, checkpoint_measuring
 
 # The columns that tell whether a file is still the one that an earlier listing saw.
 FILE_VERSION = ["file", "size", "modified"]
@@ -42,6 +42,11 @@ _SIGNATURES = {
 }
 _SIGNATURE_BYTES = 4
 
+# No bytes at all as gzip, bzip2, zlib and Hadoop's block codecs write them, in hexadecimal. Only
+# gzip's varies in length, by the file name in its header.
+_PACKED_NOTHING = "^(1F8B.*0{16}|425A683.1772453850900{8}|78..030000000001|0{8})$"
+_PACKED_NOTHING_BYTES = 1024
+
 _NAME_BUCKETS = 65_536
 
 
@@ -50,16 +55,12 @@ def inventory(spark: SparkSession, folder: str) -> DataFrame:
 
     This finds, before a long ingestion, the error page that was saved as a zip, the export in
     UTF-16 and the archive without its extension. ``format`` is 'empty', 'plain' or a known
-    signature, seen after any decompression that the file's extension asks for. What no job would
-    read has neither, but the reason why it is ``skipped``.
+    signature, seen after any decompression that the file's extension asks for, or 'unreadable' if
+    that fails at once. What no job would read has neither, but the reason why it is ``skipped``.
     """
     source = InputFolder(spark, folder)
-    known = (f"WHEN hex(opening) RLIKE '^({s})' THEN '{name}'" for name, s in _SIGNATURES.items())
-    kind = f"CASE WHEN opening IS NULL THEN 'empty' {' '.join(known)} ELSE 'plain' END"
-    probed = source.files().join(source.openings(_SIGNATURE_BYTES), "path", "left")
     skipped = source.skipped().withColumnRenamed("reason", "skipped")
-    found = probed.select("file", "size", *named(format=kind))
-    return found.unionByName(skipped, allowMissingColumns=True)
+    return source.formats().unionByName(skipped, allowMissingColumns=True)
 
 
 def among(files: DataFrame, column: str) -> str:
@@ -117,15 +118,31 @@ class InputFolder:
         listed = self._named([filesystem.input_files(scan).select(*facts) for scan in scans])
         return files.union(listed.join(files, "path", "left_anti"))
 
-    def openings(self, n_bytes: int) -> DataFrame:
+    def formats(self) -> DataFrame:
+        """``(file, size, format)`` of all ``files``, as ``inventory`` describes them."""
+        openings = self.openings(_SIGNATURE_BYTES, ignore_corrupt=True)
+        probed = checkpoint(self.files().join(openings, "path", "left"))
+        gave_nothing = among(probed.where("size > 0 AND opening IS NULL"), "path")
+        packed = (
+            self.read("binaryFile", "content")
+            .where(f"size <= {_PACKED_NOTHING_BYTES} AND {gave_nothing}")
+            .select("path", *named(holds_nothing=f"hex(content) RLIKE '{_PACKED_NOTHING}'"))
+        )
+        known = (f"WHEN hex(opening) RLIKE '^({s})' THEN '{n}'" for n, s in _SIGNATURES.items())
+        kind = f"""CASE WHEN size = 0 OR holds_nothing THEN 'empty'
+            WHEN opening IS NULL THEN 'unreadable' {" ".join(known)} ELSE 'plain' END"""
+        return probed.join(packed, "path", "left").select("file", "size", *named(format=kind))
+
+    def openings(self, n_bytes: int, ignore_corrupt: bool = False) -> DataFrame:
         """``(path, opening)``: the first bytes of each file that has any, as tasks read them."""
         root = self._location
         is_local_folder = root.startswith("file:") and not self._pattern
         # Without its native library, Hadoop starts a process per local file that no wildcard names.
         if is_local_folder and filesystem.has_match(self.spark, f"{root}/[^_.]*"):
             root += "/*"
+        roots = [root, *self._aliases]
         return (
-            filesystem.first_bytes(self.spark, [root, *self._aliases], n_bytes, self._mounts)
+            filesystem.first_bytes(self.spark, roots, n_bytes, self._mounts, ignore_corrupt)
             .groupBy("path")
             .agg(*named(placed="sort_array(collect_list(struct(place, hex(byte) AS digits)))"))
             .select("path", *named(opening="unhex(array_join(placed.digits, ''))"))

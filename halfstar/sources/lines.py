@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ from halfstar.operators.lookup import Lookup, attach
 from halfstar.sources.folders import InputFolder, among
 
 
+class UnreadableFilesError(OSError):
+    """Some text files cannot be opened, or are not in the format that their extension names."""
+
+
 def read_lines(folder: InputFolder) -> DataFrame:
     """``(file, line)`` for every line of a folder's UTF-8 text files, compressed or not.
 
@@ -24,12 +29,22 @@ def read_lines(folder: InputFolder) -> DataFrame:
     A byte order mark is part of its line wherever that line stands. Spark drops one that opens a
     file, so tasks first probe three bytes of each file, and the marks they find are joined back.
     The listing is divided for that, so each file is read once and unmarked ones stay in the JVM.
+
+    An export with a part missing would pass for whole, so a file that cannot be read is an error.
     """
     start = "_metadata.file_block_start AS start"
     lines = folder.read("text", "make_valid_utf8(value) AS line", start)
     openings = folder.openings(len(BOM_UTF8)).where(F.col("opening") == F.lit(BOM_UTF8))
     marks = openings.select("path", *named(split="xxhash64(path, 0L)", mark="string(opening)"))
-    marks = Lookup.build(marks, "split")
+    try:
+        marks = Lookup.build(marks, "split")
+    except Py4JJavaError as error:
+        unreadable = folder.formats().where("format = 'unreadable'")
+        n_files, first = unreadable.selectExpr("count(*)", "min(file)").first()
+        if not n_files:
+            raise
+        message = f"Cannot read {n_files} file(s), first {first!r}; the inventory lists them all"
+        raise UnreadableFilesError(message) from error
     if marks.n_rows == 0:
         return lines.select("file", "line")
     may_be_marked = among(marks.rows, "path")

@@ -3,6 +3,7 @@
 import bz2
 import gzip
 import random
+import zlib
 from contextlib import nullcontext
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from halfstar.sources import lines as text_lines
 from halfstar.sources.filesystem import first_bytes
 from halfstar.sources.folders import InputFolder, among, inventory
-from halfstar.sources.lines import read_lines
+from halfstar.sources.lines import UnreadableFilesError, read_lines
 from halfstar.sources.ranges import ByteRanges
 from tests.support import mounted, plain_lines, plan_of, settings, tuples, zipped
 
@@ -125,6 +126,11 @@ def test_the_inventory_names_each_format_whatever_the_extension(spark, tmp_path)
         "marked.dat.gz": (gzip.compress((MARK + line).encode()), "utf8_with_mark"),
         "packed.dat": (gzip.compress(line.encode()), "gzip"),
         "nothing.gz": (gzip.compress(b""), "empty"),
+        "nothing.bz2": (bz2.compress(b""), "empty"),
+        "nothing.deflate": (zlib.compress(b""), "empty"),
+        "error.dat.gz": (b"<html>", "unreadable"),
+        "_unpacked.bz2": (line.encode() * 500, "unreadable"),
+        "cut.gz": (gzip.compress(line.encode())[:10], "unreadable"),
         "nothing": (b"", "empty"),
         "short": (b"1", "plain"),
     }
@@ -135,6 +141,12 @@ def test_the_inventory_names_each_format_whatever_the_extension(spark, tmp_path)
     assert found == sorted([*expected, ("_t", None, None, "hidden_folder")])
 
 
+def test_files_that_cannot_be_decompressed_are_named_in_the_error(spark, tmp_path):
+    write_files(tmp_path, {"a.gz": gzip.compress(b"1"), "b.gz": b"<html>" * 9, "c.bz2": b"<html>"})
+    with pytest.raises(UnreadableFilesError, match=r"2 file\(s\), first 'b.gz'"):
+        read_lines(InputFolder(spark, str(tmp_path)))
+
+
 def test_a_pattern_of_files_is_read_like_a_folder(spark, tmp_path):
     write_files(tmp_path, {"a.dat": f"{MARK}1".encode(), "b.txt": b"2"})
     assert tuples(read_lines(InputFolder(spark, f"{tmp_path}/*.dat"))) == [("a.dat", f"{MARK}1")]
