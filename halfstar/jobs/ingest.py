@@ -44,9 +44,10 @@ def ingest_archives(
     The table ``archives`` has the name, size and time of each zip that was read. A later run on the
     same folder reads only the others and appends their rows, unless it is told to ``reread``. If a
     zip was replaced or removed, the stored tables are written anew without its old rows.
+    ``skipped_files`` grows from run to run too; ``still_skipped`` leaves out its ``cleared_files``.
     """
     store, origin = Store(spark, output_folder), qualified(spark, archive_folder)
-    known = store.read("archives") if store.has("archives") and not reread else None
+    known = store.read("archives") if store.has("cleared_files") and not reread else None
     if known is not None and known.where(F.col("folder") == origin).isEmpty():
         known = None
 
@@ -63,6 +64,7 @@ def ingest_archives(
     listings = {
         "archives": unpacked.archives.withColumn("folder", F.lit(origin)),
         "skipped_files": unpacked.skipped_files,
+        "cleared_files": unpacked.skipped_files.limit(0),
     }
     if known is None:
         store.commit(contents | listings)
@@ -71,6 +73,14 @@ def ingest_archives(
     return store
 
 
+def still_skipped(store: Store) -> DataFrame:
+    """``(file, reason)`` of what the latest ``ingest_archives`` found and did not read.
+
+    A copy that has finished since an earlier run, or a file that was taken away, is not among them.
+    """
+    return store.read("skipped_files").exceptAll(store.read("cleared_files"))
+
+
 def _add_uploads(
     store: Store, contents: dict[str, DataFrame], listings: dict[str, DataFrame]
 ) -> None:
@@ -81,9 +91,14 @@ def _add_uploads(
         kept = {name: attach(store.read(name), gone, how="left_anti") for name in contents}
         store.commit({name: kept[name].unionByName(contents[name]) for name in kept} | listings)
         return
-    unlisted = {name: rows.subtract(store.read(name)) for name, rows in listings.items()}
-    if not all(rows.isEmpty() for rows in unlisted.values()):
-        store.accumulate(contents | unlisted)
+    before, now = still_skipped(store), listings["skipped_files"]
+    changes = {
+        "archives": listings["archives"].subtract(store.read("archives")),
+        "skipped_files": now.subtract(before),
+        "cleared_files": before.subtract(now),
+    }
+    if not all(rows.isEmpty() for rows in changes.values()):
+        store.accumulate(contents | changes)
 
 
 @releasing_staged_tables()

@@ -4,7 +4,7 @@ Each section is a store under the output folder. A section that an earlier run f
 new archives or settings call for a new output folder.
 
 ============ ====================================================================================
-``ingested`` ratings, rejected_lines, problems, archives, skipped_files
+``ingested`` ratings, rejected_lines, problems, archives, skipped_files, cleared_files
 ``profile``  distinct_counts, sparsity_grid, rating_boxplot, titles
 ``sets``     train, test
 ``scores``   sweep_item, sweep_item_user, baseline_scores, model_comparison

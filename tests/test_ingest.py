@@ -117,6 +117,22 @@ def test_later_runs_add_new_uploads_and_withdraw_changed_ones(spark, tmp_path):
     assert run() == run(reread=True) == ([3, 4], ["full"])
 
 
+def test_a_file_is_skipped_only_as_long_as_it_lies_in_the_folder(spark, tmp_path):
+    def run():
+        store = ingest.ingest_archives(spark, archives, f"{tmp_path}/out")
+        return store.read("ratings").count(), tuples(ingest.still_skipped(store))
+
+    partial, listed = tmp_path / "z/1.zip._COPYING_", [("1.zip._COPYING_", "still_copying")]
+    content = zipped({"ratings.dat": "1::5::4::0"})
+    archives = folder_of(tmp_path / "z", {"0.zip": content, partial.name: content})
+    assert run() == (1, listed)
+    partial.rename(tmp_path / "z/1.zip")
+    assert run() == (2, [])
+    partial.write_bytes(content)
+    assert run() == (2, listed)
+    assert [c.kind for c in Store(spark, f"{tmp_path}/out").commits()] == ["full", "added", "added"]
+
+
 def test_text_export_takes_the_smallest_title_and_doubles_nothing(spark, tmp_path):
     ratings = folder_of(tmp_path / "r", {"a": b"1::5::4::0\r\n1::5::4::0\rbad", "b": b"2::6::1::0"})
     movies = folder_of(tmp_path / "m", {"a": "5::é::A\n?::x::y".encode(), "b": b"5::z::C\n5::z::B"})
