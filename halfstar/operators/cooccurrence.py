@@ -4,6 +4,8 @@ This is the sparse product of the user-item matrix with itself, cut into tiles:
 
 * Items are hashed to tiles, and a tile gets the item lists of its items' users. It sums a few
   items' pairs at a time and hands them to the caller's reduction, so no table of all pairs exists.
+* The lists are stored once. Their copies, which are many times larger, are made for one wave of
+  tiles at a time and freed before the next.
 * Only an item whose users' lists overfill a task is split over several tiles, by user. Its partial
   sums are merged afterwards.
 * A pair needs ``min_common`` users, so the ``min_common - 1`` busiest cannot make one alone. The
@@ -30,7 +32,7 @@ from halfstar.operators.hub_search import HubMatrix, HubSearch
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top
 from halfstar.session import ROWS_PER_TASK
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import stage, stage_in_waves
 
 # A user's items travel in lists of about this length at most; a longer history can make a hub.
 LIST_SIZE = 1000
@@ -41,6 +43,12 @@ _ROUNDS_PER_TILE = 32
 # Beyond this many tiles, a task works through several, one after the other.
 _MAX_TASKS = 200_000
 
+# A wave has at least this many tiles for each core.
+_TILES_PER_CORE = 4
+
+# Every wave scans the stored lists, so beyond this many the waves grow instead.
+_MAX_WAVES = 16
+
 # A user with this part of all pairs dominates the work, so there are at most this many such users.
 _DOMINANT = 64
 
@@ -162,8 +170,10 @@ def reduce_pairs(
     ``index_hubs``, pairs whose common users are all hubs are limited to those that it finds.
     """
     budget = ROWS_PER_TASK.of(entries.sparkSession)
-    degrees = entries.where(listed).groupBy("user_id").agg(*named(degree="count(*)"))
-    users = Lookup.build(degrees, "user_id")
+    rows = entries if asked is None else entries.unionByName(asked, allowMissingColumns=True)
+    listed = f"value IS NOT NULL AND ({listed})"
+    sizes = named(degree=f"count_if({listed})", n_lists=f"ceil(count(*) / {list_size})")
+    users = Lookup.build(rows.groupBy("user_id").agg(*sizes).where("degree > 0"), "user_id")
     follow_askers = asked is not None
     room = _HUB_LOAD * budget if index_hubs or follow_askers else 0
     hub_ids = _hubs(entries, users.rows, list_size, min_common - 1, room)
@@ -172,8 +182,7 @@ def reduce_pairs(
     is_hub = is_in("user_id", hub_ids)
     n_tiles = _n_tiles(users.rows.where(f"NOT {is_hub}"), budget)
 
-    rows = entries if asked is None else entries.unionByName(asked, allowMissingColumns=True)
-    rows = attach(rows, users.select("degree", n_lists=f"ceil(degree / {list_size})"), how="inner")
+    rows = attach(rows, users, how="inner")
     if not users.fits_broadcast():
         rows = stage(rows)
     summary = rows.groupBy("item_id").agg(
@@ -185,8 +194,9 @@ def reduce_pairs(
     )
     items = Lookup.build(summary.where(f"wanted AND n_users >= {min_common}"), "item_id")
     tile = f"CAST(pmod(xxhash64(item_id, pmod(hash(user_id), n_parts)), {n_tiles}) AS INT)"
-    placed = attach(rows, items.select("n_parts"), how="inner")
-    placed = placed.select("*", *named(tile=tile, is_split="n_parts > 1"))
+    placed = attach(rows, items.select("n_parts")).select(
+        "*", *named(tile=f"IF(n_parts IS NULL, NULL, {tile})", is_split="n_parts > 1")
+    )
 
     schema = StructType.fromDDL(f"is_split boolean, {_PAIR_FIELDS}, {more_fields}".rstrip(", "))
     arrow_schema = to_arrow_schema(schema)
@@ -206,9 +216,16 @@ def reduce_pairs(
         return pa.concat_tables(results).combine_chunks()
 
     fields = [name for name in entries.columns if name != "user_id"]
-    routed = _route_lists(rows.where(listed), placed, fields)
-    routed = routed.repartitionById(min(n_tiles, _MAX_TASKS), "tile")
-    results = stage(routed.groupBy("tile").applyInArrow(multiply, schema))
+    n_cores = entries.sparkSession.sparkContext.defaultParallelism
+    n_waves = min(max(n_tiles // (_TILES_PER_CORE * n_cores), 1), _MAX_WAVES)
+
+    def wave(lists: DataFrame, number: int) -> DataFrame:
+        tiles = range(number * n_tiles // n_waves, (number + 1) * n_tiles // n_waves)
+        routed = _route_lists(lists, tiles, fields)
+        routed = routed.repartitionById(min(len(tiles), _MAX_TASKS), "tile")
+        return routed.groupBy("tile").applyInArrow(multiply, schema)
+
+    results = stage_in_waves(_user_lists(placed, listed, fields), wave, n_waves)
     reduced = results.where("NOT is_split").drop("is_split")
     if items.rows.where("n_parts > 1").isEmpty():
         return Product(reduced, None)
@@ -283,23 +300,39 @@ def _n_tiles(users: DataFrame, budget: int) -> int:
     return n_tiles
 
 
-def _route_lists(rows: DataFrame, placed: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per tile with an item of a user, the user's ``own`` entries there and all their lists."""
+def _user_lists(placed: DataFrame, listed: str, fields: Sequence[str]) -> DataFrame:
+    """Per list, its ``entries``, its ``own`` ones with a tile, and all its user's ``tiles``."""
     entry = ", ".join(fields)
+    numbered = placed.select("*", *named(list_no="pmod(hash(item_id), n_lists)"))
     lists = (
-        rows.where("value IS NOT NULL")
-        .groupBy("user_id", *named(list_no="pmod(hash(item_id), n_lists)"))
-        .agg(*named(entries=f"sort_array(collect_list(struct({entry})))"))
-        .select("user_id", "list_no", *named(entries=_by_field("entries", fields)))
+        numbered.repartition("user_id", "list_no")
+        .groupBy("user_id", "list_no", "n_lists")
+        .agg(
+            *named(
+                entries=f"collect_list(IF({listed}, struct({entry}), NULL))",
+                own=f"collect_list(IF(tile IS NULL, NULL, struct({entry}, is_split, tile)))",
+            )
+        )
+    )
+    long = placed.where("n_lists > 1").groupBy("user_id").agg(*named(tiles="collect_set(tile)"))
+    return lists.join(Lookup.build(long, "user_id").hinted(), "user_id", "left").select(
+        "user_id",
+        "n_lists",
+        "own",
+        *named(entries="sort_array(entries)", tiles="coalesce(tiles, array_distinct(own.tile))"),
     )
+
+
+def _route_lists(lists: DataFrame, tiles: range, fields: Sequence[str]) -> DataFrame:
+    """A copy of each list, with its ``own`` entries there, for those of ``tiles`` that need it."""
+    among = f"BETWEEN {tiles[0]} AND {tiles[-1]}"
     visits = (
-        placed.groupBy("user_id", "n_lists", "tile")
-        .agg(*named(own=f"collect_list(struct({entry}, is_split))"))
-        .select("*", *named(list_no="explode(sequence(0, n_lists - 1))"))
+        lists.select("*", *named(near=f"filter(own, x -> x.tile {among})"))
+        .select("*", *named(tile=f"explode(filter(tiles, tile -> tile {among}))"))
+        .select("*", *named(here="filter(near, x -> x.tile = tile)"))
     )
-    own = _by_field("IF(list_no = 0, own, array())", [*fields, "is_split"])
-    visits = visits.select("tile", "user_id", "list_no", *named(own=own))
-    return visits.join(lists.hint("merge"), ["user_id", "list_no"]).drop("list_no")
+    own, entries = _by_field("here", [*fields, "is_split"]), _by_field("entries", fields)
+    return visits.select("tile", "user_id", *named(own=own, entries=entries))
 
 
 def _by_field(entries: str, fields: Sequence[str]) -> str:

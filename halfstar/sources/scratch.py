@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -17,6 +17,14 @@ from halfstar.sources.filesystem import TemporaryFolder, qualified
 # thread-local object, its name can be pickled along with the code of a task.
 _STAGED = "halfstar_staged"
 
+_ROW_GROUP_BYTES = 32 * 1024 * 1024
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Per session, its own value of that setting, once for each job that overrides it at the moment.
+_own_values: dict[SparkSession, list[str]] = {}
+_OVERRIDING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -52,19 +60,35 @@ def releasing_staged_tables() -> Iterator[None]:
             folder.remove()
 
 
-def stage(rows: DataFrame, row_group_bytes: int = 32 * 1024 * 1024) -> DataFrame:
+def stage(rows: DataFrame, row_group_bytes: int = _ROW_GROUP_BYTES) -> DataFrame:
     """Compute a large table once, as Parquet, so that later scans can prune columns.
 
     A row group is the smallest part of one task's output that a later task can take over.
     """
-    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
-    if (folders := getattr(threading.current_thread(), _STAGED, None)) is not None:
-        folders.append(folder)
-    path = f"{folder.location}/rows"
+    path = _staging_path(rows.sparkSession)
     rows.write.option("parquet.block.size", row_group_bytes).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_in_waves(
+    source: DataFrame, wave: Callable[[DataFrame, int], DataFrame], n_waves: int
+) -> DataFrame:
+    """Stage ``wave(source, 0)``, ``wave(source, 1)``, ... one after the other, as one table.
+
+    ``source`` is computed once, and each wave's shuffle files are freed before the next starts.
+    """
+    if n_waves == 1:
+        return stage(wave(source, 0))
+    spark = source.sparkSession
+    path = _staging_path(spark)
+    with _freeing_shuffles(spark):
+        source = stage(source)
+        for number in range(n_waves):
+            rows = wave(source, number)
+            rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary table once and cut its lineage."""
     shared_folder(rows.sparkSession)
@@ -76,3 +100,27 @@ def checkpoint_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     """Like ``checkpoint``, also taking measurements for planning in the same pass."""
     observation = Observation()
     return checkpoint(rows.observe(observation, *named(**aggregates))), observation.get
+
+
+def _staging_path(spark: SparkSession) -> str:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (folders := getattr(threading.current_thread(), _STAGED, None)) is not None:
+        folders.append(folder)
+    return f"{folder.location}/rows"
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some garbage collection."""
+    with _OVERRIDING:
+        own = _own_values.setdefault(spark, [])
+        own.append(own[0] if own else spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _OVERRIDING:
+            value = own.pop()
+            if not own:
+                del _own_values[spark]
+                spark.conf.set(_FREE_SHUFFLES, value)
