@@ -2,11 +2,12 @@
 
 import random
 from pathlib import Path
+from unittest.mock import patch
 
-from halfstar.operators import neighbours
+from halfstar.operators import cooccurrence, neighbours
 from halfstar.operators.bias import BiasModel
 from halfstar.session import ROWS_PER_TASK
-from tests.support import assert_same_table, ratings_frame, settings
+from tests.support import assert_same_table, ratings_frame, settings, tuples
 
 
 def random_ratings(spark, n_users, n_items, per_user):
@@ -39,3 +40,18 @@ def test_predictions_from_neighbours_free_the_copies_of_lists(spark):
     assert_copies_of_lists_are_freed(
         spark, lambda model, residuals: neighbours.predict_with_neighbours(asked, model, residuals)
     )
+
+
+def test_items_are_sent_only_partners_with_an_audience_of_like_size(spark):
+    sizes = {1: 5, 2: 10, 3: 21, 4: 43, 5: 43}
+    ratings = ratings_frame(spark, [(u, item, 3) for item, n in sizes.items() for u in range(n)])
+    route, sent = cooccurrence._route_lists, set()
+
+    def recorded(*arguments):
+        routed = route(*arguments)
+        sent.update(item for (item,) in routed.selectExpr("explode(entries.item_id)").collect())
+        return routed
+
+    with patch.object(cooccurrence, "_route_lists", recorded):
+        assert tuples(neighbours.audience_pairs(ratings)) == [(1, 2, 5, 0.5), (4, 5, 43, 1)]
+    assert sent == {1, 4}
