@@ -6,8 +6,11 @@ from unittest.mock import patch
 
 from halfstar.operators import cooccurrence, neighbours
 from halfstar.operators.bias import BiasModel
+from halfstar.operators.blend import predict_parts
+from halfstar.operators.genres import item_genres
+from halfstar.operators.split import holdout
 from halfstar.session import ROWS_PER_TASK
-from tests.support import assert_same_table, ratings_frame, settings, tuples
+from tests.support import assert_same_table, frame, ratings_frame, settings, tuples
 
 
 def random_ratings(spark, n_users, n_items, per_user):
@@ -55,3 +58,19 @@ def test_items_are_sent_only_partners_with_an_audience_of_like_size(spark):
     with patch.object(cooccurrence, "_route_lists", recorded):
         assert tuples(neighbours.audience_pairs(ratings)) == [(1, 2, 5, 0.5), (4, 5, 43, 1)]
     assert sent == {1, 4}
+
+
+def test_the_parts_of_a_blend_are_fitted_beside_waves_of_tiles(spark):
+    split = holdout(random_ratings(spark, n_users=100, n_items=60, per_user=20))
+    genres = item_genres(frame(spark, "movies", [(n, "Title", "Drama") for n in range(60)]))
+    model = BiasModel.fit(split.train)
+    residuals = neighbours.pair_residuals(split.train, model)
+    alone = neighbours.predict_with_neighbours(split.test, model, residuals)
+    with (
+        settings(spark, {ROWS_PER_TASK.key: "1500"}),
+        patch.object(cooccurrence, "_route_lists", wraps=cooccurrence._route_lists) as waves,
+    ):
+        parts = predict_parts(split, genres)
+    assert waves.call_count > 1
+    found = parts.selectExpr("rating_id", "pred_neighbour AS prediction")
+    assert_same_table(found, alone.select("rating_id", "prediction"))
