@@ -74,3 +74,9 @@ def test_the_parts_of_a_blend_are_fitted_beside_waves_of_tiles(spark):
     assert waves.call_count > 1
     found = parts.selectExpr("rating_id", "pred_neighbour AS prediction")
     assert_same_table(found, alone.select("rating_id", "prediction"))
+
+
+def test_nearest_neighbours_free_the_copies_of_lists(spark):
+    assert_copies_of_lists_are_freed(
+        spark, lambda model, residuals: neighbours.nearest_neighbours(residuals)
+    )
