@@ -1,16 +1,19 @@
 """What jobs shuffle, keep on disk and send through the driver once their tables are large."""
 
 import random
+import re
 from pathlib import Path
 from unittest.mock import patch
 
 from halfstar.operators import cooccurrence, neighbours
 from halfstar.operators.bias import BiasModel
 from halfstar.operators.blend import predict_parts
+from halfstar.operators.factors import FactorModel, FactorSettings
 from halfstar.operators.genres import item_genres
+from halfstar.operators.lookup import Lookup
 from halfstar.operators.split import holdout
 from halfstar.session import ROWS_PER_TASK
-from tests.support import assert_same_table, frame, ratings_frame, settings, tuples
+from tests.support import assert_same_table, frame, plan_of, ratings_frame, settings, tuples
 
 
 def random_ratings(spark, n_users, n_items, per_user):
@@ -80,3 +83,31 @@ def test_nearest_neighbours_free_the_copies_of_lists(spark):
     assert_copies_of_lists_are_freed(
         spark, lambda model, residuals: neighbours.nearest_neighbours(residuals)
     )
+
+
+def shuffled_columns(rows):
+    """For each shuffle in a plan, the names of its columns."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_a_factor_fit_stores_its_users_only_once(spark):
+    ratings = random_ratings(spark, n_users=30, n_items=20, per_user=5)
+    with patch.object(Lookup, "build", wraps=Lookup.build) as build:
+        FactorModel.fit(ratings, FactorSettings(rank=2, iterations=2))
+    stored = [set(call.args[0].columns) for call in build.call_args_list]
+    assert sum({"user_id", "factor_0"} <= columns for columns in stored) == 1
+
+
+def with_a_hot_user(spark):
+    hot = ratings_frame(spark, [(-1, n % 25, 1 + n % 4) for n in range(300)])
+    return random_ratings(spark, n_users=30, n_items=20, per_user=5).union(hot)
+
+
+def test_factors_are_the_same_when_a_user_is_too_busy_for_a_block(spark):
+    ratings, small = with_a_hot_user(spark), FactorSettings(rank=2, iterations=2)
+    whole = FactorModel.fit(ratings, small)
+    with settings(spark, {ROWS_PER_TASK.key: "100"}):
+        apart = FactorModel.fit(ratings, small)
+    assert_same_table(apart.users.rows, whole.users.rows)
+    assert_same_table(apart.items.rows, whole.items.rows)
