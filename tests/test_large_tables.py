@@ -5,7 +5,9 @@ import re
 from pathlib import Path
 from unittest.mock import patch
 
-from halfstar.operators import cooccurrence, neighbours
+import numpy as np
+
+from halfstar.operators import cooccurrence, factor_search, neighbours
 from halfstar.operators.bias import BiasModel
 from halfstar.operators.blend import predict_parts
 from halfstar.operators.factors import FactorModel, FactorSettings
@@ -85,6 +87,41 @@ def test_nearest_neighbours_free_the_copies_of_lists(spark):
     )
 
 
+def test_factor_search_is_exact_with_one_visit_per_user_and_span(spark):
+    draw = np.random.default_rng(1)
+    users, items = draw.normal(size=(200, 4)), draw.normal(size=(1200, 4))
+
+    def side(key, values):
+        rows = [(number, *row) for number, row in enumerate(values.tolist())]
+        names = [key, "bias", "factor_0", "factor_1", "factor_2"]
+        return Lookup.build(spark.createDataFrame(rows, names), key)
+
+    model = FactorModel(3.0, side("user_id", users), side("item_id", items))
+    scores = users[:, 1:] @ items[:, 1:].T + items[:, 0]
+    rated = (draw.random(scores.shape) < 0.5) & (scores > 3)
+    rated[0, 7:] = True
+    ratings = ratings_frame(spark, [(*pair, 3) for pair in np.argwhere(rated).tolist()])
+    movies = spark.range(1200).selectExpr("id AS item_id", "string(id) AS title")
+    with patch.object(factor_search, "_search", wraps=factor_search._search) as search:
+        lists = factor_search.recommend_by_factors(model, ratings, movies, 5, block_size=1)
+    best = np.argsort(np.where(rated, np.inf, -scores))[:, :5]
+    assert [row[2] for row in tuples(lists)] == best.ravel().tolist()
+    first, later = (call.args[0].count() for call in search.call_args_list)
+    assert first <= 200 and later <= 200 * 7
+
+
+def test_groups_of_users_keep_every_item_that_one_of_them_gains_by():
+    draw = np.random.default_rng(2)
+    users, items = draw.normal(size=(4000, 3)), draw.normal(size=(5000, 4))
+    block = factor_search._Block(np.arange(5000), items[:, 0], items[:, 1:])
+    scores = users @ block.vectors.T + block.biases
+    to_beat = np.sort(scores[:, :1000])[:, -5]
+    compared = np.zeros(scores.shape, bool)
+    for members, near in block.groups(np.arange(4000), users, to_beat):
+        compared[np.ix_(members, near.positions)] = True
+    assert compared[scores >= to_beat[:, None]].all() and compared.mean() < 0.6
+
+
 def shuffled_columns(rows):
     """For each shuffle in a plan, the names of its columns."""
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
