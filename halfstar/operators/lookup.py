@@ -72,11 +72,14 @@ class Lookup:
         return F.broadcast(self.rows) if self.fits_broadcast() else self.rows.hint("merge")
 
 
-def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
+def attach(
+    facts: DataFrame, *lookups: Lookup, how: str = "left", n_rows: int | None = None
+) -> DataFrame:
     """Join each lookup to ``facts``; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
 
     A lookup too large to broadcast costs one more pass over the facts' keys, so facts that are
-    expensive to compute should be stored first.
+    expensive to compute should be stored first. Given the facts' ``n_rows``, such a join is divided
+    by rows. Spark goes by compressed bytes, of which narrow rows need many times more in memory.
     """
     joined = facts
     for lookup in lookups:
@@ -84,7 +87,7 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
             joined = joined.join(lookup.hinted(), list(lookup.keys), how)
         else:
             hot = hot_keys(facts, lookup.keys, ROWS_PER_TASK.of(facts.sparkSession))
-            joined = _salted_join(joined, lookup, hot, how)
+            joined = _salted_join(joined, lookup, hot, how, n_rows)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
@@ -169,15 +172,21 @@ class RepeatedLookup(AbstractContextManager):
 
 
 def lay_out_by_key(
-    facts: DataFrame, key: str, n_rows: int, prepare: Callable[[DataFrame], DataFrame]
+    facts: DataFrame,
+    key: str,
+    n_rows: int,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    fan_out: int = 1,
 ) -> list[DataFrame]:
     """Parts of the prepared facts, with no key in two, for an aggregate that outgrows its input.
 
     When a typical key's rows are smaller than their sums, the rows should be what is shuffled, so
     those keys come partitioned. Keys with too many rows for one task form a part that stays where
     it lies, so that its sums are shuffled instead. Aggregate each part and stack the results.
+
+    If each fact becomes ``fan_out`` rows after the shuffle, there are that many times more tasks.
     """
-    n_tasks = task_count(facts.sparkSession, n_rows)
+    n_tasks = task_count(facts.sparkSession, n_rows * fan_out)
     hot = hot_keys(facts, [key], rows_per_task=n_rows // n_tasks + 1).select()
     if hot.n_rows == 0:
         return [prepare(facts).repartition(n_tasks, key)]
@@ -204,11 +213,16 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> Looku
     return Lookup.build(hot.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS), *keys)
 
 
-def _salted_join(facts: DataFrame, lookup: Lookup, hot: Lookup, how: str) -> DataFrame:
-    if hot.n_rows == 0:
-        return facts.join(lookup.hinted(), list(lookup.keys), how)
-    joined = _spread(facts, hot).join(_copies(lookup, hot), [*lookup.keys, "_salt"], how)
-    return joined.drop("_salt")
+def _salted_join(
+    facts: DataFrame, lookup: Lookup, hot: Lookup, how: str, n_rows: int | None
+) -> DataFrame:
+    keys, copies = list(lookup.keys), lookup.hinted()
+    if hot.n_rows:
+        keys, facts, copies = [*keys, "_salt"], _spread(facts, hot), _copies(lookup, hot)
+    if n_rows is not None:
+        n_tasks = task_count(facts.sparkSession, n_rows + lookup.n_rows)
+        facts, copies = (side.repartition(n_tasks, *keys) for side in (facts, copies))
+    return facts.join(copies, keys, how).drop("_salt")
 
 
 def _spread(facts: DataFrame, hot: Lookup) -> DataFrame:

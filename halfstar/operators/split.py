@@ -76,7 +76,7 @@ def repeated_holdouts(
     def unpack(rows: DataFrame) -> DataFrame:
         return _move_back_unseen(once_per_seed(rows, seeds), unseen)
 
-    return PackedTrials(marked, unpack) if unseen.fits_broadcast() else unpack(marked)
+    return PackedTrials(marked, unpack, len(seeds)) if unseen.fits_broadcast() else unpack(marked)
 
 
 def stable_holdout(
@@ -134,6 +134,7 @@ def folds(
     return PackedTrials(
         usable(ratings).select("user_id", "item_id", "rating", *named(fold=fold)),
         lambda rows: rows.selectExpr("*", trial).selectExpr("*", "fold = trial AS is_test"),
+        n_folds,
     )
 
 

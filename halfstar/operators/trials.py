@@ -57,10 +57,21 @@ class TrialSize(NamedTuple):
 
 
 class PackedTrials(NamedTuple):
-    """Several trials as one row per rating, and how to ``unpack`` those without a shuffle."""
+    """Several trials as one row per rating, and how to ``unpack`` those without a shuffle.
+
+    Unpacking makes up to ``n_trials`` rows of each, and keeps any columns that were added.
+    """
 
     rows: DataFrame
     unpack: Callable[[DataFrame], DataFrame]
+    n_trials: int
+
+    def laid_out(
+        self, key: str, n_rows: int, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> list[DataFrame]:
+        """``lay_out_by_key``, with each rating shuffled once and only then multiplied."""
+        parts = lay_out_by_key(self.rows, key, n_rows, prepare, self.n_trials)
+        return [self.unpack(part) for part in parts]
 
 
 @dataclass(frozen=True)
@@ -71,6 +82,7 @@ class Trials:
     items: Lookup
     sizes: Mapping[int, TrialSize]
     packed: PackedTrials | None = None
+    n_packed: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame | PackedTrials, expected: Sequence[int] = ()) -> "Trials":
@@ -78,25 +90,27 @@ class Trials:
 
         An ``expected`` trial without rows gets null scores, as does trial 1 of an empty input.
         """
-        packed = None
+        packed, n_packed, parts = None, 0, [rows]
         if isinstance(rows, PackedTrials):
-            packed, rows = rows, rows.unpack(rows.rows)
+            packed, n_packed, rows = rows, rows.rows.count(), rows.unpack(rows.rows)
+            parts = packed.laid_out("item_id", n_packed)
         rows = rows.select("trial", "user_id", "item_id", "rating", "is_test")
-        by_item = rows.groupBy("trial", "item_id").agg(
-            *named(
-                n_train="count_if(NOT is_test)",
-                train_sum="sum(IF(is_test, 0, rating))",
-                n_test="count_if(is_test)",
-                test_sum="sum(IF(is_test, rating, 0))",
-                test_squares="sum(IF(is_test, rating * rating, 0))",
-            )
+        moments = named(
+            n_train="count_if(NOT is_test)",
+            train_sum="sum(IF(is_test, 0, rating))",
+            n_test="count_if(is_test)",
+            test_sum="sum(IF(is_test, rating, 0))",
+            test_squares="sum(IF(is_test, rating * rating, 0))",
+        )
+        by_item = reduce(
+            DataFrame.unionByName,
+            (part.groupBy("trial", "item_id").agg(*moments) for part in parts),
         )
         sums = Lookup.build(by_item, "trial", "item_id")
         sizes = dict.fromkeys(expected, TrialSize())
         for trial, *totals in sums.rows.groupBy("trial").sum(*TrialSize._fields).collect():
             sizes[trial] = TrialSize(*totals)
-        means = {trial: double(total / n) for trial, (n, total, _) in sizes.items() if n}
-        mu = pick("trial", means, "DOUBLE")
+        mu = _train_mean(sizes)
         items = sums.select(
             "n_train",
             "train_sum",
@@ -107,7 +121,7 @@ class Trials:
             test_offset=f"try_divide(test_sum, n_test) - {mu}",
             test_scatter="test_squares - try_divide(test_sum * test_sum, n_test)",
         )
-        return cls(rows, items, sizes or {1: TrialSize()}, packed)
+        return cls(rows, items, sizes or {1: TrialSize()}, packed, n_packed)
 
     @classmethod
     def of_sets(cls, train: DataFrame, test: DataFrame) -> "Trials":
@@ -199,18 +213,43 @@ class Trials:
 
     def _user_residuals(self, grid: Sequence[float]) -> DataFrame:
         _check_grid(grid)
-        parts = [self._with_items(self.rows)] if len(grid) == 1 else self._user_parts
+        is_small = len(grid) == 1 and self.packed is None
+        parts = [self._with_items(self.rows)] if is_small else self._user_parts
         return reduce(DataFrame.unionByName, (_sum_residuals(part, grid) for part in parts))
 
     @cached_property
     def _user_parts(self) -> list[DataFrame]:
-        n_rows = sum(size.n_train + size.n_test for size in self.sizes.values())
-        if self.packed is None or not self.items.fits_broadcast():
+        if self.packed is None:
+            n_rows = sum(size.n_train + size.n_test for size in self.sizes.values())
             return lay_out_by_key(self.rows, "user_id", n_rows, self._with_items)
-        # Each rating is shuffled once, and only then multiplied by the trials.
-        n_ratings = n_rows // len(self.sizes)
-        parts = lay_out_by_key(self.packed.rows, "user_id", n_ratings, lambda rows: rows)
-        return [self._with_items(self.packed.unpack(part)) for part in parts]
+
+        # An item's totals in all trials stand side by side, so a rating is joined to them once.
+        wide = {
+            f"{total}_{index}": f"max(IF(trial = {trial}, {total}, NULL))"
+            for index, trial in enumerate(self.sizes)
+            for total in ("n_train", "train_sum")
+        }
+        items = Lookup.build(self.items.rows.groupBy("item_id").agg(*named(**wide)), "item_id")
+
+        def with_items(rows: DataFrame) -> DataFrame:
+            return attach(rows, items, n_rows=self.n_packed)
+
+        if items.fits_broadcast():
+            parts = map(with_items, self.packed.laid_out("user_id", self.n_packed))
+        else:
+            parts = self.packed.laid_out("user_id", self.n_packed, with_items)
+
+        n_train, train_sum = (
+            pick("trial", {trial: f"{total}_{n}" for n, trial in enumerate(self.sizes)}, "DOUBLE")
+            for total in ("n_train", "train_sum")
+        )
+        mu = _train_mean(self.sizes)
+        terms = named(
+            item_count=f"greatest({n_train}, 1)",
+            item_residual=f"{train_sum} - {n_train} * {mu}",
+            deviation=f"rating - {mu}",
+        )
+        return [part.select("trial", "user_id", "is_test", *terms) for part in parts]
 
 
 def user_change(effect: str) -> str:
@@ -218,6 +257,11 @@ def user_change(effect: str) -> str:
     return f"{effect} * (n_test * {effect} - 2 * test_residual)"
 
 
+def _train_mean(sizes: Mapping[int, TrialSize]) -> str:
+    means = {trial: double(total / n) for trial, (n, total, _) in sizes.items() if n}
+    return pick("trial", means, "DOUBLE")
+
+
 def _sum_residuals(rows: DataFrame, grid: Sequence[float]) -> DataFrame:
     """Sum the item model's residuals per user, with the strengths side by side in a few blocks."""
     n_blocks = math.ceil(len(grid) / _LAMS_PER_BLOCK)

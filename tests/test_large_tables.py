@@ -13,8 +13,9 @@ from halfstar.operators.blend import predict_parts
 from halfstar.operators.factors import FactorModel, FactorSettings
 from halfstar.operators.genres import item_genres
 from halfstar.operators.lookup import Lookup
-from halfstar.operators.split import holdout
-from halfstar.session import ROWS_PER_TASK
+from halfstar.operators.split import folds, holdout
+from halfstar.operators.trials import Trials
+from halfstar.session import BROADCAST_LIMIT, ROWS_PER_TASK
 from tests.support import assert_same_table, frame, plan_of, ratings_frame, settings, tuples
 
 
@@ -148,3 +149,16 @@ def test_factors_are_the_same_when_a_user_is_too_busy_for_a_block(spark):
         apart = FactorModel.fit(ratings, small)
     assert_same_table(apart.users.rows, whole.users.rows)
     assert_same_table(apart.items.rows, whole.items.rows)
+
+
+def assert_ratings_travel_once_for_all_trials(spark, divide):
+    ratings = random_ratings(spark, n_users=60, n_items=40, per_user=3)
+    expected = Trials.of(divide(ratings)).scores([3]).toArrow()
+    with settings(spark, {BROADCAST_LIMIT.key: "0"}):
+        scores = Trials.of(divide(ratings)).scores([3])
+        assert not any({"trial", "user_id"} <= columns for columns in shuffled_columns(scores))
+        assert_same_table(scores, expected)
+
+
+def test_folds_share_their_shuffles_without_broadcasts(spark):
+    assert_ratings_travel_once_for_all_trials(spark, folds)
