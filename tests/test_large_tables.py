@@ -11,7 +11,7 @@ from halfstar.operators import cooccurrence, factor_search, neighbours
 from halfstar.operators.bias import BiasModel
 from halfstar.operators.blend import predict_parts
 from halfstar.operators.factors import FactorModel, FactorSettings
-from halfstar.operators.genres import item_genres
+from halfstar.operators.genres import genre_tastes, item_genres
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.split import folds, holdout
 from halfstar.operators.trials import Trials
@@ -162,3 +162,16 @@ def assert_ratings_travel_once_for_all_trials(spark, divide):
 
 def test_folds_share_their_shuffles_without_broadcasts(spark):
     assert_ratings_travel_once_for_all_trials(spark, folds)
+
+
+def tastes_of_three_genres_per_movie(spark):
+    ratings = random_ratings(spark, n_users=200, n_items=50, per_user=5)
+    movies = frame(spark, "movies", [(n, "Title", f"A{n}|B{n}|C{n}") for n in range(50)])
+    return genre_tastes(ratings, BiasModel.fit(ratings), item_genres(movies))
+
+
+def test_a_task_sums_a_bounded_number_of_tastes(spark):
+    with settings(spark, {ROWS_PER_TASK.key: "300"}):
+        tasks = tastes_of_three_genres_per_movie(spark).selectExpr("spark_partition_id() AS task")
+        sizes = [n for _, n in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 600
