@@ -175,3 +175,9 @@ def test_a_task_sums_a_bounded_number_of_tastes(spark):
         tasks = tastes_of_three_genres_per_movie(spark).selectExpr("spark_partition_id() AS task")
         sizes = [n for _, n in tasks.groupBy("task").count().collect()]
     assert sum(sizes) == 3000 and max(sizes) <= 600
+
+
+def test_ratings_are_shuffled_before_they_are_multiplied_by_their_genres(spark):
+    with settings(spark, {BROADCAST_LIMIT.key: "0"}):
+        shuffles = shuffled_columns(tastes_of_three_genres_per_movie(spark))
+    assert shuffles and not any("genre" in columns for columns in shuffles)
