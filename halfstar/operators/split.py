@@ -12,7 +12,6 @@ from halfstar.operators.ratings import member_totals, usable
 from halfstar.operators.stratified import (
     TEST_SHARE,
     check_share,
-    once_per_seed,
     stratified_draw,
     stratified_marks,
 )
@@ -68,15 +67,31 @@ def repeated_holdouts(
     seeds: Sequence[int],
     keys: Sequence[str] = ("rating_id",),
     share: float = TEST_SHARE,
-) -> DataFrame | PackedTrials:
-    """The ``Holdout.rows`` of several seeds for ``Trials``, made in the same passes."""
+) -> PackedTrials:
+    """The holdouts of several seeds for ``Trials``, made in the same passes."""
+    marks = [f"held_{index}" for index in range(len(seeds))]
     marked = stratified_marks(ratings, keys, share, seeds)
-    unseen = _unseen(once_per_seed(marked, seeds))
-
-    def unpack(rows: DataFrame) -> DataFrame:
-        return _move_back_unseen(once_per_seed(rows, seeds), unseen)
-
-    return PackedTrials(marked, unpack, len(seeds)) if unseen.fits_broadcast() else unpack(marked)
+    marked = marked.select("user_id", "item_id", "rating", *marks)
+    only_held = array(f"IF(bool_and({mark}), {index}, NULL)" for index, mark in enumerate(marks))
+    members = member_totals(marked, unseen_in=f"array_compact({only_held})")
+    unseen = Lookup.build(members.where("size(unseen_in) > 0"))
+    sides = (
+        unseen.on(f"{side}_id").select("unseen_in").renamed(unseen_in=f"{side}_unseen_in")
+        for side in ("user", "item")
+    )
+    moved = "concat(coalesce(user_unseen_in, array()), coalesce(item_unseen_in, array()))"
+    # A letter per seed is far smaller in a shuffle than a column per seed.
+    letters = (
+        f"IF({mark} AND NOT array_contains({moved}, {index}), 't', '-')"
+        for index, mark in enumerate(marks)
+    )
+    tested = named(tested=f"concat({', '.join(letters)})")
+    draws = ", ".join(f"{seed}, substr(tested, {n}, 1) = 't'" for n, seed in enumerate(seeds, 1))
+    return PackedTrials(
+        stage(attach(marked, *sides).select("user_id", "item_id", "rating", *tested)),
+        lambda rows: rows.selectExpr("*", f"stack({len(seeds)}, {draws}) AS (trial, is_test)"),
+        len(seeds),
+    )
 
 
 def stable_holdout(
@@ -138,13 +153,9 @@ def folds(
     )
 
 
-def _unseen(drawn: DataFrame) -> Lookup:
-    return Lookup.build(member_totals(drawn, "trial", unseen="bool_and(held)").where("unseen"))
-
-
-def _move_back_unseen(drawn: DataFrame, unseen: Lookup | None = None) -> DataFrame:
+def _move_back_unseen(drawn: DataFrame) -> DataFrame:
     """Flag the rows of users and items that have only held rows."""
-    unseen = unseen or _unseen(drawn)
+    unseen = Lookup.build(member_totals(drawn, "trial", unseen="bool_and(held)").where("unseen"))
     sides = (
         unseen.on("trial", "user_id").select(user_unseen="unseen"),
         unseen.on("trial", "item_id").select(item_unseen="unseen"),
