@@ -122,7 +122,7 @@ def latest_holdout(ratings: DataFrame, key: str = "rating_id") -> Holdout:
 
 def growing_train_sets(
     sets: Holdout, percents: Sequence[int], keys: Sequence[str] = ("rating_id",), seed: int = 2
-) -> DataFrame:
+) -> PackedTrials:
     """One ``trial`` per percentage, with that part of train and all of test.
 
     Each part contains the smaller ones. ``seed`` must not be the one that made ``sets``.
@@ -130,11 +130,14 @@ def growing_train_sets(
     if not percents or not all(0 < percent <= 100 for percent in percents):
         raise ValueError(f"Need percentages above 0 and up to 100, got {percents}")
     percentile = f"{digest_number(seed, keys, digits=8)} % 100"
-    trials = array(str(int(percent)) for percent in sorted(set(percents)))
-    return (
-        sets.rows.select("user_id", "item_id", "rating", "is_test", *named(percentile=percentile))
-        .selectExpr("*", f"explode({trials}) AS trial")
-        .where("is_test OR percentile < trial")
+    trial = f"explode({array(str(int(percent)) for percent in sorted(set(percents)))}) AS trial"
+    packed = sets.rows.select(
+        "user_id", "item_id", "rating", "is_test", *named(percentile=percentile)
+    )
+    return PackedTrials(
+        stage(packed),
+        lambda rows: rows.selectExpr("*", trial).where("is_test OR percentile < trial"),
+        len(set(percents)),
     )
 
 

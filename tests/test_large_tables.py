@@ -13,7 +13,7 @@ from halfstar.operators.blend import predict_parts
 from halfstar.operators.factors import FactorModel, FactorSettings
 from halfstar.operators.genres import genre_tastes, item_genres
 from halfstar.operators.lookup import Lookup
-from halfstar.operators.split import folds, holdout, repeated_holdouts
+from halfstar.operators.split import folds, growing_train_sets, holdout, repeated_holdouts
 from halfstar.operators.trials import Trials
 from halfstar.session import BROADCAST_LIMIT, ROWS_PER_TASK
 from tests.support import assert_same_table, frame, plan_of, ratings_frame, settings, tuples
@@ -185,3 +185,9 @@ def test_ratings_are_shuffled_before_they_are_multiplied_by_their_genres(spark):
 
 def test_repeated_holdouts_share_their_shuffles_without_broadcasts(spark):
     assert_ratings_travel_once_for_all_trials(spark, lambda rows: repeated_holdouts(rows, [1, 2]))
+
+
+def test_growing_train_sets_share_their_shuffles_without_broadcasts(spark):
+    assert_ratings_travel_once_for_all_trials(
+        spark, lambda rows: growing_train_sets(holdout(rows), [25, 50, 100])
+    )
