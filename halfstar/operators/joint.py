@@ -2,7 +2,7 @@
 
 Given the item effects x, each user effect has a closed form. Substituting it leaves a symmetric
 positive definite system ``S x = b`` over items alone, which conjugate gradients solve in far fewer
-passes than alternating the two updates takes. One product with S is one pass per side.
+passes than alternating the two updates takes. One product with S is one pass over ``UserBlocks``.
 
 S has no positive entry off its diagonal, and its row sums ``margin`` are positive. Hence no effect
 is further from the optimum than the largest ``|b - S x| / margin``: the stopping rule is a proof of
@@ -13,12 +13,13 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import double, named
 from halfstar.operators.bias import DEFAULT_LAM
-from halfstar.operators.lookup import Lookup, RepeatedFacts, attach
-from halfstar.operators.ratings import cluster_by_user
+from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.user_blocks import Block, UserBlocks
 from halfstar.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
@@ -43,12 +44,12 @@ def fit_jointly(
     """Fit both effects around the fixed mean, with a penalty of ``lam`` times their squares."""
     if lam <= 0:
         raise ValueError(f"The joint fit is unique only for a positive lam, got {lam}")
-    rows = stage(cluster_by_user(ratings.select("user_id", "item_id", "rating")))
+    rows = stage(ratings.select("user_id", "item_id", "rating"))
     mu = rows.selectExpr("avg(rating)").first()[0]
     rows = rows.select("user_id", "item_id", *named(deviation=f"rating - {double(mu)}"))
 
-    with RepeatedFacts(rows) as facts:
-        for iterations, (items, error_bound) in enumerate(_conjugate_gradients(facts, lam)):
+    with UserBlocks(rows) as blocks:
+        for iterations, (items, error_bound) in enumerate(_conjugate_gradients(blocks, lam)):
             if error_bound <= tolerance or iterations == max_iterations:
                 break
 
@@ -63,13 +64,13 @@ def fit_jointly(
     return JointFit(mu, _effects(items, rows, lam), converged, iterations, error_bound)
 
 
-def _conjugate_gradients(facts: RepeatedFacts, lam: float) -> Iterator[tuple[Lookup, float]]:
+def _conjugate_gradients(blocks: UserBlocks, lam: float) -> Iterator[tuple[Lookup, float]]:
     """Ever better item effects, starting from zero, each with the bound on its error."""
-    items = _initial_state(facts, lam)
+    items = _initial_state(blocks, lam)
     energy, error_bound = _progress(items)
     while True:
         yield items, error_bound
-        items = _with_product(items, facts, lam)
+        items = _with_product(items, blocks, lam)
         step = energy / items.rows.selectExpr("sum(direction * product)").first()[0]
         items = items.select(
             *_CONSTANTS,
@@ -82,32 +83,52 @@ def _conjugate_gradients(facts: RepeatedFacts, lam: float) -> Iterator[tuple[Loo
         items = items.select(*_CONSTANTS, "effect", "residual", direction=direction)
 
 
-def _initial_state(facts: RepeatedFacts, lam: float) -> Lookup:
+def _initial_state(blocks: UserBlocks, lam: float) -> Lookup:
     """Per item: zero effect, the residual ``b``, S's row sum and about its diagonal."""
-    weight = f"1 / (count(*) + {double(lam)})"
-    by_user = facts.rows.groupBy("user_id")
-    users = by_user.agg(*named(weight=weight, shift=f"sum(deviation) * {weight}"))
-    items = facts.attach(Lookup.build(users, "user_id")).groupBy("item_id")
-    state = items.agg(
+
+    def item_sums(block: Block) -> list[np.ndarray]:
+        user, weight = block.index["user_id"], 1 / (block.total("user_id") + lam)
+        shift = block.total("user_id", block.deviation) * weight
+        terms = None, weight[user], block.deviation - shift[user]
+        return [block.total("item_id", term) for term in terms]
+
+    sums = blocks.map(blocks.items, item_sums, "item_id", ["n", "weight", "residual"])
+    if blocks.rest is not None:
+        weight = f"1 / (count(*) + {double(lam)})"
+        by_user = blocks.rest.rows.groupBy("user_id")
+        users = by_user.agg(*named(weight=weight, shift=f"sum(deviation) * {weight}"))
+        rest = blocks.rest.attach(Lookup.build(users, "user_id"))
+        sums = sums.union(rest.selectExpr("item_id", "1D", "weight", "deviation - shift"))
+    state = sums.groupBy("item_id").agg(
         *named(
-            n="count(*)",
-            diagonal=f"count(*) + {double(lam)} - sum(weight)",
+            n="bigint(sum(n))",
+            diagonal=f"sum(n) + {double(lam)} - sum(weight)",
             margin=f"{double(lam)} * (1 + sum(weight))",
             effect="0D",
-            residual="sum(deviation - shift)",
+            residual="sum(residual)",
         )
     )
     return Lookup.build(state.select("*", *named(direction="residual / diagonal")), "item_id")
 
 
-def _with_product(items: Lookup, facts: RepeatedFacts, lam: float) -> Lookup:
+def _with_product(items: Lookup, blocks: UserBlocks, lam: float) -> Lookup:
     """Add ``product``, S times the search direction."""
-    by_user = facts.attach(items.select("direction")).groupBy("user_id")
-    users = by_user.agg(*named(response=f"sum(direction) / (count(*) + {double(lam)})"))
-    by_item = facts.attach(Lookup.build(users, "user_id")).groupBy("item_id")
-    echoes = by_item.agg(*named(echo="sum(response)"))
+
+    def echo(block: Block) -> list[np.ndarray]:
+        direction = block.items["direction"].to_numpy()[block.index["item_id"]]
+        response = block.total("user_id", direction) / (block.total("user_id") + lam)
+        return [block.total("item_id", response[block.index["user_id"]])]
+
+    directions = items.select("direction").recurring()
+    echoes = blocks.map(directions, echo, "item_id", ["echo"])
+    if blocks.rest is not None:
+        by_user = blocks.rest.attach(directions).groupBy("user_id")
+        users = by_user.agg(*named(response=f"sum(direction) / (count(*) + {double(lam)})"))
+        rest = blocks.rest.attach(Lookup.build(users, "user_id").recurring())
+        echoes = echoes.union(rest.select("item_id", "response"))
+    echoes = echoes.groupBy("item_id").agg(*named(echo="sum(echo)"))
     product = f"(n + {double(lam)}) * direction - echo"
-    state = echoes.join(items.hinted(), "item_id")
+    state = echoes.join(items.recurring().hinted(), "item_id")
     return Lookup.build(state.select(*items.rows.columns, *named(product=product)), "item_id")
 
 

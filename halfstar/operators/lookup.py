@@ -24,6 +24,9 @@ _MAX_HOT_KEYS = 100_000
 # How often a key that just fills a task shows up in the probe for hot keys.
 _PROBE_HITS = 200
 
+# A table that is sent anew in every step of a job shares the broadcast limit with this many steps.
+_SHARING_STEPS = 32
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -33,6 +36,7 @@ class Lookup:
     keys: tuple[str, ...]
     n_rows: int
     variable_bytes: int = 0
+    n_sends: int = 1
 
     @classmethod
     def build(cls, rows: DataFrame, *keys: str) -> "Lookup":
@@ -62,10 +66,14 @@ class Lookup:
         rows = self.rows.toDF(*(new_names.get(name, name) for name in self.rows.columns))
         return replace(self, rows=rows, keys=tuple(new_names.get(key, key) for key in self.keys))
 
+    def recurring(self) -> "Lookup":
+        """For a join in every iteration or batch, whose broadcasts would add up in the driver."""
+        return replace(self, n_sends=_SHARING_STEPS)
+
     def fits_broadcast(self) -> bool:
         """Whether the rows, as Spark holds them in memory, are within the broadcast limit."""
         n_bytes = self.n_rows * _WORD_BYTES * (1 + len(self.rows.columns)) + self.variable_bytes
-        return n_bytes <= BROADCAST_LIMIT.of(self.rows.sparkSession)
+        return n_bytes * self.n_sends <= BROADCAST_LIMIT.of(self.rows.sparkSession)
 
     def hinted(self) -> DataFrame:
         """The rows with the join strategy for their size, for a join in which no key can be hot."""

@@ -22,14 +22,6 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["event_id"])
 
 
-def cluster_by_user(ratings: DataFrame) -> DataFrame:
-    """Bring each user's rows together, splitting only users who would overfill a partition.
-
-    Stored in this layout, ratings shrink to about one row per user before any per-user shuffle.
-    """
-    return ratings.hint("rebalance", "user_id")
-
-
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the catalogue's columns; they are null for ratings of unlisted movies."""
     return attach(ratings, Lookup.measure(movies, "item_id"))

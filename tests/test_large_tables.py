@@ -12,6 +12,7 @@ from halfstar.operators.bias import BiasModel
 from halfstar.operators.blend import predict_parts
 from halfstar.operators.factors import FactorModel, FactorSettings
 from halfstar.operators.genres import genre_tastes, item_genres
+from halfstar.operators.joint import fit_jointly
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.split import folds, growing_train_sets, holdout, repeated_holdouts
 from halfstar.operators.trials import Trials
@@ -191,3 +192,22 @@ def test_growing_train_sets_share_their_shuffles_without_broadcasts(spark):
     assert_ratings_travel_once_for_all_trials(
         spark, lambda rows: growing_train_sets(holdout(rows), [25, 50, 100])
     )
+
+
+def test_more_iterations_of_the_joint_fit_broadcast_no_more(spark):
+    ratings = random_ratings(spark, n_users=100, n_items=100, per_user=4)
+
+    def n_broadcasts(iterations):
+        with patch("halfstar.operators.lookup.F.broadcast", side_effect=lambda rows: rows) as sent:
+            fit_jointly(ratings, tolerance=0, max_iterations=iterations)
+        return sent.call_count
+
+    with settings(spark, {BROADCAST_LIMIT.key: "10000"}):
+        assert n_broadcasts(3) == n_broadcasts(1)
+
+
+def test_joint_effects_are_the_same_when_a_user_is_too_busy_for_a_block(spark):
+    whole = fit_jointly(with_a_hot_user(spark), max_iterations=2)
+    with settings(spark, {ROWS_PER_TASK.key: "100"}):
+        apart = fit_jointly(with_a_hot_user(spark), max_iterations=2)
+    assert_same_table(apart.effects, whole.effects)
