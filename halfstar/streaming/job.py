@@ -21,8 +21,10 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# State only grows, so on a cluster its parts must not depend on the cores that are there at first.
-_CLUSTER_STATE_PARTITIONS = 1024
+# State only grows, so on a cluster it has this many parts however few the cores are at first. Every
+# stateful task reports a metric for every part to the driver, so those reports grow with the square
+# of the parts. There are more only to fill the cores, or if ``STATE_PARTITIONS`` asks for them.
+_CLUSTER_STATE_PARTITIONS = 64
 
 # Starting a stream changes session settings for a moment, so starts take turns.
 _STARTING = threading.Lock()
@@ -66,7 +68,8 @@ class StreamJob(ABC):
     def _state_partitions(self) -> dict[str, str]:
         cores = self.spark.sparkContext.defaultParallelism
         default = str(cores if is_local(self.spark) else _CLUSTER_STATE_PARTITIONS)
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS, default)
+        most = max(cores, _CLUSTER_STATE_PARTITIONS)
+        usual = min(int(self.spark.conf.get(_SHUFFLE_PARTITIONS, default)), most)
         return {_SHUFFLE_PARTITIONS: str(STATE_PARTITIONS.of(self.spark) or usual)}
 
     @abstractmethod

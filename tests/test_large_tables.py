@@ -16,7 +16,8 @@ from halfstar.operators.joint import fit_jointly
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.split import folds, growing_train_sets, holdout, repeated_holdouts
 from halfstar.operators.trials import Trials
-from halfstar.session import BROADCAST_LIMIT, ROWS_PER_TASK
+from halfstar.session import BROADCAST_LIMIT, ROWS_PER_TASK, STATE_PARTITIONS
+from halfstar.streaming.ingest import RequestOutcomes
 from tests.support import assert_same_table, frame, plan_of, ratings_frame, settings, tuples
 
 
@@ -211,3 +212,10 @@ def test_joint_effects_are_the_same_when_a_user_is_too_busy_for_a_block(spark):
     with settings(spark, {ROWS_PER_TASK.key: "100"}):
         apart = fit_jointly(with_a_hot_user(spark), max_iterations=2)
     assert_same_table(apart.effects, whole.effects)
+
+
+def test_the_parts_of_a_state_do_not_grow_with_the_shuffle_partitions(spark, tmp_path):
+    job, key = RequestOutcomes(spark, str(tmp_path)), "spark.sql.shuffle.partitions"
+    for shuffled, asked, expected in (("12", "0", "12"), ("600", "0", "64"), ("12", "90", "90")):
+        with settings(spark, {key: shuffled, STATE_PARTITIONS.key: asked}):
+            assert job._state_partitions() == {key: expected}
