@@ -98,12 +98,9 @@ class Releases:
         if len(self._ratings.table.store.commits()) > 1:
             ratings = stage(ratings)
         model = BiasModel.fit(ratings, self._lam)
-        lists = recommend(model, ratings, self._k, self._catalogue.read())
-        if self._store.exists():
-            old = self._store.read("lists").selectExpr("user_id", "item_id", "place AS old_place")
-            compared = lists.join(old, ["user_id", "item_id"], "left")
-            lists = compared.select(*lists.columns, "old_place")
-        else:
+        earlier = self._store.read("lists") if self._store.exists() else None
+        lists = recommend(model, ratings, self._k, self._catalogue.read(), earlier)
+        if earlier is None:
             lists = lists.withColumn("old_place", F.lit(None).cast("int"))
         described = F.lit(json.dumps(self._manifest())).alias("json")
         manifest = self._store.spark.range(1).select(described)

@@ -42,20 +42,29 @@ def best_per_genre(
 
 
 def recommend(
-    model: BiasModel, ratings: DataFrame, k: int = 10, movies: DataFrame | None = None
+    model: BiasModel,
+    ratings: DataFrame,
+    k: int = 10,
+    movies: DataFrame | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """``(user_id, place, item_id, prediction)``: each user's ``k`` best predicted unrated items.
 
     A user effect moves all of a user's predictions alike, so one ranking serves everybody. Given
     ``movies``, that ranking carries a ``title``, which saves joining the lists to the catalogue.
+    Given ``earlier`` lists, each user carries theirs, and an item's place in it is ``old_place``.
     """
     users = model.users.select("user_effect").rows
     items, shown = model.items.select("item_effect").rows, ["item_id"]
     if movies is not None:
         items, shown = with_titles(items, movies), ["item_id", "title"]
+    added = {"prediction": f"{double(model.mu)} + item_effect + user_effect"}
+    if earlier is not None:
+        in_order = named(old_items="sort_array(collect_list(struct(place, item_id))).item_id")
+        users = users.join(earlier.groupBy("user_id").agg(*in_order), "user_id", "left")
+        added["old_place"] = "int(nullif(array_position(old_items, item_id), 0))"
     lists = first_unrated(users, items, ratings, {"effect": _BEST_FIRST}, k)
-    prediction = f"{double(model.mu)} + item_effect + user_effect"
-    return lists.select("user_id", "place", *shown, *named(prediction=prediction))
+    return lists.select("user_id", "place", *shown, *named(**added))
 
 
 def ranking_quality(

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import numpy as np
 
+from halfstar.jobs.nightly import Releases
 from halfstar.operators import cooccurrence, factor_search, neighbours
 from halfstar.operators.bias import BiasModel
 from halfstar.operators.blend import predict_parts
@@ -17,6 +18,7 @@ from halfstar.operators.lookup import Lookup
 from halfstar.operators.split import folds, growing_train_sets, holdout, repeated_holdouts
 from halfstar.operators.trials import Trials
 from halfstar.session import BROADCAST_LIMIT, ROWS_PER_TASK, STATE_PARTITIONS
+from halfstar.sources.store import Store
 from halfstar.streaming.ingest import RequestOutcomes
 from tests.support import assert_same_table, frame, plan_of, ratings_frame, settings, tuples
 
@@ -219,3 +221,18 @@ def test_the_parts_of_a_state_do_not_grow_with_the_shuffle_partitions(spark, tmp
     for shuffled, asked, expected in (("12", "0", "12"), ("600", "0", "64"), ("12", "90", "90")):
         with settings(spark, {key: shuffled, STATE_PARTITIONS.key: asked}):
             assert job._state_partitions() == {key: expected}
+
+
+def test_new_lists_are_not_shuffled_for_their_old_places(spark, tmp_path):
+    releases = Releases(spark, str(tmp_path), k=2)
+    ratings = ratings_frame(spark, [(1, 1, 5), (1, 2, 4), (1, 3, 1), (2, 4, 3)])
+    releases.start(ratings, frame(spark, "movies", [(n, "Title", "Drama") for n in range(5)]))
+    feed = frame(spark, "rating_feed", [(1, 2, 1, 5), (2, 3, 4, 3)])
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.object(Store, "commit", autospec=True, side_effect=Store.commit) as commit,
+    ):
+        lists = releases.advance(feed, frame(spark, "movie_updates", [])).lists
+        assert shuffled_columns(commit.call_args.args[1]["lists"]) == []
+    found = tuples(lists.where("user_id > 1").select("user_id", "place", "item_id", "old_place"))
+    assert found == [(2, 1, 2, 2), (2, 2, 3, None), (3, 1, 1, None), (3, 2, 2, None)]
