@@ -35,12 +35,12 @@ class FeedIngest(StreamJob):
         return self._store.read("rejected")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        catalogue = self._frozen(Lookup.measure(self._movies, "item_id"))
+        catalogue = self._frozen(Lookup.measure(self._movies, "item_id").recurring())
 
         def write(events: DataFrame, batch_id: int) -> None:
             rejected = with_status(events).where("status <> 'usable'")
             tables = {
-                "accepted": attach(usable(events), catalogue.narrowed_to(events)),
+                "accepted": attach(usable(events), catalogue.narrowed_to(events).recurring()),
                 "rejected": rejected.withColumnRenamed("status", "reason"),
             }
             self._store.accumulate(tables, version=batch_id)

@@ -19,8 +19,17 @@ from halfstar.operators.split import folds, growing_train_sets, holdout, repeate
 from halfstar.operators.trials import Trials
 from halfstar.session import BROADCAST_LIMIT, ROWS_PER_TASK, STATE_PARTITIONS
 from halfstar.sources.store import Store
-from halfstar.streaming.ingest import RequestOutcomes
-from tests.support import assert_same_table, frame, plan_of, ratings_frame, settings, tuples
+from halfstar.sources.tables import stream_table
+from halfstar.streaming.ingest import FeedIngest, RequestOutcomes
+from tests.support import (
+    add_file,
+    assert_same_table,
+    frame,
+    plan_of,
+    ratings_frame,
+    settings,
+    tuples,
+)
 
 
 def random_ratings(spark, n_users, n_items, per_user):
@@ -236,3 +245,16 @@ def test_new_lists_are_not_shuffled_for_their_old_places(spark, tmp_path):
         assert shuffled_columns(commit.call_args.args[1]["lists"]) == []
     found = tuples(lists.where("user_id > 1").select("user_id", "place", "item_id", "old_place"))
     assert found == [(2, 1, 2, 2), (2, 2, 3, None), (3, 1, 1, None), (3, 2, 2, None)]
+
+
+def test_a_sizeable_catalogue_is_not_broadcast_with_every_batch(spark, tmp_path):
+    add_file(tmp_path, "rating_feed", [(n, n, n, 3) for n in range(50)])
+    movies = frame(spark, "movies", [(n, f"Title {n}", "Drama") for n in range(50)])
+    with (
+        settings(spark, {BROADCAST_LIMIT.key: "10000"}),
+        patch.object(Store, "accumulate", autospec=True, side_effect=Store.accumulate) as stored,
+    ):
+        job = FeedIngest(spark, f"{tmp_path}/job", movies)
+        job.catch_up(stream_table(spark, str(tmp_path), "rating_feed"))
+    assert "SortMergeJoin" in plan_of(stored.call_args.args[1]["accepted"])
+    assert tuples(job.read().select("event_id", "title")) == [(n, f"Title {n}") for n in range(50)]
