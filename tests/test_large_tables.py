@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from halfstar.jobs.nightly import Releases
 from halfstar.operators import cooccurrence, factor_search, neighbours
@@ -17,7 +18,9 @@ from halfstar.operators.joint import fit_jointly
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.split import folds, growing_train_sets, holdout, repeated_holdouts
 from halfstar.operators.trials import Trials
+from halfstar.plans import taste
 from halfstar.session import BROADCAST_LIMIT, ROWS_PER_TASK, STATE_PARTITIONS
+from halfstar.sources import scratch
 from halfstar.sources.store import Store
 from halfstar.sources.tables import stream_table
 from halfstar.streaming.ingest import FeedIngest, RequestOutcomes
@@ -27,6 +30,7 @@ from tests.support import (
     frame,
     plan_of,
     ratings_frame,
+    run_sql,
     settings,
     tuples,
 )
@@ -101,6 +105,43 @@ def test_nearest_neighbours_free_the_copies_of_lists(spark):
     )
 
 
+def staging_in(spark, folder):
+    scratch.shared_folder(spark)
+    return patch.object(scratch, "shared_folder", return_value=str(folder))
+
+
+def staged_rows(folder, column):
+    """The number of rows in all tables under ``folder`` that have ``column``."""
+    files = (pq.ParquetFile(file) for file in folder.glob("*/rows/*.parquet"))
+    return sum(file.metadata.num_rows for file in files if column in file.schema_arrow.names)
+
+
+def random_data(spark, folder):
+    """A data folder with 2,000 ratings of 60 movies."""
+    add_file(folder, "ratings", tuples(random_ratings(spark, n_users=100, n_items=60, per_user=20)))
+    add_file(folder, "movies", [(n, "Title", f"Drama|Kind {n % 3}") for n in range(60)])
+    return str(folder)
+
+
+def test_partial_sums_of_a_popular_item_are_not_stored(spark, tmp_path):
+    items = "explode(array(-1, id % 10, 100 + id)) AS item_id"
+    entries = spark.range(400).selectExpr("id AS user_id", items, "2D AS value")
+    with settings(spark, {ROWS_PER_TASK.key: "300"}), staging_in(spark, tmp_path):
+        product = cooccurrence.reduce_pairs(entries, 5, cooccurrence.Tile.named_pairs)
+    assert tuples(product.split_pairs) == [(-1, n, 40, 160, 160, 160) for n in range(10)]
+    assert tuples(product.reduced) == [(n, -1, 40, 160, 160, 160) for n in range(10)]
+    assert staged_rows(tmp_path, "sum_xy") == 20
+
+
+def test_similar_items_keep_neither_the_split_nor_the_lists(spark, tmp_path):
+    data_dir, staged = random_data(spark, tmp_path), tmp_path / "staged"
+    with settings(spark, {ROWS_PER_TASK.key: "1500"}), staging_in(spark, staged):
+        found = taste.similar_items(spark, data_dir)
+    assert_same_table(found, run_sql(data_dir, taste.SIMILAR_ITEMS_SQL))
+    assert staged_rows(staged, "sum_xy") == found.count() > 0
+    assert staged_rows(staged, "rating") == staged_rows(staged, "entries") == 0
+
+
 def test_factor_search_is_exact_with_one_visit_per_user_and_span(spark):
     draw = np.random.default_rng(1)
     users, items = draw.normal(size=(200, 4)), draw.normal(size=(1200, 4))
