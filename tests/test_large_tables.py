@@ -142,6 +142,29 @@ def test_similar_items_keep_neither_the_split_nor_the_lists(spark, tmp_path):
     assert staged_rows(staged, "rating") == staged_rows(staged, "entries") == 0
 
 
+def test_a_large_blend_keeps_the_tables_of_one_model_at_a_time(spark, tmp_path):
+    data_dir, staged = random_data(spark, tmp_path), tmp_path / "staged"
+    fit, left_by_others = FactorModel.fit, []
+
+    def recorded(train):
+        left_by_others.append([staged_rows(staged, name) for name in ("taste", "value", "bias")])
+        return fit(train, FactorSettings(rank=1, iterations=1))
+
+    with (
+        settings(spark, {ROWS_PER_TASK.key: "1500"}),
+        staging_in(spark, staged),
+        patch.object(FactorModel, "fit", recorded),
+    ):
+        found = taste.blend_predictions(spark, data_dir, f"{tmp_path}/models")
+    assert left_by_others == [[0, 0, 0], [0, 0, 0]]
+    for part, sql in (
+        ("pred_genre", taste.GENRE_TASTE_PREDICTIONS_SQL),
+        ("pred_neighbour", taste.NEIGHBOUR_PREDICTIONS_SQL),
+    ):
+        alone = found.selectExpr(*found.columns[:5], f"{part} AS prediction")
+        assert_same_table(alone, run_sql(data_dir, sql))
+
+
 def test_factor_search_is_exact_with_one_visit_per_user_and_span(spark):
     draw = np.random.default_rng(1)
     users, items = draw.normal(size=(200, 4)), draw.normal(size=(1200, 4))
