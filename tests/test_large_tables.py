@@ -13,7 +13,7 @@ from halfstar.operators import cooccurrence, factor_search, neighbours
 from halfstar.operators.bias import BiasModel
 from halfstar.operators.blend import predict_parts
 from halfstar.operators.factors import FactorModel, FactorSettings
-from halfstar.operators.genres import genre_tastes, item_genres
+from halfstar.operators.genres import genre_tastes, item_genres, predict_with_tastes
 from halfstar.operators.joint import fit_jointly
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.split import folds, growing_train_sets, holdout, repeated_holdouts
@@ -254,6 +254,20 @@ def test_a_task_sums_a_bounded_number_of_tastes(spark):
     assert sum(sizes) == 3000 and max(sizes) <= 600
 
 
+def test_a_task_averages_the_tastes_of_a_bounded_number_of_rows(spark):
+    ratings = random_ratings(spark, n_users=200, n_items=50, per_user=5)
+    genres = item_genres(frame(spark, "movies", [(n, "Title", f"A|B|C{n}") for n in range(45)]))
+    model = BiasModel.fit(ratings)
+    tastes = genre_tastes(ratings, model, genres)
+    expected = predict_with_tastes(ratings, model, genres, tastes).toArrow()
+    with settings(spark, {ROWS_PER_TASK.key: "300", BROADCAST_LIMIT.key: "0"}):
+        predicted = predict_with_tastes(ratings, model, genres, tastes)
+        found = predicted.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert np.bincount(found["task"]).max() <= 150
+    assert "ENSURE_REQUIREMENTS" not in plan_of(predicted)
+    assert_same_table(found.drop_columns("task"), expected)
+
+
 def test_ratings_are_shuffled_before_they_are_multiplied_by_their_genres(spark):
     with settings(spark, {BROADCAST_LIMIT.key: "0"}):
         shuffles = shuffled_columns(tastes_of_three_genres_per_movie(spark))
